@@ -1,0 +1,14 @@
+"""Every job whose result SQL can state gives that result on the sample tables."""
+
+import pytest
+
+from flightmart.jobs import all_jobs, expected_sql
+from tests.compare import assert_matches_sql
+
+STATED_JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql(spark, data_dir, name):
+    job, folder = STATED_JOBS[name], data_dir / "sf0.01"
+    assert_matches_sql(job(spark, str(folder)), job, folder)
