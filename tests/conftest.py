@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from flightmart.session import build_session
+from tests.tables import TABLES, add_files, awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,23 @@ def spark():
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return add_files(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "target")
