@@ -17,8 +17,8 @@ from flightmart.model.star import (
     SCHEDULE_COLUMNS,
 )
 from flightmart.model.table import Table
-from flightmart.operators.joins import group_apart, union_all, without_keys_of
-from flightmart.operators.ranking import last_per_key
+from flightmart.operators.joins import apart, union_all, without_keys_of
+from flightmart.operators.ranking import first_per_key
 from flightmart.operators.rules import (
     any_raised,
     combined,
@@ -52,7 +52,7 @@ def append_bookings(spark: SparkSession, source: str, target: str | None = None)
     store.initialize(fact_tables(inputs))
     stored = store.read(FACT_BOOKING)
 
-    batch = without_keys_of(newly_submitted(inputs), store.read(HANDLED_BOOKINGS), "booking_id")
+    batch = newly_submitted(inputs, store.read(HANDLED_BOOKINGS))
     # The feed is unchecked, so unlike the booking table it can hold an amount that does not fit.
     too_wide = {"amount": oversized_values(FACT_BOOKING)["amount"]}
     judged = judge_new_bookings(batch, inputs.read(FLIGHTS), DerivedStar(inputs).dimension, too_wide)
@@ -122,7 +122,7 @@ def restate_facts(spark: SparkSession, source: str, target: str | None = None) -
     has_times = F.col("departure_ts").isNotNull() & F.col("arrival_ts").isNotNull()
     latest = materialize(_latest_values(inputs, SCHEDULE_COLUMNS, has_times))
     outdated = facts.join(latest, "flight_id").where(schedule != new)
-    changes = materialize(group_apart(outdated, ["flight_id", "new"], F.count("*").alias("n")))
+    changes = materialize(apart(outdated, "flight_id").select("flight_id", "new").distinct())
     if not changes.isEmpty():
         current = F.coalesce(new, schedule)
         restated = facts.join(changes, "flight_id", "left").withColumns(
@@ -140,10 +140,6 @@ def restate_facts(spark: SparkSession, source: str, target: str | None = None) -
 
 def _latest_values(inputs: Source, columns: Sequence[str], usable: Column) -> DataFrame:
     """Per flight, ``columns`` of its last usable message as the struct ``new``."""
-    order = ["received_ts", "message_id"]
-    messages = (
-        inputs.read(FLIGHT_FEED)
-        .where(F.col("flight_id").isNotNull() & usable)
-        .select("flight_id", *order, F.struct(*columns).alias("new"))
-    )
-    return last_per_key(messages, "flight_id", order).drop(*order)
+    messages = inputs.read(FLIGHT_FEED).where(F.col("flight_id").isNotNull() & usable)
+    latest = first_per_key(messages, "flight_id", [F.desc("received_ts"), F.desc("message_id")])
+    return latest.select("flight_id", F.struct(*columns).alias("new"))

@@ -78,7 +78,8 @@ def refresh_composite_copy(
     inputs = Source(spark, source)
     copy = open_copy(Store(spark, target), COMPOSITE_COPY, DerivedStar(inputs))
     before = copy.read().withColumn("is_new", F.lit(False))
-    complete = newly_submitted(inputs).dropna(subset=["pax", "pax_female", "pax_male", "amount"])
+    submitted = newly_submitted(inputs, copy.added_bookings())
+    complete = submitted.dropna(subset=["pax", "pax_female", "pax_male", "amount"])
     added = copy.add(build_facts(complete, inputs.read(FLIGHTS))).withColumn("is_new", F.lit(True))
     return (
         before.unionByName(added)

@@ -16,9 +16,8 @@ from flightmart.functions.times import timestamp, within
 from flightmart.model.source import BOOKINGS
 from flightmart.model.star import DIM_CARRIER, FACT_BOOKING
 from flightmart.model.table import Field, Table
-from flightmart.operators.joins import flag_matches, without_keys_of
+from flightmart.operators.joins import flag_matches
 from flightmart.plans.star import Star
-from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
 
 PERIOD = "period_bucket"
@@ -79,15 +78,18 @@ class PartitionedCopy:
         self._store.publish(tables, drop=[self._added], properties={self._bounds_property: bounds})
 
     def add(self, facts: DataFrame) -> DataFrame:
-        """Append those ``facts`` whose ``booking_id`` was not added before, and return them.
+        """Append ``facts``, noting their ``booking_id``, and return them as stored.
 
         They go to new files in their own partitions; no existing file is touched.
         """
-        new = materialize(without_keys_of(facts, self._store.read(self._added), "booking_id"))
-        arranged = self._arranged(new, self._bounds(), self._store.read(self._listed))
-        written = self._store.publish(append={self._table: arranged, self._added: new})
+        arranged = self._arranged(facts, self._bounds(), self._store.read(self._listed))
+        written = self._store.publish(append={self._table: arranged, self._added: facts})
         return self._restored(written[self._table])
 
+    def added_bookings(self) -> DataFrame:
+        """The ids of the bookings added since the copy was built."""
+        return self._store.read(self._added)
+
     def read(self) -> DataFrame:
         return self._restored(self._store.read(self._table))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import timestamp
-from flightmart.learning.features import Features, log_scale
+from flightmart.learning.features import Features, log_steps
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.plans.flights import with_booked_totals
 from flightmart.sources.scratch import materialize
@@ -56,6 +56,6 @@ def _flight_features() -> Features:
             "time_of_day": F.floor(F.hour("departure_ts") / 2),
             "season_sin": F.sin(season),
             "season_cos": F.cos(season),
-            "haul": log_scale(F.col("distance"), 2),
+            "haul": log_steps(F.col("distance"), 2),
         },
     )

@@ -36,7 +36,7 @@ def segment_clients(spark: SparkSession, source: str, n_segments: int = 4) -> Da
             *(F.avg(value).alias(name) for name, value in measures.items()),
         )
     )
-    if clients.isEmpty():
+    if clients.select(*measures).distinct().limit(2).count() < 2:
         return clients.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(measures), outputCol="point").transform(clients)
     scaled = StandardScaler(inputCol="point", outputCol="features").fit(points).transform(points)

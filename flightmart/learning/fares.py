@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import timestamp
-from flightmart.learning.features import Features, log_scale
+from flightmart.learning.features import Features, log_steps
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.operators.rules import (
     any_raised,
@@ -86,14 +86,14 @@ def fit_fares(bookings: DataFrame) -> Column:
     The fare per passenger is a product of effects of cabin, carrier, lead time, party size and
     distance, fitted as a linear regression on its logarithm and kept within the fares seen.
     """
-    haul = log_scale(F.col("distance"), 6)
+    haul = log_steps(F.col("distance"), 6)
     features = Features(
         categories={
             "cabin_id": F.col("cabin_id"),
             "carrier_id": F.col("carrier_id"),
-            "lead": log_scale(F.datediff("departure_ts", "booking_ts") + 1, 2),
-            "party": log_scale(F.col("pax") - 1, 1),
-            "haul_band": F.floor(haul * 2),
+            "lead": log_steps(F.datediff("departure_ts", "booking_ts") + 1, 2),
+            "party": log_steps(F.col("pax") - 1, 1),
+            "haul_band": F.floor(haul / 3),
         },
         numbers={"haul": haul},
     )
@@ -103,11 +103,7 @@ def fit_fares(bookings: DataFrame) -> Column:
     if low == high:
         return F.col("pax") * exp(low or 0.0)
     regression = LinearRegression(
-        weightCol="n",
-        regParam=PRIOR_BOOKINGS / n_bookings,
-        standardization=False,
-        maxIter=40,
-        tol=1e-4,
+        weightCol="n", regParam=PRIOR_BOOKINGS / n_bookings, standardization=False, solver="normal"
     )
     predicted = F.least(F.greatest(features.fit(regression, training), F.lit(low)), F.lit(high))
     return F.col("pax") * F.exp(predicted)

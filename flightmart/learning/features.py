@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, Predictor
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# A category's values are hashed into this many slots, so a model's size is fixed in advance.
-HASH_SLOTS = 4096
+# Bounds a model's size. Rarer category values get no effect of their own, like unseen ones.
+MAX_EFFECTS = 4000
 
 
 @dataclass(frozen=True)
@@ -23,9 +23,9 @@ class Features:
     def group(self, rows: DataFrame, *further_keys: str) -> GroupedData:
         """Group the rows that agree in every feature, to make one weighted training row of each.
 
-        The many passes of a fit then run over the groups, and only this one reads all rows.
+        The passes of a fit then run over the groups, and only this one reads all rows.
         """
-        columns = {**self._slots(), **self.numbers}
+        columns = {**self.categories, **self.numbers}
         return rows.groupBy(*(value.alias(name) for name, value in columns.items()), *further_keys)
 
     def fit(self, estimator: Predictor, groups: DataFrame) -> Column:
@@ -33,32 +33,29 @@ class Features:
 
         As a plain expression it is evaluated in generated code, with no vector built per row.
         """
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": HASH_SLOTS}}
-        for name in self.categories:
-            groups = groups.withMetadata(name, nominal)
-        encoded = [f"{name}_encoded" for name in self.categories]
+        tokens = [_token(name, F.col(name)) for name in self.categories]
         stages = [
-            OneHotEncoder(inputCols=list(self.categories), outputCols=encoded, dropLast=False),
-            VectorAssembler(inputCols=[*encoded, *self.numbers], outputCol="features"),
+            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=MAX_EFFECTS),
+            VectorAssembler(inputCols=[*self.numbers, "indicators"], outputCol="features"),
             estimator,
         ]
-        model = Pipeline(stages=stages).fit(groups).stages[-1]
-
-        weights = model.coefficients.toArray().tolist()
-        terms = []
-        for slot in self._slots().values():
-            effects, weights = weights[:HASH_SLOTS], weights[HASH_SLOTS:]
-            terms.append(F.get(F.from_json(F.lit(json.dumps(effects)), "array<double>"), slot))
-        terms += [value * w for value, w in zip(self.numbers.values(), weights, strict=True)]
+        fitted = Pipeline(stages=stages).fit(groups.withColumn("tokens", F.array(*tokens)))
+        vectorizer, _, model = fitted.stages
+
+        weights = iter(model.coefficients.toArray().tolist())
+        terms = [value * next(weights) for value in self.numbers.values()]
+        effects = dict(zip(vectorizer.vocabulary, weights, strict=True))
+        for name, value in self.categories.items():
+            own = {token: effects[token] for token in effects if token.partition("=")[0] == name}
+            lookup = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
+            terms.append(F.zeroifnull(F.try_element_at(lookup, _token(name, value))))
         return sum(terms, F.lit(model.intercept))
 
-    def _slots(self) -> dict[str, Column]:
-        return {
-            name: F.pmod(F.hash(value), F.lit(HASH_SLOTS)) for name, value in self.categories.items()
-        }
+
+def log_steps(value: Column, steps_per_doubling: int) -> Column:
+    """The logarithm of ``1 + value`` in whole steps. Negative values count as 0."""
+    return F.rint(F.log2(1.0 + F.greatest(value, F.lit(0))) * steps_per_doubling).cast("int")
 
 
-def log_scale(value: Column, steps_per_doubling: int) -> Column:
-    """The base-2 logarithm of ``1 + value`` in coarse steps. Negative values count as 0."""
-    doublings = F.log2(1.0 + F.greatest(value, F.lit(0)))
-    return F.rint(doublings * steps_per_doubling) / steps_per_doubling
+def _token(name: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(name), value.cast("string"))

@@ -9,6 +9,7 @@ from flightmart.functions.times import MICROSECOND, MINUTE, elapsed, timestamp
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.operators.joins import union_all
 from flightmart.operators.ordered import OrderedGroups, highest, total
+from flightmart.operators.windows import sliding_sum
 from flightmart.plans.calendar import CALENDAR_YEAR, year_of_minutes
 from flightmart.plans.flights import ROUTE, has_route, is_cancelled, with_booked_totals
 from flightmart.sources.scratch import materialize
@@ -86,43 +87,37 @@ def hub_connections(
     """Per airport and day: its arrivals, their onward connections and the arrivals without any.
 
     A connection leaves within the given minutes after an arrival and does not fly straight back.
-    Pairs of flights are never formed. An arrival's connections are the departures up to the end of
-    its window less those before its start, counted for the airport and again for the way back.
+    Pairs of flights are never formed: a sliding sum over each airport's day counts the departures
+    in an arrival's window, and a second one those that lead back. Flights that move at the same
+    instant between the same airports are counted together first.
     """
+    soonest, latest = timedelta(minutes=min_minutes), timedelta(minutes=max_minutes)
+    ts, arrivals, departures = F.col("ts"), F.col("arrivals"), F.col("departures")
     flights = Source(spark, source).read(FLIGHTS).where(~is_cancelled() & has_route())
-    origin, dest, anywhere = F.col("origin_id"), F.col("dest_id"), F.lit(None).cast("string")
-    # At one instant a window opens before the departures and closes after them.
-    opens = (F.col("arrival_ts") + timedelta(minutes=min_minutes), 0)
-    leaves = (F.col("departure_ts"), 1)
-    closes = (F.col("arrival_ts") + timedelta(minutes=max_minutes), 2)
-    marks = [
-        F.struct(
-            airport.alias("airport_id"),
-            bound_for.alias("bound_for"),
-            ts.alias("ts"),
-            F.lit(phase).alias("phase"),
-            F.lit(sign).alias("sign"),
-        )
-        for airport, bound_for, (ts, phase), sign in (
-            (origin, anywhere, leaves, 0),
-            (dest, anywhere, opens, -1),
-            (dest, anywhere, closes, 1),
-            (origin, dest, leaves, 0),
-            (dest, origin, opens, 1),
-            (dest, origin, closes, -1),
-        )
-    ]
-    arrival_date = F.col("arrival_ts").cast("date").alias("arrival_date")
-    timeline = flights.select("flight_id", arrival_date, F.inline(F.array(*marks)))
-    per_arrival = (
-        OrderedGroups(timeline, ["airport_id", "bound_for"], ["ts", "phase", "flight_id"])
-        .before(timeline, departed=total((F.col("sign") == 0).cast("int")))
-        .where(F.col("sign") != 0)
-        .groupBy("flight_id", "airport_id", "arrival_date")
-        .agg(F.sum(F.col("sign") * F.col("departed")).alias("n"))
+    movements = (
+        flights.select("dest_id", "origin_id", "arrival_ts", F.lit(True))
+        .union(flights.select("origin_id", "dest_id", "departure_ts", F.lit(False)))
+        .toDF("airport_id", "other_end", "ts", "lands")
+        .groupBy("airport_id", "other_end", "ts", "lands")
+        .agg(F.count_if("lands").alias("arrivals"), F.count_if(~F.col("lands")).alias("departures"))
+    )
+    # A departure belongs to every day on which an arrival could connect to it.
+    days = F.when(F.col("lands"), F.array(ts.cast("date"))).otherwise(
+        F.sequence((ts - latest).cast("date"), (ts - soonest).cast("date"))
     )
-    return per_arrival.groupBy("airport_id", "arrival_date").agg(
-        F.count("*").alias("n_arrivals"),
-        F.sum("n").alias("n_connections"),
-        F.count_if(F.col("n") == 0).alias("n_unconnected"),
+    airport_day = ["airport_id", "arrival_date"]
+    window = ("moment", soonest // MICROSECOND, latest // MICROSECOND)
+    return (
+        movements.withColumn("arrival_date", F.explode(days))
+        .withColumn("moment", elapsed(timestamp(datetime.min), ts, MICROSECOND))
+        .withColumn("leaving", sliding_sum(departures, airport_day, *window))
+        .withColumn("leading_back", sliding_sum(departures, [*airport_day, "other_end"], *window))
+        .where("lands")
+        .withColumn("onward", F.col("leaving") - F.col("leading_back"))
+        .groupBy(airport_day)
+        .agg(
+            F.sum(arrivals).alias("n_arrivals"),
+            F.sum(arrivals * F.col("onward")).alias("n_connections"),
+            F.sum(F.when(F.col("onward") == 0, arrivals).otherwise(0)).alias("n_unconnected"),
+        )
     )

@@ -49,14 +49,18 @@ def without_keys_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return batch.join(narrowed_to(table.select(key), batch, key), key, "left_anti")
 
 
-def group_apart(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(...)`` that does not share its shuffle with a join on the same key.
+def apart(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, without the planner knowing that they are already partitioned by ``keys``.
 
-    Adaptive execution splits a hot key only in a join that has its shuffles to itself. Grouping by
-    one struct hides the common key from the planner, which costs a shuffle of the grouped rows.
+    Adaptive execution splits a hot key only in a join that has its shuffles to itself. Between such
+    a join and a grouping on the same key, this makes each shuffle on its own.
     """
-    grouped = rows.groupBy(F.struct(*keys).alias("_group")).agg(*aggregates)
-    return grouped.select("_group.*", *grouped.columns[1:])
+    return rows.withColumns({key: F.least(key, key) for key in keys})
+
+
+def group_apart(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` that shares its shuffle with no join before or after it."""
+    return apart(apart(rows, *keys).groupBy(*keys).agg(*aggregates), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -104,13 +104,13 @@ class OrderedGroups:
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row, by a binary search in generated code."""
         cuts, block = self._cuts.scalar(), F.col("_block")
-        rows = rows.withColumn("_block", F.lit(0))
+        rows = rows.withColumns({"_block": F.lit(0), "_position": self._position})
         step = self._n_blocks // 2
         while step:
-            passed = F.get(cuts, block + (step - 1)) <= self._position
+            passed = F.get(cuts, block + (step - 1)) <= F.col("_position")
             rows = rows.withColumn("_block", block + F.when(passed, step).otherwise(0))
             step //= 2
-        return rows
+        return rows.drop("_position")
 
     def _carried(
         self, rows: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]

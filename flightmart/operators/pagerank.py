@@ -1,46 +1,85 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by block Jacobi iteration.
 
-from pyspark.sql import DataFrame
+A node without outgoing links spreads its score evenly, just as the random jump does, so it only
+changes the scale of the solution. It is therefore enough to solve ``score = 1 + damping * inflow``
+and normalise once. In that form the largest residual bounds every score's relative error.
+
+Nodes are hashed into blocks of bounded size. In a pass, each block's task follows the links within
+it until they settle, and Spark then carries the flow between blocks. This never needs more passes
+than plain power iteration, and a graph with few blocks needs far fewer.
+"""
+
+import sys
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import group_apart
+from flightmart.operators.joins import group_apart, union_all
 from flightmart.sources.scratch import materialize
 
-STEPS_PER_JOB = 8
+ROWS_PER_BLOCK = 1_000_000
+
+# Ship the task-side function with the job, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-5,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """The ``score`` of every ``node``, given ``links`` with ``src``, ``dst`` and a ``weight`` > 0.
 
     Scores sum to 1, and each is within the fraction ``tolerance`` of its exact value.
-
-    A node without outgoing links spreads its score evenly, just as the random jump does, so it only
-    changes the scale of the solution. The iteration therefore solves ``y = 1 + damping * inflow``
-    and normalises once. In that form the last step's largest change bounds every relative error.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     outflow = group_apart(links, ["src"], F.sum("weight").alias("outflow"))
-    passed_on = (damping * F.col("weight") / F.col("outflow")).alias("passed_on")
-    shares = materialize(
-        links.join(outflow, "src").select(F.col("src").alias("node"), "dst", passed_on)
-    )
-    jumps = nodes.select("node", F.lit(1.0).alias("score"))
-
-    def step(scores: DataFrame) -> DataFrame:
-        inflow = shares.join(scores, "node").select("dst", F.col("passed_on") * F.col("score"))
-        return jumps.union(inflow).groupBy("node").agg(F.sum("score").alias("score"))
-
-    # Normalising can double a relative error.
-    is_moving = F.abs(F.col("score") - F.col("previous")) > tolerance / 2
-    scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    shares = materialize(links.join(outflow, "src").select("src", "dst", share))
+    n_blocks = max(1, ceil((nodes.count() + shares.count()) / rows_per_block))
+
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(n_blocks))
+
+    within = shares.where(block("src") == block("dst")).groupBy(block("dst"))
+    between = shares.where(block("src") != block("dst")).withColumnRenamed("src", "node")
+    # Residuals within and between blocks add up, and normalising can double a relative error.
+    residual = tolerance / 4
+
+    def settle(members: pa.Table, own_links: pa.Table) -> pa.Table:
+        return _settle_block(members, own_links, residual)
+
+    # A node's base is what it gets from the random jump and from other blocks.
+    bases = nodes.select("node", F.lit(1.0).alias("base"))
     while True:
-        for _ in range(STEPS_PER_JOB):
-            previous, scores = scores, step(scores)
-        scores = materialize(scores.join(previous.toDF("node", "previous"), "node"))
-        if scores.where(is_moving).isEmpty():
-            break
-    total = scores.agg(F.sum("score")).scalar()
-    return scores.select("node", (F.col("score") / total).alias("score"))
+        blocks = bases.select("node", "base").groupBy(block("node")).cogroup(within)
+        schema = bases.select("node", "base", F.col("base").alias("score")).schema
+        scores = materialize(blocks.applyInArrow(settle, schema.toNullable()))
+        crossing = between.join(scores, "node").select(
+            F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
+        )
+        bases = (
+            union_all([scores, crossing])
+            .groupBy("node")
+            .agg((1 + F.zeroifnull(F.sum("inflow"))).alias("base"), F.max("base").alias("assumed"))
+        )
+        if bases.where(F.abs(F.col("base") - F.col("assumed")) > residual).isEmpty():
+            total = scores.agg(F.sum("score")).scalar()
+            return scores.select("node", (F.col("score") / total).alias("score"))
+
+
+def _settle_block(members: pa.Table, links: pa.Table, residual: float) -> pa.Table:
+    src, dst = (pc.index_in(links[end], members["node"]).to_numpy() for end in ("src", "dst"))
+    base, share = members["base"].to_numpy(), links["share"].to_numpy()
+    previous, score = np.zeros_like(base), base
+    while np.abs(score - previous).max() > residual:
+        previous, score = score, base + np.bincount(dst, share * score[src], len(base))
+    return members.append_column("score", pa.array(score))

@@ -54,19 +54,22 @@ def earliest_journeys(trips: DataFrame, start: str, min_transfer: timedelta) ->
     arrival by a single trip, if there is one.
     """
     pair, arrives = ["src", "dst"], F.col("arrives")
-    timetable = materialize(_timetable(trips.where(F.col("departs") >= timestamp(start)), start))
+    timetable = _timetable(trips.where(F.col("departs") >= timestamp(start)), start)
     best = materialize(
-        timetable.groupBy(F.col("via").alias("src"), "dst")
+        timetable.where(F.col("slot") == 0)
+        .groupBy(F.col("via").alias("src"), "dst")
         .agg(F.min("offered").alias("arrives"))
         .withColumns({"direct": arrives, "improved": F.lit(True)})
     )
-    while not best.where("improved").isEmpty():
-        ready = arrives + min_transfer
-        waiting = best.where("improved").select(
-            "src", F.col("dst").alias("via"), ready.alias("ready"), _slot(ready, start).alias("slot")
-        )
-        can_board = F.col("departs").isNull() | (F.col("departs") >= F.col("ready"))
-        offers = waiting.join(timetable, ["via", "slot"]).where(
+    ready = arrives + min_transfer
+    transfer = [F.col("dst").alias("via"), ready.alias("ready"), _slot(ready, start).alias("slot")]
+    can_board = F.col("departs").isNull() | (F.col("departs") >= F.col("ready"))
+    while True:
+        waiting = best.where("improved").select("src", *transfer)
+        (slots,) = waiting.agg(F.collect_set("slot")).first()
+        if not slots:
+            return best.drop("improved")
+        offers = waiting.join(timetable.where(F.col("slot").isin(slots)), ["via", "slot"]).where(
             can_board & (F.col("src") != F.col("dst"))
         )
         earliest = F.least(F.min(arrives), F.min("offered"))
@@ -79,7 +82,6 @@ def earliest_journeys(trips: DataFrame, start: str, min_transfer: timedelta) ->
                 (~earliest.eqNullSafe(F.min(arrives))).alias("improved"),
             )
         )
-    return best.drop("improved")
 
 
 def _slot(ts: Column, start: str) -> Column:
@@ -95,6 +97,7 @@ def _timetable(trips: DataFrame, start: str) -> DataFrame:
     """What someone who is ready at ``via`` during a ``slot`` is ``offered``.
 
     That is each trip of the slot itself and, with a null ``departs``, the best of all later slots.
+    Rows are stored by slot, so a pass skips the slots in which nobody waits.
     """
     link, offered = ["via", "dst"], F.min("offered").alias("offered")
     in_slot = materialize(
@@ -103,15 +106,16 @@ def _timetable(trips: DataFrame, start: str) -> DataFrame:
         .groupBy(*link, "departs")
         .agg(offered)
         .withColumn("slot", _slot(F.col("departs"), start))
+        .sortWithinPartitions("slot")
     )
     backwards = Window.partitionBy(link).orderBy(F.desc("slot"))
-    in_later_slots = (
+    in_later_slots = materialize(
         in_slot.groupBy(*link, "slot")
         .agg(offered)
-        .withColumns(
-            {"offered": F.min("offered").over(backwards), "since": F.lead("slot", 1, 0).over(backwards)}
-        )
+        .withColumn("offered", F.min("offered").over(backwards))
+        .withColumn("since", F.lead("slot", 1, 0).over(backwards))
         .where(F.col("slot") > 0)
         .select(*link, "offered", F.explode(F.sequence("since", F.col("slot") - 1)).alias("slot"))
+        .sortWithinPartitions("slot")
     )
     return union_all([in_slot, in_later_slots])

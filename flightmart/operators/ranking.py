@@ -1,6 +1,6 @@
 """Picking the first, last or best rows of each group."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from flightmart.operators.joins import group_apart
 
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The row that sorts first for each key. Each task keeps one row per key before the shuffle."""
-    return _one_per_key(rows, key, order, F.min_by)
+def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """The row that sorts first for each key.
 
-
-def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The row that sorts last for each key."""
-    return _one_per_key(rows, key, order, F.max_by)
+    Spark applies the limit before the shuffle too, so a hot key sends one row from each task.
+    """
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def flag_latecomers(
@@ -36,11 +35,3 @@ def top_with_ties(totals: DataFrame, by: Sequence[str], value: str) -> DataFrame
     """
     highest = F.max(value).over(Window.partitionBy(*by))
     return totals.withColumn("_top", highest).where(F.col(value) == F.col("_top")).drop("_top")
-
-
-def _one_per_key(
-    rows: DataFrame, key: str, order: Sequence[str], pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name != key))
-    picked = pick(others, F.struct(*order)).alias("_row")
-    return group_apart(rows, [key], picked).select(key, "_row.*")

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from flightmart.functions.numbers import rounded_quotient
 
 
-def centered_sum(value: Column, by: Sequence[str], position: str, reach: int) -> Column:
-    """The sum over the rows whose integer ``position`` is within ``reach`` of this row's.
+def sliding_sum(value: Column, by: Sequence[str], position: str, start: int, end: int) -> Column:
+    """The sum over the rows whose integer ``position`` is from ``start`` to ``end`` past this one's.
 
     Spark adds a sliding frame up anew for every row. The difference of two growing frames takes
-    one pass however wide the frame is.
+    one pass however wide the frame is. It is 0 over no rows.
     """
     ordered = Window.partitionBy(*by).orderBy(position)
-    through_end = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, reach))
-    before_start = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, -reach - 1))
-    return through_end - F.coalesce(before_start, F.lit(0))
+    through_end = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, end))
+    before_start = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, start - 1))
+    return F.zeroifnull(through_end) - F.zeroifnull(before_start)
 
 
 def with_share(

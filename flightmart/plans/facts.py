@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.model.source import BOOKING_FEED, BOOKINGS
 from flightmart.model.star import FACT_BOOKING, LOOKUP_DIMENSIONS, SCHEDULE_COLUMNS
 from flightmart.model.table import Table
-from flightmart.operators.joins import narrowed_to, without_keys_of
+from flightmart.operators.joins import narrowed_to
 from flightmart.operators.ranking import first_per_key
 from flightmart.operators.rules import (
     Flags,
@@ -18,6 +18,7 @@ from flightmart.operators.rules import (
     find_orphans,
     raised_names,
 )
+from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
 LOOKUP_KEYS = [key for key in FACT_BOOKING.foreign_keys if key.parent in LOOKUP_DIMENSIONS]
@@ -74,8 +75,13 @@ def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(accepted), judged.where(~accepted)
 
 
-def newly_submitted(source: Source) -> DataFrame:
-    """The first message of every booking in the feed that the booking table does not hold."""
-    deliveries = source.read(BOOKING_FEED).where(F.col("booking_id").isNotNull())
-    firsts = first_per_key(deliveries.drop("received_ts"), "booking_id", ["message_id"])
-    return without_keys_of(firsts, source.read(BOOKINGS), "booking_id").select(BOOKINGS.columns)
+def newly_submitted(source: Source, handled: DataFrame) -> DataFrame:
+    """The first message of each booking in the feed that is neither stored nor ``handled`` yet."""
+    key = "booking_id"
+    deliveries = source.read(BOOKING_FEED).where(F.col(key).isNotNull())
+    taken = source.read(BOOKINGS).select(key).union(handled.select(key))
+    return materialize(
+        first_per_key(deliveries, key, ["message_id"])
+        .join(narrowed_to(taken, deliveries, key), key, "left_anti")
+        .select(BOOKINGS.columns)
+    )

@@ -1,6 +1,7 @@
 """Audits of the stored source tables and of the star built from them."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def constraint_report(spark: SparkSession, source: str) -> DataFrame:
     key by each row whose non-null value its parent lacks.
     """
     star = open_star(spark, source)
-    reports = [_key_report(_per_key(star.dimension(table), table), table, {}) for table in DIMENSIONS]
+    reports = [_key_report(_dimension_keys(star, table), table, {}) for table in DIMENSIONS]
     fact_keys, orphans = _find_fact_orphans(star, _per_key(star.facts(), FACT_BOOKING))
     return union_all([*reports, _key_report(fact_keys, FACT_BOOKING, orphans)])
 
@@ -109,9 +110,14 @@ def _per_key(rows: DataFrame, table: Table) -> DataFrame:
     return group_apart(rows, table.key, F.count("*").alias("n_rows"))
 
 
+def _dimension_keys(star: Star, table: Table) -> DataFrame:
+    return _per_key(star.dimension(table), table)
+
+
 def _find_fact_orphans(star: Star, facts: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     to_tables = [key for key in FACT_BOOKING.foreign_keys if key.parent != DIM_TIME]
-    facts, orphans = find_orphans(facts, to_tables, star.dimension)
+    # A dimension under audit may repeat a key, which must not multiply the facts.
+    facts, orphans = find_orphans(facts, to_tables, partial(_dimension_keys, star))
     undated = {}
     for role in TIME_ROLES:
         facts = star.with_calendar(facts, role, {"year": f"{role}_year"})

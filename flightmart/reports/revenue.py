@@ -9,7 +9,7 @@ from flightmart.functions.numbers import rounded_quotient
 from flightmart.functions.times import DAY, MICROSECOND, elapsed, format_day, in_month, timestamp
 from flightmart.model.star import DIM_AIRPORT, DIM_CARRIER, DIM_PAYMENT
 from flightmart.operators.ranking import top_with_ties
-from flightmart.operators.windows import centered_sum, with_share
+from flightmart.operators.windows import sliding_sum, with_share
 from flightmart.plans.flights import ROUTE, has_route
 from flightmart.plans.star import open_star
 
@@ -149,8 +149,8 @@ def _revenue_by(facts: DataFrame, *keys: str) -> DataFrame:
 def _with_centered_mean(totals: DataFrame, moments_per_day: int) -> DataFrame:
     """Add each carrier's mean ``revenue`` in the week around the integer ``moment``."""
     reach = DAYS_EACH_SIDE * moments_per_day
-    week_total = centered_sum(F.col("revenue"), ["carrier_id"], "moment", reach)
-    n_averaged = centered_sum(F.lit(1), ["carrier_id"], "moment", reach)
+    week_total = sliding_sum(F.col("revenue"), ["carrier_id"], "moment", -reach, reach)
+    n_averaged = sliding_sum(F.lit(1), ["carrier_id"], "moment", -reach, reach)
     return totals.withColumns({"week_total": week_total, "n_averaged": n_averaged}).withColumn(
         "centered_avg_7d", rounded_quotient(F.col("week_total"), F.col("n_averaged"), 2)
     )

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from flightmart.functions.times import SECOND, elapsed
 from flightmart.model.source import BOOKING_FEED, BOOKINGS, FLIGHT_FEED, FLIGHTS
 from flightmart.model.table import Field, Table
-from flightmart.operators.joins import narrowed_to, union_all
+from flightmart.operators.joins import apart, narrowed_to, union_all
 from flightmart.operators.ranking import first_per_key, flag_latecomers
 from flightmart.plans.intake import screen, unseen_messages
+from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 from flightmart.streaming.revised import RevisedTable
-from flightmart.streaming.runner import MicroBatch, drain
+from flightmart.streaming.runner import Changes, drain
 
 ACCEPTED_SUBMISSIONS = RevisedTable("accepted_submissions", BOOKING_FEED.fields, ["booking_id"])
 REFUSED_SUBMISSIONS = Table("refused_submissions", (*BOOKING_FEED.fields, Field("verdict", "string")))
@@ -50,19 +51,19 @@ def take_in_bookings(
         judged = union_all([accepted, store.read(REFUSED_SUBMISSIONS)])
         return judged.select("message_id", "booking_id", "verdict")
 
-    def apply(batch: MicroBatch) -> None:
+    def apply(batch: DataFrame) -> Changes:
         fault = (
             F.when(F.col("missing"), "missing")
             .when(F.col("invalid"), "range")
             .when(F.col("orphan"), "orphan")
             .when(F.col("known"), "duplicate")
         )
-        messages = unseen_messages(batch.rows, verdicts())
+        messages = unseen_messages(batch, verdicts())
         new = screen(messages, BOOKINGS, inputs.read).select(*messages.columns, fault.alias("verdict"))
-        named = batch.rows.select("booking_id").distinct()
+        named = batch.select("booking_id").distinct()
         holders = ACCEPTED_SUBMISSIONS.read(store).join(named, "booking_id", "left_semi")
-        contenders = batch.cache(union_all([new, holders]))
-        judged = batch.cache(
+        contenders = materialize(union_all([new, holders]))
+        judged = materialize(
             flag_latecomers(contenders, "booking_id", "message_id", verdict.isNull(), "late")
             .withColumn("verdict", F.coalesce(verdict, F.when(F.col("late"), "duplicate")))
         )
@@ -70,7 +71,7 @@ def take_in_bookings(
         revision = ACCEPTED_SUBMISSIONS.revise(
             store, add=judged.where(verdict.isNull() & is_new), withdraw=refused.where(~is_new)
         )
-        batch.publish(append={**revision, REFUSED_SUBMISSIONS: refused})
+        return Changes(append={**revision, REFUSED_SUBMISSIONS: refused})
 
     drain(inputs.stream(BOOKING_FEED, files_per_batch), store, "booking_submissions", apply)
     return verdicts()
@@ -88,11 +89,11 @@ def match_bookings_to_flights(
     inputs, store = Source(spark, source), Store(spark, target)
     booking_columns = ["message_id", "received_ts", "flight_id"]
 
-    def apply_flights(batch: MicroBatch) -> None:
-        named = batch.rows.select(ANNOUNCEMENTS.columns).where(F.col("flight_id").isNotNull())
+    def apply_flights(batch: DataFrame) -> Changes:
+        named = batch.select(ANNOUNCEMENTS.columns).where(F.col("flight_id").isNotNull())
         changes = {ANNOUNCEMENTS: _earliest(named)}
         if FLIGHT_MATCHES.exists(store):
-            affected = batch.cache(
+            affected = materialize(
                 FLIGHT_MATCHES.read(store)
                 .where(F.col("status") != "stored")
                 .join(named.select("flight_id").distinct(), "flight_id", "left_semi")
@@ -100,13 +101,13 @@ def match_bookings_to_flights(
             earlier = narrowed_to(store.read(ANNOUNCEMENTS), named, "flight_id")
             released = _match(affected.select(booking_columns), union_all([named, earlier]))
             changes |= FLIGHT_MATCHES.revise(store, add=released, withdraw=affected)
-        batch.publish(append=changes)
+        return Changes(append=changes)
 
-    def apply_bookings(batch: MicroBatch) -> None:
-        bookings = unseen_messages(batch.rows.select(booking_columns), FLIGHT_MATCHES.read(store))
+    def apply_bookings(batch: DataFrame) -> Changes:
+        bookings = unseen_messages(batch.select(booking_columns), FLIGHT_MATCHES.read(store))
         stored = inputs.read(FLIGHTS).select("flight_id", "carrier_id", "departure_ts")
-        known = narrowed_to(union_all([stored, store.read(ANNOUNCEMENTS)]), batch.rows, "flight_id")
-        batch.publish(append=FLIGHT_MATCHES.revise(store, add=_match(bookings, known)))
+        known = narrowed_to(union_all([stored, store.read(ANNOUNCEMENTS)]), batch, "flight_id")
+        return Changes(append=FLIGHT_MATCHES.revise(store, add=_match(bookings, known)))
 
     drain(inputs.stream(FLIGHT_FEED, files_per_batch), store, ANNOUNCEMENTS.name, apply_flights)
     drain(inputs.stream(BOOKING_FEED, files_per_batch), store, "flight_matches", apply_bookings)
@@ -122,7 +123,7 @@ def _match(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     """Each booking message with its status, given stored flights and flight messages together."""
     announced = F.col("announced_ts")
     first_known = (
-        _earliest(flights)
+        apart(_earliest(flights), "flight_id")
         .withColumnRenamed("received_ts", "announced_ts")
         .withColumn("status", F.when(announced.isNull(), "stored").otherwise("announced"))
         .drop("message_id")

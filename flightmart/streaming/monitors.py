@@ -13,10 +13,11 @@ from flightmart.plans.facts import build_facts
 from flightmart.plans.flights import is_cancelled
 from flightmart.plans.intake import unseen_messages
 from flightmart.session import defaults
+from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 from flightmart.streaming.revised import RevisedTable
-from flightmart.streaming.runner import MicroBatch, drain
+from flightmart.streaming.runner import Changes, drain
 
 # State that grows with the data belongs on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
@@ -70,8 +71,8 @@ def track_refunds(
     """Keep the refunds owed on cancelled flights current, per carrier and departure day."""
     inputs, store = Source(spark, source), Store(spark, target)
 
-    def apply(batch: MicroBatch) -> None:
-        owed = build_facts(batch.rows, inputs.read(FLIGHTS).where(is_cancelled())).withColumns(
+    def apply(batch: DataFrame) -> Changes:
+        owed = build_facts(batch, inputs.read(FLIGHTS).where(is_cancelled())).withColumns(
             {
                 "departure_date": F.col("departure_ts").cast("date"),
                 "n_bookings": F.lit(1),
@@ -79,7 +80,7 @@ def track_refunds(
                 "pax_affected": F.col("pax"),
             }
         )
-        batch.publish(replace={REFUND_TOTALS: _added_to(store, REFUND_TOTALS, owed)})
+        return Changes(replace={REFUND_TOTALS: _added_to(store, REFUND_TOTALS, owed)})
 
     drain(inputs.stream(BOOKINGS, files_per_batch), store, REFUND_TOTALS.name, apply)
     return store.read(REFUND_TOTALS)
@@ -95,12 +96,12 @@ def track_weekly_revenue(
     """
     store = Store(spark, target)
 
-    def apply(batch: MicroBatch) -> None:
+    def apply(batch: DataFrame) -> Changes:
         faults = combined(missing_values(BOOKINGS), failed_checks(BOOKINGS), oversized_values(BOOKINGS))
-        usable = batch.rows.where(~faults["booking_ts"] & ~faults["amount"]).select(
+        usable = batch.where(~faults["booking_ts"] & ~faults["amount"]).select(
             "message_id", F.col("booking_ts").cast("date").alias("day"), "payment_id", "amount"
         )
-        sales = batch.cache(unseen_messages(usable, store.read(COUNTED_MESSAGES)))
+        sales = materialize(unseen_messages(usable, store.read(COUNTED_MESSAGES)))
         first_days = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
         windows = (
             sales.groupBy("day", "payment_id")
@@ -108,7 +109,7 @@ def track_weekly_revenue(
             .withColumn("window_start", F.explode(first_days))
             .withColumn("window_end", F.date_add("window_start", WINDOW_DAYS))
         )
-        batch.publish(
+        return Changes(
             replace={WEEKLY_REVENUE: _added_to(store, WEEKLY_REVENUE, windows)},
             append={COUNTED_MESSAGES: sales},
         )
@@ -137,15 +138,15 @@ def track_oversold_flights(
         )
     )
 
-    def apply(batch: MicroBatch) -> None:
-        changed = batch.cache(batch.rows)
+    def apply(batch: DataFrame) -> Changes:
+        changed = materialize(batch)
         oversold = (
             changed.join(inputs.read(FLIGHTS).where(~is_cancelled()), "flight_id")
             .withColumn("pax_over", F.col("pax_total") - F.col("seats"))
             .where(F.col("pax_over") > 0)
         )
         outdated = OVERSOLD_FLIGHTS.read(store).join(changed, "flight_id", "left_semi")
-        batch.publish(append=OVERSOLD_FLIGHTS.revise(store, add=oversold, withdraw=outdated))
+        return Changes(append=OVERSOLD_FLIGHTS.revise(store, add=oversold, withdraw=outdated))
 
     with defaults(spark, STATE_ON_DISK):
         drain(totals, store, "oversold_flights", apply, output_mode="update")
@@ -164,8 +165,8 @@ def track_client_sessions(
     store = Store(spark, target)
     gap = timedelta(minutes=SESSION_GAP_MINUTES)
 
-    def apply(batch: MicroBatch) -> None:
-        bookings = batch.rows.where(F.col("client_id").isNotNull())
+    def apply(batch: DataFrame) -> Changes:
+        bookings = batch.where(F.col("client_id").isNotNull())
         first, last = F.min("booking_ts"), F.max("booking_ts")
         pieces = (
             bookings.groupBy("client_id", F.window("booking_ts", f"{SESSION_GAP_MINUTES} minutes"))
@@ -185,7 +186,7 @@ def track_client_sessions(
             .drop("from", "to")
         )
         sessions = _merge_sessions(union_all([pieces, touched]), gap)
-        batch.publish(append=CLIENT_SESSIONS.revise(store, add=sessions, withdraw=touched))
+        return Changes(append=CLIENT_SESSIONS.revise(store, add=sessions, withdraw=touched))
 
     drain(Source(spark, source).stream(BOOKINGS, files_per_batch), store, "client_sessions", apply)
     return CLIENT_SESSIONS.read(store).drop("revision")

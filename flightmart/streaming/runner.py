@@ -5,7 +5,7 @@ in the same step as its rows, and a batch whose number it already has is passed
 """
 
 from collections.abc import Callable
-from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -13,46 +13,37 @@ from flightmart.sources.files import Folder
 from flightmart.sources.store import Rows, Store
 
 
-class MicroBatch:
-    """The new ``rows`` of a stream, and the means to publish their effect."""
+@dataclass(frozen=True)
+class Changes:
+    """All that one micro-batch does to a store."""
 
-    def __init__(self, rows: DataFrame, store: Store, progress: dict[str, int], cleanup: ExitStack):
-        self.rows = rows
-        self._store, self._progress, self._cleanup = store, progress, cleanup
-
-    def cache(self, frame: DataFrame) -> DataFrame:
-        """Keep ``frame`` until the batch ends. Its lineage stays, so a lost block is recomputed."""
-        self._cleanup.callback(frame.unpersist)
-        return frame.persist()
-
-    def publish(self, replace: Rows | None = None, append: Rows | None = None) -> None:
-        """Publish all that the batch changes and mark it as done. Call this once."""
-        self._store.publish(replace, append, properties=self._progress)
+    replace: Rows | None = None
+    append: Rows | None = None
 
 
 def drain(
     stream: DataFrame,
     store: Store,
     name: str,
-    apply: Callable[[MicroBatch], None],
+    changes_for: Callable[[DataFrame], Changes],
     output_mode: str = "append",
 ) -> None:
-    """Pass all that ``stream`` has for now to ``apply``, resuming where ``name`` last stopped."""
+    """Publish the changes for all that ``stream`` has now, resuming where ``name`` last stopped."""
     done = f"stream.{name}.last_batch"
     checkpoint = f"{store.root}/_checkpoints/{name}"
     if done in store.properties and not Folder(store.spark, checkpoint).exists("offsets"):
         raise RuntimeError(f"{checkpoint} is gone, so the stream cannot tell which rows are new")
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.properties.get(done, -1):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.properties.get(done, -1):
+            changes = changes_for(batch)
+            store.publish(changes.replace, changes.append, properties={done: batch_id})
+        else:
             # Reading the batch to its end lets a stateful stream commit its state.
-            rows.write.format("noop").mode("append").save()
-            return
-        with ExitStack() as cleanup:
-            apply(MicroBatch(rows, store, {done: batch_id}, cleanup))
+            batch.write.format("noop").mode("append").save()
 
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

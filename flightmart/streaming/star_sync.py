@@ -27,7 +27,7 @@ from flightmart.session import concurrently
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Store
-from flightmart.streaming.runner import MicroBatch, drain
+from flightmart.streaming.runner import Changes, drain
 
 # What facts need of the flights streamed so far; the flight dimension lacks these columns.
 FLIGHT_SCHEDULE = Table("flight_schedule", FLIGHTS.pick("flight_id", *SCHEDULE_COLUMNS))
@@ -106,10 +106,10 @@ def screen_bookings(
     """
     inputs, store = Source(spark, source), Store(spark, target)
 
-    def apply(batch: MicroBatch) -> None:
-        judged = judge_new_bookings(batch.rows, inputs.read(FLIGHTS), DerivedStar(inputs).dimension)
+    def apply(batch: DataFrame) -> Changes:
+        judged = judge_new_bookings(batch, inputs.read(FLIGHTS), DerivedStar(inputs).dimension)
         _, refused = split_judged(judged)
-        batch.publish(append={REFUSED_BOOKINGS: refused})
+        return Changes(append={REFUSED_BOOKINGS: refused})
 
     drain(inputs.stream(BOOKINGS, files_per_batch), store, REFUSED_BOOKINGS.name, apply)
     rule = F.explode("failed_rules").alias("rule")
@@ -127,9 +127,9 @@ def sync_calendar(
     if not store.has(DIM_TIME):
         store.publish(replace={DIM_TIME: whole_calendar(inputs)})
 
-    def apply(batch: MicroBatch) -> None:
-        added = batch.cache(_new_minutes(store, batch.rows.join(inputs.read(FLIGHTS), "flight_id")))
-        batch.publish(append={DIM_TIME: added, STREAMED_MINUTES: added})
+    def apply(batch: DataFrame) -> Changes:
+        added = materialize(_new_minutes(store, batch, inputs.read(FLIGHTS)))
+        return Changes(append={DIM_TIME: added, STREAMED_MINUTES: added})
 
     drain(inputs.stream(BOOKINGS, files_per_batch), store, STREAMED_MINUTES.name, apply)
     minute_ts = cut_to_minute(F.col("time_id")).alias("minute_ts")
@@ -143,7 +143,7 @@ def resubmit_rejected(
     if not store.has(REJECTED_BOOKINGS):
         return
     rejected = store.read(REJECTED_BOOKINGS).select(BOOKINGS.columns)
-    changes = _star_rows(store, materialize(judge_new_bookings(rejected, flights, dimension)))
+    changes = _star_rows(store, rejected, flights, dimension)
     store.publish(replace={REJECTED_BOOKINGS: changes.pop(REJECTED_BOOKINGS)}, append=changes)
 
 
@@ -152,8 +152,8 @@ def _copy_inserts(
 ) -> None:
     tables = [dimension, FLIGHT_SCHEDULE] if dimension == DIM_FLIGHT else [dimension]
 
-    def apply(batch: MicroBatch) -> None:
-        batch.publish(append=dict.fromkeys(tables, batch.rows))
+    def apply(batch: DataFrame) -> Changes:
+        return Changes(append=dict.fromkeys(tables, batch))
 
     drain(inputs.stream(COPIED_FROM[dimension], files_per_batch), store, dimension.name, apply)
 
@@ -165,22 +165,24 @@ def _load_inserted_bookings(
     flights: DataFrame,
     dimension: Callable[[Table], DataFrame],
 ) -> None:
-    def apply(batch: MicroBatch) -> None:
-        judged = batch.cache(judge_new_bookings(batch.rows, flights, dimension))
-        batch.publish(append=_star_rows(store, judged))
+    def apply(batch: DataFrame) -> Changes:
+        return Changes(append=_star_rows(store, batch, flights, dimension))
 
     drain(inputs.stream(BOOKINGS, files_per_batch), store, FACT_BOOKING.name, apply)
 
 
-def _star_rows(store: Store, judged: DataFrame) -> dict[Table, DataFrame]:
-    """What judged bookings add to the calendar, the fact and the quarantine."""
-    accepted, rejected = split_judged(judged)
+def _star_rows(
+    store: Store, bookings: DataFrame, flights: DataFrame, dimension: Callable[[Table], DataFrame]
+) -> dict[Table, DataFrame]:
+    """What new bookings add to the calendar, the fact and the quarantine."""
+    accepted, rejected = split_judged(judge_new_bookings(bookings, flights, dimension))
     return {
-        DIM_TIME: _new_minutes(store, judged.where("has_flight")),
+        DIM_TIME: _new_minutes(store, bookings, flights),
         FACT_BOOKING: accepted,
         REJECTED_BOOKINGS: rejected,
     }
 
 
-def _new_minutes(store: Store, bookings: DataFrame) -> DataFrame:
-    return missing_minutes(store.read(DIM_TIME), times_in(bookings, TIME_ROLES))
+def _new_minutes(store: Store, bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    times = times_in(bookings.join(flights, "flight_id"), TIME_ROLES)
+    return missing_minutes(store.read(DIM_TIME), times)

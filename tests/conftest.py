@@ -30,11 +30,21 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def tiny_sample(data_dir) -> str:
+    return str(data_dir / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample(data_dir) -> str:
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return add_files(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
