@@ -43,8 +43,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _option(parameter: inspect.Parameter) -> dict[str, object]:
     if parameter.name in FOLDER_HELP:
-        return {"required": parameter.default is parameter.empty, "help": FOLDER_HELP[parameter.name]}
+        return {"required": parameter.name == "source", "help": FOLDER_HELP[parameter.name]}
     hint = parameter.annotation
+    if hint is bool:
+        return {"action": "store_true"}
     value_type, *_ = get_args(hint) or (hint,)
     return {
         "type": value_type,

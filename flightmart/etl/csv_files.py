@@ -1,7 +1,10 @@
-"""Loading comma-separated files into typed tables. A bad line never stops a load."""
+"""Loading comma-separated files into typed tables. A bad line never stops a load.
+
+The lines come from the source's ``csv_lines`` table or, if a ``csv_folder`` is given, from the
+files in it that are named like ``<table>*.csv``.
+"""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +15,29 @@ from flightmart.model.table import Field, Table
 from flightmart.operators.joins import flag_matches, narrowed_to, union_all
 from flightmart.operators.ranking import flag_latecomers
 from flightmart.session import concurrently
-from flightmart.sources.csv import parse_lines
+from flightmart.sources.csv import parse_lines, read_lines
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 
 LOADED_FILES = Table("loaded_files", CSV_LINES.pick("table_name", "file_name"))
-REJECTED_LINES = replace(
-    CSV_LINES, name="rejected_lines", fields=(*CSV_LINES.fields, Field("reason", "string"))
-)
+REJECTED_LINES = Table("rejected_lines", (*CSV_LINES.fields, Field("reason", "string")))
 
 
-def load_flight_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_flight_files(
+    spark: SparkSession, source: str, target: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Load the waiting CSV archive of flights into a typed table.
 
     Foreign keys are not checked. Returns the flights loaded, each with the line that it came from.
     """
-    lines = Source(spark, source).read(CSV_LINES)
+    lines = _waiting_lines(Source(spark, source), [FLIGHTS], csv_folder)
     return load_lines(lines, [FLIGHTS], Store(spark, target))[FLIGHTS]
 
 
-def load_lookup_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_lookup_files(
+    spark: SparkSession, source: str, target: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Add the airports and carriers of the waiting CSV files to their tables.
 
     Returns both tables; the rows that this run added carry the line that they came from.
@@ -41,7 +46,7 @@ def load_lookup_files(spark: SparkSession, source: str, target: str | None = Non
     shown_as = {AIRPORTS: ["code", "name", "state"], CARRIERS: ["code", "name"]}
     store.initialize({table: inputs.read(table) for table in shown_as})
     stored = {table: store.read(table) for table in shown_as}
-    added = load_lines(inputs.read(CSV_LINES), list(shown_as), store)
+    added = load_lines(_waiting_lines(inputs, list(stored), csv_folder), list(stored), store)
     return union_all(
         union_all([stored[table], added[table]])
         .toDF(*names, "line_id")
@@ -78,6 +83,14 @@ def load_lines(lines: DataFrame, tables: Sequence[Table], store: Store) -> dict[
     return accepted
 
 
+def _waiting_lines(inputs: Source, tables: Sequence[Table], csv_folder: str | None) -> DataFrame:
+    if csv_folder is None:
+        return inputs.read(CSV_LINES)
+    return union_all(
+        read_lines(inputs.spark, f"{csv_folder}/{table.name}*.csv", table) for table in tables
+    )
+
+
 def _judge(lines: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """The table's lines, typed, with a ``reason`` on those that are faulty or repeat a key."""
     key, reason = table.key_column, F.col("reason")

@@ -1,41 +1,44 @@
 """Deleting source rows together with everything that depends on them.
 
-A delete follows the declared foreign keys: carrier or airport to flight, and traveler, flight, cabin
-or payment method to booking. Only a row that exists can be deleted, so a null or dangling foreign
-key never causes a deletion.
+A delete follows the declared foreign keys: from carrier or airport to flight, and from traveler,
+flight, cabin or payment method to booking. Only a row that exists can be deleted, so a null or
+dangling foreign key never causes a deletion.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.model.source import BOOKINGS, DELETE_REQUESTS, FLIGHTS, SOURCE_TABLES
-from flightmart.model.table import Table
+from flightmart.model.table import ForeignKey
 from flightmart.operators.joins import flag_matches, group_apart, union_all
 from flightmart.operators.rules import any_raised, count_raised
+from flightmart.session import concurrently
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Store
+from flightmart.sources.store import Rows, Store
 
-# The tables whose rows a request can name, and the request columns that name them.
+# The tables whose rows a request can name, each by a column called like its key.
 NAMEABLE = [table for table in SOURCE_TABLES if table.key_column in DELETE_REQUESTS.columns]
-NAMING_COLUMNS = [table.key_column for table in NAMEABLE]
+
+# The columns through which a named row reaches a request, a flight and a booking on that flight.
+REQUEST_LINKS = [ForeignKey(table.key_column, table) for table in NAMEABLE]
+FLIGHT_LINKS = [ForeignKey("flight_id", FLIGHTS), *FLIGHTS.foreign_keys]
+BOOKING_LINKS = [key for key in BOOKINGS.foreign_keys if key.parent != FLIGHTS]
 
 
 def delete_requested(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Delete the requested source rows and their descendants, publishing all seven tables together.
+    """Delete the requested source rows and their descendants, publishing all tables together.
 
     The star is not touched; the next full load reflects the deletes. Returns the table and key of
     every deleted row, and whether a request named it directly.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    tables = {
-        table: store.read(table) if store.has(table) else inputs.read(table)
-        for table in SOURCE_TABLES
-    }
-    deleted, survivors = cascade(tables, inputs.read(DELETE_REQUESTS))
+    tables = {table: inputs.read(table, updated_in=store) for table in SOURCE_TABLES}
+    deleted, survivors = cascade(tables, _named_keys(tables, inputs.read(DELETE_REQUESTS)))
     store.publish(replace=survivors)
     return union_all(
         keys.select(
@@ -56,39 +59,49 @@ def preview_deletes(spark: SparkSession, source: str) -> DataFrame:
     """
     inputs = Source(spark, source)
     requests = inputs.read(DELETE_REQUESTS)
-    measures = ["n_flights", "n_bookings", "amount_lost"]
-    totals = group_apart(
-        _reached_rows(inputs.read, requests),
-        ["combination"],
-        *(F.sum(name).alias(name) for name in measures),
+    named = _named_keys({table: inputs.read(table) for table in NAMEABLE}, requests)
+
+    flight_columns = [link.column for link in FLIGHT_LINKS]
+    flights = materialize(
+        _only_named(inputs.read(FLIGHTS).withColumn("leg", F.col("flight_id")), FLIGHT_LINKS, named)
+        .select("leg", *flight_columns)
+        .dropna("all", subset=flight_columns)
     )
-    terms = _combinations(requests, {name: [F.col(name)] for name in NAMING_COLUMNS})
-    n_keys = count_raised({name: F.col("combination")[name].isNotNull() for name in NAMING_COLUMNS})
-    sign = F.when(n_keys % 2 == 1, 1).otherwise(-1)
-    signed = terms.join(totals, "combination").select(
-        "request_id", *((sign * F.col(name)).alias(name) for name in measures)
+    bookings = (
+        _only_named(inputs.read(BOOKINGS), BOOKING_LINKS, named)
+        .withColumnsRenamed({"flight_id": "leg", "amount": "amount_lost"})
+        .join(flights, "leg", "left")
     )
-    return (
-        union_all([signed, requests.select("request_id")])
-        .groupBy("request_id")
-        .agg(*(sum_or_zero(name).alias(name) for name in measures))
+    reached = [
+        _combinations(flights, FLIGHT_LINKS).withColumn("n_flights", F.lit(1)),
+        _combinations(bookings, FLIGHT_LINKS + BOOKING_LINKS).withColumn("n_bookings", F.lit(1)),
+    ]
+    measures = ["n_flights", "n_bookings", "amount_lost"]
+    sums = [sum_or_zero(name).alias(name) for name in measures]
+    sign = F.when(F.col("n_keys") % 2 == 1, 1).otherwise(-1)
+    terms = (
+        _combinations(requests, REQUEST_LINKS)
+        .join(group_apart(union_all(reached), ["combination"], *sums), "combination")
+        .select("request_id", *((sign * F.col(name)).alias(name) for name in measures))
     )
+    return union_all([terms, requests.select("request_id")]).groupBy("request_id").agg(*sums)
+
 
+def cascade(tables: Rows, named: Rows) -> tuple[Rows, Rows]:
+    """Delete the ``named`` keys, which must exist, from ``tables`` given parents first.
 
-def cascade(
-    tables: Mapping[Table, DataFrame], requests: DataFrame
-) -> tuple[dict[Table, DataFrame], dict[Table, DataFrame]]:
-    """The deleted keys, with ``requested``, and the surviving rows of tables given parents first."""
+    Returns each table's deleted keys with the flag ``requested``, and its surviving rows.
+    """
     deleted, survivors = {}, {}
     for table, rows in tables.items():
         key = table.key_column
-        named = _named_keys(rows, key, requests)
+        own_keys = named.get(table, rows.select(key).limit(0))
         if not table.foreign_keys:
-            deleted[table] = named.withColumn("requested", F.lit(True))
-            survivors[table] = rows.join(named, key, "left_anti")
+            deleted[table] = own_keys.withColumn("requested", F.lit(True))
+            survivors[table] = rows.join(own_keys, key, "left_anti")
             continue
         causes = {"requested": F.col("requested")}
-        rows = flag_matches(rows, key, named, "requested")
+        rows = flag_matches(rows, key, own_keys, "requested")
         for foreign_key in table.foreign_keys:
             flag, parents = f"_lost_{foreign_key.column}", deleted[foreign_key.parent]
             rows = flag_matches(rows, foreign_key.column, parents.drop("requested"), flag)
@@ -98,58 +111,36 @@ def cascade(
     return deleted, survivors
 
 
-def _named_keys(rows: DataFrame, key: str, requests: DataFrame) -> DataFrame:
-    """The keys of ``rows`` that some request names."""
-    if key not in requests.columns:
-        return rows.select(key).limit(0)
-    return rows.select(key).join(requests.select(key).distinct(), key, "left_semi")
+def _named_keys(tables: Rows, requests: DataFrame) -> Rows:
+    """Per table, the keys that exist and that some request names."""
+    writes = []
+    for table in NAMEABLE:
+        key = table.key_column
+        keys = tables[table].select(key).join(requests.select(key).distinct(), key, "left_semi")
+        writes.append(partial(materialize, keys))
+    return dict(zip(NAMEABLE, concurrently(requests.sparkSession, writes), strict=True))
 
 
-def _reached_rows(read: Callable[[Table], DataFrame], requests: DataFrame) -> DataFrame:
-    """Each flight and booking once for every combination of named keys that reaches it."""
-    named = {table: _named_keys(read(table), table.key_column, requests) for table in NAMEABLE}
+def _only_named(rows: DataFrame, links: Sequence[ForeignKey], named: Rows) -> DataFrame:
+    """Null every link whose value no request names."""
+    for link in links:
+        flagged = flag_matches(rows, link.column, named[link.parent], "_named")
+        value = F.when(F.col("_named"), F.col(link.column))
+        rows = flagged.withColumn(link.column, value).drop("_named")
+    return rows
 
-    def keep_named(rows: DataFrame, parents: Mapping[str, Table]) -> DataFrame:
-        for column, parent in parents.items():
-            flag = f"named_{column}"
-            rows = flag_matches(rows, column, named[parent], flag)
-            rows = rows.withColumn(flag, F.when(F.col(flag), F.col(column)))
-        return rows
 
-    def choices(parents: Mapping[str, Table]) -> dict[str, list[Column]]:
-        return {
-            table.key_column: [F.col(f"named_{name}") for name in parents if parents[name] == table]
-            for table in NAMEABLE
-        }
+def _combinations(rows: DataFrame, links: Sequence[ForeignKey]) -> DataFrame:
+    """Repeat each row for every ``combination`` of its links that has ``n_keys`` > 0 values.
 
-    of_flight = {"flight_id": FLIGHTS} | {key.column: key.parent for key in FLIGHTS.foreign_keys}
-    of_booking = {key.column: key.parent for key in BOOKINGS.foreign_keys if key.parent != FLIGHTS}
-    flight_keys = [f"named_{column}" for column in of_flight]
-    flights = materialize(
-        keep_named(read(FLIGHTS), of_flight)
-        .select("flight_id", *flight_keys)
-        .dropna("all", subset=flight_keys)
-    )
-    bookings = keep_named(read(BOOKINGS), of_booking).join(flights, "flight_id", "left")
-    return union_all(
-        [
-            _combinations(flights, choices(of_flight)).select(
-                "combination", F.lit(1).alias("n_flights")
-            ),
-            _combinations(bookings, choices(of_flight | of_booking)).select(
-                "combination", F.lit(1).alias("n_bookings"), F.col("amount").alias("amount_lost")
-            ),
-        ]
+    A combination takes at most one value per table, so a flight's two airports never meet in one.
+    """
+    for table in NAMEABLE:
+        (key,) = table.pick(table.key_column)
+        values = [link.column for link in links if link.parent == table]
+        options = F.array_distinct(F.array(F.lit(None).cast(key.type), *values))
+        rows = rows.withColumn(table.name, F.explode(options))
+    is_picked = {table.name: F.col(table.name).isNotNull() for table in NAMEABLE}
+    return rows.where(any_raised(is_picked)).withColumns(
+        {"combination": F.struct(*is_picked), "n_keys": count_raised(is_picked)}
     )
-
-
-def _combinations(rows: DataFrame, choices: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Repeat each row for every non-empty ``combination`` that takes at most one value per key."""
-    picked = {}
-    for field in DELETE_REQUESTS.pick(*NAMING_COLUMNS):
-        options = F.array_distinct(F.array(F.lit(None).cast(field.type), *choices[field.name]))
-        rows = rows.withColumn(f"_picked_{field.name}", F.explode(options))
-        picked[field.name] = F.col(f"_picked_{field.name}")
-    combination = F.struct(*(value.alias(name) for name, value in picked.items()))
-    has_key = any_raised({name: value.isNotNull() for name, value in picked.items()})
-    return rows.where(has_key).withColumn("combination", combination)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.model.star import DIM_AIRPORT, DIM_CABIN, DIM_CARRIER, DIM_PAYMENT
-from flightmart.model.table import Field, Table
+from flightmart.model.table import Table, fields_of
 from flightmart.operators.joins import join_role
 from flightmart.plans.facts import build_facts
 from flightmart.plans.star import DerivedStar
@@ -20,13 +20,11 @@ CALENDAR_ATTRIBUTES = {
 
 WIDE_BOOKINGS = Table(
     "wide_bookings",
-    (
-        *BOOKINGS.pick("booking_id", "pax", "amount"),
-        *FLIGHTS.pick("distance", "cancelled"),
-        *(Field(f"{lookup}_name", "string") for lookup in ("carrier", "cabin", "payment")),
-        *(Field(f"{end}_{part}", "string") for end in ("origin", "dest") for part in ("city", "state")),
-        *(Field(name, "int") for names in CALENDAR_ATTRIBUTES.values() for name in names.values()),
-    ),
+    BOOKINGS.pick("booking_id", "pax", "amount")
+    + FLIGHTS.pick("distance", "cancelled")
+    + fields_of("string", "carrier_name", "cabin_name", "payment_name")
+    + fields_of("string", "origin_city", "origin_state", "dest_city", "dest_state")
+    + fields_of("int", *(name for role in CALENDAR_ATTRIBUTES.values() for name in role.values())),
 )
 
 

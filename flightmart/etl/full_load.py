@@ -1,5 +1,7 @@
 """Building the star from the source tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,27 +11,33 @@ from flightmart.model.star import (
     DIM_FLIGHT,
     DIMENSIONS,
     FACT_BOOKING,
+    FLIGHT_SCHEDULE,
     HANDLED_BOOKINGS,
+    LOADED_FROM,
     REJECTED_BOOKINGS,
 )
+from flightmart.model.table import Table
 from flightmart.operators.rules import failed_checks, tally
+from flightmart.plans.calendar import on_whole_minutes
 from flightmart.plans.facts import build_facts, build_rejects
 from flightmart.plans.star import DerivedStar, star_totals
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Rows, Store
+from flightmart.sources.store import Store
 
 
-def load_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, source: str, target: str | None = None, whole_minutes: bool = False
+) -> DataFrame:
     """Load the fact, its quarantine and all six dimensions, and publish them together.
 
     The new star replaces the earlier one, so loading twice gives the same rows as loading once.
-    Returns the control totals of the eight tables as read back.
+    ``whole_minutes`` cuts the facts' times to the minute, so that seconds do not hide them from
+    reports that join the calendar. Returns the control totals of the eight tables as read back.
     """
     inputs, store = Source(spark, source), Store(spark, target)
     inputs.verify(BOOKINGS, *COPIED_FROM.values())
-    dimensions = {table: DerivedStar(inputs).dimension(table) for table in DIMENSIONS}
-    store.publish(replace={**fact_tables(inputs), **dimensions}, drop=[HANDLED_BOOKINGS])
+    publish_facts(inputs, store, DIMENSIONS, whole_minutes)
     return star_totals(store)
 
 
@@ -37,7 +45,7 @@ def load_facts(spark: SparkSession, source: str, target: str | None = None) -> D
     """Load the booking fact alone, setting aside bookings that break a rule, and return it."""
     inputs, store = Source(spark, source), Store(spark, target)
     inputs.verify(BOOKINGS, FLIGHTS)
-    store.publish(replace=fact_tables(inputs), drop=[HANDLED_BOOKINGS])
+    publish_facts(inputs, store)
     return store.read(FACT_BOOKING)
 
 
@@ -62,15 +70,21 @@ def load_if_clean(spark: SparkSession, source: str, target: str | None = None) -
     )
     is_clean = findings.where(F.col("n_violations") > 0).isEmpty()
     if is_clean:
-        tables = {**fact_tables(inputs), DIM_FLIGHT: flights}
-        Store(spark, target).publish(replace=tables, drop=[HANDLED_BOOKINGS])
+        publish_facts(inputs, Store(spark, target), [DIM_FLIGHT])
     return findings.withColumn("published", F.lit(is_clean))
 
 
-def fact_tables(inputs: Source) -> Rows:
-    """The fact and its quarantine as a bulk load fills them."""
+def publish_facts(
+    inputs: Source, store: Store, dimensions: Iterable[Table] = (), whole_minutes: bool = False
+) -> None:
+    """Replace the fact, its quarantine and the given dimensions from the source, in one step."""
     bookings, flights = inputs.read(BOOKINGS), inputs.read(FLIGHTS)
-    return {
-        FACT_BOOKING: build_facts(bookings, flights),
+    facts = build_facts(bookings, flights)
+    tables = {
+        FACT_BOOKING: on_whole_minutes(facts) if whole_minutes else facts,
         REJECTED_BOOKINGS: build_rejects(bookings, flights),
+        **{table: DerivedStar(inputs).dimension(table) for table in dimensions},
     }
+    if DIM_FLIGHT in tables:
+        tables[FLIGHT_SCHEDULE] = flights
+    store.publish(tables, drop=[HANDLED_BOOKINGS], properties={LOADED_FROM: inputs.folder})

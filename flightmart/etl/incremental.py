@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.etl.full_load import fact_tables
+from flightmart.etl.full_load import publish_facts
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.model.source import BOOKINGS, FLIGHT_FEED, FLIGHTS
 from flightmart.model.star import (
@@ -49,13 +49,15 @@ def append_bookings(spark: SparkSession, source: str, target: str | None = None)
     carrier, the rows stored before, appended and rejected, and the amount stored afterwards.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    store.initialize(fact_tables(inputs))
+    if not store.has(FACT_BOOKING):
+        publish_facts(inputs, store)
     stored = store.read(FACT_BOOKING)
 
     batch = newly_submitted(inputs, store.read(HANDLED_BOOKINGS))
     # The feed is unchecked, so unlike the booking table it can hold an amount that does not fit.
     too_wide = {"amount": oversized_values(FACT_BOOKING)["amount"]}
-    judged = judge_new_bookings(batch, inputs.read(FLIGHTS), DerivedStar(inputs).dimension, too_wide)
+    flights, dimension = inputs.read(FLIGHTS), DerivedStar(inputs).dimension
+    judged = judge_new_bookings(batch, flights, dimension, too_wide)
     judged = materialize(judged.where("has_flight"))
     accepted, rejected = split_judged(judged)
     written = store.publish(
@@ -115,7 +117,8 @@ def restate_facts(spark: SparkSession, source: str, target: str | None = None) -
     if nothing differs. Returns the source's bookings whose facts changed, with the new values.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    store.initialize(fact_tables(inputs))
+    if not store.has(FACT_BOOKING):
+        publish_facts(inputs, store)
     facts = store.read(FACT_BOOKING)
     schedule, new = F.struct(*SCHEDULE_COLUMNS), F.col("new")
 

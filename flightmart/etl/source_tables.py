@@ -44,7 +44,7 @@ def seed_lookups(spark: SparkSession, source: str, target: str | None = None) ->
     store.initialize({table: inputs.read(table) for table in STANDARD_NAMES})
     stored = {table: store.read(table) for table in STANDARD_NAMES}
     added = store.publish(
-        append={table: _new_members(stored[table], names) for table, names in STANDARD_NAMES.items()}
+        append={table: _new_members(stored[table], STANDARD_NAMES[table]) for table in stored}
     )
     return union_all(
         rows.select(F.lit(table.name), *table.columns, F.lit(seeded)).toDF(

@@ -1,4 +1,6 @@
-WITH gone_travelers AS (SELECT client_id FROM travelers SEMI JOIN delete_requests USING (client_id)),
+WITH gone_travelers AS (
+    SELECT client_id FROM travelers SEMI JOIN delete_requests USING (client_id)
+),
 gone_airports AS (SELECT airport_id FROM airports SEMI JOIN delete_requests USING (airport_id)),
 gone_carriers AS (SELECT carrier_id FROM carriers SEMI JOIN delete_requests USING (carrier_id)),
 gone_cabins AS (SELECT cabin_id FROM cabins SEMI JOIN delete_requests USING (cabin_id)),

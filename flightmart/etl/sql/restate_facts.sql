@@ -1,7 +1,8 @@
 WITH latest AS (
     SELECT * FROM flight_feed
     WHERE departure_ts IS NOT NULL AND arrival_ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY received_ts DESC, message_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY flight_id ORDER BY received_ts DESC, message_id DESC) = 1
 )
 SELECT booking_id, flight_id, n.carrier_id, n.departure_ts, n.arrival_ts, n.origin_id, n.dest_id
 FROM facts o

@@ -1,12 +1,14 @@
 """Preparing and admitting batches of submitted flights and bookings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.text import canonical_code
 from flightmart.model.source import BOOKING_FEED, BOOKINGS, FLIGHT_FEED, FLIGHTS
 from flightmart.model.star import FAILED_RULES
-from flightmart.model.table import Field, Table
+from flightmart.model.table import Table, fields_of
 from flightmart.operators.keys import assign_keys, largest_key
 from flightmart.operators.ranking import flag_latecomers
 from flightmart.operators.rules import any_raised, count_raised, find_orphans, raised_names
@@ -19,8 +21,7 @@ FAULTS = ("missing", "invalid", "orphan", "duplicate")
 
 FLIGHT_VERDICTS = Table(
     "flight_verdicts",
-    FLIGHT_FEED.pick("message_id", "flight_id")
-    + tuple(Field(name, "boolean") for name in (*FAULTS, "accepted")),
+    FLIGHT_FEED.pick("message_id", "flight_id") + fields_of("boolean", *FAULTS, "accepted"),
 )
 REJECTED_FLIGHTS = Table("rejected_flights", (*FLIGHT_FEED.fields, FAILED_RULES))
 
@@ -33,12 +34,8 @@ def take_in_flights(spark: SparkSession, source: str, target: str | None = None)
     """
     inputs, store = Source(spark, source), Store(spark, target)
     store.initialize({FLIGHTS: inputs.read(FLIGHTS)})
-
-    def read(table: Table) -> DataFrame:
-        return store.read(table) if store.has(table) else inputs.read(table)
-
     batch = unseen_messages(inputs.read(FLIGHT_FEED), store.read(FLIGHT_VERDICTS))
-    screened = materialize(screen(batch, FLIGHTS, read))
+    screened = materialize(screen(batch, FLIGHTS, partial(inputs.read, updated_in=store)))
     is_sound = ~(F.col("missing") | F.col("invalid") | F.col("orphan"))
     faults = {name: F.col(name) for name in FAULTS}
     judged = materialize(
@@ -86,4 +83,5 @@ def assign_booking_ids(spark: SparkSession, source: str) -> DataFrame:
         order=["undated", "booking_ts", "message_id"],
         after=largest_key(inputs.read(BOOKINGS), "booking_id"),
     )
-    return numbered.select("message_id", F.col("booking_id").alias("submitted_id"), "new_booking_id")
+    submitted_id = F.col("booking_id").alias("submitted_id")
+    return numbered.select("message_id", submitted_id, "new_booking_id")

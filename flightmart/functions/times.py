@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
-HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 # Weekdays are numbered from Sunday, 1, to Saturday, 7.
@@ -45,6 +44,10 @@ def is_whole_minute(ts: Column) -> Column:
     return _seconds(ts) == 0
 
 
+def cut_to_day(ts: Column) -> Column:
+    return ts.cast("date").cast("timestamp_ntz")
+
+
 def cut_to_minute(ts: Column) -> Column:
     return ts - F.make_dt_interval(secs=_seconds(ts))
 

@@ -98,7 +98,7 @@ def build_clustered_tables(
     """Rewrite the fact sorted by payment method and the flight dimension by its cancelled flag.
 
     Equal values then fill whole row groups, which a filter skips by their Parquet statistics. The
-    tables keep their plain layout, so ``target`` may be the warehouse itself.
+    tables keep their plain layout, so a warehouse can be both ``source`` and ``target``.
     """
     star = open_star(spark, source)
     rows = {FACT_BOOKING: star.facts(), DIM_FLIGHT: star.dimension(DIM_FLIGHT)}
@@ -120,7 +120,7 @@ def build_clustered_tables(
 
 
 def build_flagged_copy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Copy the fact divided by its flight's cancelled flag, so that counting those needs no join."""
+    """Copy the fact divided by its flight's cancelled flag, so counts by it need no join."""
     facts = open_star(spark, source).facts("cancelled")
     copy = Store(spark, target).publish({FLAGGED_COPY: facts})[FLAGGED_COPY]
     return copy.groupBy("cancelled", "payment_id").agg(

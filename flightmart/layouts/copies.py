@@ -94,7 +94,7 @@ class PartitionedCopy:
         return self._restored(self._store.read(self._table))
 
     def scan(self, period: tuple[str, str] | None = None, carrier: str | None = None) -> DataFrame:
-        """The facts departing in the closed ``period`` on ``carrier``, read from their partitions."""
+        """The facts of ``carrier`` departing in the closed ``period``, reading no others."""
         facts = self.read()
         if period is not None:
             facts = facts.where(within(F.col("departure_ts"), *period))

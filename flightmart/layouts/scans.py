@@ -36,7 +36,7 @@ def count_on_range_copy(spark: SparkSession, source: str, target: str | None = N
 
 
 def count_on_list_copy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count one carrier's bookings, in all and for January, reading only that carrier's partition."""
+    """Count one carrier's bookings, in all and for January, reading only its partition."""
     copy = open_copy(Store(spark, target), LIST_COPY, open_star(spark, source))
     return copy.scan(carrier=COUNTED_CARRIER).agg(
         F.count("*").alias("n_ha"),

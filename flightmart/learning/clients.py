@@ -99,6 +99,6 @@ def _ranked_destinations(visits: DataFrame, n_clients: int) -> DataFrame:
         .join(everyone, "dest_id")
         .withColumn("appeal", F.col("n_visitors") + F.col("appeal"))
     )
-    place = F.row_number().over(Window.partitionBy("favourite").orderBy(F.desc("appeal"), "dest_id"))
-    entry = F.struct("favourite", place.cast("bigint").alias("place"))
+    ranking = Window.partitionBy("favourite").orderBy(F.desc("appeal"), "dest_id")
+    entry = F.struct("favourite", F.row_number().over(ranking).cast("bigint").alias("place"))
     return union_all([groups, everyone]).select(entry.alias("entry"), "dest_id", "appeal")

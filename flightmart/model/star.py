@@ -86,3 +86,9 @@ REJECTED_BOOKINGS = Table(
 
 # The fact has no booking id, so appends record here which bookings they have already handled.
 HANDLED_BOOKINGS = Table("handled_bookings", BOOKINGS.pick("booking_id"))
+
+# What a later booking needs of its flight and cannot get from the flight dimension.
+FLIGHT_SCHEDULE = Table("flight_schedule", FLIGHTS.pick("flight_id", *SCHEDULE_COLUMNS))
+
+# The store property that names the folder which the fact was last loaded from in bulk.
+LOADED_FROM = "fact_booking.loaded_from"

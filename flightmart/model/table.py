@@ -33,6 +33,11 @@ class Field:
     required: bool = False
 
 
+def fields_of(data_type: str, *names: str) -> tuple[Field, ...]:
+    """Several columns of one type, without rules."""
+    return tuple(Field(name, data_type) for name in names)
+
+
 @dataclass(frozen=True)
 class Check:
     """A column must lie between ``low`` and ``high``, both included and both optional."""

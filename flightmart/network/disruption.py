@@ -16,7 +16,7 @@ from flightmart.sources.source import Source
 
 
 def next_flights(spark: SparkSession, source: str) -> DataFrame:
-    """For every cancelled flight: the passengers stranded and the next flight flown on its route."""
+    """For every cancelled flight: the passengers stranded and the next one flown on its route."""
     inputs = Source(spark, source)
     flights = inputs.read(FLIGHTS).select(
         *ROUTE, "departure_ts", is_cancelled().alias("is_cancelled"), "flight_id"

@@ -37,8 +37,9 @@ def airborne_per_minute(spark: SparkSession, source: str, year: int = CALENDAR_Y
     changes = materialize(
         with_booked_totals(flights, inputs.read(BOOKINGS))
         .select("booked_pax", F.inline(F.array(change(departs, 1), change(arrives, -1))))
+        .withColumn("pax", F.col("sign") * F.col("booked_pax"))
         .groupBy("time_id")
-        .agg(F.sum("sign").alias("flights"), F.sum(F.col("sign") * F.col("booked_pax")).alias("pax"))
+        .agg(F.sum("sign").alias("flights"), F.sum("pax").alias("pax"))
     )
     minutes = year_of_minutes(spark, year).select("time_id", F.lit(True).alias("is_reading"))
     timeline = union_all([minutes, changes.withColumn("is_reading", F.lit(False))])
@@ -51,7 +52,7 @@ def airborne_per_minute(spark: SparkSession, source: str, year: int = CALENDAR_Y
 
 
 def aircraft_turnarounds(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each aircraft from leg to leg: ground time, double assignments and breaks in its route.
+    """Follow each aircraft from leg to leg: ground time, double assignments and route breaks.
 
     ``is_overlap`` marks a leg that departs before an earlier one has arrived. ``chain_no`` rises
     whenever a leg does not start where the previous one ended.

@@ -26,7 +26,7 @@ def fewest_legs(spark: SparkSession, source: str) -> DataFrame:
 def earliest_arrivals(
     spark: SparkSession, source: str, start: str = "2015-02-01", transfer_minutes: int = 45
 ) -> DataFrame:
-    """By the timetable, the earliest that someone leaving from ``start`` gets to every other airport.
+    """By the timetable, the earliest that someone leaving from ``start`` reaches each airport.
 
     A journey may have any number of legs on any carriers. ``earliest_direct`` allows only one.
     """

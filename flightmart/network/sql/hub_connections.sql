@@ -7,7 +7,8 @@ connections AS (
     FROM (SELECT *, arrival_ts::DATE + unnest([0, 1]) AS onward_date FROM flown) a
     JOIN flown d ON d.origin_id = a.dest_id AND d.departure_ts::DATE = a.onward_date
     WHERE d.dest_id <> a.origin_id
-      AND d.departure_ts BETWEEN a.arrival_ts + INTERVAL 45 MINUTE AND a.arrival_ts + INTERVAL 4 HOUR
+      AND d.departure_ts BETWEEN a.arrival_ts + INTERVAL 45 MINUTE
+                             AND a.arrival_ts + INTERVAL 4 HOUR
     GROUP BY ALL
 )
 SELECT dest_id AS airport_id, arrival_ts::DATE AS arrival_date, count(*) AS n_arrivals,

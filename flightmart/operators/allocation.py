@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import MICROSECOND, elapsed, timestamp
-from flightmart.operators.joins import union_all
+from flightmart.operators.joins import group_apart, union_all
+from flightmart.operators.ordered import OrderedGroups, total
 from flightmart.sources.scratch import materialize
 
 MAX_UNCUT_ROWS = 200_000
@@ -48,13 +49,13 @@ def first_fit(
     reach_us = reach // MICROSECOND
     time = F.col("time")
     events = materialize(
-        union_all(
-            [demands.withColumn("is_demand", F.lit(True)), supplies.withColumn("is_demand", F.lit(False))]
-        ).withColumn("time", elapsed(timestamp(datetime.min), time, MICROSECOND))
+        union_all([demands.withColumn("is_demand", F.lit(True)), supplies])
+        .fillna(False, ["is_demand"])
+        .withColumn("time", elapsed(timestamp(datetime.min), time, MICROSECOND))
     )
     groups = materialize(
         events.groupBy(*by)
-        .agg((F.count("*") > max_uncut_rows).alias("is_cut"), F.bool_or("is_demand").alias("wanted"))
+        .agg((F.count("*") > max_uncut_rows).alias("is_cut"), F.max("is_demand").alias("wanted"))
         .where("wanted")
         .select(*by, "is_cut", F.monotonically_increasing_id().alias("group"))
     )
@@ -67,9 +68,11 @@ def first_fit(
         .withColumn("opens", opens)
         .withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
     )
-    placed = _serve(queues)
-    if not groups.where("is_cut").isEmpty():
-        placed = _settle(queues, materialize(placed), reach_us)
+    if groups.where("is_cut").isEmpty():
+        placed = _serve(queues)
+    else:
+        cut = materialize(_without_hopeless_demands(queues.where("is_cut")))
+        placed = _serve(queues.where(~F.col("is_cut"))).union(_settle(cut, reach_us))
     return placed.select("demand_id", "supply_id")
 
 
@@ -78,8 +81,26 @@ def _block(time: Column, reach_us: int) -> Column:
     return F.call_function("div", time, F.lit(3 * reach_us))
 
 
-def _settle(queues: DataFrame, placed: DataFrame, reach_us: int) -> DataFrame:
-    """Serve blocks again until each has started from what its predecessor really left."""
+def _without_hopeless_demands(queues: DataFrame) -> DataFrame:
+    """Leave out demands that provably get nothing, so that a crowd at one instant fits a task.
+
+    Equal demands of one instant have the same choices: once one fails, so do the rest. A demand can
+    therefore succeed only if its block's supplies cover it and all its equals ahead of it.
+    """
+    demands, supplies = queues.where("is_demand"), queues.where(~F.col("is_demand"))
+    capacity = group_apart(supplies, _QUEUE, F.sum("quantity").alias("capacity"))
+    hopeful = (
+        OrderedGroups(demands, ["group", "time", "quantity"], ["priority", "id"])
+        .before(demands, ahead=total(F.col("quantity")))
+        .join(capacity, _QUEUE)
+        .where(F.col("ahead") + F.col("quantity") <= F.col("capacity"))
+    )
+    return supplies.union(hopeful.select(supplies.columns))
+
+
+def _settle(queues: DataFrame, reach_us: int) -> DataFrame:
+    """Serve blocks until each has started from what its predecessor really left."""
+    placed = materialize(_serve(queues))
     assumed = _used_across_borders(placed, reach_us).limit(0)
     while True:
         used = materialize(_used_across_borders(placed, reach_us))

@@ -28,7 +28,7 @@ def varies(*columns: str) -> Column:
 def contradictions(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The non-null keys that fail to determine ``attributes``.
 
-    Gives ``n_rows``, the combinations as ``n_variants`` and each attribute's values as ``n_<name>``.
+    Counts their ``n_rows``, combinations (``n_variants``) and values (``n_<attribute>``).
     """
     return (
         _rows_with_ambiguous(rows.where(F.col(key).isNotNull()), key, attributes)

@@ -18,7 +18,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``column`` occurs in ``keys``, one column of unique values."""
+    """Add ``flag``: whether ``column`` occurs in ``keys``, one column of unique values."""
     marked = keys.toDF(column).withColumn(flag, F.lit(True))
     return rows.join(marked, column, "left").withColumn(flag, F.col(flag).isNotNull())
 

@@ -38,12 +38,12 @@ def total(value: Column) -> Running:
 
 
 def highest(value: Column) -> Running:
-    """The largest ``value``. A struct that starts with the order columns gives the latest row."""
+    """The largest ``value``. A struct that starts with the order columns gives the last row."""
     return Running(value, F.max, F.greatest)
 
 
 def lowest(value: Column) -> Running:
-    """The smallest ``value``. A struct that starts with the order columns gives the earliest row."""
+    """The smallest ``value``. A struct that starts with the order columns gives the first row."""
     return Running(value, F.min, F.least)
 
 

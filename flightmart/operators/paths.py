@@ -20,7 +20,7 @@ SLOTS_PER_DOUBLING = 3
 
 
 def fewest_hops(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Within each graph of ``by``: the fewest ``hops`` from ``src`` to every other reachable ``dst``.
+    """Per graph of ``by``, the fewest ``hops`` from ``src`` to every other reachable ``dst``.
 
     ``length`` is the smallest sum of the edges' ``length`` among the paths with that many hops.
     """
@@ -48,7 +48,7 @@ def fewest_hops(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def earliest_journeys(trips: DataFrame, start: str, min_transfer: timedelta) -> DataFrame:
-    """The earliest ``arrives`` from ``src`` at every other reachable ``dst``, leaving from ``start``.
+    """The earliest ``arrives`` from ``src`` at every other reachable ``dst``, from ``start`` on.
 
     ``trips`` has ``src``, ``dst``, ``departs`` and a later ``arrives``. ``direct`` is the earliest
     arrival by a single trip, if there is one.

@@ -1,6 +1,8 @@
 """Column statistics, exact or estimated."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,42 +21,33 @@ def profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     ``min_value`` and ``max_value`` as text. Each value is first counted on its own, so the work
     spreads over the values rather than the groups. Without ``by``, empty input gives zeros.
     """
-    kinds = {name: _kind(rows.schema[name].dataType) for name in columns}
-    slots = {kind: f"_value_{i}" for i, kind in enumerate(dict.fromkeys(kinds.values()))}
-    weighted = rows.select(*by, *columns, F.lit(1).alias("_n"))
-    if not by:
-        no_row = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_n"))
-        weighted = weighted.unionByName(no_row, allowMissingColumns=True)
-
-    # A cell has one slot per type, so that values keep their own order and equality.
-    cells = [
-        F.struct(
-            F.lit(position).alias("position"),
-            *(
-                (F.col(name) if kind == kinds[name] else F.lit(None)).cast(kind).alias(slot)
-                for kind, slot in slots.items()
-            ),
-        )
-        for position, name in enumerate(columns, start=1)
-    ]
-    value_counts = (
-        weighted.select(*by, "_n", F.inline(F.array(*cells)))
-        .groupBy(*by, "position", *slots.values())
-        .agg(F.sum("_n").alias("_n"))
+    value_counts, slots = _count_values(rows, columns, by)
+    is_null = reduce(and_, (F.col(slot).isNull() for slot in slots.values()))
+    counts = {
+        "n_rows": F.col("_n"),
+        "n_nulls": F.when(is_null, F.col("_n")).otherwise(0),
+        "n_distinct": (~is_null).cast("int"),
+    }
+    # Extremes of text need a sort, so text stays a key until all other values are summed up.
+    text = [slot for kind, slot in slots.items() if kind == "string"]
+    ends = {"min": F.min, "max": F.max}
+    summed = value_counts.groupBy(*by, "position", *text).agg(
+        *(F.sum(count).alias(name) for name, count in counts.items()),
+        *(
+            (F.col(slot) if slot in text else extreme(slot)).alias(end + slot)
+            for end, extreme in ends.items()
+            for slot in slots.values()
+        ),
     )
-    is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), 1) for slot in slots.values())).isNull()
-    extremes = [
-        F.coalesce(*(_as_text(extreme(slot), kind) for kind, slot in slots.items())).alias(name)
-        for name, extreme in (("min_value", F.min), ("max_value", F.max))
-    ]
     column_name = F.element_at(F.lit(list(columns)), F.col("position")).alias("column_name")
-    statistics = value_counts.groupBy(*by, "position").agg(
-        F.sum("_n").alias("n_rows"),
-        F.sum(F.when(is_null, F.col("_n")).otherwise(0)).alias("n_nulls"),
-        F.count_if(~is_null).alias("n_distinct"),
-        *extremes,
+    texts = {
+        f"{end}_value": [_as_text(extreme(end + slot), kind) for kind, slot in slots.items()]
+        for end, extreme in ends.items()
+    }
+    return summed.groupBy(*by, column_name, "position").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.coalesce(*per_slot).alias(name) for name, per_slot in texts.items()),
     )
-    return statistics.select(*by, column_name, *statistics.columns[len(by) :])
 
 
 def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,6 +72,33 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
 
 
+def _count_values(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """How often, ``_n``, each value occurs at each column ``position``, and the slot of each type.
+
+    A value lies in the slot for its type, so that it keeps its own order and equality.
+    """
+    kinds = {name: _kind(rows.schema[name].dataType) for name in columns}
+    slots = {kind: f"_value_{i}" for i, kind in enumerate(dict.fromkeys(kinds.values()))}
+    cells = [
+        F.struct(
+            F.lit(position).alias("position"),
+            *(
+                (F.col(name) if kind == kinds[name] else F.lit(None)).cast(kind).alias(slot)
+                for kind, slot in slots.items()
+            ),
+        )
+        for position, name in enumerate(columns, start=1)
+    ]
+    weighted = rows.select(*by, *columns, F.lit(1).alias("_n"))
+    if not by:
+        no_row = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_n"))
+        weighted = weighted.unionByName(no_row, allowMissingColumns=True)
+    values = weighted.select(*by, "_n", F.inline(F.array(*cells)))
+    return values.groupBy(*by, "position", *slots.values()).agg(F.sum("_n").alias("_n")), slots
+
+
 def _kind(data_type: DataType) -> str:
     return "bigint" if isinstance(data_type, IntegralType) else data_type.simpleString()
 

@@ -9,7 +9,7 @@ from flightmart.functions.numbers import rounded_quotient
 
 
 def sliding_sum(value: Column, by: Sequence[str], position: str, start: int, end: int) -> Column:
-    """The sum over the rows whose integer ``position`` is from ``start`` to ``end`` past this one's.
+    """The sum over the rows whose integer ``position`` is ``start`` to ``end`` past this one's.
 
     Spark adds a sliding frame up anew for every row. The difference of two growing frames takes
     one pass however wide the frame is. It is 0 over no rows.

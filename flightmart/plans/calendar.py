@@ -10,12 +10,13 @@ from flightmart.functions.times import (
     MINUTE,
     WEEKEND_DAYS,
     calendar_parts,
+    cut_to_minute,
     cut_to_second,
     is_whole_minute,
     timestamp,
 )
 from flightmart.model.source import CALENDAR_EXTRAS
-from flightmart.model.star import DIM_TIME
+from flightmart.model.star import DIM_TIME, TIME_ROLES
 from flightmart.sources.source import Source
 
 # The year that a full load fills the calendar for.
@@ -52,6 +53,11 @@ def is_generated_minute(ts: Column) -> Column:
     return in_calendar_year(ts) & is_whole_minute(ts)
 
 
+def on_whole_minutes(facts: DataFrame) -> DataFrame:
+    """Cut the three times of each fact to the start of their minute."""
+    return facts.withColumns({role: cut_to_minute(F.col(role)) for role in TIME_ROLES})
+
+
 def times_in(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of several timestamp columns as one column, ``ts``."""
     return rows.unpivot([], list(columns), "role", "ts").select("ts")

@@ -16,6 +16,7 @@ from flightmart.quality.warehouse import (
     fact_key_violations,
     reconcile_bookings,
     source_orphans,
+    source_rule_report,
 )
 
 __all__ = [
@@ -29,5 +30,6 @@ __all__ = [
     "oversized_submissions",
     "reconcile_bookings",
     "source_orphans",
+    "source_rule_report",
     "validate_calendar",
 ]

@@ -89,12 +89,9 @@ def key_collisions(spark: SparkSession, source: str) -> DataFrame:
     """The booking and flight keys that would be null or repeated if the feeds were loaded as is."""
     inputs = Source(spark, source)
     pool = union_all(
-        union_all([inputs.messages(feed, *table.key), inputs.read(table).select(*table.key)]).select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key_column).alias("key_value"),
-            "message_id",
-        )
+        rows.withColumn("table_name", F.lit(table.name)).withColumnRenamed(*table.key, "key_value")
         for feed, table in SOURCE_TABLE.items()
+        for rows in (inputs.messages(feed, *table.key), inputs.read(table).select(*table.key))
     )
     return (
         pool.groupBy("table_name", "key_value")

@@ -10,7 +10,8 @@ WITH cells AS (
     FROM flight_feed
 ),
 required(table_name, names) AS (
-    VALUES ('booking_feed', ['booking_id', 'pax', 'pax_female', 'pax_male', 'booking_ts', 'amount']),
+    VALUES ('booking_feed',
+            ['booking_id', 'pax', 'pax_female', 'pax_male', 'booking_ts', 'amount']),
            ('flight_feed',
             ['flight_id', 'duration', 'distance', 'seats', 'departure_ts', 'arrival_ts'])
 )

@@ -1,6 +1,6 @@
 """Audits of the stored source tables and of the star built from them."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +12,40 @@ from flightmart.model.source import BOOKINGS, FLIGHTS, SOURCE_TABLES
 from flightmart.model.star import DIM_TIME, DIMENSIONS, FACT_BOOKING, TIME_ROLES
 from flightmart.model.table import Table
 from flightmart.operators.joins import group_apart, union_all
-from flightmart.operators.rules import any_raised, failed_checks, find_orphans
+from flightmart.operators.rules import (
+    Flags,
+    any_raised,
+    failed_checks,
+    find_orphans,
+    missing_values,
+    oversized_values,
+)
 from flightmart.plans.calendar import in_calendar_year
 from flightmart.plans.facts import passing_star_checks
 from flightmart.plans.star import Star, open_star
 from flightmart.sources.source import Source
 
 
+def source_rule_report(spark: SparkSession, source: str) -> DataFrame:
+    """For every required value, check rule, size limit and key of the source: the rows breaking it.
+
+    A key is broken by each row whose value is null or repeated. Sound rules are listed with 0.
+    """
+    inputs = Source(spark, source)
+    kinds = {"required": missing_values, "check": failed_checks, "size": oversized_values}
+    reports = []
+    for table in SOURCE_TABLES:
+        rows = inputs.read(table)
+        row_rules = [
+            _line(table, column, kind, F.count_if(flag))
+            for kind, flags_of in kinds.items()
+            for column, flag in flags_of(table).items()
+        ]
+        key_rule = _line(table, table.key_column, "key", _n_rows_where(_is_bad_key(table)))
+        reports += [_report(rows, row_rules), _report(_per_key(rows, table), [key_rule])]
+    return union_all(reports)
+
+
 def source_orphans(spark: SparkSession, source: str) -> DataFrame:
     """Every value that breaks one of the source's foreign keys, with the rows that hold it."""
     inputs = Source(spark, source)
@@ -43,7 +70,7 @@ def source_orphans(spark: SparkSession, source: str) -> DataFrame:
 def fact_key_violations(spark: SparkSession, source: str) -> DataFrame:
     """The values of the fact's ten-column key that several facts share or that have a null part.
 
-    The flight determines five of the ten, so bookings are grouped by the other five before the join.
+    The flight determines five of the ten, so bookings are grouped by the rest before the join.
     """
     inputs = Source(spark, source)
     groups = group_apart(
@@ -56,7 +83,7 @@ def fact_key_violations(spark: SparkSession, source: str) -> DataFrame:
     return (
         groups.join(inputs.read(FLIGHTS), "flight_id")
         .select(*FACT_BOOKING.key, "n_rows", has_null, "first_booking_id")
-        .where((F.col("n_rows") > 1) | F.col("has_null"))
+        .where(_is_bad_key(FACT_BOOKING))
     )
 
 
@@ -106,6 +133,14 @@ def _has_null_key(table: Table) -> Column:
     return any_raised({name: F.col(name).isNull() for name in table.key})
 
 
+def _is_bad_key(table: Table) -> Column:
+    return (F.col("n_rows") > 1) | _has_null_key(table)
+
+
+def _n_rows_where(condition: Column) -> Column:
+    return sum_or_zero(F.when(condition, F.col("n_rows")))
+
+
 def _per_key(rows: DataFrame, table: Table) -> DataFrame:
     return group_apart(rows, table.key, F.count("*").alias("n_rows"))
 
@@ -114,7 +149,7 @@ def _dimension_keys(star: Star, table: Table) -> DataFrame:
     return _per_key(star.dimension(table), table)
 
 
-def _find_fact_orphans(star: Star, facts: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+def _find_fact_orphans(star: Star, facts: DataFrame) -> tuple[DataFrame, Flags]:
     to_tables = [key for key in FACT_BOOKING.foreign_keys if key.parent != DIM_TIME]
     # A dimension under audit may repeat a key, which must not multiply the facts.
     facts, orphans = find_orphans(facts, to_tables, partial(_dimension_keys, star))
@@ -125,25 +160,24 @@ def _find_fact_orphans(star: Star, facts: DataFrame) -> tuple[DataFrame, dict[st
     return facts, {**orphans, **undated}
 
 
-def _key_report(keys: DataFrame, table: Table, orphans: Mapping[str, Column]) -> DataFrame:
-    """The report's rows for one table, from its distinct ``keys`` and their ``n_rows``."""
-    bad_key = (F.col("n_rows") > 1) | _has_null_key(table)
-    constraints = [
-        *((name, "primary", None, table.key_checked_rows, bad_key) for name in table.key),
-        *(
-            (key.column, "foreign", key.parent.name, key.checked_rows, orphans[key.column])
-            for key in table.foreign_keys
-        ),
-    ]
-    lines = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(kind).alias("kind"),
-            F.lit(parent).cast("string").alias("parent_table"),
-            F.lit(checked_rows.value).alias("checked_rows"),
-            sum_or_zero(F.when(violated, F.col("n_rows"))).alias("n_violations"),
-        )
-        for column, kind, parent, checked_rows, violated in constraints
-    ]
-    return keys.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+def _key_report(keys: DataFrame, table: Table, orphans: Flags) -> DataFrame:
+    """The constraint report's rows for one table, from its distinct ``keys``."""
+    primary = {"parent_table": None, "checked_rows": table.key_checked_rows.value}
+    n_bad_keys = _n_rows_where(_is_bad_key(table))
+    lines = [_line(table, column, "primary", n_bad_keys, **primary) for column in table.key]
+    for key in table.foreign_keys:
+        foreign = {"parent_table": key.parent.name, "checked_rows": key.checked_rows.value}
+        n_orphans = _n_rows_where(orphans[key.column])
+        lines.append(_line(table, key.column, "foreign", n_orphans, **foreign))
+    return _report(keys, lines)
+
+
+def _line(table: Table, column: str, kind: str, count: Column, **labels: str | None) -> Column:
+    """One row of a report on rules: some text and the aggregate ``count`` of violations."""
+    labels = {"table_name": table.name, "column_name": column, "kind": kind, **labels}
+    texts = [F.lit(text).cast("string").alias(name) for name, text in labels.items()]
+    return F.struct(*texts, count.alias("n_violations"))
+
+
+def _report(rows: DataFrame, lines: Sequence[Column]) -> DataFrame:
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

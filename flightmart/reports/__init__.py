@@ -39,10 +39,10 @@ from flightmart.reports.revenue import (
     daily_moving_revenue,
     moving_revenue,
     payment_share,
-    revenue_subtotals,
     route_carrier_share,
     top_city,
 )
+from flightmart.reports.subtotals import revenue_subtotals
 
 __all__ = [
     "booking_lead_times",

@@ -42,7 +42,7 @@ def client_cumulative(
 
 
 def client_top_city(spark: SparkSession, source: str) -> DataFrame:
-    """Each client's arrival city with the highest spend, ties kept, and its share of their spend."""
+    """Each client's arrival city with the highest spend, ties kept, and its share of the total."""
     star = open_star(spark, source)
     spend = (
         star.facts()

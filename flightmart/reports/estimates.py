@@ -65,7 +65,7 @@ def estimate_frequent_clients(
     Reads the source tables, once and without shuffling them. Counts are right to within
     ``tolerance`` of the total, and a client that falls short by less than that may be listed too.
     """
-    # The sketch errs by at most 3.5 / counters of the total, which this keeps under half the margin.
+    # The sketch errs by at most 3.5 / counters of the total: under half the tolerance.
     counters = ceil(8 / tolerance)
     threshold = min_share - tolerance / 2
     most_that_qualify = ceil(1 / (min_share - tolerance))

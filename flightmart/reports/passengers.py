@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.functions.times import in_month
+from flightmart.functions.times import cut_to_day, in_month
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.operators.ordered import OrderedGroups, highest, total
 from flightmart.plans.flights import ROUTE, is_cancelled, with_booked_totals
@@ -16,23 +16,32 @@ PAX_DELTA_LABEL = "Pasageri pe zi"
 
 
 def pax_delta(
-    spark: SparkSession, source: str, year: int = 2015, month: int = 1, last_day: int = 15
+    spark: SparkSession,
+    source: str,
+    year: int = 2015,
+    month: int = 1,
+    last_day: int = 15,
+    by_day: bool = False,
 ) -> DataFrame:
     """Passengers per departure time early in a month, and the change from the previous time.
 
     Only times on the calendar count, so the window sees at most the minutes of one month.
+    ``by_day`` gives one row per day.
     """
     star = open_star(spark, source)
     departure, pax = F.col("departure_ts"), F.col("pax_total")
     facts = star.facts().where(in_month(departure, year, month) & (F.day(departure) <= last_day))
+    facts = star.on_calendar(facts, "departure_ts")
+    if by_day:
+        facts = facts.withColumn("departure_ts", cut_to_day(departure))
     change = F.coalesce(pax - F.lag(pax).over(Window.orderBy(departure)), F.lit(0))
-    return _pax_per_departure(star.on_calendar(facts, "departure_ts")).select(
+    return _pax_per_departure(facts).select(
         F.lit(PAX_DELTA_LABEL).alias("label"), departure, pax, change.alias("pax_delta")
     )
 
 
 def pax_history(spark: SparkSession, source: str) -> DataFrame:
-    """Passengers at every departure time ever, the change from the previous one and the sum so far."""
+    """Passengers at every departure time, the change from the previous one and the sum so far."""
     totals = materialize(_pax_per_departure(open_star(spark, source).facts()))
     pax = F.col("pax_total")
     history = OrderedGroups(totals, [], ["departure_ts"]).before(

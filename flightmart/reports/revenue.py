@@ -2,11 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import rounded_quotient
-from flightmart.functions.times import DAY, MICROSECOND, elapsed, format_day, in_month, timestamp
+from flightmart.functions.times import (
+    DAY,
+    MICROSECOND,
+    cut_to_day,
+    elapsed,
+    format_day,
+    in_month,
+    timestamp,
+)
 from flightmart.model.star import DIM_AIRPORT, DIM_CARRIER, DIM_PAYMENT
 from flightmart.operators.ranking import top_with_ties
 from flightmart.operators.windows import sliding_sum, with_share
@@ -16,27 +24,27 @@ from flightmart.plans.star import open_star
 # A centred week reaches three days to either side.
 DAYS_EACH_SIDE = 3
 
-# The levels of the time hierarchy, coarsest first, with the parts that identify a period.
-TIME_LEVELS = {
-    "all": [],
-    "year": ["year"],
-    "month": ["year", "month"],
-    "day": ["year", "month", "day_of_month"],
-}
-
 
 def moving_revenue(
-    spark: SparkSession, source: str, carrier: str = "UA", year: int = 2015, month: int = 2
+    spark: SparkSession,
+    source: str,
+    carrier: str = "UA",
+    year: int = 2015,
+    month: int = 2,
+    by_day: bool = False,
 ) -> DataFrame:
     """One carrier's revenue per booking time in a month, with a centred seven-day mean.
 
     Only times on the calendar count. The mean is over the rows within 72 hours on either side, so
-    times without bookings and other months do not enter it.
+    times without bookings and other months do not enter it. ``by_day`` gives one row per day.
     """
     star = open_star(spark, source)
     booked = F.col("booking_ts")
     facts = star.facts().where((F.col("carrier_id") == carrier) & in_month(booked, year, month))
-    totals = _revenue_by(star.on_calendar(facts, "booking_ts"), "carrier_id", "booking_ts")
+    facts = star.on_calendar(facts, "booking_ts")
+    if by_day:
+        facts = facts.withColumn("booking_ts", cut_to_day(booked))
+    totals = _revenue_by(facts, "carrier_id", "booking_ts")
     moment = elapsed(timestamp(datetime(year, month, 1)), booked, MICROSECOND)
     return _with_centered_mean(totals.withColumn("moment", moment), DAY // MICROSECOND).select(
         "carrier_id", booked, format_day(booked).alias("booking_day"), "revenue", "centered_avg_7d"
@@ -85,61 +93,8 @@ def route_carrier_share(spark: SparkSession, source: str) -> DataFrame:
     facts = open_star(spark, source).facts().where(has_route())
     market = ["departure_month", *ROUTE]
     monthly = facts.withColumn("departure_month", F.trunc("departure_ts", "month"))
-    return with_share(_revenue_by(monthly, *market, "carrier_id"), market, "revenue", "route_revenue")
-
-
-def revenue_subtotals(spark: SparkSession, source: str) -> DataFrame:
-    """Bookings, revenue, passengers and different clients per departure day, month, year and ever.
-
-    Every level is given per carrier and over all carriers. Different clients do not add up from
-    level to level, but a client's first day in each period does. Marking those days once replaces
-    eight distinct counts over all facts with sums over the days.
-    """
-    additive = ["n_bookings", "revenue", "pax_total"]
-    visits = (
-        open_star(spark, source)
-        .facts()
-        .groupBy("client_id", "carrier_id", F.col("departure_ts").cast("date").alias("date"))
-        .agg(
-            F.count("*").alias("n_bookings"),
-            F.sum("amount").alias("revenue"),
-            F.sum("pax").alias("pax_total"),
-        )
-    )
-    scopes = {
-        "own": Window.partitionBy("client_id", "carrier_id").orderBy("date"),
-        "any": Window.partitionBy("client_id").orderBy("date", "carrier_id"),
-    }
-    first_days = {}
-    for scope in ("any", "own"):
-        visits = visits.withColumn(f"previous_{scope}", F.lag("date").over(scopes[scope]))
-        for level in TIME_LEVELS:
-            is_first = ~_same_period(F.col(f"previous_{scope}"), F.col("date"), level)
-            first_days[f"{scope}_{level}"] = F.count_if(is_first)
-
-    days = visits.groupBy("carrier_id", "date").agg(
-        *(F.sum(name).alias(name) for name in additive),
-        *(count.alias(name) for name, count in first_days.items()),
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
-        F.dayofmonth("date").alias("day_of_month"),
-    )
-    parts = TIME_LEVELS["day"]
-    sets = [[*level, *scope] for level in TIME_LEVELS.values() for scope in (["carrier_id"], [])]
-    n_parts = sum(1 - F.grouping(part) for part in parts)
-    totals = days.groupingSets(sets, *parts, "carrier_id").agg(
-        F.get(F.lit(list(TIME_LEVELS)), n_parts).alias("time_level"),
-        (F.grouping("carrier_id") == 1).alias("all_carriers"),
-        *(F.sum(name).alias(name) for name in additive),
-        *(
-            F.get(F.array(*(F.sum(f"{scope}_{level}") for level in TIME_LEVELS)), n_parts).alias(scope)
-            for scope in scopes
-        ),
-    )
-    n_clients = F.when(F.col("all_carriers"), F.col("any")).otherwise(F.col("own"))
-    return totals.select(
-        "time_level", *parts, "all_carriers", "carrier_id", *additive, n_clients.alias("n_clients")
-    )
+    totals = _revenue_by(monthly, *market, "carrier_id")
+    return with_share(totals, market, "revenue", "route_revenue")
 
 
 def _revenue_by(facts: DataFrame, *keys: str) -> DataFrame:
@@ -154,12 +109,3 @@ def _with_centered_mean(totals: DataFrame, moments_per_day: int) -> DataFrame:
     return totals.withColumns({"week_total": week_total, "n_averaged": n_averaged}).withColumn(
         "centered_avg_7d", rounded_quotient(F.col("week_total"), F.col("n_averaged"), 2)
     )
-
-
-def _same_period(earlier: Column, date: Column, level: str) -> Column:
-    """Whether there is an ``earlier`` date and it lies in the same period as ``date``."""
-    if level == "all":
-        return earlier.isNotNull()
-    if level == "day":
-        return earlier.eqNullSafe(date)
-    return F.trunc(earlier, level).eqNullSafe(F.trunc(date, level))

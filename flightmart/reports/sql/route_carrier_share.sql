@@ -8,6 +8,7 @@ WITH markets AS (
     GROUP BY departure_month, origin_id, dest_id, carrier_id
 )
 SELECT *,
-       (sign(revenue) * sign(route_revenue) * ((2000000 * abs(revenue::HUGEINT) + abs(route_revenue))
-           // nullif(2 * abs(route_revenue), 0)))::DOUBLE / 1000000 AS share
+       (sign(revenue) * sign(route_revenue)
+           * ((2000000 * abs(revenue::HUGEINT) + abs(route_revenue))
+              // nullif(2 * abs(route_revenue), 0)))::DOUBLE / 1000000 AS share
 FROM markets

@@ -19,11 +19,13 @@ class Source:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.published = Store(spark, folder)
+        self.folder = self.published.root
 
-    def read(self, table: Table) -> DataFrame:
-        """The table under its declared schema."""
-        if self.published.has(table):
-            return self.published.read(table)
+    def read(self, table: Table, updated_in: Store | None = None) -> DataFrame:
+        """The table under its declared schema, or its version in ``updated_in`` if there is one."""
+        for store in (updated_in, self.published):
+            if store and store.has(table):
+                return store.read(table)
         return self.spark.read.schema(table.ddl).parquet(self._export(table))
 
     def verify(self, *tables: Table) -> None:
@@ -48,7 +50,7 @@ class Source:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder; a glob may also match a single file.
-        return reader.parquet(f"{self.published.root}/{{{table.name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
     def _export(self, table: Table) -> str:
-        return f"{self.published.root}/{table.name}.parquet"
+        return f"{self.folder}/{table.name}.parquet"

@@ -7,11 +7,11 @@ takes effect exactly once, whenever the job is stopped. There are no watermarks:
 
 from flightmart.streaming.intake import match_bookings_to_flights, take_in_bookings
 from flightmart.streaming.monitors import (
-    track_client_sessions,
     track_oversold_flights,
     track_refunds,
     track_weekly_revenue,
 )
+from flightmart.streaming.sessions import track_client_sessions
 from flightmart.streaming.star_sync import (
     screen_bookings,
     sync_bookings,

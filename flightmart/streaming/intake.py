@@ -16,7 +16,9 @@ from flightmart.streaming.revised import RevisedTable
 from flightmart.streaming.runner import Changes, drain
 
 ACCEPTED_SUBMISSIONS = RevisedTable("accepted_submissions", BOOKING_FEED.fields, ["booking_id"])
-REFUSED_SUBMISSIONS = Table("refused_submissions", (*BOOKING_FEED.fields, Field("verdict", "string")))
+REFUSED_SUBMISSIONS = Table(
+    "refused_submissions", (*BOOKING_FEED.fields, Field("verdict", "string"))
+)
 
 ANNOUNCEMENTS = Table(
     "flight_announcements",
@@ -51,7 +53,7 @@ def take_in_bookings(
         judged = union_all([accepted, store.read(REFUSED_SUBMISSIONS)])
         return judged.select("message_id", "booking_id", "verdict")
 
-    def apply(batch: DataFrame) -> Changes:
+    def changes_for(batch: DataFrame) -> Changes:
         fault = (
             F.when(F.col("missing"), "missing")
             .when(F.col("invalid"), "range")
@@ -59,21 +61,21 @@ def take_in_bookings(
             .when(F.col("known"), "duplicate")
         )
         messages = unseen_messages(batch, verdicts())
-        new = screen(messages, BOOKINGS, inputs.read).select(*messages.columns, fault.alias("verdict"))
+        screened = screen(messages, BOOKINGS, inputs.read)
+        new = screened.select(*messages.columns, fault.alias("verdict"))
         named = batch.select("booking_id").distinct()
         holders = ACCEPTED_SUBMISSIONS.read(store).join(named, "booking_id", "left_semi")
         contenders = materialize(union_all([new, holders]))
-        judged = materialize(
-            flag_latecomers(contenders, "booking_id", "message_id", verdict.isNull(), "late")
-            .withColumn("verdict", F.coalesce(verdict, F.when(F.col("late"), "duplicate")))
-        )
+        ranked = flag_latecomers(contenders, "booking_id", "message_id", verdict.isNull(), "late")
+        outrun = F.when(F.col("late"), "duplicate")
+        judged = materialize(ranked.withColumn("verdict", F.coalesce(verdict, outrun)))
         refused, is_new = judged.where(verdict.isNotNull()), F.col("revision").isNull()
         revision = ACCEPTED_SUBMISSIONS.revise(
             store, add=judged.where(verdict.isNull() & is_new), withdraw=refused.where(~is_new)
         )
         return Changes(append={**revision, REFUSED_SUBMISSIONS: refused})
 
-    drain(inputs.stream(BOOKING_FEED, files_per_batch), store, "booking_submissions", apply)
+    drain(inputs.stream(BOOKING_FEED, files_per_batch), store, "booking_submissions", changes_for)
     return verdicts()
 
 
@@ -89,7 +91,7 @@ def match_bookings_to_flights(
     inputs, store = Source(spark, source), Store(spark, target)
     booking_columns = ["message_id", "received_ts", "flight_id"]
 
-    def apply_flights(batch: DataFrame) -> Changes:
+    def on_flights(batch: DataFrame) -> Changes:
         named = batch.select(ANNOUNCEMENTS.columns).where(F.col("flight_id").isNotNull())
         changes = {ANNOUNCEMENTS: _earliest(named)}
         if FLIGHT_MATCHES.exists(store):
@@ -103,14 +105,14 @@ def match_bookings_to_flights(
             changes |= FLIGHT_MATCHES.revise(store, add=released, withdraw=affected)
         return Changes(append=changes)
 
-    def apply_bookings(batch: DataFrame) -> Changes:
+    def on_bookings(batch: DataFrame) -> Changes:
         bookings = unseen_messages(batch.select(booking_columns), FLIGHT_MATCHES.read(store))
         stored = inputs.read(FLIGHTS).select("flight_id", "carrier_id", "departure_ts")
         known = narrowed_to(union_all([stored, store.read(ANNOUNCEMENTS)]), batch, "flight_id")
         return Changes(append=FLIGHT_MATCHES.revise(store, add=_match(bookings, known)))
 
-    drain(inputs.stream(FLIGHT_FEED, files_per_batch), store, ANNOUNCEMENTS.name, apply_flights)
-    drain(inputs.stream(BOOKING_FEED, files_per_batch), store, "flight_matches", apply_bookings)
+    drain(inputs.stream(FLIGHT_FEED, files_per_batch), store, ANNOUNCEMENTS.name, on_flights)
+    drain(inputs.stream(BOOKING_FEED, files_per_batch), store, FLIGHT_MATCHES.name, on_bookings)
     return FLIGHT_MATCHES.read(store).drop("received_ts", "revision")
 
 

@@ -1,13 +1,10 @@
 """Running figures that follow the bookings as they come in."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.model.source import BOOKING_FEED, BOOKINGS, FLIGHTS
-from flightmart.model.table import Field, Table
-from flightmart.operators.joins import union_all
+from flightmart.model.table import Table, fields_of
 from flightmart.operators.rules import combined, failed_checks, missing_values, oversized_values
 from flightmart.plans.facts import build_facts
 from flightmart.plans.flights import is_cancelled
@@ -28,40 +25,27 @@ STATE_ON_DISK = {
 }
 
 WINDOW_DAYS = 7
-SESSION_GAP_MINUTES = 30
-
-
-def _fields(data_type: str, *names: str) -> tuple[Field, ...]:
-    return tuple(Field(name, data_type) for name in names)
-
 
 REFUND_TOTALS = Table(
     "refund_totals",
     FLIGHTS.pick("carrier_id")
-    + _fields("date", "departure_date")
-    + _fields("bigint", "n_bookings", "refund_amount", "pax_affected"),
+    + fields_of("date", "departure_date")
+    + fields_of("bigint", "n_bookings", "refund_amount", "pax_affected"),
     key=("carrier_id", "departure_date"),
 )
 WEEKLY_REVENUE = Table(
     "weekly_revenue",
-    _fields("timestamp_ntz", "window_start", "window_end")
-    + _fields("bigint", "payment_id", "n_messages", "revenue"),
+    fields_of("timestamp_ntz", "window_start", "window_end")
+    + fields_of("bigint", "payment_id", "n_messages", "revenue"),
     key=("window_start", "window_end", "payment_id"),
 )
 COUNTED_MESSAGES = Table("weekly_revenue_messages", BOOKING_FEED.pick("message_id"))
 OVERSOLD_FLIGHTS = RevisedTable(
     "oversold_flights",
     FLIGHTS.pick("flight_id", "seats")
-    + _fields("bigint", "n_bookings", "pax_total", "pax_over")
-    + _fields("timestamp_ntz", "last_booking_ts"),
-    ["flight_id"],
-)
-CLIENT_SESSIONS = RevisedTable(
-    "client_sessions",
-    BOOKINGS.pick("client_id")
-    + _fields("timestamp_ntz", "session_start", "session_end")
-    + _fields("bigint", "n_bookings", "amount_total"),
-    ["client_id", "session_start"],
+    + fields_of("bigint", "n_bookings", "pax_total", "pax_over")
+    + fields_of("timestamp_ntz", "last_booking_ts"),
+    key=["flight_id"],
 )
 
 
@@ -71,7 +55,7 @@ def track_refunds(
     """Keep the refunds owed on cancelled flights current, per carrier and departure day."""
     inputs, store = Source(spark, source), Store(spark, target)
 
-    def apply(batch: DataFrame) -> Changes:
+    def changes_for(batch: DataFrame) -> Changes:
         owed = build_facts(batch, inputs.read(FLIGHTS).where(is_cancelled())).withColumns(
             {
                 "departure_date": F.col("departure_ts").cast("date"),
@@ -82,7 +66,7 @@ def track_refunds(
         )
         return Changes(replace={REFUND_TOTALS: _added_to(store, REFUND_TOTALS, owed)})
 
-    drain(inputs.stream(BOOKINGS, files_per_batch), store, REFUND_TOTALS.name, apply)
+    drain(inputs.stream(BOOKINGS, files_per_batch), store, REFUND_TOTALS.name, changes_for)
     return store.read(REFUND_TOTALS)
 
 
@@ -95,9 +79,9 @@ def track_weekly_revenue(
     deliveries are. Sales are summed per day before they are spread over the seven windows.
     """
     store = Store(spark, target)
+    faults = combined(missing_values(BOOKINGS), failed_checks(BOOKINGS), oversized_values(BOOKINGS))
 
-    def apply(batch: DataFrame) -> Changes:
-        faults = combined(missing_values(BOOKINGS), failed_checks(BOOKINGS), oversized_values(BOOKINGS))
+    def changes_for(batch: DataFrame) -> Changes:
         usable = batch.where(~faults["booking_ts"] & ~faults["amount"]).select(
             "message_id", F.col("booking_ts").cast("date").alias("day"), "payment_id", "amount"
         )
@@ -115,7 +99,7 @@ def track_weekly_revenue(
         )
 
     deliveries = Source(spark, source).stream(BOOKING_FEED, files_per_batch)
-    drain(deliveries, store, WEEKLY_REVENUE.name, apply)
+    drain(deliveries, store, WEEKLY_REVENUE.name, changes_for)
     return store.read(WEEKLY_REVENUE)
 
 
@@ -138,7 +122,7 @@ def track_oversold_flights(
         )
     )
 
-    def apply(batch: DataFrame) -> Changes:
+    def changes_for(batch: DataFrame) -> Changes:
         changed = materialize(batch)
         oversold = (
             changed.join(inputs.read(FLIGHTS).where(~is_cancelled()), "flight_id")
@@ -149,68 +133,12 @@ def track_oversold_flights(
         return Changes(append=OVERSOLD_FLIGHTS.revise(store, add=oversold, withdraw=outdated))
 
     with defaults(spark, STATE_ON_DISK):
-        drain(totals, store, "oversold_flights", apply, output_mode="update")
+        drain(totals, store, OVERSOLD_FLIGHTS.name, changes_for, output_mode="update")
     return OVERSOLD_FLIGHTS.read(store).drop("revision")
 
 
-def track_client_sessions(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Keep each client's bookings grouped into sessions that pause for at most half an hour.
-
-    A late booking can extend a stored session or join two. Bookings within one half hour of the
-    clock always share a session and are summed first, so even an agency brings at most 48 rows
-    per day to the task that orders them.
-    """
-    store = Store(spark, target)
-    gap = timedelta(minutes=SESSION_GAP_MINUTES)
-
-    def apply(batch: DataFrame) -> Changes:
-        bookings = batch.where(F.col("client_id").isNotNull())
-        first, last = F.min("booking_ts"), F.max("booking_ts")
-        pieces = (
-            bookings.groupBy("client_id", F.window("booking_ts", f"{SESSION_GAP_MINUTES} minutes"))
-            .agg(
-                first.alias("session_start"),
-                last.alias("session_end"),
-                F.count("*").alias("n_bookings"),
-                F.sum("amount").alias("amount_total"),
-            )
-            .drop("window")
-        )
-        reach = bookings.groupBy("client_id").agg((first - gap).alias("from"), (last + gap).alias("to"))
-        touched = (
-            CLIENT_SESSIONS.read(store)
-            .join(reach, "client_id")
-            .where((F.col("session_end") >= F.col("from")) & (F.col("session_start") <= F.col("to")))
-            .drop("from", "to")
-        )
-        sessions = _merge_sessions(union_all([pieces, touched]), gap)
-        return Changes(append=CLIENT_SESSIONS.revise(store, add=sessions, withdraw=touched))
-
-    drain(Source(spark, source).stream(BOOKINGS, files_per_batch), store, "client_sessions", apply)
-    return CLIENT_SESSIONS.read(store).drop("revision")
-
-
 def _added_to(store: Store, totals: Table, increments: DataFrame) -> DataFrame:
     """The stored ``totals``, a table that grows only with the calendar, plus ``increments``."""
     measures = [F.sum(name).alias(name) for name in totals.columns if name not in totals.key]
     both = store.read(totals).unionByName(totals.conform(increments))
     return both.groupBy(*totals.key).agg(*measures)
-
-
-def _merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Join each client's pieces of sessions that overlap or lie at most ``gap`` apart."""
-    in_order = Window.partitionBy("client_id").orderBy("session_start")
-    open_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
-    return (
-        pieces.withColumn("opens", F.when(F.col("session_start") <= open_until, 0).otherwise(1))
-        .withColumn("session_no", F.sum("opens").over(in_order))
-        .groupBy("client_id", "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("n_bookings").alias("n_bookings"),
-            F.sum("amount_total").alias("amount_total"),
-        )
-    )

@@ -16,6 +16,7 @@ class RevisedTable:
     """
 
     def __init__(self, name: str, fields: Sequence[Field], key: Sequence[str]):
+        self.name = name
         self._written = Table(name, (*fields, Field("revision", "bigint")))
         self._withdrawn = Table(f"{name}_withdrawn", self._written.pick(*key, "revision"))
 
@@ -30,7 +31,7 @@ class RevisedTable:
     def revise(self, store: Store, add: DataFrame, withdraw: DataFrame | None = None) -> Rows:
         """What to append to the store to add some rows and withdraw others that ``read`` gave."""
         changes = {self._written: add.withColumn("revision", F.lit(store.version + 1))}
-        if withdraw is not None and store.has(self._written):
+        if withdraw is not None and self.exists(store):
             changes[self._withdrawn] = withdraw
         return changes
 

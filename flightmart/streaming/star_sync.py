@@ -1,6 +1,11 @@
-"""Carrying each insert into the source tables over to the star."""
+"""Carrying each insert into the source tables over to the star.
 
-from collections.abc import Callable
+The target may be empty, or a fully loaded star. In that case the source must be a folder that
+receives only the rows inserted since the load.
+"""
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +18,15 @@ from flightmart.model.star import (
     DIM_FLIGHT,
     DIM_TIME,
     FACT_BOOKING,
+    FLIGHT_SCHEDULE,
+    LOADED_FROM,
     LOOKUP_DIMENSIONS,
     REJECTED_BOOKINGS,
-    SCHEDULE_COLUMNS,
     TIME_ROLES,
 )
 from flightmart.model.table import Table
 from flightmart.operators.joins import union_all
-from flightmart.plans.calendar import missing_minutes, times_in, whole_calendar
+from flightmart.plans.calendar import missing_minutes, on_whole_minutes, times_in, whole_calendar
 from flightmart.plans.facts import judge_new_bookings, split_judged
 from flightmart.plans.star import DerivedStar, star_totals
 from flightmart.session import concurrently
@@ -29,26 +35,32 @@ from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 from flightmart.streaming.runner import Changes, drain
 
-# What facts need of the flights streamed so far; the flight dimension lacks these columns.
-FLIGHT_SCHEDULE = Table("flight_schedule", FLIGHTS.pick("flight_id", *SCHEDULE_COLUMNS))
 REFUSED_BOOKINGS = Table("refused_bookings", REJECTED_BOOKINGS.fields)
 STREAMED_MINUTES = Table("streamed_minutes", DIM_TIME.fields)
 
 
+class RejectedBookingError(ValueError):
+    """A strict stream met a booking that the star refuses."""
+
+
 def sync_warehouse(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    whole_minutes: bool = False,
 ) -> DataFrame:
     """Keep the whole star current from all six insert streams, and return its control totals.
 
     The five dimension streams are drained first. Bookings rejected earlier are then tried again,
     since a parent that they lacked may have arrived, and the new bookings come last.
+    ``whole_minutes`` cuts their times to the minute, so that each matches a calendar row.
     """
-    inputs, store = Source(spark, source), Store(spark, target)
-    copy = partial(_copy_inserts, inputs, store, files_per_batch)
-    concurrently(spark, [partial(copy, dimension) for dimension in COPIED_FROM])
-    flights = store.read(FLIGHT_SCHEDULE)
-    resubmit_rejected(store, flights, store.read)
-    _load_inserted_bookings(inputs, store, files_per_batch, flights, store.read)
+    inputs, store = _open(spark, source, target)
+    _copy_inserts(inputs, store, files_per_batch, COPIED_FROM)
+    loader = BookingLoader(store, store.read(FLIGHT_SCHEDULE), store.read, whole_minutes)
+    loader.resubmit_rejected()
+    drain(inputs.stream(BOOKINGS, files_per_batch), store, FACT_BOOKING.name, loader.changes_for)
     return star_totals(store).drop("pax_total")
 
 
@@ -59,17 +71,13 @@ def sync_lookups(
 
     Returns the members of all four.
     """
-    inputs, store = Source(spark, source), Store(spark, target)
-    copy = partial(_copy_inserts, inputs, store, files_per_batch)
-    concurrently(spark, [partial(copy, dimension) for dimension in LOOKUP_DIMENSIONS])
+    inputs, store = _open(spark, source, target)
+    _copy_inserts(inputs, store, files_per_batch, LOOKUP_DIMENSIONS)
+    shown_as = ["table_name", "member_key", "name", "state"]
     return union_all(
-        store.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            *(
-                F.col(column).cast("string").alias(name)
-                for column, name in zip(table.columns, ("member_key", "name", "state"), strict=False)
-            ),
-        )
+        store.read(table)
+        .select(F.lit(table.name), *(F.col(name).cast("string") for name in table.columns))
+        .toDF(*shown_as[: 1 + len(table.columns)])
         for table in LOOKUP_DIMENSIONS
     )
 
@@ -78,22 +86,29 @@ def sync_flights(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Copy each new flight into the flight dimension, and return that."""
-    store = Store(spark, target)
-    _copy_inserts(Source(spark, source), store, files_per_batch, DIM_FLIGHT)
+    inputs, store = _open(spark, source, target)
+    _copy_inserts(inputs, store, files_per_batch, [DIM_FLIGHT])
     return store.read(DIM_FLIGHT)
 
 
 def sync_bookings(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    whole_minutes: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Enrich each new booking from its flight and append it to the fact, or to the quarantine.
 
     Flights and lookups are read from the source. A booking's times enter the calendar in the same
-    step as its fact. Returns the fact.
+    step as its fact; ``whole_minutes`` cuts them to the minute first. If ``strict``, a rejected
+    booking stops the stream before its batch is published. Returns the fact.
     """
-    inputs, store = Source(spark, source), Store(spark, target)
+    inputs, store = _open(spark, source, target)
     flights, dimension = inputs.read(FLIGHTS), DerivedStar(inputs).dimension
-    _load_inserted_bookings(inputs, store, files_per_batch, flights, dimension)
+    loader = BookingLoader(store, flights, dimension, whole_minutes, strict)
+    drain(inputs.stream(BOOKINGS, files_per_batch), store, FACT_BOOKING.name, loader.changes_for)
     return store.read(FACT_BOOKING)
 
 
@@ -106,12 +121,12 @@ def screen_bookings(
     """
     inputs, store = Source(spark, source), Store(spark, target)
 
-    def apply(batch: DataFrame) -> Changes:
+    def changes_for(batch: DataFrame) -> Changes:
         judged = judge_new_bookings(batch, inputs.read(FLIGHTS), DerivedStar(inputs).dimension)
         _, refused = split_judged(judged)
         return Changes(append={REFUSED_BOOKINGS: refused})
 
-    drain(inputs.stream(BOOKINGS, files_per_batch), store, REFUSED_BOOKINGS.name, apply)
+    drain(inputs.stream(BOOKINGS, files_per_batch), store, REFUSED_BOOKINGS.name, changes_for)
     rule = F.explode("failed_rules").alias("rule")
     return store.read(REFUSED_BOOKINGS).select("booking_id", rule, "flight_id", "amount")
 
@@ -127,62 +142,66 @@ def sync_calendar(
     if not store.has(DIM_TIME):
         store.publish(replace={DIM_TIME: whole_calendar(inputs)})
 
-    def apply(batch: DataFrame) -> Changes:
-        added = materialize(_new_minutes(store, batch, inputs.read(FLIGHTS)))
+    def changes_for(batch: DataFrame) -> Changes:
+        times = times_in(batch.join(inputs.read(FLIGHTS), "flight_id"), TIME_ROLES)
+        added = materialize(missing_minutes(store.read(DIM_TIME), times))
         return Changes(append={DIM_TIME: added, STREAMED_MINUTES: added})
 
-    drain(inputs.stream(BOOKINGS, files_per_batch), store, STREAMED_MINUTES.name, apply)
+    drain(inputs.stream(BOOKINGS, files_per_batch), store, STREAMED_MINUTES.name, changes_for)
     minute_ts = cut_to_minute(F.col("time_id")).alias("minute_ts")
     return store.read(STREAMED_MINUTES).select(minute_ts, "*")
 
 
-def resubmit_rejected(
-    store: Store, flights: DataFrame, dimension: Callable[[Table], DataFrame]
-) -> None:
-    """Judge the quarantined bookings again, and move those that now pass to the fact."""
-    if not store.has(REJECTED_BOOKINGS):
-        return
-    rejected = store.read(REJECTED_BOOKINGS).select(BOOKINGS.columns)
-    changes = _star_rows(store, rejected, flights, dimension)
-    store.publish(replace={REJECTED_BOOKINGS: changes.pop(REJECTED_BOOKINGS)}, append=changes)
+@dataclass(frozen=True)
+class BookingLoader:
+    """Adds bookings to the star in ``store``, judging them by ``flights`` and the dimensions."""
+
+    store: Store
+    flights: DataFrame
+    dimension: Callable[[Table], DataFrame]
+    whole_minutes: bool = False
+    strict: bool = False
+
+    def changes_for(self, bookings: DataFrame) -> Changes:
+        """What new bookings add to the calendar, the fact and the quarantine."""
+        rows = self._star_rows(bookings)
+        if self.strict and (first := rows[REJECTED_BOOKINGS].first()):
+            raise RejectedBookingError(f"booking {first.booking_id} fails {first.failed_rules}")
+        return Changes(append=rows)
+
+    def resubmit_rejected(self) -> None:
+        """Judge the quarantined bookings again, and move those that now pass to the fact."""
+        if self.store.has(REJECTED_BOOKINGS):
+            rows = self._star_rows(self.store.read(REJECTED_BOOKINGS).select(BOOKINGS.columns))
+            still_rejected = {REJECTED_BOOKINGS: rows.pop(REJECTED_BOOKINGS)}
+            self.store.publish(replace=still_rejected, append=rows)
+
+    def _star_rows(self, bookings: DataFrame) -> dict[Table, DataFrame]:
+        facts, rejected = split_judged(judge_new_bookings(bookings, self.flights, self.dimension))
+        scheduled = bookings.join(self.flights, "flight_id")
+        if self.whole_minutes:
+            facts, scheduled = on_whole_minutes(facts), on_whole_minutes(scheduled)
+        minutes = missing_minutes(self.store.read(DIM_TIME), times_in(scheduled, TIME_ROLES))
+        return {DIM_TIME: minutes, FACT_BOOKING: facts, REJECTED_BOOKINGS: rejected}
+
+
+def _open(spark: SparkSession, source: str, target: str | None) -> tuple[Source, Store]:
+    inputs, store = Source(spark, source), Store(spark, target)
+    if store.properties.get(LOADED_FROM) == inputs.folder:
+        raise ValueError(f"{target} was loaded from {source}; streaming it would repeat its rows")
+    return inputs, store
 
 
 def _copy_inserts(
-    inputs: Source, store: Store, files_per_batch: int | None, dimension: Table
+    inputs: Source, store: Store, files_per_batch: int | None, dimensions: Iterable[Table]
 ) -> None:
-    tables = [dimension, FLIGHT_SCHEDULE] if dimension == DIM_FLIGHT else [dimension]
-
-    def apply(batch: DataFrame) -> Changes:
-        return Changes(append=dict.fromkeys(tables, batch))
-
-    drain(inputs.stream(COPIED_FROM[dimension], files_per_batch), store, dimension.name, apply)
-
-
-def _load_inserted_bookings(
-    inputs: Source,
-    store: Store,
-    files_per_batch: int | None,
-    flights: DataFrame,
-    dimension: Callable[[Table], DataFrame],
-) -> None:
-    def apply(batch: DataFrame) -> Changes:
-        return Changes(append=_star_rows(store, batch, flights, dimension))
-
-    drain(inputs.stream(BOOKINGS, files_per_batch), store, FACT_BOOKING.name, apply)
-
-
-def _star_rows(
-    store: Store, bookings: DataFrame, flights: DataFrame, dimension: Callable[[Table], DataFrame]
-) -> dict[Table, DataFrame]:
-    """What new bookings add to the calendar, the fact and the quarantine."""
-    accepted, rejected = split_judged(judge_new_bookings(bookings, flights, dimension))
-    return {
-        DIM_TIME: _new_minutes(store, bookings, flights),
-        FACT_BOOKING: accepted,
-        REJECTED_BOOKINGS: rejected,
-    }
-
+    def copy(dimension: Table) -> None:
+        tables = [dimension, FLIGHT_SCHEDULE] if dimension == DIM_FLIGHT else [dimension]
+        drain(
+            inputs.stream(COPIED_FROM[dimension], files_per_batch),
+            store,
+            dimension.name,
+            lambda batch: Changes(append=dict.fromkeys(tables, batch)),
+        )
 
-def _new_minutes(store: Store, bookings: DataFrame, flights: DataFrame) -> DataFrame:
-    times = times_in(bookings.join(flights, "flight_id"), TIME_ROLES)
-    return missing_minutes(store.read(DIM_TIME), times)
+    concurrently(inputs.spark, [partial(copy, dimension) for dimension in dimensions])

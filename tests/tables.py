@@ -166,7 +166,8 @@ class _AwkwardRows:
 
     def _time(self) -> datetime:
         return at(self._pick(self.LANDMARKS, "1969-12-31 23:00", "2016-02-29")) + timedelta(
-            minutes=self._pick(self.OFFSET_MINUTES), microseconds=self._pick(self.NUDGE_MICROSECONDS)
+            minutes=self._pick(self.OFFSET_MINUTES),
+            microseconds=self._pick(self.NUDGE_MICROSECONDS),
         )
 
     def _airport(self) -> str | None:
@@ -255,7 +256,8 @@ class _AwkwardRows:
         texts = []
         for _ in range(300):
             times = [pick(["2015-03-08 02:30:00"], *bad_times, "2014-09-30T10:00:00") for _ in "ab"]
-            fields = [str(pick(range(-3, 150))), "UA", "N1", "60", "-5", "9", "1", *times, "AAA", ""]
+            key = str(pick(range(-3, 150)))
+            fields = [key, "UA", "N1", "60", "-5", "9", "1", *times, "AAA", ""]
             if self._rng.random() < 0.6:
                 fields[pick(range(len(fields)))] = pick(faults)
             texts.append(("flights", ",".join(fields)))

@@ -24,5 +24,5 @@ def test_load_then_report(spark, tmp_path, target):
     source = write_source(tmp_path, flights=[flight(1, cancelled=1)], bookings=[booking(1)])
     output = str(tmp_path / "result")
     cli.main(["etl.load_warehouse", "--source", source, "--target", target])
-    cli.main(["reports.cancelled_count", "--source", target, "--payment-id", "1", "--output", output])
+    cli.main(["reports.cancelled_count", "--source", target, "--payment-id=1", "--output", output])
     assert spark.read.parquet(output).first().n_bookings == 1

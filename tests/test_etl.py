@@ -159,6 +159,16 @@ def test_bad_lines_are_kept_with_their_place_and_reason(spark, tmp_path, target,
     ]
 
 
+def test_lookups_load_from_files_on_disk(spark, tmp_path):
+    (tmp_path / "airports.csv").write_text("code,city,state\nNEW,Newtown,ST\n")
+    (tmp_path / "carriers_2016.csv").write_text("code,name\r\nUA,Again\r\nN1,New Air\r\n")
+    loaded = etl.load_lookup_files(spark, write_source(tmp_path), csv_folder=str(tmp_path))
+    assert sorted(rows_of(loaded.where("line_id IS NOT NULL"))) == [
+        ("airports", "NEW", "Newtown", "ST", 2),
+        ("carriers", "N1", "New Air", None, 3),
+    ]
+
+
 def test_a_cascade_keeps_all_else_and_leaves_no_new_orphan(spark, awkward, target, stored):
     deleted = rows_of(etl.delete_requested(spark, awkward, target), "table_name", "row_key")
     for table in SOURCE_TABLES:
@@ -171,7 +181,8 @@ def test_a_cascade_keeps_all_else_and_leaves_no_new_orphan(spark, awkward, targe
     assert stored(BOOKINGS, "booking_id")
 
     before, after = (
-        rows_of(quality.source_orphans(spark, folder).drop("n_rows")) for folder in (awkward, target)
+        rows_of(quality.source_orphans(spark, folder).drop("n_rows"))
+        for folder in (awkward, target)
     )
     assert after <= before
     assert etl.delete_requested(spark, awkward, target).isEmpty()

@@ -31,11 +31,12 @@ def test_cancellation_risk_ranks_flights_better_than_their_carriers_rate(spark,
         ),
         ranked AS (
             SELECT cancelled, risk,
-                   (percent_rank() OVER (ORDER BY risk) + cume_dist() OVER (ORDER BY risk)) / 2 AS m,
-                   (percent_rank() OVER (ORDER BY rate) + cume_dist() OVER (ORDER BY rate)) / 2 AS b
+                   (percent_rank() OVER by_risk + cume_dist() OVER by_risk) / 2 AS m,
+                   (percent_rank() OVER by_rate + cume_dist() OVER by_rate) / 2 AS b
             FROM flights LEFT JOIN result USING (flight_id)
             LEFT JOIN rates ON rated IS NOT DISTINCT FROM carrier_id
             WHERE departure_ts >= '2015-10-01' AND cancelled IN (0, 1)
+            WINDOW by_risk AS (ORDER BY risk), by_rate AS (ORDER BY rate)
         )
         SELECT count(*) - count(risk),
                0.5 + avg(m) FILTER (cancelled = 1) - avg(m) FILTER (cancelled = 0),
@@ -129,7 +130,7 @@ def test_clients_lie_nearest_the_mean_of_their_own_segment(spark, sample):
         """,
     )
     assert n_wrong == 0
-    clients = np.array(result.select("segment", "mean_pax", "mean_lead_days", "card_share").collect())
+    clients = result.select("segment", "mean_pax", "mean_lead_days", "card_share").toPandas().values
     segments, points = clients[:, 0], clients[:, 1:] / clients[:, 1:].std(axis=0)
     assert set(segments) == {0, 1, 2, 3}
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
@@ -151,7 +152,8 @@ def test_planted_mistakes_get_the_highest_anomaly_scores(spark, tmp_path):
         booking(4, amount=200, booking_ts=at("2015-03-01")),
     ]
     breaks_a_rule = booking(5, pax=11)
-    source = write_source(tmp_path, flights=[flight(1)], bookings=[*ordinary, *planted, breaks_a_rule])
+    bookings = [*ordinary, *planted, breaks_a_rule]
+    source = write_source(tmp_path, flights=[flight(1)], bookings=bookings)
 
     rows = learning.score_anomalies(spark, source).orderBy("score", ascending=False).collect()
     reasons = {row.booking_id: row.reasons for row in rows[:4]}

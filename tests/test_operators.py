@@ -110,6 +110,8 @@ def test_allocation_is_sequential_even_when_a_scarce_group_is_cut_into_blocks(sp
         ]
 
     demands = [row | {"priority": rng.randrange(3)} for row in rows(500, most=5)]
+    for row in demands[::3]:
+        row["time"] = at("2015-01-01 11:00")
     supplies = rows(130, most=20)
     frames = [spark.createDataFrame(pa.Table.from_pylist(side)) for side in (demands, supplies)]
     placed = dict(first_fit(*frames, ["lane"], reach, max_uncut_rows=200).collect())

@@ -6,7 +6,7 @@ from flightmart.plans.calendar import year_of_minutes
 from flightmart.quality.calendar import CALENDAR_EXCEPTIONS
 from flightmart.sources.store import Store
 from tests.compare import rows_of
-from tests.tables import booking, flight, write_source
+from tests.tables import booking, flight, traveler, write_source
 
 
 def test_the_generated_year_is_a_sound_calendar(spark, empty):
@@ -36,3 +36,24 @@ def test_damage_to_a_loaded_star_is_reported(spark, tmp_path, target):
         ("dim_cabin", "cabin_id", "primary", 2),
         ("fact_booking", "flight_id", "foreign", 1),
     ]
+
+
+def test_every_kind_of_source_rule_finds_its_violations(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        travelers=[traveler(1, last_name="é" * 20), traveler(2, last_name="x" * 21, phone=None)],
+        flights=[flight(1, cancelled=None), flight(1, cancelled=2), flight(None, seats=-10_000)],
+        bookings=[booking(1, pax=11), booking(2, amount=-1), booking(3, amount=-(10**8))],
+    )
+    report = {tuple(rule): n for *rule, n in quality.source_rule_report(spark, source).collect()}
+    assert report["airports", "city", "size"] == 0
+    assert {rule: n for rule, n in report.items() if n} == {
+        ("travelers", "last_name", "size"): 1,
+        ("travelers", "phone", "required"): 1,
+        ("flights", "cancelled", "check"): 1,
+        ("flights", "flight_id", "required"): 1,
+        ("flights", "flight_id", "key"): 3,
+        ("flights", "seats", "size"): 1,
+        ("bookings", "amount", "check"): 2,
+        ("bookings", "amount", "size"): 1,
+    }

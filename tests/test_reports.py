@@ -41,7 +41,8 @@ def test_subtotals_follow_their_detail_and_a_null_carrier_is_not_the_total(spark
         flight(3, cancelled=1, departure_ts=at("2015-02-28 00:01")),
     ]
     bookings = [booking(i, flight_id=i, amount=i) for i in (1, 2, 3)]
-    assert reports.refunds(spark, write_source(tmp_path, flights=flights, bookings=bookings)).collect() == [
+    source = write_source(tmp_path, flights=flights, bookings=bookings)
+    assert reports.refunds(spark, source).collect() == [
         ("UA", "FIRST", 2, 2, 0, 1),
         ("UA", None, 2, 2, 1, 2),
         (None, "FIRST", 1, 2, 0, 3),
@@ -64,6 +65,20 @@ def test_the_moving_mean_spans_72_hours_of_the_same_month(spark, tmp_path):
     source = write_source(tmp_path, flights=[flight(1)], bookings=bookings)
     rows = reports.moving_revenue(spark, source).orderBy("booking_ts").collect()
     assert [row.centered_avg_7d for row in rows] == [233.33, 375.0, 375.0, 466.67, 50.0]
+    days = reports.moving_revenue(spark, source, by_day=True).orderBy("booking_ts").collect()
+    assert [row.centered_avg_7d for row in days] == [750.0, 750.0, 50.0]
+
+
+def test_the_change_in_passengers_is_from_the_nearest_earlier_row(spark, tmp_path):
+    pax = {"2015-01-01 08:00": 5, "2015-01-01 09:00": 8, "2015-01-15 23:59": 2, "2015-01-16": 9}
+    source = write_source(
+        tmp_path,
+        flights=[flight(i, departure_ts=at(ts)) for i, ts in enumerate(pax)],
+        bookings=[booking(i, flight_id=i, pax=pax[ts]) for i, ts in enumerate(pax)],
+    )
+    for by_day, changes in ((False, [0, 3, -6]), (True, [0, -11])):
+        rows = reports.pax_delta(spark, source, by_day=by_day).orderBy("departure_ts").collect()
+        assert [row.pax_delta for row in rows] == changes
 
 
 def test_distance_extremes_cover_all_tied_flights(spark, tmp_path):
@@ -71,7 +86,9 @@ def test_distance_extremes_cover_all_tied_flights(spark, tmp_path):
     source = write_source(
         tmp_path,
         flights=[flight(day, distance=distance) for distance, day in booked],
-        bookings=[booking(day, flight_id=day, booking_ts=at(f"2015-01-0{day}")) for _, day in booked],
+        bookings=[
+            booking(day, flight_id=day, booking_ts=at(f"2015-01-0{day}")) for _, day in booked
+        ],
     )
     [(_, *values)] = reports.distance_extremes(spark, source).collect()
     assert [getattr(value, "day", value) for value in values] == [2, 3, 100, 7, 9, 900]

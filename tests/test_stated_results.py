@@ -17,7 +17,7 @@ def comparisons(request, spark):
     def compare(name, folder):
         assert_matches_sql(STATED_JOBS[name](spark, folder), STATED_JOBS[name], folder)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -7,11 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flightmart import streaming
+from flightmart import etl, quality, streaming
 from flightmart.jobs import expected_sql
 from flightmart.model.star import DIM_TIME, FACT_BOOKING, REJECTED_BOOKINGS
 from flightmart.sources.store import Store
-from flightmart.streaming.monitors import CLIENT_SESSIONS
+from flightmart.streaming.sessions import CLIENT_SESSIONS
 from tests.compare import assert_same_tables, database, rows_of
 from tests.tables import add_files, at, awkward_tables, booking, flight, message, write_source
 
@@ -67,7 +67,7 @@ def test_shuffled_files_and_a_restart_give_the_batch_result(shuffled_runs, name)
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
 @pytest.mark.parametrize("job", [streaming.track_refunds, streaming.track_oversold_flights])
-def test_a_batch_that_was_interrupted_counts_once(spark, tmp_path, target, monkeypatch, job, published):
+def test_an_interrupted_batch_counts_once(spark, tmp_path, target, monkeypatch, job, published):
     def pair(first_id):
         return [booking(first_id), booking(first_id + 1, flight_id=2)]
 
@@ -82,9 +82,10 @@ def test_a_batch_that_was_interrupted_counts_once(spark, tmp_path, target, monke
             commit(store, manifest)
         raise OSError("made to fail")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(Store, "_commit", interrupted)
+    monkeypatch.setattr(Store, "_commit", interrupted)
+    with pytest.raises(StreamingQueryException, match="made to fail"):
         job(spark, source, target)
+    monkeypatch.undo()
     add_files(tmp_path, bookings=pair(5))
     assert list(rows_of(job(spark, source, target), "n_bookings").elements()) == [(3,)]
 
@@ -97,7 +98,7 @@ def test_a_booking_waits_in_the_quarantine_for_its_flight(spark, tmp_path, targe
     add_files(tmp_path, flights=[flight(1)])
     streaming.sync_warehouse(spark, source, target)
     store = Store(spark, target)
-    [fact], [rejected] = (store.read(table).collect() for table in (FACT_BOOKING, REJECTED_BOOKINGS))
+    [fact], [rejected] = store.read(FACT_BOOKING).collect(), store.read(REJECTED_BOOKINGS).collect()
     assert (rejected.booking_id, rejected.failed_rules) == (2, ["pax"])
     minutes = {row.time_id for row in store.read(DIM_TIME).collect()}
     assert minutes == {fact.booking_ts, fact.departure_ts, fact.arrival_ts}
@@ -140,3 +141,26 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, targe
     Store(spark, target).publish(properties={"stream.dim_flight.last_batch": 3})
     with pytest.raises(RuntimeError, match="cannot tell which rows are new"):
         streaming.sync_flights(spark, write_source(tmp_path), target)
+
+
+def test_inserts_continue_a_full_load(spark, tmp_path, target):
+    export = write_source(tmp_path / "export", flights=[flight(1)], bookings=[booking(1)])
+    etl.load_warehouse(spark, export, target)
+    with pytest.raises(ValueError, match="would repeat its rows"):
+        streaming.sync_warehouse(spark, export, target)
+
+    late = booking(2, booking_ts=at("2014-12-31 10:00:30"), amount=50)
+    inbox = add_files(tmp_path / "inbox", bookings=[late])
+    totals = rows_of(streaming.sync_warehouse(spark, inbox, target, whole_minutes=True))
+    assert {("fact_booking", 2, 150), ("dim_time", 525_601, None)} <= totals.keys()
+    assert quality.constraint_report(spark, target).where("n_violations > 0").isEmpty()
+
+
+def test_a_strict_stream_stops_at_a_booking_without_a_flight(spark, tmp_path, target):
+    bookings = [booking(1), booking(2, flight_id=2)]
+    source = write_source(tmp_path, flights=[flight(1)], bookings=bookings)
+    with pytest.raises(StreamingQueryException, match="booking 2 fails"):
+        streaming.sync_bookings(spark, source, target, strict=True)
+    assert not Store(spark, target).has(FACT_BOOKING)
+    add_files(tmp_path, flights=[flight(2)])
+    assert streaming.sync_bookings(spark, source, target, strict=True).count() == 2
