@@ -22,7 +22,7 @@ def predict_cancellations(
 ) -> DataFrame:
     """The ``risk`` of cancellation, and the money at stake, for each flight from ``cutoff`` on.
 
-    A logistic regression on carrier, airports, time of day, season and distance.
+    A logistic regression on carrier, origin, time of day, season and distance.
     """
     inputs = Source(spark, source)
     flights, features = inputs.read(FLIGHTS), _flight_features()
@@ -37,7 +37,7 @@ def predict_cancellations(
             weightCol="n",
             regParam=PRIOR_STRENGTH / n_flights,
             standardization=False,
-            maxIter=40,
+            maxIter=20,
             tol=1e-4,
         )
         risk = 1 / (1 + F.exp(-features.fit(regression, training)))
@@ -51,7 +51,7 @@ def _flight_features() -> Features:
     # The season is a point on a circle, so months that training never saw lie between known ones.
     season = F.month("departure_ts") * (tau / 12)
     return Features(
-        categories={name: F.col(name) for name in ("carrier_id", "origin_id", "dest_id")},
+        categories={name: F.col(name) for name in ("carrier_id", "origin_id")},
         numbers={
             "time_of_day": F.floor(F.hour("departure_ts") / 2),
             "season_sin": F.sin(season),

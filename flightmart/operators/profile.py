@@ -1,4 +1,4 @@
-"""Column statistics, exact or estimated."""
+"""Exact column statistics."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,9 +10,6 @@ from pyspark.sql.types import DataType, IntegralType
 
 from flightmart.functions.times import format_microseconds
 
-# 2**14 registers give a standard error of 0.8% in at most 8 KB per sketch.
-SKETCH_BITS = 14
-
 
 def profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact statistics with one row per group and column, from one pass over ``rows``.
@@ -50,28 +47,6 @@ def profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     )
 
 
-def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, exact ``n_rows`` and ``n_nulls`` and ``approx_distinct``, shuffling no rows."""
-    statistics = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_nulls"),
-            F.hll_sketch_estimate(distinct_sketch(F.col(name))).alias("approx_distinct"),
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))
-
-
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values into a mergeable HyperLogLog sketch.
-
-    They are hashed first, because the sketch takes no timestamps and skips empty text.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-
-
 def _count_values(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str]
 ) -> tuple[DataFrame, dict[str, str]]:

@@ -1,13 +1,16 @@
 """Statistics from mergeable sketches of bounded size, for facts too many to count exactly."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.model.source import BOOKINGS
 from flightmart.model.star import FACT_BOOKING
-from flightmart.operators.profile import distinct_sketch, estimated_profile
+from flightmart.operators.sketches import (
+    distinct_sketch,
+    estimated_profile,
+    estimated_quantiles,
+    frequent_values,
+)
 from flightmart.plans.star import open_star
 from flightmart.sources.source import Source
 
@@ -38,23 +41,14 @@ def estimate_destination_clients(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def estimate_amount_quantiles(
-    spark: SparkSession, source: str, rank_error: float = 0.0005
-) -> DataFrame:
+def estimate_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The median and upper percentiles of the amounts per carrier and cabin.
 
-    Each is a real amount whose rank is off by at most ``rank_error`` of the group's bookings.
+    Each is a real amount whose rank is off by about 0.1% of the group's bookings at most.
     """
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), ceil(1 / rank_error))
-    return (
-        open_star(spark, source)
-        .facts()
-        .groupBy("carrier_id", "cabin_id")
-        .agg(
-            F.count("*").alias("n_bookings"),
-            *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)),
-        )
-    )
+    facts = open_star(spark, source).facts()
+    quantiles = estimated_quantiles(facts, ["carrier_id", "cabin_id"], "amount", QUANTILES)
+    return quantiles.withColumnRenamed("n_rows", "n_bookings")
 
 
 def estimate_frequent_clients(
@@ -62,21 +56,9 @@ def estimate_frequent_clients(
 ) -> DataFrame:
     """The clients, such as agencies, that hold at least ``min_share`` of all bookings.
 
-    Reads the source tables, once and without shuffling them. Counts are right to within
-    ``tolerance`` of the total, and a client that falls short by less than that may be listed too.
+    Reads the source tables. Counts are right to within ``tolerance`` of the total, and a client
+    that falls short by less than that may be listed too.
     """
-    # The sketch errs by at most 3.5 / counters of the total: under half the tolerance.
-    counters = ceil(8 / tolerance)
-    threshold = min_share - tolerance / 2
-    most_that_qualify = ceil(1 / (min_share - tolerance))
-    heaviest = F.call_function(
-        "approx_top_k", F.col("client_id"), F.lit(most_that_qualify), F.lit(counters)
-    )
-    return (
-        Source(spark, source)
-        .read(BOOKINGS)
-        .where(F.col("client_id").isNotNull())
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("n_total"))
-        .select(F.inline("heaviest").alias("client_id", "approx_bookings"), "n_total")
-        .where(F.col("approx_bookings") >= F.col("n_total") * threshold)
-    )
+    bookings = Source(spark, source).read(BOOKINGS)
+    frequent = frequent_values(bookings, "client_id", min_share, tolerance)
+    return frequent.withColumnRenamed("approx_rows", "approx_bookings")

@@ -170,11 +170,21 @@ class BookingLoader:
         return Changes(append=rows)
 
     def resubmit_rejected(self) -> None:
-        """Judge the quarantined bookings again, and move those that now pass to the fact."""
-        if self.store.has(REJECTED_BOOKINGS):
-            rows = self._star_rows(self.store.read(REJECTED_BOOKINGS).select(BOOKINGS.columns))
-            still_rejected = {REJECTED_BOOKINGS: rows.pop(REJECTED_BOOKINGS)}
-            self.store.publish(replace=still_rejected, append=rows)
+        """Judge the bookings that lacked a parent again, and move those that now pass to the fact.
+
+        The quarantine is rewritten only if a verdict has changed.
+        """
+        if not self.store.has(REJECTED_BOOKINGS):
+            return
+        rejected = self.store.read(REJECTED_BOOKINGS)
+        parent_rules = F.lit([key.column for key in FACT_BOOKING.foreign_keys])
+        may_change = F.arrays_overlap("failed_rules", parent_rules)
+        waiting = materialize(rejected.where(may_change))
+        rows = self._star_rows(waiting.select(BOOKINGS.columns))
+        still_rejected = materialize(REJECTED_BOOKINGS.conform(rows.pop(REJECTED_BOOKINGS)))
+        if not waiting.exceptAll(still_rejected).isEmpty():
+            quarantine = rejected.where(~may_change).union(still_rejected)
+            self.store.publish(replace={REJECTED_BOOKINGS: quarantine}, append=rows)
 
     def _star_rows(self, bookings: DataFrame) -> dict[Table, DataFrame]:
         facts, rejected = split_judged(judge_new_bookings(bookings, self.flights, self.dimension))

@@ -14,6 +14,9 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tests run many tiny jobs, on which the JVM's optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.enabled": "false",

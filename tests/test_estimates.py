@@ -5,6 +5,7 @@ import pytest
 from flightmart import etl, reports
 from flightmart.jobs import expected_sql
 from flightmart.model.star import FACT_BOOKING
+from flightmart.operators import sketches
 from flightmart.reports.estimates import QUANTILES
 from tests.compare import database
 
@@ -14,6 +15,11 @@ def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def merge_in_two_steps(monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 1)
+
+
 @pytest.fixture
 def exact(source):
     with database(source) as connection:
@@ -23,7 +29,7 @@ def exact(source):
 
 def test_fact_profile(spark, source, exact):
     rows = reports.estimate_fact_profile(spark, source).collect()
-    assert [row.column_name for row in rows] == FACT_BOOKING.columns
+    assert sorted(row.column_name for row in rows) == sorted(FACT_BOOKING.columns)
     for name, n_rows, n_nulls, estimate in rows:
         [(total, filled, distinct)] = exact(
             f"SELECT count(*), count({name}), count(DISTINCT {name}) FROM loaded"
