@@ -20,6 +20,7 @@ from flightmart.model.table import Table
 from flightmart.operators.rules import failed_checks, tally
 from flightmart.plans.calendar import on_whole_minutes
 from flightmart.plans.facts import build_facts, build_rejects
+from flightmart.plans.flights import with_flight
 from flightmart.plans.star import DerivedStar, star_totals
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
@@ -62,7 +63,7 @@ def load_if_clean(spark: SparkSession, source: str, target: str | None = None) -
     booking_rules = {
         column: flag for column, flag in failed_checks(FACT_BOOKING).items() if column != "amount"
     }
-    candidates = bookings.join(flights, "flight_id", "left_semi")
+    candidates = with_flight(bookings, flights, "left_semi")
     findings = materialize(
         tally(candidates, booking_rules, "booking_id").unionByName(
             tally(flights, failed_checks(DIM_FLIGHT), "flight_id")

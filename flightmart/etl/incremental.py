@@ -27,12 +27,8 @@ from flightmart.operators.rules import (
     oversized_values,
     raised_names,
 )
-from flightmart.plans.facts import (
-    judge_new_bookings,
-    newly_submitted,
-    passing_star_checks,
-    split_judged,
-)
+from flightmart.plans.facts import build_facts, judge_new_bookings, newly_submitted, split_judged
+from flightmart.plans.flights import with_flight
 from flightmart.plans.star import DerivedStar
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
@@ -124,20 +120,18 @@ def restate_facts(spark: SparkSession, source: str, target: str | None = None) -
 
     has_times = F.col("departure_ts").isNotNull() & F.col("arrival_ts").isNotNull()
     latest = materialize(_latest_values(inputs, SCHEDULE_COLUMNS, has_times))
-    outdated = facts.join(latest, "flight_id").where(schedule != new)
+    outdated = with_flight(facts, latest).where(schedule != new)
     changes = materialize(apart(outdated, "flight_id").select("flight_id", "new").distinct())
     if not changes.isEmpty():
         current = F.coalesce(new, schedule)
-        restated = facts.join(changes, "flight_id", "left").withColumns(
+        restated = with_flight(facts, changes, "left").withColumns(
             {name: current[name] for name in SCHEDULE_COLUMNS}
         )
         store.publish(replace={FACT_BOOKING: restated})
 
     new_values = ("carrier_id", "departure_ts", "arrival_ts", "origin_id", "dest_id")
-    return (
-        passing_star_checks(inputs.read(BOOKINGS))
-        .join(changes, "flight_id")
-        .select("booking_id", "flight_id", *(new[name].alias(name) for name in new_values))
+    return build_facts(inputs.read(BOOKINGS), changes).select(
+        "booking_id", "flight_id", *(new[name].alias(name) for name in new_values)
     )
 
 

@@ -17,6 +17,7 @@ from flightmart.layouts.copies import (
 )
 from flightmart.model.star import DIM_CABIN, DIM_CARRIER, DIM_FLIGHT, FACT_BOOKING
 from flightmart.operators.profile import profile
+from flightmart.plans.flights import with_flight
 from flightmart.plans.star import open_star
 from flightmart.reports.cancellations import reading_order, refund_summary
 from flightmart.sources.store import Store
@@ -72,7 +73,7 @@ def refunds_on_range_copy(
     star, store = open_star(spark, source), Store(spark, target)
     store.initialize({DIM_FLIGHT: star.dimension(DIM_FLIGHT)})
     facts = open_copy(store, RANGE_COPY, star).scan(period=(start, end))
-    flagged = facts.join(store.read(DIM_FLIGHT), "flight_id")
+    flagged = with_flight(facts, store.read(DIM_FLIGHT))
     return refund_summary(flagged, star.dimension(DIM_CABIN)).orderBy(*reading_order())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.times import timestamp
 from flightmart.model.source import BOOKINGS, CARD_PAYMENT_ID, FLIGHTS
 from flightmart.operators.joins import union_all
+from flightmart.plans.flights import with_flight
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
@@ -27,9 +28,8 @@ def segment_clients(spark: SparkSession, source: str, n_segments: int = 4) -> Da
         "card_share": F.col("payment_id").eqNullSafe(CARD_PAYMENT_ID).cast("int"),
     }
     clients = materialize(
-        inputs.read(BOOKINGS)
+        with_flight(inputs.read(BOOKINGS), inputs.read(FLIGHTS))
         .where(F.col("client_id").isNotNull())
-        .join(inputs.read(FLIGHTS), "flight_id")
         .groupBy("client_id")
         .agg(
             F.count("*").alias("n_bookings"),
@@ -58,9 +58,9 @@ def suggest_destinations(
     of_client = Window.partitionBy("client_id")
     favourite = F.max_by("dest_id", F.struct("n_bookings", "dest_id")).over(of_client)
     visits = materialize(
-        inputs.read(BOOKINGS)
-        .where(F.col("client_id").isNotNull() & (F.col("booking_ts") < timestamp(cutoff)))
-        .join(inputs.read(FLIGHTS).where(F.col("dest_id").isNotNull()), "flight_id")
+        with_flight(inputs.read(BOOKINGS), inputs.read(FLIGHTS))
+        .where(F.col("client_id").isNotNull() & F.col("dest_id").isNotNull())
+        .where(F.col("booking_ts") < timestamp(cutoff))
         .groupBy("client_id", "dest_id")
         .agg(F.count("*").alias("n_bookings"))
         .select("client_id", "dest_id", favourite.alias("favourite"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.times import timestamp
 from flightmart.model.source import BOOKINGS, FLIGHTS
+from flightmart.plans.flights import with_flight
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
@@ -31,8 +32,7 @@ def forecast_demand(
         F.col("carrier_id").isNotNull() & (F.col("departure_ts") < timestamp(end.isoformat()))
     )
     demand = materialize(
-        inputs.read(BOOKINGS)
-        .join(flights, "flight_id")
+        with_flight(inputs.read(BOOKINGS), flights)
         .groupBy("carrier_id", F.col("departure_ts").cast("date").alias("departure_date"))
         .agg(F.sum("pax").alias("actual_pax"))
     )

@@ -16,6 +16,7 @@ from flightmart.operators.rules import (
     raised_names,
 )
 from flightmart.plans.facts import build_facts
+from flightmart.plans.flights import with_flight
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
@@ -30,7 +31,7 @@ MIN_TYPICAL_DEVIATION = 0.02
 def predict_amounts(spark: SparkSession, source: str, cutoff: str = "2015-10-01") -> DataFrame:
     """The actual and the ``predicted_amount`` of each booking made from ``cutoff`` on."""
     inputs = Source(spark, source)
-    bookings = inputs.read(BOOKINGS).where(_is_priced()).join(inputs.read(FLIGHTS), "flight_id")
+    bookings = with_flight(inputs.read(BOOKINGS), inputs.read(FLIGHTS)).where(_is_priced())
     is_past = F.col("booking_ts") < timestamp(cutoff)
     predicted = fit_fares(bookings.where(is_past)).alias("predicted_amount")
     return bookings.where(~is_past).select("booking_id", "amount", predicted)

@@ -10,7 +10,7 @@ from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.operators.allocation import first_fit
 from flightmart.operators.joins import group_apart
 from flightmart.operators.ordered import OrderedGroups, lowest
-from flightmart.plans.flights import ROUTE, has_route, is_cancelled, with_booked_totals
+from flightmart.plans.flights import ROUTE, has_route, is_cancelled, with_booked_totals, with_flight
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
@@ -28,7 +28,7 @@ def next_flights(spark: SparkSession, source: str) -> DataFrame:
         .after(flights, next=lowest(flown))
         .where("is_cancelled")
     )
-    affected = inputs.read(BOOKINGS).join(flights.where("is_cancelled"), "flight_id", "left_semi")
+    affected = with_flight(inputs.read(BOOKINGS), flights.where("is_cancelled"), "left_semi")
     stranded = group_apart(affected, ["flight_id"], F.sum("pax").alias("pax"))
     return cancelled.join(stranded, "flight_id", "left").select(
         "flight_id",
@@ -48,7 +48,7 @@ def rebook_parties(spark: SparkSession, source: str, within_hours: int = 48) ->
     inputs = Source(spark, source)
     bookings, flights = inputs.read(BOOKINGS), inputs.read(FLIGHTS)
     displaced = materialize(
-        bookings.join(flights.where(is_cancelled()), "flight_id").select(
+        with_flight(bookings, flights.where(is_cancelled())).select(
             *ROUTE, "booking_id", "departure_ts", "pax", "booking_ts", "flight_id"
         )
     )

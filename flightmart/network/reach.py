@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.model.source import AIRPORTS, BOOKINGS, FLIGHTS
 from flightmart.operators.pagerank import pagerank
 from flightmart.operators.paths import earliest_journeys, fewest_hops
-from flightmart.plans.flights import ROUTE, has_route, is_cancelled
+from flightmart.plans.flights import ROUTE, has_route, is_cancelled, with_flight
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
@@ -44,9 +44,8 @@ def airport_rank(spark: SparkSession, source: str, damping: float = 0.85) -> Dat
     inputs = Source(spark, source)
     airports = inputs.read(AIRPORTS).select(F.col("airport_id").alias("node"))
     links = materialize(
-        inputs.read(BOOKINGS)
-        .where(F.col("pax") > 0)
-        .join(_flown_legs(inputs).where(F.col("src") != F.col("dst")), "flight_id")
+        with_flight(inputs.read(BOOKINGS), _flown_legs(inputs))
+        .where((F.col("pax") > 0) & (F.col("src") != F.col("dst")))
         .groupBy("src", "dst")
         .agg(F.sum("pax").alias("weight"))
         .join(airports.toDF("src"), "src")

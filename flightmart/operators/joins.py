@@ -1,15 +1,21 @@
 """Joins that choose their strategy from measured sizes and stay balanced under a hot key.
 
 A side is broadcast only if the size of its files allows it. Otherwise both sides are shuffled, and
-adaptive execution splits the partitions of a hot key.
+a hot key is either kept out of the shuffle or split by adaptive execution.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds this share of the probed rows, so at most 50 keys are.
+HOT_SHARE = 0.02
+PROBED_ROWS = 2000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of ``rows``, from file sizes, is within its broadcast threshold."""
@@ -17,6 +23,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left or semi join of stored ``rows`` to a ``table`` in which ``key`` is unique.
+
+    Rows with a hot key stay where they are and get their few matches by broadcast. Only the rest
+    are shuffled. The result is the same whichever keys are taken to be hot.
+
+    A key that is spread over all files shows in any of them, so probing one finds it. That is the
+    key which adaptive execution can miss, since its shuffle blocks are small and compress well. A
+    key that fills files of its own makes large blocks, which adaptive execution does split.
+    """
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return rows.join(table, key, how)
+    probe = Counter(value for (value,) in rows.select(key).take(PROBED_ROWS))
+    hot_keys = [value for value, count in probe.items() if count >= HOT_SHARE * PROBED_ROWS]
+    if not hot_keys:
+        return rows.join(table, key, how)
+    is_hot = reduce(or_, (F.col(key).eqNullSafe(value) for value in hot_keys))
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~is_hot).join(table, key, how).union(in_place)
+
+
 def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` occurs in ``keys``, one column of unique values."""
     marked = keys.toDF(column).withColumn(flag, F.lit(True))

@@ -18,6 +18,7 @@ from flightmart.operators.rules import (
     find_orphans,
     raised_names,
 )
+from flightmart.plans.flights import with_flight
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
@@ -34,7 +35,7 @@ def build_facts(bookings: DataFrame, flights: DataFrame) -> DataFrame:
 
     A booking without a flight is dropped. Foreign keys bind new rows only and are not checked.
     """
-    return passing_star_checks(bookings).join(flights, "flight_id")
+    return with_flight(passing_star_checks(bookings), flights)
 
 
 def build_rejects(bookings: DataFrame, flights: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def judge_new_bookings(
     New rows must meet the check rules and every foreign key but those to the calendar.
     """
     schedule = narrowed_to(flights.select("flight_id", *SCHEDULE_COLUMNS), bookings, "flight_id")
-    enriched = bookings.join(schedule.withColumn("_scheduled", F.lit(True)), "flight_id", "left")
+    enriched = with_flight(bookings, schedule.withColumn("_scheduled", F.lit(True)), "left")
     enriched, orphans = find_orphans(enriched, LOOKUP_KEYS, dimension)
     has_flight = F.col("_scheduled").isNotNull()
     flags = combined(

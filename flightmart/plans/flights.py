@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import join_skewed
+
 ROUTE = ["origin_id", "dest_id"]
 
 
@@ -15,6 +17,11 @@ def has_route() -> Column:
     return F.col("origin_id").isNotNull() & F.col("dest_id").isNotNull()
 
 
+def with_flight(bookings: DataFrame, flights: DataFrame, how: str = "inner") -> DataFrame:
+    """Join bookings or facts to their flight, however many of them one flight has."""
+    return join_skewed(bookings, flights, "flight_id", how)
+
+
 def with_booked_totals(flights: DataFrame, bookings: DataFrame) -> DataFrame:
     """Add ``booked_pax`` and ``booked_amount``, which are 0 for a flight that nobody booked.
 

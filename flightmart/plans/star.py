@@ -21,6 +21,7 @@ from flightmart.model.table import Table
 from flightmart.operators.joins import union_all
 from flightmart.plans.calendar import is_generated_minute, year_of_minutes
 from flightmart.plans.facts import build_facts
+from flightmart.plans.flights import with_flight
 from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 
@@ -82,7 +83,7 @@ class LoadedStar(Star):
         if not flight_attributes:
             return facts
         flights = self.dimension(DIM_FLIGHT).select("flight_id", *flight_attributes)
-        return facts.join(flights, "flight_id")
+        return with_flight(facts, flights)
 
     def dimension(self, table: Table) -> DataFrame:
         return self._source.read(table)

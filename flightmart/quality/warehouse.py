@@ -22,6 +22,7 @@ from flightmart.operators.rules import (
 )
 from flightmart.plans.calendar import in_calendar_year
 from flightmart.plans.facts import passing_star_checks
+from flightmart.plans.flights import with_flight
 from flightmart.plans.star import Star, open_star
 from flightmart.sources.source import Source
 
@@ -118,8 +119,7 @@ def reconcile_bookings(spark: SparkSession, source: str) -> DataFrame:
         .otherwise("reportable")
     )
     return (
-        inputs.read(BOOKINGS)
-        .join(flights, "flight_id", "left")
+        with_flight(inputs.read(BOOKINGS), flights, "left")
         .groupBy(F.trunc("booking_ts", "month").alias("booking_month"), outcome.alias("outcome"))
         .agg(
             F.count("*").alias("n_bookings"),

@@ -7,6 +7,7 @@ from flightmart.functions.numbers import sum_or_zero
 from flightmart.functions.times import MINUTE, elapsed, within
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.model.star import DIM_CARRIER
+from flightmart.plans.flights import with_flight
 from flightmart.plans.star import open_star
 from flightmart.sources.source import Source
 
@@ -78,8 +79,7 @@ def booking_lead_times(spark: SparkSession, source: str) -> DataFrame:
     group = ["carrier_id", "cabin_id"]
     booked, departs = F.col("booking_ts"), F.col("departure_ts")
     histogram = (
-        inputs.read(BOOKINGS)
-        .join(inputs.read(FLIGHTS), "flight_id")
+        with_flight(inputs.read(BOOKINGS), inputs.read(FLIGHTS))
         .groupBy(*group, F.when(booked <= departs, elapsed(booked, departs, MINUTE)).alias("lead"))
         .agg(F.count("*").alias("n"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.times import within
 from flightmart.model.source import BOOKINGS, CARD_PAYMENT_ID, FLIGHTS, TRAVELERS
 from flightmart.model.star import DIM_CABIN
-from flightmart.plans.flights import is_cancelled
+from flightmart.plans.flights import is_cancelled, with_flight
 from flightmart.plans.star import open_star
 from flightmart.sources.source import Source
 
@@ -38,12 +38,8 @@ def cancelled_count(
 def travelers_on_cancelled_flights(spark: SparkSession, source: str) -> DataFrame:
     """The travelers to contact because they booked a cancelled flight. Reads the source tables."""
     inputs = Source(spark, source)
-    affected = (
-        inputs.read(BOOKINGS)
-        .join(inputs.read(FLIGHTS).where(is_cancelled()), "flight_id", "left_semi")
-        .select("client_id")
-        .distinct()
-    )
+    cancelled = inputs.read(FLIGHTS).where(is_cancelled())
+    affected = with_flight(inputs.read(BOOKINGS), cancelled).select("client_id").distinct()
     return inputs.read(TRAVELERS).join(affected, "client_id", "left_semi")
 
 

@@ -17,31 +17,31 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash instead of sorting when every partition of one join side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording a Python call site for every column slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, except where the cluster or caller chose others."""
-    builder = (
-        SparkSession.builder.appName("flightmart")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """A session with the recommended settings, and ``settings`` on top of them."""
+    builder = SparkSession.builder.appName("flightmart")
     if master:
         builder = builder.master(master)
-    spark = builder.getOrCreate()
-    _set_where_unset(spark, RECOMMENDED_SETTINGS)
-    return spark
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session leaves unset."""
-    applied = _set_where_unset(spark, settings)
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -59,10 +59,3 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset

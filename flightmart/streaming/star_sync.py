@@ -28,6 +28,7 @@ from flightmart.model.table import Table
 from flightmart.operators.joins import union_all
 from flightmart.plans.calendar import missing_minutes, on_whole_minutes, times_in, whole_calendar
 from flightmart.plans.facts import judge_new_bookings, split_judged
+from flightmart.plans.flights import with_flight
 from flightmart.plans.star import DerivedStar, star_totals
 from flightmart.session import concurrently
 from flightmart.sources.scratch import materialize
@@ -143,7 +144,7 @@ def sync_calendar(
         store.publish(replace={DIM_TIME: whole_calendar(inputs)})
 
     def changes_for(batch: DataFrame) -> Changes:
-        times = times_in(batch.join(inputs.read(FLIGHTS), "flight_id"), TIME_ROLES)
+        times = times_in(with_flight(batch, inputs.read(FLIGHTS)), TIME_ROLES)
         added = materialize(missing_minutes(store.read(DIM_TIME), times))
         return Changes(append={DIM_TIME: added, STREAMED_MINUTES: added})
 
@@ -188,7 +189,7 @@ class BookingLoader:
 
     def _star_rows(self, bookings: DataFrame) -> dict[Table, DataFrame]:
         facts, rejected = split_judged(judge_new_bookings(bookings, self.flights, self.dimension))
-        scheduled = bookings.join(self.flights, "flight_id")
+        scheduled = with_flight(bookings, self.flights)
         if self.whole_minutes:
             facts, scheduled = on_whole_minutes(facts), on_whole_minutes(scheduled)
         minutes = missing_minutes(self.store.read(DIM_TIME), times_in(scheduled, TIME_ROLES))

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart import reports
-from flightmart.operators.joins import group_apart, narrowed_to
+from flightmart.operators.joins import group_apart, join_skewed, narrowed_to
 from flightmart.operators.ranking import first_per_key
 from flightmart.session import defaults
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
 
 # Thresholds at which a few thousand rows are treated like very large tables.
 AS_IF_LARGE = {
@@ -20,8 +20,9 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="module")
 def large(spark):
-    """A session with Spark's own defaults, but for the thresholds."""
+    """A session with those thresholds, which splits hot keys only where Spark does by default."""
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     with defaults(session, AS_IF_LARGE):
         yield session
 
@@ -43,6 +44,17 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_totals(large):
     assert "skew=true" in plan_of(group_apart(joined, ["key"], F.max(F.col("total") - F.col("id"))))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_hot_keys_join_by_broadcast_and_give_the_same_rows(large, how):
+    # Three hot keys: one with a match, one without, and null.
+    key = F.get(F.array(F.lit(7), F.lit(-1), F.lit(None), "id"), (F.col("id") % 4).cast("int"))
+    rows = large.range(8000, numPartitions=2).withColumn("key", key)
+    table = large.range(5000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    joined = join_skewed(rows, table, "key", how)
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert_same_rows(joined, rows.join(table, "key", how))
+
+
 def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(large):
     rows = large.range(1000, numPartitions=4).withColumn("key", F.col("id") % 2)
     assert "1, Partial" in plan_of(first_per_key(rows, "key", ["id"]))
