@@ -20,6 +20,9 @@ from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 
+# Lines read from files are numbered per table.
+LINE_KEY = ["table_name", "line_id"]
+
 LOADED_FILES = Table("loaded_files", CSV_LINES.pick("table_name", "file_name"))
 REJECTED_LINES = Table("rejected_lines", (*CSV_LINES.fields, Field("reason", "string")))
 
@@ -72,11 +75,11 @@ def load_lines(lines: DataFrame, tables: Sequence[Table], store: Store) -> dict[
         table: rows.where(is_valid).select(*table.columns, "line_id")
         for table, rows in zip(tables, judged, strict=True)
     }
-    rejected = union_all(rows.where(~is_valid).select("line_id", "reason") for rows in judged)
+    rejected = union_all(rows.where(~is_valid).select(*LINE_KEY, "reason") for rows in judged)
     store.publish(
         append={
             **accepted,
-            REJECTED_LINES: waiting.join(rejected, "line_id"),
+            REJECTED_LINES: waiting.join(rejected, LINE_KEY),
             LOADED_FILES: waiting.select(LOADED_FILES.columns).distinct(),
         }
     )
@@ -95,7 +98,7 @@ def _judge(lines: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """The table's lines, typed, with a ``reason`` on those that are faulty or repeat a key."""
     key, reason = table.key_column, F.col("reason")
     parsed = parse_lines(lines.where(F.col("table_name") == table.name), table)
-    parsed = materialize(parsed.select(*table.columns, "line_id", "reason"))
+    parsed = materialize(parsed.select(*table.columns, *LINE_KEY, "reason"))
     flagged = flag_latecomers(parsed, key, "line_id", reason.isNull(), "repeated")
     flagged = flag_matches(flagged, key, narrowed_to(stored.select(key), parsed, key), "known")
     key_fault = F.when(F.col("known"), "known key").when(F.col("repeated"), "repeated key")

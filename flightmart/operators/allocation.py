@@ -22,7 +22,8 @@ from flightmart.operators.joins import group_apart, union_all
 from flightmart.operators.ordered import OrderedGroups, total
 from flightmart.sources.scratch import materialize
 
-MAX_UNCUT_ROWS = 200_000
+# A group of up to this many demands and supplies is served by one task in a few seconds.
+MAX_UNCUT_ROWS = 500_000
 
 _QUEUE = ["group", "block"]
 _EVENT = [*_QUEUE, "is_demand", "id", "time", "quantity"]

@@ -29,9 +29,8 @@ def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     Rows with a hot key stay where they are and get their few matches by broadcast. Only the rest
     are shuffled. The result is the same whichever keys are taken to be hot.
 
-    A key that is spread over all files shows in any of them, so probing one finds it. That is the
-    key which adaptive execution can miss, since its shuffle blocks are small and compress well. A
-    key that fills files of its own makes large blocks, which adaptive execution does split.
+    A key that is spread over all files shows in any of them, so a probe of fixed cost finds it. One
+    that lies in files of its own may escape the probe, and is left to adaptive execution.
     """
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, key, how)

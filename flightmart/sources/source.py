@@ -8,6 +8,9 @@ from flightmart.model.table import Table
 from flightmart.session import concurrently
 from flightmart.sources.store import Store
 
+# A large backlog is streamed in steps of this size, so that a stop loses at most one of them.
+BYTES_PER_BATCH = 2**40
+
 
 class Source:
     """A folder of exports, in which each table is a file or folder called ``<table>.parquet``.
@@ -49,6 +52,8 @@ class Source:
         reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A plain path must be a folder; a glob may also match a single file.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 

@@ -1,11 +1,13 @@
 """Structured Streaming jobs that keep stored tables current as files arrive in the source.
 
 A call takes in everything that has arrived since the last call with the same ``target``, in
-micro-batches of at most ``files_per_batch`` files, and returns the stored result. Each micro-batch
-takes effect exactly once, whenever the job is stopped. There are no watermarks: no row is too late.
+micro-batches of at most ``files_per_batch`` files or else a terabyte, and returns the stored
+result. Each micro-batch takes effect exactly once, whenever the job is stopped. There are no
+watermarks: no row is too late.
 """
 
-from flightmart.streaming.intake import match_bookings_to_flights, take_in_bookings
+from flightmart.streaming.intake import take_in_bookings
+from flightmart.streaming.matching import match_bookings_to_flights
 from flightmart.streaming.monitors import (
     track_oversold_flights,
     track_refunds,

@@ -1,13 +1,14 @@
-"""Taking in the feeds of submitted bookings and flights, whose messages come in any order."""
+"""Taking in submitted bookings, whose messages come in any order."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.functions.times import SECOND, elapsed
-from flightmart.model.source import BOOKING_FEED, BOOKINGS, FLIGHT_FEED, FLIGHTS
+from flightmart.model.source import BOOKING_FEED, BOOKINGS
 from flightmart.model.table import Field, Table
-from flightmart.operators.joins import apart, narrowed_to, union_all
-from flightmart.operators.ranking import first_per_key, flag_latecomers
+from flightmart.operators.joins import union_all
+from flightmart.operators.ranking import flag_latecomers
 from flightmart.plans.intake import screen, unseen_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
@@ -15,26 +16,11 @@ from flightmart.sources.store import Store
 from flightmart.streaming.revised import RevisedTable
 from flightmart.streaming.runner import Changes, drain
 
-ACCEPTED_SUBMISSIONS = RevisedTable("accepted_submissions", BOOKING_FEED.fields, ["booking_id"])
+ACCEPTED_SUBMISSIONS = RevisedTable("accepted_submissions", BOOKING_FEED.fields, key=["booking_id"])
 REFUSED_SUBMISSIONS = Table(
     "refused_submissions", (*BOOKING_FEED.fields, Field("verdict", "string"))
 )
 
-ANNOUNCEMENTS = Table(
-    "flight_announcements",
-    FLIGHT_FEED.pick("flight_id", "received_ts", "message_id", "carrier_id", "departure_ts"),
-)
-FLIGHT_MATCHES = RevisedTable(
-    "flight_matches",
-    (
-        *BOOKING_FEED.pick("message_id", "received_ts", "flight_id"),
-        Field("status", "string"),
-        *FLIGHTS.pick("carrier_id", "departure_ts"),
-        Field("wait_seconds", "bigint"),
-    ),
-    ["message_id"],
-)
-
 
 def take_in_bookings(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
@@ -46,93 +32,38 @@ def take_in_bookings(
     missing, range, orphan, duplicate or accepted.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    verdict = F.col("verdict")
+    deliveries = inputs.stream(BOOKING_FEED, files_per_batch)
+    drain(deliveries, store, "booking_submissions", partial(_judge_submissions, inputs, store))
+    return _verdicts(store)
 
-    def verdicts() -> DataFrame:
-        accepted = ACCEPTED_SUBMISSIONS.read(store).withColumn("verdict", F.lit("accepted"))
-        judged = union_all([accepted, store.read(REFUSED_SUBMISSIONS)])
-        return judged.select("message_id", "booking_id", "verdict")
 
-    def changes_for(batch: DataFrame) -> Changes:
-        fault = (
-            F.when(F.col("missing"), "missing")
-            .when(F.col("invalid"), "range")
-            .when(F.col("orphan"), "orphan")
-            .when(F.col("known"), "duplicate")
-        )
-        messages = unseen_messages(batch, verdicts())
-        screened = screen(messages, BOOKINGS, inputs.read)
-        new = screened.select(*messages.columns, fault.alias("verdict"))
-        named = batch.select("booking_id").distinct()
-        holders = ACCEPTED_SUBMISSIONS.read(store).join(named, "booking_id", "left_semi")
-        contenders = materialize(union_all([new, holders]))
-        ranked = flag_latecomers(contenders, "booking_id", "message_id", verdict.isNull(), "late")
-        outrun = F.when(F.col("late"), "duplicate")
-        judged = materialize(ranked.withColumn("verdict", F.coalesce(verdict, outrun)))
-        refused, is_new = judged.where(verdict.isNotNull()), F.col("revision").isNull()
-        revision = ACCEPTED_SUBMISSIONS.revise(
-            store, add=judged.where(verdict.isNull() & is_new), withdraw=refused.where(~is_new)
-        )
-        return Changes(append={**revision, REFUSED_SUBMISSIONS: refused})
+def _verdicts(store: Store) -> DataFrame:
+    accepted = ACCEPTED_SUBMISSIONS.read(store).withColumn("verdict", F.lit("accepted"))
+    judged = union_all([accepted, store.read(REFUSED_SUBMISSIONS)])
+    return judged.select("message_id", "booking_id", "verdict")
 
-    drain(inputs.stream(BOOKING_FEED, files_per_batch), store, "booking_submissions", changes_for)
-    return verdicts()
 
-
-def match_bookings_to_flights(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Match submitted bookings to their flights, holding those whose flight has not arrived yet.
-
-    A booking's ``status`` is ``stored`` if the flight table has its flight, ``announced`` once a
-    flight message has, and ``waiting`` until then. The earliest such message counts, and
-    ``wait_seconds`` is how long after the booking it was received.
-    """
-    inputs, store = Source(spark, source), Store(spark, target)
-    booking_columns = ["message_id", "received_ts", "flight_id"]
-
-    def on_flights(batch: DataFrame) -> Changes:
-        named = batch.select(ANNOUNCEMENTS.columns).where(F.col("flight_id").isNotNull())
-        changes = {ANNOUNCEMENTS: _earliest(named)}
-        if FLIGHT_MATCHES.exists(store):
-            affected = materialize(
-                FLIGHT_MATCHES.read(store)
-                .where(F.col("status") != "stored")
-                .join(named.select("flight_id").distinct(), "flight_id", "left_semi")
-            )
-            earlier = narrowed_to(store.read(ANNOUNCEMENTS), named, "flight_id")
-            released = _match(affected.select(booking_columns), union_all([named, earlier]))
-            changes |= FLIGHT_MATCHES.revise(store, add=released, withdraw=affected)
-        return Changes(append=changes)
-
-    def on_bookings(batch: DataFrame) -> Changes:
-        bookings = unseen_messages(batch.select(booking_columns), FLIGHT_MATCHES.read(store))
-        stored = inputs.read(FLIGHTS).select("flight_id", "carrier_id", "departure_ts")
-        known = narrowed_to(union_all([stored, store.read(ANNOUNCEMENTS)]), batch, "flight_id")
-        return Changes(append=FLIGHT_MATCHES.revise(store, add=_match(bookings, known)))
-
-    drain(inputs.stream(FLIGHT_FEED, files_per_batch), store, ANNOUNCEMENTS.name, on_flights)
-    drain(inputs.stream(BOOKING_FEED, files_per_batch), store, FLIGHT_MATCHES.name, on_bookings)
-    return FLIGHT_MATCHES.read(store).drop("received_ts", "revision")
-
-
-def _earliest(flights: DataFrame) -> DataFrame:
-    """One row per flight. A stored flight has no ``received_ts`` and comes before any message."""
-    return first_per_key(flights, "flight_id", ["received_ts", "message_id"])
-
-
-def _match(bookings: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each booking message with its status, given stored flights and flight messages together."""
-    announced = F.col("announced_ts")
-    first_known = (
-        apart(_earliest(flights), "flight_id")
-        .withColumnRenamed("received_ts", "announced_ts")
-        .withColumn("status", F.when(announced.isNull(), "stored").otherwise("announced"))
-        .drop("message_id")
+def _judge_submissions(inputs: Source, store: Store, batch: DataFrame) -> Changes:
+    """Screen the new messages, then let the sound ones contend with those accepted so far."""
+    verdict = F.col("verdict")
+    fault = (
+        F.when(F.col("missing"), "missing")
+        .when(F.col("invalid"), "range")
+        .when(F.col("orphan"), "orphan")
+        .when(F.col("known"), "duplicate")
     )
-    wait = F.greatest(elapsed(F.col("received_ts"), announced, SECOND), F.lit(0))
-    return (
-        bookings.join(first_known, "flight_id", "left")
-        .withColumn("wait_seconds", F.when(F.col("status").isNotNull(), wait))
-        .fillna("waiting", ["status"])
+    screened = screen(unseen_messages(batch, _verdicts(store)), BOOKINGS, inputs.read)
+    new = screened.select(*batch.columns, fault.alias("verdict"))
+    named = batch.select("booking_id").distinct()
+    holders = ACCEPTED_SUBMISSIONS.read(store).join(named, "booking_id", "left_semi")
+
+    contenders = materialize(union_all([new, holders]))
+    ranked = flag_latecomers(contenders, "booking_id", "message_id", verdict.isNull(), "late")
+    outrun = F.when(F.col("late"), "duplicate")
+    judged = materialize(ranked.withColumn("verdict", F.coalesce(verdict, outrun)))
+
+    refused, is_new = judged.where(verdict.isNotNull()), F.col("revision").isNull()
+    revision = ACCEPTED_SUBMISSIONS.revise(
+        store, add=judged.where(verdict.isNull() & is_new), withdraw=refused.where(~is_new)
     )
+    return Changes(append={**revision, REFUSED_SUBMISSIONS: refused})

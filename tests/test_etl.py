@@ -159,14 +159,15 @@ def test_bad_lines_are_kept_with_their_place_and_reason(spark, tmp_path, target,
     ]
 
 
-def test_lookups_load_from_files_on_disk(spark, tmp_path):
+def test_lookups_load_from_files_on_disk(spark, tmp_path, target, stored):
     (tmp_path / "airports.csv").write_text("code,city,state\nNEW,Newtown,ST\n")
     (tmp_path / "carriers_2016.csv").write_text("code,name\r\nUA,Again\r\nN1,New Air\r\n")
-    loaded = etl.load_lookup_files(spark, write_source(tmp_path), csv_folder=str(tmp_path))
+    loaded = etl.load_lookup_files(spark, write_source(tmp_path), target, csv_folder=str(tmp_path))
     assert sorted(rows_of(loaded.where("line_id IS NOT NULL"))) == [
         ("airports", "NEW", "Newtown", "ST", 2),
         ("carriers", "N1", "New Air", None, 3),
     ]
+    assert stored(REJECTED_LINES, "line_no", "line_text") == [(2, "UA,Again")]
 
 
 def test_a_cascade_keeps_all_else_and_leaves_no_new_orphan(spark, awkward, target, stored):
