@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from typing import get_args, get_origin
 
@@ -16,6 +17,8 @@ FOLDER_HELP = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("flightmart").setLevel(logging.INFO)
     job, output = all_jobs()[options.pop("job")], options.pop("output")
     result = job(build_session(options.pop("master")), **options)
     if output:

@@ -7,6 +7,7 @@ Nothing is ever overwritten or removed.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
 from threading import Lock
@@ -21,6 +22,8 @@ from flightmart.session import concurrently
 from flightmart.sources.files import Folder
 from flightmart.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 Rows = Mapping[Table, DataFrame]
 
 
@@ -83,6 +86,8 @@ class Store:
                 kept = tables.get(table.name, []) if table in append else []
                 tables[table.name] = [*kept, load]
             self._commit({"tables": tables, "properties": {**self.properties, **properties}})
+            names = ", ".join(table.name for table in typed)
+            log.info("published version %d of %s: %s", self.version, self.root, names)
         return {table: self._read_loads(table, [load]) for table in typed}
 
     def initialize(self, rows: Rows) -> None:

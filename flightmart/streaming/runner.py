@@ -4,6 +4,7 @@ Spark may hand over a micro-batch again after a stop. The store therefore publis
 in the same step as its rows, and a batch whose number it already has is passed over.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from flightmart.sources.files import Folder
 from flightmart.sources.store import Rows, Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -39,6 +42,7 @@ def drain(
             changes = changes_for(batch)
             store.publish(changes.replace, changes.append, properties={done: batch_id})
         else:
+            log.info("passing over batch %d of %s, which is already published", batch_id, name)
             # Reading the batch to its end lets a stateful stream commit its state.
             batch.write.format("noop").mode("append").save()
 
