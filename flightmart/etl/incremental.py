@@ -12,6 +12,7 @@ from flightmart.model.star import (
     DIM_FLIGHT,
     FACT_BOOKING,
     FAILED_RULES,
+    FLIGHT_SCHEDULE,
     HANDLED_BOOKINGS,
     REJECTED_BOOKINGS,
     SCHEDULE_COLUMNS,
@@ -115,23 +116,33 @@ def restate_facts(spark: SparkSession, source: str, target: str | None = None) -
     inputs, store = Source(spark, source), Store(spark, target)
     if not store.has(FACT_BOOKING):
         publish_facts(inputs, store)
-    facts = store.read(FACT_BOOKING)
-    schedule, new = F.struct(*SCHEDULE_COLUMNS), F.col("new")
-
     has_times = F.col("departure_ts").isNotNull() & F.col("arrival_ts").isNotNull()
     latest = materialize(_latest_values(inputs, SCHEDULE_COLUMNS, has_times))
-    outdated = with_flight(facts, latest).where(schedule != new)
-    changes = materialize(apart(outdated, "flight_id").select("flight_id", "new").distinct())
-    if not changes.isEmpty():
-        current = F.coalesce(new, schedule)
-        restated = with_flight(facts, changes, "left").withColumns(
-            {name: current[name] for name in SCHEDULE_COLUMNS}
-        )
-        store.publish(replace={FACT_BOOKING: restated})
+    # Bookings streamed from now on take their flight's values from the stored schedule.
+    stored = {
+        table: store.read(table) for table in (FACT_BOOKING, FLIGHT_SCHEDULE) if store.has(table)
+    }
+    changes = {table: _differing(rows, latest) for table, rows in stored.items()}
+    outdated = [table for table in stored if not changes[table].isEmpty()]
+    if outdated:
+        store.publish({table: _restated(stored[table], changes[table]) for table in outdated})
 
     new_values = ("carrier_id", "departure_ts", "arrival_ts", "origin_id", "dest_id")
-    return build_facts(inputs.read(BOOKINGS), changes).select(
-        "booking_id", "flight_id", *(new[name].alias(name) for name in new_values)
+    return build_facts(inputs.read(BOOKINGS), changes[FACT_BOOKING]).select(
+        "booking_id", "flight_id", *(f"new.{name}" for name in new_values)
+    )
+
+
+def _differing(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """The flights of ``latest`` whose ``new`` schedule differs from that on some of ``rows``."""
+    outdated = with_flight(rows, latest).where(F.struct(*SCHEDULE_COLUMNS) != F.col("new"))
+    return materialize(apart(outdated, "flight_id").select("flight_id", "new").distinct())
+
+
+def _restated(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    current = F.coalesce("new", F.struct(*SCHEDULE_COLUMNS))
+    return with_flight(rows, changes, "left").withColumns(
+        {name: current[name] for name in SCHEDULE_COLUMNS}
     )
 
 

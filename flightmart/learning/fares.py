@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.times import timestamp
 from flightmart.learning.features import Features, log_steps
 from flightmart.model.source import BOOKINGS, FLIGHTS
-from flightmart.operators.rules import (
-    any_raised,
-    failed_checks,
-    oversized_values,
-    raised_names,
-)
+from flightmart.operators.rules import any_raised, failed_checks, oversized_values, raised_names
 from flightmart.plans.facts import build_facts
 from flightmart.plans.flights import with_flight
 from flightmart.sources.scratch import materialize

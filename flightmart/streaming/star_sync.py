@@ -25,7 +25,7 @@ from flightmart.model.star import (
     TIME_ROLES,
 )
 from flightmart.model.table import Table
-from flightmart.operators.joins import union_all
+from flightmart.operators.joins import union_all, without_keys_of
 from flightmart.plans.calendar import missing_minutes, on_whole_minutes, times_in, whole_calendar
 from flightmart.plans.facts import judge_new_bookings, split_judged
 from flightmart.plans.flights import with_flight
@@ -206,13 +206,17 @@ def _open(spark: SparkSession, source: str, target: str | None) -> tuple[Source,
 def _copy_inserts(
     inputs: Source, store: Store, files_per_batch: int | None, dimensions: Iterable[Table]
 ) -> None:
-    def copy(dimension: Table) -> None:
+    """Drain one stream per dimension, side by side. A key that is already stored keeps its row."""
+
+    def changes_for(dimension: Table, batch: DataFrame) -> Changes:
         tables = [dimension, FLIGHT_SCHEDULE] if dimension == DIM_FLIGHT else [dimension]
-        drain(
-            inputs.stream(COPIED_FROM[dimension], files_per_batch),
-            store,
-            dimension.name,
-            lambda batch: Changes(append=dict.fromkeys(tables, batch)),
+        key = dimension.key_column
+        return Changes(
+            append={table: without_keys_of(batch, store.read(table), key) for table in tables}
         )
 
+    def copy(dimension: Table) -> None:
+        inserts = inputs.stream(COPIED_FROM[dimension], files_per_batch)
+        drain(inserts, store, dimension.name, partial(changes_for, dimension))
+
     concurrently(inputs.spark, [partial(copy, dimension) for dimension in dimensions])

@@ -156,6 +156,20 @@ def test_inserts_continue_a_full_load(spark, tmp_path, target):
     assert quality.constraint_report(spark, target).where("n_violations > 0").isEmpty()
 
 
+def test_a_restated_flight_stays_restated_when_it_is_streamed_again(spark, tmp_path, target):
+    export = write_source(
+        tmp_path / "export",
+        flights=[flight(1)],
+        bookings=[booking(1)],
+        flight_feed=[message(1, flight(1, carrier_id="HA"))],
+    )
+    etl.load_warehouse(spark, export, target)
+    etl.restate_facts(spark, export, target)
+    inbox = add_files(tmp_path / "inbox", flights=[flight(1)], bookings=[booking(2)])
+    assert ("dim_flight", 1, None) in rows_of(streaming.sync_warehouse(spark, inbox, target))
+    assert rows_of(Store(spark, target).read(FACT_BOOKING), "carrier_id") == {("HA",): 2}
+
+
 def test_a_strict_stream_stops_at_a_booking_without_a_flight(spark, tmp_path, target):
     bookings = [booking(1), booking(2, flight_id=2)]
     source = write_source(tmp_path, flights=[flight(1)], bookings=bookings)
