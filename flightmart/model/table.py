@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 class CheckedRows(StrEnum):
@@ -98,4 +97,4 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the declared columns, order and types, bound by name."""
         self.require_columns(rows.columns)
-        return rows.select([F.col(field.name).cast(field.type) for field in self.fields])
+        return rows.selectExpr([f"CAST(`{field.name}` AS {field.type})" for field in self.fields])

@@ -11,6 +11,7 @@ from flightmart.quality.feeds import (
     missing_required_values,
     oversized_submissions,
 )
+from flightmart.quality.plausibility import implausible_flights
 from flightmart.quality.warehouse import (
     constraint_report,
     fact_key_violations,
@@ -25,6 +26,7 @@ __all__ = [
     "check_rule_violations",
     "constraint_report",
     "fact_key_violations",
+    "implausible_flights",
     "key_collisions",
     "missing_required_values",
     "oversized_submissions",

@@ -15,7 +15,6 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
 from flightmart.session import concurrently
@@ -117,8 +116,8 @@ class Store:
 
     def _read_loads(self, table: Table, loads: list[str]) -> DataFrame:
         if not loads:
-            nulls = [F.lit(None).cast(field.type).alias(field.name) for field in table.fields]
-            return self.spark.range(1).select(nulls).limit(0)
+            nulls = [f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields]
+            return self.spark.range(1).selectExpr(nulls).limit(0)
         return (
             self.spark.read.schema(f"{table.ddl}, load string")
             .option("basePath", f"{self.root}/{table.name}")
