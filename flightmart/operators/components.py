@@ -15,13 +15,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = materialize(_simplified(edges))
-    while not (merges and edges.isEmpty()):
+    while True:
         merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "_into"), end)
             edges = edges.withColumn(end, F.col("_into")).drop("_into")
         edges = materialize(_simplified(edges))
+        if edges.isEmpty():
+            break
 
     components = merges[0]
     for merge in merges[1:]:

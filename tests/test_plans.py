@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart import reports
+from flightmart import quality, reports
 from flightmart.operators.joins import group_apart, join_skewed, narrowed_to
 from flightmart.operators.ranking import first_per_key
 from flightmart.session import defaults
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
 # Thresholds at which a few thousand rows are treated like very large tables.
 AS_IF_LARGE = {
@@ -55,6 +55,13 @@ def test_hot_keys_join_by_broadcast_and_give_the_same_rows(large, how):
     assert_same_rows(joined, rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("job", [reports.refunds, quality.reconcile_bookings])
+def test_jobs_give_their_results_when_a_hot_flight_is_joined_apart(large, awkward, job):
+    result = job(large, awkward)
+    assert "Union" in plan_of(result)
+    assert_matches_sql(result, job, awkward)
+
+
 def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(large):
     rows = large.range(1000, numPartitions=4).withColumn("key", F.col("id") % 2)
     assert "1, Partial" in plan_of(first_per_key(rows, "key", ["id"]))
