@@ -4,17 +4,14 @@ A side is broadcast only if the size of its files allows it. Otherwise both side
 a hot key is either kept out of the shuffle or split by adaptive execution.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds this share of the probed rows, so at most 50 keys are.
-HOT_SHARE = 0.02
-PROBED_ROWS = 2000
+# A key is hot if it holds more than this share of all rows, so fewer than 100 keys are.
+HOT_SHARE = 0.01
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -23,22 +20,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key``, null included, that hold more than ``HOT_SHARE`` of all ``rows``.
+
+    Takes two scans of that column and shuffles no row: a frequent-items summary names every value
+    that can be hot, and an exact count tells which of them are.
+    """
+    (candidates,) = rows.select(key).freqItems([key], HOT_SHARE).first()
+    if not candidates:
+        return []
+    candidate = F.when(_is_one_of(key, candidates), F.struct(key))
+    counts = rows.groupBy(candidate).count().collect()
+    n_rows = sum(count for _, count in counts)
+    return [value[0] for value, count in counts if value and count > max(1, HOT_SHARE * n_rows)]
+
+
 def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left or semi join of stored ``rows`` to a ``table`` in which ``key`` is unique.
+    """An inner, left, semi or anti join of stored ``rows`` to a ``table`` with a unique ``key``.
 
     Rows with a hot key stay where they are and get their few matches by broadcast. Only the rest
-    are shuffled. The result is the same whichever keys are taken to be hot.
-
-    A key that is spread over all files shows in any of them, so a probe of fixed cost finds it. One
-    that lies in files of its own may escape the probe, and is left to adaptive execution.
+    are shuffled. The result is the same whichever keys are hot.
     """
-    if fits_broadcast(table) or fits_broadcast(rows):
-        return rows.join(table, key, how)
-    probe = Counter(value for (value,) in rows.select(key).take(PROBED_ROWS))
-    hot_keys = [value for value, count in probe.items() if count >= HOT_SHARE * PROBED_ROWS]
-    if not hot_keys:
+    if fits_broadcast(table) or fits_broadcast(rows) or not (hot := hot_keys(rows, key)):
         return rows.join(table, key, how)
-    is_hot = reduce(or_, (F.col(key).eqNullSafe(value) for value in hot_keys))
+    is_hot = _is_one_of(key, hot)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return rows.where(~is_hot).join(table, key, how).union(in_place)
 
@@ -92,3 +97,9 @@ def group_apart(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _is_one_of(column: str, values: Sequence) -> Column:
+    """Like ``isin``, but never null: a null matches a null among the values."""
+    known = [value for value in values if value is not None]
+    return F.when(F.col(column).isNull(), None in values).otherwise(F.col(column).isin(known))
