@@ -1,38 +1,71 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import join_skewed
 from flightmart.sources.scratch import materialize
+from flightmart.sources.shipping import ship_package
+
+EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The ``component`` of every ``node`` on the undirected edges ``(a, b)``, named after a member.
 
     In each pass every node merges into the neighbour with the lowest hash. That removes a fixed
     share of the nodes on average, so the passes grow with the logarithm of the longest chain and
-    each is cheaper than the last. No task ever holds all neighbours of a node.
+    each is cheaper than the last. No task ever holds all neighbours of a node. Once the passes have
+    left at most ``edges_per_task`` edges, one task merges that remainder. Nodes are bigints.
     """
     merges = []
     edges = materialize(_simplified(edges))
-    while True:
+    while not merges or edges.count() > edges_per_task:
         merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
-            edges = edges.join(merge.toDF(end, "_into"), end)
+            edges = join_skewed(edges, merge.toDF(end, "_into"), end)
             edges = edges.withColumn(end, F.col("_into")).drop("_into")
         edges = materialize(_simplified(edges))
-        if edges.isEmpty():
-            break
+    ship_package(edges.sparkSession)
+    components = materialize(
+        edges.coalesce(1).mapInArrow(_merge_remainder, "node bigint, component bigint")
+    )
 
-    components = merges[0]
-    for merge in merges[1:]:
-        components = components.join(merge.toDF("component", "_into"), "component", "left").select(
+    # From the last pass back to the first, so that only the final join sees every node.
+    for merge in reversed(merges):
+        later = components.toDF("component", "_into")
+        components = join_skewed(merge, later, "component", "left").select(
             "node", F.coalesce("_into", "component").alias("component")
         )
+        components = materialize(components)
     return components
 
 
+def merge_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes on the edges from ``a`` to ``b``, and for each the lowest node that it reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        unmerged = root[a] != root[b]
+        a, b = root[a[unmerged]], root[b[unmerged]]
+    return nodes, nodes[root]
+
+
+def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        a, b = (end.to_numpy() for end in pa.Table.from_batches(batches).columns)
+        yield pa.record_batch(list(merge_edges(a, b)), names=["node", "component"])
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return edges.where(F.col("a") != F.col("b")).select(ends).distinct()

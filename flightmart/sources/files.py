@@ -13,6 +13,11 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def address(self) -> str:
+        """The folder's full path, which names its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -27,12 +32,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content. Raises if the name is taken."""
         draft, final = self._path(f"{name}.{uuid4().hex}.draft"), self._path(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):

@@ -108,7 +108,7 @@ class Store:
 
     def _commit(self, manifest: dict[str, Any]) -> None:
         try:
-            self._manifests.create_text(_manifest_name(self.version + 1), json.dumps(manifest))
+            self._manifests.create(_manifest_name(self.version + 1), json.dumps(manifest).encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from error
         self._manifest = manifest
