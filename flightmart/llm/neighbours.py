@@ -18,10 +18,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import bounds_of, owners, ranges, to_lists
+from flightmart.llm.arrays import bounds_of, ranges, to_lists
 from flightmart.sources.scratch import materialize
 from flightmart.sources.shipping import ship_package
 
@@ -41,10 +41,16 @@ FOUND_DDL = "query_id long, vec_id long, score double"
 
 
 class Pivots:
-    """Unit vectors spread over a sample by farthest-first traversal, which skips its copies."""
+    """Unit vectors spread over a sample by farthest-first traversal, which skips its copies.
+
+    Indexed vectors are seen from the sample's ``centre``. That shifts all of a query's inner
+    products alike, and lets the pivots tell apart vectors that lie in one narrow cone.
+    """
 
     def __init__(self, sample: np.ndarray, n_pivots: int, prefix: int):
-        sample = _unit(sample)
+        different = np.unique(sample, axis=0)
+        self.centre = np.median(different, axis=0) if len(different) > 1 else 0.0
+        sample = _unit(sample[(sample != self.centre).any(axis=1)] - self.centre)
         chosen, closest = [], np.full(len(sample), -np.inf)
         while len(chosen) < min(n_pivots, len(sample)) and closest.min() < 1 - 1e-9:
             chosen.append(closest.argmin())
@@ -71,7 +77,7 @@ class Pivots:
         return self.prefix * (self.prefix + 1) - 2 * shared.astype(np.int64)
 
     def likely_cosine(self, footrule: np.ndarray) -> np.ndarray:
-        """The cosine at which vectors tend to have this footrule distance; it falls as that grows."""
+        """The cosine at which vectors tend to have this footrule distance; it never rises."""
         return self._cosine_at[footrule]
 
     def _calibrate(self, probes: np.ndarray) -> np.ndarray:
@@ -160,7 +166,8 @@ class PermutationIndex:
             visits = blocks.withColumn("shard", _each_below(self.n_shards))
             hosts = self.shards.withColumn("block", _each_below(n_blocks))
             search = partial(_search, self.pivots, k, first_round or 8 * k)
-            found = visits.join(hosts.hint("merge"), ["shard", "block"]).mapInArrow(search, FOUND_DDL)
+            meetings = visits.join(hosts.hint("merge"), ["shard", "block"])
+            found = meetings.mapInArrow(search, FOUND_DDL)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
         return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
@@ -220,7 +227,7 @@ def _n_groups(n_rows: int, dimension: int, rows_per_group: int) -> int:
     return max(ceil(n_rows / rows_per_group), ceil(n_rows * dimension / COMPONENTS_PER_GROUP))
 
 
-def _each_below(n: int):
+def _each_below(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
@@ -244,11 +251,12 @@ def _block(pivots: Broadcast, dimension: int, rows: pa.Table) -> tuple[np.ndarra
 
 
 def _shard(pivots: Broadcast, dimension: int, rows: pa.Table) -> tuple[np.ndarray, ...]:
-    ids, vectors, nearest = _block(pivots, dimension, rows)
+    vectors = _matrix(rows["embedding"], dimension)
+    nearest = pivots.value.nearest(vectors - pivots.value.centre)
     members, ranks = np.divmod(np.argsort(nearest, axis=None, kind="stable"), nearest.shape[1])
     sizes = np.bincount(nearest.ravel(), minlength=len(pivots.value.directions))
     postings = bounds_of(sizes).astype(np.int32), members.astype(np.int32), ranks.astype(np.int16)
-    return ids, vectors, *postings
+    return rows["vec_id"].to_numpy(), vectors, *postings
 
 
 def _search(
@@ -259,7 +267,7 @@ def _search(
         for position in range(len(batch)):
             row = {name: lists[name][position].values.to_numpy() for name in lists.column_names}
             vectors = row["vectors"].reshape(len(row["ids"]), -1)
-            norms = np.hypot.reduce(vectors, axis=1, initial=0.0)
+            norms = np.hypot.reduce(vectors - pivots.value.centre, axis=1, initial=0.0)
             shard = Shard(
                 row["ids"], vectors, norms, row["file_bounds"], row["members"], row["ranks"]
             )
@@ -279,7 +287,7 @@ def _matrix(embeddings: pa.ChunkedArray, dimension: int) -> np.ndarray:
     embeddings = embeddings.combine_chunks()
     lengths = embeddings.value_lengths().to_numpy()
     matrix = np.zeros((len(embeddings), dimension))
-    matrix[owners(bounds_of(lengths)), ranges(np.zeros_like(lengths), lengths)] = embeddings.flatten()
+    matrix[np.arange(dimension) < lengths[:, None]] = embeddings.flatten()
     return matrix
 
 
