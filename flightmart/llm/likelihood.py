@@ -49,9 +49,9 @@ class LikelihoodModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Score the whole ``text`` of every row, repeated rows and null ids included.
 
-        Returns ``doc_id``; ``n_tokens``, the words and the end; ``n_known``, those seen in training;
-        and the log10 probabilities ``base_score`` by words and ``score`` by subwords. A null or
-        empty text is just the end. Other columns are ignored.
+        Returns ``doc_id``; ``n_tokens``, the words and the end; ``n_known``, those seen in
+        training; and the log10 probabilities ``base_score`` by words and ``score`` by subwords. A
+        null or empty text is just the end. Other columns are ignored.
         """
         context = documents.sparkSession.sparkContext
         scored = map_text_rows(
@@ -90,10 +90,10 @@ def fit_likelihood(
 ) -> LikelihoodModel:
     """Count every word in the ``text`` of ``training``, and adapt the vocabulary's weights to them.
 
-    Each of the ``rounds`` is one step of expectation maximisation over the table of different words,
-    in which the vocabulary's own scores weigh as much as ``prior_uses`` observed pieces. With no
-    rounds, or no rows, they are used as they are. At most ``n_common_words`` are broadcast; the
-    scores do not depend on that number.
+    Each of the ``rounds`` is one step of expectation maximisation over the table of different
+    words, in which the vocabulary's own scores weigh as much as ``prior_uses`` observed pieces.
+    With no rounds, or no rows, they are used as they are. At most ``n_common_words`` are broadcast;
+    the scores do not depend on that number.
     """
     partial_counts = map_text_rows(
         training.select("text"), _count_words, "word string, n long", 4 * BATCH_BYTES
@@ -111,7 +111,7 @@ def fit_likelihood(
         F.min("n").alias("least"), F.count("*").alias("n_words"), F.sum("n").alias("n_tokens")
     )
     bands = sorted(bands.collect(), key=lambda band: -band.least)
-    n_fitting = np.searchsorted(np.cumsum([band.n_words for band in bands]), n_common_words, "right")
+    n_fitting = sum(np.cumsum([band.n_words for band in bands]) <= n_common_words)
     is_common = F.col("n") >= bands[n_fitting - 1].least if n_fitting else F.lit(False)
     common = word_counts.where(is_common & (F.octet_length("word") <= COMMON_WORD_BYTES))
     return LikelihoodModel(
@@ -156,13 +156,13 @@ def _with_log_probs(word_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame
 
 
 def _score_batches(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text its subword score, the word model's sums over its common words, and its rare words."""
+    """Per text: its subword score, the word model's sums over common words, and its rare words."""
     vocabulary, common = model.value
     for batch in batches:
         words = Words.of(pc.ascii_lower(batch["text"]))
         found = pc.index_in(words.distinct, common["word"])
         counts = common["n"].take(found).fill_null(0).to_numpy()
-        log_probs = np.array(common["log_prob"].take(found))
+        log_probs = common["log_prob"].take(found).to_numpy().copy()
         is_rare = counts == 0
         log_probs[is_rare] = vocabulary.word_log_probs(words.distinct.filter(is_rare))
         yield pa.record_batch(
