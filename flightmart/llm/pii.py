@@ -40,9 +40,10 @@ SPELT_DOMAIN = re.compile(r"(@|\Wat\W) ?[\w-]+(\.| ?\Wdot\W ?)\w", re.IGNORECASE
 OUTSIDE = "O"
 
 SPANS_DDL = "array<struct<kind string, start long, end long, by_pattern boolean>>"
-SPANS_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
+SPANS_TYPE = pa.list_(SPAN_TYPE)
 
 
 class Span(NamedTuple):
@@ -94,10 +95,10 @@ class PiiTagger:
     tags: list[str]
 
     def spans(self, text: Column | str) -> Column:
-        """All spans in the whole ``text``, with the fields of ``Span``, by start, end and kind.
+        """All spans in the whole ``text``, with the fields of ``Span``, by start, longest first.
 
-        Each pattern gives its leftmost matches that do not overlap and pass its check. The field adds
-        the spans that none of those covers. A null or empty text has none.
+        Each pattern gives its leftmost matches that do not overlap and pass its check. The field
+        adds the spans that none of those covers. A null or empty text has none.
         """
         return map_texts(text, lambda texts: pa.array(self.find(texts), SPANS_TYPE), SPANS_DDL)
 
@@ -122,11 +123,12 @@ class PiiTagger:
         for number in np.flatnonzero(may_match | (per_row(labels, words.bounds) > 0)):
             line, text = lines[number].as_py(), text_of_line[number]
             spans = list(_pattern_spans(line))
-            spans += self._added_spans(line, labels[slice(*words.bounds[number : number + 2])], spans)
+            first, last = words.bounds[number : number + 2]
+            spans += self._added_spans(line, labels[first:last], spans)
             shift = int(line_starts[number] - line_starts[line_bounds[text]])
             found[text] += [
                 span._replace(start=span.start + shift, end=span.end + shift)
-                for span in sorted(spans, key=lambda span: (span.start, span.end, span.kind))
+                for span in sorted(spans, key=lambda span: (span.start, -span.end, span.kind))
             ]
         return found
 
@@ -137,8 +139,10 @@ class PiiTagger:
         runs, previous = [], None
         for position in np.flatnonzero(labels):
             role, _, kind = self.tags[labels[position]].partition("-")
-            start = runs.pop()[1] if role == "I" and previous == (position - 1, kind) else None
-            runs.append((kind, places[position][0] if start is None else start, places[position][1]))
+            start, end = places[position]
+            if role == "I" and previous == (position - 1, kind):
+                _, start, _ = runs.pop()
+            runs.append((kind, start, end))
             previous = position, kind
         covered = np.zeros(len(line), bool)
         for span in known:
@@ -154,14 +158,16 @@ class PiiTagger:
     def _mask_batch(self, texts: pa.Array) -> pa.Array:
         """The masked texts; null for those that stay as they are, which need not travel back."""
         pairs = zip(texts, self.find(texts), strict=True)
-        return pa.array([_mask(t.as_py(), spans) if spans else None for t, spans in pairs], pa.string())
+        masked = [_mask(text.as_py(), spans) if spans else None for text, spans in pairs]
+        return pa.array(masked, pa.string())
 
 
 def fit_pii_tagger(examples: DataFrame, max_examples: int = 5000) -> PiiTagger:
     """Train on a small table of short ``text`` values with their ``spans`` (kind, start, end).
 
     At most ``max_examples`` rows are used, chosen by hash. A word takes the kind of a span that it
-    overlaps. Null texts and spans count as empty. Without examples, only the patterns find anything.
+    overlaps. Null texts and spans count as empty. Without examples, only the patterns find
+    anything.
     """
     examples = examples.select(whole_text("text").alias("text"), "spans")
     rows = examples.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
