@@ -1,7 +1,7 @@
 """From raw documents to training sequences, in five stages.
 
-Each stage takes a session, the documents that its predecessor kept and the folder of tables. All but
-the last return the documents' own columns. An empty table passes through every stage.
+Each stage takes a session, the documents that its predecessor kept and the folder of tables. All
+but the last return the documents' own columns. An empty table passes through every stage.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py SOURCE OUTPUT
 """

@@ -85,7 +85,7 @@ class Crf:
     def gradient(
         self, features: np.ndarray, types: np.ndarray, batch: Batch, labels: np.ndarray
     ) -> "Crf":
-        """The gradient of the negative log-likelihood of ``labels``, by forward and backward sums."""
+        """The gradient of the negative log-likelihood of ``labels``, by forward-backward."""
         features, truth, links = _with_edge(features), labels[batch.tokens], batch.links()
         scores = _emissions(features @ self.weights, batch, types)
         potentials = np.exp(scores - scores.max(axis=1, keepdims=True))

@@ -31,6 +31,8 @@ from flightmart.sources.scratch import materialize
 FILTER_BITS_PER_SEED = 128
 FILTER_PROBES = 6
 MAX_FILTER_BITS = 2**28
+# The filter that every seed passes.
+EVERYTHING = ~np.zeros(1, np.uint64)
 # Seeds are hashed and compared this many at a time, which keeps the work in the processor's cache.
 SEEDS_PER_STEP = 2**15
 
@@ -65,8 +67,8 @@ class Overlap(NamedTuple):
 class SpacedSeeds:
     """Two texts overlap where ``window`` aligned tokens differ in at most ``substitutions`` places.
 
-    A position beyond the end of either text counts as different. An item too short for that overlaps
-    where it occurs whole, provided that it is as long as the shortest mask.
+    A position beyond the end of either text counts as different. An item too short for that
+    overlaps where it occurs whole, provided that it is as long as the shortest mask.
     """
 
     window: int = 13
@@ -126,7 +128,7 @@ class SpacedSeeds:
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
 ) -> DataFrame:
-    """One row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``) that overlap.
+    """A row per document (``doc_id``, ``text``) and item (``item_id``, ``text``) that overlap.
 
     ``doc_start``, ``item_start`` and ``length`` give their longest overlap in tokens, from 0, with
     its ``substitutions``; the first wins a tie. ``item_coverage`` is the share of the item's tokens
@@ -164,7 +166,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
 
 
 def _seeded(texts: DataFrame, seeds: SpacedSeeds, seed_filter: Broadcast | None) -> DataFrame:
-    """Store the ``tokens`` and different ``seeds`` of each text with a seed that passes the filter."""
+    """Store the ``tokens`` and different ``seeds`` of each text that has a passing seed."""
     seeded = map_text_rows(
         texts.select(document_key().alias("key"), "text").select("key.*", "text"),
         partial(_seed_batches, seeds, seed_filter),
@@ -183,7 +185,7 @@ def _seed_batches(
         for first in range(0, len(tokens), SEEDS_PER_STEP):
             for mask in seeds.masks:
                 hashes = _seeds(tokens[first : first + SEEDS_PER_STEP + len(mask) - 1], mask)
-                kept = _passing(hashes, seed_filter.value) if seed_filter else np.arange(len(hashes))
+                kept = _passing(hashes, seed_filter.value if seed_filter else EVERYTHING)
                 text = np.searchsorted(bounds, first + kept, "right") - 1
                 in_one_text = first + kept + len(mask) <= bounds[text + 1]
                 found.append(np.stack([text, hashes[kept].view(np.int64)])[:, in_one_text])
@@ -201,7 +203,9 @@ def _seed_batches(
         )
 
 
-def _verify_pairs(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_pairs(
+    seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for pair in batch.to_pylist():

@@ -1,8 +1,8 @@
 """Restoring words disguised as ``1d10t``, ``i d i o t``, ``i.d.i.o.t`` or ``idiooot``.
 
 The disguise is taken for a noisy channel. Each written character has a few readings, each at a
-cost: itself, a letter that it resembles, or nothing. These form a lattice, and the Viterbi algorithm
-finds the path that is cheapest under the channel and a character language model together.
+cost: itself, a letter that it resembles, or nothing. These form a lattice, and the Viterbi
+algorithm finds the path that is cheapest under the channel and a character language model together.
 """
 
 from collections.abc import Iterator
@@ -116,7 +116,9 @@ class Deobfuscator:
             return context, 0.0
         if _is_in_word(reading):
             return context[1:] + reading, -log(self._probability(context + reading))
-        return WORD_START, 0.0 if context == WORD_START else -log(self._probability(context + BLANK))
+        if context == WORD_START:
+            return context, 0.0
+        return WORD_START, -log(self._probability(context + BLANK))
 
     def _count(self, ngram: str) -> float:
         return self._counts.item(NGRAMS.bucket(ngram)) if ngram else self._n_characters

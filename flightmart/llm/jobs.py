@@ -51,7 +51,7 @@ def in_fold(n_folds: int, fold: int) -> Column:
 def score_likelihood(
     spark: SparkSession, source: str, vocabulary_file: str | None = None
 ) -> DataFrame:
-    """Each document's log10 probability by subword lattice (``score``) and by words (``base_score``).
+    """Each document's log10 probability by subwords (``score``) and by words (``base_score``).
 
     ``train_tokens`` is the number of words and ends in the training texts.
     """
@@ -75,7 +75,9 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None) -> Packing:
     return pack_along_curve(documents, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_LENGTH)
 
 
-def pack_documents(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, source: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences.
 
     ``ids_crc32`` is the checksum of a piece's ids, written as little-endian 32-bit numbers.
@@ -114,7 +116,7 @@ def find_neighbours(spark: SparkSession, source: str, k: int = 20, every: int =
 
 
 def find_licenses(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's license ``labels``, and the ``spans`` that show them as label:start:end:edits.
+    """Each document's license ``labels``, and their ``spans`` as label:start:end:edits.
 
     The base columns describe only exact occurrences of the plain license names: their number, the
     words at which the first and the last one start, and their labels.
@@ -149,15 +151,16 @@ def identify_languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's probability of being toxic, and as ``predicted`` 1 if it is at least a half."""
+    """Each document's probability of being toxic; ``predicted`` is 1 if that is at least a half."""
     documents, held_out = read_table(spark, source, "documents"), in_fold(5, 0)
     model = fit_toxicity(documents, read_table(spark, source, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    score = model.score("text").alias("score")
+    scored = documents.select("doc_id", held_out.alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     documents = read_table(spark, source, "documents")
     groups = near_duplicate_groups(documents, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
@@ -169,7 +172,8 @@ def find_personal_data(spark: SparkSession, source: str) -> DataFrame:
     The counts and ``base_sha256``, a digest of the same listing, cover only the patterns' spans.
     """
     tagger = fit_pii_tagger(made_up_examples(spark))
-    found = read_table(spark, source, "documents").select("doc_id", tagger.spans("text").alias("all"))
+    documents = read_table(spark, source, "documents")
+    found = documents.select("doc_id", tagger.spans("text").alias("all"))
 
     def with_place_of_kind(span: Column) -> Column:
         place = F.array_position(F.array_append(F.lit(list(PATTERNS)), span["kind"]), span["kind"])
@@ -210,4 +214,5 @@ def _tokenizer_file(name: str) -> str:
 
 def _listed(structs: Column, *fields: str) -> Column:
     """The ``fields`` of each struct joined by colons, and the structs by commas."""
-    return F.array_join(F.transform(structs, lambda s: F.concat_ws(":", *map(s.getField, fields))), ",")
+    spelt = F.transform(structs, lambda struct: F.concat_ws(":", *map(struct.getField, fields)))
+    return F.array_join(spelt, ",")

@@ -55,7 +55,7 @@ class Decoder:
         if_positive, if_negative = np.logaddexp(0, -margins), np.logaddexp(0, margins)
         losses = if_positive @ (self.reliability * (self.codewords > 0)).T
         losses += if_negative @ (self.reliability * (self.codewords < 0)).T
-        # Two codewords differ in about half their bits, so twice the loss counts one bit's evidence.
+        # Codewords differ in about half their bits, so twice the loss is one bit's evidence.
         odds = np.exp(2 * (losses.min(axis=1, keepdims=True) - losses))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -133,8 +133,8 @@ def fit_language_identifier(
 def make_codewords(n_languages: int) -> np.ndarray:
     """A row of -1 and 1 per language, far from all other rows.
 
-    Few languages get every possible division as a bit. More get ten random even divisions per bit of
-    their number, from the draw whose closest codewords differ most.
+    Few languages get every possible division as a bit. More get ten random even divisions per bit
+    of their number, from the draw whose closest codewords differ most.
     """
     if n_languages <= MAX_EXHAUSTIVE_LANGUAGES:
         divisions = np.arange(1, 2 ** max(n_languages - 1, 0))
@@ -186,7 +186,8 @@ def _fit_decoder(
     is_positive = codewords[truth] > 0
     for bit, side in enumerate(is_positive.T):
         if side.any() and not side.all():
-            (slopes[bit],), intercepts[bit] = fit_logistic(ratios[:, [bit]], side, np.ones(len(side)))
+            evenly = np.ones(len(side))
+            (slopes[bit],), intercepts[bit] = fit_logistic(ratios[:, [bit]], side, evenly)
     right = np.ones(codewords.shape)
     np.add.at(right, truth, (ratios * slopes + intercepts > 0) == is_positive)
     return Decoder(languages, codewords, slopes, intercepts, right / right.sum(1, keepdims=True))

@@ -42,8 +42,8 @@ class PieceTrie:
 class Lattice:
     """One arc for every occurrence of a piece in some words.
 
-    Node ``i`` stands for "the word up to its byte ``i`` is covered", and the last node for the start
-    of any word. The recursions visit the n-th bytes of all words together.
+    Node ``i`` stands for "the word up to its byte ``i`` is covered", and the last node for the
+    start of any word. The recursions visit the n-th bytes of all words together.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
@@ -160,7 +160,7 @@ class Vocabulary:
         return uses
 
     def reweighted(self, uses: np.ndarray, prior_uses: float) -> "Vocabulary":
-        """The same pieces after seeing ``uses``, where the present weights count as ``prior_uses``."""
+        """The same pieces after seeing ``uses``; the present weights count as ``prior_uses``."""
         shares = uses + prior_uses * np.exp(self.log_probs)
         return replace(self, log_probs=np.log(shares / shares.sum()))
 

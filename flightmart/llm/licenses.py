@@ -175,9 +175,8 @@ class NoticeSearch:
             words = np.searchsorted(spaced_starts, ends, "right") - 1
             first, last = (spans[words, 0] + ends - spaced_starts[words]).tolist()
             similarity = 1 - edits / len(self._spelt[notice].strip())
-            matches.append(
-                Match(notice.label, notice.phrase, edits, similarity, int(words[0]), first, last + 1)
-            )
+            place = int(words[0]), first, last + 1
+            matches.append(Match(notice.label, notice.phrase, edits, similarity, *place))
         return sorted(matches, key=lambda match: (match.start, match.end, match.phrase))
 
 
@@ -187,7 +186,7 @@ def spaced_words(text: str) -> str:
 
 
 def find_notices(text: Column | str, notices: Sequence[Notice] = NOTICES) -> Column:
-    """A struct of the whole text's ``n_words`` and its ``matches``, with the fields of ``Match``."""
+    """A struct of the whole text's ``n_words`` and ``matches``, with the fields of ``Match``."""
     notices = tuple(notices)
     _search_for(notices)
     return map_texts(text, partial(_scan_batch, notices), SCAN_DDL)

@@ -36,9 +36,9 @@ NORMAL_SLOPE = 1.702
 class Packing:
     """Documents cut into ``pieces`` that fill sequences of ``sequence_length`` tokens.
 
-    A piece is the ``length`` ids from ``start`` on of the ``doc_tokens`` ids of document ``doc_id``,
-    which lies at ``curve_key``. It stands at ``offset`` in sequence ``sequence_id``. Its ``ids`` are
-    the bytes of an array of ``id_type``.
+    A piece is the ``length`` ids from ``start`` on of the ``doc_tokens`` ids of document
+    ``doc_id``, which lies at ``curve_key``. It stands at ``offset`` in sequence ``sequence_id``.
+    Its ``ids`` are the bytes of an array of ``id_type``.
     """
 
     pieces: DataFrame
@@ -146,9 +146,8 @@ def _tokenize(
 def _cut(placed: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
     """Cut documents, which begin at ``position`` in the stream, wherever a sequence ends."""
     first, after = F.col("position"), F.col("position") + F.col("doc_tokens")
-    touched = F.expr(
-        f"sequence(position div {sequence_length}, (position + doc_tokens - 1) div {sequence_length})"
-    )
+    sequence_of = partial(F.call_function, "div")
+    touched = F.sequence(*(sequence_of(end, F.lit(sequence_length)) for end in (first, after - 1)))
     sequence_start = F.col("sequence_id") * sequence_length
     piece_start = F.greatest(first, sequence_start)
     start = piece_start - first

@@ -39,7 +39,7 @@ LAYOUTS = {
         "% at % dot %",
         "%.% [at] %.%",
     ),
-    "ip": ("1##.1#.#.#", "1#.#.1##.##", "1##.1##.1##.1##", "????:????:????:????:????:????:????:????"),
+    "ip": ("1##.1#.#.#", "1#.#.1##.##", "1##.1##.1##.1##", ":".join(["????"] * 8)),
     "name": ("^% ^%", "^% ^%", "^% ^. ^%", "^% ^%-^%", "^%"),
     "phone": (
         "(###) ###-####",
@@ -58,7 +58,7 @@ INTRODUCTIONS = {
     "card": ("", "", "card", "Visa", "card number:"),
     "email": ("", "", "write to", "email:", "contact"),
     "ip": ("", "", "host", "IP", "from server"),
-    "name": ("Mr.", "Mrs.", "Ms", "Dr.", "Prof.", "Herr", "Dear", "my name is", "Name:", "Regards,"),
+    "name": ("Mr.", "Mrs.", "Ms", "Dr.", "Herr", "Dear", "my name is", "Name:", "Regards,"),
     "phone": ("", "", "call", "Tel.", "phone:", "or fax"),
     "ssn": ("", "", "SSN", "social security number"),
 }

@@ -68,12 +68,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each group of near duplicates: that with the smallest id.
 
-    A null id loses to any other. If the winning id and text occur in several rows, one of them stays.
+    A null id loses to any other. If the winning id and text occur in several rows, one of them
+    stays.
     """
     members = _members(documents, shingle_words, radius, tile_rows)
     rows = materialize(members.groupBy("group", "key").count())
     by_id = F.struct(F.col("key.doc_id").isNull(), "key")
-    winners = rows.groupBy("group").agg(F.min(by_id)["key"].alias("winner"), F.sum("count").alias("n"))
+    winner, n_rows = F.min(by_id)["key"].alias("winner"), F.sum("count").alias("n")
+    winners = rows.groupBy("group").agg(winner, n_rows)
     contested = join_skewed(rows, materialize(winners.where(F.col("n") > 1)), "group")
     is_winner, is_repeated = F.col("key") == F.col("winner"), F.col("count") > 1
     removed = materialize(contested.where(~is_winner | is_repeated).select("key", "winner"))
@@ -116,7 +118,7 @@ def close_fingerprints(
 
 
 def _members(documents: DataFrame, shingle_words: int, radius: int, tile_rows: int) -> DataFrame:
-    """Store each row's ``key`` and ``fingerprint``, and one fingerprint that names its ``group``."""
+    """Store each row's ``key`` and ``fingerprint``, and the one that names its ``group``."""
     prints = documents.select(
         document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
     )

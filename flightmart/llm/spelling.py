@@ -117,9 +117,8 @@ class NgramHashing:
 
         Each task sends one table per label, so neither the shuffle nor the result follows the text.
         """
-        partial = map_text_rows(
-            rows.select("label", "text"), self._count_partition, "label string, bucket int, n double"
-        )
+        schema = "label string, bucket int, n double"
+        partial = map_text_rows(rows.select("label", "text"), self._count_partition, schema)
         totals = partial.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
         counts = {}
         for label in pc.unique(totals["label"]).to_pylist():
@@ -134,7 +133,7 @@ class NgramHashing:
                 words = Words.of(batch["text"].filter(pc.equal(batch["label"], label)))
                 spelling = Spelling(pc.utf8_lower(words.distinct))
                 buckets, counted = self.buckets(spelling)
-                repeats = np.repeat(words.counts().astype(float), np.diff(spelling.bounds)) * counted
+                repeats = np.repeat(1.0 * words.counts(), np.diff(spelling.bounds)) * counted
                 for bucket in buckets:
                     np.add.at(counts[label], bucket, repeats)
         for label, table in counts.items():

@@ -23,7 +23,7 @@ BATCH_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch of texts: text ``i`` has ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
+    """The words of some texts: text ``i`` has ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
 
     distinct: pa.Array
     codes: np.ndarray
@@ -87,7 +87,7 @@ def map_text_rows(
     schema: str,
     n_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """``mapInArrow`` for rows with a ``text``, which ``compute`` gets whole and in small batches."""
+    """``mapInArrow`` for rows with a ``text``, which ``compute`` gets whole, in small batches."""
     ship_package(rows.sparkSession)
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

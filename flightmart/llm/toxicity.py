@@ -143,14 +143,16 @@ def _restored_examples(documents: DataFrame, chosen: DataFrame, model: Broadcast
         hashes = per_row(terms.hashes(), terms.bounds)[words.codes]
         follows = ranges(np.zeros(len(texts), np.int64), np.diff(words.bounds))
         shingles = (np.roll(hashes, 2) * GOLDEN + np.roll(hashes, 1)) * GOLDEN + hashes
-        lowest = per_row(np.where(follows >= 2, mix(shingles), ~np.uint64(0)), words.bounds, np.minimum)
+        shingles = np.where(follows >= 2, mix(shingles), ~np.uint64(0))
+        lowest = per_row(shingles, words.bounds, np.minimum)
         family = np.where(np.diff(words.bounds) > 2, lowest, per_row(hashes, words.bounds))
         return to_struct(text=words.joined(), family=family.view(np.int64))
 
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     restored = map_texts("text", restore, "struct<text string, family long>").alias("restored")
     sample = sample.select("label", restored).select("label", "restored.*")
-    return materialize(sample.groupBy("label", "family").agg(F.min("text").alias("text")).drop("family"))
+    one_each = sample.groupBy("label", "family").agg(F.min("text").alias("text"))
+    return materialize(one_each.drop("family"))
 
 
 def _fit_lexicons(examples: DataFrame, n_examples: dict) -> tuple[Lexicon, dict[int, Lexicon]]:
@@ -165,7 +167,8 @@ def _fit_lexicons(examples: DataFrame, n_examples: dict) -> tuple[Lexicon, dict[
         _evidence(clean, toxic - 1, n_examples).alias("1"),
     )
     table = weighted.where(F.greatest("all", "0", "1") > 0).toArrow().sort_by("feature")
-    full, *without = (Lexicon(table[0].to_numpy(), column.to_numpy()) for column in table.columns[1:])
+    features, *weights = (column.to_numpy() for column in table.columns)
+    full, *without = (Lexicon(features, column) for column in weights)
     return full, dict(enumerate(without))
 
 

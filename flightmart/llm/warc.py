@@ -56,7 +56,7 @@ RECORD_SCHEMA = pa.schema(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive in a folder: those of its manifest, or else all ``.warc.zst``."""
+    """The ``path`` of each archive in a folder: those of its manifest, else all ``.warc.zst``."""
     if Folder(spark, folder).exists(MANIFEST):
         return spark.read.parquet(f"{folder}/{MANIFEST}").select("path")
     files = spark.read.options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
@@ -64,13 +64,16 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(
-    archives: DataFrame, with_payloads: bool = True, strict: bool = False, max_record_bytes: int = 2**30
+    archives: DataFrame,
+    with_payloads: bool = True,
+    strict: bool = False,
+    max_record_bytes: int = 2**30,
 ) -> DataFrame:
     """One row per record of every archive named in ``path``, each read by one task.
 
     A row has the frame's ``path``, ``offset`` and ``length``, the ``record_type``, the ``headers``
-    under lower-case names, the ``payload`` unless it is not wanted, and ``payload_bytes``, which for
-    a revisit is the size of the payload that it repeats.
+    under lower-case names, the ``payload`` unless it is not wanted, and ``payload_bytes``, which
+    for a revisit is the size of the payload that it repeats.
 
     Bytes that are no valid record give a row with only their place and a ``problem``, or raise if
     ``strict``. An empty file has no rows. A repeated path is read once, and a null path not at all.
@@ -164,7 +167,7 @@ def _record(page: dict, date: str) -> bytes:
 
 
 def _target(page: dict) -> str:
-    return quote(page["url"], safe=URI_PUNCTUATION) if page["url"] else f"urn:page:{page['page_id']}"
+    return quote(page["url"] or f"urn:page:{page['page_id']}", safe=URI_PUNCTUATION)
 
 
 def _record_id(page: dict, content: str, date: str) -> str:

@@ -30,6 +30,7 @@ DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 BLANK_LINE = b"\r\n\r\n"
 HEADER_LINE = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)")
 DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
+LENGTH = re.compile(r"[0-9]{1,18}")
 HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})\b", re.IGNORECASE)
 
 
@@ -47,7 +48,7 @@ class Record:
 
     @property
     def full_payload_bytes(self) -> int | None:
-        """The payload's size. A revisit omits the payload and may state its size in the HTTP head."""
+        """The payload's size. A revisit omits the payload, but its HTTP head may state the size."""
         if self.headers["warc-type"] != "revisit":
             return len(self.payload)
         stated = HTTP_LENGTH.search(self.http_head)
@@ -148,7 +149,7 @@ def _parse_headers(head: bytes) -> dict[str, str]:
     required += ["warc-profile"] * (kind == "revisit")
     for name in required:
         _require(bool(headers.get(name)), f"missing header {name}")
-    _require(bool(re.fullmatch(r"[0-9]{1,18}", headers["content-length"])), "malformed content-length")
+    _require(bool(LENGTH.fullmatch(headers["content-length"])), "malformed content-length")
     _require(bool(DATE.fullmatch(headers["warc-date"])), "malformed warc-date")
     return headers
 

@@ -1,4 +1,4 @@
-"""What a word looks like, apart from its letters and digits: ``Dr.`` is ``Xx.``, ``555-01`` ``ddd-dd``."""
+"""What a word looks like: the shape of ``Dr.`` is ``Xx.``, and that of ``555-01`` ``ddd-dd``."""
 
 import re
 from dataclasses import dataclass
@@ -50,7 +50,8 @@ class ShapedWords:
         bare = pc.ascii_lower(pc.ascii_trim(words.distinct, punctuation))
         cue_words = pc.index_in(bare, pa.array(CUE_OF_WORD.keys(), bare.type))
         cues = [*CUE_OF_WORD.values(), ""]
-        pairs = shapes.indices.to_numpy() * len(cues) + cue_words.fill_null(len(cues) - 1).to_numpy()
+        cue_numbers = cue_words.fill_null(len(cues) - 1).to_numpy()
+        pairs = shapes.indices.to_numpy() * len(cues) + cue_numbers
         types = pa.array(pairs).dictionary_encode()
         names = shapes.dictionary.cast(pa.string()).to_pylist()
         features = [
