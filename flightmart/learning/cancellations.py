@@ -1,13 +1,13 @@
 """The chance that a flight is cancelled."""
 
-from math import tau
+from math import log, tau
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import timestamp
-from flightmart.learning.features import Features, log_steps
+from flightmart.learning.features import Features, LinearTerm, log_steps
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.plans.flights import with_booked_totals
 from flightmart.sources.scratch import materialize
@@ -40,11 +40,13 @@ def predict_cancellations(
             maxIter=20,
             tol=1e-4,
         )
-        risk = 1 / (1 + F.exp(-features.fit(regression, training)))
+        log_odds = features.fit(regression, training)
     else:
-        risk = F.lit((outcomes.get(1, 0) + 1) / (n_flights + 2))
-    upcoming = with_booked_totals(flights.where(~is_past), inputs.read(BOOKINGS))
-    return upcoming.select("flight_id", risk.alias("risk"), "booked_amount")
+        log_odds = LinearTerm(F.lit(log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1))))
+    upcoming = log_odds.added_to(flights.where(~is_past), "log_odds")
+    risk = (1 / (1 + F.exp(-F.col("log_odds")))).alias("risk")
+    booked = with_booked_totals(upcoming, inputs.read(BOOKINGS))
+    return booked.select("flight_id", risk, "booked_amount")
 
 
 def _flight_features() -> Features:

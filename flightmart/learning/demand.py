@@ -11,18 +11,20 @@ from flightmart.plans.flights import with_flight
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
-# The level follows the season and comes from recent weeks. The weekly rhythm is steady.
-LEVEL_WEEKS = 8
-RHYTHM_WEEKS = 52
-
 
 def forecast_demand(
-    spark: SparkSession, source: str, cutoff: str = "2015-12-01", horizon_days: int = 28
+    spark: SparkSession,
+    source: str,
+    cutoff: str = "2015-12-01",
+    horizon_days: int = 28,
+    level_weeks: int = 8,
+    rhythm_weeks: int = 52,
 ) -> DataFrame:
     """Each carrier's actual and ``forecast_pax`` on every day of the horizon from ``cutoff``.
 
-    The forecast is the carrier's level times a weekday factor learned from all carriers. The level
-    is the median of its recent days, empty ones included, with their weekday factor taken out.
+    The forecast is the carrier's level times a weekday factor. The factor is steady and is learned
+    from all carriers' last ``rhythm_weeks``. The level follows the season: it is the median day of
+    the last ``level_weeks``, empty days included, with their weekday factor taken out.
     """
     inputs = Source(spark, source)
     start = date.fromisoformat(cutoff)
@@ -37,7 +39,7 @@ def forecast_demand(
         .agg(F.sum("pax").alias("actual_pax"))
     )
     history = demand.where(day < start)
-    rhythm = _weekday_factor(history.where(day >= start - timedelta(weeks=RHYTHM_WEEKS)))
+    rhythm = _weekday_factor(history.where(day >= start - timedelta(weeks=rhythm_weeks)))
 
     def every_day(carriers: DataFrame, first: date, stop: date) -> DataFrame:
         days = F.explode(F.sequence(F.lit(first), F.lit(stop - timedelta(days=1))))
@@ -49,7 +51,7 @@ def forecast_demand(
 
     carriers = history.select("carrier_id").distinct()
     levels = (
-        every_day(carriers, start - timedelta(weeks=LEVEL_WEEKS), start)
+        every_day(carriers, start - timedelta(weeks=level_weeks), start)
         .groupBy("carrier_id")
         .agg(F.median(F.try_divide(pax, rhythm)).alias("level"))
     )

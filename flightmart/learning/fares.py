@@ -1,13 +1,13 @@
 """What a booking should cost, and which bookings look wrong."""
 
-from math import exp, log
+from math import log
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import timestamp
-from flightmart.learning.features import Features, log_steps
+from flightmart.learning.features import Features, LinearTerm, log_steps
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.operators.rules import any_raised, failed_checks, oversized_values, raised_names
 from flightmart.plans.facts import build_facts
@@ -28,8 +28,8 @@ def predict_amounts(spark: SparkSession, source: str, cutoff: str = "2015-10-01"
     inputs = Source(spark, source)
     bookings = with_flight(inputs.read(BOOKINGS), inputs.read(FLIGHTS)).where(_is_priced())
     is_past = F.col("booking_ts") < timestamp(cutoff)
-    predicted = fit_fares(bookings.where(is_past)).alias("predicted_amount")
-    return bookings.where(~is_past).select("booking_id", "amount", predicted)
+    priced = with_predicted_amount(bookings.where(~is_past), bookings.where(is_past))
+    return priced.select("booking_id", "amount", "predicted_amount")
 
 
 def score_anomalies(spark: SparkSession, source: str) -> DataFrame:
@@ -47,10 +47,8 @@ def score_anomalies(spark: SparkSession, source: str) -> DataFrame:
         "party_exceeds_seats": F.col("pax") > F.col("seats"),
         "booked_after_departure": F.col("booking_ts") > F.col("departure_ts"),
     }
-    predicted = fit_fares(facts.where(_is_priced())).alias("predicted_amount")
-    bookings = materialize(
-        facts.withColumns(oddities).select("booking_id", "amount", predicted, *oddities)
-    )
+    priced = with_predicted_amount(facts, facts.where(_is_priced())).withColumns(oddities)
+    bookings = materialize(priced.select("booking_id", "amount", "predicted_amount", *oddities))
     deviation = F.log1p("amount") - F.log1p("predicted_amount")
     usual = bookings.agg(
         F.percentile_approx(F.abs(deviation), 0.5, 1000).alias("deviation"),
@@ -76,8 +74,8 @@ def score_anomalies(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def fit_fares(bookings: DataFrame) -> Column:
-    """Learn from bookings joined to their flights what such a row should cost.
+def with_predicted_amount(bookings: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add what each booking should cost, as learned from ``examples``. Both carry their flights.
 
     The fare per passenger is a product of effects of cabin, carrier, lead time, party size and
     distance, fitted as a linear regression on its logarithm and kept within the fares seen.
@@ -94,15 +92,16 @@ def fit_fares(bookings: DataFrame) -> Column:
         numbers={"haul": haul},
     )
     log_fare = F.avg(F.log(F.col("amount") / F.col("pax"))).alias("label")
-    training = materialize(features.group(bookings).agg(log_fare, F.count("*").alias("n")))
+    training = materialize(features.group(examples).agg(log_fare, F.count("*").alias("n")))
     n_bookings, low, high = training.agg(F.sum("n"), F.min("label"), F.max("label")).first()
     if low == high:
-        return F.col("pax") * exp(low or 0.0)
-    regression = LinearRegression(
-        weightCol="n", regParam=PRIOR_BOOKINGS / n_bookings, standardization=False, solver="normal"
-    )
-    predicted = F.least(F.greatest(features.fit(regression, training), F.lit(low)), F.lit(high))
-    return F.col("pax") * F.exp(predicted)
+        term = LinearTerm(F.lit(low or 0.0))
+    else:
+        penalty = PRIOR_BOOKINGS / n_bookings
+        regression = LinearRegression(weightCol="n", regParam=penalty, standardization=False)
+        term = features.fit(regression, training)
+    fare = F.exp(F.least(F.greatest("log_fare", F.lit(low)), F.lit(high)))
+    return term.added_to(bookings, "log_fare").withColumn("predicted_amount", F.col("pax") * fare)
 
 
 def _is_priced() -> Column:

@@ -1,16 +1,35 @@
-"""Features for linear models that cope with nulls, unseen codes and any number of rows."""
+"""Features for linear models that cope with nulls and with any number of rows and codes."""
 
-import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, Predictor
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# Bounds a model's size. Rarer category values get no effect of their own, like unseen ones.
-MAX_EFFECTS = 4000
+from flightmart.operators.joins import join_skewed
+
+# The most entries that an MLlib vector can have.
+VECTOR_CAPACITY = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class LinearTerm:
+    """A fitted sum: ``base``, and for each category the effect that a table gives its token."""
+
+    base: Column
+    effects: Sequence[tuple[Column, DataFrame]] = ()
+
+    def added_to(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the sum as ``name``. A value that training never saw has no effect."""
+        rows = rows.withColumn(name, self.base)
+        for token, table in self.effects:
+            joined = join_skewed(rows.withColumn("_token", token), table, "_token", "left")
+            rows = joined.withColumn(name, F.col(name) + F.zeroifnull("_effect"))
+            rows = rows.drop(*table.columns)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -28,14 +47,11 @@ class Features:
         columns = {**self.categories, **self.numbers}
         return rows.groupBy(*(value.alias(name) for name, value in columns.items()), *further_keys)
 
-    def fit(self, estimator: Predictor, groups: DataFrame) -> Column:
-        """Fit a linear model to ``groups``, and return its linear term for ungrouped rows.
-
-        As a plain expression it is evaluated in generated code, with no vector built per row.
-        """
+    def fit(self, estimator: Predictor, groups: DataFrame) -> LinearTerm:
+        """Fit a linear model to ``groups``, in which every category value gets its own effect."""
         tokens = [_token(name, F.col(name)) for name in self.categories]
         stages = [
-            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=MAX_EFFECTS),
+            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=VECTOR_CAPACITY),
             VectorAssembler(inputCols=[*self.numbers, "indicators"], outputCol="features"),
             estimator,
         ]
@@ -45,11 +61,12 @@ class Features:
         weights = iter(model.coefficients.toArray().tolist())
         terms = [value * next(weights) for value in self.numbers.values()]
         effects = dict(zip(vectorizer.vocabulary, weights, strict=True))
+        tables = []
         for name, value in self.categories.items():
-            own = {token: effects[token] for token in effects if token.partition("=")[0] == name}
-            lookup = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
-            terms.append(F.zeroifnull(F.try_element_at(lookup, _token(name, value))))
-        return sum(terms, F.lit(model.intercept))
+            own = [token for token in effects if token.partition("=")[0] == name]
+            table = pa.table({"_token": own, "_effect": [effects[token] for token in own]})
+            tables.append((_token(name, value), groups.sparkSession.createDataFrame(table)))
+        return LinearTerm(sum(terms, F.lit(model.intercept)), tables)
 
 
 def log_steps(value: Column, steps_per_doubling: int) -> Column:

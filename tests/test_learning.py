@@ -6,8 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from flightmart import learning
+from flightmart.learning.features import Features
 from tests.compare import database, rows_of
 from tests.tables import at, booking, flight, read_rows, write_source
 
@@ -221,3 +224,10 @@ def test_awkward_scarce_and_empty_tables_give_sound_numbers(spark, awkward, empt
             assert 0 <= row.get("risk", 0) <= 1
             assert row.get("predicted_amount", 1) > 0
             assert row.get("forecast_pax", 0) >= 0
+
+
+def test_each_of_many_category_values_gets_its_own_effect(spark):
+    rows = spark.range(6000, numPartitions=2).withColumn("label", F.sin("id"))
+    term = Features({"id": F.col("id")}, {}).fit(LinearRegression(maxIter=10), rows)
+    errors = term.added_to(rows, "fitted").select(F.max(F.abs(F.col("fitted") - F.col("label"))))
+    assert errors.first()[0] < 1e-3
