@@ -9,7 +9,6 @@ from flightmart.functions.times import MICROSECOND, MINUTE, elapsed, timestamp
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.operators.joins import union_all
 from flightmart.operators.ordered import OrderedGroups, highest, total
-from flightmart.operators.windows import sliding_sum
 from flightmart.plans.calendar import CALENDAR_YEAR, year_of_minutes
 from flightmart.plans.flights import ROUTE, has_route, is_cancelled, with_booked_totals
 from flightmart.sources.scratch import materialize
@@ -88,37 +87,37 @@ def hub_connections(
     """Per airport and day: its arrivals, their onward connections and the arrivals without any.
 
     A connection leaves within the given minutes after an arrival and does not fly straight back.
-    Pairs of flights are never formed: a sliding sum over each airport's day counts the departures
-    in an arrival's window, and a second one those that lead back. Flights that move at the same
-    instant between the same airports are counted together first.
+    Pairs of flights are never formed: the departures in a window are those up to its end less those
+    before its start. Both are running counts, which spread a busy airport over many tasks.
     """
-    soonest, latest = timedelta(minutes=min_minutes), timedelta(minutes=max_minutes)
-    ts, arrivals, departures = F.col("ts"), F.col("arrivals"), F.col("departures")
     flights = Source(spark, source).read(FLIGHTS).where(~is_cancelled() & has_route())
-    movements = (
-        flights.select("dest_id", "origin_id", "arrival_ts", F.lit(True))
-        .union(flights.select("origin_id", "dest_id", "departure_ts", F.lit(False)))
-        .toDF("airport_id", "other_end", "ts", "lands")
-        .groupBy("airport_id", "other_end", "ts", "lands")
-        .agg(F.count_if("lands").alias("arrivals"), F.count_if(~F.col("lands")).alias("departures"))
-    )
-    # A departure belongs to every day on which an arrival could connect to it.
-    days = F.when(F.col("lands"), F.array(ts.cast("date"))).otherwise(
-        F.sequence((ts - latest).cast("date"), (ts - soonest).cast("date"))
-    )
-    airport_day = ["airport_id", "arrival_date"]
-    window = ("moment", soonest // MICROSECOND, latest // MICROSECOND)
+    movement = ["airport_id", "other_end", "ts"]
+    departures = flights.groupBy("origin_id", "dest_id", "departure_ts").count()
+    arrivals = flights.groupBy("dest_id", "origin_id", "arrival_ts").count()
+    # At one instant, a window's start (-1) comes before the departures (0) and its end (1) after.
+    ends = [
+        F.struct((F.col("ts") + timedelta(minutes=minutes)).alias("at"), F.lit(sign).alias("sign"))
+        for minutes, sign in ((min_minutes, -1), (max_minutes, 1))
+    ]
+    windows = arrivals.toDF(*movement, "arrivals").select("*", F.inline(F.array(ends)))
+    leaving = departures.toDF("airport_id", "other_end", "at", "leaving")
+    events = materialize(union_all([windows, leaving.withColumn("sign", F.lit(0))]))
+
+    def in_windows(by: list[str], weight: int) -> DataFrame:
+        timeline = OrderedGroups(events, by, ["at", "sign"])
+        counted = timeline.before(events, so_far=total(F.col("leaving"))).where("sign != 0")
+        return counted.select(*movement, "arrivals", F.expr(f"{weight} * sign * so_far AS onward"))
+
+    n_arrivals = F.col("arrivals")
     return (
-        movements.withColumn("arrival_date", F.explode(days))
-        .withColumn("moment", elapsed(timestamp(datetime.min), ts, MICROSECOND))
-        .withColumn("leaving", sliding_sum(departures, airport_day, *window))
-        .withColumn("leading_back", sliding_sum(departures, [*airport_day, "other_end"], *window))
-        .where("lands")
-        .withColumn("onward", F.col("leaving") - F.col("leading_back"))
-        .groupBy(airport_day)
+        in_windows(["airport_id"], 1)
+        .union(in_windows(["airport_id", "other_end"], -1))
+        .groupBy(*movement, "arrivals")
+        .agg(F.sum("onward").alias("onward"))
+        .groupBy("airport_id", F.col("ts").cast("date").alias("arrival_date"))
         .agg(
-            F.sum(arrivals).alias("n_arrivals"),
-            F.sum(arrivals * F.col("onward")).alias("n_connections"),
-            F.sum(F.when(F.col("onward") == 0, arrivals).otherwise(0)).alias("n_unconnected"),
+            F.sum(n_arrivals).alias("n_arrivals"),
+            F.sum(n_arrivals * F.col("onward")).alias("n_connections"),
+            F.sum(F.when(F.col("onward") == 0, n_arrivals).otherwise(0)).alias("n_unconnected"),
         )
     )

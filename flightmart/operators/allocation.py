@@ -7,31 +7,28 @@ their border. Blocks are served again while that figure changes; the first block
 and each pass settles at least one more, so the result is exactly the sequential one.
 """
 
-import sys
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import MICROSECOND, elapsed, timestamp
 from flightmart.operators.joins import group_apart, union_all
-from flightmart.operators.ordered import OrderedGroups, total
+from flightmart.operators.ordered import OrderedGroups, lowest, total
 from flightmart.sources.scratch import materialize
+from flightmart.sources.shipping import ship_package
 
 # A group of up to this many demands and supplies is served by one task in a few seconds.
 MAX_UNCUT_ROWS = 500_000
 
 _QUEUE = ["group", "block"]
-_EVENT = [*_QUEUE, "is_demand", "id", "time", "quantity"]
+_EVENT = [*_QUEUE, "is_demand", "id", "opens", "time", "quantity"]
 _PLACEMENT = [*_QUEUE, "demand_id", "supply_id", "supply_time", "quantity"]
 
-# Ship the task-side function with the job, so that executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def first_fit(
     demands: DataFrame,
@@ -47,6 +44,7 @@ def first_fit(
     quantity from the first supply of its group, by ``time`` and ``id``, that still has enough and
     lies after it by at most ``reach``.
     """
+    ship_package(demands.sparkSession)
     reach_us = reach // MICROSECOND
     time = F.col("time")
     events = materialize(
@@ -72,8 +70,9 @@ def first_fit(
     if groups.where("is_cut").isEmpty():
         placed = _serve(queues)
     else:
-        cut = materialize(_without_hopeless_demands(queues.where("is_cut")))
-        placed = _serve(queues.where(~F.col("is_cut"))).union(_settle(cut, reach_us))
+        cut = materialize(_without_idle_supplies(queues.where("is_cut")))
+        cut = materialize(_without_hopeless_demands(cut))
+        placed = _serve(queues.where(~F.col("is_cut"))).unionByName(_settle(cut, reach_us), True)
     return placed.select("demand_id", "supply_id")
 
 
@@ -82,6 +81,17 @@ def _block(time: Column, reach_us: int) -> Column:
     return F.call_function("div", time, F.lit(3 * reach_us))
 
 
+def _without_idle_supplies(queues: DataFrame) -> DataFrame:
+    """Leave out the supplies that no demand of their block can reach."""
+    next_demand = lowest(F.when(F.col("is_demand"), F.col("time")))
+    return (
+        OrderedGroups(queues, _QUEUE, ["opens", "is_demand", "id"])
+        .after(queues, next_demand=next_demand)
+        .where(F.col("is_demand") | (F.col("next_demand") < F.col("time")))
+        .select(queues.columns)
+    )
+
+
 def _without_hopeless_demands(queues: DataFrame) -> DataFrame:
     """Leave out demands that provably get nothing, so that a crowd at one instant fits a task.
 
@@ -100,22 +110,33 @@ def _without_hopeless_demands(queues: DataFrame) -> DataFrame:
 
 
 def _settle(queues: DataFrame, reach_us: int) -> DataFrame:
-    """Serve blocks until each has started from what its predecessor really left."""
-    placed = materialize(_serve(queues))
-    assumed = _used_across_borders(placed, reach_us).limit(0)
-    while True:
-        used = materialize(_used_across_borders(placed, reach_us))
-        differences = used.exceptAll(assumed).union(assumed.exceptAll(used))
-        stale = materialize(differences.select(_QUEUE).distinct())
-        if stale.isEmpty():
-            return placed
+    """Serve blocks until each has started from what its predecessor really left.
+
+    A pass stores only the placements of the blocks that it serves again.
+    """
+    passes = [materialize(_serve(queues).withColumn("pass", F.lit(0)))]
+    used = materialize(_used_across_borders(passes[0], reach_us))
+    stale = materialize(used.select(_QUEUE).distinct())
+    served_again = []
+    while not stale.isEmpty():
         corrected = (
             queues.join(stale, _QUEUE, "left_semi")
             .join(used.withColumn("is_demand", F.lit(False)), [*_QUEUE, "is_demand", "id"], "left")
             .withColumn("quantity", F.col("quantity") - F.zeroifnull("used"))
         )
-        kept = placed.join(stale, _QUEUE, "left_anti")
-        placed, assumed = materialize(kept.unionByName(_serve(corrected))), used
+        served_again.append(stale.withColumn("pass", F.lit(len(passes))))
+        passes.append(materialize(_serve(corrected).withColumn("pass", F.lit(len(passes)))))
+        successors = stale.withColumn("block", F.col("block") + 1)
+        assumed = used.join(successors, _QUEUE, "left_semi")
+        actual = _used_across_borders(passes[-1], reach_us)
+        differences = actual.exceptAll(assumed).union(assumed.exceptAll(actual))
+        stale = materialize(differences.select(_QUEUE).distinct())
+        used = materialize(used.join(successors, _QUEUE, "left_anti").union(actual))
+    if not served_again:
+        return passes[0]
+    last = union_all(served_again).groupBy(_QUEUE).agg(F.max("pass").alias("last_pass"))
+    placed = union_all(passes).join(last, _QUEUE, "left")
+    return placed.where(F.col("pass") == F.zeroifnull("last_pass"))
 
 
 def _used_across_borders(placed: DataFrame, reach_us: int) -> DataFrame:
@@ -136,31 +157,54 @@ def _serve(queues: DataFrame) -> DataFrame:
     )
 
 
-def _serve_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Serve the queues of one task.
+class OpenSupplies:
+    """The supplies of one queue that a demand could still use, in order of their time.
 
     A supply that is too early or too small for one demand is so for all later ones of that
     quantity, so each quantity resumes its search where it last stopped.
     """
+
+    def __init__(self):
+        self._supplies, self._resume_at, self._n_after_eviction = [], {}, 0
+
+    def __len__(self) -> int:
+        return len(self._supplies)
+
+    def add(self, key: int, time: int, quantity: int, now: int) -> None:
+        """Open a supply. Whenever their number has doubled, those past or used up are evicted."""
+        if len(self._supplies) > 2 * self._n_after_eviction:
+            kept = [at for at, (t, _, left) in enumerate(self._supplies) if t > now and left > 0]
+            self._supplies = [self._supplies[at] for at in kept]
+            self._resume_at = {q: bisect_left(kept, at) for q, at in self._resume_at.items()}
+            self._n_after_eviction = len(kept)
+        self._supplies.append([time, key, quantity])
+
+    def take(self, time: int, quantity: int) -> tuple[int, int] | None:
+        """Take ``quantity`` from the first supply after ``time`` that has it; its key and time."""
+        supplies = self._supplies
+        at = bisect_right(supplies, time, self._resume_at.get(quantity, 0), key=itemgetter(0))
+        while at < len(supplies) and supplies[at][2] < quantity:
+            at += 1
+        self._resume_at[quantity] = at
+        if at == len(supplies):
+            return None
+        supplies[at][2] -= quantity
+        return supplies[at][1], supplies[at][0]
+
+
+def _serve_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Serve the queues of one task."""
     queue = None
     for batch in batches:
         placements = []
         columns = (column.to_pylist() for column in batch.columns)
-        for group, block, is_demand, key, time, quantity in zip(*columns, strict=True):
+        for group, block, is_demand, key, opens, time, quantity in zip(*columns, strict=True):
             if (group, block) != queue:
-                queue, keys, times, left, resume_at = (group, block), [], [], [], {}
+                queue, supplies = (group, block), OpenSupplies()
             if not is_demand:
-                keys.append(key)
-                times.append(time)
-                left.append(quantity)
-                continue
-            at = bisect_right(times, time, lo=resume_at.get(quantity, 0))
-            while at < len(left) and left[at] < quantity:
-                at += 1
-            resume_at[quantity] = at
-            if at < len(left):
-                left[at] -= quantity
-                placements.append((group, block, key, keys[at], times[at], quantity))
+                supplies.add(key, time, quantity, now=opens)
+            elif supply := supplies.take(time, quantity):
+                placements.append((group, block, key, *supply, quantity))
         if placements:
             arrays = [pa.array(values, pa.int64()) for values in zip(*placements, strict=True)]
             yield pa.record_batch(arrays, names=_PLACEMENT)

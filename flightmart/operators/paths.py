@@ -1,25 +1,40 @@
-"""Best paths between all pairs of nodes, found one hop per pass.
+"""Best paths between all pairs of nodes.
 
-A pass extends only the paths that the one before it improved, and keeps one row per pair of nodes,
-so no path is ever enumerated. The passes end when nothing improves.
+A step extends only the paths that the one before it improved, and keeps one value per pair of
+nodes, so no path is ever enumerated. The steps end when nothing improves.
+
+Spark first reduces the edges to those that can matter. If a graph's then number at most
+``edges_per_task``, its sources are dealt over the tasks, and each searches from its own. Larger
+graphs take one join per step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
+from functools import partial
+from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flightmart.functions.times import MINUTE, elapsed, timestamp
+from flightmart.functions.times import MICROSECOND, MINUTE, elapsed, timestamp
 from flightmart.operators.joins import union_all
 from flightmart.sources.scratch import materialize
+from flightmart.sources.shipping import ship_package
+
+EDGES_PER_TASK = 1_000_000
+UNREACHED = np.iinfo(np.int64).max
 
 # Time slots start this narrow and double in width every few slots.
 FIRST_SLOT = 30 * MINUTE
 SLOTS_PER_DOUBLING = 3
 
 
-def fewest_hops(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def fewest_hops(
+    edges: DataFrame, by: Sequence[str], edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Per graph of ``by``, the fewest ``hops`` from ``src`` to every other reachable ``dst``.
 
     ``length`` is the smallest sum of the edges' ``length`` among the paths with that many hops.
@@ -31,6 +46,10 @@ def fewest_hops(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         return paths.where(F.col("src") != F.col("dst")).groupBy(pair).agg(length)
 
     frontier = materialize(shortest(edges))
+    if frontier.groupBy(*by).count().where(F.col("count") > edges_per_task).isEmpty():
+        schema = frontier.select(*pair, F.lit(1).alias("hops"), "length").schema
+        return _from_each_source(frontier, by, _search_hops, schema)
+
     onward = frontier.toDF(*by, "via", "dst", "onward_length")
     levels = [frontier]
     while not frontier.isEmpty():
@@ -47,41 +66,121 @@ def fewest_hops(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def earliest_journeys(trips: DataFrame, start: str, min_transfer: timedelta) -> DataFrame:
+def earliest_journeys(
+    trips: DataFrame, start: str, min_transfer: timedelta, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """The earliest ``arrives`` from ``src`` at every other reachable ``dst``, from ``start`` on.
 
     ``trips`` has ``src``, ``dst``, ``departs`` and a later ``arrives``. ``direct`` is the earliest
     arrival by a single trip, if there is one.
     """
-    pair, arrives = ["src", "dst"], F.col("arrives")
-    timetable = _timetable(trips.where(F.col("departs") >= timestamp(start)), start)
-    best = materialize(
-        timetable.where(F.col("slot") == 0)
-        .groupBy(F.col("via").alias("src"), "dst")
-        .agg(F.min("offered").alias("arrives"))
-        .withColumns({"direct": arrives, "improved": F.lit(True)})
+    trips = materialize(
+        trips.where((F.col("departs") >= timestamp(start)) & (F.col("src") != F.col("dst")))
+        .groupBy("src", "dst", "departs")
+        .agg(F.min("arrives").alias("arrives"))
+        .withColumn("slot", _slot(F.col("departs"), start))
+        .sortWithinPartitions("slot")
     )
+    if trips.count() > edges_per_task:
+        return _journeys_by_joins(trips, start, min_transfer)
+    origin = timestamp(start)
+    ticks = {name: elapsed(origin, F.col(name), MICROSECOND) for name in ("departs", "arrives")}
+    trips = trips.withColumns(ticks).drop("slot")
+    schema = trips.select("src", "dst", "arrives", F.col("arrives").alias("direct")).schema
+    search = partial(_search_trips, min_transfer // MICROSECOND)
+    found = _from_each_source(trips, [], search, schema)
+    return found.withColumns(
+        {
+            name: origin + F.nullif(name, F.lit(UNREACHED)) * F.lit(MICROSECOND)
+            for name in ("arrives", "direct")
+        }
+    )
+
+
+def _from_each_source(
+    edges: DataFrame, by: Sequence[str], search: Callable[..., Iterator[dict]], schema: StructType
+) -> DataFrame:
+    """Give each task a whole graph, its nodes numbered, and a share of them to ``search`` from."""
+    ship_package(edges.sparkSession)
+    n_shares = edges.sparkSession.sparkContext.defaultParallelism
+
+    def search_share(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(np.concatenate([graph["src"], graph["dst"]]), sort=True)
+        graph["src"], graph["dst"] = np.split(ends, 2)
+        found = list(search(graph, len(nodes), np.unique(graph["src"])[key[-1] :: n_shares]))
+        if not found:
+            return pd.DataFrame()
+        paths = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+        named = {end: nodes[paths[end]] for end in ("src", "dst")}
+        return pd.DataFrame(paths | named | dict(zip(by, key, strict=False)))
+
+    shared = edges.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    dealt = shared.repartition(2 * n_shares, *by, "share")
+    return dealt.groupBy(*by, "share").applyInPandas(search_share, schema)
+
+
+def _search_hops(graph: pd.DataFrame, n_nodes: int, sources: np.ndarray) -> Iterator[dict]:
+    """Breadth-first search from each source, level by level."""
+    src, dst, edge_length = (graph[name].to_numpy() for name in ("src", "dst", "length"))
+    for source in sources:
+        length = np.where(np.arange(n_nodes) == source, 0, UNREACHED)
+        for hops in count(1):
+            is_reached = length != UNREACHED
+            outward = np.flatnonzero(is_reached[src] & ~is_reached[dst])
+            if not len(outward):
+                break
+            np.minimum.at(length, dst[outward], length[src[outward]] + edge_length[outward])
+            level = np.unique(dst[outward])
+            constants = {"src": np.full(len(level), source), "hops": np.full(len(level), hops)}
+            yield constants | {"dst": level, "length": length[level]}
+
+
+def _search_trips(
+    transfer: int, trips: pd.DataFrame, n_nodes: int, sources: np.ndarray
+) -> Iterator[dict]:
+    """From each source, take the best trip on every link out of an improved node until none is."""
+    trips = trips.sort_values(["src", "dst", "departs"])
+    by_link = trips.groupby(["src", "dst"])
+    link, stops = by_link.ngroup().to_numpy(), np.cumsum(by_link.size().to_numpy())
+    src, dst = (trips[end].to_numpy()[stops - 1] for end in ("src", "dst"))
+    best_from_here = trips["arrives"][::-1].groupby(link[::-1]).cummin().to_numpy()[::-1]
+    moments, moment = np.unique(trips["departs"], return_inverse=True)
+    timetable = link * len(moments) + moment
+    for source in sources:
+        arrives, direct = np.full(n_nodes, UNREACHED), None
+        arrives[source], improved = -transfer, np.arange(n_nodes) == source
+        while improved.any():
+            links = np.flatnonzero(improved[src])
+            ready = np.searchsorted(moments, arrives[src[links]] + transfer)
+            trip = np.searchsorted(timetable, links * len(moments) + ready)
+            exists, before = (trip < stops[links]) & (dst[links] != source), arrives.copy()
+            np.minimum.at(arrives, dst[links[exists]], best_from_here[trip[exists]])
+            improved = arrives < before
+            direct = arrives.copy() if direct is None else direct
+        arrives[source] = UNREACHED
+        reached = np.flatnonzero(arrives != UNREACHED)
+        pairs = {"src": np.full(len(reached), source), "dst": reached}
+        yield pairs | {"arrives": arrives[reached], "direct": direct[reached]}
+
+
+def _journeys_by_joins(trips: DataFrame, start: str, min_transfer: timedelta) -> DataFrame:
+    """Each step stores only the pairs whose arrival it improved."""
+    pair, arrives = ["src", "dst"], F.col("arrives")
+    timetable = _timetable(trips.withColumnsRenamed({"src": "via", "arrives": "offered"}))
+    steps = [materialize(trips.groupBy(pair).agg(F.min(arrives).alias("arrives")))]
     ready = arrives + min_transfer
     transfer = [F.col("dst").alias("via"), ready.alias("ready"), _slot(ready, start).alias("slot")]
     can_board = F.col("departs").isNull() | (F.col("departs") >= F.col("ready"))
-    while True:
-        waiting = best.where("improved").select("src", *transfer)
-        (slots,) = waiting.agg(F.collect_set("slot")).first()
-        if not slots:
-            return best.drop("improved")
-        offers = waiting.join(timetable.where(F.col("slot").isin(slots)), ["via", "slot"]).where(
-            can_board & (F.col("src") != F.col("dst"))
-        )
-        earliest = F.least(F.min(arrives), F.min("offered"))
-        best = materialize(
-            union_all([best.drop("improved"), offers.select(*pair, "offered")])
-            .groupBy(pair)
-            .agg(
-                earliest.alias("arrives"),
-                F.min("direct").alias("direct"),
-                (~earliest.eqNullSafe(F.min(arrives))).alias("improved"),
-            )
-        )
+    while slots := steps[-1].agg(F.collect_set(_slot(ready, start))).first()[0]:
+        waiting = steps[-1].select("src", *transfer)
+        offers = waiting.join(timetable.where(F.col("slot").isin(slots)), ["via", "slot"])
+        offers = offers.where(can_board & (F.col("src") != F.col("dst"))).select(*pair, "offered")
+        compared = union_all([*steps, offers]).groupBy(pair)
+        compared = compared.agg(F.min("offered").alias("offered"), F.min(arrives).alias("known"))
+        is_better = F.col("known").isNull() | (F.col("offered") < F.col("known"))
+        steps.append(materialize(compared.where(is_better).drop("known").toDF(*pair, "arrives")))
+    found = union_all([steps[0].withColumn("direct", arrives), *steps[1:]])
+    return found.groupBy(pair).agg(F.min(arrives).alias("arrives"), F.min("direct").alias("direct"))
 
 
 def _slot(ts: Column, start: str) -> Column:
@@ -93,21 +192,13 @@ def _slot(ts: Column, start: str) -> Column:
     return F.floor(F.log2(1 + elapsed(timestamp(start), ts, FIRST_SLOT)) * SLOTS_PER_DOUBLING)
 
 
-def _timetable(trips: DataFrame, start: str) -> DataFrame:
+def _timetable(in_slot: DataFrame) -> DataFrame:
     """What someone who is ready at ``via`` during a ``slot`` is ``offered``.
 
     That is each trip of the slot itself and, with a null ``departs``, the best of all later slots.
     Rows are stored by slot, so a pass skips the slots in which nobody waits.
     """
     link, offered = ["via", "dst"], F.min("offered").alias("offered")
-    in_slot = materialize(
-        trips.where(F.col("src") != F.col("dst"))
-        .withColumnsRenamed({"src": "via", "arrives": "offered"})
-        .groupBy(*link, "departs")
-        .agg(offered)
-        .withColumn("slot", _slot(F.col("departs"), start))
-        .sortWithinPartitions("slot")
-    )
     backwards = Window.partitionBy(link).orderBy(F.desc("slot"))
     in_later_slots = materialize(
         in_slot.groupBy(*link, "slot")

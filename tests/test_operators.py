@@ -10,12 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flightmart.operators import ordered
-from flightmart.operators.allocation import first_fit
+from flightmart.operators.allocation import OpenSupplies, first_fit
 from flightmart.operators.components import connected_components
 from flightmart.operators.dependencies import varies
 from flightmart.operators.keys import assign_keys
 from flightmart.operators.ordered import OrderedGroups, highest, lowest, total
 from flightmart.operators.pagerank import pagerank
+from flightmart.operators.paths import earliest_journeys, fewest_hops
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import at
@@ -75,10 +76,11 @@ def test_null_is_a_value_that_can_vary(spark):
     }
 
 
-def test_components_of_a_long_chain_a_large_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 10_000])
+def test_components_of_a_long_chain_a_large_star_and_a_loop(spark, edges_per_task):
     chain, star = range(300), range(1000, 3000)
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), (-1, -2), (-2, -1), (7, 7)]
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task)
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(row[1] for row in members.collect()) == [[-2, -1], list(chain), list(star)]
 
@@ -117,3 +119,25 @@ def test_allocation_is_sequential_even_when_a_scarce_group_is_cut_into_blocks(sp
     placed = dict(first_fit(*frames, ["lane"], reach, max_uncut_rows=200).collect())
     assert placed == brute_force.first_fit(demands, supplies, reach)
     assert 0 < len(placed) < len(demands)
+
+
+def test_supplies_that_are_past_or_used_up_leave_the_task():
+    supplies = OpenSupplies()
+    for now in range(10_000):
+        supplies.add(key=now, time=now + 10, quantity=5, now=now)
+        assert supplies.take(now, 5 - now % 2) == (now, now + 10)
+    assert len(supplies) < 20
+
+
+def test_paths_are_the_same_by_joins_as_by_searches(spark):
+    rng, rows = random.Random(7), []
+    for _ in range(60):
+        departs = at("2015-02-01") + timedelta(minutes=15 * rng.randrange(-5, 60))
+        ends = {"graph": rng.randrange(2), "src": rng.randrange(7), "dst": rng.randrange(8)}
+        times = {"departs": departs, "arrives": departs + timedelta(minutes=rng.choice([15, 300]))}
+        rows.append(ends | times | {"length": rng.randint(-1, 9)})
+    schema = "graph int, src int, dst int, departs timestamp_ntz, arrives timestamp_ntz, length int"
+    edges = spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+    assert_same_rows(fewest_hops(edges, ["graph"], 0), fewest_hops(edges, ["graph"]))
+    journey = edges, "2015-02-01", timedelta(minutes=45)
+    assert_same_rows(earliest_journeys(*journey, edges_per_task=0), earliest_journeys(*journey))
