@@ -5,19 +5,26 @@ whole or not at all. Without a target it is a trial run into the cluster's scrat
 that changes a table first loads it from the source if the target does not have it yet.
 """
 
+from flightmart.etl.admissions import admit_submissions
 from flightmart.etl.calendar import build_calendar, extend_calendar
+from flightmart.etl.compaction import compact_facts
 from flightmart.etl.csv_files import load_flight_files, load_lookup_files
 from flightmart.etl.deletes import delete_requested, preview_deletes
 from flightmart.etl.export import export_wide_table
 from flightmart.etl.full_load import load_facts, load_if_clean, load_warehouse
+from flightmart.etl.history import build_flight_history
 from flightmart.etl.incremental import append_bookings, merge_flight_changes, restate_facts
+from flightmart.etl.refresh import refresh_warehouse
 from flightmart.etl.source_tables import seed_lookups, store_source_tables
 from flightmart.etl.submissions import assign_booking_ids, normalize_flight_codes, take_in_flights
 
 __all__ = [
+    "admit_submissions",
     "append_bookings",
     "assign_booking_ids",
     "build_calendar",
+    "build_flight_history",
+    "compact_facts",
     "delete_requested",
     "export_wide_table",
     "extend_calendar",
@@ -29,6 +36,7 @@ __all__ = [
     "merge_flight_changes",
     "normalize_flight_codes",
     "preview_deletes",
+    "refresh_warehouse",
     "restate_facts",
     "seed_lookups",
     "store_source_tables",

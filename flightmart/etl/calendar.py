@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.functions.times import WEEKEND_DAYS
 from flightmart.model.source import BOOKINGS, CALENDAR_EXTRAS, FLIGHTS
-from flightmart.model.star import DIM_TIME
+from flightmart.model.star import CALENDAR_PARTS, DIM_TIME
+from flightmart.operators.joins import union_all
 from flightmart.plans.calendar import (
     CALENDAR_YEAR,
     missing_minutes,
@@ -17,6 +18,9 @@ from flightmart.plans.calendar import (
 from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 
+# Among the calendar's parts, the rows that earlier writers left behind. The others are years.
+INHERITED = "inherited"
+
 
 def build_calendar(
     spark: SparkSession,
@@ -25,14 +29,21 @@ def build_calendar(
     year: int = CALENDAR_YEAR,
     weekend_days: Sequence[int] = WEEKEND_DAYS,
 ) -> DataFrame:
-    """Publish a calendar of every minute of ``year`` and the inherited rows, and return it.
+    """Add every minute of ``year`` and the inherited rows to the calendar, and return all of it.
+
+    Nothing is removed, and neither a year nor the inherited rows are added a second time.
 
     The calendar's key is not enforced, so inherited rows stay as they are even if they repeat a
     generated minute or contradict it. The ``quality`` jobs find such rows.
     """
-    inherited = Source(spark, source).read(CALENDAR_EXTRAS)
-    calendar = year_of_minutes(spark, year, weekend_days).unionByName(inherited)
-    return Store(spark, target).publish(replace={DIM_TIME: calendar})[DIM_TIME]
+    inputs, store = Source(spark, source), Store(spark, target)
+    minutes = year_of_minutes(spark, year, weekend_days)
+    parts = {year: minutes, INHERITED: inputs.read(CALENDAR_EXTRAS)}
+    filled = store.properties.get(CALENDAR_PARTS, [])
+    if new := [part for part in parts if part not in filled]:
+        rows = union_all(parts[part] for part in new)
+        store.publish(append={DIM_TIME: rows}, properties={CALENDAR_PARTS: filled + new})
+    return store.read(DIM_TIME)
 
 
 def extend_calendar(
@@ -46,10 +57,18 @@ def extend_calendar(
     Returns the added rows. A second run finds none.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    if not store.has(DIM_TIME):
-        store.publish(replace={DIM_TIME: whole_calendar(inputs)})
+    ensure_calendar(inputs, store)
     times = times_in(inputs.read(BOOKINGS), ["booking_ts"]).unionByName(
         times_in(inputs.read(FLIGHTS), ["departure_ts", "arrival_ts"])
     )
     added = missing_minutes(store.read(DIM_TIME), times, weekend_days)
     return store.publish(append={DIM_TIME: added})[DIM_TIME]
+
+
+def ensure_calendar(inputs: Source, store: Store) -> None:
+    """Give the store the source's calendar unless it has one."""
+    if not store.has(DIM_TIME):
+        parts = [CALENDAR_YEAR, INHERITED]
+        if inputs.published.has(DIM_TIME):
+            parts = inputs.published.properties.get(CALENDAR_PARTS, [])
+        store.publish({DIM_TIME: whole_calendar(inputs)}, properties={CALENDAR_PARTS: parts})

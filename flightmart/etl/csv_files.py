@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightmart.model.source import AIRPORTS, CARRIERS, CSV_LINES, FLIGHTS
 from flightmart.model.table import Field, Table
-from flightmart.operators.joins import flag_matches, narrowed_to, union_all
+from flightmart.operators.joins import flag_matches, narrowed_to, union_all, without_keys_of
 from flightmart.operators.ranking import flag_latecomers
 from flightmart.session import concurrently
 from flightmart.sources.csv import parse_lines, read_lines
@@ -23,7 +23,8 @@ from flightmart.sources.store import Store
 # Lines read from files are numbered per table.
 LINE_KEY = ["table_name", "line_id"]
 
-LOADED_FILES = Table("loaded_files", CSV_LINES.pick("table_name", "file_name"))
+# A digest of the table, file, number and text of every line that has been loaded or set aside.
+HANDLED_LINES = Table("handled_lines", (Field("digest", "binary"),))
 REJECTED_LINES = Table("rejected_lines", (*CSV_LINES.fields, Field("reason", "string")))
 
 
@@ -32,10 +33,15 @@ def load_flight_files(
 ) -> DataFrame:
     """Load the waiting CSV archive of flights into a typed table.
 
-    Foreign keys are not checked. Returns the flights loaded, each with the line that it came from.
+    The table continues the target folder's own flights, if it has any. Foreign keys are not
+    checked. Returns the flights loaded, each with the line that it came from.
     """
+    store = Store(spark, target)
+    own_tables = Source(spark, store.root)
+    if own_tables.has(FLIGHTS):
+        store.initialize({FLIGHTS: own_tables.read(FLIGHTS)})
     lines = _waiting_lines(Source(spark, source), [FLIGHTS], csv_folder)
-    return load_lines(lines, [FLIGHTS], Store(spark, target))[FLIGHTS]
+    return load_lines(lines, [FLIGHTS], store)[FLIGHTS]
 
 
 def load_lookup_files(
@@ -61,12 +67,14 @@ def load_lookup_files(
 def load_lines(lines: DataFrame, tables: Sequence[Table], store: Store) -> dict[Table, DataFrame]:
     """Append to each table its valid lines, and keep the others with their place and reason.
 
-    A key is loaded from its first valid line, unless the table holds it already. A file is loaded
-    once: later runs skip its name. Returns each table's new rows with their ``line_id``.
+    A key is loaded from its first valid line, unless the table holds it already. A line is handled
+    once, so a file that has grown or changed under its name gives just its new lines. Returns each
+    table's new rows with their ``line_id``.
     """
-    waiting = lines.where(F.col("table_name").isin([table.name for table in tables])).join(
-        store.read(LOADED_FILES), LOADED_FILES.columns, "left_anti"
-    )
+    spelt = F.to_json(F.struct("table_name", "file_name", "line_no", "line_text"))
+    lines = lines.where(F.col("table_name").isin([table.name for table in tables]))
+    lines = lines.withColumn("digest", F.unhex(F.md5(spelt)))
+    waiting = materialize(without_keys_of(lines, store.read(HANDLED_LINES), "digest"))
     judged = concurrently(
         store.spark, [partial(_judge, waiting, table, store.read(table)) for table in tables]
     )
@@ -76,13 +84,9 @@ def load_lines(lines: DataFrame, tables: Sequence[Table], store: Store) -> dict[
         for table, rows in zip(tables, judged, strict=True)
     }
     rejected = union_all(rows.where(~is_valid).select(*LINE_KEY, "reason") for rows in judged)
-    store.publish(
-        append={
-            **accepted,
-            REJECTED_LINES: waiting.join(rejected, LINE_KEY),
-            LOADED_FILES: waiting.select(LOADED_FILES.columns).distinct(),
-        }
-    )
+    if not waiting.isEmpty():
+        rejected = waiting.join(rejected, LINE_KEY)
+        store.publish(append={**accepted, REJECTED_LINES: rejected, HANDLED_LINES: waiting})
     return accepted
 
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.model.source import BOOKINGS, DELETE_REQUESTS, FLIGHTS, SOURCE_TABLES
 from flightmart.model.table import ForeignKey
-from flightmart.operators.joins import flag_matches, group_apart, union_all
+from flightmart.operators.joins import flag_matches, group_apart, join_skewed, union_all
 from flightmart.operators.rules import any_raised, count_raised
 from flightmart.session import concurrently
+from flightmart.sources.edits import deletion
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Rows, Store
+from flightmart.sources.store import Changes, Rows, Store
 
 # The tables whose rows a request can name, each by a column called like its key.
 NAMEABLE = [table for table in SOURCE_TABLES if table.key_column in DELETE_REQUESTS.columns]
@@ -33,13 +34,21 @@ BOOKING_LINKS = [key for key in BOOKINGS.foreign_keys if key.parent != FLIGHTS]
 def delete_requested(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the requested source rows and their descendants, publishing all tables together.
 
-    The star is not touched; the next full load reflects the deletes. Returns the table and key of
-    every deleted row, and whether a request named it directly.
+    Of the tables that the target already has, only files with a deleted row are rewritten. The star
+    is not touched; the next full load reflects the deletes. Returns the table and key of every
+    deleted row, and whether a request named it directly.
     """
     inputs, store = Source(spark, source), Store(spark, target)
     tables = {table: inputs.read(table, updated_in=store) for table in SOURCE_TABLES}
-    deleted, survivors = cascade(tables, _named_keys(tables, inputs.read(DELETE_REQUESTS)))
-    store.publish(replace=survivors)
+    deleted = cascade(tables, _named_keys(tables, inputs.read(DELETE_REQUESTS)))
+    changes = Changes()
+    for table, rows in tables.items():
+        keys = deleted[table].select(table.key_column)
+        if not store.has(table):
+            changes += Changes(replace={table: rows.join(keys, table.key_column, "left_anti")})
+        elif not keys.isEmpty():
+            changes += deletion(store, table, keys)
+    store.apply(changes)
     return union_all(
         keys.select(
             F.lit(table.name).alias("table_name"),
@@ -67,11 +76,9 @@ def preview_deletes(spark: SparkSession, source: str) -> DataFrame:
         .select("leg", *flight_columns)
         .dropna("all", subset=flight_columns)
     )
-    bookings = (
-        _only_named(inputs.read(BOOKINGS), BOOKING_LINKS, named)
-        .withColumnsRenamed({"flight_id": "leg", "amount": "amount_lost"})
-        .join(flights, "leg", "left")
-    )
+    stored = inputs.read(BOOKINGS).withColumnsRenamed({"flight_id": "leg", "amount": "amount_lost"})
+    bookings = _only_named(stored, BOOKING_LINKS, named)
+    bookings = join_skewed(bookings, flights, "leg", "left", stored)
     reached = [
         _combinations(flights, FLIGHT_LINKS).withColumn("n_flights", F.lit(1)),
         _combinations(bookings, FLIGHT_LINKS + BOOKING_LINKS).withColumn("n_bookings", F.lit(1)),
@@ -87,28 +94,23 @@ def preview_deletes(spark: SparkSession, source: str) -> DataFrame:
     return union_all([terms, requests.select("request_id")]).groupBy("request_id").agg(*sums)
 
 
-def cascade(tables: Rows, named: Rows) -> tuple[Rows, Rows]:
-    """Delete the ``named`` keys, which must exist, from ``tables`` given parents first.
+def cascade(tables: Rows, named: Rows) -> Rows:
+    """What deleting the existing ``named`` keys takes from ``tables``, given parents first.
 
-    Returns each table's deleted keys with the flag ``requested``, and its surviving rows.
+    Returns each table's deleted keys with the flag ``requested``.
     """
-    deleted, survivors = {}, {}
+    deleted = {}
     for table, rows in tables.items():
         key = table.key_column
-        own_keys = named.get(table, rows.select(key).limit(0))
-        if not table.foreign_keys:
-            deleted[table] = own_keys.withColumn("requested", F.lit(True))
-            survivors[table] = rows.join(own_keys, key, "left_anti")
-            continue
-        causes = {"requested": F.col("requested")}
-        rows = flag_matches(rows, key, own_keys, "requested")
-        for foreign_key in table.foreign_keys:
-            flag, parents = f"_lost_{foreign_key.column}", deleted[foreign_key.parent]
-            rows = flag_matches(rows, foreign_key.column, parents.drop("requested"), flag)
-            causes[flag] = F.col(flag)
-        deleted[table] = materialize(rows.where(any_raised(causes)).select(key, "requested"))
-        survivors[table] = rows.where(~any_raised(causes))
-    return deleted, survivors
+        own = named.get(table, rows.select(key).limit(0)).withColumn("requested", F.lit(True))
+        reached = [own]
+        for link in table.foreign_keys:
+            parents = deleted[link.parent].drop("requested").toDF(link.column)
+            children = join_skewed(rows, parents, link.column, "left_semi")
+            reached.append(children.select(key, F.lit(False).alias("requested")))
+        once = union_all(reached).groupBy(key).agg(F.max("requested").alias("requested"))
+        deleted[table] = materialize(once) if table.foreign_keys else own
+    return deleted
 
 
 def _named_keys(tables: Rows, requests: DataFrame) -> Rows:
@@ -121,10 +123,11 @@ def _named_keys(tables: Rows, requests: DataFrame) -> Rows:
     return dict(zip(NAMEABLE, concurrently(requests.sparkSession, writes), strict=True))
 
 
-def _only_named(rows: DataFrame, links: Sequence[ForeignKey], named: Rows) -> DataFrame:
+def _only_named(stored: DataFrame, links: Sequence[ForeignKey], named: Rows) -> DataFrame:
     """Null every link whose value no request names."""
+    rows = stored
     for link in links:
-        flagged = flag_matches(rows, link.column, named[link.parent], "_named")
+        flagged = flag_matches(rows, link.column, named[link.parent], "_named", stored)
         value = F.when(F.col("_named"), F.col(link.column))
         rows = flagged.withColumn(link.column, value).drop("_named")
     return rows

@@ -6,9 +6,7 @@ from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.model.star import DIM_AIRPORT, DIM_CABIN, DIM_CARRIER, DIM_PAYMENT
 from flightmart.model.table import Table, fields_of
 from flightmart.operators.joins import join_role
-from flightmart.plans.facts import build_facts
-from flightmart.plans.star import DerivedStar
-from flightmart.sources.source import Source
+from flightmart.plans.star import open_star
 from flightmart.sources.store import Store
 
 # For each role of the calendar: the attributes to export, and their names in the wide table.
@@ -31,11 +29,11 @@ WIDE_BOOKINGS = Table(
 def export_wide_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish one wide row per fact, with airports in two roles and the calendar in three.
 
-    A key or time without a match leaves its columns null; the fact stays. Returns the table.
+    A key or time without a match leaves its columns null; the fact stays. A stored star has no
+    booking ids, so there that column is null. Returns the table.
     """
-    inputs = Source(spark, source)
-    star = DerivedStar(inputs)
-    wide = build_facts(inputs.read(BOOKINGS), inputs.read(FLIGHTS))
+    star = open_star(spark, source)
+    wide = star.facts_with_ids("distance", "cancelled")
     for lookup in (DIM_CARRIER, DIM_CABIN, DIM_PAYMENT):
         wide = wide.join(star.dimension(lookup), lookup.key_column, "left")
     for end in ("origin", "dest"):

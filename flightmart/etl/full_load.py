@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.model.star import (
-    COPIED_FROM,
+    CALENDAR_PARTS,
     DIM_FLIGHT,
+    DIM_TIME,
     DIMENSIONS,
     FACT_BOOKING,
     FLIGHT_SCHEDULE,
+    FLIGHTS_VERSION,
     HANDLED_BOOKINGS,
-    LOADED_FROM,
     REJECTED_BOOKINGS,
+    UNMATCHED_BOOKINGS,
+    WHOLE_MINUTES,
 )
 from flightmart.model.table import Table
 from flightmart.operators.rules import failed_checks, tally
-from flightmart.plans.calendar import on_whole_minutes
-from flightmart.plans.facts import build_facts, build_rejects
+from flightmart.plans.calendar import CALENDAR_YEAR, on_whole_minutes
+from flightmart.plans.facts import build_facts, build_rejects, build_unmatched
 from flightmart.plans.flights import with_flight
 from flightmart.plans.star import DerivedStar, star_totals
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Store
+from flightmart.sources.store import Changes, Store
 
 
 def load_warehouse(
@@ -37,7 +40,6 @@ def load_warehouse(
     reports that join the calendar. Returns the control totals of the eight tables as read back.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    inputs.verify(BOOKINGS, *COPIED_FROM.values())
     publish_facts(inputs, store, DIMENSIONS, whole_minutes)
     return star_totals(store)
 
@@ -45,7 +47,6 @@ def load_warehouse(
 def load_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the booking fact alone, setting aside bookings that break a rule, and return it."""
     inputs, store = Source(spark, source), Store(spark, target)
-    inputs.verify(BOOKINGS, FLIGHTS)
     publish_facts(inputs, store)
     return store.read(FACT_BOOKING)
 
@@ -57,7 +58,6 @@ def load_if_clean(spark: SparkSession, source: str, target: str | None = None) -
     whether the load went ahead. If it did not, the target is as it was.
     """
     inputs = Source(spark, source)
-    inputs.verify(BOOKINGS, FLIGHTS)
     bookings, flights = inputs.read(BOOKINGS), inputs.read(FLIGHTS)
     # The source already requires an amount, so the star's rule on it adds nothing here.
     booking_rules = {
@@ -75,17 +75,38 @@ def load_if_clean(spark: SparkSession, source: str, target: str | None = None) -
     return findings.withColumn("published", F.lit(is_clean))
 
 
+def ensure_star(inputs: Source, store: Store) -> None:
+    """Load the whole star if the store has no fact, and else only the dimensions that it lacks."""
+    if store.has(FACT_BOOKING):
+        store.apply(_dimensions(inputs, [table for table in DIMENSIONS if not store.has(table)]))
+    else:
+        publish_facts(inputs, store, DIMENSIONS)
+
+
 def publish_facts(
     inputs: Source, store: Store, dimensions: Iterable[Table] = (), whole_minutes: bool = False
 ) -> None:
-    """Replace the fact, its quarantine and the given dimensions from the source, in one step."""
+    """Replace the fact, all that is kept beside it and the given dimensions, in one step.
+
+    Flights that only the star knows stay in the schedule for as long as they stay in the dimension.
+    """
+    properties = {FLIGHTS_VERSION: inputs.version(FLIGHTS), WHOLE_MINUTES: whole_minutes}
     bookings, flights = inputs.read(BOOKINGS), inputs.read(FLIGHTS)
-    facts = build_facts(bookings, flights)
+    facts, copies = build_facts(bookings, flights), _dimensions(inputs, dimensions)
+    schedule = flights.select(FLIGHT_SCHEDULE.columns)
+    if DIM_FLIGHT not in copies.replace:
+        schedule = schedule.union(store.read(FLIGHT_SCHEDULE).join(flights, "flight_id", "anti"))
     tables = {
         FACT_BOOKING: on_whole_minutes(facts) if whole_minutes else facts,
         REJECTED_BOOKINGS: build_rejects(bookings, flights),
-        **{table: DerivedStar(inputs).dimension(table) for table in dimensions},
+        UNMATCHED_BOOKINGS: build_unmatched(bookings, flights),
+        HANDLED_BOOKINGS: bookings,
+        FLIGHT_SCHEDULE: schedule,
     }
-    if DIM_FLIGHT in tables:
-        tables[FLIGHT_SCHEDULE] = flights
-    store.publish(tables, drop=[HANDLED_BOOKINGS], properties={LOADED_FROM: inputs.folder})
+    store.apply(Changes(replace=tables, properties=properties) + copies)
+
+
+def _dimensions(inputs: Source, dimensions: Iterable[Table]) -> Changes:
+    tables = {table: DerivedStar(inputs).dimension(table) for table in dimensions}
+    filled = {CALENDAR_PARTS: [CALENDAR_YEAR]} if DIM_TIME in tables else {}
+    return Changes(replace=tables, properties=filled)

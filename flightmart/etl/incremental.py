@@ -1,13 +1,12 @@
 """Bringing a loaded star up to date from batches of the feeds."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.etl.full_load import publish_facts
+from flightmart.etl.star_writer import StarWriter
 from flightmart.functions.numbers import sum_or_zero
-from flightmart.model.source import BOOKINGS, FLIGHT_FEED, FLIGHTS
+from flightmart.model.source import FLIGHT_FEED, FLIGHTS
 from flightmart.model.star import (
     DIM_FLIGHT,
     FACT_BOOKING,
@@ -15,12 +14,13 @@ from flightmart.model.star import (
     FLIGHT_SCHEDULE,
     HANDLED_BOOKINGS,
     REJECTED_BOOKINGS,
-    SCHEDULE_COLUMNS,
+    UNMATCHED_BOOKINGS,
 )
 from flightmart.model.table import Table
-from flightmart.operators.joins import apart, union_all, without_keys_of
+from flightmart.operators.joins import union_all
 from flightmart.operators.ranking import first_per_key
 from flightmart.operators.rules import (
+    Flags,
     any_raised,
     combined,
     failed_checks,
@@ -28,12 +28,14 @@ from flightmart.operators.rules import (
     oversized_values,
     raised_names,
 )
-from flightmart.plans.facts import build_facts, judge_new_bookings, newly_submitted, split_judged
+from flightmart.plans.facts import newly_submitted
 from flightmart.plans.flights import with_flight
+from flightmart.plans.intake import unseen_messages
 from flightmart.plans.star import DerivedStar
+from flightmart.sources.edits import differences, upsert
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Store
+from flightmart.sources.store import Changes, Store
 
 UNUSABLE_FLIGHT_CHANGES = Table("unusable_flight_changes", (*FLIGHT_FEED.fields, FAILED_RULES))
 
@@ -46,32 +48,22 @@ def append_bookings(spark: SparkSession, source: str, target: str | None = None)
     carrier, the rows stored before, appended and rejected, and the amount stored afterwards.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    if not store.has(FACT_BOOKING):
-        publish_facts(inputs, store)
+    writer = _open_fact(inputs, store)
     stored = store.read(FACT_BOOKING)
-
     batch = newly_submitted(inputs, store.read(HANDLED_BOOKINGS))
-    # The feed is unchecked, so unlike the booking table it can hold an amount that does not fit.
-    too_wide = {"amount": oversized_values(FACT_BOOKING)["amount"]}
-    flights, dimension = inputs.read(FLIGHTS), DerivedStar(inputs).dimension
-    judged = judge_new_bookings(batch, flights, dimension, too_wide)
-    judged = materialize(judged.where("has_flight"))
-    accepted, rejected = split_judged(judged)
-    written = store.publish(
-        append={FACT_BOOKING: accepted, REJECTED_BOOKINGS: rejected, HANDLED_BOOKINGS: judged}
-    )
+    judged = writer.judge(batch, feed_amount_rule()).where("has_flight")
+    if not judged.isEmpty():
+        store.apply(writer.admission(judged))
 
-    outcomes = {
-        "n_stored": stored.select("carrier_id", "amount"),
-        "n_appended": written[FACT_BOOKING].select("carrier_id", "amount"),
-        "n_rejected": written[REJECTED_BOOKINGS].select("carrier_id"),
-    }
+    is_new, is_rejected = F.col("has_flight").isNotNull(), F.col("failed_rules").isNotNull()
     return (
-        union_all(rows.withColumn(name, F.lit(1)) for name, rows in outcomes.items())
+        union_all([stored, judged])
         .groupBy("carrier_id")
         .agg(
-            *(F.count(name).alias(name) for name in outcomes),
-            sum_or_zero("amount").alias("amount_after"),
+            F.count_if(~is_new).alias("n_stored"),
+            F.count_if(is_new & ~is_rejected).alias("n_appended"),
+            F.count_if(is_rejected).alias("n_rejected"),
+            sum_or_zero(F.when(~is_rejected, F.col("amount"))).alias("amount_after"),
         )
     )
 
@@ -80,74 +72,72 @@ def merge_flight_changes(spark: SparkSession, source: str, target: str | None =
     """Upsert the feed's flights into the flight dimension, so that cancellations reach the star.
 
     A flight's latest usable message replaces all its attributes; unusable messages are set aside.
-    Returns the dimension with each flight's ``action``: inserted, updated or unchanged.
+    A new flight also enters the schedule, so it can be booked. Only files with a changed flight are
+    rewritten. Returns the dimension with each flight's ``action``: inserted, updated or unchanged.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    stored = store.read(DIM_FLIGHT) if store.has(DIM_FLIGHT) else inputs.read(FLIGHTS)
+    writer = StarWriter(store)
+    store.initialize({DIM_FLIGHT: inputs.read(FLIGHTS)})
+    writer.adopt_flights(inputs)
     faults = combined(missing_values(DIM_FLIGHT), failed_checks(DIM_FLIGHT))
-    _, *attributes = DIM_FLIGHT.columns
-
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    merged = materialize(
-        stored.select("flight_id", F.struct(*attributes).alias("old"))
-        .join(_latest_values(inputs, attributes, ~any_raised(faults)), "flight_id", "full")
-        .select("flight_id", F.coalesce(new, old).alias("values"), action.alias("action"))
-        .select("flight_id", "values.*", "action")
-    )
-    unusable = without_keys_of(
-        inputs.messages(FLIGHT_FEED).where(any_raised(faults)),
-        store.read(UNUSABLE_FLIGHT_CHANGES),
-        "message_id",
-    )
-    store.publish(
-        replace={DIM_FLIGHT: merged},
-        append={UNUSABLE_FLIGHT_CHANGES: unusable.withColumn("failed_rules", raised_names(faults))},
-    )
-    return merged
+    latest = latest_flights(inputs, faults)
+    changed = differences(store.read(DIM_FLIGHT), latest, "flight_id")
+    if merge := upsert(store, DIM_FLIGHT, changed):
+        merge += writer.new_flights(latest, to_dimension=False)
+    store.apply(merge + unusable_messages(inputs, store, faults))
+
+    action = F.when(F.col("is_new"), "inserted").otherwise("updated").alias("action")
+    merged = store.read(DIM_FLIGHT).join(changed.select("flight_id", action), "flight_id", "left")
+    return merged.fillna("unchanged", ["action"])
 
 
 def restate_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Update the facts whose flight was later retimed, rerouted or given to another carrier.
 
-    A flight's latest message with both times wins. The fact is replaced in one step, and not at all
-    if nothing differs. Returns the source's bookings whose facts changed, with the new values.
+    A flight's latest message with both times wins. The schedule and those files of the fact that
+    hold a changed flight are replaced in one step. Returns the bookings whose facts changed, loaded
+    or added since, with the new values.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    if not store.has(FACT_BOOKING):
-        publish_facts(inputs, store)
-    has_times = F.col("departure_ts").isNotNull() & F.col("arrival_ts").isNotNull()
-    latest = materialize(_latest_values(inputs, SCHEDULE_COLUMNS, has_times))
-    # Bookings streamed from now on take their flight's values from the stored schedule.
-    stored = {
-        table: store.read(table) for table in (FACT_BOOKING, FLIGHT_SCHEDULE) if store.has(table)
-    }
-    changes = {table: _differing(rows, latest) for table, rows in stored.items()}
-    outdated = [table for table in stored if not changes[table].isEmpty()]
-    if outdated:
-        store.publish({table: _restated(stored[table], changes[table]) for table in outdated})
+    writer = _open_fact(inputs, store)
+    untimed = {name: F.col(name).isNull() for name in ("departure_ts", "arrival_ts")}
+    moved = differences(store.read(FLIGHT_SCHEDULE), latest_flights(inputs, untimed), "flight_id")
+    moved = moved.where(~F.col("is_new"))
+    store.apply(writer.rescheduling(moved))
 
+    not_facts = store.read(REJECTED_BOOKINGS).union(store.read(UNMATCHED_BOOKINGS))
     new_values = ("carrier_id", "departure_ts", "arrival_ts", "origin_id", "dest_id")
-    return build_facts(inputs.read(BOOKINGS), changes[FACT_BOOKING]).select(
-        "booking_id", "flight_id", *(f"new.{name}" for name in new_values)
+    return (
+        with_flight(store.read(HANDLED_BOOKINGS), moved)
+        .join(not_facts, "booking_id", "left_anti")
+        .select("booking_id", "flight_id", *new_values)
     )
 
 
-def _differing(rows: DataFrame, latest: DataFrame) -> DataFrame:
-    """The flights of ``latest`` whose ``new`` schedule differs from that on some of ``rows``."""
-    outdated = with_flight(rows, latest).where(F.struct(*SCHEDULE_COLUMNS) != F.col("new"))
-    return materialize(apart(outdated, "flight_id").select("flight_id", "new").distinct())
+def feed_amount_rule() -> Flags:
+    """The feed is unchecked, so unlike the booking table it can hold too wide an amount."""
+    return {"amount": oversized_values(FACT_BOOKING)["amount"]}
 
 
-def _restated(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    current = F.coalesce("new", F.struct(*SCHEDULE_COLUMNS))
-    return with_flight(rows, changes, "left").withColumns(
-        {name: current[name] for name in SCHEDULE_COLUMNS}
-    )
+def latest_flights(inputs: Source, faults: Flags) -> DataFrame:
+    """Each flight as its last message without ``faults`` describes it."""
+    usable = inputs.read(FLIGHT_FEED).where(F.col("flight_id").isNotNull() & ~any_raised(faults))
+    latest = first_per_key(usable, "flight_id", [F.desc("received_ts"), F.desc("message_id")])
+    return materialize(latest.select(FLIGHTS.columns))
 
 
-def _latest_values(inputs: Source, columns: Sequence[str], usable: Column) -> DataFrame:
-    """Per flight, ``columns`` of its last usable message as the struct ``new``."""
-    messages = inputs.read(FLIGHT_FEED).where(F.col("flight_id").isNotNull() & usable)
-    latest = first_per_key(messages, "flight_id", [F.desc("received_ts"), F.desc("message_id")])
-    return latest.select("flight_id", F.struct(*columns).alias("new"))
+def unusable_messages(inputs: Source, store: Store, faults: Flags) -> Changes:
+    """Set aside, once each, the flight messages that have ``faults``."""
+    faulty = inputs.read(FLIGHT_FEED).where(any_raised(faults))
+    new = unseen_messages(faulty, store.read(UNUSABLE_FLIGHT_CHANGES))
+    new = materialize(new.withColumn("failed_rules", raised_names(faults)))
+    return Changes() if new.isEmpty() else Changes(append={UNUSABLE_FLIGHT_CHANGES: new})
+
+
+def _open_fact(inputs: Source, store: Store) -> StarWriter:
+    """A writer for the stored fact, which is loaded first if need be."""
+    if not store.has(FACT_BOOKING):
+        publish_facts(inputs, store)
+    writer = StarWriter(store, DerivedStar(inputs).dimension)
+    writer.adopt_flights(inputs)
+    return writer

@@ -26,7 +26,6 @@ def store_source_tables(spark: SparkSession, source: str, target: str | None = N
     values of every column as read back.
     """
     inputs = Source(spark, source)
-    inputs.verify(*SOURCE_TABLES)
     stored = Store(spark, target).publish({table: inputs.read(table) for table in SOURCE_TABLES})
     counts = ["column_name", "position", "n_rows", "n_nulls", "n_distinct"]
     return union_all(

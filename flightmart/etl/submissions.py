@@ -1,5 +1,6 @@
 """Preparing and admitting batches of submitted flights and bookings."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,13 @@ from flightmart.functions.text import canonical_code
 from flightmart.model.source import BOOKING_FEED, BOOKINGS, FLIGHT_FEED, FLIGHTS
 from flightmart.model.star import FAILED_RULES
 from flightmart.model.table import Table, fields_of
-from flightmart.operators.keys import assign_keys, largest_key
+from flightmart.operators.keys import assign_keys
 from flightmart.operators.ranking import flag_latecomers
 from flightmart.operators.rules import any_raised, count_raised, find_orphans, raised_names
 from flightmart.plans.intake import screen, unseen_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Store
+from flightmart.sources.store import Changes, Store
 
 FAULTS = ("missing", "invalid", "orphan", "duplicate")
 
@@ -24,6 +25,12 @@ FLIGHT_VERDICTS = Table(
     FLIGHT_FEED.pick("message_id", "flight_id") + fields_of("boolean", *FAULTS, "accepted"),
 )
 REJECTED_FLIGHTS = Table("rejected_flights", (*FLIGHT_FEED.fields, FAILED_RULES))
+ASSIGNED_IDS = Table(
+    "assigned_booking_ids", fields_of("bigint", "message_id", "submitted_id", "new_booking_id")
+)
+
+# The store property that holds the last booking id drawn.
+BOOKING_SEQUENCE = "bookings.last_id"
 
 
 def take_in_flights(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -34,7 +41,15 @@ def take_in_flights(spark: SparkSession, source: str, target: str | None = None)
     """
     inputs, store = Source(spark, source), Store(spark, target)
     store.initialize({FLIGHTS: inputs.read(FLIGHTS)})
-    batch = unseen_messages(inputs.read(FLIGHT_FEED), store.read(FLIGHT_VERDICTS))
+    store.apply(flight_intake(inputs, store))
+    return store.read(FLIGHT_VERDICTS)
+
+
+def flight_intake(inputs: Source, store: Store) -> Changes:
+    """What the flight messages that have no verdict yet add to the flights and beside them."""
+    batch = materialize(unseen_messages(inputs.read(FLIGHT_FEED), store.read(FLIGHT_VERDICTS)))
+    if batch.isEmpty():
+        return Changes()
     screened = materialize(screen(batch, FLIGHTS, partial(inputs.read, updated_in=store)))
     is_sound = ~(F.col("missing") | F.col("invalid") | F.col("orphan"))
     faults = {name: F.col(name) for name in FAULTS}
@@ -43,14 +58,8 @@ def take_in_flights(spark: SparkSession, source: str, target: str | None = None)
         .withColumn("duplicate", F.col("known") | F.col("late"))
         .withColumns({"accepted": ~any_raised(faults), "failed_rules": raised_names(faults)})
     )
-    store.publish(
-        append={
-            FLIGHTS: judged.where(F.col("accepted")),
-            REJECTED_FLIGHTS: judged.where(~F.col("accepted")),
-            FLIGHT_VERDICTS: judged,
-        }
-    )
-    return store.read(FLIGHT_VERDICTS)
+    accepted, rejected = judged.where(F.col("accepted")), judged.where(~F.col("accepted"))
+    return Changes(append={FLIGHTS: accepted, REJECTED_FLIGHTS: rejected, FLIGHT_VERDICTS: judged})
 
 
 def normalize_flight_codes(spark: SparkSession, source: str) -> DataFrame:
@@ -70,18 +79,37 @@ def normalize_flight_codes(spark: SparkSession, source: str) -> DataFrame:
     return messages.select("message_id", *codes, "n_changed", n_unknown)
 
 
-def assign_booking_ids(spark: SparkSession, source: str) -> DataFrame:
+def assign_booking_ids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give every submitted booking a new id, continuing the stored ones without gaps.
 
-    Messages are numbered by booking time, those without one last, and then by message id.
+    Messages are numbered by booking time, those without one last, and then by message id. A message
+    keeps the id that it has drawn, and a later batch draws others. Returns all messages' ids.
     """
-    inputs = Source(spark, source)
-    messages = materialize(inputs.messages(BOOKING_FEED, "booking_id", "booking_ts"))
-    numbered = assign_keys(
-        messages.withColumn("undated", F.col("booking_ts").isNull()),
+    inputs, store = Source(spark, source), Store(spark, target)
+    submitted_id = F.col("booking_id").alias("submitted_id")
+    undated = F.col("booking_ts").isNull().alias("undated")
+    deliveries = inputs.read(BOOKING_FEED).select("message_id", submitted_id, "booking_ts", undated)
+    numbered, sequence = draw_booking_ids(
+        materialize(unseen_messages(deliveries, store.read(ASSIGNED_IDS))),
         "new_booking_id",
-        order=["undated", "booking_ts", "message_id"],
-        after=largest_key(inputs.read(BOOKINGS), "booking_id"),
+        ["undated", "booking_ts", "message_id"],
+        inputs.read(BOOKINGS, updated_in=store),
+        store,
     )
-    submitted_id = F.col("booking_id").alias("submitted_id")
-    return numbered.select("message_id", submitted_id, "new_booking_id")
+    if sequence:
+        store.apply(sequence + Changes(append={ASSIGNED_IDS: numbered}))
+    return store.read(ASSIGNED_IDS)
+
+
+def draw_booking_ids(
+    rows: DataFrame, name: str, order: Sequence[str], taken: DataFrame, store: Store
+) -> tuple[DataFrame, Changes]:
+    """Number stored ``rows`` after every ``taken.booking_id`` and every id drawn before.
+
+    Also returns the change that stores the sequence's new position; there is none without rows.
+    """
+    (largest,) = taken.agg(F.max("booking_id")).first()
+    last = max({largest, store.properties.get(BOOKING_SEQUENCE)} - {None}, default=0)
+    n_rows = rows.count()
+    position = {BOOKING_SEQUENCE: last + n_rows} if n_rows else {}
+    return assign_keys(rows, name, order, F.lit(last)), Changes(properties=position)

@@ -37,7 +37,8 @@ def expected_sql(job: Job) -> str | None:
 
     It is written independently of the job, to check it. Jobs with an open result have none.
     """
-    statement = _sql_file(job.__module__.rpartition(".")[0], job.__name__)
+    package = job.__module__.rpartition(".")[0]
+    statement = _sql_file(package, job.__name__) if package else None
     if statement is None:
         return None
     for name in reversed(SHARED_RELATIONS):

@@ -97,8 +97,9 @@ def build_clustered_tables(
 ) -> DataFrame:
     """Rewrite the fact sorted by payment method and the flight dimension by its cancelled flag.
 
-    Equal values then fill whole row groups, which a filter skips by their Parquet statistics. The
-    tables keep their plain layout, so a warehouse can be both ``source`` and ``target``.
+    Equal values then fill whole pages, and in large tables whole files, which a filter skips by
+    their Parquet statistics. The tables keep their plain layout, so a warehouse can be both
+    ``source`` and ``target``.
     """
     star = open_star(spark, source)
     rows = {FACT_BOOKING: star.facts(), DIM_FLIGHT: star.dimension(DIM_FLIGHT)}

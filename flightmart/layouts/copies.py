@@ -18,7 +18,8 @@ from flightmart.model.star import DIM_CARRIER, FACT_BOOKING
 from flightmart.model.table import Field, Table
 from flightmart.operators.joins import flag_matches
 from flightmart.plans.star import Star
-from flightmart.sources.store import Store
+from flightmart.sources.edits import with_values
+from flightmart.sources.store import Changes, Store
 
 PERIOD = "period_bucket"
 CARRIER = "carrier_bucket"
@@ -62,20 +63,45 @@ class PartitionedCopy:
         self._by_period = PERIOD in table.partition_by
         self._by_carrier = CARRIER in table.partition_by
         self._bounds_property = f"{table.name}.period_bounds"
+        self._origin_property = f"{table.name}.copied_from"
         self._listed = Table(f"{table.name}_carriers", DIM_CARRIER.pick("carrier_id"))
         self._added = Table(f"{table.name}_added_bookings", BOOKINGS.pick("booking_id"))
 
     def exists(self) -> bool:
         return self._store.has(self._table)
 
-    def build(self, star: Star, bounds: Sequence[str] = PERIOD_BOUNDS) -> None:
-        """Replace the copy with the star's facts, listing the carriers that it has now."""
-        bounds = sorted(bounds, key=datetime.fromisoformat)
+    def is_current(self, star: Star) -> bool:
+        """Whether the copy was made from the star as it is now."""
+        origin = self._store.properties.get(self._origin_property)
+        return self.exists() and origin == self._version(star)
+
+    def build(self, star: Star, bounds: Sequence[str] | None = None) -> None:
+        """Replace the copy with the star's facts, listing the carriers that it has now.
+
+        Without ``bounds`` it keeps those that it has.
+        """
+        bounds = sorted(self._bounds() if bounds is None else bounds, key=datetime.fromisoformat)
+        properties = {self._bounds_property: bounds, self._origin_property: self._version(star)}
         carriers = star.dimension(DIM_CARRIER) if self._by_carrier else None
         tables = {self._table: self._arranged(star.facts(), bounds, carriers)}
         if self._by_carrier:
             tables[self._listed] = carriers
-        self._store.publish(tables, drop=[self._added], properties={self._bounds_property: bounds})
+        self._store.publish(tables, drop=[self._added], properties=properties)
+
+    def following(self, schedules: DataFrame, new_facts: DataFrame) -> Changes:
+        """What keeps the copy equal to a fact that gets new ``schedules`` and ``new_facts``.
+
+        Only files with a rescheduled flight are rewritten; its facts move to their new partition.
+        """
+        files = self._store.files_holding(self._table, schedules.select("flight_id"))
+        restated = with_values(self._store.read(self._table, files), schedules, "flight_id")
+        facts = FACT_BOOKING.conform(restated).union(FACT_BOOKING.conform(new_facts))
+        arranged = self._arranged(facts, self._bounds(), self._store.read(self._listed))
+        return Changes(append={self._table: arranged}, supersede={self._table: files})
+
+    def mark_as_current(self, star: Star) -> None:
+        """Record that the copy has followed the star. If a stop prevents this, it is rebuilt."""
+        self._store.publish(properties={self._origin_property: self._version(star)})
 
     def add(self, facts: DataFrame) -> DataFrame:
         """Append ``facts``, noting their ``booking_id``, and return them as stored.
@@ -114,8 +140,11 @@ class PartitionedCopy:
         bounds = [datetime.fromisoformat(bound) for bound in self._bounds()]
         return bisect_right(bounds, datetime.fromisoformat(instant))
 
-    def _bounds(self) -> list[str]:
-        return self._store.properties[self._bounds_property]
+    def _bounds(self) -> Sequence[str]:
+        return self._store.properties.get(self._bounds_property, PERIOD_BOUNDS)
+
+    def _version(self, star: Star) -> str:
+        return star.version(DIM_CARRIER) if self._by_carrier else star.version()
 
     def _bucket_of(self, carrier: str) -> str:
         unlisted = self._store.read(self._listed).where(F.col("carrier_id") == carrier).isEmpty()
@@ -139,8 +168,8 @@ class PartitionedCopy:
 
 
 def open_copy(store: Store, table: Table, star: Star) -> PartitionedCopy:
-    """The copy in ``store``, built from ``star`` first if it is not there yet."""
+    """The copy in ``store``, built from ``star`` first if it is absent or out of date."""
     copy = PartitionedCopy(store, table)
-    if not copy.exists():
+    if not copy.is_current(star):
         copy.build(star)
     return copy

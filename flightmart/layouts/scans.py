@@ -1,4 +1,9 @@
-"""Queries on the copies. A period includes both its ends, and a bare date means its midnight."""
+"""Queries on the copies, each of which is rebuilt first if its source has changed.
+
+A period includes both its ends, and a bare date means its midnight.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,33 +20,53 @@ from flightmart.layouts.copies import (
     period_bucket,
     with_carrier_bucket,
 )
+from flightmart.model.source import BOOKINGS
 from flightmart.model.star import DIM_CABIN, DIM_CARRIER, DIM_FLIGHT, FACT_BOOKING
 from flightmart.operators.profile import profile
 from flightmart.plans.flights import with_flight
 from flightmart.plans.star import open_star
 from flightmart.reports.cancellations import reading_order, refund_summary
+from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 
 # The carrier and the period that the standing counts are named after.
 COUNTED_CARRIER = "HA"
 JANUARY = ("2015-01-01", "2015-01-31")
 
+# The flight dimension that is kept beside the range copy, and the property that dates it.
+COPIED_FLIGHTS = replace(DIM_FLIGHT, name=f"{RANGE_COPY.name}_dim_flight")
+FLIGHTS_COPIED_FROM = f"{COPIED_FLIGHTS.name}.copied_from"
+
 
-def count_on_range_copy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count January's departures, in all and for one carrier, reading only January's partition."""
+def count_on_range_copy(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    carrier: str = COUNTED_CARRIER,
+    period: tuple[str, str] = JANUARY,
+) -> DataFrame:
+    """Count a period's departures, in all and for one carrier, reading only its partitions."""
     copy = open_copy(Store(spark, target), RANGE_COPY, open_star(spark, source))
-    return copy.scan(period=JANUARY).agg(
-        F.count("*").alias("n_january"),
-        F.count_if(F.col("carrier_id") == COUNTED_CARRIER).alias("n_january_ha"),
+    when, who = _names(period, carrier)
+    return copy.scan(period=period).agg(
+        F.count("*").alias(f"n_{when}"),
+        F.count_if(F.col("carrier_id") == carrier).alias(f"n_{when}_{who}"),
     )
 
 
-def count_on_list_copy(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count one carrier's bookings, in all and for January, reading only its partition."""
+def count_on_list_copy(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    carrier: str = COUNTED_CARRIER,
+    period: tuple[str, str] = JANUARY,
+) -> DataFrame:
+    """Count one carrier's bookings, in all and for a period, reading only its partition."""
     copy = open_copy(Store(spark, target), LIST_COPY, open_star(spark, source))
-    return copy.scan(carrier=COUNTED_CARRIER).agg(
-        F.count("*").alias("n_ha"),
-        F.count_if(within(F.col("departure_ts"), *JANUARY)).alias("n_ha_january"),
+    when, who = _names(period, carrier)
+    return copy.scan(carrier=carrier).agg(
+        F.count("*").alias(f"n_{who}"),
+        F.count_if(within(F.col("departure_ts"), *period)).alias(f"n_{who}_{when}"),
     )
 
 
@@ -71,22 +96,31 @@ def refunds_on_range_copy(
 ) -> DataFrame:
     """The refund report, reading only the partitions of the range copy that overlap the period."""
     star, store = open_star(spark, source), Store(spark, target)
-    store.initialize({DIM_FLIGHT: star.dimension(DIM_FLIGHT)})
+    if store.properties.get(FLIGHTS_COPIED_FROM) != (version := star.version(DIM_FLIGHT)):
+        flights = {COPIED_FLIGHTS: star.dimension(DIM_FLIGHT)}
+        store.publish(flights, properties={FLIGHTS_COPIED_FROM: version})
     facts = open_copy(store, RANGE_COPY, star).scan(period=(start, end))
-    flagged = with_flight(facts, store.read(DIM_FLIGHT))
+    flagged = with_flight(facts, store.read(COPIED_FLIGHTS))
     return refund_summary(flagged, star.dimension(DIM_CABIN)).orderBy(*reading_order())
 
 
 def profile_partitions(spark: SparkSession, source: str) -> DataFrame:
     """Exact statistics for every fact column in every partition of the composite copy.
 
-    If ``source`` holds no such copy, the facts are profiled as it would divide them.
+    If ``source`` holds no current copy, the facts are profiled as it would divide them.
     """
-    copy = PartitionedCopy(Store(spark, source), COMPOSITE_COPY)
-    if copy.exists():
+    inputs, star = Source(spark, source), open_star(spark, source)
+    copy = PartitionedCopy(inputs.published, COMPOSITE_COPY)
+    stands_alone = not (inputs.has(FACT_BOOKING) or inputs.has(BOOKINGS))
+    if copy.exists() and (stands_alone or copy.is_current(star)):
         facts = copy.read()
     else:
-        star = open_star(spark, source)
         periods = star.facts().withColumn(PERIOD, period_bucket())
         facts = with_carrier_bucket(periods, star.dimension(DIM_CARRIER))
     return profile(facts, FACT_BOOKING.columns, by=[PERIOD, CARRIER]).drop("position")
+
+
+def _names(period: tuple[str, str], carrier: str) -> tuple[str, str]:
+    """What the counts' columns call the period and the carrier."""
+    when = "january" if tuple(period) == JANUARY else "period"
+    return when, "ha" if carrier == COUNTED_CARRIER else "carrier"

@@ -1,4 +1,4 @@
-"""What the booking system hands over: seven normalised tables, two feeds and some work lists."""
+"""What the booking system hands over: seven normalised tables, feeds, logs and work lists."""
 
 from flightmart.model.table import Check, Field, ForeignKey, Table
 
@@ -116,6 +116,20 @@ ENVELOPE = (
 BOOKING_FEED = Table("booking_feed", ENVELOPE + BOOKINGS.fields)
 FLIGHT_FEED = Table("flight_feed", ENVELOPE + FLIGHTS.fields)
 
+# The logs of committed inserts. They may overlap the export, and may deliver a row many times.
+BOOKING_INSERTS = Table("booking_inserts", BOOKINGS.fields)
+FLIGHT_INSERTS = Table("flight_inserts", FLIGHTS.fields)
+
+# Unchecked rows for the lookup that ``table_name`` names; the other lookups' columns stay null.
+LOOKUP_INSERTS = Table(
+    "lookup_inserts",
+    (Field("message_id", "bigint", required=True), Field("table_name", "string", required=True))
+    + AIRPORTS.fields
+    + CARRIERS.fields
+    + CABINS.fields
+    + PAYMENT_METHODS.fields,
+)
+
 CSV_LINES = Table(
     "csv_lines",
     (

@@ -84,11 +84,20 @@ REJECTED_BOOKINGS = Table(
     "rejected_bookings", (*BOOKINGS.fields, *FLIGHTS.pick(*SCHEDULE_COLUMNS), FAILED_RULES)
 )
 
-# The fact has no booking id, so appends record here which bookings they have already handled.
-HANDLED_BOOKINGS = Table("handled_bookings", BOOKINGS.pick("booking_id"))
+# Bookings that a full load found no flight for. They wait here in case it is inserted later.
+UNMATCHED_BOOKINGS = replace(REJECTED_BOOKINGS, name="unmatched_bookings")
+
+# The fact has no booking id, so every writer enters here the bookings that it has handled. Those
+# that neither of the two tables above holds are facts.
+HANDLED_BOOKINGS = Table("handled_bookings", BOOKINGS.pick("booking_id", "flight_id"))
 
 # What a later booking needs of its flight and cannot get from the flight dimension.
-FLIGHT_SCHEDULE = Table("flight_schedule", FLIGHTS.pick("flight_id", *SCHEDULE_COLUMNS))
+FLIGHT_SCHEDULE = Table(
+    "flight_schedule", FLIGHTS.pick("flight_id", *SCHEDULE_COLUMNS), key=FLIGHTS.key
+)
 
-# The store property that names the folder which the fact was last loaded from in bulk.
-LOADED_FROM = "fact_booking.loaded_from"
+# Store properties: the version of the source's flights that the schedule has taken in, whether the
+# times of facts are cut to the minute, and the years and inherited rows that the calendar holds.
+FLIGHTS_VERSION = "flight_schedule.source_version"
+WHOLE_MINUTES = "fact_booking.whole_minutes"
+CALENDAR_PARTS = "dim_time.parts"

@@ -35,23 +35,32 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [value[0] for value, count in counts if value and count > max(1, HOT_SHARE * n_rows)]
 
 
-def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join of stored ``rows`` to a ``table`` with a unique ``key``.
+def join_skewed(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", stored: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows`` to a ``table`` in which ``key`` is unique.
 
     Rows with a hot key stay where they are and get their few matches by broadcast. Only the rest
     are shuffled. The result is the same whichever keys are hot.
+
+    Finding the hot keys reads ``rows``. If they are costly to compute, pass the ``stored`` table
+    that they take their keys from, and that is read instead.
     """
-    if fits_broadcast(table) or fits_broadcast(rows) or not (hot := hot_keys(rows, key)):
+    stored = rows if stored is None else stored
+    if fits_broadcast(table) or fits_broadcast(stored) or not (hot := hot_keys(stored, key)):
         return rows.join(table, key, how)
     is_hot = _is_one_of(key, hot)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return rows.where(~is_hot).join(table, key, how).union(in_place)
 
 
-def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, column: str, keys: DataFrame, flag: str, stored: DataFrame | None = None
+) -> DataFrame:
     """Add ``flag``: whether ``column`` occurs in ``keys``, one column of unique values."""
     marked = keys.toDF(column).withColumn(flag, F.lit(True))
-    return rows.join(marked, column, "left").withColumn(flag, F.col(flag).isNotNull())
+    joined = join_skewed(rows, marked, column, "left", stored)
+    return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
 def join_role(
@@ -69,10 +78,16 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     shuffle the whole table. Filtering the table by the batch's keys only scans it. A batch too
     large to broadcast needs that shuffle anyway and gets the table as it is.
     """
-    keys = batch.select(key)
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table) or not fits_broadcast(batch.select(key)):
         return table
-    return table.join(F.broadcast(keys), key, "left_semi")
+    return with_keys_of(table, batch, key)
+
+
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose key ``batch`` holds. A small batch's keys are broadcast."""
+    keys = batch.select(key).distinct()
+    keys = F.broadcast(keys) if fits_broadcast(batch.select(key)) else apart(keys, key)
+    return table.join(keys, key, "left_semi").select(table.columns)
 
 
 def without_keys_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:

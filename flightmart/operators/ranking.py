@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import group_apart
+from flightmart.operators.joins import group_apart, join_skewed
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
@@ -17,6 +17,12 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> D
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows for each value of ``key``, and all rows in which it is null."""
+    has_key = F.col(key).isNotNull()
+    return rows.where(has_key).dropDuplicates([key]).union(rows.where(~has_key))
+
+
 def flag_latecomers(
     rows: DataFrame, key: str, sequence: str, eligible: Column, flag: str
 ) -> DataFrame:
@@ -25,7 +31,7 @@ def flag_latecomers(
     spans = group_apart(rows, [key], first, F.max(sequence).alias("_last"))
     contested = spans.where(F.col("_first") < F.col("_last")).drop("_last")
     is_late = F.coalesce(F.col("_first") < F.col(sequence), F.lit(False))
-    return rows.join(contested, key, "left").withColumn(flag, is_late).drop("_first")
+    return join_skewed(rows, contested, key, "left").withColumn(flag, is_late).drop("_first")
 
 
 def top_with_ties(totals: DataFrame, by: Sequence[str], value: str) -> DataFrame:

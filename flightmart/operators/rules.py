@@ -54,7 +54,7 @@ def find_orphans(
     for key in foreign_keys:
         column, found = key.column, f"_{key.column}_found"
         parents = read(key.parent).select(F.col(key.parent.key_column).alias(column))
-        joined = flag_matches(joined, column, narrowed_to(parents, rows, column), found)
+        joined = flag_matches(joined, column, narrowed_to(parents, rows, column), found, rows)
         flags[column] = F.col(column).isNotNull() & ~F.col(found)
     return joined, flags
 

@@ -54,8 +54,9 @@ def is_generated_minute(ts: Column) -> Column:
 
 
 def on_whole_minutes(facts: DataFrame) -> DataFrame:
-    """Cut the three times of each fact to the start of their minute."""
-    return facts.withColumns({role: cut_to_minute(F.col(role)) for role in TIME_ROLES})
+    """Cut the booking, departure and arrival times, where present, to the start of their minute."""
+    roles = [role for role in TIME_ROLES if role in facts.columns]
+    return facts.withColumns({role: cut_to_minute(F.col(role)) for role in roles})
 
 
 def times_in(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

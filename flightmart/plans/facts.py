@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.model.source import BOOKING_FEED, BOOKINGS
 from flightmart.model.star import FACT_BOOKING, LOOKUP_DIMENSIONS, SCHEDULE_COLUMNS
 from flightmart.model.table import Table
-from flightmart.operators.joins import narrowed_to
+from flightmart.operators.joins import fits_broadcast, narrowed_to
 from flightmart.operators.ranking import first_per_key
 from flightmart.operators.rules import (
     Flags,
@@ -38,11 +38,25 @@ def build_facts(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     return with_flight(passing_star_checks(bookings), flights)
 
 
+def build_unmatched(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """The bookings without a flight. Only different flight ids are shuffled to find them."""
+    key = "flight_id"
+    named = bookings.where(F.col(key).isNotNull())
+    if fits_broadcast(flights.select(key)):
+        dangling = named.join(flights, key, "left_anti")
+    else:
+        unknown = materialize(named.select(key).distinct().join(flights, key, "left_anti"))
+        dangling = with_flight(named, unknown, "left_semi")
+    unmatched = bookings.where(F.col(key).isNull()).unionByName(dangling)
+    no_schedule = dict.fromkeys(SCHEDULE_COLUMNS, F.lit(None))
+    return unmatched.withColumns({**no_schedule, "failed_rules": F.array(F.lit(key))})
+
+
 def build_rejects(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     """The bookings that have a flight but break a check rule, with their ``failed_rules``."""
     flags = failed_checks(FACT_BOOKING)
     failing = bookings.where(any_raised(flags))
-    return failing.join(flights, "flight_id").withColumn("failed_rules", raised_names(flags))
+    return with_flight(failing, flights).withColumn("failed_rules", raised_names(flags))
 
 
 def judge_new_bookings(
@@ -63,7 +77,7 @@ def judge_new_bookings(
         {"flight_id": ~has_flight}, failed_checks(FACT_BOOKING), orphans, further_rules or {}
     )
     return enriched.select(
-        *BOOKINGS.columns,
+        *bookings.columns,
         *SCHEDULE_COLUMNS,
         has_flight.alias("has_flight"),
         raised_names(flags).alias("failed_rules"),

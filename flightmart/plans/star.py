@@ -32,10 +32,18 @@ class Star(ABC):
     def __init__(self, source: Source):
         self._source = source
 
+    @abstractmethod
+    def version(self, *dimensions: Table) -> str:
+        """A text that changes whenever the fact or one of these dimensions does."""
+
     @abstractmethod
     def facts(self, *flight_attributes: str) -> DataFrame:
         """The fact's columns, and the named ones of the flight dimension."""
 
+    @abstractmethod
+    def facts_with_ids(self, *flight_attributes: str) -> DataFrame:
+        """The facts with their ``booking_id``, which is null once a load has dropped it."""
+
     @abstractmethod
     def dimension(self, table: Table) -> DataFrame:
         """The rows of one dimension."""
@@ -56,10 +64,17 @@ class DerivedStar(Star):
     flight attributes come with the one join that makes the fact.
     """
 
+    def version(self, *dimensions: Table) -> str:
+        tables = dict.fromkeys([BOOKINGS, FLIGHTS, *(COPIED_FROM[table] for table in dimensions)])
+        return self._source.version(*tables)
+
     def facts(self, *flight_attributes: str) -> DataFrame:
         facts = build_facts(self._source.read(BOOKINGS), self._source.read(FLIGHTS))
         return facts.select(*FACT_BOOKING.columns, *flight_attributes)
 
+    def facts_with_ids(self, *flight_attributes: str) -> DataFrame:
+        return self.facts("booking_id", *flight_attributes)
+
     def dimension(self, table: Table) -> DataFrame:
         if table == DIM_TIME:
             return year_of_minutes(self._source.spark)
@@ -78,6 +93,9 @@ class DerivedStar(Star):
 class LoadedStar(Star):
     """The tables that a load or the streams have published."""
 
+    def version(self, *dimensions: Table) -> str:
+        return self._source.version(FACT_BOOKING, *map(self._holder, dimensions))
+
     def facts(self, *flight_attributes: str) -> DataFrame:
         facts = self._source.read(FACT_BOOKING)
         if not flight_attributes:
@@ -85,8 +103,11 @@ class LoadedStar(Star):
         flights = self.dimension(DIM_FLIGHT).select("flight_id", *flight_attributes)
         return with_flight(facts, flights)
 
+    def facts_with_ids(self, *flight_attributes: str) -> DataFrame:
+        return self.facts(*flight_attributes).withColumn("booking_id", F.lit(None).cast("bigint"))
+
     def dimension(self, table: Table) -> DataFrame:
-        return self._source.read(table)
+        return self._source.read(self._holder(table)).select(table.columns)
 
     def on_calendar(self, rows: DataFrame, role: str) -> DataFrame:
         return rows.join(self.dimension(DIM_TIME).select("time_id").toDF(role), role, "left_semi")
@@ -100,6 +121,11 @@ class LoadedStar(Star):
         )
         return rows.join(attributes, role, "left")
 
+    def _holder(self, dimension: Table) -> Table:
+        """A fact that was loaded alone beside the source tables takes its dimensions from them."""
+        is_published = self._source.published.has(dimension)
+        return dimension if is_published else COPIED_FROM.get(dimension, dimension)
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star published in ``folder`` or, if there is none, the one its source tables imply."""

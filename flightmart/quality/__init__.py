@@ -13,6 +13,7 @@ from flightmart.quality.feeds import (
 )
 from flightmart.quality.plausibility import implausible_flights
 from flightmart.quality.warehouse import (
+    audit_stored_star,
     constraint_report,
     fact_key_violations,
     reconcile_bookings,
@@ -21,6 +22,7 @@ from flightmart.quality.warehouse import (
 )
 
 __all__ = [
+    "audit_stored_star",
     "calendar_attribute_conflicts",
     "calendar_hierarchy_breaks",
     "check_rule_violations",

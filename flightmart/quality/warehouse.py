@@ -1,7 +1,6 @@
 """Audits of the stored source tables and of the star built from them."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +8,9 @@ from pyspark.sql import functions as F
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.functions.times import is_whole_minute
 from flightmart.model.source import BOOKINGS, FLIGHTS, SOURCE_TABLES
-from flightmart.model.star import DIM_TIME, DIMENSIONS, FACT_BOOKING, TIME_ROLES
-from flightmart.model.table import Table
-from flightmart.operators.joins import group_apart, union_all
+from flightmart.model.star import DIM_FLIGHT, DIM_TIME, DIMENSIONS, FACT_BOOKING, TIME_ROLES
+from flightmart.model.table import ForeignKey, Table
+from flightmart.operators.joins import group_apart, join_skewed, union_all
 from flightmart.operators.rules import (
     Flags,
     any_raised,
@@ -20,11 +19,12 @@ from flightmart.operators.rules import (
     missing_values,
     oversized_values,
 )
-from flightmart.plans.calendar import in_calendar_year
-from flightmart.plans.facts import passing_star_checks
+from flightmart.plans.calendar import in_calendar_year, is_generated_minute
+from flightmart.plans.facts import LOOKUP_KEYS, passing_star_checks
 from flightmart.plans.flights import with_flight
-from flightmart.plans.star import Star, open_star
+from flightmart.plans.star import LoadedStar, Star, open_star
 from flightmart.sources.source import Source
+from flightmart.sources.store import Store
 
 
 def source_rule_report(spark: SparkSession, source: str) -> DataFrame:
@@ -51,12 +51,7 @@ def source_orphans(spark: SparkSession, source: str) -> DataFrame:
     """Every value that breaks one of the source's foreign keys, with the rows that hold it."""
     inputs = Source(spark, source)
     return union_all(
-        inputs.read(table)
-        .where(F.col(key.column).isNotNull())
-        .groupBy(F.col(key.column).alias(key.parent.key_column))
-        .agg(F.count("*").alias("n_rows"))
-        .join(inputs.read(key.parent), key.parent.key_column, "left_anti")
-        .select(
+        _orphan_values(inputs.read(table), key, inputs.read(key.parent)).select(
             F.lit(table.name).alias("table_name"),
             F.lit(key.column).alias("column_name"),
             F.col(key.parent.key_column).cast("string").alias("missing_value"),
@@ -71,20 +66,55 @@ def source_orphans(spark: SparkSession, source: str) -> DataFrame:
 def fact_key_violations(spark: SparkSession, source: str) -> DataFrame:
     """The values of the fact's ten-column key that several facts share or that have a null part.
 
-    The flight determines five of the ten, so bookings are grouped by the rest before the join.
+    A stored star has no booking ids, so there ``first_booking_id`` is null.
     """
-    inputs = Source(spark, source)
-    groups = group_apart(
-        passing_star_checks(inputs.read(BOOKINGS)),
-        [name for name in FACT_BOOKING.key if name in BOOKINGS.columns],
-        F.count("*").alias("n_rows"),
-        F.min("booking_id").alias("first_booking_id"),
-    )
+    star = open_star(spark, source)
+    measures = F.count("*").alias("n_rows"), F.min("booking_id").alias("first_booking_id")
+    if isinstance(star, LoadedStar):
+        groups = star.facts_with_ids().groupBy(*FACT_BOOKING.key).agg(*measures)
+    else:
+        # The flight determines five of the ten columns, so the others are grouped before the join.
+        inputs = Source(spark, source)
+        own_key = [name for name in FACT_BOOKING.key if name in BOOKINGS.columns]
+        bookings = passing_star_checks(inputs.read(BOOKINGS))
+        grouped = bookings.groupBy(own_key).agg(*measures)
+        groups = join_skewed(grouped, inputs.read(FLIGHTS), "flight_id", stored=bookings)
     has_null = _has_null_key(FACT_BOOKING).alias("has_null")
-    return (
-        groups.join(inputs.read(FLIGHTS), "flight_id")
-        .select(*FACT_BOOKING.key, "n_rows", has_null, "first_booking_id")
-        .where(_is_bad_key(FACT_BOOKING))
+    findings = groups.select(*FACT_BOOKING.key, "n_rows", has_null, "first_booking_id")
+    return findings.where(_is_bad_key(FACT_BOOKING))
+
+
+def audit_stored_star(spark: SparkSession, source: str) -> DataFrame:
+    """Count and total the facts of the star stored in ``source`` that reports would get wrong.
+
+    For the subject ``key``, a fact is ``repeated`` if another has its key and ``incomplete`` if
+    part of that is null. For each of the three times, it is ``unmatched`` if the calendar has no
+    row for exactly that instant and ``ambiguous`` if it has several. No source table is read.
+    """
+    store = Store(spark, source)
+    if not store.has(FACT_BOOKING):
+        raise FileNotFoundError(f"{source} holds no published fact")
+    facts = store.read(FACT_BOOKING)
+    measures = F.count("*").alias("n_rows"), F.sum("amount").alias("amount")
+    key_findings = {"repeated": F.col("n_rows") > 1, "incomplete": _has_null_key(FACT_BOOKING)}
+    audits = {"key": (facts.groupBy(*FACT_BOOKING.key).agg(*measures), key_findings)}
+    calendar = store.read(DIM_TIME).groupBy("time_id").agg(F.count("*").alias("n_matches"))
+    time_findings = {"unmatched": F.col("n_matches").isNull(), "ambiguous": F.col("n_matches") > 1}
+    for role in TIME_ROLES:
+        instants = facts.groupBy(F.col(role).alias("time_id")).agg(*measures)
+        audits[role] = instants.join(calendar, "time_id", "left"), time_findings
+
+    def line(subject: str, finding: str, applies: Column) -> Column:
+        return F.struct(
+            F.lit(subject).alias("subject"),
+            F.lit(finding).alias("finding"),
+            _n_rows_where(applies).alias("n_facts"),
+            sum_or_zero(F.when(applies, F.col("amount"))).alias("amount_total"),
+        )
+
+    return union_all(
+        _report(groups, [line(subject, *finding) for finding in findings.items()])
+        for subject, (groups, findings) in audits.items()
     )
 
 
@@ -95,8 +125,12 @@ def constraint_report(spark: SparkSession, source: str) -> DataFrame:
     key by each row whose non-null value its parent lacks.
     """
     star = open_star(spark, source)
-    reports = [_key_report(_dimension_keys(star, table), table, {}) for table in DIMENSIONS]
-    fact_keys, orphans = _find_fact_orphans(star, _per_key(star.facts(), FACT_BOOKING))
+    reports = [_key_report(_per_key(star.dimension(t), t), t, {}) for t in DIMENSIONS]
+    fact_keys, orphans = _per_key(star.facts(), FACT_BOOKING), {}
+    if isinstance(star, LoadedStar):
+        reports += [_stored_orphan_report(star, key) for key in FACT_BOOKING.foreign_keys]
+    else:
+        fact_keys, orphans = _find_derived_orphans(star, fact_keys)
     return union_all([*reports, _key_report(fact_keys, FACT_BOOKING, orphans)])
 
 
@@ -145,33 +179,44 @@ def _per_key(rows: DataFrame, table: Table) -> DataFrame:
     return group_apart(rows, table.key, F.count("*").alias("n_rows"))
 
 
-def _dimension_keys(star: Star, table: Table) -> DataFrame:
-    return _per_key(star.dimension(table), table)
+def _orphan_values(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
+    """The values of a foreign key that ``parent`` lacks, with their ``n_rows``."""
+    return (
+        rows.where(F.col(key.column).isNotNull())
+        .groupBy(F.col(key.column).alias(key.parent.key_column))
+        .agg(F.count("*").alias("n_rows"))
+        .join(parent, key.parent.key_column, "left_anti")
+    )
 
 
-def _find_fact_orphans(star: Star, facts: DataFrame) -> tuple[DataFrame, Flags]:
-    to_tables = [key for key in FACT_BOOKING.foreign_keys if key.parent != DIM_TIME]
-    # A dimension under audit may repeat a key, which must not multiply the facts.
-    facts, orphans = find_orphans(facts, to_tables, partial(_dimension_keys, star))
-    undated = {}
-    for role in TIME_ROLES:
-        facts = star.with_calendar(facts, role, {"year": f"{role}_year"})
-        undated[role] = F.col(role).isNotNull() & F.col(f"{role}_year").isNull()
-    return facts, {**orphans, **undated}
+def _stored_orphan_report(star: Star, key: ForeignKey) -> DataFrame:
+    """One foreign key's row, from a scan of its column that shuffles only the different values."""
+    orphans = _orphan_values(star.facts(), key, star.dimension(key.parent))
+    return _report(orphans, [_foreign_line(FACT_BOOKING, key, sum_or_zero("n_rows"))])
+
+
+def _find_derived_orphans(star: Star, facts: DataFrame) -> tuple[DataFrame, Flags]:
+    """Flag orphans without a shuffle: a derived fact has its flight and a known calendar."""
+    facts, orphans = find_orphans(facts, LOOKUP_KEYS, lambda t: _per_key(star.dimension(t), t))
+    undated = {role: (~is_generated_minute(F.col(role))).eqNullSafe(True) for role in TIME_ROLES}
+    return facts, {**orphans, **undated, DIM_FLIGHT.key_column: F.lit(False)}
 
 
 def _key_report(keys: DataFrame, table: Table, orphans: Flags) -> DataFrame:
-    """The constraint report's rows for one table, from its distinct ``keys``."""
+    """From a table's distinct ``keys``, the rows for its primary key and flagged foreign keys."""
     primary = {"parent_table": None, "checked_rows": table.key_checked_rows.value}
     n_bad_keys = _n_rows_where(_is_bad_key(table))
     lines = [_line(table, column, "primary", n_bad_keys, **primary) for column in table.key]
-    for key in table.foreign_keys:
-        foreign = {"parent_table": key.parent.name, "checked_rows": key.checked_rows.value}
-        n_orphans = _n_rows_where(orphans[key.column])
-        lines.append(_line(table, key.column, "foreign", n_orphans, **foreign))
+    flagged = [key for key in table.foreign_keys if key.column in orphans]
+    lines += [_foreign_line(table, key, _n_rows_where(orphans[key.column])) for key in flagged]
     return _report(keys, lines)
 
 
+def _foreign_line(table: Table, key: ForeignKey, n_orphans: Column) -> Column:
+    labels = {"parent_table": key.parent.name, "checked_rows": key.checked_rows.value}
+    return _line(table, key.column, "foreign", n_orphans, **labels)
+
+
 def _line(table: Table, column: str, kind: str, count: Column, **labels: str | None) -> Column:
     """One row of a report on rules: some text and the aggregate ``count`` of violations."""
     labels = {"table_name": table.name, "column_name": column, "kind": kind, **labels}

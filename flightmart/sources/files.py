@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on any file system that it can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,9 +10,11 @@ class Folder:
     """A folder on the cluster's file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._new_path = self._apache.hadoop.fs.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._root = self._new_path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._root.getFileSystem(self._settings)
 
     @property
     def address(self) -> str:
@@ -21,9 +24,30 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match the glob ``pattern``."""
-        return len(self._files.globStatus(self._path(pattern)) or ())
+    def last(self, pattern: str) -> str | None:
+        """Of the names that match the glob ``pattern``, the one that sorts last."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def parquet_columns(self, name: str) -> Iterator[set[str]]:
+        """The columns of the first and the last Parquet file at ``name``, without a Spark job.
+
+        Folders like ``column=value`` add their column. If there is no file, there is no result.
+        """
+        if not self.exists(name):
+            return
+        path = self._path(name)
+        if self._files.getFileStatus(path).isFile():
+            parquet = self._apache.parquet
+            only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+            footer = parquet.hadoop.ParquetFileReader.readFooter(self._settings, path, only_schema)
+            schema = footer.getFileMetaData().getSchema()
+            yield {schema.getFieldName(i).lower() for i in range(schema.getFieldCount())}
+            return
+        entries = self._files.globStatus(self._path(f"{name}/[!_.]*"))
+        for entry in {entries[end].getPath().getName() for end in (0, -1) if entries}:
+            partition = {entry.partition("=")[0].lower()}
+            yield from (found | partition for found in self.parquet_columns(f"{name}/{entry}"))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))

@@ -1,42 +1,51 @@
 """The input tables of a job."""
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
-from flightmart.session import concurrently
+from flightmart.sources.files import Folder
 from flightmart.sources.store import Store
 
 # A large backlog is streamed in steps of this size, so that a stop loses at most one of them.
 BYTES_PER_BATCH = 2**40
 
 
+@dataclass(frozen=True)
+class Inserts:
+    """A stream of a table's ``rows``. In another ``generation``, new files may repeat old rows."""
+
+    rows: DataFrame
+    generation: str
+
+
 class Source:
     """A folder of exports, in which each table is a file or folder called ``<table>.parquet``.
 
     A table that a job has published into the same folder takes the place of its export, so one
-    job's target can be the next one's source.
+    job's target can be the next one's source. An export that lacks a declared column is refused,
+    since Spark would read that column as nulls.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.published = Store(spark, folder)
         self.folder = self.published.root
+        self._files = Folder(spark, self.folder)
+        self._verified = set()
+
+    def has(self, table: Table) -> bool:
+        return self.published.has(table) or self._files.exists(_export(table))
 
     def read(self, table: Table, updated_in: Store | None = None) -> DataFrame:
         """The table under its declared schema, or its version in ``updated_in`` if there is one."""
         for store in (updated_in, self.published):
             if store and store.has(table):
                 return store.read(table)
-        return self.spark.read.schema(table.ddl).parquet(self._export(table))
-
-    def verify(self, *tables: Table) -> None:
-        """Raise if an export lacks a declared column, which ``read`` would fill with nulls."""
-        exported = [table for table in tables if not self.published.has(table)]
-        readers = [partial(self.spark.read.parquet, self._export(table)) for table in exported]
-        for table, rows in zip(exported, concurrently(self.spark, readers), strict=True):
-            table.require_columns(rows.columns)
+        self._verify(table)
+        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{_export(table)}")
 
     def messages(self, feed: Table, *columns: str) -> DataFrame:
         """One row per message of a feed: its id and ``columns``, or all columns if none is named.
@@ -46,16 +55,43 @@ class Source:
         deliveries = self.read(feed)
         return (deliveries.select("message_id", *columns) if columns else deliveries).distinct()
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The export as a stream of inserts: each file that appears in it is read once."""
+    def stream(self, table: Table, files_per_batch: int | None = None) -> Inserts:
+        """The table as a stream of inserts: each file that appears in it is read once.
+
+        The folder must exist. A table that it lacks has had no inserts yet.
+        """
+        if not self._files.exists("."):
+            raise FileNotFoundError(f"there is no source folder {self.folder}")
         # By default Spark ignores a file dated over a week before the newest one that it has seen.
         reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        # A plain path must be a folder; a glob may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        # A plain path must be a folder; a glob may also match single files.
+        if self.published.has(table):
+            committed = ",".join(self.published.parts(table))
+            rows = reader.parquet(f"{self.folder}/{table.name}/load={{{committed}}}")
+            return Inserts(rows, f"{self._files.address} {self.published.generation(table)}")
+        self._verify(table)
+        return Inserts(reader.parquet(f"{self.folder}/{{{_export(table)}}}"), self._files.address)
+
+    def version(self, *tables: Table) -> str:
+        """A text that changes whenever one of the ``tables`` does. No row is read for it."""
+        marks = [self.published.parts(table)[-1] for table in tables if self.published.has(table)]
+        exports = [f"{self.folder}/{_export(t)}" for t in tables if not self.published.has(t)]
+        if exports:
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            file_marks = F.xxhash64("path", "length", "modificationTime")
+            marks += reader.load(exports).coalesce(1).agg(F.bit_xor(file_marks)).first()
+        return " ".join(map(str, marks))
+
+    def _verify(self, table: Table) -> None:
+        if table not in self._verified:
+            for columns in self._files.parquet_columns(_export(table)):
+                table.require_columns(columns)
+            self._verified.add(table)
+
 
-    def _export(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+def _export(table: Table) -> str:
+    return f"{table.name}.parquet"

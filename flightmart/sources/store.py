@@ -1,20 +1,23 @@
 """Parquet tables that are published together or not at all.
 
 Every write goes to a new folder, ``<root>/<table>/load=<id>``, that no reader knows about. A
-numbered manifest in ``<root>/_manifests``, written last, lists the folders of every table. A job
-that stops halfway therefore leaves the earlier tables as they were, and can simply be run again.
-Nothing is ever overwritten or removed.
+numbered manifest in ``<root>/_manifests``, written last, lists the parts of every table: such
+folders, or single files in them. A job that stops halfway therefore leaves the earlier tables as
+they were, and can simply be run again. Nothing is ever overwritten or removed.
 """
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from threading import Lock
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
 from flightmart.session import concurrently
@@ -30,6 +33,37 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published after this one had read the tables."""
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What one visible step does to a store. Steps that touch different files add up with ``+``.
+
+    ``supersede`` names files, as ``Store.files`` does, whose rows ``append`` brings up to date.
+    """
+
+    replace: Rows = field(default_factory=dict)
+    append: Rows = field(default_factory=dict)
+    supersede: Mapping[Table, Collection[str]] = field(default_factory=dict)
+    drop: Collection[Table] = ()
+    properties: Mapping[str, Any] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return any(vars(self).values())
+
+    def __add__(self, other: "Changes") -> "Changes":
+        if self.replace.keys() & other.replace or self.supersede.keys() & other.supersede:
+            raise ValueError("both steps rewrite the same table")
+        append = {**self.append, **other.append}
+        for table in self.append.keys() & other.append:
+            append[table] = table.conform(self.append[table]).union(table.conform(append[table]))
+        return Changes(
+            {**self.replace, **other.replace},
+            append,
+            {**self.supersede, **other.supersede},
+            (*self.drop, *other.drop),
+            {**self.properties, **other.properties},
+        )
+
+
 class Store:
     """The tables under ``root`` as of opening, plus what is published through this object.
 
@@ -41,10 +75,11 @@ class Store:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._lock = Lock()
-        self.version = self._manifests.count("*.json")
-        self._manifest = {"tables": {}, "properties": {}}
-        if self.version:
-            self._manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
+        self.version = 0
+        self._manifest = {"tables": {}, "generations": {}, "properties": {}}
+        if newest := self._manifests.last("[0-9]*.json"):
+            self.version = int(newest.removesuffix(".json"))
+            self._manifest |= json.loads(self._manifests.read_text(newest))
 
     @property
     def properties(self) -> Mapping[str, Any]:
@@ -54,9 +89,39 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never published."""
-        return self._read_loads(table, self._manifest["tables"].get(table.name, []))
+    def parts(self, table: Table) -> list[str]:
+        """The table's folders and files, named after ``load=``. Each change adds a new last one."""
+        return self._manifest["tables"].get(table.name, [])
+
+    def generation(self, table: Table) -> str:
+        """A name that stays the same for as long as the table is only appended to."""
+        return self._manifest["generations"].get(table.name, "")
+
+    def read(self, table: Table, files: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its ``files``; none if it was never published."""
+        parts = self.parts(table) if files is None else files
+        if not parts:
+            nulls = [f"CAST(NULL AS {column.type}) AS `{column.name}`" for column in table.fields]
+            return self.spark.range(1).selectExpr(nulls).limit(0)
+        return self._scan(table, parts).select(table.columns)
+
+    def files(self, table: Table) -> dict[str, int]:
+        """The table's current data files, with their sizes in bytes."""
+        if not self.has(table):
+            return {}
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([self._path(table, part) for part in self.parts(table)])
+        sizes = listing.select("_metadata.file_path", "length").collect()
+        return {_part_of(address): size for address, size in sizes}
+
+    def files_holding(self, table: Table, keys: DataFrame) -> set[str]:
+        """The files with a row that matches ``keys``, which are some columns of the table."""
+        if not self.has(table):
+            return set()
+        file = F.col("_metadata.file_path").alias("file")
+        held = self._scan(table, self.parts(table)).select(*keys.columns, file).distinct()
+        found = held.join(keys, keys.columns, "left_semi").select("file").distinct()
+        return {_part_of(address) for (address,) in found.collect()}
 
     def publish(
         self,
@@ -65,69 +130,74 @@ class Store:
         drop: Iterable[Table] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> dict[Table, DataFrame]:
-        """Replace some tables, append to others and unlist those in ``drop``, in one visible step.
+        """Replace some tables, append to others and unlist those in ``drop``; see ``apply``."""
+        return self.apply(Changes(replace or {}, append or {}, {}, tuple(drop), properties or {}))
+
+    def apply(self, changes: Changes) -> dict[Table, DataFrame]:
+        """Make all ``changes`` visible in one step; without any, nothing is written.
 
         Returns the rows just written to each table, as read back from their files.
         """
-        replace, append, properties = replace or {}, append or {}, properties or {}
-        if replace.keys() & append.keys():
+        if changes.replace.keys() & changes.append.keys():
             raise ValueError("a table cannot be both replaced and appended to")
-        typed = {table: table.conform(rows) for table, rows in {**replace, **append}.items()}
+        if not changes:
+            return {}
+        written = {**changes.replace, **changes.append}
+        typed = {table: table.conform(rows) for table, rows in written.items()}
         load = uuid4().hex
         concurrently(
             self.spark, [partial(self._write, table, load, rows) for table, rows in typed.items()]
         )
         with self._lock:
-            tables = dict(self._manifest["tables"])
-            for table in drop:
-                tables.pop(table.name, None)
+            manifest = {name: dict(section) for name, section in self._manifest.items()}
+            manifest["properties"] |= changes.properties
+            for table in changes.drop:
+                manifest["tables"].pop(table.name, None)
             for table in typed:
-                kept = tables.get(table.name, []) if table in append else []
-                tables[table.name] = [*kept, load]
-            self._commit({"tables": tables, "properties": {**self.properties, **properties}})
+                kept = self.parts(table) if table in changes.append else []
+                if superseded := changes.supersede.get(table):
+                    kept = self._parts_without(table, set(superseded))
+                if superseded or not kept:
+                    manifest["generations"][table.name] = load
+                manifest["tables"][table.name] = [*kept, load]
+            self._commit(manifest)
             names = ", ".join(table.name for table in typed)
             log.info("published version %d of %s: %s", self.version, self.root, names)
-        return {table: self._read_loads(table, [load]) for table in typed}
+        return {table: self.read(table, [load]) for table in typed}
 
     def initialize(self, rows: Rows) -> None:
         """Publish those of the tables that the store does not have yet."""
-        absent = {table: rows[table] for table in rows if not self.has(table)}
-        if absent:
-            self.publish(replace=absent)
-
-    def compact(self, *tables: Table) -> None:
-        """Rewrite tables that many appends have left in small files. Their rows stay the same."""
-        self.publish(
-            replace={
-                table: self.read(table).hint("rebalance", *table.partition_by) for table in tables
-            }
-        )
+        self.publish(replace={table: rows[table] for table in rows if not self.has(table)})
 
     def _write(self, table: Table, load: str, rows: DataFrame) -> None:
-        rows.write.partitionBy(list(table.partition_by)).parquet(self._folder(table, load))
+        rows.write.partitionBy(list(table.partition_by)).parquet(self._path(table, load))
 
     def _commit(self, manifest: dict[str, Any]) -> None:
         try:
-            self._manifests.create(_manifest_name(self.version + 1), json.dumps(manifest).encode())
+            self._manifests.create(f"{self.version + 1:010d}.json", json.dumps(manifest).encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from error
         self._manifest = manifest
         self.version += 1
 
-    def _read_loads(self, table: Table, loads: list[str]) -> DataFrame:
-        if not loads:
-            nulls = [f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields]
-            return self.spark.range(1).selectExpr(nulls).limit(0)
+    def _parts_without(self, table: Table, files: set[str]) -> list[str]:
+        """The table's parts, where a folder that loses some ``files`` gives way to its others."""
+        parts = set(self.parts(table))
+        if opened := parts & {file.partition("/")[0] for file in files}:
+            parts = parts - opened | set(map(_part_of, self._scan(table, opened).inputFiles()))
+        return sorted(parts - files)
+
+    def _scan(self, table: Table, parts: Iterable[str]) -> DataFrame:
         return (
             self.spark.read.schema(f"{table.ddl}, load string")
             .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*(self._folder(table, load) for load in loads))
-            .select(table.columns)
+            .parquet(*(self._path(table, part) for part in parts))
         )
 
-    def _folder(self, table: Table, load: str) -> str:
-        return f"{self.root}/{table.name}/load={load}"
+    def _path(self, table: Table, part: str) -> str:
+        return f"{self.root}/{table.name}/load={part}"
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _part_of(address: str) -> str:
+    """A file's name in the manifest, from its URI."""
+    return unquote(address.rpartition("/load=")[2])

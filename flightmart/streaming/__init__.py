@@ -6,6 +6,7 @@ result. Each micro-batch takes effect exactly once, whenever the job is stopped.
 watermarks: no row is too late.
 """
 
+from flightmart.streaming.dimensions import take_in_dimensions
 from flightmart.streaming.intake import take_in_bookings
 from flightmart.streaming.matching import match_bookings_to_flights
 from flightmart.streaming.monitors import (
@@ -15,6 +16,7 @@ from flightmart.streaming.monitors import (
 )
 from flightmart.streaming.sessions import track_client_sessions
 from flightmart.streaming.star_sync import (
+    load_and_follow,
     screen_bookings,
     sync_bookings,
     sync_calendar,
@@ -22,8 +24,11 @@ from flightmart.streaming.star_sync import (
     sync_lookups,
     sync_warehouse,
 )
+from flightmart.streaming.upkeep import compact_tables
 
 __all__ = [
+    "compact_tables",
+    "load_and_follow",
     "match_bookings_to_flights",
     "screen_bookings",
     "sync_bookings",
@@ -32,6 +37,7 @@ __all__ = [
     "sync_lookups",
     "sync_warehouse",
     "take_in_bookings",
+    "take_in_dimensions",
     "track_client_sessions",
     "track_oversold_flights",
     "track_refunds",

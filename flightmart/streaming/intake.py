@@ -12,9 +12,9 @@ from flightmart.operators.ranking import flag_latecomers
 from flightmart.plans.intake import screen, unseen_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Store
+from flightmart.sources.store import Changes, Store
 from flightmart.streaming.revised import RevisedTable
-from flightmart.streaming.runner import Changes, drain
+from flightmart.streaming.runner import drain
 
 ACCEPTED_SUBMISSIONS = RevisedTable("accepted_submissions", BOOKING_FEED.fields, key=["booking_id"])
 REFUSED_SUBMISSIONS = Table(
@@ -33,11 +33,8 @@ def take_in_bookings(
     """
     inputs, store = Source(spark, source), Store(spark, target)
     deliveries = inputs.stream(BOOKING_FEED, files_per_batch)
-    drain(deliveries, store, "booking_submissions", partial(_judge_submissions, inputs, store))
-    return _verdicts(store)
-
-
-def _verdicts(store: Store) -> DataFrame:
+    judge = partial(_judge_submissions, inputs, store)
+    drain(deliveries, store, "booking_submissions", judge, ignores_repeats=True)
     accepted = ACCEPTED_SUBMISSIONS.read(store).withColumn("verdict", F.lit("accepted"))
     judged = union_all([accepted, store.read(REFUSED_SUBMISSIONS)])
     return judged.select("message_id", "booking_id", "verdict")
@@ -52,10 +49,10 @@ def _judge_submissions(inputs: Source, store: Store, batch: DataFrame) -> Change
         .when(F.col("orphan"), "orphan")
         .when(F.col("known"), "duplicate")
     )
-    screened = screen(unseen_messages(batch, _verdicts(store)), BOOKINGS, inputs.read)
-    new = screened.select(*batch.columns, fault.alias("verdict"))
-    named = batch.select("booking_id").distinct()
-    holders = ACCEPTED_SUBMISSIONS.read(store).join(named, "booking_id", "left_semi")
+    seen = union_all([ACCEPTED_SUBMISSIONS.ever_written(store), store.read(REFUSED_SUBMISSIONS)])
+    messages = materialize(unseen_messages(batch, seen))
+    new = screen(messages, BOOKINGS, inputs.read).select(*batch.columns, fault.alias("verdict"))
+    holders = ACCEPTED_SUBMISSIONS.matching(store, messages, "booking_id")
 
     contenders = materialize(union_all([new, holders]))
     ranked = flag_latecomers(contenders, "booking_id", "message_id", verdict.isNull(), "late")

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from flightmart.functions.times import SECOND, elapsed
 from flightmart.model.source import BOOKING_FEED, FLIGHT_FEED, FLIGHTS
 from flightmart.model.table import Field, Table
-from flightmart.operators.joins import apart, narrowed_to, union_all
+from flightmart.operators.joins import narrowed_to, union_all
 from flightmart.operators.ranking import first_per_key
+from flightmart.plans.flights import with_flight
 from flightmart.plans.intake import unseen_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Store
+from flightmart.sources.store import Changes, Store
 from flightmart.streaming.revised import RevisedTable
-from flightmart.streaming.runner import Changes, drain
+from flightmart.streaming.runner import drain
 
 ANNOUNCEMENTS = Table(
     "flight_announcements",
@@ -31,7 +32,7 @@ FLIGHT_MATCHES = RevisedTable(
         *FLIGHTS.pick("carrier_id", "departure_ts"),
         Field("wait_seconds", "bigint"),
     ),
-    key=["message_id"],
+    key=["message_id", "flight_id"],
 )
 
 
@@ -51,24 +52,25 @@ def match_bookings_to_flights(
         named = batch.select(ANNOUNCEMENTS.columns).where(F.col("flight_id").isNotNull())
         changes = {ANNOUNCEMENTS: _earliest(named)}
         if FLIGHT_MATCHES.exists(store):
-            affected = materialize(
-                FLIGHT_MATCHES.read(store)
-                .where(F.col("status") != "stored")
-                .join(named.select("flight_id").distinct(), "flight_id", "left_semi")
-            )
+            matches = FLIGHT_MATCHES.matching(store, named, "flight_id")
+            affected = materialize(matches.where(F.col("status") != "stored"))
             earlier = narrowed_to(store.read(ANNOUNCEMENTS), named, "flight_id")
             released = _match(affected.select(booking_columns), union_all([named, earlier]))
             changes |= FLIGHT_MATCHES.revise(store, add=released, withdraw=affected)
         return Changes(append=changes)
 
     def on_bookings(batch: DataFrame) -> Changes:
-        bookings = unseen_messages(batch.select(booking_columns), FLIGHT_MATCHES.read(store))
+        seen = FLIGHT_MATCHES.ever_written(store)
+        bookings = materialize(unseen_messages(batch.select(booking_columns), seen))
         stored = inputs.read(FLIGHTS).select("flight_id", "carrier_id", "departure_ts")
         known = narrowed_to(union_all([stored, store.read(ANNOUNCEMENTS)]), batch, "flight_id")
         return Changes(append=FLIGHT_MATCHES.revise(store, add=_match(bookings, known)))
 
-    drain(inputs.stream(FLIGHT_FEED, files_per_batch), store, ANNOUNCEMENTS.name, on_flights)
-    drain(inputs.stream(BOOKING_FEED, files_per_batch), store, FLIGHT_MATCHES.name, on_bookings)
+    for feed, name, changes_for in (
+        (FLIGHT_FEED, ANNOUNCEMENTS.name, on_flights),
+        (BOOKING_FEED, FLIGHT_MATCHES.name, on_bookings),
+    ):
+        drain(inputs.stream(feed, files_per_batch), store, name, changes_for, ignores_repeats=True)
     return FLIGHT_MATCHES.read(store).drop("received_ts", "revision")
 
 
@@ -81,14 +83,14 @@ def _match(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     """Each booking message with its status, given stored flights and flight messages together."""
     announced = F.col("announced_ts")
     first_known = (
-        apart(_earliest(flights), "flight_id")
+        _earliest(flights)
         .withColumnRenamed("received_ts", "announced_ts")
         .withColumn("status", F.when(announced.isNull(), "stored").otherwise("announced"))
         .drop("message_id")
     )
     wait = F.greatest(elapsed(F.col("received_ts"), announced, SECOND), F.lit(0))
     return (
-        bookings.join(first_known, "flight_id", "left")
+        with_flight(bookings, first_known, "left")
         .withColumn("wait_seconds", F.when(F.col("status").isNotNull(), wait))
         .fillna("waiting", ["status"])
     )

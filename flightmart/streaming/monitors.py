@@ -1,5 +1,7 @@
 """Running figures that follow the bookings as they come in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from flightmart.plans.intake import unseen_messages
 from flightmart.session import defaults
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Store
+from flightmart.sources.store import Changes, Store
 from flightmart.streaming.revised import RevisedTable
-from flightmart.streaming.runner import Changes, drain
+from flightmart.streaming.runner import drain
 
 # State that grows with the data belongs on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
@@ -99,7 +101,7 @@ def track_weekly_revenue(
         )
 
     deliveries = Source(spark, source).stream(BOOKING_FEED, files_per_batch)
-    drain(deliveries, store, WEEKLY_REVENUE.name, changes_for)
+    drain(deliveries, store, WEEKLY_REVENUE.name, changes_for, ignores_repeats=True)
     return store.read(WEEKLY_REVENUE)
 
 
@@ -111,9 +113,9 @@ def track_oversold_flights(
     Spark's state store holds every flight's totals and passes on only those that a batch changed.
     """
     inputs, store = Source(spark, source), Store(spark, target)
+    inserts = inputs.stream(BOOKINGS, files_per_batch)
     totals = (
-        inputs.stream(BOOKINGS, files_per_batch)
-        .where(F.col("flight_id").isNotNull())
+        inserts.rows.where(F.col("flight_id").isNotNull())
         .groupBy("flight_id")
         .agg(
             F.count("*").alias("n_bookings"),
@@ -129,11 +131,11 @@ def track_oversold_flights(
             .withColumn("pax_over", F.col("pax_total") - F.col("seats"))
             .where(F.col("pax_over") > 0)
         )
-        outdated = OVERSOLD_FLIGHTS.read(store).join(changed, "flight_id", "left_semi")
+        outdated = OVERSOLD_FLIGHTS.matching(store, changed, "flight_id")
         return Changes(append=OVERSOLD_FLIGHTS.revise(store, add=oversold, withdraw=outdated))
 
     with defaults(spark, STATE_ON_DISK):
-        drain(totals, store, OVERSOLD_FLIGHTS.name, changes_for, output_mode="update")
+        drain(replace(inserts, rows=totals), store, OVERSOLD_FLIGHTS.name, changes_for, "update")
     return OVERSOLD_FLIGHTS.read(store).drop("revision")
 
 

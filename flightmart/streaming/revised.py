@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.model.table import Field, Table
+from flightmart.operators.joins import with_keys_of
 from flightmart.sources.store import Rows, Store
 
 
 class RevisedTable:
-    """Two append-only tables: every row ever written, and those of them since withdrawn.
+    """Two append-only tables: every row ever written, and the ``key`` of those since withdrawn.
 
     A micro-batch thus writes only what it changes, however large the result has grown.
     """
@@ -23,18 +24,37 @@ class RevisedTable:
     def exists(self, store: Store) -> bool:
         return store.has(self._written)
 
+    def ever_written(self, store: Store) -> DataFrame:
+        """All rows, also the withdrawn ones. Reading them takes no join."""
+        return store.read(self._written)
+
     def read(self, store: Store) -> DataFrame:
         """The current rows, each with the ``revision`` that wrote it."""
-        written, withdrawn = store.read(self._written), store.read(self._withdrawn)
-        return written.join(withdrawn, withdrawn.columns, "left_anti").select(written.columns)
+        return _current(store.read(self._written), store.read(self._withdrawn))
+
+    def matching(self, store: Store, batch: DataFrame, column: str) -> DataFrame:
+        """The current rows whose ``column``, a part of the key, has a value that ``batch`` has.
+
+        Both tables are narrowed before they meet, so a small batch shuffles none of the history.
+        """
+        tables = self._written, self._withdrawn
+        return _current(*(with_keys_of(store.read(table), batch, column) for table in tables))
 
     def revise(self, store: Store, add: DataFrame, withdraw: DataFrame | None = None) -> Rows:
-        """What to append to the store to add some rows and withdraw others that ``read`` gave."""
+        """What to append to the store to add some rows and withdraw other, current ones."""
         changes = {self._written: add.withColumn("revision", F.lit(store.version + 1))}
         if withdraw is not None and self.exists(store):
             changes[self._withdrawn] = withdraw
         return changes
 
-    def compact(self, store: Store) -> None:
-        """Rewrite the table as its current rows alone."""
-        store.publish({self._written: self.read(store).hint("rebalance")}, drop=[self._withdrawn])
+    def compact(self, store: Store) -> tuple[int, int]:
+        """Rewrite the table as its current rows alone; return its files before and after."""
+        files_before = len(store.files(self._written)) + len(store.files(self._withdrawn))
+        if len(store.parts(self._written)) > 1:
+            current = self.read(store).hint("rebalance")
+            store.publish({self._written: current}, drop=[self._withdrawn])
+        return files_before, len(store.files(self._written))
+
+
+def _current(written: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    return written.join(withdrawn, withdrawn.columns, "left_anti").select(written.columns)

@@ -6,48 +6,48 @@ in the same step as its rows, and a batch whose number it already has is passed
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from flightmart.sources.files import Folder
-from flightmart.sources.store import Rows, Store
+from flightmart.sources.source import Inserts
+from flightmart.sources.store import Changes, Store
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Changes:
-    """All that one micro-batch does to a store."""
-
-    replace: Rows | None = None
-    append: Rows | None = None
-
-
 def drain(
-    stream: DataFrame,
+    inserts: Inserts,
     store: Store,
     name: str,
     changes_for: Callable[[DataFrame], Changes],
     output_mode: str = "append",
+    ignores_repeats: bool = False,
 ) -> None:
-    """Publish the changes for all that ``stream`` has now, resuming where ``name`` last stopped."""
-    done = f"stream.{name}.last_batch"
+    """Publish the changes for all ``inserts`` so far, resuming where ``name`` last stopped.
+
+    A source that has moved or been rewritten delivers its rows again. Unless ``changes_for``
+    recognises them and so ``ignores_repeats``, the stream then refuses to go on.
+    """
+    done, read_from = f"stream.{name}.last_batch", f"stream.{name}.source"
     checkpoint = f"{store.root}/_checkpoints/{name}"
     if done in store.properties and not Folder(store.spark, checkpoint).exists("offsets"):
         raise RuntimeError(f"{checkpoint} is gone, so the stream cannot tell which rows are new")
+    is_same_source = store.properties.get(read_from, inserts.generation) == inserts.generation
+    if not (is_same_source or ignores_repeats):
+        raise RuntimeError(f"the source of {name} was moved or rewritten, so old rows would repeat")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.properties.get(done, -1):
-            changes = changes_for(batch)
-            store.publish(changes.replace, changes.append, properties={done: batch_id})
+            progress = Changes(properties={done: batch_id, read_from: inserts.generation})
+            store.apply(changes_for(batch) + progress)
         else:
             log.info("passing over batch %d of %s, which is already published", batch_id, name)
             # Reading the batch to its end lets a stateful stream commit its state.
             batch.write.format("noop").mode("append").save()
 
     query = (
-        stream.writeStream.foreachBatch(publish)
+        inserts.rows.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -13,10 +13,11 @@ from flightmart.functions.times import SECOND
 from flightmart.model.source import BOOKINGS
 from flightmart.model.table import fields_of
 from flightmart.operators.joins import group_apart, union_all
+from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
-from flightmart.sources.store import Store
+from flightmart.sources.store import Changes, Store
 from flightmart.streaming.revised import RevisedTable
-from flightmart.streaming.runner import Changes, drain
+from flightmart.streaming.runner import drain
 
 MAX_PAUSE = timedelta(minutes=30)
 
@@ -40,7 +41,8 @@ def track_client_sessions(
 
     def changes_for(batch: DataFrame) -> Changes:
         bookings = batch.where(F.col("client_id").isNotNull())
-        touched = _within_reach(CLIENT_SESSIONS.read(store), bookings)
+        stored = CLIENT_SESSIONS.matching(store, bookings, "client_id")
+        touched = materialize(_within_reach(stored, bookings))
         sessions = _merged(union_all([_pieces(bookings), touched]))
         return Changes(append=CLIENT_SESSIONS.revise(store, add=sessions, withdraw=touched))
 

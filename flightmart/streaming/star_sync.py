@@ -1,40 +1,42 @@
 """Carrying each insert into the source tables over to the star.
 
-The target may be empty, or a fully loaded star. In that case the source must be a folder that
-receives only the rows inserted since the load.
+The target may be empty, or a star that loads and appends have filled. A stream may overlap what it
+holds: a booking or a member whose key the star already has is passed over.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.etl.calendar import ensure_calendar
+from flightmart.etl.full_load import ensure_star
+from flightmart.etl.star_writer import StarWriter
 from flightmart.functions.times import cut_to_minute
-from flightmart.model.source import BOOKINGS, FLIGHTS
+from flightmart.model.source import BOOKING_INSERTS, BOOKINGS, FLIGHT_INSERTS, FLIGHTS
 from flightmart.model.star import (
     COPIED_FROM,
     DIM_FLIGHT,
     DIM_TIME,
     FACT_BOOKING,
-    FLIGHT_SCHEDULE,
-    LOADED_FROM,
     LOOKUP_DIMENSIONS,
     REJECTED_BOOKINGS,
     TIME_ROLES,
 )
 from flightmart.model.table import Table
 from flightmart.operators.joins import union_all, without_keys_of
-from flightmart.plans.calendar import missing_minutes, on_whole_minutes, times_in, whole_calendar
+from flightmart.operators.ranking import once_per_key
+from flightmart.plans.calendar import missing_minutes, times_in
 from flightmart.plans.facts import judge_new_bookings, split_judged
 from flightmart.plans.flights import with_flight
 from flightmart.plans.star import DerivedStar, star_totals
 from flightmart.session import concurrently
 from flightmart.sources.scratch import materialize
-from flightmart.sources.source import Source
-from flightmart.sources.store import Store
-from flightmart.streaming.runner import Changes, drain
+from flightmart.sources.source import Inserts, Source
+from flightmart.sources.store import Changes, Store
+from flightmart.streaming.dimensions import LOOKUP_INTAKE
+from flightmart.streaming.runner import drain
 
 REFUSED_BOOKINGS = Table("refused_bookings", REJECTED_BOOKINGS.fields)
 STREAMED_MINUTES = Table("streamed_minutes", DIM_TIME.fields)
@@ -53,18 +55,41 @@ def sync_warehouse(
 ) -> DataFrame:
     """Keep the whole star current from all six insert streams, and return its control totals.
 
-    The five dimension streams are drained first. Bookings rejected earlier are then tried again,
-    since a parent that they lacked may have arrived, and the new bookings come last.
+    The five dimension streams are drained first. Bookings that lacked a parent which has now
+    arrived are then tried again, and the new bookings come last.
     ``whole_minutes`` cuts their times to the minute, so that each matches a calendar row.
     """
-    inputs, store = _open(spark, source, target)
+    inputs, store = Source(spark, source), Store(spark, target)
     _copy_inserts(inputs, store, files_per_batch, COPIED_FROM)
-    loader = BookingLoader(store, store.read(FLIGHT_SCHEDULE), store.read, whole_minutes)
-    loader.resubmit_rejected()
-    drain(inputs.stream(BOOKINGS, files_per_batch), store, FACT_BOOKING.name, loader.changes_for)
+    writer = StarWriter(store, whole_minutes=whole_minutes)
+    writer.release_waiting()
+    _load_bookings(inputs.stream(BOOKINGS, files_per_batch), writer, FACT_BOOKING.name)
     return star_totals(store).drop("pax_total")
 
 
+def load_and_follow(
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load the star from the export once, and from then on keep it current from the insert logs.
+
+    The logs may start before the export was taken. A booking of either that lacks a parent waits
+    until that arrives. Returns every member of the five dimensions, whether it was ``streamed``
+    rather than exported, and the facts that name it; an airport counts as their destination.
+    """
+    inputs, store = Source(spark, source), Store(spark, target)
+    ensure_star(inputs, store)
+    flights = inputs.stream(FLIGHT_INSERTS, files_per_batch)
+    parents = [
+        partial(_copy_members, flights, store, DIM_FLIGHT, FLIGHT_INSERTS.name),
+        partial(LOOKUP_INTAKE.run, inputs, store, files_per_batch, check_sizes=False),
+    ]
+    concurrently(spark, parents)
+    writer = StarWriter(store)
+    writer.release_waiting()
+    _load_bookings(inputs.stream(BOOKING_INSERTS, files_per_batch), writer, BOOKING_INSERTS.name)
+    return union_all(_member_totals(inputs, store, dimension) for dimension in COPIED_FROM)
+
+
 def sync_lookups(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -72,7 +97,7 @@ def sync_lookups(
 
     Returns the members of all four.
     """
-    inputs, store = _open(spark, source, target)
+    inputs, store = Source(spark, source), Store(spark, target)
     _copy_inserts(inputs, store, files_per_batch, LOOKUP_DIMENSIONS)
     shown_as = ["table_name", "member_key", "name", "state"]
     return union_all(
@@ -87,7 +112,7 @@ def sync_flights(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Copy each new flight into the flight dimension, and return that."""
-    inputs, store = _open(spark, source, target)
+    inputs, store = Source(spark, source), Store(spark, target)
     _copy_inserts(inputs, store, files_per_batch, [DIM_FLIGHT])
     return store.read(DIM_FLIGHT)
 
@@ -102,14 +127,16 @@ def sync_bookings(
 ) -> DataFrame:
     """Enrich each new booking from its flight and append it to the fact, or to the quarantine.
 
-    Flights and lookups are read from the source. A booking's times enter the calendar in the same
-    step as its fact; ``whole_minutes`` cuts them to the minute first. If ``strict``, a rejected
-    booking stops the stream before its batch is published. Returns the fact.
+    Lookups, and flights that the star lacks, are read from the source. A booking's times enter the
+    calendar in the same step as its fact; ``whole_minutes`` cuts them to the minute first. If
+    ``strict``, a rejected booking stops the stream before its batch is published. Returns the fact.
     """
-    inputs, store = _open(spark, source, target)
-    flights, dimension = inputs.read(FLIGHTS), DerivedStar(inputs).dimension
-    loader = BookingLoader(store, flights, dimension, whole_minutes, strict)
-    drain(inputs.stream(BOOKINGS, files_per_batch), store, FACT_BOOKING.name, loader.changes_for)
+    inputs, store = Source(spark, source), Store(spark, target)
+    inserts = inputs.stream(BOOKINGS, files_per_batch)
+    writer = StarWriter(store, DerivedStar(inputs).dimension, whole_minutes)
+    writer.adopt_flights(inputs)
+    writer.release_waiting()
+    _load_bookings(inserts, writer, FACT_BOOKING.name, strict)
     return store.read(FACT_BOOKING)
 
 
@@ -140,83 +167,69 @@ def sync_calendar(
     Returns the rows that this stream has added, each with the start of its minute.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    if not store.has(DIM_TIME):
-        store.publish(replace={DIM_TIME: whole_calendar(inputs)})
+    ensure_calendar(inputs, store)
 
     def changes_for(batch: DataFrame) -> Changes:
         times = times_in(with_flight(batch, inputs.read(FLIGHTS)), TIME_ROLES)
         added = materialize(missing_minutes(store.read(DIM_TIME), times))
         return Changes(append={DIM_TIME: added, STREAMED_MINUTES: added})
 
-    drain(inputs.stream(BOOKINGS, files_per_batch), store, STREAMED_MINUTES.name, changes_for)
+    inserts = inputs.stream(BOOKINGS, files_per_batch)
+    drain(inserts, store, STREAMED_MINUTES.name, changes_for, ignores_repeats=True)
     minute_ts = cut_to_minute(F.col("time_id")).alias("minute_ts")
     return store.read(STREAMED_MINUTES).select(minute_ts, "*")
 
 
-@dataclass(frozen=True)
-class BookingLoader:
-    """Adds bookings to the star in ``store``, judging them by ``flights`` and the dimensions."""
-
-    store: Store
-    flights: DataFrame
-    dimension: Callable[[Table], DataFrame]
-    whole_minutes: bool = False
-    strict: bool = False
+def _load_bookings(inserts: Inserts, writer: StarWriter, name: str, strict: bool = False) -> None:
+    """Drain bookings into the star. A batch is judged once; all its changes derive from that."""
 
-    def changes_for(self, bookings: DataFrame) -> Changes:
-        """What new bookings add to the calendar, the fact and the quarantine."""
-        rows = self._star_rows(bookings)
-        if self.strict and (first := rows[REJECTED_BOOKINGS].first()):
+    def changes_for(batch: DataFrame) -> Changes:
+        judged = writer.judge(writer.unhandled(batch))
+        if strict and (first := split_judged(judged)[1].first()):
             raise RejectedBookingError(f"booking {first.booking_id} fails {first.failed_rules}")
-        return Changes(append=rows)
-
-    def resubmit_rejected(self) -> None:
-        """Judge the bookings that lacked a parent again, and move those that now pass to the fact.
-
-        The quarantine is rewritten only if a verdict has changed.
-        """
-        if not self.store.has(REJECTED_BOOKINGS):
-            return
-        rejected = self.store.read(REJECTED_BOOKINGS)
-        parent_rules = F.lit([key.column for key in FACT_BOOKING.foreign_keys])
-        may_change = F.arrays_overlap("failed_rules", parent_rules)
-        waiting = materialize(rejected.where(may_change))
-        rows = self._star_rows(waiting.select(BOOKINGS.columns))
-        still_rejected = materialize(REJECTED_BOOKINGS.conform(rows.pop(REJECTED_BOOKINGS)))
-        if not waiting.exceptAll(still_rejected).isEmpty():
-            quarantine = rejected.where(~may_change).union(still_rejected)
-            self.store.publish(replace={REJECTED_BOOKINGS: quarantine}, append=rows)
-
-    def _star_rows(self, bookings: DataFrame) -> dict[Table, DataFrame]:
-        facts, rejected = split_judged(judge_new_bookings(bookings, self.flights, self.dimension))
-        scheduled = with_flight(bookings, self.flights)
-        if self.whole_minutes:
-            facts, scheduled = on_whole_minutes(facts), on_whole_minutes(scheduled)
-        minutes = missing_minutes(self.store.read(DIM_TIME), times_in(scheduled, TIME_ROLES))
-        return {DIM_TIME: minutes, FACT_BOOKING: facts, REJECTED_BOOKINGS: rejected}
-
-
-def _open(spark: SparkSession, source: str, target: str | None) -> tuple[Source, Store]:
-    inputs, store = Source(spark, source), Store(spark, target)
-    if store.properties.get(LOADED_FROM) == inputs.folder:
-        raise ValueError(f"{target} was loaded from {source}; streaming it would repeat its rows")
-    return inputs, store
+        return writer.admission(judged) + writer.minutes_of(judged)
+
+    drain(inserts, writer.store, name, changes_for, ignores_repeats=True)
 
 
 def _copy_inserts(
     inputs: Source, store: Store, files_per_batch: int | None, dimensions: Iterable[Table]
 ) -> None:
-    """Drain one stream per dimension, side by side. A key that is already stored keeps its row."""
-
-    def changes_for(dimension: Table, batch: DataFrame) -> Changes:
-        tables = [dimension, FLIGHT_SCHEDULE] if dimension == DIM_FLIGHT else [dimension]
-        key = dimension.key_column
-        return Changes(
-            append={table: without_keys_of(batch, store.read(table), key) for table in tables}
-        )
+    """Drain one stream per dimension, side by side."""
 
     def copy(dimension: Table) -> None:
         inserts = inputs.stream(COPIED_FROM[dimension], files_per_batch)
-        drain(inserts, store, dimension.name, partial(changes_for, dimension))
+        _copy_members(inserts, store, dimension, dimension.name)
 
     concurrently(inputs.spark, [partial(copy, dimension) for dimension in dimensions])
+
+
+def _copy_members(inserts: Inserts, store: Store, dimension: Table, name: str) -> None:
+    """Add each key to the dimension once. One that is already stored keeps its row."""
+    key = dimension.key_column
+
+    def changes_for(batch: DataFrame) -> Changes:
+        new = once_per_key(without_keys_of(batch, store.read(dimension), key), key)
+        if dimension != DIM_FLIGHT:
+            return Changes(append={dimension: new})
+        new = materialize(new)
+        scheduled = StarWriter(store).new_flights(new, to_dimension=False)
+        return Changes(append={dimension: new}) + scheduled
+
+    drain(inserts, store, name, changes_for, ignores_repeats=True)
+
+
+def _member_totals(inputs: Source, store: Store, dimension: Table) -> DataFrame:
+    key = dimension.key_column
+    *_, role = (link.column for link in FACT_BOOKING.foreign_keys if link.parent == dimension)
+    measures = F.count("*").alias("n_facts"), F.sum("amount").alias("amount_total")
+    totals = store.read(FACT_BOOKING).groupBy(F.col(role).alias(key)).agg(*measures)
+    exported = inputs.read(COPIED_FROM[dimension]).select(key, F.lit(False).alias("streamed"))
+    members = store.read(dimension).join(exported, key, "left").join(totals, key, "left")
+    return members.select(
+        F.lit(dimension.name).alias("table_name"),
+        F.col(key).cast("string").alias("member_key"),
+        "streamed",
+        "n_facts",
+        "amount_total",
+    ).fillna({"streamed": True, "n_facts": 0, "amount_total": 0})
