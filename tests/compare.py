@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -49,3 +50,26 @@ def plan_of(frame: DataFrame) -> str:
     """The physical plan that was actually run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_nodes(frame: DataFrame) -> Iterator:
+    """Run ``frame``, and give every node of the physical plan that ran."""
+
+    def walk(node) -> Iterator:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        else:
+            yield node
+            for position in range(node.children().size()):
+                yield from walk(node.children().apply(position))
+
+    frame.collect()
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
+def metric(frame: DataFrame, node_name: str, name: str) -> list[int]:
+    """One metric of each node whose name starts with ``node_name``, after running ``frame``."""
+    nodes = (node for node in plan_nodes(frame) if node.nodeName().startswith(node_name))
+    return [node.metrics().apply(name).value() for node in nodes]

@@ -2,17 +2,21 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightmart.session import build_session
+from flightmart.sources.store import Store
+from tests.compare import rows_of
 from tests.tables import TABLES, add_files, awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with clock changes, which no result may depend on."""
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "6g",
             # Tests run many tiny jobs, on which the JVM's optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
@@ -61,3 +65,17 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def stored(spark, target):
+    """Columns of a table in the target as a sorted list, with lists of rules as text."""
+
+    def read(table, *columns):
+        rows = Store(spark, target).read(table)
+        if "failed_rules" in columns:
+            rows = rows.withColumn("failed_rules", F.array_join("failed_rules", " "))
+        found = sorted(rows_of(rows, *columns).elements())
+        return [value for (value,) in found] if len(columns) == 1 else found
+
+    return read

@@ -101,6 +101,14 @@ def message(message_id: int, row: Row, received: str = "2015-12-01") -> Row:
     return {"message_id": message_id, "received_ts": at(received)} | row
 
 
+def csv_file(table: str, name: str, first_id: int, *texts: str) -> list[dict]:
+    place = {"table_name": table, "file_name": name}
+    return [
+        place | {"line_id": first_id + number, "line_no": number, "line_text": text}
+        for number, text in enumerate(("header", *texts), 1)
+    ]
+
+
 def add_files(folder: Path, **tables: Sequence[Row]) -> str:
     """Add one Parquet file to each of the named tables, as an exporting system would."""
     for name, rows in tables.items():
@@ -159,6 +167,9 @@ class _AwkwardRows:
             "delete_requests": [self._delete_request(i) for i in range(1, 26)],
             "calendar_extras": [self._calendar_row() for _ in range(60)],
             "csv_lines": self._csv_lines(),
+            "flight_inserts": [self._flight(i) for i in range(195, 208)] * 2,
+            "booking_inserts": [self._booking(i) for i in range(880, 1000)] * 2,
+            "lookup_inserts": [self._lookup_insert(i) for i in range(1, 61)] * 2,
         }
 
     def _pick(self, usual: Sequence, *odd: object):
@@ -220,6 +231,20 @@ class _AwkwardRows:
             deliveries += [envelope | row] * self._pick((1, 1, 2, 3))
         return deliveries
 
+    def _lookup_insert(self, message_id: int) -> Row:
+        pick = self._pick
+        keys = {
+            "airports": ("AAA", "ZZZ", "NEW", "TOOLONG"),
+            "carriers": ("UA", "", "ha ", "XXXX"),
+            "cabins": (1, 8, 9),
+            "payment_methods": (1, 7, 8),
+        }
+        table = pick(list(keys))
+        key, *texts = TABLES[table].columns
+        row = {name: pick(("", "Name", "𝒩" * 5, "x" * 31), None) for name in texts}
+        envelope = {"message_id": message_id, "table_name": pick([table], table.upper())}
+        return envelope | row | {key: pick(keys[table], None)}
+
     def _delete_request(self, request_id: int) -> Row:
         targets = {
             "client_id": (2, 5, 999),

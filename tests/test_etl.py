@@ -14,29 +14,7 @@ from flightmart.model.star import DIM_FLIGHT, DIM_TIME, FACT_BOOKING, REJECTED_B
 from flightmart.model.table import MissingColumnsError
 from flightmart.sources.store import Store
 from tests.compare import rows_of
-from tests.tables import add_files, at, booking, flight, message, read_rows, write_source
-
-
-@pytest.fixture
-def stored(spark, target):
-    """Columns of a table in the target as a sorted list, with lists of rules as text."""
-
-    def read(table, *columns):
-        rows = Store(spark, target).read(table)
-        if "failed_rules" in columns:
-            rows = rows.withColumn("failed_rules", F.array_join("failed_rules", " "))
-        found = sorted(rows_of(rows, *columns).elements())
-        return [value for (value,) in found] if len(columns) == 1 else found
-
-    return read
-
-
-def csv_file(table: str, name: str, first_id: int, *texts: str) -> list[dict]:
-    place = {"table_name": table, "file_name": name}
-    return [
-        place | {"line_id": first_id + number, "line_no": number, "line_text": text}
-        for number, text in enumerate(("header", *texts), 1)
-    ]
+from tests.tables import add_files, at, booking, csv_file, flight, message, read_rows, write_source
 
 
 def test_a_second_full_load_gives_the_same_star(spark, tmp_path, target, stored):

@@ -6,13 +6,14 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from flightmart import layouts
+from flightmart import etl, layouts, reports
+from flightmart.layouts.builds import FLAGGED_COPY
 from flightmart.layouts.copies import COMPOSITE_COPY, LIST_COPY, RANGE_COPY, PartitionedCopy
-from flightmart.model.star import FACT_BOOKING
+from flightmart.model.star import DIM_FLIGHT, FACT_BOOKING
 from flightmart.plans.star import open_star
 from flightmart.sources.store import Store
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import at, booking, flight, message, write_source
+from tests.compare import assert_matches_sql, assert_same_rows, metric, rows_of
+from tests.tables import add_files, at, booking, flight, message, write_source
 
 JANUARY = ("2015-01-01", "2015-01-31")
 INTO_MARCH = ("2015-02-01", "2015-03-01")
@@ -101,3 +102,84 @@ def test_equal_payment_methods_lie_together(spark, sample, target):
         file = pq.ParquetFile(Path(unquote(urlparse(uri).path)))
         methods = file.read(["payment_id"])["payment_id"].fill_null(0).to_pylist()
         assert methods == sorted(methods)
+
+
+def test_a_filter_on_a_clustered_column_skips_most_rows(spark, large_sample, target):
+    layouts.build_clustered_tables(spark, large_sample, target)
+    for table, condition in ((FACT_BOOKING, "payment_id = 3"), (DIM_FLIGHT, "cancelled = 1")):
+        rows = Store(spark, target).read(table)
+        (n_read,) = metric(rows.where(condition).groupBy().count(), "Scan", "numOutputRows")
+        assert 0 < n_read < rows.count() / 2
+
+
+def test_a_named_leaf_reads_one_partition(store):
+    leaf = PartitionedCopy(store, COMPOSITE_COPY).leaf(0, "HA")
+    assert partitions_read(leaf) == 1 and not leaf.isEmpty()
+
+
+def test_the_flagged_copy_has_a_folder_per_flag_and_answers_alone(spark, tmp_path, target):
+    flights = [flight(1), flight(2, cancelled=1), flight(3, cancelled=None)]
+    bookings = [booking(i, flight_id=i) for i in (1, 2, 3)]
+    source = write_source(tmp_path, flights=flights, bookings=bookings)
+    answer = layouts.build_flagged_copy(spark, source, target)
+    files = Store(spark, target).read(FLAGGED_COPY).inputFiles()
+    assert set(answer.inputFiles()) == set(files)
+    flags = {file.split("/")[-2].removeprefix("cancelled=") for file in files}
+    assert flags == {"0", "1", "__HIVE_DEFAULT_PARTITION__"}
+    assert pq.read_schema(urlparse(files[0]).path).names == FACT_BOOKING.columns
+
+
+def test_refunds_from_the_copy_come_in_reading_order(spark, tmp_path):
+    flights = [flight(1, cancelled=1), flight(2, cancelled=1, carrier_id="HA")]
+    bookings = [booking(1, cabin_id=2), booking(2), booking(3, flight_id=2)]
+    source = write_source(tmp_path, flights=flights, bookings=bookings)
+    rows = layouts.refunds_on_range_copy(spark, source).collect()
+    assert [(row.carrier_id, row.cabin_name) for row in rows] == [
+        ("HA", "FIRST"),
+        ("HA", None),
+        ("UA", "FIRST"),
+        ("UA", "Économie"),
+        ("UA", None),
+        (None, None),
+    ]
+
+
+@pytest.mark.parametrize("is_loaded", [False, True], ids=["export", "warehouse"])
+def test_copies_follow_their_source_and_are_otherwise_kept(spark, tmp_path, target, is_loaded):
+    january = flight(1, carrier_id="HA", cancelled=1, departure_ts=at("2015-01-10"))
+    feed = [message(1, booking(3))]
+    export = write_source(tmp_path, flights=[january], bookings=[booking(1)], booking_feed=feed)
+    source = f"{tmp_path}/warehouse" if is_loaded else export
+
+    def counts():
+        refunds = layouts.refunds_on_range_copy(spark, source, target, *JANUARY)
+        return {
+            *layouts.count_on_range_copy(spark, source, target).first(),
+            *layouts.count_on_list_copy(spark, source, target).first(),
+            *layouts.count_on_composite_copy(spark, source, target).first(),
+            *reports.carrier_period_count(spark, source).first(),
+            refunds.first().refund_amount // 100,
+        }
+
+    for n_bookings in (1, 2):
+        if is_loaded:
+            etl.load_warehouse(spark, export, source)
+        assert counts() == {n_bookings}
+        add_files(tmp_path, bookings=[booking(10 + n_bookings)])
+    if is_loaded:
+        etl.append_bookings(spark, export, source)
+    assert counts() == {3}
+    version = Store(spark, target).version
+    assert counts() == {3} and Store(spark, target).version == version
+
+
+def test_the_counts_take_a_carrier_and_a_period(spark, tmp_path):
+    flights = [flight(1), flight(2, carrier_id="HA"), flight(3, departure_ts=at("2015-06-01"))]
+    bookings = [booking(i, flight_id=flight_id) for i, flight_id in enumerate((1, 2, 3, 3))]
+    source = write_source(tmp_path, flights=flights, bookings=bookings)
+    by_range, by_list = (
+        job(spark, source, carrier="UA", period=INTO_MARCH).first().asDict()
+        for job in (layouts.count_on_range_copy, layouts.count_on_list_copy)
+    )
+    assert by_range == {"n_period": 2, "n_period_carrier": 1}
+    assert by_list == {"n_carrier": 3, "n_carrier_period": 1}

@@ -1,13 +1,20 @@
 """The physical plans have the shape that large, skewed tables need."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart import quality, reports
-from flightmart.operators.joins import group_apart, join_skewed, narrowed_to
+from flightmart import etl, network, quality, reports, streaming
+from flightmart.model.table import fields_of
+from flightmart.operators.joins import group_apart, hot_keys, join_skewed, narrowed_to
 from flightmart.operators.ranking import first_per_key
+from flightmart.plans import facts
 from flightmart.session import defaults
-from tests.compare import assert_matches_sql, assert_same_rows, plan_of
+from flightmart.sources.store import Store
+from flightmart.streaming.revised import RevisedTable
+from tests.compare import assert_matches_sql, assert_same_rows, metric, plan_of
+from tests.tables import at, booking, flight, write_source
 
 # Thresholds at which a few thousand rows are treated like very large tables.
 AS_IF_LARGE = {
@@ -72,3 +79,65 @@ def test_only_a_small_batch_is_broadcast_to_narrow_a_table(large):
     narrowed = narrowed_to(table, large.range(10), "id")
     assert narrowed.count() == 10 and "Exchange hashpartitioning" not in plan_of(narrowed)
     assert narrowed_to(table, large.range(50_000), "id") is table
+
+
+def test_a_key_that_is_hot_only_in_the_last_file_is_found(large, tmp_path):
+    key = F.when(F.col("id") >= 80_000, -1).otherwise(F.floor(F.col("id") / 50))
+    large.range(100_000, numPartitions=5).withColumn("key", key).write.parquet(f"{tmp_path}/rows")
+    assert hot_keys(large.read.parquet(f"{tmp_path}/rows"), "key") == [-1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        etl.delete_requested,
+        etl.preview_deletes,
+        quality.fact_key_violations,
+        streaming.load_and_follow,
+        streaming.match_bookings_to_flights,
+        streaming.take_in_bookings,
+    ],
+)
+def test_jobs_give_their_results_with_a_hot_client_and_flight(large, awkward, job):
+    assert_matches_sql(job(large, awkward), job, awkward)
+
+
+def test_the_constraint_report_shuffles_the_facts_at_most_twice(spark, large_sample):
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        report = quality.constraint_report(spark, large_sample)
+        shuffled = metric(report, "Exchange", "shuffleRecordsWritten")
+    n_bookings = spark.read.parquet(f"{large_sample}/bookings.parquet").count()
+    assert sum(n_bookings / 2 < n_rows <= n_bookings for n_rows in shuffled) == 2
+
+
+def test_a_micro_batch_meets_its_flights_once(large, tmp_path, monkeypatch):
+    joins, with_flight = [], facts.with_flight
+    monkeypatch.setattr(facts, "with_flight", lambda *a: joins.append(a) or with_flight(*a))
+    published, apply = [], Store.apply
+    monkeypatch.setattr(Store, "apply", lambda s, c: published.append(c) or apply(s, c))
+    source = write_source(tmp_path, flights=[flight(1)], bookings=[booking(1), booking(2, pax=0)])
+    assert streaming.sync_bookings(large, source).count() == len(joins) == 1
+    read = {file for rows in published[-1].append.values() for file in rows.inputFiles()}
+    assert not any("/flights.parquet" in file or "/flight_schedule/" in file for file in read)
+
+
+def test_a_lookup_shuffles_none_of_a_revised_tables_history(large):
+    table, store = RevisedTable("history", fields_of("bigint", "id"), ["id"]), Store(large)
+    for _ in range(2):
+        store.publish(append=table.revise(store, large.range(20_000), table.read(store)))
+    found = table.matching(store, large.range(3), "id")
+    assert sorted(found.collect()) == [(0, 2), (1, 2), (2, 2)]
+    assert sum(metric(found, "Exchange", "shuffleRecordsWritten")) < 20
+
+
+def test_one_airport_day_is_counted_in_many_blocks(large, tmp_path):
+    legs = [("AAA", "BBB"), ("AAA", "CCC"), ("BBB", "AAA")] * 600
+    flights = [
+        flight(i, origin_id=a, dest_id=b, departure_ts=at("2015-02-01") + timedelta(seconds=30 * i))
+        for i, (a, b) in enumerate(legs)
+    ]
+    source = write_source(tmp_path, flights=flights)
+    result = network.hub_connections(large, source)
+    assert_matches_sql(result, network.hub_connections, source)
+    windows = [line for line in plan_of(result).splitlines() if "Window [sum(leaving" in line]
+    assert windows and all("_block" in line for line in windows)

@@ -1,5 +1,7 @@
 """Publishing, reading back, and scratch space."""
 
+from pathlib import Path
+from shutil import copytree, ignore_patterns
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +11,7 @@ from flightmart.model.source import CABINS, CARRIERS, PAYMENT_METHODS
 from flightmart.model.table import MissingColumnsError
 from flightmart.session import defaults
 from flightmart.sources.csv import read_lines
+from flightmart.sources.edits import compaction, upsert
 from flightmart.sources.scratch import scratch_folder
 from flightmart.sources.source import Source
 from flightmart.sources.store import ConcurrentWriteError, Store
@@ -40,7 +43,7 @@ def test_append_compact_replace_and_drop(spark, target):
     assert stored_ids(spark, target) == []
     store.publish(append={CABINS: cabins(spark, 1, 2)})
     store.publish(append={CABINS: cabins(spark, 2)})
-    store.compact(CABINS)
+    store.apply(compaction(store, CABINS))
     assert stored_ids(spark, target) == [1, 2, 2]
     assert len(store.read(CABINS).inputFiles()) == 1
 
@@ -51,6 +54,30 @@ def test_append_compact_replace_and_drop(spark, target):
     assert not Store(spark, target).has(CABINS)
 
 
+def test_an_edit_keeps_the_files_that_it_does_not_touch(spark, tmp_path):
+    target = f"{tmp_path}/a b%20c"
+    store = Store(spark, target)
+    store.publish({CABINS: cabins(spark, 1, 2, 3, 4).repartitionByRange(2, "cabin_id")})
+    before = store.files(CABINS)
+    store.apply(upsert(store, CABINS, cabins(spark, 4, 5).withColumn("cabin_name", F.lit("new"))))
+    assert stored_ids(spark, target) == [1, 2, 3, 4, 5]
+    assert store.read(CABINS).where("cabin_name = 'new'").count() == 2
+    assert len(before.keys() & store.files(CABINS)) == 1 and len(before) == 2
+
+
+def test_a_store_without_its_oldest_manifest_opens_at_its_newest(spark, target, tmp_path):
+    for cabin_id in (1, 2, 3):
+        Store(spark, target).publish(append={CABINS: cabins(spark, cabin_id)})
+    copy = copytree(Path(target), tmp_path / "copy", ignore=ignore_patterns("*01.json*"))
+    assert (Store(spark, copy).version, stored_ids(spark, copy)) == (3, [1, 2, 3])
+
+
+def test_a_partition_folder_counts_as_a_column_of_an_export(spark, tmp_path):
+    rows = CABINS.conform(cabins(spark, 1, 2))
+    rows.write.partitionBy("cabin_name").parquet(f"{tmp_path}/cabins.parquet")
+    assert rows_of(Source(spark, tmp_path).read(CABINS)) == rows_of(rows)
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, target):
     Store(spark, target).publish({CABINS: cabins(spark, 1)})
     failing = spark.range(1).select(

@@ -12,11 +12,12 @@ from flightmart.jobs import expected_sql
 from flightmart.model.star import DIM_TIME, FACT_BOOKING, REJECTED_BOOKINGS
 from flightmart.sources.store import Store
 from flightmart.streaming.sessions import CLIENT_SESSIONS
-from tests.compare import assert_same_tables, database, rows_of
+from tests.compare import assert_same_rows, assert_same_tables, database, rows_of
 from tests.tables import add_files, at, awkward_tables, booking, flight, message, write_source
 
 LOOKUP_TABLES = ["airports", "carriers", "cabins", "payment_methods"]
 STREAMED_TABLES = {
+    "load_and_follow": ["booking_inserts", "flight_inserts", "lookup_inserts"],
     "match_bookings_to_flights": ["booking_feed", "flight_feed"],
     "screen_bookings": ["bookings"],
     "sync_bookings": ["bookings"],
@@ -25,6 +26,7 @@ STREAMED_TABLES = {
     "sync_lookups": LOOKUP_TABLES,
     "sync_warehouse": ["bookings", "flights", *LOOKUP_TABLES],
     "take_in_bookings": ["booking_feed"],
+    "take_in_dimensions": ["flight_feed", "lookup_inserts"],
     "track_client_sessions": ["bookings"],
     "track_oversold_flights": ["bookings"],
     "track_refunds": ["bookings"],
@@ -32,17 +34,26 @@ STREAMED_TABLES = {
 }
 
 
-def stream_in_shuffled_files(spark, folder, name):
-    """Deliver the rows in three files, one before the first run and two before the second."""
+def stream_in_shuffled_files(spark, folder, name, failures):
+    """Deliver the rows in three files, one before the first run and two before the second.
+
+    The second run fails twice: just before a batch is published, and just after.
+    """
     job, tables = getattr(streaming, name), dict(awkward_tables(seed=2))
     streamed = {table: list(tables.pop(table)) for table in STREAMED_TABLES[name]}
     for rows in streamed.values():
         random.Random(0).shuffle(rows)
-    source = add_files(folder, **tables)
-    for delivery in ([0], [1, 2]):
+    source, target = add_files(folder, **tables), str(folder / "target")
+    for delivery, stops in (([0], []), ([1, 2], ["before", "after"])):
         for part in delivery:
             add_files(folder, **{table: rows[part::3] for table, rows in streamed.items()})
-        result = job(spark, source, str(folder / "target"), files_per_batch=1)
+        for stop in stops:
+            failures[target] = stop
+            with pytest.raises(StreamingQueryException, match="made to fail"):
+                job(spark, source, target, files_per_batch=1)
+        result = job(spark, source, target, files_per_batch=1)
+    streaming.compact_tables(spark, target)
+    assert_same_rows(job(spark, source, target), result)
 
     with database(source) as connection:
         expected = connection.sql(expected_sql(job)).to_arrow_table()
@@ -53,15 +64,28 @@ def stream_in_shuffled_files(spark, folder, name):
 
 @pytest.fixture(scope="module")
 def shuffled_runs(spark, tmp_path_factory):
-    with ThreadPoolExecutor(4) as pool:
+    failures, commit = {}, Store._commit
+
+    def unreliable(store, manifest):
+        last_batches = [name for name in manifest["properties"] if name.endswith(".last_batch")]
+        is_batch = any(manifest["properties"][n] != store.properties.get(n) for n in last_batches)
+        stop = failures.pop(store.root, None) if is_batch else None
+        if stop != "before":
+            commit(store, manifest)
+        if stop:
+            raise OSError("made to fail")
+
+    folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED_TABLES}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(Store, "_commit", unreliable)
         return {
-            name: pool.submit(stream_in_shuffled_files, spark, tmp_path_factory.mktemp(name), name)
-            for name in streaming.__all__
+            name: pool.submit(stream_in_shuffled_files, spark, folder, name, failures)
+            for name, folder in folders.items()
         }
 
 
-@pytest.mark.parametrize("name", streaming.__all__)
-def test_shuffled_files_and_a_restart_give_the_batch_result(shuffled_runs, name):
+@pytest.mark.parametrize("name", sorted(set(streaming.__all__) - {"compact_tables"}))
+def test_shuffled_files_failures_and_compaction_give_the_batch_result(shuffled_runs, name):
     shuffled_runs[name].result()
 
 
@@ -146,11 +170,9 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, targe
 def test_inserts_continue_a_full_load(spark, tmp_path, target):
     export = write_source(tmp_path / "export", flights=[flight(1)], bookings=[booking(1)])
     etl.load_warehouse(spark, export, target)
-    with pytest.raises(ValueError, match="would repeat its rows"):
-        streaming.sync_warehouse(spark, export, target)
 
     late = booking(2, booking_ts=at("2014-12-31 10:00:30"), amount=50)
-    inbox = add_files(tmp_path / "inbox", bookings=[late])
+    inbox = add_files(tmp_path / "inbox", bookings=[booking(1), late, late])
     totals = rows_of(streaming.sync_warehouse(spark, inbox, target, whole_minutes=True))
     assert {("fact_booking", 2, 150), ("dim_time", 525_601, None)} <= totals.keys()
     assert quality.constraint_report(spark, target).where("n_violations > 0").isEmpty()
