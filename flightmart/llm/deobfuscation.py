@@ -1,4 +1,4 @@
-"""Restoring words disguised as ``1d10t``, ``i d i o t``, ``i.d.i.o.t`` or ``idiooot``.
+"""Restoring words disguised as ``1d10t``, ``i d i o t``, ``i.d.i.o.t``, ``id iot`` or ``idiooot``.
 
 The disguise is taken for a noisy channel. Each written character has a few readings, each at a
 cost: itself, a letter that it resembles, or nothing. These form a lattice, and the Viterbi
@@ -6,7 +6,9 @@ algorithm finds the path that is cheapest under the channel and a character lang
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import lru_cache
+from itertools import pairwise
 from math import log
 
 import numpy as np
@@ -38,13 +40,16 @@ LOOKALIKES = {
     "€": "e",
 }
 # What is put between the letters of a word, and the punctuation that ordinarily surrounds one.
-SEPARATORS = " *,-./_~­·​‌‍"
+SEPARATORS = (
+    " *,-./_~·\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+)
 OPENERS = "\"'([{"
 CLOSERS = "!\"'),.:;?]}"
 
 # The channel's costs, as negative natural logs of probabilities.
 LOOKALIKE_COST = 2.0
 SEPARATOR_COST = 1.0
+SPLITTING_COST = 4.0
 DOUBLING_COST = 4.0
 STRETCHING_COST = 0.5
 STRAY_SYMBOL_COST = 6.0
@@ -58,6 +63,8 @@ BACKOFF_WEIGHT = 5.0
 UNSEEN_CHARACTER = 1e-4
 # So many single characters in a row may be one word, spaced out.
 SPACED_RUN = 3
+# A word may have been broken off if fewer than this share of words end after its last letters.
+RARE_ENDING = 0.02
 REMEMBERED = 2**17
 
 
@@ -83,13 +90,16 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> Words:
         """The lower-cased words of ``texts`` with their disguises removed.
 
-        A spaced-out run becomes one entry, which holds spaces if it turns out to be several words.
+        Pieces that may belong together become one entry, which keeps the spaces that prove real.
         """
-        words = _with_spaced_runs_joined(Words.of(texts.cast(pa.string())))
-        lowered = pc.utf8_lower(words.distinct)
+        words = Words.of(texts.cast(pa.string()))
+        words = replace(words, distinct=pc.utf8_lower(words.distinct))
+        is_broken_off = self._ends_rarely(words.distinct)[words.codes]
+        words = _joined_to_next(words, is_broken_off | _within_spaced_run(words))
+        lowered = words.distinct
         suspect = pa.array(self._has_other_readings(lowered))
         decoded = pa.array(map(self.decode, lowered.filter(suspect).to_pylist()), pa.string())
-        return Words(pc.replace_with_mask(lowered, suspect, decoded), words.codes, words.bounds)
+        return replace(words, distinct=pc.replace_with_mask(lowered, suspect, decoded))
 
     def decode(self, written: str) -> str:
         """The most probable reading of some lower-case characters."""
@@ -131,6 +141,17 @@ class Deobfuscator:
         n_ngrams = min(self._count(ngram), n_contexts) if n_contexts else 0.0
         return (n_ngrams + BACKOFF_WEIGHT * shorter) / (n_contexts + BACKOFF_WEIGHT)
 
+    def _ends_rarely(self, lowered: pa.Array) -> np.ndarray:
+        """Which words end where few do, judging by the longest context seen often enough."""
+        endings = pc.utf8_slice_codeunits(lowered, 1 - NGRAMS.order).dictionary_encode()
+        spelling = Spelling(endings.dictionary)
+        buckets, follows_word = NGRAMS.buckets(spelling)
+        ends, is_rare = spelling.bounds[1:] - 1, False
+        for contexts, ngrams in pairwise(buckets):
+            rare_below = RARE_ENDING * self._counts[contexts[ends - 1]]
+            is_rare = np.where(rare_below > 1, self._counts[ngrams[ends]] < rare_below, is_rare)
+        return (is_rare & follows_word[ends])[endings.indices]
+
     def _has_other_readings(self, lowered: pa.Array) -> np.ndarray:
         """Which words hold a letter, and also a lookalike, a separator or an unusual repetition.
 
@@ -160,6 +181,7 @@ class Deobfuscator:
 def readings(written: str) -> Iterator[list[tuple[str, float]]]:
     """The lattice: for each written character, what it may stand for and at what cost."""
     first, last = len(written) - len(written.lstrip(OPENERS)), len(written.rstrip(CLOSERS))
+    letters = [i for i, c in enumerate(written) if _is_in_word(c) or c in LOOKALIKES] or [0]
     for position, character in enumerate(written):
         is_repeat = position > 0 and written[position - 1] == character
         if _is_in_word(character) or character == " " or not first <= position < last:
@@ -170,8 +192,9 @@ def readings(written: str) -> Iterator[list[tuple[str, float]]]:
             is_separator = character in SEPARATORS
             choices = [(character, KEPT_SEPARATOR_COST if is_separator else STRAY_SYMBOL_COST)]
         choices += [(letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
-        if character in SEPARATORS:
-            choices.append(("", SEPARATOR_COST))
+        if character in SEPARATORS and letters[0] < position < letters[-1]:
+            is_split = character == " " and position > first + 1 and written[position - 2] != " "
+            choices.append(("", SPLITTING_COST if is_split else SEPARATOR_COST))
         elif is_repeat:
             is_stretched = character * 3 in written[max(position - 2, 0) : position + 2]
             choices.append(("", STRETCHING_COST if is_stretched else DOUBLING_COST))
@@ -183,15 +206,24 @@ def _is_in_word(character: str) -> bool:
     return bool(character_classes()[ord(character)] >= MARK)
 
 
-def _with_spaced_runs_joined(words: Words) -> Words:
-    """Make one entry, spaces included, of every run of single characters within a text."""
+def _within_spaced_run(words: Words) -> np.ndarray:
+    """Which words are followed by another of the same run of single characters."""
     bare = pc.utf8_rtrim(pc.utf8_ltrim(words.distinct, OPENERS), CLOSERS)
     singles = np.flatnonzero((pc.utf8_length(bare).to_numpy() <= 1)[words.codes])
     is_first = (np.diff(singles, prepend=-2) > 1) | np.isin(singles, words.bounds)
     starts, lengths = singles[is_first], np.diff(np.flatnonzero(is_first), append=len(singles))
-    starts, lengths = starts[lengths >= SPACED_RUN], lengths[lengths >= SPACED_RUN]
+    is_run, goes_on = lengths >= SPACED_RUN, np.zeros(len(words.codes), bool)
+    goes_on[ranges(starts[is_run], lengths[is_run] - 1)] = True
+    return goes_on
+
+
+def _joined_to_next(words: Words, goes_on: np.ndarray) -> Words:
+    """Make one entry, spaces included, of each word that ``goes_on`` and the next in its text."""
+    absorbed = np.flatnonzero(goes_on) + 1
+    absorbed = absorbed[~np.isin(absorbed, words.bounds)]
+    seconds = np.flatnonzero(np.diff(absorbed, prepend=-1) > 1)
+    starts, lengths = absorbed[seconds] - 1, np.diff(seconds, append=len(absorbed)) + 1
     runs = Words(words.distinct, words.codes[ranges(starts, lengths)], bounds_of(lengths)).joined()
-    absorbed = ranges(starts + 1, lengths - 1)
     codes = words.codes.copy()
     codes[starts] = len(words.distinct) + np.arange(len(runs))
     return Words(

@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  ÉCOLE école İstanbul straße ΣΊΣΥΦΟΣ  ",
-    "no break spaces\x1c\x85here é",
+    "no\N{NO-BREAK SPACE}break\N{EM SPACE}spaces\x1c\x85here e\N{COMBINING ACUTE ACCENT}",
     "日本語の文章です。𝒩 🙂 \x00 end",
     "again " * 300,
     "x" * 3000,

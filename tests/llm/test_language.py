@@ -71,7 +71,7 @@ def test_the_whole_text_counts_and_a_mixture_is_ambiguous(spark, identifier):
 
 
 def test_only_a_text_without_letters_is_undetermined(spark, identifier):
-    texts = [*ODD_TEXTS, "́"]
+    texts = [*ODD_TEXTS, "\N{COMBINING ACUTE ACCENT}"]
     for text, row in zip(texts, predictions(spark, identifier, texts), strict=True):
         assert (row.lang in SYLLABLES) == any(map(str.isalpha, text or ""))
         assert (row.lang == "und") == (row.score == 0) and 0 <= row.score <= 1

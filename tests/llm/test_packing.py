@@ -40,8 +40,9 @@ def test_the_curve_visits_every_cell_once_by_single_steps(dimensions, bits):
 def test_ids_equal_the_tokenizers_also_after_words_are_forgotten(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 12_000)
     encoder = tokens.Encoder(Path(tokenizer_file(name)).read_text())
+    odd_texts = [*ODD_TEXTS[1:], "it's <|endoftext|> \N{COMBINING ACUTE ACCENT}a"]
     for seed in range(4):
-        texts = [*ODD_TEXTS[1:], "it's <|endoftext|> ́a", prose(Random(seed), 300)]
+        texts = [*odd_texts, prose(Random(seed), 300)]
         ids, bounds = encoder.encode(pa.array(texts))
         found = [ids[first:last].tolist() for first, last in pairwise(bounds)]
         assert found == plain_ids(texts, name)

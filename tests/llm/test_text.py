@@ -13,7 +13,7 @@ from flightmart.llm.fitting import fit_logistic, sample_per_label, sigmoid
 from flightmart.llm.spelling import NgramHashing, Spelling, Terms
 from flightmart.llm.text import Words, map_texts, slices
 
-TEXTS = st.lists(st.text("aBé語1. \t\n\x0b ", max_size=12), max_size=6)
+TEXTS = st.lists(st.text("aBé語1. \t\n\x0b\N{NO-BREAK SPACE}", max_size=12), max_size=6)
 
 
 @given(TEXTS)
@@ -51,7 +51,7 @@ def test_null_and_broken_texts_reach_python_as_valid_ones(spark):
     broken = F.unhex(F.lit("61FF62")).cast("string")
     texts = spark.range(2).select(F.when(F.col("id") == 1, broken).alias("text"))
     seen = texts.select(map_texts("text", lambda batch: batch, "string")).collect()
-    assert [text for (text,) in seen] == ["", "a�b"]
+    assert [text for (text,) in seen] == ["", "a\N{REPLACEMENT CHARACTER}b"]
 
 
 def test_a_sample_is_bounded_per_label_and_keeps_a_small_label_whole(spark):

@@ -22,8 +22,10 @@ DISGUISES = {
     "i d i o t": "idiot",
     "s.t.u.p.i.d.": "stupid.",
     "l 0 s 3 r": "loser",
+    "stu pid": "stupid",
+    "id io t,": "idiot,",
     "stu-pid": "stupid",
-    "id​iot": "idiot",
+    "id\N{ZERO WIDTH SPACE}iot": "idiot",
     "stuuuuupiiid": "stupid",
     "stuupid": "stupid",
     "f00000l": "fool",
