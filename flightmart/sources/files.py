@@ -67,5 +67,9 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._root, True)
+
     def _path(self, name: str):
         return self._new_path(self._root, name)

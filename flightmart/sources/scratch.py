@@ -1,16 +1,23 @@
 """Working tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-They outlive any executor. Results read them lazily, so they are not removed here; everything an
-application wrote lies under ``flightmart-<application id>`` and can go once it has ended.
+They outlive any executor. Results read them lazily, so only those of a ``transient`` block are
+removed here. The rest lie under ``flightmart-<application id>`` and can go once that has ended.
 """
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.sources.files import Folder
+
+_transient_tables: ContextVar[list[Folder] | None] = ContextVar("transient_tables", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
@@ -30,9 +37,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
+    if (tables := _transient_tables.get()) is not None:
+        tables.append(Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def transient() -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize`` wrote in it on this thread."""
+    tables = []
+    outside = _transient_tables.set(tables)
+    try:
+        yield
+    finally:
+        _transient_tables.reset(outside)
+        for table in tables:
+            table.remove()
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="flightmart-")

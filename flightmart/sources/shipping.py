@@ -2,8 +2,9 @@
 
 import io
 import zipfile
-from functools import cache
 from pathlib import Path
+from threading import Lock
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,7 @@ from flightmart.sources.scratch import scratch_folder
 PACKAGE = Path(__file__).resolve().parents[1]
 
 _applications_served: set[str] = set()
+_lock = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -21,15 +23,15 @@ def ship_package(spark: SparkSession) -> None:
     A package that was itself imported from an archive came with ``--py-files`` and is left alone.
     """
     context = spark.sparkContext
-    if context.applicationId in _applications_served or not PACKAGE.is_dir():
-        return
-    folder, name = scratch_folder(spark), f"{PACKAGE.name}.zip"
-    Folder(spark, folder).create(name, _zipped_sources())
-    context.addPyFile(f"{folder}/{name}")
-    _applications_served.add(context.applicationId)
+    with _lock:
+        if context.applicationId in _applications_served or not PACKAGE.is_dir():
+            return
+        folder, name = Folder(spark, scratch_folder(spark)), f"{PACKAGE.name}.zip"
+        folder.create(name, _zipped_sources())
+        context.addPyFile(quote(f"{folder.address}/{name}", safe="/:@"))
+        _applications_served.add(context.applicationId)
 
 
-@cache
 def _zipped_sources() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

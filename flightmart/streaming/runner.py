@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from flightmart.sources.files import Folder
+from flightmart.sources.scratch import transient
 from flightmart.sources.source import Inserts
 from flightmart.sources.store import Changes, Store
 
@@ -40,7 +41,8 @@ def drain(
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.properties.get(done, -1):
             progress = Changes(properties={done: batch_id, read_from: inserts.generation})
-            store.apply(changes_for(batch) + progress)
+            with transient():
+                store.apply(changes_for(batch) + progress)
         else:
             log.info("passing over batch %d of %s, which is already published", batch_id, name)
             # Reading the batch to its end lets a stateful stream commit its state.

@@ -3,6 +3,7 @@
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from flightmart import etl, quality, streaming
 from flightmart.jobs import expected_sql
 from flightmart.model.star import DIM_TIME, FACT_BOOKING, REJECTED_BOOKINGS
+from flightmart.sources.scratch import scratch_folder
 from flightmart.sources.store import Store
 from flightmart.streaming.sessions import CLIENT_SESSIONS
 from tests.compare import assert_same_rows, assert_same_tables, database, rows_of
@@ -151,6 +153,14 @@ def test_a_late_booking_joins_two_sessions(spark, tmp_path, target):
     assert streaming.track_client_sessions(spark, source, target).collect() == joined
 
 
+def test_a_micro_batch_leaves_no_working_table_behind(spark, tmp_path, target):
+    scratch = Path(scratch_folder(spark)).parent
+    before = set(scratch.glob("*"))
+    source = write_source(tmp_path, flights=[flight(1)], bookings=[booking(1)])
+    assert streaming.sync_bookings(spark, source, target).count() == 1
+    assert set(scratch.glob("*")) == before
+
+
 def test_a_file_with_an_old_date_is_still_read(spark, tmp_path, target):
     source = write_source(tmp_path, flights=[flight(1)])
     streaming.sync_flights(spark, source, target)
