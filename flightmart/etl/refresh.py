@@ -13,6 +13,7 @@ from flightmart.model.star import (
     FACT_BOOKING,
     FLIGHT_SCHEDULE,
     HANDLED_BOOKINGS,
+    REJECTED_BOOKINGS,
     TIME_ROLES,
 )
 from flightmart.operators.joins import union_all
@@ -29,9 +30,11 @@ def refresh_warehouse(spark: SparkSession, source: str, target: str | None = Non
     """Apply the feeds' flight changes and new bookings to the star and its composite copy at once.
 
     A flight's latest usable message replaces or adds it whole, also on its stored facts. New
-    bookings are then judged against the updated flights. Dimension, fact, calendar, copy and
-    quarantines change in one visible step, in which only affected files are rewritten. Returns
-    every flight that has facts, with their number and amount, as read from the copy.
+    bookings, and quarantined ones whose flight has now come, are then judged against the updated
+    flights. Those that the full load dropped for lack of a flight stay out. Dimension, fact,
+    calendar, copy and quarantines change in one visible step, in which only affected files are
+    rewritten. Returns every flight that has facts, with their number and amount, as read from the
+    copy.
     """
     inputs, store = Source(spark, source), Store(spark, target)
     ensure_star(inputs, store)
@@ -60,8 +63,8 @@ def _changes(inputs: Source, writer: StarWriter, copy: PartitionedCopy) -> Chang
     bookings = newly_submitted(inputs, store.read(HANDLED_BOOKINGS))
     if moved.isEmpty() and bookings.isEmpty():
         return changes
-    filed = writer.admission(writer.judge(bookings, feed_amount_rule(), schedule))
-    filed += writer.retry(schedule)[0]
+    released, _ = writer.retry(schedule, REJECTED_BOOKINGS)
+    filed = released + writer.admission(writer.judge(bookings, feed_amount_rule(), schedule))
     new_facts, new_values = filed.append[FACT_BOOKING], writer.as_on_facts(moved)
     times = union_all([times_in(new_facts, TIME_ROLES), times_in(new_values, TIME_ROLES[1:])])
     changes += filed + writer.rescheduling(moved) + writer.minutes(times)

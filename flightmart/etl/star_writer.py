@@ -70,21 +70,22 @@ class StarWriter:
         """Rows of the schedule with the values that their facts hold."""
         return self._with_fact_times(schedule.select(FLIGHT_SCHEDULE.columns))
 
-    def unhandled(self, bookings: DataFrame) -> DataFrame:
-        """Store one row for each booking id that the ledger lacks, and all rows without an id."""
-        new = without_keys_of(bookings, self.store.read(HANDLED_BOOKINGS), "booking_id")
-        return materialize(once_per_key(new, "booking_id"))
+    def judge_unhandled(self, batch: DataFrame) -> DataFrame:
+        """Judge one row of each booking id that the ledger lacks, and all rows without an id."""
+        new = without_keys_of(batch, self.store.read(HANDLED_BOOKINGS), "booking_id")
+        return self.judge(once_per_key(new, "booking_id"), batch=batch)
 
     def judge(
         self,
         bookings: DataFrame,
         further_rules: Flags | None = None,
         schedule: DataFrame | None = None,
+        batch: DataFrame | None = None,
     ) -> DataFrame:
-        """Join stored ``bookings`` to their flights once, and store them with the failed rules."""
+        """Join ``bookings`` to their flights once, and store them with the failed rules."""
         schedule = self.store.read(FLIGHT_SCHEDULE) if schedule is None else schedule
         lookups = self.lookups or self.store.read
-        return materialize(judge_new_bookings(bookings, schedule, lookups, further_rules))
+        return materialize(judge_new_bookings(bookings, schedule, lookups, further_rules, batch))
 
     def admission(self, judged: DataFrame) -> Changes:
         """Send ``judged`` bookings to the fact or the quarantine, and enter them in the ledger."""
@@ -99,17 +100,18 @@ class StarWriter:
         return Changes(append={DIM_TIME: missing_minutes(self.store.read(DIM_TIME), times)})
 
     def release_waiting(self) -> None:
-        """Publish the ``retry`` of the bookings that wait for a parent, with their minutes."""
-        changes, judged = self.retry(self.store.read(FLIGHT_SCHEDULE))
+        """Publish the ``retry`` of all bookings that wait for a parent, with their minutes."""
+        schedule = self.store.read(FLIGHT_SCHEDULE)
+        changes, judged = self.retry(schedule, REJECTED_BOOKINGS, UNMATCHED_BOOKINGS)
         if changes:
             self.store.apply(changes + self.minutes_of(judged))
 
-    def retry(self, schedule: DataFrame) -> tuple[Changes, DataFrame | None]:
+    def retry(self, schedule: DataFrame, *held_in: Table) -> tuple[Changes, DataFrame | None]:
         """Judge again just those bookings that lacked a parent which has arrived since.
 
         Returns the changes that file them anew, and the bookings as judged, if there are any.
         """
-        tables = list(filter(self.store.has, [REJECTED_BOOKINGS, UNMATCHED_BOOKINGS]))
+        tables = list(filter(self.store.has, held_in))
         if not tables:
             return Changes(), None
         held = union_all(map(self.store.read, tables))

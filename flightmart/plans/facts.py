@@ -64,13 +64,16 @@ def judge_new_bookings(
     flights: DataFrame,
     dimension: Callable[[Table], DataFrame],
     further_rules: Flags | None = None,
+    batch: DataFrame | None = None,
 ) -> DataFrame:
     """Every booking with its flight's schedule and ``failed_rules``, null if the star accepts it.
 
-    New rows must meet the check rules and every foreign key but those to the calendar.
+    New rows must meet the check rules and every foreign key but those to the calendar. If the
+    bookings are not stored, pass the stored ``batch`` that they were picked from.
     """
-    schedule = narrowed_to(flights.select("flight_id", *SCHEDULE_COLUMNS), bookings, "flight_id")
-    enriched = with_flight(bookings, schedule.withColumn("_scheduled", F.lit(True)), "left")
+    batch = bookings if batch is None else batch
+    schedule = narrowed_to(flights.select("flight_id", *SCHEDULE_COLUMNS), batch, "flight_id")
+    enriched = with_flight(bookings, schedule.withColumn("_scheduled", F.lit(True)), "left", batch)
     enriched, orphans = find_orphans(enriched, LOOKUP_KEYS, dimension)
     has_flight = F.col("_scheduled").isNotNull()
     flags = combined(

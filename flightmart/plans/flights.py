@@ -17,9 +17,11 @@ def has_route() -> Column:
     return F.col("origin_id").isNotNull() & F.col("dest_id").isNotNull()
 
 
-def with_flight(bookings: DataFrame, flights: DataFrame, how: str = "inner") -> DataFrame:
-    """Join bookings or facts to their flight, however many of them one flight has."""
-    return join_skewed(bookings, flights, "flight_id", how)
+def with_flight(
+    bookings: DataFrame, flights: DataFrame, how: str = "inner", stored: DataFrame | None = None
+) -> DataFrame:
+    """Join bookings or facts to their flight, however many one flight has; see ``join_skewed``."""
+    return join_skewed(bookings, flights, "flight_id", how, stored)
 
 
 def with_booked_totals(flights: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from flightmart.functions.times import is_whole_minute
 from flightmart.model.source import BOOKINGS, FLIGHTS, SOURCE_TABLES
 from flightmart.model.star import DIM_FLIGHT, DIM_TIME, DIMENSIONS, FACT_BOOKING, TIME_ROLES
 from flightmart.model.table import ForeignKey, Table
-from flightmart.operators.joins import group_apart, join_skewed, union_all
+from flightmart.operators.joins import group_apart, union_all
 from flightmart.operators.rules import (
     Flags,
     any_raised,
@@ -78,7 +78,7 @@ def fact_key_violations(spark: SparkSession, source: str) -> DataFrame:
         own_key = [name for name in FACT_BOOKING.key if name in BOOKINGS.columns]
         bookings = passing_star_checks(inputs.read(BOOKINGS))
         grouped = bookings.groupBy(own_key).agg(*measures)
-        groups = join_skewed(grouped, inputs.read(FLIGHTS), "flight_id", stored=bookings)
+        groups = with_flight(grouped, inputs.read(FLIGHTS), stored=bookings)
     has_null = _has_null_key(FACT_BOOKING).alias("has_null")
     findings = groups.select(*FACT_BOOKING.key, "n_rows", has_null, "first_booking_id")
     return findings.where(_is_bad_key(FACT_BOOKING))

@@ -184,7 +184,7 @@ def _load_bookings(inserts: Inserts, writer: StarWriter, name: str, strict: bool
     """Drain bookings into the star. A batch is judged once; all its changes derive from that."""
 
     def changes_for(batch: DataFrame) -> Changes:
-        judged = writer.judge(writer.unhandled(batch))
+        judged = writer.judge_unhandled(batch)
         if strict and (first := split_judged(judged)[1].first()):
             raise RejectedBookingError(f"booking {first.booking_id} fails {first.failed_rules}")
         return writer.admission(judged) + writer.minutes_of(judged)
