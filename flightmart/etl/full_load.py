@@ -94,7 +94,9 @@ def publish_facts(
     bookings, flights = inputs.read(BOOKINGS), inputs.read(FLIGHTS)
     facts, copies = build_facts(bookings, flights), _dimensions(inputs, dimensions)
     schedule = flights.select(FLIGHT_SCHEDULE.columns)
-    if DIM_FLIGHT not in copies.replace:
+    if store.has(DIM_FLIGHT) and DIM_FLIGHT not in copies.replace:
+        # The dimension that stays may lack flights of this source, which the next writer adds.
+        properties[FLIGHTS_VERSION] = None
         schedule = schedule.union(store.read(FLIGHT_SCHEDULE).join(flights, "flight_id", "anti"))
     tables = {
         FACT_BOOKING: on_whole_minutes(facts) if whole_minutes else facts,

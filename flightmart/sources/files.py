@@ -36,18 +36,19 @@ class Folder:
         """
         if not self.exists(name):
             return
-        path = self._path(name)
-        if self._files.getFileStatus(path).isFile():
+        status = self._files.getFileStatus(self._path(name))
+        if status.isDirectory():
+            entries = self._files.globStatus(self._path(f"{name}/[!_.]*"))
+            for entry in {entries[end].getPath().getName() for end in (0, -1) if entries}:
+                partition = {entry.partition("=")[0].lower()}
+                yield from (found | partition for found in self.parquet_columns(f"{name}/{entry}"))
+        # Like Spark, pass over a file that is empty or still being copied.
+        elif status.getLen() and not name.endswith("._COPYING_"):
             parquet = self._apache.parquet
             only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
-            footer = parquet.hadoop.ParquetFileReader.readFooter(self._settings, path, only_schema)
-            schema = footer.getFileMetaData().getSchema()
+            read_footer = parquet.hadoop.ParquetFileReader.readFooter
+            schema = read_footer(self._settings, status, only_schema).getFileMetaData().getSchema()
             yield {schema.getFieldName(i).lower() for i in range(schema.getFieldCount())}
-            return
-        entries = self._files.globStatus(self._path(f"{name}/[!_.]*"))
-        for entry in {entries[end].getPath().getName() for end in (0, -1) if entries}:
-            partition = {entry.partition("=")[0].lower()}
-            yield from (found | partition for found in self.parquet_columns(f"{name}/{entry}"))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))

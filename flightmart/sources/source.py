@@ -72,9 +72,9 @@ class Source:
         if self.published.has(table):
             committed = ",".join(self.published.parts(table))
             rows = reader.parquet(f"{self.folder}/{table.name}/load={{{committed}}}")
-            return Inserts(rows, f"{self._files.address} {self.published.generation(table)}")
+            return Inserts(rows, self.published.generation(table))
         self._verify(table)
-        return Inserts(reader.parquet(f"{self.folder}/{{{_export(table)}}}"), self._files.address)
+        return Inserts(reader.parquet(f"{self.folder}/{{{_export(table)}}}"), "export")
 
     def version(self, *tables: Table) -> str:
         """A text that changes whenever one of the ``tables`` does. No row is read for it."""

@@ -27,8 +27,8 @@ def drain(
 ) -> None:
     """Publish the changes for all ``inserts`` so far, resuming where ``name`` last stopped.
 
-    A source that has moved or been rewritten delivers its rows again. Unless ``changes_for``
-    recognises them and so ``ignores_repeats``, the stream then refuses to go on.
+    A table that a job has rewritten delivers its rows again. Unless ``changes_for`` recognises
+    them and so ``ignores_repeats``, the stream then refuses to go on.
     """
     done, read_from = f"stream.{name}.last_batch", f"stream.{name}.source"
     checkpoint = f"{store.root}/_checkpoints/{name}"
@@ -36,7 +36,7 @@ def drain(
         raise RuntimeError(f"{checkpoint} is gone, so the stream cannot tell which rows are new")
     is_same_source = store.properties.get(read_from, inserts.generation) == inserts.generation
     if not (is_same_source or ignores_repeats):
-        raise RuntimeError(f"the source of {name} was moved or rewritten, so old rows would repeat")
+        raise RuntimeError(f"the source of {name} was rewritten, so its old rows would repeat")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.properties.get(done, -1):

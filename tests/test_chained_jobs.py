@@ -57,7 +57,7 @@ def test_streams_read_what_other_jobs_published(spark, tmp_path, target, stored)
     streaming.track_refunds(spark, published, target)
     etl.delete_requested(spark, export, published)
     assert streaming.sync_bookings(spark, published, target).count() == 2
-    with pytest.raises(RuntimeError, match="moved or rewritten"):
+    with pytest.raises(RuntimeError, match="was rewritten"):
         streaming.track_refunds(spark, published, target)
 
 
