@@ -116,7 +116,7 @@ class PiiTagger:
         text_of_line = owners(line_bounds)
         line_starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
         words = ShapedWords.of(lines)
-        labels = self.crf.decode(words.matrix(self.columns), words.types, words.bounds)
+        labels = self.crf.decode(*words.encoded(self.columns))
         may_match = pc.match_substring_regex(lines, "[0-9@]").to_numpy(zero_copy_only=False)
 
         found = [[] for _ in texts]
@@ -177,7 +177,7 @@ def fit_pii_tagger(examples: DataFrame, max_examples: int = 5000) -> PiiTagger:
     words = ShapedWords.of(pa.array(lines, pa.string()))
     columns = {name: column for column, name in enumerate(sorted(set().union(*words.features)))}
     labels = np.array([tags.index(tag) for tag in word_tags], np.intp)
-    crf = fit_crf(words.matrix(columns), words.types, words.bounds, labels, len(tags))
+    crf = fit_crf(*words.encoded(columns), labels, len(tags))
     return PiiTagger(crf, columns, tags)
 
 

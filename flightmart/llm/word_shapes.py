@@ -60,12 +60,18 @@ class ShapedWords:
         ]
         return cls(types.indices.to_numpy().astype(np.intp)[words.codes], words.bounds, features)
 
-    def matrix(self, columns: dict[str, int]) -> np.ndarray:
-        """Which of the features named in ``columns`` each type has."""
-        matrix = np.zeros((len(self.features), len(columns)), bool)
-        for row, names in zip(matrix, self.features, strict=True):
-            row[[columns[name] for name in names if name in columns]] = True
-        return matrix
+    def encoded(self, columns: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A matrix of the features named in ``columns``, each word's row in it, and the bounds.
+
+        Types that differ only in other features share a row, so noise cannot inflate the matrix.
+        """
+        rows = {}
+        known = (tuple(columns[n] for n in names if n in columns) for names in self.features)
+        row_of_type = np.array([rows.setdefault(own, len(rows)) for own in known], np.intp)
+        matrix = np.zeros((len(rows), len(columns)), bool)
+        for own, row in rows.items():
+            matrix[row, list(own)] = True
+        return matrix, row_of_type[self.types], self.bounds
 
 
 @lru_cache(2**14)

@@ -13,6 +13,7 @@ from flightmart.llm import jobs
 from flightmart.llm.crf import OFFSETS, Batch, Crf
 from flightmart.llm.pii import fit_pii_tagger
 from flightmart.llm.pii_examples import made_up_examples
+from flightmart.llm.word_shapes import ShapedWords
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, odd_rows
 from tests.tables import read_rows
 
@@ -126,6 +127,13 @@ def test_very_long_runs_take_linear_time(tagger):
     assert [span.kind for span in tagger.find(pa.array([text]))[0]] == ["email", "ip"]
 
 
+def test_noise_does_not_inflate_the_feature_matrix(tagger):
+    noise = "".join(Random(0).choices("aB1aB1aB1aB1/ ", k=200_000))
+    words = ShapedWords.of(pa.array([noise]))
+    matrix, _, _ = words.encoded(tagger.columns)
+    assert len(matrix) < 500 and len(words.features) > 5000
+
+
 def test_a_table_teaches_its_own_kinds_and_an_empty_one_leaves_the_patterns(spark):
     rows = [("seat AB-12 is free", [("seat", 5, 10)])] * 5 + [(None, None), ("no\nspans", [None])]
     text = pa.array(["give XY-77 to a@b.test"])
