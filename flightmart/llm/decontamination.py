@@ -107,6 +107,8 @@ class SpacedSeeds:
             stretch = max(np.split(matched, gaps), key=len)
             if len(stretch) > (len(best[1]) if best else 0):
                 best = shift, stretch
+            if len(stretch) == len(item):
+                break
         if best is None:
             return None
         shift, stretch = best
