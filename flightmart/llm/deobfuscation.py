@@ -65,7 +65,8 @@ UNSEEN_CHARACTER = 1e-4
 SPACED_RUN = 3
 # A word may have been broken off if fewer than this share of words end after its last letters.
 RARE_ENDING = 0.02
-REMEMBERED = 2**17
+# The entries in each of the decoder's caches.
+REMEMBERED = 2**15
 
 
 class Deobfuscator:

@@ -59,6 +59,7 @@ class LikelihoodModel:
             partial(_score_batches, context.broadcast((self.vocabulary, self.common_words))),
             "doc_id long, n_words long, n_known long, log_counts double, score double,"
             " rare array<struct<word string, repeats long>>",
+            2 * BATCH_BYTES,
         )
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = (
@@ -96,7 +97,7 @@ def fit_likelihood(
     the scores do not depend on that number.
     """
     partial_counts = map_text_rows(
-        training.select("text"), _count_words, "word string, n long", 4 * BATCH_BYTES
+        training.select("text"), _count_words, "word string, n long", 8 * BATCH_BYTES
     )
     word_counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_texts = training.count()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flightmart.llm.arrays import GOLDEN, mix, owners, per_row, to_binary
 from flightmart.llm.fitting import sigmoid
 from flightmart.llm.hilbert import KEY_BITS, hilbert_keys
-from flightmart.llm.text import map_text_rows
+from flightmart.llm.text import BATCH_BYTES, map_text_rows
 from flightmart.llm.tokens import shared_encoder
 from flightmart.operators.ordered import OrderedGroups, total
 from flightmart.sources.scratch import materialize
@@ -91,6 +91,7 @@ def pack_along_curve(
         documents.select(F.col("doc_id").cast("long"), "text"),
         partial(_tokenize, shared, end_id, dimensions),
         "doc_id long, curve_key long, doc_tokens long, ids binary",
+        2 * BATCH_BYTES,
     )
     tokenized = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()))
 

@@ -4,7 +4,7 @@ Texts repeat their words, so the operators split a batch once, do their work on
 and spread the results over the texts by indexing.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +18,7 @@ from flightmart.llm.arrays import bounds_of, per_row, to_lists
 from flightmart.sources.shipping import ship_package
 
 # A task's working memory is a small multiple of this, or of its longest text.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
     ship_package(SparkSession.active())
 
     def in_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        small = _small_batches([pa.record_batch({"text": texts})], BATCH_BYTES)
+        return pa.concat_arrays([compute(batch["text"]) for batch in small])
 
     return F.arrow_udf(in_batches, result)(whole_text(text))
 
@@ -91,6 +92,14 @@ def map_text_rows(
     ship_package(rows.sparkSession)
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return compute(batch[part] for batch in batches for part in slices(batch["text"], n_bytes))
+        return compute(_small_batches(batches, n_bytes))
 
     return rows.withColumn("text", whole_text("text")).mapInArrow(in_batches, schema)
+
+
+def _small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["text"], n_bytes):
+            yield batch[part]
+            # Arrow keeps freed memory for itself, where numpy and the JVM cannot use it.
+            pa.default_memory_pool().release_unused()

@@ -12,6 +12,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,10 @@ class Lexicon:
     def measure(self, words: Words) -> np.ndarray:
         """Per text, the log evidence of its worst passage, and of all of it for its length."""
         terms = Terms(words.distinct)
-        table = np.zeros(2**FEATURE_BITS, np.float32)
-        table[self.features] = self.weights
-        strongest = table[_features(terms)].max(axis=0).astype(float)
+        # In single precision the weights add up exactly, whatever other texts share the batch.
+        known, weights = pa.array(self.features), pa.array(self.weights.astype(np.float32))
+        found = [weights.take(pc.index_in(kind, known)).fill_null(0) for kind in _features(terms)]
+        strongest = np.max(found, axis=0).astype(float)
         evidence = per_row(strongest, terms.bounds)[words.codes]
         hits = np.flatnonzero(evidence)
         hit_bounds = np.searchsorted(hits, words.bounds)
