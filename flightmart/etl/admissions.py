@@ -61,7 +61,7 @@ def _booking_changes(messages: DataFrame, writer: StarWriter) -> Changes:
         valid.where(F.col(key).isNull()).drop(key),
         key,
         ["booking_ts", "message_id"],
-        taken.union(messages.select(key)),
+        taken.union(messages.select(key)).union(store.read(DECLINED_BOOKINGS).select(key)),
         store,
     )
     accepted = materialize(valid.where(F.col(key).isNotNull()).unionByName(numbered))

@@ -16,7 +16,7 @@ from flightmart.layouts.copies import (
     open_copy,
 )
 from flightmart.model.source import FLIGHTS
-from flightmart.model.star import DIM_FLIGHT, FACT_BOOKING
+from flightmart.model.star import DIM_FLIGHT, FACT_BOOKING, HANDLED_BOOKINGS
 from flightmart.model.table import Table
 from flightmart.operators.joins import union_all
 from flightmart.plans.facts import build_facts, newly_submitted
@@ -98,12 +98,15 @@ def build_clustered_tables(
     """Rewrite the fact sorted by payment method and the flight dimension by its cancelled flag.
 
     Equal values then fill whole pages, and in large tables whole files, which a filter skips by
-    their Parquet statistics. The tables keep their plain layout, so a warehouse can be both
-    ``source`` and ``target``.
+    their Parquet statistics. The tables keep their plain layout. If ``target`` is a warehouse, its
+    own tables are rewritten, so that it keeps what was added to it.
     """
+    store = Store(spark, target)
     star = open_star(spark, source)
     rows = {FACT_BOOKING: star.facts(), DIM_FLIGHT: star.dimension(DIM_FLIGHT)}
-    stored = Store(spark, target).publish(
+    if store.has(HANDLED_BOOKINGS):
+        rows |= {table: store.read(table) for table in rows if store.has(table)}
+    stored = store.publish(
         {
             table: rows[table].hint("rebalance", column).sortWithinPartitions(column)
             for table, (column, _) in CLUSTERING.items()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart import etl, quality, reports, streaming
+from flightmart import etl, layouts, quality, reports, streaming
 from flightmart.etl.admissions import DECLINED_BOOKINGS
 from flightmart.etl.csv_files import REJECTED_LINES
 from flightmart.layouts.copies import COMPOSITE_COPY
@@ -83,6 +83,7 @@ def test_load_append_and_stream_hold_each_booking_once(spark, tmp_path, target,
     inbox = add_files(tmp_path / "inbox", bookings=[first, second, third])
     streaming.sync_warehouse(spark, inbox, target)
     etl.append_bookings(spark, add_files(tmp_path, booking_feed=[message(2, third)]), target)
+    layouts.build_clustered_tables(spark, export, target)
     assert stored(FACT_BOOKING, "amount") == [1, 2, 3]
 
 
