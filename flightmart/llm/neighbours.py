@@ -7,13 +7,16 @@ the most promising on.
 
 The reranked vectors are not capped: their number doubles until a doubling no longer changes the
 answer, and reaches all of them if need be. Every vector is indexed, in shards of bounded size dealt
-by id, so copies of one vector spread evenly. Each block of queries visits each shard.
+by id, so copies of one vector spread evenly. Each block of queries visits each shard: a task holds
+a few blocks, streams a few shards past them, and sends on only each query's best.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from itertools import groupby
+from math import ceil, isqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +25,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import bounds_of, ranges, to_lists
+from flightmart.operators.joins import union_all
 from flightmart.sources.scratch import materialize
 from flightmart.sources.shipping import ship_package
 
 SAMPLED_PER_PIVOT = 4
 MAX_PIVOTS = 2**15
-# A shard or a block of queries holds about this many components at most, whatever the dimension.
-COMPONENTS_PER_GROUP = 2**21
+# A shard and a block of queries hold about so many components at most, whatever the dimension.
+SHARD_COMPONENTS, BLOCK_COMPONENTS = 2**21, 2**19
+BLOCK_ROWS = 2048
+# A task takes up to so many blocks and as many shards, if that leaves enough tasks for every core.
+MAX_SPAN, TASKS_PER_CORE, MAX_TASKS = 16, 4, 100_000
 VECTORS_PER_STEP = 1024
 COSINES = np.linspace(-0.25, 1.0, 26)
 
-GROUP_DDL = "part int, ids array<long>, vectors array<double>, nearest array<short>"
+BLOCK_DDL = "block int, query_ids array<long>, queries array<double>, nearest array<short>"
 SHARD_DDL = (
     "shard int, ids array<long>, vectors array<double>,"
     " file_bounds array<int>, members array<int>, ranks array<short>"
@@ -160,18 +167,29 @@ class PermutationIndex:
             found = queries.sparkSession.createDataFrame([], FOUND_DDL)
         else:
             dimension = max(dimension, self.pivots.value.directions.shape[1])
-            n_blocks = _n_groups(n_queries, dimension, 2 * VECTORS_PER_STEP)
-            blocks = _grouped(queries, n_blocks, partial(_block, self.pivots, dimension), GROUP_DDL)
-            blocks = materialize(blocks.toDF("block", "query_ids", "queries", "nearest"))
-            visits = blocks.withColumn("shard", _each_below(self.n_shards))
-            hosts = self.shards.withColumn("block", _each_below(n_blocks))
+            n_blocks = ceil(n_queries / min(BLOCK_ROWS, ceil(BLOCK_COMPONENTS / dimension)))
+            blocks = _grouped(queries, n_blocks, partial(_block, self.pivots, dimension), BLOCK_DDL)
             search = partial(_search, self.pivots, k, first_round or 8 * k)
-            meetings = visits.join(hosts.hint("merge"), ["shard", "block"])
-            found = meetings.mapInArrow(search, FOUND_DDL)
+            found = self._meetings(blocks, n_blocks).mapInArrow(search, FOUND_DDL)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
         return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
+    def _meetings(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
+        """Bring every ``lane`` of blocks together with every ``band`` of shards, blocks first."""
+        n_tasks = TASKS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism
+        span = min(max(isqrt(n_blocks * self.n_shards // n_tasks), 1), MAX_SPAN)
+        n_lanes, n_bands = ceil(n_blocks / span), ceil(self.n_shards / span)
+        lanes = blocks.withColumn("lane", F.col("block") % n_lanes)
+        bands = self.shards.withColumn("band", F.col("shard") % n_bands)
+        visits = lanes.withColumn("band", _each_below(n_bands))
+        hosts = bands.withColumn("lane", _each_below(n_lanes))
+        return (
+            union_all([visits, hosts])
+            .repartition(min(n_lanes * n_bands, MAX_TASKS), "lane", "band")
+            .sortWithinPartitions("lane", "band", F.asc_nulls_first("shard"))
+        )
+
 
 def build_index(
     vectors: DataFrame, n_pivots: int = 1024, prefix: int = 64, shard_rows: int = 8192
@@ -196,7 +214,7 @@ def build_index(
         sample = vectors.limit(n_sampled).toArrow()
     pivots = Pivots(_matrix(sample["embedding"], dimension), n_pivots, prefix)
     pivots = spark.sparkContext.broadcast(pivots)
-    n_shards = _n_groups(n_rows, dimension, shard_rows)
+    n_shards = ceil(n_rows / min(shard_rows, ceil(SHARD_COMPONENTS / dimension)))
     shards = _grouped(vectors, max(n_shards, 1), partial(_shard, pivots, dimension), SHARD_DDL)
     return PermutationIndex(pivots, materialize(shards), n_shards)
 
@@ -223,10 +241,6 @@ def _extent(vectors: DataFrame) -> tuple[int, int]:
     return n_rows, dimension or 1
 
 
-def _n_groups(n_rows: int, dimension: int, rows_per_group: int) -> int:
-    return max(ceil(n_rows / rows_per_group), ceil(n_rows * dimension / COMPONENTS_PER_GROUP))
-
-
 def _each_below(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
@@ -262,25 +276,51 @@ def _shard(pivots: Broadcast, dimension: int, rows: pa.Table) -> tuple[np.ndarra
 def _search(
     pivots: Broadcast, k: int, first_round: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch.drop_columns(["shard", "block"])
-        for position in range(len(batch)):
-            row = {name: lists[name][position].values.to_numpy() for name in lists.column_names}
-            vectors = row["vectors"].reshape(len(row["ids"]), -1)
-            norms = np.hypot.reduce(vectors - pivots.value.centre, axis=1, initial=0.0)
-            shard = Shard(
-                row["ids"], vectors, norms, row["file_bounds"], row["members"], row["ranks"]
-            )
-            queries = row["queries"].reshape(len(row["query_ids"]), -1)[:, : vectors.shape[1]]
-            orders = row["nearest"].reshape(len(queries), -1).astype(np.intp)
-            answers = []
-            for query_id, query, nearest in zip(row["query_ids"], queries, orders, strict=True):
-                candidates = shard.by_promise(pivots.value, nearest)
-                others = candidates[shard.ids[candidates] != query_id]
-                ids, scores = shard.rerank(others, query, k, first_round)
-                answers.append((np.full(len(ids), query_id), ids, scores))
-            columns = [np.concatenate(column) for column in zip(*answers, strict=True)]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+    rows = (_with_arrays(batch, position) for batch in batches for position in range(len(batch)))
+    for _, meeting in groupby(rows, itemgetter("lane", "band")):
+        blocks, best = [], []
+        for row in meeting:
+            if "block" in row:
+                blocks.append(row)
+            else:
+                best = [_best([*best, *_answers(row, blocks, pivots.value, k, first_round)], k)]
+        yield from (pa.record_batch(found, ["query_id", "vec_id", "score"]) for found in best)
+
+
+def _with_arrays(batch: pa.RecordBatch, position: int) -> dict:
+    """The values of one row that are not null, with lists as numpy arrays."""
+    values = {name: batch[name][position] for name in batch.column_names}
+    return {
+        name: value.values.to_numpy() if pa.types.is_list(value.type) else value.as_py()
+        for name, value in values.items()
+        if value.is_valid
+    }
+
+
+def _answers(
+    stored: dict, blocks: list[dict], pivots: Pivots, k: int, first_round: int
+) -> Iterator[list[np.ndarray]]:
+    """For each query of the blocks, the columns of its nearest found in one stored shard."""
+    vectors = stored["vectors"].reshape(len(stored["ids"]), -1)
+    norms = np.hypot.reduce(vectors - pivots.centre, axis=1, initial=0.0)
+    postings = stored["file_bounds"], stored["members"], stored["ranks"]
+    shard = Shard(stored["ids"], vectors, norms, *postings)
+    for block in blocks:
+        queries = block["queries"].reshape(len(block["query_ids"]), -1)[:, : vectors.shape[1]]
+        orders = block["nearest"].reshape(len(queries), -1).astype(np.intp)
+        for query_id, query, nearest in zip(block["query_ids"], queries, orders, strict=True):
+            candidates = shard.by_promise(pivots, nearest)
+            others = candidates[shard.ids[candidates] != query_id]
+            ids, scores = shard.rerank(others, query, k, first_round)
+            yield [np.full(len(ids), query_id), ids, scores]
+
+
+def _best(answers: list[list[np.ndarray]], k: int) -> list[np.ndarray]:
+    """The columns of each query's ``k`` nearest among several answers."""
+    queries, ids, scores = columns = [np.concatenate(c) for c in zip(*answers, strict=True)]
+    order = np.lexsort((ids, -scores, queries))
+    place = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+    return [column[order[place < k]] for column in columns]
 
 
 def _matrix(embeddings: pa.ChunkedArray, dimension: int) -> np.ndarray:

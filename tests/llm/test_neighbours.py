@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from flightmart.llm import jobs
+from flightmart.llm import jobs, neighbours
 from flightmart.llm.neighbours import Pivots, build_index, recall
 from tests.llm.corpus import frame
 from tests.tables import read_rows
@@ -58,6 +58,14 @@ def test_recall_is_high_and_scores_are_exact(spark, kind):
     assert [r.score for r in rows] == pytest.approx([matrix[r[0]] @ matrix[r[2]] for r in rows])
 
 
+def test_every_block_meets_every_shard_once_when_tasks_take_several(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 3)
+    vectors = dict(enumerate(np.random.default_rng(2).integers(1, 4, (600, 5)).tolist()))
+    table = embeddings(spark, vectors.items())
+    found = build_index(table, shard_rows=10).search(table.where("vec_id < 100"), 5, 600)
+    assert sorted(map(tuple, found.collect())) == exhaustive(vectors, list(range(100)), 5)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {4: [1.0, 0.0], -2: [1.0, 0.0], 9: [1.0, 0.0], 5: [-3.0, 1.0], 6: [2.0, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [1.0, np.inf], [-np.inf, 1.0]]
