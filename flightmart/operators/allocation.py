@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.times import MICROSECOND, elapsed, timestamp
 from flightmart.operators.joins import group_apart, union_all
 from flightmart.operators.ordered import OrderedGroups, lowest, total
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, release, supersede
 from flightmart.sources.shipping import ship_package
 
 # A group of up to this many demands and supplies is served by one task in a few seconds.
@@ -71,8 +71,9 @@ def first_fit(
         placed = _serve(queues)
     else:
         cut = materialize(_without_idle_supplies(queues.where("is_cut")))
-        cut = materialize(_without_hopeless_demands(cut))
+        cut = supersede(cut, _without_hopeless_demands(cut))
         placed = _serve(queues.where(~F.col("is_cut"))).unionByName(_settle(cut, reach_us), True)
+        release(cut)
     return placed.select("demand_id", "supply_id")
 
 
@@ -131,7 +132,8 @@ def _settle(queues: DataFrame, reach_us: int) -> DataFrame:
         actual = _used_across_borders(passes[-1], reach_us)
         differences = actual.exceptAll(assumed).union(assumed.exceptAll(actual))
         stale = materialize(differences.select(_QUEUE).distinct())
-        used = materialize(used.join(successors, _QUEUE, "left_anti").union(actual))
+        used = supersede(used, used.join(successors, _QUEUE, "left_anti").union(actual))
+    release(used)
     if not served_again:
         return passes[0]
     last = union_all(served_again).groupBy(_QUEUE).agg(F.max("pass").alias("last_pass"))

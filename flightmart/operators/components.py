@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import join_skewed
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, release, supersede
 from flightmart.sources.shipping import ship_package
 
 EDGES_PER_TASK = 250_000
@@ -27,22 +27,24 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while not merges or edges.count() > edges_per_task:
         merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
+        merged = edges
         for end in ("a", "b"):
-            edges = join_skewed(edges, merge.toDF(end, "_into"), end)
-            edges = edges.withColumn(end, F.col("_into")).drop("_into")
-        edges = materialize(_simplified(edges))
+            merged = join_skewed(merged, merge.toDF(end, "_into"), end)
+            merged = merged.withColumn(end, F.col("_into")).drop("_into")
+        edges = supersede(edges, _simplified(merged))
     ship_package(edges.sparkSession)
-    components = materialize(
-        edges.coalesce(1).mapInArrow(_merge_remainder, "node bigint, component bigint")
+    components = supersede(
+        edges, edges.coalesce(1).mapInArrow(_merge_remainder, "node bigint, component bigint")
     )
 
     # From the last pass back to the first, so that only the final join sees every node.
     for merge in reversed(merges):
         later = components.toDF("component", "_into")
-        components = join_skewed(merge, later, "component", "left").select(
+        named = join_skewed(merge, later, "component", "left").select(
             "node", F.coalesce("_into", "component").alias("component")
         )
-        components = materialize(components)
+        components = supersede(components, named)
+        release(merge)
     return components
 
 

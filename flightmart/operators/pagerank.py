@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import group_apart, union_all
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, release, supersede
 
 ROWS_PER_BLOCK = 1_000_000
 
@@ -58,11 +58,11 @@ def pagerank(
         return _settle_block(members, own_links, residual)
 
     # A node's base is what it gets from the random jump and from other blocks.
-    bases = nodes.select("node", F.lit(1.0).alias("base"))
+    scores = bases = nodes.select("node", F.lit(1.0).alias("base"))
     while True:
         blocks = bases.select("node", "base").groupBy(block("node")).cogroup(within)
         schema = bases.select("node", "base", F.col("base").alias("score")).schema
-        scores = materialize(blocks.applyInArrow(settle, schema.toNullable()))
+        scores = supersede(scores, blocks.applyInArrow(settle, schema.toNullable()))
         crossing = between.join(scores, "node").select(
             F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
         )
@@ -72,6 +72,7 @@ def pagerank(
             .agg((1 + F.zeroifnull(F.sum("inflow"))).alias("base"), F.max("base").alias("assumed"))
         )
         if bases.where(F.abs(F.col("base") - F.col("assumed")) > residual).isEmpty():
+            release(shares)
             total = scores.agg(F.sum("score")).scalar()
             return scores.select("node", (F.col("score") / total).alias("score"))
 

@@ -1,22 +1,25 @@
 """Working tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-They outlive any executor. Results read them lazily, so only those of a ``transient`` block are
-removed here. The rest lie under ``flightmart-<application id>`` and can go once that has ended.
+They outlive any executor. Passes, stages and micro-batches release the tables that they are done
+with. Those that a result still reads lie under ``flightmart-<application id>`` and can go once that
+has ended.
 """
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.sources.files import Folder
 
-_transient_tables: ContextVar[list[Folder] | None] = ContextVar("transient_tables", default=None)
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_recorded_tables: ContextVar[list[DataFrame] | None] = ContextVar("recorded_tables", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -37,22 +40,59 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    if (tables := _transient_tables.get()) is not None:
-        tables.append(Folder(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written_to[table] = path
+    if (tables := _recorded_tables.get()) is not None:
+        tables.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again.
+
+    Any other frame is left alone, so this never removes a caller's files.
+    """
+    for table in tables:
+        if path := _written_to.pop(table, None):
+            Folder(table.sparkSession, path).remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store ``rows``, which may be computed from ``table``, and then release that."""
+    successor = materialize(rows)
+    release(table)
+    return successor
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and release the tables that it wrote on the way."""
+    working = []
+    try:
+        with _recording(working):
+            rows = compute()
+        return materialize(rows)
+    finally:
+        release(*working)
 
 
 @contextmanager
 def transient() -> Iterator[None]:
-    """Remove, when the block ends, the tables that ``materialize`` wrote in it on this thread."""
+    """Release, when the block ends, the tables that ``materialize`` wrote in it on this thread."""
     tables = []
-    outside = _transient_tables.set(tables)
+    try:
+        with _recording(tables):
+            yield
+    finally:
+        release(*tables)
+
+
+@contextmanager
+def _recording(tables: list[DataFrame]) -> Iterator[None]:
+    outside = _recorded_tables.set(tables)
     try:
         yield
     finally:
-        _transient_tables.reset(outside)
-        for table in tables:
-            table.remove()
+        _recorded_tables.reset(outside)
 
 
 @cache

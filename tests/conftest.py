@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.session import build_session
+from flightmart.sources.scratch import scratch_folder
 from flightmart.sources.store import Store
 from tests.compare import rows_of
 from tests.tables import TABLES, add_files, awkward_tables
@@ -12,9 +13,12 @@ from tests.tables import TABLES, add_files, awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with clock changes, which no result may depend on."""
+    """A session in a zone with clock changes, which no result may depend on.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "6g",
@@ -67,6 +71,14 @@ def target(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def n_scratch_tables(spark):
+    """Counts the scratch tables that the test has written and not released."""
+    scratch = Path(scratch_folder(spark)).parent
+    before = set(scratch.glob("*"))
+    return lambda: len(set(scratch.glob("*")) - before)
+
+
 @pytest.fixture
 def stored(spark, target):
     """Columns of a table in the target as a sorted list, with lists of rules as text."""

@@ -77,15 +77,18 @@ def test_null_is_a_value_that_can_vary(spark):
 
 
 @pytest.mark.parametrize("edges_per_task", [10, 10_000])
-def test_components_of_a_long_chain_a_large_star_and_a_loop(spark, edges_per_task):
+def test_components_of_a_long_chain_a_large_star_and_a_loop(
+    spark, edges_per_task, n_scratch_tables
+):
     chain, star = range(300), range(1000, 3000)
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), (-1, -2), (-2, -1), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task)
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(row[1] for row in members.collect()) == [[-2, -1], list(chain), list(star)]
+    assert n_scratch_tables() == 1
 
 
-def test_pagerank_is_the_same_when_the_graph_spans_blocks(spark):
+def test_pagerank_is_the_same_when_the_graph_spans_blocks(spark, n_scratch_tables):
     rng = random.Random(3)
     weights = {(rng.randrange(25), rng.randrange(28)): rng.randint(1, 99) for _ in range(90)}
     links = spark.createDataFrame(
@@ -95,6 +98,7 @@ def test_pagerank_is_the_same_when_the_graph_spans_blocks(spark):
     assert dict(scores.collect()) == pytest.approx(
         brute_force.pagerank(range(30), weights, 0.5), rel=1e-3
     )
+    assert n_scratch_tables() == 1
 
 
 def test_allocation_is_sequential_even_when_a_scarce_group_is_cut_into_blocks(spark):

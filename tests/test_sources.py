@@ -5,6 +5,7 @@ from shutil import copytree, ignore_patterns
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flightmart.model.source import CABINS, CARRIERS, PAYMENT_METHODS
@@ -12,7 +13,7 @@ from flightmart.model.table import MissingColumnsError
 from flightmart.session import defaults
 from flightmart.sources.csv import read_lines
 from flightmart.sources.edits import compaction, upsert
-from flightmart.sources.scratch import scratch_folder
+from flightmart.sources.scratch import materialize, materialize_result, release, scratch_folder
 from flightmart.sources.source import Source
 from flightmart.sources.store import ConcurrentWriteError, Store
 from tests.compare import rows_of
@@ -114,6 +115,23 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
+def test_only_a_table_that_was_written_as_scratch_is_released(spark, target, n_scratch_tables):
+    spark.range(3).write.parquet(target)
+    given = spark.read.parquet(target)
+    table = materialize(given)
+    release(given, table.select("id"))
+    assert given.count() == table.count() == 3
+    release(table, table)
+    assert n_scratch_tables() == 0
+
+
+def test_a_result_outlives_its_working_tables_and_a_failure_leaves_none(spark, n_scratch_tables):
+    result = materialize_result(lambda: materialize(spark.range(5)).where("id > 2"))
+    with pytest.raises(AnalysisException):
+        materialize_result(lambda: materialize(result).select("missing"))
+    assert n_scratch_tables() == 1 and result.count() == 2
+
+
 def test_scratch_space_on_a_cluster_must_be_the_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", applicationId="7", getCheckpointDir=lambda: None)
