@@ -7,6 +7,7 @@ but the last return the documents' own columns. An empty table passes through ev
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from flightmart.llm.pii_examples import made_up_examples
 from flightmart.llm.simhash import drop_near_duplicates
 from flightmart.llm.toxicity import fit_toxicity
 from flightmart.session import build_session
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize_result, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is stored and read by the next."""
+    """Apply all stages to the folder's documents; each result is stored and read by the next.
+
+    A finished stage's working tables and stored input are released, so the shared folder holds
+    only what one stage needs at a time.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        consumed, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir))
+        release(consumed)
     return docs
 
 

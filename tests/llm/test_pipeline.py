@@ -48,6 +48,7 @@ def test_each_stage_removes_or_changes_only_its_own_cases(spark, tmp_path):
     assert sorted(piece.doc_id for piece in packed) == sorted(row.doc_id for row in kept)
 
 
-def test_empty_tables_pass_through(spark, tmp_path):
+def test_empty_tables_pass_through_and_only_the_result_is_left(spark, tmp_path, n_scratch_tables):
     write_tables(spark, tmp_path, [], set(), [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert n_scratch_tables() == 1 and (tmp_path / "documents.parquet").exists()
