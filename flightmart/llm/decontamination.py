@@ -5,8 +5,9 @@ tokens under a fixed mask, whose zeros are positions that it ignores (Ma, Tromp
 masks are chosen so that no overlap can escape all of them (Burkhardt and Kärkkäinen, 2003).
 
 The seeds of documents are joined with those of the benchmark, and each pair that shares one is
-verified around its hits. A Bloom filter of bounded size keeps nearly all clean documents out of the
-shuffle. It never hides a hit, so a benchmark of any size gives the same result.
+verified on the tokens around its hits. A Bloom filter of bounded size keeps nearly all clean
+documents out of the shuffle. It never hides a hit, so a benchmark of any size gives the same
+result. Copies of a text that are read together travel as one row.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import GOLDEN, MIX_FIRST, bounds_of, ranges, to_binary, to_lists
+from flightmart.llm.arrays import (
+    GOLDEN,
+    MIX_FIRST,
+    bounds_of,
+    ranges,
+    to_binary,
+    to_lists,
+    to_struct,
+)
 from flightmart.llm.rows import document_key, without_keys
 from flightmart.llm.spelling import Terms
 from flightmart.llm.text import Words, map_text_rows
@@ -35,11 +44,15 @@ MAX_FILTER_BITS = 2**28
 EVERYTHING = ~np.zeros(1, np.uint64)
 # Seeds are hashed and compared this many at a time, which keeps the work in the processor's cache.
 SEEDS_PER_STEP = 2**15
+TOKEN_BYTES = 8
 
+KEYS_DDL = "keys array<struct<doc_id long, text_hash long>>"
+SEEDED_DDL = f"{KEYS_DDL}, tokens binary, seeds array<struct<seed long, first long, last long>>"
 OVERLAP_SCHEMA = pa.schema(
     [
-        ("key", pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])),
-        ("item_id", pa.int64()),
+        ("row", pa.int64()),
+        ("keys", pa.list_(pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())]))),
+        ("item_ids", pa.list_(pa.int64())),
         ("doc_start", pa.int64()),
         ("item_start", pa.int64()),
         ("length", pa.int64()),
@@ -48,7 +61,7 @@ OVERLAP_SCHEMA = pa.schema(
     ]
 )
 OVERLAP_DDL = (
-    "key struct<doc_id long, text_hash long>, item_id long, doc_start long, item_start long,"
+    f"row long, {KEYS_DDL}, item_ids array<long>, doc_start long, item_start long,"
     " length long, substitutions long, item_coverage double"
 )
 
@@ -137,83 +150,127 @@ def find_overlaps(
     that any overlap matches. Null and empty texts overlap nothing, repeated rows count once, null
     ids are reported as they are, and other columns are ignored.
     """
-    overlaps = _overlaps(documents, benchmark, seeds or SpacedSeeds())
-    return overlaps.select("key.doc_id", "item_id", *Overlap._fields)
+    search = _Search(documents, benchmark, seeds or SpacedSeeds())
+    return (
+        search.overlaps(search.suspects, search.item_seeds)
+        .withColumn("item_id", F.explode("item_ids"))
+        .select(F.inline("keys"), "item_id", *Overlap._fields)
+        .distinct()
+        .drop("text_hash")
+    )
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
 ) -> DataFrame:
-    """The rows of ``documents``, with all their columns, whose text overlaps no benchmark item."""
-    overlaps = _overlaps(documents, benchmark, seeds or SpacedSeeds())
-    return without_keys(documents, overlaps.select("key"))
-
-
-def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    items = _seeded(benchmark.select(F.col("item_id").alias("doc_id"), "text"), seeds, None)
-    item_seeds = items.select(F.col("row").alias("item"), F.explode("seeds").alias("seed"))
-    item_seeds = materialize(item_seeds)
-    seed_filter = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    suspects = _seeded(documents, seeds, seed_filter)
-
-    hits = suspects.select("row", F.explode("seeds").alias("seed")).join(item_seeds, "seed")
-    pairs = materialize(hits.select("row", "item").distinct())
-    item_tokens = items.select(
-        F.col("row").alias("item"),
-        F.col("key.doc_id").alias("item_id"),
-        F.col("tokens").alias("item_tokens"),
-    )
-    pairs = join_skewed(pairs, item_tokens, "item").join(suspects.drop("seeds"), "row")
-    return pairs.mapInArrow(partial(_verify_pairs, seeds), OVERLAP_DDL).distinct()
+    """The rows of ``documents``, with all their columns, whose text overlaps no benchmark item.
+
+    One overlap is enough, so each seed is first tried with only one of its items, and just the
+    documents that pass meet the others. A document that quotes an instruction with which all items
+    begin is thus not paired with them all.
+    """
+    search = _Search(documents, benchmark, seeds or SpacedSeeds())
+    one_each = materialize(search.item_seeds.groupBy("seed").agg(F.min("item").alias("item")))
+    caught = materialize(search.overlaps(search.suspects, one_each).select("row", "keys"))
+    passed = search.suspects.join(caught.select("row").distinct(), "row", "left_anti")
+    caught_later = search.overlaps(passed, search.item_seeds.exceptAll(one_each))
+    keys = caught.select("keys").union(caught_later.select("keys"))
+    return without_keys(documents, keys.select(F.explode("keys")))
+
+
+class _Search:
+    """The stored ``item_seeds`` of a benchmark, and the ``suspects`` that may hold one of them."""
+
+    def __init__(self, documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds):
+        items = _seeded(benchmark.select(F.col("item_id").alias("doc_id"), "text"), seeds, None)
+        item = F.col("row").alias("item")
+        self.item_seeds = materialize(items.select(F.explode("seeds.seed").alias("seed"), item))
+        seed_filter = documents.sparkSession.sparkContext.broadcast(_bloom_filter(self.item_seeds))
+        self.suspects = _seeded(documents, seeds, seed_filter)
+        self._seeds = seeds
+        self._items = items.select(
+            item, F.col("keys.doc_id").alias("item_ids"), F.col("tokens").alias("item_tokens")
+        )
+
+    def overlaps(self, suspects: DataFrame, item_seeds: DataFrame) -> DataFrame:
+        """Verify each of these suspects against the items with which it shares one of these seeds.
+
+        No overlap reaches further than a window beyond its hits, so a long document that quotes
+        many items is not compared whole with each.
+        """
+        window = self._seeds.window
+        hits = suspects.select("row", F.inline("seeds")).join(item_seeds, "seed")
+        pairs = hits.groupBy("row", "item").agg(
+            F.greatest(F.min("first") - window, F.lit(0)).alias("start"),
+            (F.max("last") + window).alias("stop"),
+        )
+        pairs = join_skewed(materialize(pairs), self._items, "item")
+        start, stop = ((F.col(end) * TOKEN_BYTES).cast("int") for end in ("start", "stop"))
+        return (
+            pairs.join(suspects.drop("seeds"), "row")
+            .withColumn("tokens", F.substring("tokens", start + 1, stop - start))
+            .mapInArrow(partial(_verify_pairs, self._seeds), OVERLAP_DDL)
+        )
 
 
 def _seeded(texts: DataFrame, seeds: SpacedSeeds, seed_filter: Broadcast | None) -> DataFrame:
-    """Store the ``tokens`` and different ``seeds`` of each text that has a passing seed."""
-    seeded = map_text_rows(
-        texts.select(document_key().alias("key"), "text").select("key.*", "text"),
-        partial(_seed_batches, seeds, seed_filter),
-        "doc_id long, text_hash long, tokens binary, seeds array<long>",
-    )
-    key, row = F.struct("doc_id", "text_hash"), F.monotonically_increasing_id()
-    return materialize(seeded.select(row.alias("row"), key.alias("key"), "tokens", "seeds"))
+    """Store a ``row`` for each text with a passing seed: its copies' ``keys`` and its ``tokens``.
+
+    Each of its different ``seeds`` comes with the ``first`` and ``last`` token at which it starts.
+    """
+    keyed = texts.select(document_key().alias("key"), "text")
+    seeded = map_text_rows(keyed, partial(_seed_batches, seeds, seed_filter), SEEDED_DDL)
+    return materialize(seeded.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _seed_batches(
     seeds: SpacedSeeds, seed_filter: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens, bounds = token_hashes(batch["text"])
-        found = [np.empty((2, 0), np.int64)]
-        for first in range(0, len(tokens), SEEDS_PER_STEP):
-            for mask in seeds.masks:
-                hashes = _seeds(tokens[first : first + SEEDS_PER_STEP + len(mask) - 1], mask)
-                kept = _passing(hashes, seed_filter.value if seed_filter else EVERYTHING)
-                text = np.searchsorted(bounds, first + kept, "right") - 1
-                in_one_text = first + kept + len(mask) <= bounds[text + 1]
-                found.append(np.stack([text, hashes[kept].view(np.int64)])[:, in_one_text])
-        text, seed = np.concatenate(found, axis=1)
-        different = pa.table({"text": text, "seed": seed}).group_by(["text", "seed"], False)
-        different = different.aggregate([]).sort_by("text")
-        texts, n_seeds = np.unique(different["text"], return_counts=True)
+        copies = batch["text"].dictionary_encode()
+        text_of_key = copies.indices.to_numpy()
+        keys = batch["key"].take(np.argsort(text_of_key))
+        tokens, bounds = token_hashes(copies.dictionary)
+        found = _places(tokens, bounds, seeds, seed_filter.value if seed_filter else EVERYTHING)
+        texts, n_seeds = np.unique(found.pop("text"), return_counts=True)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(texts),
-                "text_hash": batch["text_hash"].take(texts),
+                "keys": to_lists(keys, bounds_of(np.bincount(text_of_key))).take(texts),
                 "tokens": to_binary(tokens, bounds).take(texts),
-                "seeds": to_lists(different["seed"].to_numpy(), bounds_of(n_seeds)),
+                "seeds": to_lists(to_struct(**found), bounds_of(n_seeds)),
             }
         )
 
 
+def _places(
+    tokens: np.ndarray, bounds: np.ndarray, seeds: SpacedSeeds, seed_filter: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Per ``text`` in order, each passing ``seed`` with its ``first`` and ``last`` place."""
+    found = [np.empty((3, 0), np.int64)]
+    for first in range(0, len(tokens), SEEDS_PER_STEP):
+        for mask in seeds.masks:
+            hashes = _seeds(tokens[first : first + SEEDS_PER_STEP + len(mask) - 1], mask)
+            kept = _passing(hashes, seed_filter)
+            text = np.searchsorted(bounds, first + kept, "right") - 1
+            in_one_text = first + kept + len(mask) <= bounds[text + 1]
+            columns = [text, hashes[kept].view(np.int64), first + kept - bounds[text]]
+            found.append(np.stack(columns)[:, in_one_text])
+    places = pa.table(list(np.concatenate(found, axis=1)), ["text", "seed", "at"])
+    ends = places.group_by(["text", "seed"], False).aggregate([("at", "min"), ("at", "max")])
+    ends = ends.rename_columns({"at_min": "first", "at_max": "last"}).sort_by("text")
+    return {name: ends[name].to_numpy() for name in ends.column_names}
+
+
 def _verify_pairs(
     seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for pair in batch.to_pylist():
-            document, item = (np.frombuffer(pair[c], np.uint64) for c in ("tokens", "item_tokens"))
-            if overlap := seeds.verify(document, item):
-                rows.append({"key": pair["key"], "item_id": pair["item_id"], **overlap._asdict()})
+            passage, item = (np.frombuffer(pair[c], np.uint64) for c in ("tokens", "item_tokens"))
+            if overlap := seeds.verify(passage, item):
+                in_document = overlap._replace(doc_start=pair["start"] + overlap.doc_start)
+                rows.append(pair | in_document._asdict())
         yield pa.RecordBatch.from_pylist(rows, OVERLAP_SCHEMA)
 
 

@@ -3,16 +3,23 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
 from flightmart.llm import decontamination, jobs
-from flightmart.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
+from flightmart.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_overlaps,
+    token_hashes,
+)
 from tests.compare import rows_of
 from tests.llm.corpus import documents, frame, odd_rows, prose
 from tests.tables import read_rows
 
 ITEM = " ".join(f"w{number}" for number in range(20))
+SEEDS = SpacedSeeds()
 
 
 def benchmark(spark, rows):
@@ -73,6 +80,54 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert kept.columns == rows.columns and rows_of(kept) == rows_of(documents(spark, clean))
 
 
+def test_verifying_around_the_hits_equals_verifying_whole_texts(spark):
+    random = Random(1)
+    items = [prose(random, n) for n in (7, 12, 30, 60)]
+
+    def quotation() -> str:
+        words = random.choice(items).split()[random.choice([0, 0, 9]) :]
+        return " ".join("other" if random.random() < 0.2 else word for word in words)
+
+    def gap() -> str:
+        return prose(random, random.choice([0, 2, 80]))
+
+    texts = [f"{gap()} {quotation()} {gap()} {quotation()} {gap()}" for _ in range(80)]
+    texts += texts[-3:] * 5
+    tokens, bounds = token_hashes(pa.array(items + texts))
+    hashed = np.split(tokens, bounds[1:-1])
+    expected = [
+        (doc_id, item_id, *overlap)
+        for doc_id, document in enumerate(hashed[len(items) :])
+        for item_id, item in enumerate(hashed[: len(items)])
+        if (overlap := SEEDS.verify(document, item))
+    ]
+    found = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert sorted(map(tuple, found.collect())) == expected and len(expected) > 50
+
+
+def test_a_long_document_that_quotes_the_whole_benchmark_overlaps_every_item(spark):
+    items = [" ".join(f"i{item}w{word}" for word in range(50)) for item in range(2000)]
+    found = find_overlaps(
+        documents(spark, [(1, " ".join(items))]), benchmark(spark, enumerate(items))
+    )
+    assert sorted(found.collect()) == [(1, i, 50 * i, 0, 50, 0, 1.0) for i in range(2000)]
+
+
+def test_a_document_is_dropped_whichever_items_share_its_seeds(spark):
+    words = ITEM.split()[:13]
+    decoys = [
+        " ".join(word if mark == "1" else "x" for word, mark in zip(words[at:], mask, strict=False))
+        for mask in SEEDS.masks
+        for at in range(len(words) - len(mask) + 1)
+    ]
+    decoys = [f"{decoy} {'filler ' * 9}" for decoy in decoys]
+    instruction = prose(Random(2), 15)
+    items = [*decoys, ITEM, *(f"{instruction} q{number}" for number in range(300))]
+    rows = documents(spark, [(1, " ".join(words)), (2, instruction), (3, " ".join(words[:8]))])
+    kept = drop_contaminated(rows, benchmark(spark, enumerate(items)).coalesce(1))
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 def test_empty_tables_overlap_nothing(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
