@@ -31,7 +31,7 @@ from flightmart.llm.warc_format import (
 )
 from flightmart.operators.joins import join_skewed
 from flightmart.sources.files import Folder
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, supersede
 from flightmart.sources.shipping import ship_package
 
 MANIFEST = "manifest.parquet"
@@ -41,6 +41,10 @@ URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 DICTIONARY_PAGES, DICTIONARY_PAGE_BYTES, DICTIONARY_BYTES = 1000, 2**14, 2**16
 MAX_READ_TASKS = 100_000
 
+# The part of an archive from a ``border`` on has the entries from ``start`` to before ``stop``.
+SPLIT_SCHEMA = pa.schema(
+    {"path": pa.string()} | dict.fromkeys(["size", "border", "start", "stop"], pa.int64())
+)
 RECORD_SCHEMA = pa.schema(
     {
         "path": pa.string(),
@@ -68,8 +72,9 @@ def read_archives(
     with_payloads: bool = True,
     strict: bool = False,
     max_record_bytes: int = 2**30,
+    split_bytes: int = 512 * 2**20,
 ) -> DataFrame:
-    """One row per record of every archive named in ``path``, each read by one task.
+    """One row per record of every archive named in ``path``.
 
     A row has the frame's ``path``, ``offset`` and ``length``, the ``record_type``, the ``headers``
     under lower-case names, the ``payload`` unless it is not wanted, and ``payload_bytes``, which
@@ -77,12 +82,16 @@ def read_archives(
 
     Bytes that are no valid record give a row with only their place and a ``problem``, or raise if
     ``strict``. An empty file has no rows. A repeated path is read once, and a null path not at all.
+
+    An archive of over ``split_bytes`` is shared among tasks, which decode it twice: first to agree
+    on where their parts meet. The rows do not depend on that size.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     ship_package(archives.sparkSession)
-    paths = archives.select("path").dropna()
-    n_tasks = min(max(paths.count(), 1), MAX_READ_TASKS)
+    splits = _splits(archives.select("path").dropna().distinct(), split_bytes, max_record_bytes)
     read = partial(_read_partition, with_payloads, strict, max_record_bytes)
-    return paths.distinct().repartition(n_tasks).mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
+    return _one_per_task(splits).mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
 
 def write_archives(
@@ -202,14 +211,68 @@ def _write_partition(
         )
 
 
+def _splits(paths: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Cut archives into parts that together hold the entries of one pass from the beginning.
+
+    A part guesses that it starts at the first valid record after its border. That can be wrong, as
+    in a record that holds an archive itself. So parts are walked again until each starts where its
+    predecessor stops; the first is right at once, and each pass settles at least one more.
+    """
+    n_tasks = paths.sparkSession.sparkContext.defaultParallelism
+    size, border = F.col("size"), F.col("border")
+    files = paths.repartition(n_tasks).withColumn("size", F.arrow_udf(_sizes, "long")("path"))
+    borders = F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes))).alias("border")
+    splits = materialize(files).where(size > 0).select("path", size, borders)
+    splits = splits.withColumns({"start": F.when(border == 0, border), "stop": size})
+
+    name = ["path", "size", "border"]
+    walk = partial(_walk_partition, split_bytes, max_record_bytes)
+    unsettled = splits.where(size > split_bytes)
+    while not unsettled.isEmpty():
+        walked = _one_per_task(unsettled).mapInArrow(walk, from_arrow_schema(SPLIT_SCHEMA))
+        splits = supersede(splits, splits.join(unsettled, name, "left_anti").union(walked))
+        due = splits.select("path", size, border + split_bytes, "stop").toDF(*name, "start")
+        unsettled = due.where(border < size).join(splits, due.columns, "left_anti")
+    return splits.where(F.col("start") < F.col("stop"))
+
+
+def _sizes(paths: pa.Array) -> pa.Array:
+    sizes = []
+    for path in paths.to_pylist():
+        with _open(path) as archive:
+            sizes.append(archive.seek(0, io.SEEK_END))
+    return pa.array(sizes, pa.int64())
+
+
+def _one_per_task(splits: DataFrame) -> DataFrame:
+    return splits.repartition(min(max(splits.count(), 1), MAX_READ_TASKS))
+
+
+def _walk_partition(
+    split_bytes: int, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Follow each part, from its given or guessed start, to the first entry of the next part."""
+    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+        start, stop = split["start"], split["size"]
+        with _open(split["path"]) as archive:
+            for entry in read_entries(archive, max_record_bytes, start or split["border"]):
+                if entry.offset >= split["border"] + split_bytes:
+                    stop = entry.offset
+                    break
+                if start is None and entry.record:
+                    start = entry.offset
+        walked = split | {"start": stop if start is None else start, "stop": stop}
+        yield pa.RecordBatch.from_pylist([walked], SPLIT_SCHEMA)
+
+
 def _read_partition(
     with_payloads: bool, strict: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
-    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        files, name = _locate(path)
-        with io.BufferedReader(files.open_input_file(name), BATCH_BYTES) as archive:
-            for entry in read_entries(archive, max_record_bytes):
+    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+        path = split["path"]
+        with _open(path) as archive:
+            for entry in read_entries(archive, max_record_bytes, split["start"], split["stop"]):
                 if strict and entry.problem:
                     raise DamagedArchiveError(f"{path}, byte {entry.offset}: {entry.problem}")
                 rows.append(_row(path, entry, with_payloads))
@@ -232,6 +295,11 @@ def _row(path: str, entry: Entry, with_payload: bool) -> dict:
     }
 
 
+def _open(address: str) -> io.BufferedReader:
+    files, name = _locate(address)
+    return io.BufferedReader(files.open_input_file(name), BATCH_BYTES)
+
+
 def _locate(address: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for an address as Spark writes it, which is not escaped."""
     scheme, colon, rest = address.partition(":/")

@@ -8,6 +8,7 @@ import io
 import re
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from hashlib import new as new_hash
 from typing import BinaryIO
@@ -103,14 +104,17 @@ def parse_record(data: bytes) -> Record:
     return Record(headers, http_head, block)
 
 
-def read_entries(file: BinaryIO, max_record_bytes: int) -> Iterator[Entry]:
+def read_entries(
+    file: BinaryIO, max_record_bytes: int, start: int = 0, stop: int | None = None
+) -> Iterator[Entry]:
     """Every record of a seekable archive, one in memory at a time, and every damaged stretch.
 
-    After a damaged frame, reading goes on at the next frame's magic number.
+    Reading begins at the byte ``start`` and takes the entries that begin before ``stop``. After a
+    damaged frame, it goes on at the next frame's magic number.
     """
-    size, offset = file.seek(0, io.SEEK_END), 0
-    decompressor = zstandard.ZstdDecompressor()
-    while offset < size:
+    size, offset = file.seek(0, io.SEEK_END), start
+    decompressor = _leading_decompressor(file) if start else zstandard.ZstdDecompressor()
+    while offset < size and (stop is None or offset < stop):
         file.seek(offset)
         record = problem = end = None
         try:
@@ -162,6 +166,15 @@ def _check_digest(headers: dict[str, str], name: str, content: bytes) -> None:
         _require(stated.rstrip("=") in spellings, f"{name} does not match")
 
 
+def _leading_decompressor(file: BinaryIO) -> zstandard.ZstdDecompressor:
+    """The decompressor for a later part of the file. Damage is left to the first part to report."""
+    file.seek(0)
+    with suppress(DamagedArchiveError, zstandard.ZstdError):
+        if _read(file, 4) == DICTIONARY_MAGIC:
+            return _decompressor_with_dictionary(file, int.from_bytes(_read(file, 4), "little"))
+    return zstandard.ZstdDecompressor()
+
+
 def _decompressor_with_dictionary(file: BinaryIO, length: int) -> zstandard.ZstdDecompressor:
     _require(length <= MAX_DICTIONARY_BYTES, "the dictionary is too large")
     dictionary = _read(file, length)

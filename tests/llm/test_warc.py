@@ -8,11 +8,13 @@ from random import Random
 import pytest
 import zstandard
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from flightmart.llm import jobs
 from flightmart.llm.warc import list_archives, read_archives, write_archives
 from flightmart.llm.warc_format import (
     DICTIONARY_MAGIC,
+    FRAME_MAGIC,
     dictionary_frame,
     encode_record,
     read_entries,
@@ -38,6 +40,11 @@ def entries(archive: bytes, max_record_bytes: int = 2**20):
     return list(read_entries(io.BytesIO(archive), max_record_bytes))
 
 
+def stored_frame(data: bytes) -> bytes:
+    """A frame with a window of 128 kB and one uncompressed block, so ``data`` shows through."""
+    return FRAME_MAGIC + b"\x00\x38" + (len(data) << 3 | 1).to_bytes(3, "little") + data
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_records_are_decoded_with_the_leading_dictionary(compressed):
     blocks = [*(prose(Random(i), 50).encode() for i in range(200)), b"", b"x" * 500_000]
@@ -122,6 +129,26 @@ def test_foreign_archives_are_listed_and_a_strict_read_raises(spark, tmp_path):
         read_archives(archives, strict=True).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [2500, 7001])
+def test_an_archive_shared_among_tasks_reads_as_in_one_pass(spark, tmp_path, split_bytes):
+    random = Random(0)
+    records = [encode_record(HEADERS, prose(random, 50).encode()) for _ in range(60)]
+    dictionary = zstandard.train_dictionary(2048, records, k=64, d=8)
+    frames = list(map(zstandard.ZstdCompressor(dict_data=dictionary).compress, records))
+    frames[20] = stored_frame(encode_record(HEADERS, compress(GOOD) * 40))
+    frames[40] = bytes(3000)
+    archive = dictionary_frame(dictionary.as_bytes()) + b"".join(frames)[:-5]
+    (tmp_path / "large.warc.zst").write_bytes(archive)
+
+    found = read_archives(list_archives(spark, str(tmp_path)), split_bytes=split_bytes)
+    found = found.select("offset", "length", "payload", "problem", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in found) == [
+        (entry.offset, entry.length, entry.record and entry.record.payload, entry.problem)
+        for entry in entries(archive)
+    ]
+    assert len(found) == 60 and len({row[-1] for row in found}) > 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_too_few_pages_for_a_dictionary_are_archived_without_one(spark, tmp_path, rows):
     manifest = write_archives(pages(spark, rows), f"{tmp_path}/archives")
