@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import bounds_of, per_row, ranges
 from flightmart.llm.spelling import LOWER, MARK, NgramHashing, Spelling, character_classes
-from flightmart.llm.text import Words
+from flightmart.llm.text import Words, word_cache
 
 # The letters that digits and symbols stand for in leetspeak.
 LOOKALIKES = {
@@ -77,7 +77,7 @@ class Deobfuscator:
         self._n_characters = float(counts.sum(dtype=float)) / NGRAMS.order
         self._count = lru_cache(REMEMBERED)(self._count)
         self._probability = lru_cache(REMEMBERED)(self._probability)
-        self.decode = lru_cache(REMEMBERED)(self.decode)
+        self.decode = word_cache(REMEMBERED)(self.decode)
 
     def __reduce__(self):
         return Deobfuscator, (self._counts,)

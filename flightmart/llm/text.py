@@ -6,6 +6,7 @@ and spread the results over the texts by indexing.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, wraps
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,7 @@ from flightmart.sources.shipping import ship_package
 
 # A task's working memory is a small multiple of this, or of its longest text.
 BATCH_BYTES = 2 * 2**20
+LONGEST_CACHED_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,25 @@ class Words:
         return pc.binary_join(to_lists(words, self.bounds), " ")
 
 
+def word_cache(n_entries: int) -> Callable[[Callable], Callable]:
+    """Like ``lru_cache`` for a function of a word, but long words bypass it.
+
+    Encoded data and scripts without spaces make words as long as texts, and a worker must not
+    collect thousands of those.
+    """
+
+    def decorate(compute: Callable) -> Callable:
+        cached = lru_cache(n_entries)(compute)
+
+        @wraps(compute)
+        def call(word: str, *rest: object) -> object:
+            return (cached if len(word) <= LONGEST_CACHED_WORD else compute)(word, *rest)
+
+        return call
+
+    return decorate
+
+
 def whole_text(text: Column | str) -> Column:
     """``text`` as the operators read it: null is empty, and a broken UTF-8 sequence is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

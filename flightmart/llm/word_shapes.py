@@ -2,7 +2,6 @@
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 from string import punctuation
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 
 from flightmart.llm.arrays import bounds_of, to_binary
 from flightmart.llm.spelling import DIGIT, OTHER, Spelling
-from flightmart.llm.text import Words
+from flightmart.llm.text import Words, word_cache
 
 # The few words that count by more than their shape, by the kind of thing that they announce.
 CUES = {
@@ -74,7 +73,7 @@ class ShapedWords:
         return matrix, row_of_type[self.types], self.bounds
 
 
-@lru_cache(2**14)
+@word_cache(2**14)
 def shape_features(shape: str, cue: str) -> tuple[str, ...]:
     """The features of a word: its core's shape in two grains, its punctuation and its cue."""
     found = CORE.search(shape)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.fitting import fit_logistic, sample_per_label, sigmoid
 from flightmart.llm.spelling import NgramHashing, Spelling, Terms
-from flightmart.llm.text import Words, map_texts, slices
+from flightmart.llm.text import Words, map_texts, slices, word_cache
 
 TEXTS = st.lists(st.text("aBé語1. \t\n\x0b\N{NO-BREAK SPACE}", max_size=12), max_size=6)
 
@@ -47,6 +47,14 @@ def test_slices_keep_texts_whole_and_in_order():
     assert slices(texts[:0]) == [slice(0, 0)]
 
 
+def test_a_word_cache_keeps_no_long_word():
+    computed = []
+    compute = word_cache(8)(computed.append)
+    for word in ["short", "long" * 100] * 2:
+        compute(word)
+    assert computed == ["short", "long" * 100, "long" * 100]
+
+
 def test_null_and_broken_texts_reach_python_as_valid_ones(spark):
     broken = F.unhex(F.lit("61FF62")).cast("string")
     texts = spark.range(2).select(F.when(F.col("id") == 1, broken).alias("text"))
