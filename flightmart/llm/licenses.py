@@ -28,6 +28,8 @@ from flightmart.llm.text import map_texts
 WORD = regex.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 # For each UTF-8 byte: itself in lower case if it belongs to a word, else a space.
 WORD_BYTES = bytes(byte if WORD.match(chr(byte)) else 32 for byte in range(256)).lower()
+# Notices repeat word for word, so the verdicts on this many stretches of text are kept.
+REMEMBERED_WINDOWS = 2**14
 
 SCAN_DDL = (
     "struct<n_words long, matches array<struct<label string, phrase string, edits int,"
@@ -139,6 +141,7 @@ class NoticeSearch:
         for seed, places in uses.items():
             self._seeds.add_word(seed, places)
         self._seeds.make_automaton()
+        self._closest = lru_cache(REMEMBERED_WINDOWS)(self._closest)
 
     def scan(self, text: str) -> tuple[int, list[Match]]:
         """The number of words in ``text``, and its matches from first to last."""
@@ -159,12 +162,14 @@ class NoticeSearch:
         slack, length = notice.max_edits, len(self._spelt[notice])
         for start in starts:
             first = max(start - slack, 0)
-            window = spaced[first : start + length + slack]
-            if self._patterns[notice][-1].search(window):
-                attempts = (pattern.search(window) for pattern in self._patterns[notice])
-                closest = next(filter(None, attempts))
+            if closest := self._closest(notice, spaced[first : start + length + slack]):
                 yield first + closest.start(), first + closest.end(), sum(closest.fuzzy_counts)
 
+    def _closest(self, notice: Notice, window: str) -> regex.Match | None:
+        if not self._patterns[notice][-1].search(window):
+            return None
+        return next(filter(None, (pattern.search(window) for pattern in self._patterns[notice])))
+
     def _located(self, text: str, spaced: str, found: list[tuple]) -> list[Match]:
         """Turn places in the spaced words into places in the text."""
         spans = np.array([word.span() for word in WORD.finditer(text)])
