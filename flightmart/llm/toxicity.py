@@ -27,6 +27,9 @@ from flightmart.sources.scratch import materialize
 # Words and stems are hashed to this many bits, which bounds the lexicon.
 FEATURE_BITS = 24
 STEM_LENGTHS = (5, 7)
+# An example has a vote for a stem from each different word with that stem, up to this many. So a
+# few examples can establish a family of words, but one alone cannot.
+MAX_VOTES = 3
 PASSAGE_WORDS = 150
 # A feature enters the lexicon if its log-likelihood ratio against "no difference" reaches
 # MIN_SIGNIFICANCE and it is at least MIN_LIFT times as common in toxic documents.
@@ -159,14 +162,18 @@ def _restored_examples(documents: DataFrame, chosen: DataFrame, model: Broadcast
 
 def _fit_lexicons(examples: DataFrame, n_examples: dict) -> tuple[Lexicon, dict[int, Lexicon]]:
     """The lexicon, and per label the one that an example of it would meet had it been left out."""
-    counts = map_text_rows(examples, _count_features, "feature long, clean long, toxic long")
-    counts = counts.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic")))
-    clean, toxic = F.col("clean"), F.col("toxic")
+    names = "clean_votes", "toxic_votes", "clean_voters", "toxic_voters"
+    schema = ", ".join(f"{name} long" for name in ("feature", *names))
+    counts = map_text_rows(examples, _count_votes, schema)
+    counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in names))
+    clean, toxic = F.col("clean_votes"), F.col("toxic_votes")
+    one_clean = clean / F.greatest("clean_voters", F.lit(1))
+    one_toxic = toxic / F.greatest("toxic_voters", F.lit(1))
     weighted = counts.select(
         "feature",
         _evidence(clean, toxic, n_examples).alias("all"),
-        _evidence(F.greatest(clean - 1, F.lit(0)), toxic, n_examples).alias("0"),
-        _evidence(clean, toxic - 1, n_examples).alias("1"),
+        _evidence(clean - one_clean, toxic, n_examples).alias("0"),
+        _evidence(clean, toxic - one_toxic, n_examples).alias("1"),
     )
     table = weighted.where(F.greatest("all", "0", "1") > 0).toArrow().sort_by("feature")
     features, *weights = (column.to_numpy() for column in table.columns)
@@ -175,7 +182,7 @@ def _fit_lexicons(examples: DataFrame, n_examples: dict) -> tuple[Lexicon, dict[
 
 
 def _evidence(clean: Column, toxic: Column, n_examples: dict) -> Column:
-    """The weight of a feature that so many clean and toxic examples hold; 0 if it means nothing."""
+    """The weight of a feature with so many clean and toxic votes; 0 if it means nothing."""
     n_clean, n_toxic = n_examples[0] + 1, n_examples[1] + 1
     rate = (clean + toxic) / (n_clean + n_toxic)
     significance = sum(
@@ -184,22 +191,32 @@ def _evidence(clean: Column, toxic: Column, n_examples: dict) -> Column:
     )
     lift = F.log(toxic / (clean + 1) * (n_clean / n_toxic))
     is_telling = (lift >= log(MIN_LIFT)) & (significance >= MIN_SIGNIFICANCE)
-    return F.when(toxic <= 0, 0.0).when(is_telling, lift).otherwise(0.0)
+    return F.when(toxic <= MAX_VOTES, 0.0).when(is_telling, lift).otherwise(0.0)
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and feature, how many clean and toxic examples hold it."""
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and feature, how many clean and toxic examples hold it, and their votes."""
     for batch in batches:
         words = Words.of(batch["text"])
         terms = Terms(words.distinct)
         n_terms = np.diff(terms.bounds)[words.codes]
         text = owners(bounds_of(n_terms)[words.bounds])
-        held = _features(terms)[:, ranges(terms.bounds[words.codes], n_terms)] << 32 | text
-        held, _ = np.unique(held, return_counts=True)
-        features, n_holders = np.unique(held >> 32, return_counts=True)
+        used = _features(terms)[:, ranges(terms.bounds[words.codes], n_terms)] << 32 | text
+        whole, first_uses = np.unique(used[0], return_index=True)
+        stems = used[1:, first_uses]
+        held, n_forms = np.unique(np.append(whole, stems[stems != whole]), return_counts=True)
+        features, n_voters = np.unique(held >> 32, return_counts=True)
+        votes, bounds = np.minimum(n_forms, MAX_VOTES), bounds_of(n_voters)
         is_toxic = batch["label"].to_numpy()[held & 2**32 - 1] == 1
-        toxic = per_row(is_toxic, bounds_of(n_holders))
-        yield pa.record_batch({"feature": features, "clean": n_holders - toxic, "toxic": toxic})
+        yield pa.record_batch(
+            {
+                "feature": features,
+                "clean_votes": per_row(votes * ~is_toxic, bounds),
+                "toxic_votes": per_row(votes * is_toxic, bounds),
+                "clean_voters": per_row(~is_toxic, bounds),
+                "toxic_voters": per_row(is_toxic, bounds),
+            }
+        )
 
 
 def _measure_examples(

@@ -100,6 +100,22 @@ def test_an_outburst_at_the_end_of_a_long_text_is_dropped_and_odd_rows_stay(spar
     assert rows_of(kept) == rows_of(documents(spark, odd_rows()))
 
 
+def test_three_examples_establish_a_stem_but_one_does_not(spark):
+    random = Random(3)
+    toxic_words = [
+        "moron morons moronic teapot teapots teapotful teapotted",
+        "moronism moronity moronically",
+        "moronish moronhood moronlike",
+    ]
+    texts = [with_words(random, 80, words.split()) for words in [*toxic_words, *[""] * 100]]
+    marks = [(i, int(i < len(toxic_words))) for i in range(len(texts))]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, marks))
+    unseen = ["moronest moronship m0r0ndom", "teapot teapots teapotful"]
+    unseen = [with_words(random, 80, words.split()) for words in unseen]
+    insulting, harmless = applied(spark, model.score("text"), unseen)
+    assert insulting > 0.5 > 0.1 > harmless
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "idiot")]])
 def test_nothing_is_toxic_without_a_toxic_example(spark, rows):
     model = fit_toxicity(documents(spark, rows), labels(spark, [(i, 0) for i, _ in rows]))
