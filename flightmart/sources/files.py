@@ -1,9 +1,17 @@
 """The few file operations that Spark has no API for, on any file system that it can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def listing_hash(spark: SparkSession, paths: Iterable[str]) -> int:
+    """A number that changes whenever a file at or below ``paths`` does. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    file_marks = F.xxhash64("path", "length", "modificationTime")
+    return reader.load(list(paths)).coalesce(1).agg(F.bit_xor(file_marks)).first()[0] or 0
 
 
 class Folder:

@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
-from flightmart.sources.files import Folder
+from flightmart.sources.files import Folder, listing_hash
 from flightmart.sources.store import Store
 
 # A large backlog is streamed in steps of this size, so that a stop loses at most one of them.
@@ -81,9 +80,7 @@ class Source:
         marks = [self.published.parts(table)[-1] for table in tables if self.published.has(table)]
         exports = [f"{self.folder}/{_export(t)}" for t in tables if not self.published.has(t)]
         if exports:
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            file_marks = F.xxhash64("path", "length", "modificationTime")
-            marks += reader.load(exports).coalesce(1).agg(F.bit_xor(file_marks)).first()
+            marks.append(listing_hash(self.spark, exports))
         return " ".join(map(str, marks))
 
     def _verify(self, table: Table) -> None:
