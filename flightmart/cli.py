@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args, get_origin
 
-from flightmart.jobs import all_jobs
+from flightmart.jobs import Job, all_jobs
 from flightmart.session import build_session
 
 FOLDER_HELP = {
@@ -16,10 +16,15 @@ FOLDER_HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+    run_command(build_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the job that ``argv`` picks from those of ``parser``, and store or show its result."""
+    options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("flightmart").setLevel(logging.INFO)
-    job, output = all_jobs()[options.pop("job")], options.pop("output")
+    job, output = options.pop("jobs")[options.pop("job")], options.pop("output")
     result = job(build_session(options.pop("master")), **options)
     if output:
         result.write.parquet(output)
@@ -27,11 +32,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(100, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with one option per parameter of its function."""
-    parser = argparse.ArgumentParser(prog="flightmart", description="Run a warehouse job.")
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, program: str = "flightmart"
+) -> argparse.ArgumentParser:
+    """One command per job, by default those of the warehouse, with one option per parameter."""
+    jobs = all_jobs() if jobs is None else jobs
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of tables.")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
