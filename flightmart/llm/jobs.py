@@ -25,7 +25,7 @@ from flightmart.llm.pii import PATTERNS, fit_pii_tagger
 from flightmart.llm.pii_examples import made_up_examples
 from flightmart.llm.simhash import near_duplicate_groups
 from flightmart.llm.toxicity import fit_toxicity
-from flightmart.llm.warc import read_archives, write_archives
+from flightmart.llm.warc import list_archives, read_archives, write_archives
 from flightmart.sources.scratch import scratch_folder
 
 # Files in the folder that the environment variable TOKENIZER_DIR names.
@@ -39,8 +39,12 @@ TOXIC_FROM = 0.5
 PLAIN_LICENSE_NAMES = ("mit license", "apache license", "general public license")
 
 
+def table_path(source: str, table: str) -> str:
+    return f"{str(source).rstrip('/')}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{str(source).rstrip('/')}/{table}.parquet")
+    return spark.read.parquet(table_path(source, table))
 
 
 def in_fold(n_folds: int, fold: int) -> Column:
@@ -208,6 +212,14 @@ def archive_pages(spark: SparkSession, source: str, target: str | None = None) -
     )
 
 
+def unpack_archives(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+    """Every record, with its headers and payload, of the web archives in the folder ``source``.
+
+    Damaged bytes give a row with their place and ``problem``, or raise if ``strict``.
+    """
+    return read_archives(list_archives(spark, source), strict=strict)
+
+
 def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
