@@ -4,10 +4,13 @@ Each stage takes a session, the documents that its predecessor kept and the fold
 but the last return the documents' own columns. An empty table passes through every stage.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py SOURCE OUTPUT
+
+With ``--stages FOLDER`` every stage's result is kept, and a stopped run resumes from there.
 """
 
 import argparse
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,10 @@ from flightmart.llm.pii_examples import made_up_examples
 from flightmart.llm.simhash import drop_near_duplicates
 from flightmart.llm.toxicity import fit_toxicity
 from flightmart.session import build_session
-from flightmart.sources.scratch import materialize_result, release
+from flightmart.sources.files import Folder, listing_hash
+from flightmart.sources.scratch import materialize_result, release, transient
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,9 +81,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_or_resume(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``target`` and repeat no finished stage.
+
+    Results lie in a folder named after the present files of the input tables, so changed tables
+    start afresh; changed settings need a new target. There the file ``<stage>.done``, written last,
+    names the stage's result. What a stopped stage left behind is never read, and never removed.
+    """
+    version = listing_hash(spark, (jobs.table_path(source, table) for table in INPUT_TABLES))
+    results = Folder(spark, f"{target}/{version % 2**64:016x}")
+    latest = jobs.table_path(source, "documents")
+    for name, stage in STAGES:
+        if not results.exists(f"{name}.done"):
+            attempt = f"{name}-{uuid4().hex}"
+            with transient():
+                kept = stage(spark, spark.read.parquet(latest), source)
+                kept.write.parquet(f"{results.address}/{attempt}")
+            results.create(f"{name}.done", attempt.encode())
+        latest = f"{results.address}/{results.read_text(f'{name}.done')}"
+    return spark.read.parquet(latest)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("source", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--stages", help="a folder to keep the stages' results in and resume from")
     options = parser.parse_args()
-    run(build_session(), options.source).write.parquet(options.output)
+    job = partial(run_or_resume, target=options.stages) if options.stages else run
+    job(build_session(), options.source).write.parquet(options.output)

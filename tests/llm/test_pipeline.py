@@ -2,6 +2,9 @@
 
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from flightmart.llm import jobs
 from flightmart.sources.scratch import materialize
@@ -52,3 +55,35 @@ def test_empty_tables_pass_through_and_only_the_result_is_left(spark, tmp_path,
     write_tables(spark, tmp_path, [], set(), [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
     assert n_scratch_tables() == 1 and (tmp_path / "documents.parquet").exists()
+
+
+def test_a_stopped_run_resumes_and_changed_tables_start_afresh(
+    spark, tmp_path, target, monkeypatch, n_scratch_tables
+):
+    started, failing = [], {"b"}
+
+    def appending(letter):
+        def stage(spark, docs, sf_dir):
+            started.append(letter)
+            mark = F.raise_error("stopped") if letter in failing else F.lit(letter)
+            return materialize(docs).withColumn("text", F.concat("text", mark))
+
+        return stage
+
+    def texts():
+        started.clear()
+        result = corpus_pipeline.run_or_resume(spark, str(tmp_path), target)
+        return [row.text for row in result.collect()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, appending(name)) for name in "abc"])
+    write_tables(spark, tmp_path, [(1, "text ")], set(), [])
+    with pytest.raises(Exception, match="stopped"):
+        texts()
+    failing.clear()
+    assert (texts(), started) == (["text abc"], ["b", "c"])
+    assert (texts(), started) == (["text abc"], [])
+
+    item = frame(spark, [(1, QUESTION)], "item_id long, text string")
+    item.write.mode("append").parquet(f"{tmp_path}/benchmark.parquet")
+    assert (texts(), started) == (["text abc"], ["a", "b", "c"])
+    assert n_scratch_tables() == 0
