@@ -19,15 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import GOLDEN, mix, owners, per_row, to_binary
+from flightmart.llm.arrays import GOLDEN, from_binary, mix, owners, per_row, to_binary
 from flightmart.llm.fitting import sigmoid
 from flightmart.llm.hilbert import KEY_BITS, hilbert_keys
-from flightmart.llm.text import BATCH_BYTES, map_text_rows
+from flightmart.llm.text import BATCH_BYTES, map_text_rows, slices
 from flightmart.llm.tokens import shared_encoder
 from flightmart.operators.ordered import OrderedGroups, total
 from flightmart.sources.scratch import materialize
 
 MAX_AXIS_BITS = 16
+# Projecting ids takes some thirty times their bytes, so only this many are projected at once.
+PROJECTED_BYTES = 2**18
 # With this slope the logistic function is close to the standard normal distribution function.
 NORMAL_SLOPE = 1.702
 
@@ -133,11 +135,15 @@ def _tokenize(
     for batch in batches:
         encoder = shared_encoder(definition.value)
         ids, bounds = encoder.encode(batch["text"])
-        ended = np.insert(ids, bounds[1:], end_id)
+        encoded, ended = to_binary(ids, bounds), np.insert(ids, bounds[1:], end_id)
+        keys = [
+            curve_keys(*from_binary(encoded[part], ids.dtype), encoder.n_ids, dimensions)
+            for part in slices(encoded, PROJECTED_BYTES)
+        ]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "curve_key": curve_keys(ids, bounds, encoder.n_ids, dimensions),
+                "curve_key": np.concatenate(keys),
                 "doc_tokens": np.diff(bounds) + 1,
                 "ids": to_binary(ended, bounds + np.arange(len(bounds))),
             }

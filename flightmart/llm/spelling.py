@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import GOLDEN, MIX_FIRST, bounds_of, mix, ranges, to_lists
-from flightmart.llm.text import Words, map_text_rows
+from flightmart.llm.text import Words, map_text_rows, slices
+
+# N-grams take about a hundred times the bytes of their words, so only this many are spelt at once.
+SPELT_BYTES = 2**16
 
 # Character classes. From MARK on they belong to words, and from LOWER on they are letters.
 OTHER, DIGIT, MARK, LOWER, UPPER, IDEOGRAPH = range(6)
@@ -131,13 +134,18 @@ class NgramHashing:
         for batch in batches:
             for label in pc.unique(batch["label"]).to_pylist():
                 words = Words.of(batch["text"].filter(pc.equal(batch["label"], label)))
-                spelling = Spelling(pc.utf8_lower(words.distinct))
-                buckets, counted = self.buckets(spelling)
-                repeats = np.repeat(1.0 * words.counts(), np.diff(spelling.bounds)) * counted
-                for bucket in buckets:
-                    np.add.at(counts[label], bucket, repeats)
+                self._add_words(words, counts[label])
         for label, table in counts.items():
             filled = np.flatnonzero(table).astype(np.int32)
             yield pa.record_batch(
                 {"label": pa.repeat(label, len(filled)), "bucket": filled, "n": table[filled]}
             )
+
+    def _add_words(self, words: Words, table: np.ndarray) -> None:
+        lowered, occurrences = pc.utf8_lower(words.distinct), words.counts().astype(float)
+        for part in slices(lowered, SPELT_BYTES):
+            spelling = Spelling(lowered[part])
+            buckets, counted = self.buckets(spelling)
+            repeats = np.repeat(occurrences[part], np.diff(spelling.bounds)) * counted
+            for bucket in buckets:
+                np.add.at(table, bucket, repeats)

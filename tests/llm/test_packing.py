@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from flightmart.llm import jobs, tokens
 from flightmart.llm.hilbert import hilbert_keys
-from flightmart.llm.packing import pack_along_curve
+from flightmart.llm.packing import curve_keys, pack_along_curve
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.tables import read_rows
 
@@ -88,6 +88,18 @@ def test_documents_on_one_topic_become_neighbours(spark):
     assert len(list(groupby(in_order))) < 40
 
 
+def test_a_documents_place_on_the_curve_does_not_depend_on_its_batch(spark):
+    texts = [prose(Random(seed), 30_000 if seed % 4 else 0) for seed in range(12)]
+    rows = documents(spark, enumerate(texts)).coalesce(1)
+    pieces = pack_along_curve(rows, tokenizer_file(), 2).pieces
+    n_ids = Tokenizer.from_file(tokenizer_file()).get_vocab_size()
+    alone = [
+        curve_keys(np.array(ids, np.uint16), np.array([0, len(ids)]), n_ids, 6).item()
+        for ids in plain_ids(texts)
+    ]
+    assert dict(pieces.select("doc_id", "curve_key").collect()) == dict(enumerate(alone))
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_along_curve(documents(spark, []), tokenizer_file(), 2).sequences().isEmpty()
 

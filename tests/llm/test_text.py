@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from flightmart.llm.fitting import fit_logistic, sample_per_label, sigmoid
 from flightmart.llm.spelling import NgramHashing, Spelling, Terms
 from flightmart.llm.text import Words, map_texts, slices, word_cache
+from tests.llm.corpus import documents, odd_rows
 
 TEXTS = st.lists(st.text("aBé語1. \t\n\x0b\N{NO-BREAK SPACE}", max_size=12), max_size=6)
 
@@ -47,6 +49,15 @@ def test_slices_keep_texts_whole_and_in_order():
     assert slices(texts[:0]) == [slice(0, 0)]
 
 
+def test_counts_cover_every_word_of_a_text_too_long_to_spell_at_once(spark):
+    rows = [*odd_rows(), (1, " ".join(f"w{number}x ab" for number in range(30_000)))]
+    hashing = NgramHashing(order=3, bits=12)
+    counts = hashing.count(documents(spark, rows).withColumn("label", F.lit("all")))
+    whole_texts = pc.utf8_lower(pa.array([text or "" for _, text in rows]))
+    buckets, counted = hashing.buckets(Spelling(whole_texts))
+    assert (counts["all"] == np.bincount(buckets[:, counted].ravel(), minlength=2**12)).all()
+
+
 def test_a_word_cache_keeps_no_long_word():
     computed = []
     compute = word_cache(8)(computed.append)
