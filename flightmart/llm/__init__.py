@@ -11,6 +11,9 @@
 ``simhash``          groups of near duplicates
 ``pii``              personal data, found by patterns and a conditional random field
 ``warc``             Zstandard web archives
+``conversations``    the cheapest edits that make a conversation's turns alternate
+``top_k``            the exact largest inner products, from sorted lists
+``filter_audit``     what each filter removes in every order of filters
 ==================== ========================================================================
 
 The operators take and return DataFrames or columns; ``jobs`` applies each to a folder of tables.

@@ -17,6 +17,9 @@ JOBS = (
     jobs.find_personal_data,
     jobs.archive_pages,
     jobs.unpack_archives,
+    jobs.mend_conversations,
+    jobs.find_top_scores,
+    jobs.audit_quality_filters,
 )
 
 

@@ -1,9 +1,10 @@
 """The corpus operators as jobs over a folder of tables, with their production settings.
 
-The folder holds ``<table>.parquet`` for ``documents`` (doc_id, text, lang), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id,
-url, html). Jobs that learn keep one fold of the documents out of training and mark it ``held_out``,
-so their own result shows how well they generalise.
+The folder holds ``<table>.parquet`` for ``documents`` (doc_id, text, lang, source), ``labels``
+(doc_id, quality, toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding),
+``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Jobs that learn
+keep one fold of the documents out of training and mark it ``held_out``, so their own result shows
+how well they generalise.
 """
 
 import os
@@ -14,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.llm.conversations import repair_conversations
 from flightmart.llm.decontamination import find_overlaps
+from flightmart.llm.filter_audit import QUALITY_FILTERS, audit_filters, quality_failures
 from flightmart.llm.language import fit_language_identifier
 from flightmart.llm.lattice import Vocabulary
 from flightmart.llm.licenses import scan_licenses
@@ -24,6 +27,7 @@ from flightmart.llm.packing import Packing, pack_along_curve
 from flightmart.llm.pii import PATTERNS, fit_pii_tagger
 from flightmart.llm.pii_examples import made_up_examples
 from flightmart.llm.simhash import near_duplicate_groups
+from flightmart.llm.top_k import build_lists
 from flightmart.llm.toxicity import fit_toxicity
 from flightmart.llm.warc import list_archives, read_archives, write_archives
 from flightmart.sources.scratch import scratch_folder
@@ -220,6 +224,41 @@ def unpack_archives(spark: SparkSession, source: str, strict: bool = False) -> D
     return read_archives(list_archives(spark, source), strict=strict)
 
 
+def mend_conversations(spark: SparkSession, source: str, report: bool = False) -> DataFrame:
+    """Every conversation's turns after the cheapest edits that make users and assistants alternate.
+
+    With ``report``, each conversation's faults and edits instead.
+    """
+    repair = repair_conversations(read_table(spark, source, "conversations"))
+    return repair.report() if report else repair.turns()
+
+
+def find_top_scores(spark: SparkSession, source: str, k: int = 10, every: int = 100) -> DataFrame:
+    """The exact ``k`` best embeddings for each one whose id is divisible by ``every``.
+
+    The score is the inner product of the components in whole 1,024ths, rounded down.
+    """
+    embeddings = read_table(spark, source, "embeddings")
+    return build_lists(embeddings).top_k(embeddings.where(F.col("vec_id") % every == 0), k)
+
+
+def audit_quality_filters(spark: SparkSession, source: str) -> DataFrame:
+    """Per source of documents, what five quality filters remove at each step of all their orders.
+
+    They drop texts that are short (A), repetitive (B), full of capitals (C), hold symbols (D) or
+    are copies (E). ``good_lost`` and ``toxic_lost`` count removed documents with those labels.
+    """
+    marks = (F.max(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = read_table(spark, source, "labels").groupBy("doc_id").agg(*marks)
+    judged = quality_failures(read_table(spark, source, "documents"), "source")
+    return audit_filters(
+        judged.join(labels, "doc_id", "left"),
+        {letter: F.col(name) for letter, name in QUALITY_FILTERS.items()},
+        F.coalesce(F.col("source").cast("string"), F.lit("")),
+        {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+
+
 def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
