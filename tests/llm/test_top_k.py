@@ -60,7 +60,7 @@ def shares_read(dimension: int) -> list[float]:
 
 def test_a_query_stops_early_and_sooner_once_it_has_scores_to_beat():
     first, *_, last = shares_read(32)
-    assert last < 0.85 * first and max(shares_read(2)) <= 0.5
+    assert last < 0.85 * first and shares_read(2)[-1] < 0.1
 
 
 def test_unusable_vectors_take_no_part_but_zero_and_short_ones_do(spark):
