@@ -7,7 +7,7 @@ from flightmart.etl.full_load import ensure_star
 from flightmart.etl.star_writer import StarWriter
 from flightmart.etl.submissions import draw_booking_ids, flight_intake
 from flightmart.model.source import BOOKING_FEED, BOOKINGS, FLIGHTS, SOURCE_TABLES
-from flightmart.model.star import FACT_BOOKING, FAILED_RULES, HANDLED_BOOKINGS
+from flightmart.model.star import FACT_BOOKING, FAILED_RULES
 from flightmart.model.table import Table
 from flightmart.operators.joins import flag_matches, narrowed_to
 from flightmart.operators.ranking import flag_latecomers
@@ -39,10 +39,7 @@ def admit_submissions(spark: SparkSession, source: str, target: str | None = Non
     the next of the stored sequence. Returns every accepted booking's message, id and fact.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    store.initialize({table: inputs.read(table, updated_in=store) for table in SOURCE_TABLES})
-    writer, stored_source = StarWriter(store), Source(spark, store.root)
-    ensure_star(stored_source, store)
-    writer.adopt_flights(stored_source)
+    writer = open_source_and_star(inputs, store)
     if flights := flight_intake(inputs, store):
         store.apply(flights + writer.new_flights(flights.append[FLIGHTS]))
 
@@ -53,9 +50,18 @@ def admit_submissions(spark: SparkSession, source: str, target: str | None = Non
     return store.read(ADMITTED_BOOKINGS)
 
 
+def open_source_and_star(inputs: Source, store: Store) -> StarWriter:
+    """A writer for a store that holds the source tables and their star, loading what it lacks."""
+    store.initialize({table: inputs.read(table, updated_in=store) for table in SOURCE_TABLES})
+    writer, stored_source = StarWriter(store), Source(store.spark, store.root)
+    ensure_star(stored_source, store)
+    writer.adopt_flights(stored_source)
+    return writer
+
+
 def _booking_changes(messages: DataFrame, writer: StarWriter) -> Changes:
     key, store = "booking_id", writer.store
-    taken = store.read(BOOKINGS).select(key).union(store.read(HANDLED_BOOKINGS).select(key))
+    taken = store.read(BOOKINGS).select(key).union(writer.handled_bookings().select(key))
     valid, declined = split_judged(_judged(messages, writer, taken))
     numbered, sequence = draw_booking_ids(
         valid.where(F.col(key).isNull()).drop(key),

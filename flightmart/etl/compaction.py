@@ -1,11 +1,13 @@
 """Merging the small files that appends and streams leave behind."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.model.star import FACT_BOOKING
 from flightmart.model.table import Table
-from flightmart.sources.edits import FILE_BYTES, compaction
+from flightmart.sources.edits import FILE_BYTES, compaction, folding
 from flightmart.sources.store import Store
 
 
@@ -33,12 +35,26 @@ def compact_facts(spark: SparkSession, source: str, file_bytes: int = FILE_BYTES
     )
 
 
-def compact(store: Store, table: Table, file_bytes: int = FILE_BYTES) -> tuple[int, int]:
-    """Compact one table in one visible step, and return its number of files before and after."""
-    files_before = len(store.files(table))
-    # Merged files compress better than their parts, so they could look mergeable again.
-    done = f"{table.name}.compacted"
-    if store.properties.get(done) != [file_bytes, *store.parts(table)[-1:]]:
-        if store.apply(compaction(store, table, file_bytes)):
-            store.publish(properties={done: [file_bytes, store.parts(table)[-1]]})
-    return files_before, len(store.files(table))
+def compact(
+    store: Store,
+    table: Table,
+    file_bytes: int = FILE_BYTES,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[int, int]:
+    """Compact one table in one visible step, and return its number of files before and after.
+
+    ``fold`` reduces the rows that several loads wrote for one key to what its readers make of them.
+    """
+    files_before, done = store.n_files(table), f"{table.name}.compacted"
+    with store.one_step():
+        before = store.last_change(table)
+        if store.properties.get(done) == [file_bytes, before]:
+            return files_before, files_before
+        if fold:
+            store.apply(folding(store, table, fold))
+        # Merged files compress better than their parts, so they may fit together in their turn.
+        while merge := compaction(store, table, file_bytes):
+            store.apply(merge)
+        if store.last_change(table) != before:
+            store.publish(properties={done: [file_bytes, store.last_change(table)]})
+    return files_before, store.n_files(table)

@@ -34,7 +34,7 @@ BOOKING_LINKS = [key for key in BOOKINGS.foreign_keys if key.parent != FLIGHTS]
 def delete_requested(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the requested source rows and their descendants, publishing all tables together.
 
-    Of the tables that the target already has, only files with a deleted row are rewritten. The star
+    Of the tables that the target already has, only parts with a deleted row are rewritten. The star
     is not touched; the next full load reflects the deletes. Returns the table and key of every
     deleted row, and whether a request named it directly.
     """

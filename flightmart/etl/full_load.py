@@ -1,31 +1,42 @@
 """Building the star from the source tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.etl.star_writer import StarWriter
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.model.star import (
+    ADDED_BOOKINGS,
+    BOOKING_LEDGER,
     CALENDAR_PARTS,
+    COPIED_FROM,
     DIM_FLIGHT,
     DIM_TIME,
     DIMENSIONS,
     FACT_BOOKING,
     FLIGHT_SCHEDULE,
     FLIGHTS_VERSION,
-    HANDLED_BOOKINGS,
+    LOADED_BOOKINGS,
+    LOADED_FLIGHTS,
+    LOADED_MEMBERS,
+    LOOKUP_DIMENSIONS,
     REJECTED_BOOKINGS,
     UNMATCHED_BOOKINGS,
     WHOLE_MINUTES,
 )
 from flightmart.model.table import Table
+from flightmart.operators.joins import union_all, without_keys_of
 from flightmart.operators.rules import failed_checks, tally
-from flightmart.plans.calendar import CALENDAR_YEAR, on_whole_minutes
+from flightmart.plans.calendar import CALENDAR_YEAR, on_whole_minutes, year_of_minutes
 from flightmart.plans.facts import build_facts, build_rejects, build_unmatched
 from flightmart.plans.flights import with_flight
 from flightmart.plans.star import DerivedStar, star_totals
-from flightmart.sources.scratch import materialize
+from flightmart.sources.edits import with_values
+from flightmart.sources.ledger import bitmaps_of, not_entered
+from flightmart.sources.scratch import materialize, transient
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
 
@@ -35,19 +46,23 @@ def load_warehouse(
 ) -> DataFrame:
     """Load the fact, its quarantine and all six dimensions, and publish them together.
 
-    The new star replaces the earlier one, so loading twice gives the same rows as loading once.
+    The export replaces what earlier loads brought, so loading twice gives the same rows as loading
+    once, and deletes in the source reach the star. What streams and appends have added stays,
+    unless the export has the same key, and so do all calendar rows. Added bookings are judged anew
+    against the final flights and lookups.
+
     ``whole_minutes`` cuts the facts' times to the minute, so that seconds do not hide them from
     reports that join the calendar. Returns the control totals of the eight tables as read back.
     """
     inputs, store = Source(spark, source), Store(spark, target)
-    publish_facts(inputs, store, DIMENSIONS, whole_minutes)
+    FullLoad(inputs, store).publish(DIMENSIONS, whole_minutes)
     return star_totals(store)
 
 
 def load_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the booking fact alone, setting aside bookings that break a rule, and return it."""
     inputs, store = Source(spark, source), Store(spark, target)
-    publish_facts(inputs, store)
+    FullLoad(inputs, store).publish()
     return store.read(FACT_BOOKING)
 
 
@@ -71,44 +86,118 @@ def load_if_clean(spark: SparkSession, source: str, target: str | None = None) -
     )
     is_clean = findings.where(F.col("n_violations") > 0).isEmpty()
     if is_clean:
-        publish_facts(inputs, Store(spark, target), [DIM_FLIGHT])
+        FullLoad(inputs, Store(spark, target)).publish([DIM_FLIGHT])
     return findings.withColumn("published", F.lit(is_clean))
 
 
 def ensure_star(inputs: Source, store: Store) -> None:
-    """Load the whole star if the store has no fact, and else only the dimensions that it lacks."""
-    if store.has(FACT_BOOKING):
-        store.apply(_dimensions(inputs, [table for table in DIMENSIONS if not store.has(table)]))
-    else:
-        publish_facts(inputs, store, DIMENSIONS)
-
+    """Load the star unless that has been done, and else only the dimensions that it lacks.
 
-def publish_facts(
-    inputs: Source, store: Store, dimensions: Iterable[Table] = (), whole_minutes: bool = False
-) -> None:
-    """Replace the fact, all that is kept beside it and the given dimensions, in one step.
-
-    Flights that only the star knows stay in the schedule for as long as they stay in the dimension.
+    Every stored member stays as it is.
     """
-    properties = {FLIGHTS_VERSION: inputs.version(FLIGHTS), WHOLE_MINUTES: whole_minutes}
-    bookings, flights = inputs.read(BOOKINGS), inputs.read(FLIGHTS)
-    facts, copies = build_facts(bookings, flights), _dimensions(inputs, dimensions)
-    schedule = flights.select(FLIGHT_SCHEDULE.columns)
-    if store.has(DIM_FLIGHT) and DIM_FLIGHT not in copies.replace:
-        # The dimension that stays may lack flights of this source, which the next writer adds.
-        properties[FLIGHTS_VERSION] = None
-        schedule = schedule.union(store.read(FLIGHT_SCHEDULE).join(flights, "flight_id", "anti"))
-    tables = {
-        FACT_BOOKING: on_whole_minutes(facts) if whole_minutes else facts,
-        REJECTED_BOOKINGS: build_rejects(bookings, flights),
-        UNMATCHED_BOOKINGS: build_unmatched(bookings, flights),
-        HANDLED_BOOKINGS: bookings,
-        FLIGHT_SCHEDULE: schedule,
-    }
-    store.apply(Changes(replace=tables, properties=properties) + copies)
-
-
-def _dimensions(inputs: Source, dimensions: Iterable[Table]) -> Changes:
-    tables = {table: DerivedStar(inputs).dimension(table) for table in dimensions}
-    filled = {CALENDAR_PARTS: [CALENDAR_YEAR]} if DIM_TIME in tables else {}
-    return Changes(replace=tables, properties=filled)
+    load = FullLoad(inputs, store, keeps_members=True)
+    if store.has(LOADED_BOOKINGS):
+        store.apply(load.dimensions([DIM_TIME, *(t for t in COPIED_FROM if not store.has(t))]))
+    else:
+        load.publish(DIMENSIONS)
+
+
+@dataclass(frozen=True)
+class FullLoad:
+    """Merges an export into a store. Per key the export wins, unless the load ``keeps_members``."""
+
+    inputs: Source
+    store: Store
+    keeps_members: bool = False
+
+    def publish(self, dimensions: Collection[Table] = (), whole_minutes: bool = False) -> None:
+        """Rebuild the fact, all that is kept beside it and the given dimensions, in one step."""
+        store, bookings = self.store, self.inputs.read(BOOKINGS)
+        is_first = not (store.has(FLIGHT_SCHEDULE) or store.has(ADDED_BOOKINGS))
+        added = store.read(ADDED_BOOKINGS)
+        with transient(), store.one_step():
+            bulk = self._facts(bookings, whole_minutes) + self._schedule(dimensions)
+            store.apply(bulk + self.dimensions(dimensions))
+            if not is_first:
+                writer = StarWriter(store, self._known_keys)
+                writer.release_waiting()
+                kept = writer.judge_again(without_keys_of(added, bookings, "booking_id"))
+                store.apply(writer.admission(kept) + writer.minutes_of(kept))
+
+    def dimensions(self, tables: Collection[Table]) -> Changes:
+        """What loading these dimensions changes."""
+        replaced = {table: self._members(table) for table in tables if table != DIM_TIME}
+        if lookups := [table for table in tables if table in LOOKUP_DIMENSIONS]:
+            is_loaded_now = F.col("dimension").isin([table.name for table in lookups])
+            others = self.store.read(LOADED_MEMBERS).where(~is_loaded_now)
+            keys = (member_keys(table, self._exported(table)) for table in lookups)
+            replaced[LOADED_MEMBERS] = union_all([others, *keys])
+        return Changes(replace=replaced) + (self._year() if DIM_TIME in tables else Changes())
+
+    def _facts(self, bookings: DataFrame, whole_minutes: bool) -> Changes:
+        """The export's own facts, whose foreign keys are not checked."""
+        flights = self.inputs.read(FLIGHTS)
+        if self.keeps_members and self.store.has(FLIGHT_SCHEDULE):
+            schedule = self.store.read(FLIGHT_SCHEDULE)
+            flights = materialize(with_values(flights, schedule, "flight_id"))
+            facts = build_facts(bookings, flights)
+        else:
+            facts = DerivedStar(self.inputs).facts()
+        tables = {
+            FACT_BOOKING: on_whole_minutes(facts) if whole_minutes else facts,
+            REJECTED_BOOKINGS: build_rejects(bookings, flights),
+            UNMATCHED_BOOKINGS: build_unmatched(bookings, flights),
+            LOADED_BOOKINGS: bookings,
+            BOOKING_LEDGER: bitmaps_of(bookings, "booking_id"),
+        }
+        return Changes(tables, drop=[ADDED_BOOKINGS], properties={WHOLE_MINUTES: whole_minutes})
+
+    def _schedule(self, dimensions: Collection[Table]) -> Changes:
+        """A flight stays in the schedule for as long as it stays in the dimension."""
+        if self.store.has(DIM_FLIGHT) and DIM_FLIGHT not in dimensions:
+            # The dimension that stays may lack flights of this source, which the next writer adds.
+            tables = {FLIGHT_SCHEDULE: self._members(FLIGHT_SCHEDULE, drops_deleted=False)}
+            return Changes(tables, properties={FLIGHTS_VERSION: None})
+        tables = {
+            FLIGHT_SCHEDULE: self._members(FLIGHT_SCHEDULE),
+            LOADED_FLIGHTS: bitmaps_of(self.inputs.read(FLIGHTS), "flight_id"),
+        }
+        return Changes(tables, properties={FLIGHTS_VERSION: self.inputs.version(FLIGHTS)})
+
+    def _members(self, table: Table, drops_deleted: bool = True) -> DataFrame:
+        exported, key = self._exported(table), table.key_column
+        if not self.store.has(table):
+            return exported
+        stored = self.store.read(table)
+        if self.keeps_members:
+            return stored.union(without_keys_of(exported, stored, key))
+        if drops_deleted and key == FLIGHTS.key_column:
+            stored = materialize(not_entered(self.store, LOADED_FLIGHTS, stored, key))
+        elif drops_deleted:
+            loaded = self.store.read(LOADED_MEMBERS).where(F.col("dimension") == table.name)
+            stored = stored.join(loaded, F.col(key).cast("string") == F.col("member_key"), "anti")
+        return exported.union(without_keys_of(stored, exported, key))
+
+    def _year(self) -> Changes:
+        filled = self.store.properties.get(CALENDAR_PARTS, [])
+        if CALENDAR_YEAR in filled:
+            return Changes()
+        minutes = year_of_minutes(self.store.spark)
+        absent = {DIM_TIME: minutes.join(self.store.read(DIM_TIME), "time_id", "left_anti")}
+        return Changes(append=absent, properties={CALENDAR_PARTS: [*filled, CALENDAR_YEAR]})
+
+    def _known_keys(self, lookup: Table) -> DataFrame:
+        """The keys of a lookup in the star or the export, for a load that leaves it as it is."""
+        sides = [self.store.read(lookup)]
+        if self.inputs.has(COPIED_FROM[lookup]):
+            sides.append(self._exported(lookup))
+        return union_all(sides).select(*lookup.key).distinct()
+
+    def _exported(self, table: Table) -> DataFrame:
+        return self.inputs.read(COPIED_FROM.get(table, FLIGHTS)).select(table.columns)
+
+
+def member_keys(dimension: Table, members: DataFrame) -> DataFrame:
+    """Each member as the name of its ``dimension`` and its ``member_key`` as text."""
+    key = F.col(dimension.key_column).cast("string").alias("member_key")
+    return members.select(F.lit(dimension.name).alias("dimension"), key)

@@ -3,33 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.etl.full_load import publish_facts
+from flightmart.etl.full_load import FullLoad
 from flightmart.etl.star_writer import StarWriter
 from flightmart.functions.numbers import sum_or_zero
 from flightmart.model.source import FLIGHT_FEED, FLIGHTS
 from flightmart.model.star import (
+    APPLIED_MESSAGES,
     DIM_FLIGHT,
     FACT_BOOKING,
     FAILED_RULES,
     FLIGHT_SCHEDULE,
-    HANDLED_BOOKINGS,
     REJECTED_BOOKINGS,
     UNMATCHED_BOOKINGS,
 )
 from flightmart.model.table import Table
-from flightmart.operators.joins import union_all
-from flightmart.operators.ranking import first_per_key
+from flightmart.operators.joins import narrowed_to, union_all
 from flightmart.operators.rules import (
     Flags,
     any_raised,
     combined,
     failed_checks,
     missing_values,
-    oversized_values,
     raised_names,
 )
-from flightmart.plans.facts import newly_submitted
-from flightmart.plans.flights import with_flight
+from flightmart.plans.facts import feed_amount_rule, newly_submitted
+from flightmart.plans.flights import last_messages, message_stamp, with_flight
 from flightmart.plans.intake import unseen_messages
 from flightmart.plans.star import DerivedStar
 from flightmart.sources.edits import differences, upsert
@@ -50,7 +48,7 @@ def append_bookings(spark: SparkSession, source: str, target: str | None = None)
     inputs, store = Source(spark, source), Store(spark, target)
     writer = _open_fact(inputs, store)
     stored = store.read(FACT_BOOKING)
-    batch = newly_submitted(inputs, store.read(HANDLED_BOOKINGS))
+    batch = newly_submitted(inputs, writer.unhandled)
     judged = writer.judge(batch, feed_amount_rule()).where("has_flight")
     if not judged.isEmpty():
         store.apply(writer.admission(judged))
@@ -71,20 +69,23 @@ def append_bookings(spark: SparkSession, source: str, target: str | None = None)
 def merge_flight_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the feed's flights into the flight dimension, so that cancellations reach the star.
 
-    A flight's latest usable message replaces all its attributes; unusable messages are set aside.
-    A new flight also enters the schedule, so it can be booked. Only files with a changed flight are
-    rewritten. Returns the dimension with each flight's ``action``: inserted, updated or unchanged.
+    A flight's latest usable message, of this feed or an earlier one, replaces all its attributes;
+    unusable messages are set aside. A new flight also enters the schedule, so it can be booked.
+    Only parts with a changed flight are rewritten. Returns the dimension with each flight's
+    ``action``: inserted, updated or unchanged.
     """
     inputs, store = Source(spark, source), Store(spark, target)
     writer = StarWriter(store)
     store.initialize({DIM_FLIGHT: inputs.read(FLIGHTS)})
     writer.adopt_flights(inputs)
     faults = combined(missing_values(DIM_FLIGHT), failed_checks(DIM_FLIGHT))
-    latest = latest_flights(inputs, faults)
-    changed = differences(store.read(DIM_FLIGHT), latest, "flight_id")
+    latest, applied = not_outdated(latest_flights(inputs, faults), store, DIM_FLIGHT)
+    changed = differences(store.near(DIM_FLIGHT, latest), latest, "flight_id")
     if merge := upsert(store, DIM_FLIGHT, changed):
         merge += writer.new_flights(latest, to_dimension=False)
-    store.apply(merge + unusable_messages(inputs, store, faults))
+        timed = merge.append[FLIGHT_SCHEDULE].dropna(subset=["departure_ts", "arrival_ts"])
+        merge += Changes(append={APPLIED_MESSAGES[FLIGHT_SCHEDULE]: timed})
+    store.apply(merge + applied + unusable_messages(inputs, store, faults))
 
     action = F.when(F.col("is_new"), "inserted").otherwise("updated").alias("action")
     merged = store.read(DIM_FLIGHT).join(changed.select("flight_id", action), "flight_id", "left")
@@ -94,36 +95,47 @@ def merge_flight_changes(spark: SparkSession, source: str, target: str | None =
 def restate_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Update the facts whose flight was later retimed, rerouted or given to another carrier.
 
-    A flight's latest message with both times wins. The schedule and those files of the fact that
-    hold a changed flight are replaced in one step. Returns the bookings whose facts changed, loaded
-    or added since, with the new values.
+    A flight's latest message with both times wins, be it of this feed or an earlier one. The
+    schedule and those parts of the fact that hold a changed flight are replaced in one step.
+    Returns the bookings whose facts changed, loaded or added since, with the new values.
     """
     inputs, store = Source(spark, source), Store(spark, target)
     writer = _open_fact(inputs, store)
     untimed = {name: F.col(name).isNull() for name in ("departure_ts", "arrival_ts")}
-    moved = differences(store.read(FLIGHT_SCHEDULE), latest_flights(inputs, untimed), "flight_id")
-    moved = moved.where(~F.col("is_new"))
-    store.apply(writer.rescheduling(moved))
+    latest = latest_flights(inputs, untimed)
+    schedule = narrowed_to(store.near(FLIGHT_SCHEDULE, latest), latest, "flight_id")
+    scheduled = latest.join(schedule, "flight_id", "left_semi")
+    latest, applied = not_outdated(scheduled, store, FLIGHT_SCHEDULE)
+    moved = differences(schedule, latest, "flight_id")
+    store.apply(writer.rescheduling(moved) + applied)
 
     not_facts = store.read(REJECTED_BOOKINGS).union(store.read(UNMATCHED_BOOKINGS))
     new_values = ("carrier_id", "departure_ts", "arrival_ts", "origin_id", "dest_id")
     return (
-        with_flight(store.read(HANDLED_BOOKINGS), moved)
+        with_flight(writer.handled_bookings(), moved)
         .join(not_facts, "booking_id", "left_anti")
         .select("booking_id", "flight_id", *new_values)
     )
 
 
-def feed_amount_rule() -> Flags:
-    """The feed is unchecked, so unlike the booking table it can hold too wide an amount."""
-    return {"amount": oversized_values(FACT_BOOKING)["amount"]}
-
-
 def latest_flights(inputs: Source, faults: Flags) -> DataFrame:
-    """Each flight as its last message without ``faults`` describes it."""
+    """Each flight's last message without ``faults``."""
     usable = inputs.read(FLIGHT_FEED).where(F.col("flight_id").isNotNull() & ~any_raised(faults))
-    latest = first_per_key(usable, "flight_id", [F.desc("received_ts"), F.desc("message_id")])
-    return materialize(latest.select(FLIGHTS.columns))
+    return materialize(last_messages(usable))
+
+
+def not_outdated(latest: DataFrame, store: Store, table: Table) -> tuple[DataFrame, Changes]:
+    """The ``latest`` messages, but for flights of which ``table`` already shows a later one.
+
+    Also returns the change that records them as applied to it.
+    """
+    log, applied = APPLIED_MESSAGES[table], F.col("applied")
+    earlier = narrowed_to(store.near(log, latest), latest, "flight_id")
+    stamps = earlier.groupBy("flight_id").agg(F.max(message_stamp()).alias("applied"))
+    compared = latest.join(stamps, "flight_id", "left")
+    current = materialize(compared.where(applied.isNull() | (applied <= message_stamp())))
+    new = current.where(~applied.eqNullSafe(message_stamp()))
+    return current.drop("applied"), Changes() if new.isEmpty() else Changes(append={log: new})
 
 
 def unusable_messages(inputs: Source, store: Store, faults: Flags) -> Changes:
@@ -137,7 +149,7 @@ def unusable_messages(inputs: Source, store: Store, faults: Flags) -> Changes:
 def _open_fact(inputs: Source, store: Store) -> StarWriter:
     """A writer for the stored fact, which is loaded first if need be."""
     if not store.has(FACT_BOOKING):
-        publish_facts(inputs, store)
+        FullLoad(inputs, store, keeps_members=True).publish()
     writer = StarWriter(store, DerivedStar(inputs).dimension)
     writer.adopt_flights(inputs)
     return writer

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.etl.full_load import ensure_star
-from flightmart.etl.incremental import feed_amount_rule, latest_flights, unusable_messages
+from flightmart.etl.incremental import latest_flights, not_outdated, unusable_messages
 from flightmart.etl.star_writer import StarWriter
 from flightmart.layouts.copies import COMPOSITE_COPY, PartitionedCopy, open_copy
 from flightmart.model.source import FLIGHTS
@@ -12,14 +12,13 @@ from flightmart.model.star import (
     DIM_FLIGHT,
     FACT_BOOKING,
     FLIGHT_SCHEDULE,
-    HANDLED_BOOKINGS,
     REJECTED_BOOKINGS,
     TIME_ROLES,
 )
 from flightmart.operators.joins import union_all
 from flightmart.operators.rules import combined, failed_checks, missing_values
 from flightmart.plans.calendar import times_in
-from flightmart.plans.facts import newly_submitted
+from flightmart.plans.facts import feed_amount_rule, newly_submitted
 from flightmart.plans.star import open_star
 from flightmart.sources.edits import differences, upsert
 from flightmart.sources.source import Source
@@ -32,7 +31,7 @@ def refresh_warehouse(spark: SparkSession, source: str, target: str | None = Non
     A flight's latest usable message replaces or adds it whole, also on its stored facts. New
     bookings, and quarantined ones whose flight has now come, are then judged against the updated
     flights. Those that the full load dropped for lack of a flight stay out. Dimension, fact,
-    calendar, copy and quarantines change in one visible step, in which only affected files are
+    calendar, copy and quarantines change in one visible step, in which only affected parts are
     rewritten. Returns every flight that has facts, with their number and amount, as read from the
     copy.
     """
@@ -54,13 +53,16 @@ def _changes(inputs: Source, writer: StarWriter, copy: PartitionedCopy) -> Chang
     store = writer.store
     faults = combined(missing_values(FLIGHTS), failed_checks(FLIGHTS))
     latest = latest_flights(inputs, faults)
-    changes = unusable_messages(inputs, store, faults)
-    changes += upsert(store, DIM_FLIGHT, differences(store.read(DIM_FLIGHT), latest, "flight_id"))
+    changes, changed = unusable_messages(inputs, store, faults), {}
+    for table in (DIM_FLIGHT, FLIGHT_SCHEDULE):
+        current, applied = not_outdated(latest, store, table)
+        changed[table] = differences(store.near(table, current), current, "flight_id")
+        changes += applied
+    changes += upsert(store, DIM_FLIGHT, changed[DIM_FLIGHT])
 
-    schedule = store.read(FLIGHT_SCHEDULE)
-    moved = differences(schedule, latest, "flight_id").drop("is_new")
-    schedule = schedule.join(moved, "flight_id", "left_anti").union(moved)
-    bookings = newly_submitted(inputs, store.read(HANDLED_BOOKINGS))
+    moved = changed[FLIGHT_SCHEDULE].drop("is_new")
+    schedule = store.read(FLIGHT_SCHEDULE).join(moved, "flight_id", "left_anti").union(moved)
+    bookings = newly_submitted(inputs, writer.unhandled)
     if moved.isEmpty() and bookings.isEmpty():
         return changes
     released, _ = writer.retry(schedule, REJECTED_BOOKINGS)

@@ -2,7 +2,8 @@
 
 All of them share two tables with the full load. The ledger names every booking that the star has
 handled, so none is added twice. The schedule holds each flight's carrier, times and airports, and
-all facts of a flight carry exactly those.
+all facts of a flight carry exactly those. Both are filed by key range, as are the fact and the
+quarantines, so a small change reads and rewrites only the ranges of its own keys.
 """
 
 from collections.abc import Callable
@@ -13,24 +14,28 @@ from pyspark.sql import functions as F
 
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.model.star import (
+    ADDED_BOOKINGS,
+    BOOKING_LEDGER,
     DIM_FLIGHT,
     DIM_TIME,
     FACT_BOOKING,
     FLIGHT_SCHEDULE,
     FLIGHTS_VERSION,
-    HANDLED_BOOKINGS,
+    LOADED_BOOKINGS,
     REJECTED_BOOKINGS,
     TIME_ROLES,
     UNMATCHED_BOOKINGS,
     WHOLE_MINUTES,
 )
 from flightmart.model.table import Table
-from flightmart.operators.joins import join_skewed, union_all, without_keys_of
+from flightmart.operators.joins import join_skewed, union_all, with_keys_of, without_keys_of
 from flightmart.operators.ranking import once_per_key
 from flightmart.operators.rules import Flags
-from flightmart.plans.calendar import missing_minutes, on_whole_minutes, times_in
+from flightmart.plans.calendar import missing_minutes, on_days_of, on_whole_minutes, times_in
 from flightmart.plans.facts import LOOKUP_KEYS, judge_new_bookings, split_judged
-from flightmart.sources.edits import deletion, update, upsert
+from flightmart.plans.flights import with_flight
+from flightmart.sources.edits import deletion, rewriting, update, upsert
+from flightmart.sources.ledger import bitmaps_of, not_entered
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
@@ -58,8 +63,17 @@ class StarWriter:
     def new_flights(self, flights: DataFrame, to_dimension: bool = True) -> Changes:
         """Add ``flights`` to the schedule and the dimension. Stored ones keep their row."""
         tables = [FLIGHT_SCHEDULE, DIM_FLIGHT] if to_dimension else [FLIGHT_SCHEDULE]
-        added = {t: without_keys_of(flights, self.store.read(t), "flight_id") for t in tables}
-        return Changes(append=added)
+        return Changes(append={table: self._absent_from(table, flights) for table in tables})
+
+    def add_members(self, dimension: Table, batch: DataFrame) -> DataFrame:
+        """Publish one row of each key that the ``dimension`` lacks, and return those rows."""
+        new = once_per_key(self._absent_from(dimension, batch), dimension.key_column)
+        if dimension != DIM_FLIGHT:
+            return self.store.publish(append={dimension: new})[dimension]
+        new = materialize(new)
+        scheduled = self.new_flights(new, to_dimension=False)
+        self.store.apply(Changes(append={dimension: new}) + scheduled)
+        return new
 
     def rescheduling(self, changed: DataFrame) -> Changes:
         """Put the ``changed`` rows into the schedule, and their values on those flights' facts."""
@@ -70,26 +84,63 @@ class StarWriter:
         """Rows of the schedule with the values that their facts hold."""
         return self._with_fact_times(schedule.select(FLIGHT_SCHEDULE.columns))
 
-    def judge_unhandled(self, batch: DataFrame) -> DataFrame:
-        """Judge one row of each booking id that the ledger lacks, and all rows without an id."""
-        new = without_keys_of(batch, self.store.read(HANDLED_BOOKINGS), "booking_id")
-        return self.judge(once_per_key(new, "booking_id"), batch=batch)
+    def handled_bookings(self) -> DataFrame:
+        """The id and flight of every booking in the ledger."""
+        added = self.store.read(ADDED_BOOKINGS).select(LOADED_BOOKINGS.columns)
+        return self.store.read(LOADED_BOOKINGS).union(added)
+
+    def unhandled(self, bookings: DataFrame) -> DataFrame:
+        """Those ``bookings`` whose id the ledger lacks, and all without an id."""
+        return not_entered(self.store, BOOKING_LEDGER, bookings, "booking_id")
+
+    def add_bookings(self, batch: DataFrame, with_minutes: bool = True) -> DataFrame:
+        """Judge and publish one row of each ``unhandled`` booking, and return those as judged."""
+        new = once_per_key(self.unhandled(batch), "booking_id")
+        schedule = self.store.near(FLIGHT_SCHEDULE, batch)
+        judged = judge_new_bookings(new, schedule, self._dimension, batch=batch)
+        with self.store.one_step():
+            judged = self.store.publish(append={ADDED_BOOKINGS: judged})[ADDED_BOOKINGS]
+            changes = self._filing(judged) + self._entries(judged)
+            self.store.apply(changes + self.minutes_of(judged) if with_minutes else changes)
+        return judged
 
     def judge(
         self,
         bookings: DataFrame,
         further_rules: Flags | None = None,
         schedule: DataFrame | None = None,
-        batch: DataFrame | None = None,
     ) -> DataFrame:
-        """Join ``bookings`` to their flights once, and store them with the failed rules."""
-        schedule = self.store.read(FLIGHT_SCHEDULE) if schedule is None else schedule
-        lookups = self.lookups or self.store.read
-        return materialize(judge_new_bookings(bookings, schedule, lookups, further_rules, batch))
+        """Join stored ``bookings`` to their flights once, and store them with the failed rules."""
+        schedule = self.store.near(FLIGHT_SCHEDULE, bookings) if schedule is None else schedule
+        return materialize(judge_new_bookings(bookings, schedule, self._dimension, further_rules))
+
+    def judge_again(self, judged: DataFrame, schedule: DataFrame | None = None) -> DataFrame:
+        """Judge bookings anew. Writers differ in their rule on amounts, so that verdict stands."""
+        bad_amount = F.array_contains("failed_rules", "amount").eqNullSafe(True).alias("bad_amount")
+        bookings = materialize(judged.select(*BOOKINGS.columns, bad_amount))
+        return self.judge(bookings, {"amount": F.col("bad_amount")}, schedule)
 
     def admission(self, judged: DataFrame) -> Changes:
         """Send ``judged`` bookings to the fact or the quarantine, and enter them in the ledger."""
-        return self._filing(judged) + Changes(append={HANDLED_BOOKINGS: judged})
+        kept_whole = Changes(append={ADDED_BOOKINGS: judged})
+        return kept_whole + self._filing(judged) + self._entries(judged)
+
+    def retraction(self, bookings: DataFrame) -> Changes:
+        """Take added ``bookings`` out of the fact again, so that others can have their ids.
+
+        A fact has no id, so for each booking one fact with all its values goes.
+        """
+        flown = with_flight(bookings, self.store.near(FLIGHT_SCHEDULE, bookings))
+        gone = materialize(FACT_BOOKING.conform(self._with_fact_times(flown)))
+        marks = gone.select(F.xxhash64("*").alias("mark"))
+        is_alike = F.xxhash64(*FACT_BOOKING.columns) == F.col("mark")
+
+        def without_gone(facts: DataFrame) -> DataFrame:
+            alike = facts.join(marks, is_alike, "left_semi")
+            return facts.join(marks, is_alike, "left_anti").union(alike.exceptAll(gone))
+
+        changes = rewriting(self.store, FACT_BOOKING, gone, "flight_id", without_gone)
+        return changes + deletion(self.store, ADDED_BOOKINGS, bookings, "booking_id")
 
     def minutes_of(self, judged: DataFrame) -> Changes:
         """Add to the calendar the minutes that it lacks of those bookings that have a flight."""
@@ -97,52 +148,71 @@ class StarWriter:
 
     def minutes(self, times: DataFrame) -> Changes:
         """Add to the calendar the minutes that it lacks of ``times.ts``."""
-        return Changes(append={DIM_TIME: missing_minutes(self.store.read(DIM_TIME), times)})
+        calendar = self.store.read(DIM_TIME)
+        if self.store.has(DIM_TIME):
+            calendar = on_days_of(calendar, times)
+        return Changes(append={DIM_TIME: missing_minutes(calendar, times)})
 
-    def release_waiting(self) -> None:
-        """Publish the ``retry`` of all bookings that wait for a parent, with their minutes."""
-        schedule = self.store.read(FLIGHT_SCHEDULE)
-        changes, judged = self.retry(schedule, REJECTED_BOOKINGS, UNMATCHED_BOOKINGS)
+    def release_waiting(self, flights: DataFrame | None = None) -> DataFrame | None:
+        """Publish the ``retry`` of the bookings that wait for a parent, with their minutes.
+
+        Given the ``flights`` just added, only their bookings are looked at. Returns those that were
+        judged again, if there are any.
+        """
+        schedule = self.store.read(FLIGHT_SCHEDULE) if flights is None else flights
+        changes, judged = self.retry(schedule, REJECTED_BOOKINGS, UNMATCHED_BOOKINGS, of=flights)
         if changes:
             self.store.apply(changes + self.minutes_of(judged))
+        return judged
 
-    def retry(self, schedule: DataFrame, *held_in: Table) -> tuple[Changes, DataFrame | None]:
-        """Judge again just those bookings that lacked a parent which has arrived since.
+    def retry(
+        self, schedule: DataFrame, *held_in: Table, of: DataFrame | None = None
+    ) -> tuple[Changes, DataFrame | None]:
+        """Judge again those bookings, ``of`` some flights or all, whose absent parent has arrived.
 
         Returns the changes that file them anew, and the bookings as judged, if there are any.
         """
-        tables = list(filter(self.store.has, held_in))
+        tables = list(filter(self.store.parts, held_in))
         if not tables:
             return Changes(), None
-        held = union_all(map(self.store.read, tables))
+        if of is None:
+            held = union_all(map(self.store.read, tables))
+        else:
+            held = with_keys_of(union_all(self.store.near(t, of) for t in tables), of, "flight_id")
         ids = materialize(self._with_new_parent(held, schedule))
         if ids.isEmpty():
             return Changes(), None
-        # Writers differ in their rule on amounts, so that verdict is not open again.
-        bad_amount = F.array_contains("failed_rules", "amount").alias("bad_amount")
-        ready = held.join(ids, "booking_id", "left_semi").select(*BOOKINGS.columns, bad_amount)
-        judged = self.judge(materialize(ready), {"amount": F.col("bad_amount")}, schedule)
-        leaving = (deletion(self.store, table, ids) for table in tables)
+        judged = self.judge_again(held.join(ids, "booking_id", "left_semi"), schedule)
+        leaving = (deletion(self.store, table, ids, "booking_id") for table in tables)
         return sum(leaving, self._filing(judged)), judged
 
     def _with_new_parent(self, held: DataFrame, schedule: DataFrame) -> DataFrame:
-        """The ids of the bookings that failed a foreign key whose value its parent now has."""
-        lookups = self.lookups or self.store.read
+        """The id and flight of the bookings that failed a foreign key which they now meet."""
         parents = {"flight_id": schedule.select("flight_id")} | {
-            key.column: lookups(key.parent).select(key.parent.key_column) for key in LOOKUP_KEYS
+            key.column: self._dimension(key.parent).select(*key.parent.key) for key in LOOKUP_KEYS
         }
         found = []
         for column, keys in parents.items():
             orphans = held.where(F.array_contains("failed_rules", column))
             orphans = orphans.dropna(subset=["booking_id", column])
-            found.append(join_skewed(orphans, keys.toDF(column), column).select("booking_id"))
+            adopted = join_skewed(orphans, keys.toDF(column), column)
+            found.append(adopted.select("booking_id", "flight_id"))
         return union_all(found)
 
+    def _absent_from(self, table: Table, rows: DataFrame) -> DataFrame:
+        return without_keys_of(rows, self.store.near(table, rows), table.key_column)
+
+    def _dimension(self, table: Table) -> DataFrame:
+        return (self.lookups or self.store.read)(table)
+
     def _filing(self, judged: DataFrame) -> Changes:
         facts, rejected = split_judged(judged)
         facts = self._with_fact_times(facts)
         return Changes(append={FACT_BOOKING: facts, REJECTED_BOOKINGS: rejected})
 
+    def _entries(self, bookings: DataFrame) -> Changes:
+        return Changes(append={BOOKING_LEDGER: bitmaps_of(bookings, "booking_id")})
+
     def _with_fact_times(self, rows: DataFrame) -> DataFrame:
         is_cut = self.whole_minutes or self.store.properties.get(WHOLE_MINUTES)
         return on_whole_minutes(rows) if is_cut else rows

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.etl.star_writer import StarWriter
 from flightmart.layouts.copies import (
     CARRIER,
     COMPOSITE_COPY,
@@ -16,11 +17,12 @@ from flightmart.layouts.copies import (
     open_copy,
 )
 from flightmart.model.source import FLIGHTS
-from flightmart.model.star import DIM_FLIGHT, FACT_BOOKING, HANDLED_BOOKINGS
+from flightmart.model.star import BOOKING_LEDGER, DIM_FLIGHT, FACT_BOOKING
 from flightmart.model.table import Table
 from flightmart.operators.joins import union_all
-from flightmart.plans.facts import build_facts, newly_submitted
-from flightmart.plans.star import DerivedStar, open_star
+from flightmart.plans.facts import build_facts, feed_amount_rule, newly_submitted
+from flightmart.plans.star import DerivedStar, LoadedStar, open_star
+from flightmart.sources.ranges import filed
 from flightmart.sources.source import Source
 from flightmart.sources.store import Store
 
@@ -72,17 +74,17 @@ def refresh_composite_copy(
 ) -> DataFrame:
     """Add the feed's new and late bookings to the composite copy, each of them once.
 
-    Only complete bookings that meet the star's check rules are added. Returns each partition's
-    rows before, the rows added and its amount afterwards.
+    Only complete bookings that meet the star's check rules are added, and no stored file is
+    touched. If the target holds a warehouse, the copy stays equal to its fact: the bookings are
+    judged by all its rules for new rows, and enter both. Returns each partition's rows before, the
+    rows added and its amount afterwards.
     """
-    inputs = Source(spark, source)
-    copy = open_copy(Store(spark, target), COMPOSITE_COPY, DerivedStar(inputs))
-    before = copy.read().withColumn("is_new", F.lit(False))
-    submitted = newly_submitted(inputs, copy.added_bookings())
-    complete = submitted.dropna(subset=["pax", "pax_female", "pax_male", "amount"])
-    added = copy.add(build_facts(complete, inputs.read(FLIGHTS))).withColumn("is_new", F.lit(True))
+    inputs, store = Source(spark, source), Store(spark, target)
+    add = _add_to_fact_and_copy if store.has(BOOKING_LEDGER) else _add_to_copy
+    before, added = add(inputs, store)
     return (
-        before.unionByName(added)
+        before.withColumn("is_new", F.lit(False))
+        .unionByName(added.withColumn("is_new", F.lit(True)))
         .groupBy(PERIOD, CARRIER)
         .agg(
             F.count_if(~F.col("is_new")).alias("n_before"),
@@ -97,21 +99,16 @@ def build_clustered_tables(
 ) -> DataFrame:
     """Rewrite the fact sorted by payment method and the flight dimension by its cancelled flag.
 
-    Equal values then fill whole pages, and in large tables whole files, which a filter skips by
-    their Parquet statistics. The tables keep their plain layout. If ``target`` is a warehouse, its
-    own tables are rewritten, so that it keeps what was added to it.
+    Equal values then fill whole pages, which a filter skips by their Parquet statistics. The tables
+    stay filed by flight. If ``target`` is a warehouse, its own tables are rewritten, so that it
+    keeps what was added to it.
     """
     store = Store(spark, target)
     star = open_star(spark, source)
     rows = {FACT_BOOKING: star.facts(), DIM_FLIGHT: star.dimension(DIM_FLIGHT)}
-    if store.has(HANDLED_BOOKINGS):
+    if store.has(BOOKING_LEDGER):
         rows |= {table: store.read(table) for table in rows if store.has(table)}
-    stored = store.publish(
-        {
-            table: rows[table].hint("rebalance", column).sortWithinPartitions(column)
-            for table, (column, _) in CLUSTERING.items()
-        }
-    )
+    stored = store.publish({t: filed(t, rows[t], column) for t, (column, _) in CLUSTERING.items()})
     return union_all(
         stored[table]
         .groupBy(
@@ -132,6 +129,29 @@ def build_flagged_copy(spark: SparkSession, source: str, target: str | None = No
     )
 
 
+def _add_to_copy(inputs: Source, store: Store) -> tuple[DataFrame, DataFrame]:
+    copy = open_copy(store, COMPOSITE_COPY, DerivedStar(inputs))
+    submitted = newly_submitted(inputs, copy.unhandled)
+    complete = submitted.dropna(subset=["pax", "pax_female", "pax_male", "amount"])
+    return copy.read(), copy.add(build_facts(complete, inputs.read(FLIGHTS)))
+
+
+def _add_to_fact_and_copy(inputs: Source, store: Store) -> tuple[DataFrame, DataFrame]:
+    star = LoadedStar(Source(store.spark, store.root), inputs)
+    copy, writer = open_copy(store, COMPOSITE_COPY, star), StarWriter(store, star.dimension)
+    writer.adopt_flights(inputs)
+    before = copy.read()
+    judged = writer.judge(newly_submitted(inputs, writer.unhandled), feed_amount_rule())
+    if judged.isEmpty():
+        return before, before.limit(0)
+    changes = writer.admission(judged) + writer.minutes_of(judged)
+    with store.one_step():
+        store.apply(changes)
+        added = copy.add(changes.append[FACT_BOOKING])
+    copy.mark_as_current(LoadedStar(Source(store.spark, store.root), inputs))
+    return before, added
+
+
 def _size() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.sum("amount").alias("amount_total")]
 

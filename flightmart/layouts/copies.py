@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from flightmart.functions.times import timestamp, within
 from flightmart.model.source import BOOKINGS
 from flightmart.model.star import DIM_CARRIER, FACT_BOOKING
-from flightmart.model.table import Field, Table
-from flightmart.operators.joins import flag_matches
+from flightmart.model.table import Field, KeyRanges, Table
+from flightmart.operators.joins import flag_matches, without_keys_of
 from flightmart.plans.star import Star
 from flightmart.sources.edits import with_values
 from flightmart.sources.store import Changes, Store
@@ -30,15 +30,18 @@ PERIOD_BOUNDS = ("2015-02-01", "2015-03-01")
 OTHER_CARRIERS = "_rest"
 
 
-def _copy_table(name: str, *buckets: str) -> Table:
+def _copy_table(name: str, *buckets: str, ranges: KeyRanges | None = None) -> Table:
     types = {PERIOD: "int", CARRIER: "string"}
     fields = FACT_BOOKING.fields + tuple(Field(bucket, types[bucket]) for bucket in buckets)
-    return Table(name, fields, partition_by=buckets)
+    return Table(name, fields, partition_by=buckets, ranges=ranges)
 
 
 RANGE_COPY = _copy_table("fact_by_period", PERIOD)
 LIST_COPY = _copy_table("fact_by_carrier", CARRIER)
-COMPOSITE_COPY = _copy_table("fact_by_period_and_carrier", PERIOD, CARRIER)
+# This copy follows changed flights, so its leaves are filed by flight like the fact.
+COMPOSITE_COPY = _copy_table(
+    "fact_by_period_and_carrier", PERIOD, CARRIER, ranges=FACT_BOOKING.ranges
+)
 
 
 def period_bucket(bounds: Sequence[str] = PERIOD_BOUNDS) -> Column:
@@ -91,13 +94,13 @@ class PartitionedCopy:
     def following(self, schedules: DataFrame, new_facts: DataFrame) -> Changes:
         """What keeps the copy equal to a fact that gets new ``schedules`` and ``new_facts``.
 
-        Only files with a rescheduled flight are rewritten; its facts move to their new partition.
+        Only parts with a rescheduled flight are rewritten; its facts move to their new partition.
         """
-        files = self._store.files_holding(self._table, schedules.select("flight_id"))
-        restated = with_values(self._store.read(self._table, files), schedules, "flight_id")
+        parts = self._store.parts_holding(self._table, schedules, "flight_id")
+        restated = with_values(self._store.read(self._table, parts), schedules, "flight_id")
         facts = FACT_BOOKING.conform(restated).union(FACT_BOOKING.conform(new_facts))
         arranged = self._arranged(facts, self._bounds(), self._store.read(self._listed))
-        return Changes(append={self._table: arranged}, supersede={self._table: files})
+        return Changes(append={self._table: arranged}, supersede={self._table: parts})
 
     def mark_as_current(self, star: Star) -> None:
         """Record that the copy has followed the star. If a stop prevents this, it is rebuilt."""
@@ -112,9 +115,9 @@ class PartitionedCopy:
         written = self._store.publish(append={self._table: arranged, self._added: facts})
         return self._restored(written[self._table])
 
-    def added_bookings(self) -> DataFrame:
-        """The ids of the bookings added since the copy was built."""
-        return self._store.read(self._added)
+    def unhandled(self, bookings: DataFrame) -> DataFrame:
+        """Those ``bookings`` that have not been added since the copy was built."""
+        return without_keys_of(bookings, self._store.read(self._added), "booking_id")
 
     def read(self) -> DataFrame:
         return self._restored(self._store.read(self._table))
@@ -132,6 +135,15 @@ class PartitionedCopy:
                 facts = facts.where(F.col(CARRIER) == self._bucket_of(carrier))
         return facts
 
+    def of_carriers(self, carriers: DataFrame) -> DataFrame:
+        """The facts of some ``carriers``, which are a filtered carrier table.
+
+        The join is on the partition column too, so Spark prunes the other partitions at run time.
+        """
+        code = F.col("carrier_id")
+        bucket = F.when(code.isin(self._store.read(self._listed)), code).otherwise(OTHER_CARRIERS)
+        return self.read().join(carriers.withColumn(CARRIER, bucket), [CARRIER, "carrier_id"])
+
     def leaf(self, period: int, carrier_bucket: str) -> DataFrame:
         """Everything in one partition of the composite copy."""
         return self.read().where((F.col(PERIOD) == period) & (F.col(CARRIER) == carrier_bucket))
@@ -156,10 +168,11 @@ class PartitionedCopy:
         if self._by_period:
             facts = facts.withColumn(PERIOD, period_bucket(bounds))
         if self._by_carrier:
+            facts = with_carrier_bucket(facts, carriers)
+        if self._by_carrier and not self._table.ranges:
             # With this many partitions every task would write a sliver of each. Rebalancing
             # gathers the small ones and still splits the large ones over many tasks.
-            bucketed = with_carrier_bucket(facts, carriers)
-            facts = bucketed.hint("rebalance", *self._table.partition_by)
+            facts = facts.hint("rebalance", *self._table.partition_by)
         return facts
 
     def _restored(self, facts: DataFrame) -> DataFrame:

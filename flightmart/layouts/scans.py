@@ -34,7 +34,7 @@ COUNTED_CARRIER = "HA"
 JANUARY = ("2015-01-01", "2015-01-31")
 
 # The flight dimension that is kept beside the range copy, and the property that dates it.
-COPIED_FLIGHTS = replace(DIM_FLIGHT, name=f"{RANGE_COPY.name}_dim_flight")
+COPIED_FLIGHTS = replace(DIM_FLIGHT, name=f"{RANGE_COPY.name}_dim_flight", ranges=None)
 FLIGHTS_COPIED_FROM = f"{COPIED_FLIGHTS.name}.copied_from"
 
 

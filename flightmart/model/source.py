@@ -1,6 +1,6 @@
 """What the booking system hands over: seven normalised tables, feeds, logs and work lists."""
 
-from flightmart.model.table import Check, Field, ForeignKey, Table
+from flightmart.model.table import Check, Field, ForeignKey, KeyRanges, Table
 
 TRAVELERS = Table(
     "travelers",
@@ -12,6 +12,7 @@ TRAVELERS = Table(
         Field("phone", "string", 30, required=True),
     ),
     key=("client_id",),
+    ranges=KeyRanges("client_id"),
 )
 
 AIRPORTS = Table(
@@ -74,6 +75,7 @@ FLIGHTS = Table(
         ForeignKey("origin_id", AIRPORTS),
         ForeignKey("dest_id", AIRPORTS),
     ),
+    ranges=KeyRanges("flight_id"),
 )
 
 BOOKINGS = Table(
@@ -103,6 +105,7 @@ BOOKINGS = Table(
         ForeignKey("cabin_id", CABINS),
         ForeignKey("payment_id", PAYMENT_METHODS),
     ),
+    ranges=KeyRanges("booking_id"),
 )
 
 # Every parent comes before its children.

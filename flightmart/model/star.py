@@ -8,10 +8,19 @@ from flightmart.model.source import (
     CABINS,
     CALENDAR_EXTRAS,
     CARRIERS,
+    FLIGHT_FEED,
     FLIGHTS,
     PAYMENT_METHODS,
 )
-from flightmart.model.table import Check, CheckedRows, Field, ForeignKey, Table
+from flightmart.model.table import (
+    Check,
+    CheckedRows,
+    Field,
+    ForeignKey,
+    Table,
+    fields_of,
+    ledger_table,
+)
 
 DIM_AIRPORT = replace(AIRPORTS, name="dim_airport")
 DIM_CARRIER = replace(CARRIERS, name="dim_carrier")
@@ -23,6 +32,7 @@ DIM_FLIGHT = Table(
     FLIGHTS.pick("flight_id", "aircraft_id", "duration", "distance", "seats", "cancelled"),
     key=FLIGHTS.key,
     checks=FLIGHTS.checks,
+    ranges=FLIGHTS.ranges,
 )
 
 DIM_TIME = Table(
@@ -75,13 +85,17 @@ FACT_BOOKING = Table(
         ForeignKey("cabin_id", DIM_CABIN, CheckedRows.NEW),
         ForeignKey("payment_id", DIM_PAYMENT, CheckedRows.NEW),
     ),
+    ranges=FLIGHTS.ranges,
+    bloom_filters=("client_id", "flight_id"),
 )
 
 FAILED_RULES = Field("failed_rules", "array<string>")
 
 # Bookings that the star refused: whole, so they can be resubmitted, and with their flight's values.
 REJECTED_BOOKINGS = Table(
-    "rejected_bookings", (*BOOKINGS.fields, *FLIGHTS.pick(*SCHEDULE_COLUMNS), FAILED_RULES)
+    "rejected_bookings",
+    (*BOOKINGS.fields, *FLIGHTS.pick(*SCHEDULE_COLUMNS), FAILED_RULES),
+    ranges=FLIGHTS.ranges,
 )
 
 # Bookings that a full load found no flight for. They wait here in case it is inserted later.
@@ -89,11 +103,43 @@ UNMATCHED_BOOKINGS = replace(REJECTED_BOOKINGS, name="unmatched_bookings")
 
 # The fact has no booking id, so every writer enters here the bookings that it has handled. Those
 # that neither of the two tables above holds are facts.
-HANDLED_BOOKINGS = Table("handled_bookings", BOOKINGS.pick("booking_id", "flight_id"))
+BOOKING_LEDGER = ledger_table("booking_ledger")
+
+# The keys that the last full load brought. The next one drops those that its export lacks, since
+# the source has deleted them, and keeps all others.
+LOADED_BOOKINGS = Table("loaded_bookings", BOOKINGS.pick("booking_id", "flight_id"))
+LOADED_FLIGHTS = ledger_table("loaded_flights")
+LOADED_MEMBERS = Table("loaded_members", fields_of("string", "dimension", "member_key"))
+
+# The bookings that no full load has brought yet, whole and as they were first judged.
+ADDED_BOOKINGS = Table(
+    "added_bookings", (*REJECTED_BOOKINGS.fields, Field("has_flight", "boolean"))
+)
 
 # What a later booking needs of its flight and cannot get from the flight dimension.
 FLIGHT_SCHEDULE = Table(
-    "flight_schedule", FLIGHTS.pick("flight_id", *SCHEDULE_COLUMNS), key=FLIGHTS.key
+    "flight_schedule",
+    FLIGHTS.pick("flight_id", *SCHEDULE_COLUMNS),
+    key=FLIGHTS.key,
+    ranges=FLIGHTS.ranges,
+)
+
+# For the dimension and for the schedule, the flight messages that have been applied to it.
+APPLIED_MESSAGES = {
+    table: Table(
+        f"{table.name}_messages",
+        FLIGHT_FEED.pick("flight_id", "received_ts", "message_id"),
+        ranges=FLIGHTS.ranges,
+    )
+    for table in (DIM_FLIGHT, FLIGHT_SCHEDULE)
+}
+
+# What each batch of the always-on streams brought to one month of one insert log.
+DELIVERIES = Table(
+    "deliveries",
+    (Field("feed", "string"), Field("delivery_month", "date"))
+    + fields_of("bigint", "n_rows", "n_added")
+    + fields_of("timestamp", "landed_at", "processed_at"),
 )
 
 # Store properties: the version of the source's flights that the schedule has taken in, whether the

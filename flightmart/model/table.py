@@ -56,9 +56,17 @@ class ForeignKey:
     checked_rows: CheckedRows = CheckedRows.BOTH
 
 
+@dataclass(frozen=True)
+class KeyRanges:
+    """Rows are filed by ranges of ``2 ** bits`` consecutive values of a bigint ``column``."""
+
+    column: str
+    bits: int = 20
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's name, columns, rules and folder layout."""
+    """A table's name, columns, rules and layout. ``buckets`` is their number and their column."""
 
     name: str
     fields: tuple[Field, ...]
@@ -67,6 +75,9 @@ class Table:
     checks: tuple[Check, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: tuple[str, ...] = ()
+    ranges: KeyRanges | None = None
+    bloom_filters: tuple[str, ...] = ()
+    buckets: tuple[int, str] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -88,13 +99,19 @@ class Table:
         by_name = {field.name: field for field in self.fields}
         return tuple(by_name[name] for name in names)
 
-    def require_columns(self, present: Iterable[str]) -> None:
+    def require_columns(self, present: Iterable[str], where: str = "") -> None:
         """Raise unless every declared column is among ``present``."""
         missing = sorted(set(self.columns).difference(present))
         if missing:
-            raise MissingColumnsError(f"{self.name} lacks {', '.join(missing)}")
+            raise MissingColumnsError(f"{self.name} lacks {', '.join(missing)}{where}")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the declared columns, order and types, bound by name."""
+    def conform(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """``rows`` with the declared columns, order and types, bound by name, and any ``kept``."""
         self.require_columns(rows.columns)
-        return rows.selectExpr([f"CAST(`{field.name}` AS {field.type})" for field in self.fields])
+        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type})" for f in self.fields), *kept)
+
+
+def ledger_table(name: str) -> Table:
+    """A set of ids, as one ``bitmap`` for each ``bucket`` of them. A range has about a million."""
+    fields = Field("bucket", "bigint"), Field("bitmap", "binary")
+    return Table(name, fields, ranges=KeyRanges("bucket", bits=5))

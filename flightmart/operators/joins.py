@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of ``rows``, from file sizes, is within its broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -29,7 +34,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     (candidates,) = rows.select(key).freqItems([key], HOT_SHARE).first()
     if not candidates:
         return []
-    candidate = F.when(_is_one_of(key, candidates), F.struct(key))
+    candidate = F.when(is_one_of(key, candidates), F.struct(key))
     counts = rows.groupBy(candidate).count().collect()
     n_rows = sum(count for _, count in counts)
     return [value[0] for value, count in counts if value and count > max(1, HOT_SHARE * n_rows)]
@@ -49,7 +54,7 @@ def join_skewed(
     stored = rows if stored is None else stored
     if fits_broadcast(table) or fits_broadcast(stored) or not (hot := hot_keys(stored, key)):
         return rows.join(table, key, how)
-    is_hot = _is_one_of(key, hot)
+    is_hot = is_one_of(key, hot)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return rows.where(~is_hot).join(table, key, how).union(in_place)
 
@@ -114,7 +119,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _is_one_of(column: str, values: Sequence) -> Column:
+def is_one_of(column: str, values: Sequence) -> Column:
     """Like ``isin``, but never null: a null matches a null among the values."""
     known = [value for value in values if value is not None]
     return F.when(F.col(column).isNull(), None in values).otherwise(F.col(column).isin(known))

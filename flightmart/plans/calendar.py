@@ -64,6 +64,15 @@ def times_in(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(columns), "role", "ts").select("ts")
 
 
+def on_days_of(calendar: DataFrame, times: DataFrame) -> DataFrame:
+    """The calendar's rows for the days of ``times.ts``, and perhaps others; the scan skips most."""
+    parts = {"year": F.year("ts"), "month": F.month("ts"), "day_of_month": F.dayofmonth("ts")}
+    found = times.agg(*map(F.collect_set, parts.values())).first()
+    for name, values in zip(parts, found, strict=True):
+        calendar = calendar.where(F.col(name).isin(values))
+    return calendar
+
+
 def missing_minutes(
     calendar: DataFrame, times: DataFrame, weekend_days: Sequence[int] = WEEKEND_DAYS
 ) -> DataFrame:

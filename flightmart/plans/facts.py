@@ -16,6 +16,7 @@ from flightmart.operators.rules import (
     combined,
     failed_checks,
     find_orphans,
+    oversized_values,
     raised_names,
 )
 from flightmart.plans.flights import with_flight
@@ -93,13 +94,15 @@ def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(accepted), judged.where(~accepted)
 
 
-def newly_submitted(source: Source, handled: DataFrame) -> DataFrame:
-    """The first message of each booking in the feed that is neither stored nor ``handled`` yet."""
+def feed_amount_rule() -> Flags:
+    """The feed is unchecked, so unlike the booking table it can hold too wide an amount."""
+    return {"amount": oversized_values(FACT_BOOKING)["amount"]}
+
+
+def newly_submitted(source: Source, unhandled: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The first message of each booking in the feed that is not stored and still ``unhandled``."""
     key = "booking_id"
     deliveries = source.read(BOOKING_FEED).where(F.col(key).isNotNull())
-    taken = source.read(BOOKINGS).select(key).union(handled.select(key))
-    return materialize(
-        first_per_key(deliveries, key, ["message_id"])
-        .join(narrowed_to(taken, deliveries, key), key, "left_anti")
-        .select(BOOKINGS.columns)
-    )
+    stored = narrowed_to(source.read(BOOKINGS).select(key), deliveries, key)
+    first = first_per_key(unhandled(deliveries), key, ["message_id"])
+    return materialize(first.join(stored, key, "left_anti").select(BOOKINGS.columns))

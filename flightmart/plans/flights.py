@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import join_skewed
+from flightmart.operators.ranking import first_per_key
 
 ROUTE = ["origin_id", "dest_id"]
 
@@ -24,6 +25,16 @@ def with_flight(
     return join_skewed(bookings, flights, "flight_id", how, stored)
 
 
+def message_stamp() -> Column:
+    """What orders the messages about one flight: the later one counts."""
+    return F.struct("received_ts", "message_id")
+
+
+def last_messages(messages: DataFrame) -> DataFrame:
+    """Each flight's row with the highest stamp. A row without one comes before all messages."""
+    return first_per_key(messages, "flight_id", [F.desc("received_ts"), F.desc("message_id")])
+
+
 def with_booked_totals(flights: DataFrame, bookings: DataFrame) -> DataFrame:
     """Add ``booked_pax`` and ``booked_amount``, which are 0 for a flight that nobody booked.
 

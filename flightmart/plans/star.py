@@ -19,6 +19,7 @@ from flightmart.model.star import (
 )
 from flightmart.model.table import Table
 from flightmart.operators.joins import union_all
+from flightmart.plans.buckets import FlightBuckets
 from flightmart.plans.calendar import is_generated_minute, year_of_minutes
 from flightmart.plans.facts import build_facts
 from flightmart.plans.flights import with_flight
@@ -61,7 +62,8 @@ class DerivedStar(Star):
     """What a full load would publish, computed from the source tables as it is read.
 
     Its calendar is known without being built, so joins to it are plain expressions, and a fact's
-    flight attributes come with the one join that makes the fact.
+    flight attributes come with the one join that makes the fact. That join shuffles nothing if the
+    folder holds current ``FlightBuckets``.
     """
 
     def version(self, *dimensions: Table) -> str:
@@ -69,7 +71,11 @@ class DerivedStar(Star):
         return self._source.version(*tables)
 
     def facts(self, *flight_attributes: str) -> DataFrame:
-        facts = build_facts(self._source.read(BOOKINGS), self._source.read(FLIGHTS))
+        buckets = FlightBuckets(self._source.published)
+        if buckets.is_current(self._source):
+            facts = buckets.facts()
+        else:
+            facts = build_facts(self._source.read(BOOKINGS), self._source.read(FLIGHTS))
         return facts.select(*FACT_BOOKING.columns, *flight_attributes)
 
     def facts_with_ids(self, *flight_attributes: str) -> DataFrame:
@@ -91,10 +97,18 @@ class DerivedStar(Star):
 
 
 class LoadedStar(Star):
-    """The tables that a load or the streams have published."""
+    """The tables that a load or the streams have published.
+
+    A fact that was loaded alone takes its dimensions from the ``export``, by default beside it.
+    """
+
+    def __init__(self, source: Source, export: Source | None = None):
+        super().__init__(source)
+        self._export = export or source
 
     def version(self, *dimensions: Table) -> str:
-        return self._source.version(FACT_BOOKING, *map(self._holder, dimensions))
+        holders = map(self._holder, (FACT_BOOKING, *dimensions))
+        return " ".join(folder.version(table) for folder, table in holders)
 
     def facts(self, *flight_attributes: str) -> DataFrame:
         facts = self._source.read(FACT_BOOKING)
@@ -107,7 +121,8 @@ class LoadedStar(Star):
         return self.facts(*flight_attributes).withColumn("booking_id", F.lit(None).cast("bigint"))
 
     def dimension(self, table: Table) -> DataFrame:
-        return self._source.read(self._holder(table)).select(table.columns)
+        folder, holder = self._holder(table)
+        return folder.read(holder).select(table.columns)
 
     def on_calendar(self, rows: DataFrame, role: str) -> DataFrame:
         return rows.join(self.dimension(DIM_TIME).select("time_id").toDF(role), role, "left_semi")
@@ -121,10 +136,10 @@ class LoadedStar(Star):
         )
         return rows.join(attributes, role, "left")
 
-    def _holder(self, dimension: Table) -> Table:
-        """A fact that was loaded alone beside the source tables takes its dimensions from them."""
-        is_published = self._source.published.has(dimension)
-        return dimension if is_published else COPIED_FROM.get(dimension, dimension)
+    def _holder(self, table: Table) -> tuple[Source, Table]:
+        if self._source.published.has(table):
+            return self._source, table
+        return self._export, COPIED_FROM.get(table, table)
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

@@ -1,18 +1,22 @@
-"""Changing rows of a stored table by rewriting only the files that hold them.
+"""Changing rows of a stored table by rewriting only the parts that hold them.
 
 Each function returns its ``Changes`` unpublished, so that a job can make several visible together.
 The keys and values that it gets should be stored, since they are read more than once.
 """
 
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from math import ceil
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
 from flightmart.operators.joins import join_skewed, narrowed_to
+from flightmart.sources.ranges import in_filing_order, range_of
 from flightmart.sources.scratch import materialize
-from flightmart.sources.store import Changes, Store
+from flightmart.sources.store import FEW_FILES, Changes, Store, folder_of
 
 FILE_BYTES = 128 * 2**20
 
@@ -38,20 +42,13 @@ def with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
 
 def update(store: Store, table: Table, values: DataFrame, key: str) -> Changes:
     """Give all rows with a key of ``values`` that key's other values."""
-    files = store.files_holding(table, values.select(key))
-    if not files:
-        return Changes()
-    updated = with_values(store.read(table, files), values, key)
-    return Changes(append={table: updated}, supersede={table: files})
+    return rewriting(store, table, values, key, lambda rows: with_values(rows, values, key))
 
 
-def deletion(store: Store, table: Table, keys: DataFrame) -> Changes:
-    """Remove the rows that match ``keys``, which are columns that identify a row."""
-    files = store.files_holding(table, keys)
-    if not files:
-        return Changes()
-    kept = store.read(table, files).join(keys, keys.columns, "left_anti")
-    return Changes(append={table: kept}, supersede={table: files})
+def deletion(store: Store, table: Table, rows: DataFrame, key: str | None = None) -> Changes:
+    """Remove the rows that share their ``key``, by default the table's, with one of ``rows``."""
+    key = key or table.key_column
+    return rewriting(store, table, rows, key, lambda held: held.join(rows, key, "left_anti"))
 
 
 def upsert(store: Store, table: Table, rows: DataFrame) -> Changes:
@@ -61,16 +58,81 @@ def upsert(store: Store, table: Table, rows: DataFrame) -> Changes:
     return deletion(store, table, rows.select(*table.key)) + Changes(append={table: rows})
 
 
+def rewriting(
+    store: Store, table: Table, rows: DataFrame, key: str, edit: Callable[[DataFrame], DataFrame]
+) -> Changes:
+    """Replace the parts that hold a ``key`` of ``rows`` with what ``edit`` makes of their rows."""
+    return _in_place_of(store, table, store.parts_holding(table, rows, key), edit)
+
+
+def folding(store: Store, table: Table, fold: Callable[[DataFrame], DataFrame]) -> Changes:
+    """Replace each key range that several loads wrote to with what ``fold`` leaves of its rows."""
+    loads = defaultdict(set)
+    for part in store.parts(table):
+        loads[range_of(part)].add(part.partition("/")[0])
+    parts = {part for part in store.parts(table) if len(loads[range_of(part)]) > 1}
+    return _in_place_of(store, table, parts, fold)
+
+
 def compaction(store: Store, table: Table, file_bytes: int = FILE_BYTES) -> Changes:
-    """Merge the files of an unpartitioned table that fit into ``file_bytes`` along with another.
+    """Pack each key range's files into bins of ``file_bytes``, and merge the bins that get several.
 
-    The result has fewer files. Rows are not shuffled, and all other files stay as they are.
+    All other files stay as they are. The table must have no partitions of its own. A folder with
+    many files is taken whole, if that at least halves their number.
     """
-    sizes = store.files(table)
-    smallest = min(sizes.values(), default=0)
-    small = {file for file, size in sizes.items() if size + smallest <= file_bytes}
-    if len(small) < 2:
+    if store.n_files(table) < 2:
+        return Changes()
+    places, n_merged = [], 0
+    for pieces in _bins(_small_pieces(store, table, file_bytes), file_bytes):
+        if sum(piece.n_files for piece in pieces) > 1:
+            n_files = ceil(sum(piece.length for piece in pieces) / file_bytes)
+            places += [{"_piece": p.piece, "_first": n_merged, "_n": n_files} for p in pieces]
+            n_merged += n_files
+    if not places:
+        return Changes()
+    parts = {place["_piece"] for place in places}
+    places = F.broadcast(store.spark.createDataFrame(pa.Table.from_pylist(places)))
+    rows = store.read_by_file(table, parts)
+    rows = rows.withColumn("_piece", F.explode(F.array("_file", folder_of("_file"))))
+    file = F.col("_first") + F.pmod(F.xxhash64(*table.columns), F.col("_n"))
+    merged = rows.join(places, "_piece").repartitionById(n_merged, file.cast("int"))
+    merged = in_filing_order(table, merged) if table.ranges else merged
+    return Changes(append={table: merged}, supersede={table: parts})
+
+
+def _in_place_of(
+    store: Store, table: Table, parts: set[str], edit: Callable[[DataFrame], DataFrame]
+) -> Changes:
+    if not parts:
         return Changes()
-    n_files = min(ceil(sum(sizes[file] for file in small) / file_bytes), len(small) - 1)
-    merged = store.read(table, small).coalesce(n_files)
-    return Changes(append={table: merged}, supersede={table: small})
+    return Changes(append={table: edit(store.read(table, parts))}, supersede={table: parts})
+
+
+def _small_pieces(store: Store, table: Table, file_bytes: int) -> list[Row]:
+    """The files below the size, largest first; a folder of many files is one ``piece``."""
+    folder, n_files, length = folder_of("file"), F.col("n_files"), F.col("length")
+    is_crowded = F.count("*").over(Window.partitionBy(folder)) > FEW_FILES
+    pieces = (
+        store.listing(table)
+        .withColumn("piece", F.when(is_crowded, folder).otherwise(F.col("file")))
+        .groupBy("piece")
+        .agg(F.count("*").alias("n_files"), F.sum("length").alias("length"))
+    )
+    small = pieces.where((length < file_bytes) | (2 * length <= n_files * file_bytes))
+    return sorted(small.collect(), key=lambda piece: (-piece.length, piece.piece))
+
+
+def _bins(pieces: list[Row], capacity: int) -> Iterator[list[Row]]:
+    """Put each piece into the first bin of its key range that has room."""
+    by_range = defaultdict(list)
+    for piece in pieces:
+        by_range[range_of(piece.piece)].append(piece)
+    for unplaced in by_range.values():
+        while unplaced:
+            first, *others = unplaced
+            packed, room, unplaced = [first], capacity - first.length, []
+            for piece in others:
+                fits = piece.length <= room
+                (packed if fits else unplaced).append(piece)
+                room -= fits * piece.length
+            yield packed

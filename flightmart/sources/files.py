@@ -1,17 +1,22 @@
 """The few file operations that Spark has no API for, on any file system that it can reach."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each data file at or below ``paths``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(paths)).drop("content")
+
+
 def listing_hash(spark: SparkSession, paths: Iterable[str]) -> int:
     """A number that changes whenever a file at or below ``paths`` does. No file is opened."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     file_marks = F.xxhash64("path", "length", "modificationTime")
-    return reader.load(list(paths)).coalesce(1).agg(F.bit_xor(file_marks)).first()[0] or 0
+    return list_files(spark, paths).agg(F.bit_xor(file_marks)).first()[0] or 0
 
 
 class Folder:
@@ -37,26 +42,20 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def parquet_columns(self, name: str) -> Iterator[set[str]]:
-        """The columns of the first and the last Parquet file at ``name``, without a Spark job.
-
-        Folders like ``column=value`` add their column. If there is no file, there is no result.
-        """
-        if not self.exists(name):
-            return
-        status = self._files.getFileStatus(self._path(name))
-        if status.isDirectory():
-            entries = self._files.globStatus(self._path(f"{name}/[!_.]*"))
-            for entry in {entries[end].getPath().getName() for end in (0, -1) if entries}:
-                partition = {entry.partition("=")[0].lower()}
-                yield from (found | partition for found in self.parquet_columns(f"{name}/{entry}"))
-        # Like Spark, pass over a file that is empty or still being copied.
-        elif status.getLen() and not name.endswith("._COPYING_"):
-            parquet = self._apache.parquet
-            only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
-            read_footer = parquet.hadoop.ParquetFileReader.readFooter
-            schema = read_footer(self._settings, status, only_schema).getFileMetaData().getSchema()
-            yield {schema.getFieldName(i).lower() for i in range(schema.getFieldCount())}
+    def names(self, name: str) -> list[str]:
+        """The entries of the folder ``name``, without those that Spark's readers pass over."""
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def parquet_columns(self, name: str) -> set[str] | None:
+        """The columns in the footer of a Parquet file. A file of no bytes has no footer."""
+        status, parquet = self._files.getFileStatus(self._path(name)), self._apache.parquet
+        if not status.getLen():
+            return None
+        only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        footer = parquet.hadoop.ParquetFileReader.readFooter(self._settings, status, only_schema)
+        schema = footer.getFileMetaData().getSchema()
+        return {schema.getFieldName(i).lower() for i in range(schema.getFieldCount())}
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -76,9 +75,9 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def remove(self) -> None:
-        """Remove the folder with all that it holds."""
-        self._files.delete(self._root, True)
+    def remove(self, name: str | None = None) -> None:
+        """Remove the folder, or the entry ``name``, with all that it holds."""
+        self._files.delete(self._root if name is None else self._path(name), True)
 
     def _path(self, name: str):
         return self._new_path(self._root, name)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.model.table import Table
 from flightmart.sources.files import Folder, listing_hash
+from flightmart.sources.footers import read_checked
 from flightmart.sources.store import Store
 
 # A large backlog is streamed in steps of this size, so that a stop loses at most one of them.
@@ -24,8 +25,8 @@ class Source:
     """A folder of exports, in which each table is a file or folder called ``<table>.parquet``.
 
     A table that a job has published into the same folder takes the place of its export, so one
-    job's target can be the next one's source. An export that lacks a declared column is refused,
-    since Spark would read that column as nulls.
+    job's target can be the next one's source. An export is refused if any of its files lacks a
+    declared column.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,7 +34,6 @@ class Source:
         self.published = Store(spark, folder)
         self.folder = self.published.root
         self._files = Folder(spark, self.folder)
-        self._verified = set()
 
     def has(self, table: Table) -> bool:
         return self.published.has(table) or self._files.exists(_export(table))
@@ -43,8 +43,7 @@ class Source:
         for store in (updated_in, self.published):
             if store and store.has(table):
                 return store.read(table)
-        self._verify(table)
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{_export(table)}")
+        return read_checked(self.spark, table, f"{self.folder}/{_export(table)}")
 
     def messages(self, feed: Table, *columns: str) -> DataFrame:
         """One row per message of a feed: its id and ``columns``, or all columns if none is named.
@@ -72,23 +71,18 @@ class Source:
             committed = ",".join(self.published.parts(table))
             rows = reader.parquet(f"{self.folder}/{table.name}/load={{{committed}}}")
             return Inserts(rows, self.published.generation(table))
-        self._verify(table)
+        if self.has(table):
+            self.read(table)
         return Inserts(reader.parquet(f"{self.folder}/{{{_export(table)}}}"), "export")
 
     def version(self, *tables: Table) -> str:
         """A text that changes whenever one of the ``tables`` does. No row is read for it."""
-        marks = [self.published.parts(table)[-1] for table in tables if self.published.has(table)]
+        marks = [self.published.last_change(t) for t in tables if self.published.has(t)]
         exports = [f"{self.folder}/{_export(t)}" for t in tables if not self.published.has(t)]
         if exports:
             marks.append(listing_hash(self.spark, exports))
         return " ".join(map(str, marks))
 
-    def _verify(self, table: Table) -> None:
-        if table not in self._verified:
-            for columns in self._files.parquet_columns(_export(table)):
-                table.require_columns(columns)
-            self._verified.add(table)
-
 
 def _export(table: Table) -> str:
     return f"{table.name}.parquet"

@@ -2,32 +2,43 @@
 
 Every write goes to a new folder, ``<root>/<table>/load=<id>``, that no reader knows about. A
 numbered manifest in ``<root>/_manifests``, written last, lists the parts of every table: such
-folders, or single files in them. A job that stops halfway therefore leaves the earlier tables as
-they were, and can simply be run again. Nothing is ever overwritten or removed.
+folders, folders within them, or the files of a folder that has few. A job that stops halfway
+therefore leaves the earlier tables as they were, and can simply be run again. Nothing is ever
+overwritten; ``retention`` finds the files that no reader needs any more.
 """
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from threading import Lock
+from threading import RLock
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
+from flightmart.operators.joins import flag_matches
 from flightmart.session import concurrently
-from flightmart.sources.files import Folder
+from flightmart.sources.files import Folder, list_files
+from flightmart.sources.ranges import KEY_RANGE, KeySpans, filed, range_of
 from flightmart.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 Rows = Mapping[Table, DataFrame]
 
+# A folder with more files is only superseded whole, so no manifest ever names all files.
+FEW_FILES = 32
+
+# The root of every load that this process has written.
+own_loads: dict[str, str] = {}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published after this one had read the tables."""
@@ -37,7 +48,7 @@ class ConcurrentWriteError(RuntimeError):
 class Changes:
     """What one visible step does to a store. Steps that touch different files add up with ``+``.
 
-    ``supersede`` names files, as ``Store.files`` does, whose rows ``append`` brings up to date.
+    ``supersede`` names files or folders whose rows ``append`` brings up to date.
     """
 
     replace: Rows = field(default_factory=dict)
@@ -73,13 +84,20 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
-        self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._lock = Lock()
+        self._folder = Folder(spark, self.root)
+        self._address = self._folder.address
+        self._lock = RLock()
+        self._in_step = False
         self.version = 0
-        self._manifest = {"tables": {}, "generations": {}, "properties": {}}
-        if newest := self._manifests.last("[0-9]*.json"):
-            self.version = int(newest.removesuffix(".json"))
-            self._manifest |= json.loads(self._manifests.read_text(newest))
+        self._manifest = {"tables": {}, "generations": {}, "changes": {}, "properties": {}}
+        if newest := self._folder.last("_manifests/[0-9]*.json"):
+            self._open(int(newest.removesuffix(".json")))
+
+    def refresh(self) -> None:
+        """Take in what other writers have published meanwhile."""
+        with self._lock:
+            while self._folder.exists(_manifest_name(self.version + 1)):
+                self._open(self.version + 1)
 
     @property
     def properties(self) -> Mapping[str, Any]:
@@ -89,39 +107,76 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
-    def parts(self, table: Table) -> list[str]:
-        """The table's folders and files, named after ``load=``. Each change adds a new last one."""
-        return self._manifest["tables"].get(table.name, [])
+    def parts(self, table: Table, spans: KeySpans | None = None) -> list[str]:
+        """The table's folders and files, named after ``load=``; or those that ``spans`` reach."""
+        parts = self._manifest["tables"].get(table.name, [])
+        if spans is None:
+            return parts
+        reached = {None, *spans.folders()}
+        return [part for part in parts if range_of(part) in reached]
 
     def generation(self, table: Table) -> str:
         """A name that stays the same for as long as the table is only appended to."""
         return self._manifest["generations"].get(table.name, "")
 
-    def read(self, table: Table, files: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those in some of its ``files``; none if it was never published."""
-        parts = self.parts(table) if files is None else files
+    def last_change(self, table: Table) -> str:
+        """A name that stays the same for as long as the table does."""
+        return self._manifest["changes"].get(table.name, "")
+
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its ``parts``; none if it was never published."""
+        parts = self.parts(table) if parts is None else parts
         if not parts:
             nulls = [f"CAST(NULL AS {column.type}) AS `{column.name}`" for column in table.fields]
             return self.spark.range(1).selectExpr(nulls).limit(0)
         return self._scan(table, parts).select(table.columns)
 
-    def files(self, table: Table) -> dict[str, int]:
-        """The table's current data files, with their sizes in bytes."""
-        if not self.has(table):
-            return {}
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([self._path(table, part) for part in self.parts(table)])
-        sizes = listing.select("_metadata.file_path", "length").collect()
-        return {_part_of(address): size for address, size in sizes}
-
-    def files_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        """The files with a row that matches ``keys``, which are some columns of the table."""
-        if not self.has(table):
+    def within(self, table: Table, spans: KeySpans) -> DataFrame:
+        """The rows with a key in ``spans``, and perhaps others. No other range is even listed."""
+        return self.read(table, self.parts(table, spans)).where(spans.condition())
+
+    def near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """As little of the table as is sure to hold all keys of ``rows``, by which it is filed."""
+        if not (table.ranges and self.parts(table)):
+            return self.read(table)
+        return self.within(table, KeySpans.of(rows, table.ranges))
+
+    def read_by_file(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """The rows in at least one part, each with the name of its ``_file``."""
+        file = F.substring_index("_metadata.file_path", "/load=", -1).alias("_file")
+        return self._scan(table, parts).select(*table.columns, file)
+
+    def n_files(self, table: Table) -> int:
+        return len(self.read(table)._jdf.inputFiles())
+
+    def listing(self, table: Table) -> DataFrame:
+        """The name of each current ``file`` of a table that has some, and its ``length``."""
+        files = list_files(self.spark, [self.address(table, part) for part in self.parts(table)])
+        return files.select(F.substring_index("path", "/load=", -1).alias("file"), "length")
+
+    def parts_holding(self, table: Table, rows: DataFrame, key: str) -> set[str]:
+        """What must be rewritten to change all rows with a ``key`` of ``rows``.
+
+        If those have the column by which the table is filed, only their ranges are searched.
+        """
+        is_filed = table.ranges and table.ranges.column in rows.columns and self.parts(table)
+        parts = self.parts(table, KeySpans.of(rows, table.ranges) if is_filed else None)
+        if not parts:
             return set()
-        file = F.col("_metadata.file_path").alias("file")
-        held = self._scan(table, self.parts(table)).select(*keys.columns, file).distinct()
-        found = held.join(keys, keys.columns, "left_semi").select("file").distinct()
-        return {_part_of(address) for (address,) in found.collect()}
+        held = self.read_by_file(table, parts).select(key, "_file")
+        marked = flag_matches(held, key, rows.select(key).distinct(), "is_hit")
+        files = marked.groupBy("_file").agg(F.max("is_hit").alias("is_hit"))
+        folders = files.groupBy(folder_of("_file").alias("folder")).agg(
+            F.count("*").alias("n_files"),
+            F.collect_list(F.when(F.col("is_hit"), F.col("_file"))).alias("hit"),
+        )
+        chosen = F.when(F.col("n_files") > FEW_FILES, F.array("folder")).otherwise(F.col("hit"))
+        found = folders.where(F.size("hit") > 0).select(F.explode(chosen))
+        return {unquote(part) for (part,) in found.collect()}
+
+    def address(self, table: Table, part: str) -> str:
+        """The full path of a part, which names its file system."""
+        return f"{self._address}/{table.name}/load={part}"
 
     def publish(
         self,
@@ -142,62 +197,110 @@ class Store:
             raise ValueError("a table cannot be both replaced and appended to")
         if not changes:
             return {}
-        written = {**changes.replace, **changes.append}
-        typed = {table: table.conform(rows) for table, rows in written.items()}
-        load = uuid4().hex
-        concurrently(
-            self.spark, [partial(self._write, table, load, rows) for table, rows in typed.items()]
-        )
-        with self._lock:
-            manifest = {name: dict(section) for name, section in self._manifest.items()}
+        tables, load = {**changes.replace, **changes.append}, uuid4().hex
+        writes = [partial(self._write, t, load, _as_stored(t, rows)) for t, rows in tables.items()]
+        own_loads[load] = self.root
+        written = dict(zip(tables, concurrently(self.spark, writes), strict=True))
+        with self.one_step():
+            manifest = self._manifest
+            manifest["loads"].append(load)
             manifest["properties"] |= changes.properties
             for table in changes.drop:
                 manifest["tables"].pop(table.name, None)
-            for table in typed:
+            for table, (parts, _) in written.items():
                 kept = self.parts(table) if table in changes.append else []
                 if superseded := changes.supersede.get(table):
-                    kept = self._parts_without(table, set(superseded))
-                if superseded or not kept:
+                    kept = list(self._without(table, kept, set(superseded)))
+                if superseded or table in changes.replace or not self.has(table):
                     manifest["generations"][table.name] = load
-                manifest["tables"][table.name] = [*kept, load]
-            self._commit(manifest)
-            names = ", ".join(table.name for table in typed)
-            log.info("published version %d of %s: %s", self.version, self.root, names)
-        return {table: self.read(table, [load]) for table in typed}
+                manifest["tables"][table.name] = kept + parts
+                manifest["changes"][table.name] = load
+        return {table: rows for table, (_, rows) in written.items()}
+
+    @contextmanager
+    def one_step(self) -> Iterator[None]:
+        """Publish all that the block applies together at its end, or nothing if it fails.
+
+        Within the block, this object already reads its own changes, and its other writers wait.
+        """
+        with self._lock:
+            if self._in_step:
+                yield
+                return
+            published = self._manifest
+            draft = {name: section.copy() for name, section in published.items()} | {"loads": []}
+            self._manifest, self._in_step = draft, True
+            try:
+                yield
+            finally:
+                self._manifest, self._in_step = published, False
+            if draft["loads"]:
+                self._commit(draft)
 
     def initialize(self, rows: Rows) -> None:
         """Publish those of the tables that the store does not have yet."""
         self.publish(replace={table: rows[table] for table in rows if not self.has(table)})
 
-    def _write(self, table: Table, load: str, rows: DataFrame) -> None:
-        rows.write.partitionBy(list(table.partition_by)).parquet(self._path(table, load))
+    def _open(self, version: int) -> None:
+        self._manifest |= json.loads(self._folder.read_text(_manifest_name(version)))
+        self.version = version
+
+    def _write(self, table: Table, load: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """Write one load of a table, and return its parts and its rows."""
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.bloom_filters}
+        writer = rows.write.format("parquet").options(**filters, path=self.address(table, load))
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        if table.buckets:
+            n_buckets, key = table.buckets
+            writer.bucketBy(n_buckets, key).sortBy(key).saveAsTable(f"{table.name}_{load}")
+        else:
+            writer.partitionBy([*table.partition_by, *([KEY_RANGE] if table.ranges else [])]).save()
+        parts = self._entries(table, load) if table.ranges and not table.partition_by else [load]
+        return parts, self.read(table, parts)
 
     def _commit(self, manifest: dict[str, Any]) -> None:
         try:
-            self._manifests.create(f"{self.version + 1:010d}.json", json.dumps(manifest).encode())
+            self._folder.create(_manifest_name(self.version + 1), json.dumps(manifest).encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while this job ran") from error
         self._manifest = manifest
         self.version += 1
-
-    def _parts_without(self, table: Table, files: set[str]) -> list[str]:
-        """The table's parts, where a folder that loses some ``files`` gives way to its others."""
-        parts = set(self.parts(table))
-        if opened := parts & {file.partition("/")[0] for file in files}:
-            parts = parts - opened | set(map(_part_of, self._scan(table, opened).inputFiles()))
-        return sorted(parts - files)
+        names = [name for name, load in manifest["changes"].items() if load in manifest["loads"]]
+        log.info("published version %d of %s: %s", self.version, self.root, ", ".join(names))
+
+    def _without(self, table: Table, parts: Iterable[str], gone: set[str]) -> Iterator[str]:
+        """``parts``, where a folder that loses some of its entries gives way to its others."""
+        lost_within = defaultdict(set)
+        for path in gone:
+            for end in (place for place, character in enumerate(path) if character == "/"):
+                lost_within[path[:end]].add(path)
+        for part in parts:
+            if part in lost_within:
+                yield from self._without(table, self._entries(table, part), lost_within[part])
+            elif part not in gone:
+                yield part
+
+    def _entries(self, table: Table, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(f"{table.name}/load={folder}")]
 
     def _scan(self, table: Table, parts: Iterable[str]) -> DataFrame:
         return (
             self.spark.read.schema(f"{table.ddl}, load string")
-            .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*(self._path(table, part) for part in parts))
+            .option("basePath", f"{self._address}/{table.name}")
+            .parquet(*(self.address(table, part) for part in parts))
         )
 
-    def _path(self, table: Table, part: str) -> str:
-        return f"{self.root}/{table.name}/load={part}"
+
+def folder_of(file: Column | str) -> Column:
+    return F.regexp_replace(file, "/[^/]*$", "")
+
+
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The declared columns of ``rows``, filed by key range unless the caller has done that."""
+    if not table.ranges:
+        return table.conform(rows)
+    return table.conform(rows, KEY_RANGE) if KEY_RANGE in rows.columns else filed(table, rows)
 
 
-def _part_of(address: str) -> str:
-    """A file's name in the manifest, from its URI."""
-    return unquote(address.rpartition("/load=")[2])
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:010d}.json"

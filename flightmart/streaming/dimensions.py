@@ -7,9 +7,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.etl.full_load import member_keys
 from flightmart.etl.star_writer import StarWriter
 from flightmart.model.source import FLIGHT_FEED, LOOKUP_INSERTS
-from flightmart.model.star import COPIED_FROM, DIM_FLIGHT, LOOKUP_DIMENSIONS
+from flightmart.model.star import (
+    COPIED_FROM,
+    DIM_FLIGHT,
+    LOADED_FLIGHTS,
+    LOADED_MEMBERS,
+    LOOKUP_DIMENSIONS,
+)
 from flightmart.model.table import Table, fields_of
 from flightmart.operators.joins import flag_matches, narrowed_to, union_all
 from flightmart.operators.ranking import flag_latecomers
@@ -17,6 +24,7 @@ from flightmart.operators.rules import any_raised, failed_checks, missing_values
 from flightmart.plans.intake import unseen_messages
 from flightmart.session import concurrently
 from flightmart.sources.edits import upsert
+from flightmart.sources.ledger import flag_entered
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
@@ -100,13 +108,11 @@ class MemberIntake:
         verdict, member = F.col("verdict"), F.concat_ws(" ", "dimension", "member_key")
         holders = self.accepted.matching(store, new, "member_key")
         stored = union_all(
-            narrowed_to(store.read(table), new, table.key_column).select(
-                F.lit(table.name).alias("dimension"),
-                F.col(table.key_column).cast("string").alias("member_key"),
-            )
+            member_keys(table, narrowed_to(store.near(table, new), new, table.key_column))
             for table in self.dimensions
         )
         from_elsewhere = stored.select(member).subtract(holders.select(member))
+        from_elsewhere = from_elsewhere.union(self._loaded(store, new).select(member)).distinct()
         contenders = materialize(union_all([new, holders]).withColumn("member", member))
         ranked = flag_latecomers(contenders, "member", "message_id", verdict.isNull(), "late")
         held = materialize(from_elsewhere.toDF("member"))
@@ -114,6 +120,12 @@ class MemberIntake:
         duplicate = F.when(F.col("held") | F.col("late"), "duplicate")
         return ranked.withColumn("verdict", F.coalesce(verdict, duplicate))
 
+    def _loaded(self, store: Store, new: DataFrame) -> DataFrame:
+        """Members that a full load has brought, and which no message may displace any more."""
+        if DIM_FLIGHT not in self.dimensions:
+            return store.read(LOADED_MEMBERS)
+        return flag_entered(store, LOADED_FLIGHTS, new, "flight_id", "is_loaded").where("is_loaded")
+
 
 FLIGHT_INTAKE = MemberIntake(FLIGHT_FEED, (DIM_FLIGHT,))
 LOOKUP_INTAKE = MemberIntake(LOOKUP_INSERTS, LOOKUP_DIMENSIONS)

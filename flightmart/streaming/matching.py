@@ -50,7 +50,7 @@ def match_bookings_to_flights(
 
     def on_flights(batch: DataFrame) -> Changes:
         named = batch.select(ANNOUNCEMENTS.columns).where(F.col("flight_id").isNotNull())
-        changes = {ANNOUNCEMENTS: _earliest(named)}
+        changes = {ANNOUNCEMENTS: earliest(named)}
         if FLIGHT_MATCHES.exists(store):
             matches = FLIGHT_MATCHES.matching(store, named, "flight_id")
             affected = materialize(matches.where(F.col("status") != "stored"))
@@ -74,7 +74,7 @@ def match_bookings_to_flights(
     return FLIGHT_MATCHES.read(store).drop("received_ts", "revision")
 
 
-def _earliest(flights: DataFrame) -> DataFrame:
+def earliest(flights: DataFrame) -> DataFrame:
     """One row per flight. A stored flight has no ``received_ts`` and comes before any message."""
     return first_per_key(flights, "flight_id", ["received_ts", "message_id"])
 
@@ -83,7 +83,7 @@ def _match(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     """Each booking message with its status, given stored flights and flight messages together."""
     announced = F.col("announced_ts")
     first_known = (
-        _earliest(flights)
+        earliest(flights)
         .withColumnRenamed("received_ts", "announced_ts")
         .withColumn("status", F.when(announced.isNull(), "stored").otherwise("announced"))
         .drop("message_id")

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.etl.compaction import compact
 from flightmart.model.table import Field, Table
 from flightmart.operators.joins import with_keys_of
+from flightmart.sources.edits import FILE_BYTES
 from flightmart.sources.store import Rows, Store
 
 
@@ -47,13 +49,14 @@ class RevisedTable:
             changes[self._withdrawn] = withdraw
         return changes
 
-    def compact(self, store: Store) -> tuple[int, int]:
-        """Rewrite the table as its current rows alone; return its files before and after."""
-        files_before = len(store.files(self._written)) + len(store.files(self._withdrawn))
-        if len(store.parts(self._written)) > 1:
-            current = self.read(store).hint("rebalance")
-            store.publish({self._written: current}, drop=[self._withdrawn])
-        return files_before, len(store.files(self._written))
+    def compact(self, store: Store, file_bytes: int = FILE_BYTES) -> tuple[int, int]:
+        """Keep the current rows alone, in few files; return the files before and after."""
+        files_before = store.n_files(self._written) + store.n_files(self._withdrawn)
+        with store.one_step():
+            if store.has(self._withdrawn):
+                store.publish({self._written: self.read(store)}, drop=[self._withdrawn])
+            _, files_after = compact(store, self._written, file_bytes)
+        return files_before, files_after
 
 
 def _current(written: DataFrame, withdrawn: DataFrame) -> DataFrame:

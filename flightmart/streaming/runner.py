@@ -1,13 +1,15 @@
 """Running a stream into a store exactly once.
 
 Spark may hand over a micro-batch again after a stop. The store therefore publishes a batch's number
-in the same step as its rows, and a batch whose number it already has is passed over.
+in the same step as its rows, and a batch whose number it already has is passed over. Batches that
+share a store take turns, and each sees all that was published before it.
 """
 
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from flightmart.sources.files import Folder
 from flightmart.sources.scratch import transient
@@ -16,19 +18,34 @@ from flightmart.sources.store import Changes, Store
 
 log = logging.getLogger(__name__)
 
+# Returns a batch's changes, or applies them to the store itself. All become visible together.
+BatchHandler = Callable[[DataFrame], Changes | None]
+
 
 def drain(
     inserts: Inserts,
     store: Store,
     name: str,
-    changes_for: Callable[[DataFrame], Changes],
+    handle: BatchHandler,
     output_mode: str = "append",
     ignores_repeats: bool = False,
 ) -> None:
-    """Publish the changes for all ``inserts`` so far, resuming where ``name`` last stopped.
+    """Run the ``sink`` on all ``inserts`` so far, and stop."""
+    writer = sink(inserts, store, name, handle, ignores_repeats)
+    query = writer.outputMode(output_mode).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
 
-    A table that a job has rewritten delivers its rows again. Unless ``changes_for`` recognises
-    them and so ``ignores_repeats``, the stream then refuses to go on.
+def sink(
+    inserts: Inserts, store: Store, name: str, handle: BatchHandler, ignores_repeats: bool = False
+) -> DataStreamWriter:
+    """A stream that publishes each batch's changes, resuming where ``name`` last stopped.
+
+    A table that a job has rewritten delivers its rows again. Unless ``handle`` recognises them and
+    so ``ignores_repeats``, the stream then refuses to go on.
     """
     done, read_from = f"stream.{name}.last_batch", f"stream.{name}.source"
     checkpoint = f"{store.root}/_checkpoints/{name}"
@@ -39,23 +56,15 @@ def drain(
         raise RuntimeError(f"the source of {name} was rewritten, so its old rows would repeat")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
         if batch_id > store.properties.get(done, -1):
-            progress = Changes(properties={done: batch_id, read_from: inserts.generation})
-            with transient():
-                store.apply(changes_for(batch) + progress)
+            with transient(), store.one_step():
+                store.publish(properties={done: batch_id, read_from: inserts.generation})
+                if changes := handle(batch):
+                    store.apply(changes)
         else:
             log.info("passing over batch %d of %s, which is already published", batch_id, name)
             # Reading the batch to its end lets a stateful stream commit its state.
             batch.write.format("noop").mode("append").save()
 
-    query = (
-        inserts.rows.writeStream.foreachBatch(publish)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return inserts.rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.etl.calendar import ensure_calendar
-from flightmart.etl.full_load import ensure_star
+from flightmart.etl.full_load import FullLoad, ensure_star
 from flightmart.etl.star_writer import StarWriter
 from flightmart.functions.times import cut_to_minute
 from flightmart.model.source import BOOKING_INSERTS, BOOKINGS, FLIGHT_INSERTS, FLIGHTS
@@ -19,14 +19,14 @@ from flightmart.model.star import (
     COPIED_FROM,
     DIM_FLIGHT,
     DIM_TIME,
+    DIMENSIONS,
     FACT_BOOKING,
     LOOKUP_DIMENSIONS,
     REJECTED_BOOKINGS,
     TIME_ROLES,
 )
 from flightmart.model.table import Table
-from flightmart.operators.joins import union_all, without_keys_of
-from flightmart.operators.ranking import once_per_key
+from flightmart.operators.joins import union_all
 from flightmart.plans.calendar import missing_minutes, times_in
 from flightmart.plans.facts import judge_new_bookings, split_judged
 from flightmart.plans.flights import with_flight
@@ -78,18 +78,34 @@ def load_and_follow(
     """
     inputs, store = Source(spark, source), Store(spark, target)
     ensure_star(inputs, store)
-    flights = inputs.stream(FLIGHT_INSERTS, files_per_batch)
-    parents = [
-        partial(_copy_members, flights, store, DIM_FLIGHT, FLIGHT_INSERTS.name),
-        partial(LOOKUP_INTAKE.run, inputs, store, files_per_batch, check_sizes=False),
-    ]
-    concurrently(spark, parents)
-    writer = StarWriter(store)
-    writer.release_waiting()
-    _load_bookings(inputs.stream(BOOKING_INSERTS, files_per_batch), writer, BOOKING_INSERTS.name)
+    _follow_logs(inputs, store, files_per_batch)
     return union_all(_member_totals(inputs, store, dimension) for dimension in COPIED_FROM)
 
 
+def follow_and_reload(
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Bring the star up to date from the insert logs, and then merge the whole export into it.
+
+    The streams need not wait for the first export; see ``etl.load_warehouse`` for what a load
+    keeps. Returns every flight, whether it was ``kept`` although the export lacks it, and the
+    carrier, departure, number and amount of its facts.
+    """
+    inputs, store = Source(spark, source), Store(spark, target)
+    _follow_logs(inputs, store, files_per_batch)
+    FullLoad(inputs, store).publish(DIMENSIONS)
+    measures = F.count("*").alias("n_facts"), F.sum("amount").alias("amount_total")
+    flown = store.read(FACT_BOOKING).groupBy("flight_id", "carrier_id", "departure_ts")
+    exported = inputs.read(FLIGHTS).select("flight_id", F.lit(False).alias("kept"))
+    return (
+        store.read(DIM_FLIGHT)
+        .select("flight_id", "cancelled")
+        .join(exported, "flight_id", "left")
+        .join(flown.agg(*measures), "flight_id", "left")
+        .fillna({"kept": True, "n_facts": 0, "amount_total": 0})
+    )
+
+
 def sync_lookups(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -180,16 +196,28 @@ def sync_calendar(
     return store.read(STREAMED_MINUTES).select(minute_ts, "*")
 
 
+def _follow_logs(inputs: Source, store: Store, files_per_batch: int | None) -> None:
+    """Drain the three insert logs into the star, parents first."""
+    flights = inputs.stream(FLIGHT_INSERTS, files_per_batch)
+    parents = [
+        partial(_copy_members, flights, store, DIM_FLIGHT, FLIGHT_INSERTS.name),
+        partial(LOOKUP_INTAKE.run, inputs, store, files_per_batch, check_sizes=False),
+    ]
+    concurrently(inputs.spark, parents)
+    writer = StarWriter(store)
+    writer.release_waiting()
+    _load_bookings(inputs.stream(BOOKING_INSERTS, files_per_batch), writer, BOOKING_INSERTS.name)
+
+
 def _load_bookings(inserts: Inserts, writer: StarWriter, name: str, strict: bool = False) -> None:
     """Drain bookings into the star. A batch is judged once; all its changes derive from that."""
 
-    def changes_for(batch: DataFrame) -> Changes:
-        judged = writer.judge_unhandled(batch)
-        if strict and (first := split_judged(judged)[1].first()):
+    def add(batch: DataFrame) -> None:
+        _, rejected = split_judged(writer.add_bookings(batch))
+        if strict and (first := rejected.first()):
             raise RejectedBookingError(f"booking {first.booking_id} fails {first.failed_rules}")
-        return writer.admission(judged) + writer.minutes_of(judged)
 
-    drain(inserts, writer.store, name, changes_for, ignores_repeats=True)
+    drain(inserts, writer.store, name, add, ignores_repeats=True)
 
 
 def _copy_inserts(
@@ -206,17 +234,11 @@ def _copy_inserts(
 
 def _copy_members(inserts: Inserts, store: Store, dimension: Table, name: str) -> None:
     """Add each key to the dimension once. One that is already stored keeps its row."""
-    key = dimension.key_column
 
-    def changes_for(batch: DataFrame) -> Changes:
-        new = once_per_key(without_keys_of(batch, store.read(dimension), key), key)
-        if dimension != DIM_FLIGHT:
-            return Changes(append={dimension: new})
-        new = materialize(new)
-        scheduled = StarWriter(store).new_flights(new, to_dimension=False)
-        return Changes(append={dimension: new}) + scheduled
-
-    drain(inserts, store, name, changes_for, ignores_repeats=True)
+    def add(batch: DataFrame) -> None:
+        StarWriter(store).add_members(dimension, batch)
+
+    drain(inserts, store, name, add, ignores_repeats=True)
 
 
 def _member_totals(inputs: Source, store: Store, dimension: Table) -> DataFrame:

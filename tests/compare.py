@@ -3,12 +3,15 @@
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flightmart.jobs import Job, expected_sql
+from flightmart.model.table import Table
+from flightmart.sources.store import Store
 
 
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
@@ -46,6 +49,12 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in frame.select(*columns or "*").collect())
 
 
+def files_of(store: Store, table: Table) -> dict[str, int]:
+    """The table's current data files, with their sizes in bytes."""
+    paths = (unquote(urlparse(file).path) for file in store.read(table).inputFiles())
+    return {path: Path(path).stat().st_size for path in paths}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan that was actually run."""
     frame.collect()

@@ -11,7 +11,7 @@ from flightmart.model.source import BOOKINGS, FLIGHTS, SOURCE_TABLES
 from flightmart.model.star import DIM_CARRIER, DIM_FLIGHT, DIM_TIME, FACT_BOOKING, REJECTED_BOOKINGS
 from flightmart.model.table import MissingColumnsError
 from flightmart.sources.store import Store
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, files_of, rows_of
 from tests.tables import add_files, at, booking, csv_file, flight, message, traveler, write_source
 
 ARCHIVED_FLIGHT = "{},UA,,60,500,9,0,2014-09-30 23:05:00,2014-10-01 00:05:00,AAA,CCC"
@@ -109,7 +109,7 @@ def test_all_writers_agree_on_one_schedule_per_flight(spark, tmp_path, target, s
 
 def test_a_small_change_rewrites_only_its_files_and_a_rerun_none(spark, tmp_path, target):
     source = write_source(tmp_path)
-    for i in range(1, 5):
+    for i in (1, 2**20, 2 * 2**20, 3 * 2**20):
         add_files(tmp_path, flights=[flight(i)], bookings=[booking(i, flight_id=i)])
     jobs = etl.merge_flight_changes, etl.restate_facts, etl.delete_requested
 
@@ -117,10 +117,10 @@ def test_a_small_change_rewrites_only_its_files_and_a_rerun_none(spark, tmp_path
         for job in jobs:
             job(spark, source, target)
         store = Store(spark, target)
-        return {t: set(store.files(t)) for t in (*SOURCE_TABLES, DIM_FLIGHT, FACT_BOOKING)}
+        return {t: set(files_of(store, t)) for t in (*SOURCE_TABLES, DIM_FLIGHT, FACT_BOOKING)}
 
     before = run_all()
-    request = {"request_id": 1, "requested_ts": at("2016-01-05"), "flight_id": 2}
+    request = {"request_id": 1, "requested_ts": at("2016-01-05"), "flight_id": 2**20}
     change = message(1, flight(1, carrier_id="HA", cancelled=1))
     add_files(tmp_path, flight_feed=[change], delete_requests=[request])
     after, version = run_all(), Store(spark, target).version
@@ -210,14 +210,14 @@ def test_compaction_spares_full_files_and_streams_go_on(spark, tmp_path, target,
     many = [booking(i, amount=i) for i in range(10, 5000)]
     source = write_source(tmp_path, flights=[flight(1)], bookings=many)
     streaming.sync_bookings(spark, source, target)
-    sizes = Store(spark, target).files(FACT_BOOKING)
+    sizes = files_of(Store(spark, target), FACT_BOOKING)
     full = max(sizes, key=sizes.get)
     for i in (1, 2):
         streaming.sync_bookings(spark, add_files(tmp_path, bookings=[booking(i)]), target)
 
     first, second = (etl.compact_facts(spark, target, sizes[full]).first() for _ in range(2))
     assert first.files_before > first.files_after == second.files_before == second.files_after == 2
-    assert full in Store(spark, target).files(FACT_BOOKING)
+    assert full in files_of(Store(spark, target), FACT_BOOKING)
     streaming.sync_bookings(spark, add_files(tmp_path, bookings=[booking(2), booking(3)]), target)
     assert stored(FACT_BOOKING, "amount") == sorted([*range(10, 5000), 100, 100, 100])
 

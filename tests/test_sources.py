@@ -4,11 +4,12 @@ from pathlib import Path
 from shutil import copytree, ignore_patterns
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from flightmart.model.source import CABINS, CARRIERS, PAYMENT_METHODS
+from flightmart.model.source import CABINS, CARRIERS, FLIGHTS, PAYMENT_METHODS
 from flightmart.model.table import MissingColumnsError
 from flightmart.session import defaults
 from flightmart.sources.csv import read_lines
@@ -16,8 +17,8 @@ from flightmart.sources.edits import compaction, upsert
 from flightmart.sources.scratch import materialize, materialize_result, release, scratch_folder
 from flightmart.sources.source import Source
 from flightmart.sources.store import ConcurrentWriteError, Store
-from tests.compare import rows_of
-from tests.tables import write_source
+from tests.compare import files_of, rows_of
+from tests.tables import add_files, flight, write_source
 
 
 def cabins(spark, *ids):
@@ -59,11 +60,11 @@ def test_an_edit_keeps_the_files_that_it_does_not_touch(spark, tmp_path):
     target = f"{tmp_path}/a b%20c"
     store = Store(spark, target)
     store.publish({CABINS: cabins(spark, 1, 2, 3, 4).repartitionByRange(2, "cabin_id")})
-    before = store.files(CABINS)
+    before = files_of(store, CABINS)
     store.apply(upsert(store, CABINS, cabins(spark, 4, 5).withColumn("cabin_name", F.lit("new"))))
     assert stored_ids(spark, target) == [1, 2, 3, 4, 5]
     assert store.read(CABINS).where("cabin_name = 'new'").count() == 2
-    assert len(before.keys() & store.files(CABINS)) == 1 and len(before) == 2
+    assert len(before.keys() & files_of(store, CABINS)) == 1 and len(before) == 2
 
 
 def test_a_store_without_its_oldest_manifest_opens_at_its_newest(spark, target, tmp_path):
@@ -79,6 +80,20 @@ def test_a_partition_folder_counts_as_a_column_of_an_export(spark, tmp_path):
     assert rows_of(Source(spark, tmp_path).read(CABINS)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("n_files", [3, 12])
+def test_a_column_missing_from_any_file_is_refused(spark, tmp_path, n_files):
+    for number in range(n_files):
+        # This duration is the value by which the check recognises an absent column.
+        add_files(tmp_path / "a b", flights=[flight(number, duration=-2147483641 + number)])
+    assert Source(spark, tmp_path / "a b").read(FLIGHTS).count() == n_files
+    middle = sorted(tmp_path.glob("*/flights.parquet/*"))[n_files // 2]
+    whole = pq.read_table(middle)
+    for column in ("cancelled", "flight_id", "dest_id", "arrival_ts"):
+        pq.write_table(whole.drop_columns(column), middle)
+        with pytest.raises(MissingColumnsError, match=f"lacks {column} in .*{middle.name}"):
+            Source(spark, tmp_path / "a b").read(FLIGHTS)
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, target):
     Store(spark, target).publish({CABINS: cabins(spark, 1)})
     failing = spark.range(1).select(
