@@ -4,6 +4,7 @@ The ``build_*`` jobs replace their copy in ``target``. The others use the copy t
 build it first if there is none. Without a target, the copy goes to the cluster's scratch folder.
 """
 
+from flightmart.layouts.bucketed import build_flight_buckets, look_up_flights
 from flightmart.layouts.builds import (
     build_clustered_tables,
     build_composite_copy,
@@ -12,6 +13,7 @@ from flightmart.layouts.builds import (
     build_range_copy,
     refresh_composite_copy,
 )
+from flightmart.layouts.keyed import find_on_keyed_copy, look_up_by_keys, search_keyed_copy
 from flightmart.layouts.scans import (
     count_on_composite_copy,
     count_on_list_copy,
@@ -24,12 +26,17 @@ __all__ = [
     "build_clustered_tables",
     "build_composite_copy",
     "build_flagged_copy",
+    "build_flight_buckets",
     "build_list_copy",
     "build_range_copy",
     "count_on_composite_copy",
     "count_on_list_copy",
     "count_on_range_copy",
+    "find_on_keyed_copy",
+    "look_up_by_keys",
+    "look_up_flights",
     "profile_partitions",
     "refresh_composite_copy",
     "refunds_on_range_copy",
+    "search_keyed_copy",
 ]
