@@ -44,13 +44,17 @@ def travelers_on_cancelled_flights(spark: SparkSession, source: str) -> DataFram
 
 
 def refund_summary(facts: DataFrame, cabins: DataFrame) -> DataFrame:
-    """Refunds on the ``cancelled`` among ``facts``, by carrier and cabin name, carrier and overall.
+    """The ``refund_levels`` of the ``cancelled`` among ``facts``."""
+    return refund_levels(facts.where(is_cancelled()), cabins)
+
+
+def refund_levels(owed: DataFrame, cabins: DataFrame) -> DataFrame:
+    """The ``amount`` and ``pax`` that are owed, by carrier and cabin name, by carrier and overall.
 
     ``grouping_level`` is 0, 1 and 3 for these, which tells a null carrier from the grand total.
     """
     return (
-        facts.where(is_cancelled())
-        .join(cabins, "cabin_id")
+        owed.join(cabins, "cabin_id")
         .rollup("carrier_id", "cabin_name")
         .agg(
             F.sum("amount").alias("refund_amount"),

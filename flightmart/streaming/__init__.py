@@ -3,19 +3,22 @@
 A call takes in everything that has arrived since the last call with the same ``target``, in
 micro-batches of at most ``files_per_batch`` files or else a terabyte, and returns the stored
 result. Each micro-batch takes effect exactly once, whenever the job is stopped. There are no
-watermarks: no row is too late.
+watermarks: no row is too late. Only ``keep_in_sync`` stays on until it is told to stop.
 """
 
 from flightmart.streaming.dimensions import take_in_dimensions
 from flightmart.streaming.intake import take_in_bookings
+from flightmart.streaming.live import delivery_report, keep_in_sync, request_stop
 from flightmart.streaming.matching import match_bookings_to_flights
 from flightmart.streaming.monitors import (
     track_oversold_flights,
     track_refunds,
     track_weekly_revenue,
 )
+from flightmart.streaming.refunds import restate_refunds
 from flightmart.streaming.sessions import track_client_sessions
 from flightmart.streaming.star_sync import (
+    follow_and_reload,
     load_and_follow,
     screen_bookings,
     sync_bookings,
@@ -24,12 +27,19 @@ from flightmart.streaming.star_sync import (
     sync_lookups,
     sync_warehouse,
 )
+from flightmart.streaming.submissions import follow_submissions
 from flightmart.streaming.upkeep import compact_tables
 
 __all__ = [
     "compact_tables",
+    "delivery_report",
+    "follow_and_reload",
+    "follow_submissions",
+    "keep_in_sync",
     "load_and_follow",
     "match_bookings_to_flights",
+    "request_stop",
+    "restate_refunds",
     "screen_bookings",
     "sync_bookings",
     "sync_calendar",

@@ -1,23 +1,33 @@
 """Tidying what many micro-batches have left in a target."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.etl.compaction import compact
 from flightmart.model.star import (
+    ADDED_BOOKINGS,
+    APPLIED_MESSAGES,
+    BOOKING_LEDGER,
+    DELIVERIES,
     DIMENSIONS,
     FACT_BOOKING,
     FLIGHT_SCHEDULE,
-    HANDLED_BOOKINGS,
     REJECTED_BOOKINGS,
+    UNMATCHED_BOOKINGS,
 )
+from flightmart.plans.flights import last_messages
 from flightmart.sources.edits import FILE_BYTES
+from flightmart.sources.ledger import merged
 from flightmart.sources.store import Store
 from flightmart.streaming.dimensions import FLIGHT_INTAKE, LOOKUP_INTAKE
 from flightmart.streaming.intake import ACCEPTED_SUBMISSIONS, REFUSED_SUBMISSIONS
-from flightmart.streaming.matching import ANNOUNCEMENTS, FLIGHT_MATCHES
+from flightmart.streaming.matching import ANNOUNCEMENTS, FLIGHT_MATCHES, earliest
 from flightmart.streaming.monitors import COUNTED_MESSAGES, OVERSOLD_FLIGHTS
+from flightmart.streaming.refunds import FLIGHT_STATES, FLIGHT_SUMS, SUMMED_BOOKINGS, summed
 from flightmart.streaming.sessions import CLIENT_SESSIONS
 from flightmart.streaming.star_sync import REFUSED_BOOKINGS, STREAMED_MINUTES
+from flightmart.streaming.submissions import BOOKING_SUBMISSIONS, FLIGHT_SUBMISSIONS
 
 REVISED_TABLES = (
     ACCEPTED_SUBMISSIONS,
@@ -27,30 +37,51 @@ REVISED_TABLES = (
     LOOKUP_INTAKE.accepted,
     OVERSOLD_FLIGHTS,
 )
+# Tables whose readers reduce the rows of a key, each with that reduction.
+FOLDED_TABLES = {
+    ANNOUNCEMENTS: earliest,
+    BOOKING_LEDGER: merged,
+    BOOKING_SUBMISSIONS.seen: merged,
+    FLIGHT_STATES: last_messages,
+    FLIGHT_SUBMISSIONS.seen: merged,
+    FLIGHT_SUMS: partial(summed, FLIGHT_SUMS),
+    SUMMED_BOOKINGS: merged,
+    **dict.fromkeys(APPLIED_MESSAGES.values(), last_messages),
+}
 APPENDED_TABLES = (
     *DIMENSIONS,
-    ANNOUNCEMENTS,
+    ADDED_BOOKINGS,
+    BOOKING_SUBMISSIONS.accepted,
+    BOOKING_SUBMISSIONS.refused,
     COUNTED_MESSAGES,
+    DELIVERIES,
     FACT_BOOKING,
     FLIGHT_INTAKE.refused,
     FLIGHT_SCHEDULE,
-    HANDLED_BOOKINGS,
+    FLIGHT_SUBMISSIONS.accepted,
+    FLIGHT_SUBMISSIONS.refused,
     LOOKUP_INTAKE.refused,
     REFUSED_BOOKINGS,
     REFUSED_SUBMISSIONS,
     REJECTED_BOOKINGS,
     STREAMED_MINUTES,
+    UNMATCHED_BOOKINGS,
 )
 
 
 def compact_tables(spark: SparkSession, source: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Compact every table that streams keep in the folder ``source``, between two of their runs.
+    """Compact every table that streams keep in the folder ``source``, between two of their batches.
 
-    Small files are merged toward ``file_bytes``, and withdrawn rows are left behind. No result
-    changes. Returns each table's number of files before and after.
+    Small files are merged toward ``file_bytes``, and withdrawn and superseded rows are left behind.
+    No result changes, and a second run rewrites nothing. Returns each table's number of files
+    before and after.
     """
-    store = Store(spark, source)
-    counts = [(t.name, *t.compact(store)) for t in REVISED_TABLES if t.exists(store)]
-    counts += [(t.name, *compact(store, t, file_bytes)) for t in APPENDED_TABLES if store.has(t)]
     schema = "table_name string, files_before bigint, files_after bigint"
-    return spark.createDataFrame(counts, schema)
+    return spark.createDataFrame(compact_all(Store(spark, source), file_bytes), schema)
+
+
+def compact_all(store: Store, file_bytes: int = FILE_BYTES) -> list[tuple[str, int, int]]:
+    counts = [(t.name, *t.compact(store, file_bytes)) for t in REVISED_TABLES if t.exists(store)]
+    for table in filter(store.has, (*FOLDED_TABLES, *APPENDED_TABLES)):
+        counts.append((table.name, *compact(store, table, file_bytes, FOLDED_TABLES.get(table))))
+    return counts

@@ -19,8 +19,11 @@ from tests.tables import add_files, at, awkward_tables, booking, flight, message
 
 LOOKUP_TABLES = ["airports", "carriers", "cabins", "payment_methods"]
 STREAMED_TABLES = {
+    "follow_and_reload": ["booking_inserts", "flight_inserts", "lookup_inserts"],
+    "follow_submissions": ["booking_feed", "flight_feed"],
     "load_and_follow": ["booking_inserts", "flight_inserts", "lookup_inserts"],
     "match_bookings_to_flights": ["booking_feed", "flight_feed"],
+    "restate_refunds": ["bookings", "flight_feed"],
     "screen_bookings": ["bookings"],
     "sync_bookings": ["bookings"],
     "sync_calendar": ["bookings"],
@@ -34,6 +37,7 @@ STREAMED_TABLES = {
     "track_refunds": ["bookings"],
     "track_weekly_revenue": ["booking_feed"],
 }
+NOT_DRAINING = {"compact_tables", "delivery_report", "keep_in_sync", "request_stop"}
 
 
 def stream_in_shuffled_files(spark, folder, name, failures):
@@ -55,6 +59,9 @@ def stream_in_shuffled_files(spark, folder, name, failures):
                 job(spark, source, target, files_per_batch=1)
         result = job(spark, source, target, files_per_batch=1)
     streaming.compact_tables(spark, target)
+    version = Store(spark, target).version
+    streaming.compact_tables(spark, target)
+    assert Store(spark, target).version == version
     assert_same_rows(job(spark, source, target), result)
 
     with database(source) as connection:
@@ -86,7 +93,7 @@ def shuffled_runs(spark, tmp_path_factory):
         }
 
 
-@pytest.mark.parametrize("name", sorted(set(streaming.__all__) - {"compact_tables"}))
+@pytest.mark.parametrize("name", sorted(set(streaming.__all__) - NOT_DRAINING))
 def test_shuffled_files_failures_and_compaction_give_the_batch_result(shuffled_runs, name):
     shuffled_runs[name].result()
 
