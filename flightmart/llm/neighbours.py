@@ -1,222 +1,260 @@
 """Nearest neighbours by inner product from a permutation index (Amato and Savino, 2008).
 
-A vector is represented by its nearest pivots in order, and is posted in the inverted file of each
-with that pivot's rank. A query reads the files of its own nearest pivots, which yields Spearman's
-footrule distance between its order and everyone else's. The vectors are then reranked exactly, from
-the most promising on.
-
-The reranked vectors are not capped: their number doubles until a doubling no longer changes the
-answer, and reaches all of them if need be. Every vector is indexed, in shards of bounded size dealt
-by id, so copies of one vector spread evenly. Each block of queries visits each shard: a task holds
-a few blocks, streams a few shards past them, and sends on only each query's best.
+A vector is represented by its nearest pivots in order, and is posted in the inverted files of the
+first few. The files lie end to end and are cut into shards, so small ones share a shard and a large
+one spans many. A query is sent only to the files of its own nearest pivots. There the vectors are
+ranked by the footrule distance of their order from the query's, and reranked exactly from the most
+promising on. Their number doubles until a doubling no longer changes the answer.
+
+The pivots grow with the square root of the vectors. How many files a query reads is measured, not
+set: an exact search for a sample of the queries shows how far away their true neighbours are filed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from math import ceil, isqrt
+from functools import cache, partial
+from itertools import groupby, pairwise
+from math import ceil, sqrt
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import bounds_of, ranges, to_lists
+from flightmart.llm.arrays import bounds_of, ranges
+from flightmart.llm.vectors import (
+    extent,
+    finite_vectors,
+    largest_component,
+    once_per_id,
+    to_matrix,
+    to_rows,
+)
 from flightmart.operators.joins import union_all
 from flightmart.sources.scratch import materialize
 from flightmart.sources.shipping import ship_package
 
-SAMPLED_PER_PIVOT = 4
-MAX_PIVOTS = 2**15
-# A shard and a block of queries hold about so many components at most, whatever the dimension.
-SHARD_COMPONENTS, BLOCK_COMPONENTS = 2**21, 2**19
-BLOCK_ROWS = 2048
-# A task takes up to so many blocks and as many shards, if that leaves enough tasks for every core.
-MAX_SPAN, TASKS_PER_CORE, MAX_TASKS = 16, 4, 100_000
-VECTORS_PER_STEP = 1024
+PIVOTS_PER_ROOT, MAX_PIVOTS = 16, 2**15
+# The pivots, a shard and one step's products hold about so many numbers at most.
+PIVOT_COMPONENTS, SHARD_COMPONENTS, STEP_PRODUCTS = 2**23, 2**20, 2**21
+SAMPLED_QUERIES = 128
+MAX_TASKS = 100_000
 COSINES = np.linspace(-0.25, 1.0, 26)
 
-BLOCK_DDL = "block int, query_ids array<long>, queries array<double>, nearest array<short>"
-SHARD_DDL = (
-    "shard int, ids array<long>, vectors array<double>,"
-    " file_bounds array<int>, members array<int>, ranks array<short>"
-)
 FOUND_DDL = "query_id long, vec_id long, score double"
+ROUTE_DDL = "struct<order array<short>, n_files int, n_postings long, shards array<int>>"
+ROUTE_TYPE = pa.struct(
+    {
+        "order": pa.list_(pa.int16()),
+        "n_files": pa.int32(),
+        "n_postings": pa.int64(),
+        "shards": pa.list_(pa.int32()),
+    }
+)
 
 
 class Pivots:
-    """Unit vectors spread over a sample by farthest-first traversal, which skips its copies.
+    """The different directions in a sample, so a crowded region gets many of them.
 
     Indexed vectors are seen from the sample's ``centre``. That shifts all of a query's inner
     products alike, and lets the pivots tell apart vectors that lie in one narrow cone.
     """
 
-    def __init__(self, sample: np.ndarray, n_pivots: int, prefix: int):
-        different = np.unique(sample, axis=0)
-        self.centre = np.median(different, axis=0) if len(different) > 1 else 0.0
-        sample = _unit(sample[(sample != self.centre).any(axis=1)] - self.centre)
-        chosen, closest = [], np.full(len(sample), -np.inf)
-        while len(chosen) < min(n_pivots, len(sample)) and closest.min() < 1 - 1e-9:
-            chosen.append(closest.argmin())
-            closest = np.maximum(closest, sample @ sample[chosen[-1]])
-        self.directions = sample[chosen]
-        self.prefix = min(prefix, ceil(len(chosen) / 4))
-        self._cosine_at = self._calibrate(sample[:128]) if chosen else np.zeros(1)
-
-    def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector the ``prefix`` pivots at the smallest angles, nearest first."""
-        orders = []
-        for some in np.array_split(_unit(vectors), len(vectors) // VECTORS_PER_STEP + 1):
-            distances = -some[:, : self.directions.shape[1]] @ self.directions.T
-            top = np.argpartition(distances, self.prefix - 1)[:, : self.prefix]
-            order = np.argsort(np.take_along_axis(distances, top, 1))
-            orders.append(np.take_along_axis(top, order, 1))
-        return np.concatenate(orders).astype(np.int16)
-
-    def footrule(self, shared: np.ndarray) -> np.ndarray:
-        """The footrule distance between two orders, in which an absent pivot has rank ``prefix``.
+    def __init__(self, sample: np.ndarray, prefix: int):
+        different = np.unique(sample, axis=0) if len(sample) else np.ones((1, sample.shape[1]))
+        self.centre = np.median(different, axis=0)
+        self.directions = np.unique(_unit(different - self.centre), axis=0).astype(np.float32)
+        self.prefix = min(prefix, len(self))
 
-        ``shared`` is the sum, over the pivots in both, of ``prefix`` less the later of their ranks.
-        """
-        return self.prefix * (self.prefix + 1) - 2 * shared.astype(np.int64)
+    def __len__(self) -> int:
+        return len(self.directions)
 
-    def likely_cosine(self, footrule: np.ndarray) -> np.ndarray:
-        """The cosine at which vectors tend to have this footrule distance; it never rises."""
-        return self._cosine_at[footrule]
+    def matrix(self, embeddings: pa.Array) -> np.ndarray:
+        return to_matrix(embeddings, len(self.centre))
 
-    def _calibrate(self, probes: np.ndarray) -> np.ndarray:
-        """Measure the footrule distance between unit ``probes`` and turned copies of them."""
+    def nearest(self, vectors: np.ndarray, n: int) -> np.ndarray:
+        """For each vector the ``n`` pivots at the smallest angles, nearest first."""
+        orders = []
+        for some in np.array_split(_unit(vectors), len(vectors) * len(self) // STEP_PRODUCTS + 1):
+            distances = -some.astype(np.float32) @ self.directions.T
+            top = np.argpartition(distances, n - 1)[:, :n]
+            order = np.argsort(np.take_along_axis(distances, top, 1))
+            orders.append(np.take_along_axis(top, order, 1).astype(np.int16))
+        return np.concatenate(orders)
+
+    def footrule(self, orders: np.ndarray, query_order: np.ndarray) -> np.ndarray:
+        """How far the pivots of each order stand from their ranks in the query's, or its end."""
+        ranks = np.full(len(self), len(query_order), np.int32)
+        ranks[query_order] = np.arange(len(query_order))
+        return np.abs(ranks.take(orders) - np.arange(self.prefix, dtype=np.int32)).sum(axis=-1)
+
+    def usual_footrules(self, n_ranked: int) -> np.ndarray:
+        """The mean distance from a query's order of this length at each of ``COSINES``, falling."""
+        probes = self.directions[:: ceil(len(self) / 64)]
         noise = np.random.default_rng(0).normal(size=probes.shape)
         across = _unit(noise - probes * (noise * probes).sum(axis=1, keepdims=True))
-        rank = np.full((len(probes), len(self.directions)), self.prefix)
-        np.put_along_axis(rank, self.nearest(probes), np.arange(self.prefix), 1)
-        distances = []
-        for cosine in COSINES[::-1]:
-            turned = self.nearest(cosine * probes + np.sqrt(1 - cosine**2) * across)
-            later = np.maximum(np.take_along_axis(rank, turned, 1), np.arange(self.prefix))
-            distances.append(self.footrule((self.prefix - later).sum(axis=1)).mean())
-        every_distance = np.arange(self.prefix * (self.prefix + 1) + 1)
-        return np.interp(every_distance, np.maximum.accumulate(distances), COSINES[::-1])
+        total = np.zeros(len(COSINES))
+        for probe, side, order in zip(probes, across, self.nearest(probes, n_ranked), strict=True):
+            turned = np.outer(COSINES, probe) + np.outer(np.sqrt(1 - COSINES**2), side)
+            total += self.footrule(self.nearest(turned, self.prefix), order)
+        return np.minimum.accumulate(total / len(probes))
 
 
-@dataclass(frozen=True)
 class Shard:
-    """Some vectors in the order of their ids, and their inverted files as one ragged array."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    norms: np.ndarray
-    file_bounds: np.ndarray
-    members: np.ndarray
-    ranks: np.ndarray
-
-    def by_promise(self, pivots: Pivots, nearest: np.ndarray) -> np.ndarray:
-        """All vectors by their footrule distance from a query, weighted with their lengths."""
-        starts = self.file_bounds[nearest]
-        lengths = self.file_bounds[nearest + 1] - starts
-        postings = ranges(starts, lengths)
-        later = np.maximum(self.ranks[postings], np.repeat(np.arange(pivots.prefix), lengths))
-        shared = np.bincount(self.members[postings], pivots.prefix - later, len(self.ids))
-        promise = pivots.likely_cosine(pivots.footrule(shared)) * self.norms
-        return np.argsort(-promise, kind="stable")
+    """Postings in the order of their ``pivot``, each with its vector and that one's order."""
+
+    def __init__(self, postings: pa.Table, pivots: Pivots):
+        self._pivots, self._files = pivots, postings["pivot"].to_numpy()
+        self._ids, first, self._members, _ = np.unique_all(postings["vec_id"].to_numpy())
+        self._vectors = pivots.matrix(postings["embedding"].take(first))
+        self._norms = np.hypot.reduce(self._vectors - pivots.centre, axis=1, initial=0.0)
+        self._orders = to_matrix(postings["order"].take(first), pivots.prefix).astype(np.intp)
+
+    def by_promise(self, order: np.ndarray, n_files: int, usual: np.ndarray) -> np.ndarray:
+        """The vectors in a query's files by their footrule distance, weighted with their length."""
+        starts, stops = (self._files.searchsorted(order[:n_files], s) for s in ("left", "right"))
+        is_posted = np.zeros(len(self._ids), bool)
+        is_posted[self._members[ranges(starts, stops - starts)]] = True
+        posted = np.flatnonzero(is_posted)
+        cosines = np.interp(-self._pivots.footrule(self._orders[posted], order), -usual, COSINES)
+        return posted[np.argsort(-cosines * self._norms[posted], kind="stable")]
 
     def rerank(
-        self, candidates: np.ndarray, query: np.ndarray, k: int, first_round: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k``, once a further round has changed nothing."""
+        self, candidates: np.ndarray, query_id: int, query: np.ndarray, k: int, first_round: int
+    ) -> tuple[np.ndarray, ...]:
+        """The columns of the best ``k`` others, once a further round has changed nothing."""
+        candidates = candidates[self._ids[candidates] != query_id]
         best, scores = np.empty(0, np.intp), np.empty(0)
         start, stop = 0, first_round
         while start < len(candidates):
             new = candidates[start:stop]
             # Unlike a matrix product, a sum by rows gives copies of a vector the very same score.
-            scores = np.concatenate([scores, (self.vectors[new] * query).sum(axis=1)])
+            scores = np.concatenate([scores, (self._vectors[new] * query).sum(axis=1)])
             n_old, best = len(best), np.concatenate([best, new])
             top = np.lexsort((best, -scores))[:k]
             best, scores = best[top], scores[top]
             if top.max() < n_old:
                 break
             start, stop = stop, 2 * stop
-        return self.ids[best], scores
+        return np.full(len(best), query_id), self._ids[best], scores
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The broadcast ``Pivots``, and a stored table with one row for each of ``n_shards`` shards."""
+    """The broadcast ``Pivots``, and all stored ``vectors``, each with its ``order`` of them.
+
+    A vector is posted in ``n_posted`` files. Among all postings, those of pivot ``p`` take the
+    places from ``file_bounds[p]`` to ``file_bounds[p + 1]``.
+    """
 
     pivots: Broadcast
-    shards: DataFrame
-    n_shards: int
+    vectors: DataFrame
+    n_posted: int
+    file_bounds: np.ndarray
+    shard_rows: int
+
+    @property
+    def n_shards(self) -> int:
+        return max(ceil(self.file_bounds[-1] / self.shard_rows), 1)
 
-    def search(self, queries: DataFrame, k: int = 20, first_round: int | None = None) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 20, first_round: int | None = None, reach: float = 0.985
+    ) -> DataFrame:
         """For each query (``vec_id``, ``embedding``) the ``k`` nearest found that have another id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
-        precision. Ties go to the smaller id. Queries are read as ``build_index`` reads vectors.
+        precision. Ties go to the smaller id. Queries are read as ``build_index`` reads vectors, and
+        without queries or vectors there are no rows.
 
-        Each shard starts by reranking ``first_round`` vectors, by default ``8 * k``. More raise the
-        recall, and as many as a shard holds make the search exact.
+        Each shard starts by reranking ``first_round`` vectors, by default ``4 * k``, and a query
+        reads enough files to meet that many. As many as the index holds make the search exact. For
+        ``reach`` see ``routes``.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        queries = _usable(queries)
-        n_queries, dimension = _extent(queries)
-        if not n_queries or not self.n_shards:
-            found = queries.sparkSession.createDataFrame([], FOUND_DDL)
-        else:
-            dimension = max(dimension, self.pivots.value.directions.shape[1])
-            n_blocks = ceil(n_queries / min(BLOCK_ROWS, ceil(BLOCK_COMPONENTS / dimension)))
-            blocks = _grouped(queries, n_blocks, partial(_block, self.pivots, dimension), BLOCK_DDL)
-            search = partial(_search, self.pivots, k, first_round or 8 * k)
-            found = self._meetings(blocks, n_blocks).mapInArrow(search, FOUND_DDL)
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(nearest_first).alias("rank")
-        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
-
-    def _meetings(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
-        """Bring every ``lane`` of blocks together with every ``band`` of shards, blocks first."""
-        n_tasks = TASKS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism
-        span = min(max(isqrt(n_blocks * self.n_shards // n_tasks), 1), MAX_SPAN)
-        n_lanes, n_bands = ceil(n_blocks / span), ceil(self.n_shards / span)
-        lanes = blocks.withColumn("lane", F.col("block") % n_lanes)
-        bands = self.shards.withColumn("band", F.col("shard") % n_bands)
-        visits = lanes.withColumn("band", _each_below(n_bands))
-        hosts = bands.withColumn("lane", _each_below(n_lanes))
+        first_round = max(first_round or 4 * k, k)
+        routes = self.routes(queries, k, first_round, reach)
+        visits = routes.withColumn("shard", F.explode("shards")).drop("shards", "n_postings")
+        found = (
+            union_all([self._postings(), visits])
+            .repartitionById(min(self.n_shards, MAX_TASKS), "shard")
+            .sortWithinPartitions("shard", F.asc_nulls_last("pivot"))
+            .mapInArrow(partial(_search, self.pivots, k, first_round), FOUND_DDL)
+        )
+        return _ranked(found, k).select("query_id", "rank", "vec_id", "score").distinct()
+
+    def routes(self, queries: DataFrame, k: int, n_met: int, reach: float) -> DataFrame:
+        """Each query's ``order`` of pivots, and its ``n_files``, ``n_postings`` and ``shards``.
+
+        Queries read as many files as it takes to meet the share ``reach`` of the true ``k`` nearest
+        of ``SAMPLED_QUERIES`` among them. Each goes on until it has met ``n_met`` other vectors.
+        """
+        queries = materialize(once_per_id(_usable(queries)))
+        at_least = self._files_to_reach(queries, k, reach), self.n_posted * (n_met + 1)
+        router = partial(_route, self.pivots, self.file_bounds, self.shard_rows, *at_least)
+
+        @F.arrow_udf(ROUTE_DDL)
+        def route(embeddings: pa.Array) -> pa.Array:
+            return pa.array(list(router(embeddings)), ROUTE_TYPE)
+
+        return queries.withColumn("route", route("embedding")).select(*queries.columns, "route.*")
+
+    def _files_to_reach(self, queries: DataFrame, k: int, reach: float) -> int:
+        sample, pivots = _sample(queries, queries.count(), SAMPLED_QUERIES), self.pivots.value
+        ids, matrix = sample["vec_id"].to_numpy(), pivots.matrix(sample["embedding"])
+        schema = f"{FOUND_DDL}, order array<short>"
+        exact = _ranked(self.vectors.mapInArrow(partial(_exhaustive, ids, matrix, k), schema), k)
+        ranks = dict(zip(ids, np.argsort(pivots.nearest(matrix, len(pivots))), strict=True))
+        met_at = [ranks[row.query_id][row.order[: self.n_posted]].min() for row in exact.collect()]
+        return int(np.quantile(met_at or [0], reach, method="higher")) + 1
+
+    def _postings(self) -> DataFrame:
+        starts, sizes = self.file_bounds[:-1], np.diff(self.file_bounds)
+        files = pa.table({"pivot": np.arange(len(sizes)), "start": starts, "size": sizes})
+        place = F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")
         return (
-            union_all([visits, hosts])
-            .repartition(min(n_lanes * n_bands, MAX_TASKS), "lane", "band")
-            .sortWithinPartitions("lane", "band", F.asc_nulls_first("shard"))
+            self.vectors.withColumn("pivot", F.explode(F.slice("order", 1, self.n_posted)))
+            .join(F.broadcast(self.vectors.sparkSession.createDataFrame(files)), "pivot")
+            .withColumn("shard", F.floor(place / self.shard_rows).cast("int"))
+            .drop("start", "size")
         )
 
 
 def build_index(
-    vectors: DataFrame, n_pivots: int = 1024, prefix: int = 64, shard_rows: int = 8192
+    vectors: DataFrame,
+    n_pivots: int | None = None,
+    prefix: int = 32,
+    n_posted: int = 4,
+    shard_rows: int = 16_384,
 ) -> PermutationIndex:
     """Index every ``embedding`` under its ``vec_id``, by its ``prefix`` nearest of ``n_pivots``.
 
-    The pivots come from a sample of at most ``SAMPLED_PER_PIVOT * n_pivots`` rows. Rows without an
-    id, and vectors that are null, empty, zero or have a null or non-finite component, take no part.
-    A short vector is continued with zeros. Of rows with one id, the largest vector counts. Other
-    columns are ignored.
+    The pivots are a sample of at most ``MAX_PIVOTS`` rows. Rows without an id, and vectors that are
+    null, empty, zero or have a null or non-finite component, take no part. A short vector is
+    continued with zeros. Of rows with one id, the largest vector counts. Other columns are ignored.
+    An empty table gives an index in which nothing is found.
     """
-    if not 1 <= n_pivots <= MAX_PIVOTS:
-        raise ValueError(f"need 1 to {MAX_PIVOTS} pivots")
-    spark = vectors.sparkSession
+    spark, vectors = vectors.sparkSession, _usable(vectors)
     ship_package(spark)
-    vectors = _usable(vectors)
-    n_rows, dimension = _extent(vectors)
-    n_sampled, draw = SAMPLED_PER_PIVOT * n_pivots, F.xxhash64("vec_id")
-    thinned = vectors.where(F.pmod(draw, F.lit(max(n_rows // (2 * n_sampled), 1))) == 0)
-    sample = thinned.orderBy(draw, "embedding").limit(n_sampled).toArrow()
-    if n_rows and not len(sample):
-        sample = vectors.limit(n_sampled).toArrow()
-    pivots = Pivots(_matrix(sample["embedding"], dimension), n_pivots, prefix)
-    pivots = spark.sparkContext.broadcast(pivots)
-    n_shards = ceil(n_rows / min(shard_rows, ceil(SHARD_COMPONENTS / dimension)))
-    shards = _grouped(vectors, max(n_shards, 1), partial(_shard, pivots, dimension), SHARD_DDL)
-    return PermutationIndex(pivots, materialize(shards), n_shards)
+    n_rows, dimension = extent(vectors)
+    if n_pivots is None:
+        n_pivots = ceil(min(PIVOTS_PER_ROOT * sqrt(n_rows + 1), PIVOT_COMPONENTS / dimension))
+    sample = _sample(vectors, n_rows, min(n_pivots, MAX_PIVOTS))
+    pivots = spark.sparkContext.broadcast(Pivots(to_matrix(sample["embedding"], dimension), prefix))
+
+    @F.arrow_udf("array<short>")
+    def order(embeddings: pa.Array) -> pa.Array:
+        centred = pivots.value.matrix(embeddings) - pivots.value.centre
+        return to_rows(pivots.value.nearest(centred, pivots.value.prefix))
+
+    ordered = materialize(once_per_id(vectors).withColumn("order", order("embedding")))
+    posted = ordered.select(F.explode(F.slice("order", 1, n_posted)).alias("pivot"))
+    sizes = dict(posted.groupBy("pivot").count().collect())
+    file_bounds = bounds_of([sizes.get(pivot, 0) for pivot in range(len(pivots.value))])
+    shard_rows = min(shard_rows, ceil(SHARD_COMPONENTS / dimension))
+    return PermutationIndex(pivots, ordered, n_posted, file_bounds, shard_rows)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -228,107 +266,83 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    # Spark sorts NaN above infinity.
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-    is_whole = F.forall("embedding", F.isnotnull) & (largest > 0) & (largest < float("inf"))
-    return vectors.where(F.col("vec_id").isNotNull() & is_whole)
-
-
-def _extent(vectors: DataFrame) -> tuple[int, int]:
-    """The number of vectors and the most components in one."""
-    n_rows, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    return n_rows, dimension or 1
+    return finite_vectors(vectors).where(largest_component() > 0)
 
 
-def _each_below(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+def _sample(vectors: DataFrame, n_rows: int, size: int) -> pa.Table:
+    """At most ``size`` rows, chosen by the hash of their id."""
+    draw = F.xxhash64("vec_id")
+    thinned = vectors.where(F.pmod(draw, F.lit(max(n_rows // (2 * size), 1))) == 0)
+    return thinned.orderBy(draw, "embedding").limit(size).toArrow()
 
 
-def _grouped(vectors: DataFrame, n_groups: int, summarise: partial, schema: str) -> DataFrame:
-    """One row per group of vectors, dealt by id: its number and what ``summarise`` makes of it."""
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest. A vector that several shards found has one rank."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
 
-    def one_row(key: tuple, rows: pa.Table) -> pa.Table:
-        columns = summarise(rows.sort_by("vec_id"))
-        lists = [to_lists(column.ravel(), bounds_of([column.size])) for column in columns]
-        return pa.table([pa.array([key[0]]), *lists], names)
 
-    names = [field.split()[0] for field in schema.split(",")]
-    once = vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    group = F.pmod(F.xxhash64("vec_id", F.lit(n_groups)), F.lit(n_groups)).cast("int")
-    return once.groupBy(group).applyInArrow(one_row, schema)
-
-
-def _block(pivots: Broadcast, dimension: int, rows: pa.Table) -> tuple[np.ndarray, ...]:
-    vectors = _matrix(rows["embedding"], dimension)
-    return rows["vec_id"].to_numpy(), vectors, pivots.value.nearest(vectors)
-
-
-def _shard(pivots: Broadcast, dimension: int, rows: pa.Table) -> tuple[np.ndarray, ...]:
-    vectors = _matrix(rows["embedding"], dimension)
-    nearest = pivots.value.nearest(vectors - pivots.value.centre)
-    members, ranks = np.divmod(np.argsort(nearest, axis=None, kind="stable"), nearest.shape[1])
-    sizes = np.bincount(nearest.ravel(), minlength=len(pivots.value.directions))
-    postings = bounds_of(sizes).astype(np.int32), members.astype(np.int32), ranks.astype(np.int16)
-    return rows["vec_id"].to_numpy(), vectors, *postings
+def _exhaustive(
+    ids: np.ndarray, queries: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        scores = queries @ to_matrix(batch["embedding"], queries.shape[1]).T
+        top = np.argpartition(-scores, min(k, len(batch) - 1))[:, : k + 1]
+        query, place = np.nonzero(batch["vec_id"].to_numpy()[top] != ids[:, None])
+        rows, found = batch.take(top[query, place]), scores[query, top[query, place]]
+        columns = [ids[query], rows["vec_id"], found, rows["order"]]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score", "order"])
+
+
+def _route(
+    broadcast: Broadcast,
+    file_bounds: np.ndarray,
+    shard_rows: int,
+    n_files: int,
+    n_postings: int,
+    embeddings: pa.Array,
+) -> Iterator[tuple]:
+    pivots, sizes = broadcast.value, np.diff(file_bounds)
+    for query in pivots.matrix(embeddings):
+        (order,) = pivots.nearest(query[None], len(pivots))
+        files = order[: max(n_files, np.cumsum(sizes[order]).searchsorted(n_postings) + 1)]
+        filled = files[sizes[files] > 0].astype(np.intp)
+        first, last = file_bounds[filled] // shard_rows, (file_bounds[filled + 1] - 1) // shard_rows
+        shards = np.unique(ranges(first, last - first + 1)).astype(np.int32)
+        # Few lengths of order keep the tables of usual footrule distances few.
+        ranked = order[: 2 ** (max(len(files), pivots.prefix) - 1).bit_length()]
+        yield ranked.copy(), len(files), sizes[files].sum(), shards
 
 
 def _search(
-    pivots: Broadcast, k: int, first_round: int, batches: Iterator[pa.RecordBatch]
+    broadcast: Broadcast, k: int, first_round: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (_with_arrays(batch, position) for batch in batches for position in range(len(batch)))
-    for _, meeting in groupby(rows, itemgetter("lane", "band")):
-        blocks, best = [], []
-        for row in meeting:
-            if "block" in row:
-                blocks.append(row)
-            else:
-                best = [_best([*best, *_answers(row, blocks, pivots.value, k, first_round)], k)]
-        yield from (pa.record_batch(found, ["query_id", "vec_id", "score"]) for found in best)
-
-
-def _with_arrays(batch: pa.RecordBatch, position: int) -> dict:
-    """The values of one row that are not null, with lists as numpy arrays."""
-    values = {name: batch[name][position] for name in batch.column_names}
-    return {
-        name: value.values.to_numpy() if pa.types.is_list(value.type) else value.as_py()
-        for name, value in values.items()
-        if value.is_valid
-    }
-
-
-def _answers(
-    stored: dict, blocks: list[dict], pivots: Pivots, k: int, first_round: int
-) -> Iterator[list[np.ndarray]]:
-    """For each query of the blocks, the columns of its nearest found in one stored shard."""
-    vectors = stored["vectors"].reshape(len(stored["ids"]), -1)
-    norms = np.hypot.reduce(vectors - pivots.centre, axis=1, initial=0.0)
-    postings = stored["file_bounds"], stored["members"], stored["ranks"]
-    shard = Shard(stored["ids"], vectors, norms, *postings)
-    for block in blocks:
-        queries = block["queries"].reshape(len(block["query_ids"]), -1)[:, : vectors.shape[1]]
-        orders = block["nearest"].reshape(len(queries), -1).astype(np.intp)
-        for query_id, query, nearest in zip(block["query_ids"], queries, orders, strict=True):
-            candidates = shard.by_promise(pivots, nearest)
-            others = candidates[shard.ids[candidates] != query_id]
-            ids, scores = shard.rerank(others, query, k, first_round)
-            yield [np.full(len(ids), query_id), ids, scores]
-
-
-def _best(answers: list[list[np.ndarray]], k: int) -> list[np.ndarray]:
-    """The columns of each query's ``k`` nearest among several answers."""
-    queries, ids, scores = columns = [np.concatenate(c) for c in zip(*answers, strict=True)]
-    order = np.lexsort((ids, -scores, queries))
-    place = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
-    return [column[order[place < k]] for column in columns]
-
-
-def _matrix(embeddings: pa.ChunkedArray, dimension: int) -> np.ndarray:
-    embeddings = embeddings.combine_chunks()
-    lengths = embeddings.value_lengths().to_numpy()
-    matrix = np.zeros((len(embeddings), dimension))
-    matrix[np.arange(dimension) < lengths[:, None]] = embeddings.flatten()
-    return matrix
+    """Hold one shard at a time, and stream its visitors past it."""
+    pivots, held = broadcast.value, {}
+    usual_footrules = cache(pivots.usual_footrules)
+
+    def answers(shard: Shard, visits: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        columns = (visits[name].to_numpy(False) for name in ("vec_id", "order", "n_files"))
+        queries = pivots.matrix(visits["embedding"])
+        for query, query_id, order, n_files in zip(queries, *columns, strict=True):
+            candidates = shard.by_promise(order, n_files, usual_footrules(len(order)))
+            yield shard.rerank(candidates, query_id, query, k, first_round)
+
+    for (number, are_visits), run in groupby(_runs(batches), itemgetter(0)):
+        if not are_visits:
+            held = {number: Shard(pa.Table.from_batches(rows for _, rows in run), pivots)}
+        elif number in held:
+            for _, visits in run:
+                found = map(np.concatenate, zip(*answers(held[number], visits), strict=True))
+                yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """Cut the batches wherever another shard begins, or its postings give way to its visits."""
+    for batch in batches:
+        keys = 2 * batch["shard"].to_numpy() + batch["pivot"].is_null().to_numpy(False)
+        for start, stop in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(keys)]):
+            yield divmod(int(keys[start]), 2), batch[start:stop]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from flightmart.llm import jobs, neighbours
+from flightmart.llm import jobs
 from flightmart.llm.neighbours import Pivots, build_index, recall
 from tests.llm.corpus import frame
 from tests.tables import read_rows
@@ -27,13 +27,16 @@ def share_found(spark, found, expected: list[tuple]) -> float:
     return recall(found, frame(spark, expected, "query_id long, rank int, vec_id long, s double"))
 
 
-def test_shared_ranks_give_the_footrule_distance():
+def test_the_footrule_sums_how_far_each_pivot_is_from_its_rank_for_the_query():
     vectors = np.random.default_rng(0).normal(size=(200, 4))
-    pivots = Pivots(vectors, n_pivots=40, prefix=8)
-    for one, other in pivots.nearest(vectors[:40]).reshape(-1, 2, 8).tolist():
-        ranks = [[order.index(p) if p in order else 8 for p in range(40)] for order in (one, other)]
-        shared = sum(8 - max(one.index(p), other.index(p)) for p in set(one) & set(other))
-        assert pivots.footrule(np.array(shared)) == np.abs(np.subtract(*ranks)).sum()
+    pivots = Pivots(vectors[:40], prefix=8)
+    by_angle = np.argsort(-vectors @ pivots.directions.T).tolist()
+    query = by_angle[0][:16]
+    expected = [
+        sum(abs([*query, pivot].index(pivot) - rank) for rank, pivot in enumerate(order[:8]))
+        for order in by_angle
+    ]
+    assert pivots.footrule(pivots.nearest(vectors, 8), np.array(query)).tolist() == expected
 
 
 @pytest.mark.parametrize("kind", ["unit", "uneven lengths", "off centre", "a third alike"])
@@ -58,11 +61,22 @@ def test_recall_is_high_and_scores_are_exact(spark, kind):
     assert [r.score for r in rows] == pytest.approx([matrix[r[0]] @ matrix[r[2]] for r in rows])
 
 
-def test_every_block_meets_every_shard_once_when_tasks_take_several(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 3)
+def test_a_query_reads_a_falling_share_of_a_growing_index(spark):
+    random = np.random.default_rng(3)
+    table = embeddings(spark, enumerate(random.normal(size=(32_000, 12)).tolist()))
+    postings = []
+    for n_rows in (2000, 32_000):
+        index = build_index(table.where(f"vec_id < {n_rows}"), shard_rows=64)
+        routes = index.routes(table.where("vec_id < 100"), 10, 40, 0.95).collect()
+        assert max(len(route.shards) for route in routes) < index.n_shards / 2
+        postings.append(sum(route.n_postings for route in routes))
+    assert postings[1] < 8 * postings[0]
+
+
+def test_a_search_that_meets_every_vector_is_exact_across_divided_files(spark):
     vectors = dict(enumerate(np.random.default_rng(2).integers(1, 4, (600, 5)).tolist()))
     table = embeddings(spark, vectors.items())
-    found = build_index(table, shard_rows=10).search(table.where("vec_id < 100"), 5, 600)
+    found = build_index(table, shard_rows=100).search(table.where("vec_id < 100"), 5, 600)
     assert sorted(map(tuple, found.collect())) == exhaustive(vectors, list(range(100)), 5)
 
 
