@@ -10,7 +10,7 @@ documents out of the shuffle. It never hides a hit, so a benchmark of any size g
 result. Copies of a text that are read together travel as one row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -81,7 +81,7 @@ class SpacedSeeds:
     """Two texts overlap where ``window`` aligned tokens differ in at most ``substitutions`` places.
 
     A position beyond the end of either text counts as different. An item too short for that
-    overlaps where it occurs whole, provided that it is as long as the shortest mask.
+    overlaps where it occurs whole. If no mask fits into it, all its tokens are its one seed.
     """
 
     window: int = 13
@@ -105,6 +105,11 @@ class SpacedSeeds:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"substitutions at {replaced} would escape every mask")
 
+    @property
+    def whole_masks(self) -> dict[int, str]:
+        """The mask for each length of item that is too short for the others."""
+        return {length: "1" * length for length in range(1, min(map(len, self.masks)))}
+
     def verify(self, document: np.ndarray, item: np.ndarray) -> Overlap | None:
         """Compare the token hashes of two texts along every alignment on which a seed hits."""
         needed = min(self.window - self.substitutions, len(item))
@@ -131,7 +136,8 @@ class SpacedSeeds:
     def _shifts(self, document: np.ndarray, item: np.ndarray) -> list[int]:
         """Each distance from a seed of the item to the same seed in the document, once."""
         is_hit = np.zeros(len(item) + len(document), bool)
-        for mask in self.masks:
+        whole = self.whole_masks.get(len(item))
+        for mask in [whole] if whole else self.masks:
             theirs, ours = _seeds(item, mask), _seeds(document, mask)
             hits = np.flatnonzero(np.isin(ours, theirs, kind="sort"))
             for some in np.array_split(hits, len(hits) * len(theirs) // SEEDS_PER_STEP + 1):
@@ -148,7 +154,7 @@ def find_overlaps(
     ``doc_start``, ``item_start`` and ``length`` give their longest overlap in tokens, from 0, with
     its ``substitutions``; the first wins a tie. ``item_coverage`` is the share of the item's tokens
     that any overlap matches. Null and empty texts overlap nothing, repeated rows count once, null
-    ids are reported as they are, and other columns are ignored.
+    ids are reported as they are, and other columns are ignored. An empty table gives no rows.
     """
     search = _Search(documents, benchmark, seeds or SpacedSeeds())
     return (
@@ -167,7 +173,8 @@ def drop_contaminated(
 
     One overlap is enough, so each seed is first tried with only one of its items, and just the
     documents that pass meet the others. A document that quotes an instruction with which all items
-    begin is thus not paired with them all.
+    begin is thus not paired with them all. Repeated rows stay or go together, and against an empty
+    benchmark all stay.
     """
     search = _Search(documents, benchmark, seeds or SpacedSeeds())
     one_each = materialize(search.item_seeds.groupBy("seed").agg(F.min("item").alias("item")))
@@ -182,11 +189,15 @@ class _Search:
     """The stored ``item_seeds`` of a benchmark, and the ``suspects`` that may hold one of them."""
 
     def __init__(self, documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds):
-        items = _seeded(benchmark.select(F.col("item_id").alias("doc_id"), "text"), seeds, None)
+        texts = benchmark.select(F.col("item_id").alias("doc_id"), "text")
+        items = _seeded(texts, partial(_places, seeds.masks, seeds.whole_masks, None))
+        lengths = items.select(F.length("tokens") / TOKEN_BYTES).toDF("n").distinct()
+        short = lengths.where(F.col("n").isin(list(seeds.whole_masks))).collect()
+        masks = *seeds.masks, *(seeds.whole_masks[length] for (length,) in short)
         item = F.col("row").alias("item")
         self.item_seeds = materialize(items.select(F.explode("seeds.seed").alias("seed"), item))
         seed_filter = documents.sparkSession.sparkContext.broadcast(_bloom_filter(self.item_seeds))
-        self.suspects = _seeded(documents, seeds, seed_filter)
+        self.suspects = _seeded(documents, partial(_places, masks, {}, seed_filter))
         self._seeds = seeds
         self._items = items.select(
             item, F.col("keys.doc_id").alias("item_ids"), F.col("tokens").alias("item_tokens")
@@ -213,25 +224,23 @@ class _Search:
         )
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds, seed_filter: Broadcast | None) -> DataFrame:
+def _seeded(texts: DataFrame, places: Callable) -> DataFrame:
     """Store a ``row`` for each text with a passing seed: its copies' ``keys`` and its ``tokens``.
 
     Each of its different ``seeds`` comes with the ``first`` and ``last`` token at which it starts.
     """
     keyed = texts.select(document_key().alias("key"), "text")
-    seeded = map_text_rows(keyed, partial(_seed_batches, seeds, seed_filter), SEEDED_DDL)
+    seeded = map_text_rows(keyed, partial(_seed_batches, places), SEEDED_DDL)
     return materialize(seeded.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _seed_batches(
-    seeds: SpacedSeeds, seed_filter: Broadcast | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _seed_batches(places: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         copies = batch["text"].dictionary_encode()
         text_of_key = copies.indices.to_numpy()
         keys = batch["key"].take(np.argsort(text_of_key))
         tokens, bounds = token_hashes(copies.dictionary)
-        found = _places(tokens, bounds, seeds, seed_filter.value if seed_filter else EVERYTHING)
+        found = places(tokens, bounds)
         texts, n_seeds = np.unique(found.pop("text"), return_counts=True)
         yield pa.record_batch(
             {
@@ -243,16 +252,25 @@ def _seed_batches(
 
 
 def _places(
-    tokens: np.ndarray, bounds: np.ndarray, seeds: SpacedSeeds, seed_filter: np.ndarray
+    masks: Sequence[str],
+    whole_masks: Mapping[int, str],
+    seed_filter: Broadcast | None,
+    tokens: np.ndarray,
+    bounds: np.ndarray,
 ) -> dict[str, np.ndarray]:
-    """Per ``text`` in order, each passing ``seed`` with its ``first`` and ``last`` place."""
+    """Per ``text`` in order, each passing ``seed`` with its ``first`` and ``last`` place.
+
+    One of the ``whole_masks`` applies only to a text of just its length.
+    """
     found = [np.empty((3, 0), np.int64)]
     for first in range(0, len(tokens), SEEDS_PER_STEP):
-        for mask in seeds.masks:
+        for mask in (*masks, *whole_masks.values()):
             hashes = _seeds(tokens[first : first + SEEDS_PER_STEP + len(mask) - 1], mask)
-            kept = _passing(hashes, seed_filter)
+            kept = _passing(hashes, seed_filter.value if seed_filter else EVERYTHING)
             text = np.searchsorted(bounds, first + kept, "right") - 1
             in_one_text = first + kept + len(mask) <= bounds[text + 1]
+            if len(mask) in whole_masks:
+                in_one_text &= bounds[text + 1] - bounds[text] == len(mask)
             columns = [text, hashes[kept].view(np.int64), first + kept - bounds[text]]
             found.append(np.stack(columns)[:, in_one_text])
     places = pa.table(list(np.concatenate(found, axis=1)), ["text", "seed", "at"])

@@ -28,7 +28,7 @@ def benchmark(spark, rows):
 
 def overlaps(document: str | None, item: str | None) -> bool:
     ours, theirs = (regex.findall(r"[\pL\pN]+", (text or "").lower()) for text in (document, item))
-    if len(theirs) < 6 or not ours:
+    if not theirs or not ours:
         return False
     equal = np.pad(np.array(ours)[:, None] == np.array(theirs), 13).astype(np.int8)
     in_window = sum(equal[step : step - 13, step : step - 13] for step in range(13))
@@ -47,7 +47,7 @@ def test_overlaps_equal_those_of_brute_force(spark, monkeypatch, filter_bits):
         around = (prose(random, random.choice([0, 30])) for _ in "ab")
         rows.append((doc_id, f" {' '.join(words[random.choice([0, 0, 2]) :])} ".join(around)))
     rows += odd_rows()
-    items += [(8, None), (9, ""), items[5], (None, items[6][1])]
+    items += [(8, None), (9, ""), items[5], (None, items[6][1]), (10, "ONE!"), (11, "two words")]
 
     found = find_overlaps(documents(spark, rows), benchmark(spark, items))
     found = rows_of(found, "doc_id", "item_id")
@@ -62,6 +62,13 @@ def test_an_overlap_is_located_across_case_punctuation_and_substitutions(spark):
     assert found.collect() == [(1, 5, 3, 2, 18, 2, 0.8)]
 
 
+def test_an_item_shorter_than_every_mask_is_found_where_it_stands_whole(spark):
+    items = benchmark(spark, [(1, "Who wrote Pride and Prejudice?")])
+    rows = documents(spark, enumerate(["Quiz: who wrote pride and prejudice", "Who wrote Pride?"]))
+    assert find_overlaps(rows, items).collect() == [(0, 1, 1, 0, 5, 0, 1.0)]
+    assert [row.doc_id for row in drop_contaminated(rows, items).collect()] == [1]
+
+
 def test_a_passage_does_not_continue_into_the_next_document(spark):
     halves = [(1, " ".join(ITEM.split()[:8])), (2, " ".join(ITEM.split()[8:16]))]
     in_one_batch = documents(spark, halves).coalesce(1)
