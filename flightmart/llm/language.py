@@ -22,11 +22,11 @@ from flightmart.llm.arrays import per_row, to_lists, to_struct
 from flightmart.llm.fitting import fit_logistic, sample_per_label
 from flightmart.llm.spelling import LOWER, NgramHashing, Spelling
 from flightmart.llm.text import Words, map_texts
+from flightmart.llm.vectors import to_rows
+from flightmart.sources.scratch import materialize
 
 UNDETERMINED = "und"
 NGRAMS = NgramHashing(order=4, bits=17)
-# Bounds the model: a column with more values than this does not hold languages.
-MAX_LANGUAGES = 256
 MAX_EXHAUSTIVE_LANGUAGES = 6
 CODES_TRIED = 200
 # The share of a language's n-gram distribution that is borrowed from the mean of all languages.
@@ -102,18 +102,16 @@ def fit_language_identifier(
 
     The classifiers are naive Bayes models over the n-gram counts of all those rows, repeats
     included. Their scale, threshold and reliability are fitted on at most ``calibration_rows`` rows
-    per language, chosen by ``doc_id``. Other columns are ignored.
+    per language, chosen by ``doc_id``. Other columns are ignored. The model has a classifier for
+    each bit, so it grows only with the logarithm of the number of languages.
     """
     labelled = training.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull())
-    sizes = dict(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    sizes = dict(labelled.groupBy("label").count().collect())
     languages = sorted(sizes)
     codewords = make_codewords(len(languages))
-    counts = NGRAMS.count(labelled)
-    counts = np.array([counts.get(language, np.zeros(2**NGRAMS.bits)) for language in languages])
-    weights = training.sparkSession.sparkContext.broadcast(_bit_weights(counts, codewords))
+    weights = _bit_weights(labelled, languages, codewords)
+    weights = training.sparkSession.sparkContext.broadcast(weights)
 
     chosen = sample_per_label(labelled, sizes, calibration_rows)
     sample = labelled.join(F.broadcast(chosen), ["doc_id", "label"], "left_semi")
@@ -145,14 +143,28 @@ def make_codewords(n_languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
 
 
-def _bit_weights(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
-    """Per bit and bucket, the log ratio of its two sides; each language weighs the same."""
+def _bit_weights(labelled: DataFrame, languages: list[str], codewords: np.ndarray) -> np.ndarray:
+    """Per bit and bucket, the log ratio of its two sides; each language weighs the same.
+
+    Spark adds up the languages of each side, so no table per language leaves the executors.
+    """
     weights = np.zeros((codewords.shape[1], 2**NGRAMS.bits), np.float32)
-    if len(weights):
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        shares += SMOOTHING * (shares.mean(axis=0) + 2**-NGRAMS.bits)
-        for row, side in zip(weights, codewords.T, strict=True):
-            row[:] = np.log(shares[side > 0].mean(axis=0) / shares[side < 0].mean(axis=0))
+    if not len(weights):
+        return weights
+    counts = materialize(NGRAMS.count_rows(labelled))
+    sides = pa.table({"label": languages, "side": to_rows((codewords > 0).astype(np.int8))})
+    sides = labelled.sparkSession.createDataFrame(sides)
+    totals = counts.groupBy("label").agg(F.sum("n").alias("total")).join(sides, "label")
+    share = F.col("n") / F.col("total")
+    on_side = (F.sum(share * F.col("side")[bit]) for bit in range(len(weights)))
+    summed = counts.join(totals, "label").groupBy("bucket").agg(F.sum(share), *on_side)
+    buckets, *sums = summed.toArrow().columns
+    shares = (np.bincount(buckets, column, 2**NGRAMS.bits) for column in sums)
+    of_all = next(shares)
+    borrowed = SMOOTHING * (of_all / len(languages) + 2**-NGRAMS.bits)
+    for row, positive, n in zip(weights, shares, (codewords > 0).sum(axis=0), strict=True):
+        negative = (of_all - positive) / (len(languages) - n)
+        row[:] = np.log((positive / n + borrowed) / (negative + borrowed))
     return weights
 
 

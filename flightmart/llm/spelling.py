@@ -18,6 +18,8 @@ from flightmart.llm.text import Words, map_text_rows, slices
 
 # N-grams take about a hundred times the bytes of their words, so only this many are spelt at once.
 SPELT_BYTES = 2**16
+# A task sends on its count tables once it holds so many.
+TABLES_PER_TASK = 64
 
 # Character classes. From MARK on they belong to words, and from LOWER on they are letters.
 OTHER, DIGIT, MARK, LOWER, UPPER, IDEOGRAPH = range(6)
@@ -115,14 +117,18 @@ class NgramHashing:
             value = value * MIX_FIRST + ord(character)
         return (value + (len(ngram) << 32)) * GOLDEN % 2**64 >> (64 - self.bits)
 
-    def count(self, rows: DataFrame) -> dict[str, np.ndarray]:
-        """Per ``label``, the n-grams in each bucket over all whole ``text`` values of ``rows``.
+    def count_rows(self, rows: DataFrame) -> DataFrame:
+        """Per ``label`` and ``bucket``, the ``n`` n-grams in all whole ``text`` values of ``rows``.
 
-        Each task sends one table per label, so neither the shuffle nor the result follows the text.
+        Each task sends tables of counts, so neither the shuffle nor the result follows the text.
         """
         schema = "label string, bucket int, n double"
         partial = map_text_rows(rows.select("label", "text"), self._count_partition, schema)
-        totals = partial.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
+        return partial.groupBy("label", "bucket").agg(F.sum("n").alias("n"))
+
+    def count(self, rows: DataFrame) -> dict[str, np.ndarray]:
+        """The same as one array for each of a few labels."""
+        totals = self.count_rows(rows).toArrow()
         counts = {}
         for label in pc.unique(totals["label"]).to_pylist():
             own = totals.filter(pc.field("label") == label)
@@ -135,11 +141,9 @@ class NgramHashing:
             for label in pc.unique(batch["label"]).to_pylist():
                 words = Words.of(batch["text"].filter(pc.equal(batch["label"], label)))
                 self._add_words(words, counts[label])
-        for label, table in counts.items():
-            filled = np.flatnonzero(table).astype(np.int32)
-            yield pa.record_batch(
-                {"label": pa.repeat(label, len(filled)), "bucket": filled, "n": table[filled]}
-            )
+                if len(counts) == TABLES_PER_TASK:
+                    yield from _emptied(counts)
+        yield from _emptied(counts)
 
     def _add_words(self, words: Words, table: np.ndarray) -> None:
         lowered, occurrences = pc.utf8_lower(words.distinct), words.counts().astype(float)
@@ -149,3 +153,11 @@ class NgramHashing:
             repeats = np.repeat(occurrences[part], np.diff(spelling.bounds)) * counted
             for bucket in buckets:
                 np.add.at(table, bucket, repeats)
+
+
+def _emptied(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while counts:
+        label, table = counts.popitem()
+        filled = np.flatnonzero(table).astype(np.int32)
+        labels = pa.repeat(label, len(filled))
+        yield pa.record_batch({"label": labels, "bucket": filled, "n": table[filled]})

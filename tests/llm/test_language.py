@@ -1,13 +1,16 @@
 """Output codes correct wrong bits, and held-out texts get their made-up language."""
 
+from collections import Counter
+from math import exp, log, log1p
 from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flightmart.llm import jobs
-from flightmart.llm.language import Decoder, fit_language_identifier, make_codewords
+from flightmart.llm.language import NGRAMS, Decoder, fit_language_identifier, make_codewords
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 
 SYLLABLES = {
@@ -83,6 +86,52 @@ def test_no_language_or_one_is_enough_to_answer(spark, rows, expected):
     assert (found.lang, found.score, found.runner_up) == (*expected, None)
 
 
+def ngram_buckets(text: str) -> list[int]:
+    padded = [f"\0\0\0{word}\0" for word in text.split()]
+    ngrams = (w[end - n : end] for w in padded for end in range(4, len(w) + 1) for n in range(1, 5))
+    return list(map(NGRAMS.bucket, ngrams))
+
+
+def test_scores_equal_those_of_counting_and_decoding_in_plain_python(spark):
+    random, languages = Random(3), ["l0", "l1", "l2"]
+    rows = [(i, prose(random, 30, SYLLABLES[lang]), lang) for i, lang in enumerate(languages * 4)]
+    identifier = fit_language_identifier(labelled(spark, rows))
+    decoder = identifier.decoder
+    counts = [Counter(ngram_buckets(" ".join(row[1] for row in rows[i::3]))) for i in range(3)]
+
+    def weight(bit: int, bucket: int) -> float:
+        shares, sides = [count[bucket] / count.total() for count in counts], {1: [], -1: []}
+        for share, codeword in zip(shares, decoder.codewords, strict=True):
+            sides[codeword[bit]].append(share + 0.01 * (fmean(shares) + 2**-17))
+        return log(fmean(sides[1]) / fmean(sides[-1]))
+
+    texts = [prose(random, n, SYLLABLES["l0"] + SYLLABLES["l2"]) for n in range(1, 9)]
+    for text, found in zip(texts, predictions(spark, identifier, texts), strict=True):
+        buckets, odds = ngram_buckets(text), [1.0] * 3
+        for bit in range(3):
+            margin = decoder.slopes[bit] * fmean(weight(bit, bucket) for bucket in buckets)
+            margin = (margin + decoder.intercepts[bit]) * len(buckets) / (len(buckets) + 20)
+            for i in range(3):
+                loss = log1p(exp(-decoder.codewords[i, bit] * margin))
+                odds[i] *= exp(-2 * decoder.reliability[i, bit] * loss)
+        assert found.lang == languages[odds.index(max(odds))]
+        assert found.score == pytest.approx(max(odds) / sum(odds), rel=1e-4)
+
+
+def test_languages_that_cannot_be_told_apart_tie_in_favour_of_the_first(spark):
+    twins = fit_language_identifier(labelled(spark, [(1, "same", "zz"), (2, "same", "aa")]))
+    assert predictions(spark, twins, ["same"]) == [("aa", 0.5, "zz", True)]
+
+
+def test_three_hundred_languages_are_learned(spark):
+    random = Random(4)
+    scripts = [[chr(0x4E00 + 4 * number + sign) for sign in range(4)] for number in range(300)]
+    rows = [(i, prose(random, 20, scripts[i % 300]), str(i % 300)) for i in range(600)]
+    identifier = fit_language_identifier(labelled(spark, rows))
+    found = predictions(spark, identifier, [prose(random, 20, script) for script in scripts])
+    assert [row.lang for row in found] == [row[2] for row in rows[:300]]
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     found = jobs.identify_languages(spark, sample).where("held_out")
     found = found.join(jobs.read_table(spark, sample, "documents"), "doc_id")
