@@ -1,7 +1,9 @@
 """The lattice of all ways to cut words into the pieces of a subword vocabulary (Kudo, ACL 2018)."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import count, pairwise
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -14,7 +16,7 @@ from flightmart.llm.text import slices
 
 # How SentencePiece writes the start of a word. Here a word starts with a space byte.
 WORD_START = "▁"
-# A lattice takes about a hundred times the bytes of its words.
+# A lattice takes about a hundred times the bytes of its words. A longer word is taken in stretches.
 LATTICE_BYTES = 2**17
 # The shift in the Zipf-Mandelbrot law that turns a merge rank into a probability.
 RANK_SHIFT = 10
@@ -33,6 +35,7 @@ class PieceTrie:
         self._edges = pd.Index(np.fromiter(children, np.int64))
         self.piece_at = np.full(len(children) + 1, -1, np.int32)
         self.piece_at[final] = np.arange(len(pieces))
+        self.longest = max(map(len, pieces))
 
     def step(self, nodes: np.ndarray, data: np.ndarray) -> np.ndarray:
         """The child of each node along its byte; 0 where there is none."""
@@ -44,13 +47,18 @@ class Lattice:
 
     Node ``i`` stands for "the word up to its byte ``i`` is covered", and the last node for the
     start of any word. The recursions visit the n-th bytes of all words together.
+
+    The lattice of a stretch from within one word begins with the nodes of the bytes before it,
+    whose forward values are ``carried`` in.
     """
 
-    def __init__(self, words: pa.Array, trie: PieceTrie):
-        data, bounds = from_binary(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
-        depth = ranges(np.zeros(len(words), np.int64), np.diff(bounds))
+    def __init__(
+        self, data: np.ndarray, bounds: np.ndarray, trie: PieceTrie, carried: Sequence[float] = ()
+    ):
+        self._carried = carried
+        depth = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
         self._nodes = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
-        self._layers = list(pairwise(bounds_of(np.bincount(depth)).tolist()))
+        self._layers = list(pairwise(bounds_of(np.bincount(depth))[len(carried) :].tolist()))
         self._word_ends = bounds[1:] - 1
 
         arcs = []
@@ -73,24 +81,33 @@ class Lattice:
 
     def log_marginals(self, log_probs: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed probability of all its segmentations."""
-        return self._forward(log_probs[self._pieces])[self._word_ends]
+        return self.forward(log_probs)[self._word_ends]
 
     def expected_counts(self, log_probs: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over segmentations, if words occur so often."""
-        weights = log_probs[self._pieces]
-        forward = self._forward(weights)
+        uses, _ = self.backward(log_probs, self._word_ends, repeats)
+        return uses
+
+    def backward(
+        self, log_probs: np.ndarray, nodes: np.ndarray, leaving: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces used by the paths ``leaving`` at ``nodes``, and where those were carried in."""
+        forward = self.forward(log_probs)
         ends = np.repeat(self._nodes, np.diff(self._arc_bounds))
-        flow = np.exp(forward[self._origins] + weights - forward[ends])
+        log_shares = forward[self._origins] + log_probs[self._pieces] - forward[ends]
+        flow = np.exp(np.where(ends < len(self._carried), -np.inf, log_shares))
         visits = np.zeros(len(forward))
-        visits[self._word_ends] = repeats
+        visits[nodes] = leaving
         for first, last in reversed(self._layers):
             arcs = slice(self._arc_bounds[first], self._arc_bounds[last])
             flow[arcs] *= visits[ends[arcs]]
             np.add.at(visits, self._origins[arcs], flow[arcs])
-        return np.bincount(self._pieces, flow, len(log_probs))
+        return np.bincount(self._pieces, flow, len(log_probs)), visits[: len(self._carried)]
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        forward = np.zeros(len(self._nodes) + 1)
+    def forward(self, log_probs: np.ndarray) -> np.ndarray:
+        """For each node, the log of the summed probability of all paths to it."""
+        weights, forward = log_probs[self._pieces], np.zeros(len(self._nodes) + 1)
+        forward[: len(self._carried)] = self._carried
         for first, last in self._layers:
             arcs = slice(self._arc_bounds[first], self._arc_bounds[last])
             forward[self._nodes[first:last]] = np.logaddexp.reduceat(
@@ -148,15 +165,23 @@ class Vocabulary:
     def word_log_probs(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's marginal probability."""
         result = np.empty(len(words))
-        for part in self._parts(words):
-            result[part] = Lattice(words[part], self.trie).log_marginals(self.log_probs)
+        for places, lattice in self._lattices(words):
+            result[places] = lattice.log_marginals(self.log_probs)
+        for place, data in _long_words(words):
+            result[place] = self._carried_along(data)[-1][-1]
         return result
 
     def expected_counts(self, words: pa.Array, repeats: np.ndarray) -> np.ndarray:
         """The expected uses of each piece in ``words``, which occur ``repeats`` times each."""
         uses = np.zeros(len(self.log_probs))
-        for part in self._parts(words):
-            uses += Lattice(words[part], self.trie).expected_counts(self.log_probs, repeats[part])
+        for places, lattice in self._lattices(words):
+            uses += lattice.expected_counts(self.log_probs, repeats[places])
+        for place, data in _long_words(words):
+            leaving = repeats[[place]]
+            for number, carried in reversed(list(enumerate(self._carried_along(data)[:-1]))):
+                lattice, nodes = self._stretch(data, number, carried)
+                used, leaving = lattice.backward(self.log_probs, nodes[-len(leaving) :], leaving)
+                uses += used
         return uses
 
     def reweighted(self, uses: np.ndarray, prior_uses: float) -> "Vocabulary":
@@ -164,6 +189,39 @@ class Vocabulary:
         shares = uses + prior_uses * np.exp(self.log_probs)
         return replace(self, log_probs=np.log(shares / shares.sum()))
 
-    @staticmethod
-    def _parts(words: pa.Array) -> list[slice]:
-        return slices(words, LATTICE_BYTES) if len(words) else []
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice]]:
+        """Lattices of all words but the long ones, each with the places of its words."""
+        places = np.flatnonzero(~_is_long(words))
+        words = words.take(places)
+        for part in slices(words, LATTICE_BYTES) if len(words) else ():
+            yield places[part], Lattice(*_spelt(words[part]), self.trie)
+
+    def _stretch(
+        self, data: np.ndarray, number: int, carried: Sequence[float]
+    ) -> tuple[Lattice, np.ndarray]:
+        """One lattice of a long word, and those of its nodes at which a later piece can start."""
+        own = data[number * LATTICE_BYTES - len(carried) : (number + 1) * LATTICE_BYTES]
+        last_nodes = np.arange(len(own))[-self.trie.longest :]
+        return Lattice(own, bounds_of([len(own)]), self.trie, carried), last_nodes
+
+    def _carried_along(self, data: np.ndarray) -> list[Sequence[float]]:
+        """The forward values carried into each stretch of a long word, and out of the last."""
+        carried = [()]
+        for number in range(ceil(len(data) / LATTICE_BYTES)):
+            lattice, last_nodes = self._stretch(data, number, carried[-1])
+            carried.append(lattice.forward(self.log_probs)[last_nodes])
+        return carried
+
+
+def _spelt(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``words``, each after a space, as a ragged array."""
+    return from_binary(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
+
+
+def _is_long(words: pa.Array) -> np.ndarray:
+    return pc.binary_length(words).to_numpy() > LATTICE_BYTES
+
+
+def _long_words(words: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    for place in np.flatnonzero(_is_long(words)):
+        yield place, _spelt(words[place : place + 1])[0]

@@ -1,6 +1,7 @@
 """Lattice marginals against enumeration, and the word baseline against a counter."""
 
 import os
+import tracemalloc
 from collections import Counter
 from math import exp, log, log10, prod
 from random import Random
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.llm import jobs
+from flightmart.llm import jobs, lattice
 from flightmart.llm.lattice import Vocabulary
 from flightmart.llm.likelihood import fit_likelihood
 from tests.llm.corpus import SYLLABLES, by_id, documents, odd_rows, plain_words, prose
@@ -41,6 +42,23 @@ def test_a_marginal_is_the_sum_over_all_segmentations():
     assert VOCABULARY.word_log_probs(pa.array(WORDS)) == pytest.approx(expected)
 
 
+def test_a_long_word_is_taken_in_stretches_with_the_same_result(monkeypatch):
+    long = prose(Random(0), 2000).replace(" ", "")
+    words, repeats = pa.array(["na", long, "an" * 200, "a", "語" * 34]), np.arange(1, 6)
+
+    def measured() -> tuple[np.ndarray, np.ndarray, int]:
+        tracemalloc.start()
+        found = VOCABULARY.word_log_probs(words), VOCABULARY.expected_counts(words, repeats)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return *found, peak
+
+    scores, uses, whole_peak = measured()
+    monkeypatch.setattr(lattice, "LATTICE_BYTES", 100)
+    *found, peak = measured()
+    assert found == [pytest.approx(scores), pytest.approx(uses)] and peak < whole_peak / 5
+
+
 def test_expected_counts_average_over_all_segmentations():
     expected, repeats = np.zeros(len(VOCABULARY.log_probs)), np.arange(1, len(WORDS) + 1)
     for word, times in zip(WORDS, repeats, strict=True):
