@@ -202,7 +202,8 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
 
     ``labels`` are the matches' different labels, sorted. ``score`` is the highest similarity of a
     match: 1 less its edits per character. Without a match, as in a null or empty text, it is 0.
-    Other columns are ignored. Nothing is shuffled.
+    Other columns are ignored. Nothing is shuffled, so repeated rows repeat their result and an
+    empty table gives none.
     """
     scanned = documents.select("doc_id", find_notices("text", notices).alias("scan"))
     return scanned.select(

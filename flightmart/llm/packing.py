@@ -80,7 +80,7 @@ def pack_along_curve(
 
     A null or empty text is just ``end_id``. Documents in the same cell follow ``doc_id``, nulls
     first, and a repeated row is packed each time. Other columns are ignored. The result does not
-    depend on how ``documents`` is partitioned.
+    depend on how ``documents`` is partitioned, and an empty table gives no pieces.
     """
     if sequence_length < 1 or not 1 <= dimensions <= KEY_BITS:
         raise ValueError(f"need a positive sequence length and 1 to {KEY_BITS} dimensions")

@@ -98,7 +98,8 @@ class PiiTagger:
         """All spans in the whole ``text``, with the fields of ``Span``, by start, longest first.
 
         Each pattern gives its leftmost matches that do not overlap and pass its check. The field
-        adds the spans that none of those covers. A null or empty text has none.
+        adds the spans that none of those covers. A null or empty text has none, and equal texts
+        have the same.
         """
         return map_texts(text, lambda texts: pa.array(self.find(texts), SPANS_TYPE), SPANS_DDL)
 

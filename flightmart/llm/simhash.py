@@ -55,7 +55,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``radius`` bits. ``component_id`` is the
     smallest id that chains of links reach, the row's own included; it is null only if all are.
-    Other columns are ignored, and ``tile_rows`` does not change the result.
+    Other columns are ignored, and ``tile_rows`` does not change the result. An empty table gives no
+    rows.
     """
     members = _members(documents, shingle_words, radius, tile_rows)
     first = members.groupBy("group").agg(F.min("key.doc_id").alias("component_id"))

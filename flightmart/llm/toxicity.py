@@ -78,7 +78,7 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that the whole ``text`` is toxic.
 
-        A null or empty text scores like any other without evidence.
+        A null or empty text scores like any other without evidence. Equal texts score alike.
         """
         return map_texts(text, self._score_batch, "double")
 

@@ -107,7 +107,7 @@ def write_archives(
     ``min_revisit_bytes``, the largest id is a response and the others revisit it. A row without an
     id, and each repeat of a response's row, is a response too. The ids are kept in the headers
     ``Page-ID`` and ``Refers-To-Page-ID``. A page without a URL gets ``urn:page:<id>``. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no record.
 
     Returns the manifest, with each archive's ``path``, ``n_records`` and ``n_bytes``. It is stored
     last and lists only the files of tasks that succeeded, so a retried task repeats no record.
