@@ -29,7 +29,10 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rates toxic. Null texts stay."""
+    """Drop what a model of the folder's labelled documents rates toxic.
+
+    Null texts stay, and repeated rows stay or go together.
+    """
     documents, labels = (jobs.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return fit_toxicity(documents, labels).drop_toxic(docs, jobs.TOXIC_FROM)
 
@@ -40,7 +43,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that overlap the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
@@ -55,7 +61,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into the pieces of training sequences; see ``Packing``."""
+    """Cut the documents' token ids into the pieces of training sequences; see ``Packing``.
+
+    A null or empty text is its end id alone, a very long one spans sequences, and a repeated row is
+    packed each time.
+    """
     return jobs.pack(docs).pieces
 
 
