@@ -3,9 +3,9 @@
 A step extends only the paths that the one before it improved, and keeps one value per pair of
 nodes, so no path is ever enumerated. The steps end when nothing improves.
 
-Spark first reduces the edges to those that can matter. If a graph's then number at most
-``edges_per_task``, its sources are dealt over the tasks, and each searches from its own. Larger
-graphs take one join per step.
+Spark first reduces the edges to a number that depends only on the nodes. The sources are then dealt
+over the tasks, and each searches from its own. A search by hops in a graph of more than
+``edges_per_task`` takes one join per step instead.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,13 +15,13 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmart.functions.times import MICROSECOND, MINUTE, elapsed, timestamp
 from flightmart.operators.joins import union_all
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, release
 from flightmart.sources.shipping import ship_package
 
 EDGES_PER_TASK = 1_000_000
@@ -29,7 +29,7 @@ UNREACHED = np.iinfo(np.int64).max
 
 # Time slots start this narrow and double in width every few slots.
 FIRST_SLOT = 30 * MINUTE
-SLOTS_PER_DOUBLING = 3
+SLOTS_PER_DOUBLING = 16
 
 
 def fewest_hops(
@@ -66,29 +66,38 @@ def fewest_hops(
     )
 
 
-def earliest_journeys(
-    trips: DataFrame, start: str, min_transfer: timedelta, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def earliest_journeys(trips: DataFrame, start: str, min_transfer: timedelta) -> DataFrame:
     """The earliest ``arrives`` from ``src`` at every other reachable ``dst``, from ``start`` on.
 
     ``trips`` has ``src``, ``dst``, ``departs`` and a later ``arrives``. ``direct`` is the earliest
     arrival by a single trip, if there is one.
+
+    Tasks search only the best trip of each link in each time slot, however many trips there are.
+    That errs only for a traveler who is ready within a slot and has missed its best. A join to all
+    trips finds those that would serve such travelers better, and the search is repeated with them
+    until there is none.
     """
+    origin, transfer = timestamp(start), min_transfer // MICROSECOND
+    ticks = {name: elapsed(origin, F.col(name), MICROSECOND) for name in ("departs", "arrives")}
     trips = materialize(
-        trips.where((F.col("departs") >= timestamp(start)) & (F.col("src") != F.col("dst")))
+        trips.where((F.col("departs") >= origin) & (F.col("src") != F.col("dst")))
+        .withColumns(ticks)
         .groupBy("src", "dst", "departs")
         .agg(F.min("arrives").alias("arrives"))
-        .withColumn("slot", _slot(F.col("departs"), start))
-        .sortWithinPartitions("slot")
+        .withColumn("slot", _slot(F.col("departs")))
     )
-    if trips.count() > edges_per_task:
-        return _journeys_by_joins(trips, start, min_transfer)
-    origin = timestamp(start)
-    ticks = {name: elapsed(origin, F.col(name), MICROSECOND) for name in ("departs", "arrives")}
-    trips = trips.withColumns(ticks).drop("slot")
+    best = F.min(F.struct("arrives", "departs")).alias("best")
+    per_slot = trips.groupBy("src", "dst", "slot").agg(best)
+    timetable = [materialize(per_slot.select("src", "dst", "best.*"))]
     schema = trips.select("src", "dst", "arrives", F.col("arrives").alias("direct")).schema
-    search = partial(_search_trips, min_transfer // MICROSECOND)
-    found = _from_each_source(trips, [], search, schema)
+    search = partial(_search_trips, transfer)
+    while True:
+        found = materialize(_from_each_source(union_all(timetable), [], search, schema))
+        timetable.append(materialize(_better_trips(found, trips, transfer)))
+        if timetable[-1].isEmpty():
+            break
+        release(found)
+    release(trips, *timetable)
     return found.withColumns(
         {
             name: origin + F.nullif(name, F.lit(UNREACHED)) * F.lit(MICROSECOND)
@@ -163,50 +172,24 @@ def _search_trips(
         yield pairs | {"arrives": arrives[reached], "direct": direct[reached]}
 
 
-def _journeys_by_joins(trips: DataFrame, start: str, min_transfer: timedelta) -> DataFrame:
-    """Each step stores only the pairs whose arrival it improved."""
-    pair, arrives = ["src", "dst"], F.col("arrives")
-    timetable = _timetable(trips.withColumnsRenamed({"src": "via", "arrives": "offered"}))
-    steps = [materialize(trips.groupBy(pair).agg(F.min(arrives).alias("arrives")))]
-    ready = arrives + min_transfer
-    transfer = [F.col("dst").alias("via"), ready.alias("ready"), _slot(ready, start).alias("slot")]
-    can_board = F.col("departs").isNull() | (F.col("departs") >= F.col("ready"))
-    while slots := steps[-1].agg(F.collect_set(_slot(ready, start))).first()[0]:
-        waiting = steps[-1].select("src", *transfer)
-        offers = waiting.join(timetable.where(F.col("slot").isin(slots)), ["via", "slot"])
-        offers = offers.where(can_board & (F.col("src") != F.col("dst"))).select(*pair, "offered")
-        compared = union_all([*steps, offers]).groupBy(pair)
-        compared = compared.agg(F.min("offered").alias("offered"), F.min(arrives).alias("known"))
-        is_better = F.col("known").isNull() | (F.col("offered") < F.col("known"))
-        steps.append(materialize(compared.where(is_better).drop("known").toDF(*pair, "arrives")))
-    found = union_all([steps[0].withColumn("direct", arrives), *steps[1:]])
-    return found.groupBy(pair).agg(F.min(arrives).alias("arrives"), F.min("direct").alias("direct"))
-
-
-def _slot(ts: Column, start: str) -> Column:
-    """The slot of a time from ``start`` on; there are fewer than a hundred in all.
-
-    A dense timetable is crossed within the narrow first slots, and a sparse one has few trips even
-    in the wide later ones. Either way a waiting traveler is compared with few trips.
-    """
-    return F.floor(F.log2(1 + elapsed(timestamp(start), ts, FIRST_SLOT)) * SLOTS_PER_DOUBLING)
+def _better_trips(found: DataFrame, trips: DataFrame, transfer: int) -> DataFrame:
+    """For each pair, the best trip that improves it from a slot in which its traveler is ready."""
+    ready = F.col("arrives") + transfer
+    waiting = found.select("src", "dst", ready, _slot(ready)).toDF("home", "src", "ready", "slot")
+    can_board = (F.col("departs") >= F.col("ready")) & (F.col("dst") != F.col("home"))
+    trip = F.struct("arrives", "departs", "src").alias("trip")
+    offers = trips.join(waiting, ["src", "slot"]).where(can_board).select("home", "dst", trip)
+    known = found.select("src", "dst", "arrives").toDF("home", "dst", "known")
+    compared = union_all([offers, known]).groupBy("home", "dst")
+    compared = compared.agg(*(F.min(name).alias(name) for name in ("trip", "known")))
+    is_better = F.col("known").isNull() | (F.col("trip.arrives") < F.col("known"))
+    return compared.where(is_better).select("dst", "trip.*")
 
 
-def _timetable(in_slot: DataFrame) -> DataFrame:
-    """What someone who is ready at ``via`` during a ``slot`` is ``offered``.
+def _slot(ticks: Column) -> Column:
+    """The slot of a time in microseconds from the start; a year has 226.
 
-    That is each trip of the slot itself and, with a null ``departs``, the best of all later slots.
-    Rows are stored by slot, so a pass skips the slots in which nobody waits.
+    A dense timetable is crossed within the narrow first slots, and a sparse one has few trips even
+    in the wide later ones. Either way a waiting traveler is compared with few trips.
     """
-    link, offered = ["via", "dst"], F.min("offered").alias("offered")
-    backwards = Window.partitionBy(link).orderBy(F.desc("slot"))
-    in_later_slots = materialize(
-        in_slot.groupBy(*link, "slot")
-        .agg(offered)
-        .withColumn("offered", F.min("offered").over(backwards))
-        .withColumn("since", F.lead("slot", 1, 0).over(backwards))
-        .where(F.col("slot") > 0)
-        .select(*link, "offered", F.explode(F.sequence("since", F.col("slot") - 1)).alias("slot"))
-        .sortWithinPartitions("slot")
-    )
-    return union_all([in_slot, in_later_slots])
+    return F.floor(F.log2(1 + ticks / (FIRST_SLOT // MICROSECOND)) * SLOTS_PER_DOUBLING)

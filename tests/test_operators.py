@@ -1,7 +1,7 @@
 """The distributed operators against plain, sequential versions."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pyarrow as pa
@@ -143,5 +143,23 @@ def test_paths_are_the_same_by_joins_as_by_searches(spark):
     schema = "graph int, src int, dst int, departs timestamp_ntz, arrives timestamp_ntz, length int"
     edges = spark.createDataFrame(pa.Table.from_pylist(rows), schema)
     assert_same_rows(fewest_hops(edges, ["graph"], 0), fewest_hops(edges, ["graph"]))
-    journey = edges, "2015-02-01", timedelta(minutes=45)
-    assert_same_rows(earliest_journeys(*journey, edges_per_task=0), earliest_journeys(*journey))
+
+
+def test_journeys_through_crowded_slots_equal_a_scan_of_all_trips(spark):
+    rng, transfer = random.Random(5), timedelta(minutes=45)
+    trips = []
+    for _ in range(3000):
+        src = rng.randrange(9)
+        departs = datetime(2015, 6, 1) + timedelta(minutes=rng.randrange(900))
+        dst, arrives = src + rng.choice((-1, 1, 2)), departs + timedelta(minutes=rng.randint(1, 90))
+        trips.append({"src": src, "dst": dst, "departs": departs, "arrives": arrives})
+    earliest = {}
+    for trip in sorted(trips, key=lambda trip: trip["departs"]):
+        for home in set(range(9)) - {trip["dst"]}:
+            reached = earliest.get((home, trip["src"]), datetime.max)
+            if home == trip["src"] or reached <= trip["departs"] - transfer:
+                known = earliest.get((home, trip["dst"]), datetime.max)
+                earliest[home, trip["dst"]] = min(known, trip["arrives"])
+    table = spark.createDataFrame(pa.Table.from_pylist(trips))
+    found = earliest_journeys(table, "2015-02-01", transfer).collect()
+    assert {(row.src, row.dst): row.arrives for row in found} == earliest
