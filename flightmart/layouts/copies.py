@@ -140,9 +140,10 @@ class PartitionedCopy:
 
         The join is on the partition column too, so Spark prunes the other partitions at run time.
         """
-        code = F.col("carrier_id")
-        bucket = F.when(code.isin(self._store.read(self._listed)), code).otherwise(OTHER_CARRIERS)
-        return self.read().join(carriers.withColumn(CARRIER, bucket), [CARRIER, "carrier_id"])
+        code, listed = "carrier_id", self._store.read(self._listed)
+        own = carriers.join(listed, code, "left_semi").withColumn(CARRIER, F.col(code))
+        others = carriers.join(listed, code, "left_anti").withColumn(CARRIER, F.lit(OTHER_CARRIERS))
+        return self.read().join(own.union(others), [CARRIER, code])
 
     def leaf(self, period: int, carrier_bucket: str) -> DataFrame:
         """Everything in one partition of the composite copy."""

@@ -41,6 +41,8 @@ def read_csv(spark: SparkSession, table: Table, path: str) -> DataFrame:
         multiLine=True,
         enforceSchema=False,
         maxColumns=MAX_FIELDS,
+        # By default this is the null character, which the parser would then drop from texts.
+        charToEscapeQuoteEscaping='"',
         columnNameOfCorruptRecord="_text",
         # The reader takes this text for null besides an empty field. By default it is "".
         nullValue=uuid4().hex,

@@ -14,7 +14,7 @@ from flightmart.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.tables import at, booking, write_source
 
-PIECES = [*',,""\r\n\\ \t#\'a\x00\x1a', "\r\n", "﻿", " ", "é", "𝒩", "null", "\\N"]
+PIECES = [*',,""\r\n\\ \t#\'a\x00\x1a', "\r\n", "\ufeff", "\u2028", "é", "𝒩", "null", "\\N"]
 
 
 def test_every_value_comes_back_and_other_tools_read_the_same(spark, tmp_path, target):

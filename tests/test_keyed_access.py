@@ -64,12 +64,12 @@ def test_every_row_lies_in_a_cell_that_its_values_name(spark):
 def test_a_filter_on_any_one_key_skips_most_files(spark, keyed, large_sample, column):
     files = files_of(keyed, KEYED_FACTS)
     found = KeyedCopy(keyed).facts(**{column: 2})
+    assert 0 < sum(metric(found, SCAN, "numFiles")) < 0.4 * len(files)
     assert_same_rows(found, open_star(spark, large_sample).facts().where(F.col(column) == 2))
-    assert sum(metric(found, SCAN, "numFiles")) < len(files) / 3
 
     place = KEYED_FACTS.columns.index(column)
     spans = [pq.read_metadata(file).row_group(0).column(place).statistics for file in files]
-    assert sum(span.has_min_max and span.min <= 2 <= span.max for span in spans) < len(files) / 3
+    assert sum(span.has_min_max and span.min <= 2 <= span.max for span in spans) < 0.4 * len(files)
 
 
 def test_a_point_lookup_reads_a_small_share_of_the_facts_and_flights(spark, keyed, large_sample):

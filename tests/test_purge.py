@@ -54,7 +54,7 @@ def test_retained_versions_and_running_writes_keep_their_files(spark, target):
     retained = store.read(CABINS)
     store.apply(deletion(store, CABINS, cabins(spark, 2)))
     with store.one_step():
-        store.publish(append={CABINS: cabins(spark, 7, 9)})
+        store.publish(append={CABINS: cabins(spark, 7, 9, 1, 1)})
         store.apply(deletion(store, CABINS, cabins(spark, 7, 8)))
         expired = etl.purge_superseded(spark, target, retention_hours=1)
         assert list(rows_of(expired, "n_files", "removed").elements()) == [(1, True)]
