@@ -72,10 +72,10 @@ def earliest_journeys(trips: DataFrame, start: str, min_transfer: timedelta) ->
     ``trips`` has ``src``, ``dst``, ``departs`` and a later ``arrives``. ``direct`` is the earliest
     arrival by a single trip, if there is one.
 
-    Tasks search only the best trip of each link in each time slot, however many trips there are.
-    That errs only for a traveler who is ready within a slot and has missed its best. A join to all
-    trips finds those that would serve such travelers better, and the search is repeated with them
-    until there is none.
+    Of each link and time slot, tasks search only the trip that arrives first and the one that
+    departs last, however many there are. That errs only for a traveler who gets ready within a
+    slot. A join to all trips finds those that would serve such travelers better, and the search is
+    repeated with them until there is none.
     """
     origin, transfer = timestamp(start), min_transfer // MICROSECOND
     ticks = {name: elapsed(origin, F.col(name), MICROSECOND) for name in ("departs", "arrives")}
@@ -86,9 +86,10 @@ def earliest_journeys(trips: DataFrame, start: str, min_transfer: timedelta) ->
         .agg(F.min("arrives").alias("arrives"))
         .withColumn("slot", _slot(F.col("departs")))
     )
-    best = F.min(F.struct("arrives", "departs")).alias("best")
-    per_slot = trips.groupBy("src", "dst", "slot").agg(best)
-    timetable = [materialize(per_slot.select("src", "dst", "best.*"))]
+    trip = F.struct("arrives", "departs")
+    ends = F.array_distinct(F.array(F.min(trip), F.max_by(trip, "departs"))).alias("ends")
+    per_slot = trips.groupBy("src", "dst", "slot").agg(ends)
+    timetable = [materialize(per_slot.select("src", "dst", F.inline("ends")))]
     schema = trips.select("src", "dst", "arrives", F.col("arrives").alias("direct")).schema
     search = partial(_search_trips, transfer)
     while True:
