@@ -91,7 +91,7 @@ class Lattice:
     def backward(
         self, log_probs: np.ndarray, nodes: np.ndarray, leaving: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces used by the paths ``leaving`` at ``nodes``, and where those were carried in."""
+        """The pieces used by the paths ``leaving`` at ``nodes``, and where those came in."""
         forward = self.forward(log_probs)
         ends = np.repeat(self._nodes, np.diff(self._arc_bounds))
         log_shares = forward[self._origins] + log_probs[self._pieces] - forward[ends]
