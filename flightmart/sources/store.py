@@ -247,9 +247,9 @@ class Store:
 
     def _write(self, table: Table, load: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
         """Write one load of a table, and return its parts and its rows."""
-        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.bloom_filters}
-        writer = rows.write.format("parquet").options(**filters, path=self.address(table, load))
-        writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer = rows.write.format("parquet").option("path", self.address(table, load))
+        for column in table.bloom_filters:
+            writer = writer.options(**_bloom_filter(column))
         if table.buckets:
             n_buckets, key = table.buckets
             writer.bucketBy(n_buckets, key).sortBy(key).saveAsTable(f"{table.name}_{load}")
@@ -302,5 +302,14 @@ def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return table.conform(rows, KEY_RANGE) if KEY_RANGE in rows.columns else filed(table, rows)
 
 
+def _bloom_filter(column: str) -> dict[str, object]:
+    """Each row group gets the smallest filter from 1 kB to 1 MB that suits its values."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.candidates.number#{column}": 11,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:010d}.json"
