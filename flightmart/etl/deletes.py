@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import sum_or_zero
-from flightmart.model.source import BOOKINGS, DELETE_REQUESTS, FLIGHTS, SOURCE_TABLES
+from flightmart.model.source import BOOKINGS, DELETE_REQUESTS, FLIGHTS, SOURCE_TABLES, TRAVELERS
+from flightmart.model.star import DELETED_KEYS
 from flightmart.model.table import ForeignKey
 from flightmart.operators.joins import flag_matches, group_apart, join_skewed, union_all
 from flightmart.operators.rules import any_raised, count_raised
@@ -48,8 +49,7 @@ def delete_requested(spark: SparkSession, source: str, target: str | None = None
             changes += Changes(replace={table: rows.join(keys, table.key_column, "left_anti")})
         elif not keys.isEmpty():
             changes += deletion(store, table, keys)
-    store.apply(changes)
-    return union_all(
+    listed = union_all(
         keys.select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key_column).cast("string").alias("row_key"),
@@ -57,6 +57,10 @@ def delete_requested(spark: SparkSession, source: str, target: str | None = None
         )
         for table, keys in deleted.items()
     )
+    if changes:
+        in_star = listed.where(F.col("table_name") != TRAVELERS.name)
+        store.apply(changes + Changes(append={DELETED_KEYS: in_star}))
+    return listed
 
 
 def preview_deletes(spark: SparkSession, source: str) -> DataFrame:

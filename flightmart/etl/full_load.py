@@ -13,6 +13,7 @@ from flightmart.model.star import (
     BOOKING_LEDGER,
     CALENDAR_PARTS,
     COPIED_FROM,
+    DELETED_KEYS,
     DIM_FLIGHT,
     DIM_TIME,
     DIMENSIONS,
@@ -48,8 +49,8 @@ def load_warehouse(
 
     The export replaces what earlier loads brought, so loading twice gives the same rows as loading
     once, and deletes in the source reach the star. What streams and appends have added stays,
-    unless the export has the same key, and so do all calendar rows. Added bookings are judged anew
-    against the final flights and lookups.
+    unless the export has the same key or ``delete_requested`` has removed it there, and so do all
+    calendar rows. Added bookings are judged anew against the final flights and lookups.
 
     ``whole_minutes`` cuts the facts' times to the minute, so that seconds do not hide them from
     reports that join the calendar. Returns the control totals of the eight tables as read back.
@@ -114,7 +115,7 @@ class FullLoad:
         """Rebuild the fact, all that is kept beside it and the given dimensions, in one step."""
         store, bookings = self.store, self.inputs.read(BOOKINGS)
         is_first = not (store.has(FLIGHT_SCHEDULE) or store.has(ADDED_BOOKINGS))
-        added = store.read(ADDED_BOOKINGS)
+        added = self._undeleted(store.read(ADDED_BOOKINGS), BOOKINGS)
         with transient(), store.one_step():
             bulk = self._facts(bookings, whole_minutes) + self._schedule(dimensions)
             store.apply(bulk + self.dimensions(dimensions))
@@ -171,12 +172,23 @@ class FullLoad:
         stored = self.store.read(table)
         if self.keeps_members:
             return stored.union(without_keys_of(exported, stored, key))
-        if drops_deleted and key == FLIGHTS.key_column:
-            stored = materialize(not_entered(self.store, LOADED_FLIGHTS, stored, key))
-        elif drops_deleted:
-            loaded = self.store.read(LOADED_MEMBERS).where(F.col("dimension") == table.name)
-            stored = stored.join(loaded, F.col(key).cast("string") == F.col("member_key"), "anti")
-        return exported.union(without_keys_of(stored, exported, key))
+        kept = self._added_members(table) if drops_deleted else stored
+        return exported.union(without_keys_of(kept, exported, key))
+
+    def _added_members(self, table: Table) -> DataFrame:
+        """The stored members that the last load did not bring and that were not deleted since."""
+        stored, key = self.store.read(table), table.key_column
+        if table not in LOOKUP_DIMENSIONS:
+            added = materialize(not_entered(self.store, LOADED_FLIGHTS, stored, key))
+            return self._undeleted(added, FLIGHTS)
+        loaded = self.store.read(LOADED_MEMBERS).where(F.col("dimension") == table.name)
+        added = stored.join(loaded, F.col(key).cast("string") == F.col("member_key"), "left_anti")
+        return self._undeleted(added, COPIED_FROM[table])
+
+    def _undeleted(self, rows: DataFrame, origin: Table) -> DataFrame:
+        deleted = self.inputs.published.read(DELETED_KEYS).where(F.col("table_name") == origin.name)
+        is_named = F.col(origin.key_column).cast("string") == F.col("row_key")
+        return rows.join(deleted, is_named, "left_anti")
 
     def _year(self) -> Changes:
         filled = self.store.properties.get(CALENDAR_PARTS, [])

@@ -45,7 +45,8 @@ def erase_requested(
         counts += [_remaining(store, table) for table in SOURCE_TABLES]
         names = "n_deleted", "n_rows", "n_keys_on_disk", "files_removed"
         sums = (sum_or_zero(name).alias(name) for name in names)
-        return union_all(counts).groupBy("table_name").agg(*sums)
+        is_source = F.col("table_name").isin([table.name for table in SOURCE_TABLES])
+        return union_all(counts).where(is_source).groupBy("table_name").agg(*sums)
 
     return materialize_result(findings)
 

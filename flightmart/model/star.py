@@ -111,6 +111,9 @@ LOADED_BOOKINGS = Table("loaded_bookings", BOOKINGS.pick("booking_id", "flight_i
 LOADED_FLIGHTS = ledger_table("loaded_flights")
 LOADED_MEMBERS = Table("loaded_members", fields_of("string", "dimension", "member_key"))
 
+# Beside stored source tables, the keys deleted from them. A load drops those however they came.
+DELETED_KEYS = Table("deleted_keys", fields_of("string", "table_name", "row_key"))
+
 # The bookings that no full load has brought yet, whole and as they were first judged.
 ADDED_BOOKINGS = Table(
     "added_bookings", (*REJECTED_BOOKINGS.fields, Field("has_flight", "boolean"))

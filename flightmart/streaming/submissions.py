@@ -100,12 +100,12 @@ class Submissions:
         verdict = F.coalesce(failed, F.when(is_duplicate, F.array(F.lit(key))))
         valid, refused = split_judged(materialize(ranked.withColumn("failed_rules", verdict)))
         winners, displaced = valid.where("was_accepted IS NULL"), refused.where("was_accepted")
-        joined_by_winners = self.table, self.accepted
-        changes = Changes(append=dict.fromkeys(joined_by_winners, winners) | {self.refused: refused})
+        keyed_tables = self.table, self.accepted
+        changes = Changes(append=dict.fromkeys(keyed_tables, winners) | {self.refused: refused})
         if displaced.isEmpty():
             store.apply(changes)
             return winners, None
-        store.apply(sum((deletion(store, t, displaced) for t in joined_by_winners), changes))
+        store.apply(sum((deletion(store, t, displaced) for t in keyed_tables), changes))
         return winners, displaced
 
 

@@ -57,6 +57,17 @@ def test_a_reload_keeps_streamed_rows_and_drops_deleted_ones(spark, tmp_path, ta
     assert Store(spark, target).read(DIM_TIME).count() == 525_600 + 2
 
 
+def test_a_load_drops_streamed_rows_that_the_source_has_deleted(spark, tmp_path, target, stored):
+    request = {"request_id": 1, "requested_ts": at("2016-01-05"), "flight_id": 2, "cabin_id": 7}
+    rows = {"flights": [flight(1), flight(2)], "bookings": [priced(1), priced(2, flight_id=2)]}
+    source = write_source(tmp_path, **rows, delete_requests=[request])
+    streaming.sync_warehouse(spark, source, target)
+    etl.delete_requested(spark, source, source)
+    etl.load_warehouse(spark, source, target)
+    assert stored(FACT_BOOKING, "amount") == stored(DIM_FLIGHT, "flight_id") == [1]
+    assert stored(DIM_CABIN, "cabin_id") == [1, 2] and not stored(REJECTED_BOOKINGS, "booking_id")
+
+
 def test_a_load_releases_held_bookings_in_one_step(spark, tmp_path, target, stored, monkeypatch):
     held = [priced(1, booking_ts=at("2015-06-01 10:00:30")), priced(2, cabin_id=99)]
     streaming.sync_warehouse(spark, add_files(tmp_path / "inbox", bookings=held), target)
