@@ -4,7 +4,7 @@ A vector is represented by its nearest pivots in order, and is posted in the inv
 first few. The files lie end to end and are cut into shards, so small ones share a shard and a large
 one spans many. A query is sent only to the files of its own nearest pivots. There the vectors are
 ranked by the footrule distance of their order from the query's, and reranked exactly from the most
-promising on. Their number doubles until a doubling no longer changes the answer.
+promising on. Their number doubles until that no longer changes the shard's share of the answer.
 
 The pivots grow with the square root of the vectors. How many files a query reads is measured, not
 set: an exact search for a sample of the queries shows how far away their true neighbours are filed.
@@ -40,6 +40,8 @@ PIVOTS_PER_ROOT, MAX_PIVOTS = 16, 2**15
 # The pivots, a shard and one step's products hold about so many numbers at most.
 PIVOT_COMPONENTS, SHARD_COMPONENTS, STEP_PRODUCTS = 2**23, 2**20, 2**21
 SAMPLED_QUERIES = 128
+# A shard watches this many times as many of its best as it is expected to add to the answer.
+WATCH_MARGIN = 4
 MAX_TASKS = 100_000
 COSINES = np.linspace(-0.25, 1.0, 26)
 
@@ -86,9 +88,11 @@ class Pivots:
 
     def footrule(self, orders: np.ndarray, query_order: np.ndarray) -> np.ndarray:
         """How far the pivots of each order stand from their ranks in the query's, or its end."""
-        ranks = np.full(len(self), len(query_order), np.int32)
+        ranks = np.full(len(self), len(query_order), np.float32)
         ranks[query_order] = np.arange(len(query_order))
-        return np.abs(ranks.take(orders) - np.arange(self.prefix, dtype=np.int32)).sum(axis=-1)
+        shifts = ranks.take(orders, mode="clip")
+        shifts -= np.arange(self.prefix, dtype=np.float32)
+        return np.abs(shifts, out=shifts) @ np.ones(self.prefix, np.float32)
 
     def usual_footrules(self, n_ranked: int) -> np.ndarray:
         """The mean distance from a query's order of this length at each of ``COSINES``, falling."""
@@ -106,39 +110,45 @@ class Shard:
     """Postings in the order of their ``pivot``, each with its vector and that one's order."""
 
     def __init__(self, postings: pa.Table, pivots: Pivots):
-        self._pivots, self._files = pivots, postings["pivot"].to_numpy()
+        self._pivots = pivots
+        self._file_bounds = bounds_of(np.bincount(postings["pivot"], minlength=len(pivots)))
         self._ids, first, self._members, _ = np.unique_all(postings["vec_id"].to_numpy())
         self._vectors = pivots.matrix(postings["embedding"].take(first))
         self._norms = np.hypot.reduce(self._vectors - pivots.centre, axis=1, initial=0.0)
-        self._orders = to_matrix(postings["order"].take(first), pivots.prefix).astype(np.intp)
+        self._orders = to_matrix(postings["order"].take(first), pivots.prefix).astype(np.int16)
 
-    def by_promise(self, order: np.ndarray, n_files: int, usual: np.ndarray) -> np.ndarray:
-        """The vectors in a query's files by their footrule distance, weighted with their length."""
-        starts, stops = (self._files.searchsorted(order[:n_files], s) for s in ("left", "right"))
+    def promises(
+        self, order: np.ndarray, postings: np.ndarray, usual: np.ndarray, query_id: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The other vectors of some postings, and the scores that their footrules suggest."""
         is_posted = np.zeros(len(self._ids), bool)
-        is_posted[self._members[ranges(starts, stops - starts)]] = True
+        is_posted[self._members.take(postings)] = True
+        is_posted[slice(*(self._ids.searchsorted(query_id, s) for s in ("left", "right")))] = False
         posted = np.flatnonzero(is_posted)
-        cosines = np.interp(-self._pivots.footrule(self._orders[posted], order), -usual, COSINES)
-        return posted[np.argsort(-cosines * self._norms[posted], kind="stable")]
+        footrules = self._pivots.footrule(self._orders.take(posted, 0), order)
+        return posted, np.interp(-footrules, -usual, COSINES) * self._norms.take(posted)
+
+    def postings_in(self, files: np.ndarray) -> np.ndarray:
+        """The places of this shard's postings in those files."""
+        starts = self._file_bounds.take(files)
+        return ranges(starts, self._file_bounds[1:].take(files) - starts)
 
     def rerank(
-        self, candidates: np.ndarray, query_id: int, query: np.ndarray, k: int, first_round: int
-    ) -> tuple[np.ndarray, ...]:
-        """The columns of the best ``k`` others, once a further round has changed nothing."""
-        candidates = candidates[self._ids[candidates] != query_id]
-        best, scores = np.empty(0, np.intp), np.empty(0)
-        start, stop = 0, first_round
-        while start < len(candidates):
-            new = candidates[start:stop]
+        self, posted: np.ndarray, promise: np.ndarray, query: np.ndarray, n_first: int, watched: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores by falling promise, until a round has not reached the ``watched`` best."""
+        ends = n_first << np.arange((len(posted) // n_first).bit_length() + 1)
+        by_round = posted[np.argpartition(-promise, ends[ends < len(posted)])]
+        scores, bar = np.empty(0), -np.inf
+        for end in ends:
+            vectors = self._vectors.take(by_round[len(scores) : end], 0)
             # Unlike a matrix product, a sum by rows gives copies of a vector the very same score.
-            scores = np.concatenate([scores, (self._vectors[new] * query).sum(axis=1)])
-            n_old, best = len(best), np.concatenate([best, new])
-            top = np.lexsort((best, -scores))[:k]
-            best, scores = best[top], scores[top]
-            if top.max() < n_old:
+            new = np.multiply(vectors, query, out=vectors).sum(axis=1)
+            scores = np.concatenate([scores, new])
+            if not (new >= bar).any():
                 break
-            start, stop = stop, 2 * stop
-        return np.full(len(best), query_id), self._ids[best], scores
+            bar = np.sort(scores)[-watched:][0]
+        return self._ids[by_round[: len(scores)]], scores
 
 
 @dataclass(frozen=True)
@@ -176,7 +186,7 @@ class PermutationIndex:
             raise ValueError("k must be at least 1")
         first_round = max(first_round or 4 * k, k)
         routes = self.routes(queries, k, first_round, reach)
-        visits = routes.withColumn("shard", F.explode("shards")).drop("shards", "n_postings")
+        visits = routes.withColumn("shard", F.explode("shards")).drop("shards")
         found = (
             union_all([self._postings(), visits])
             .repartitionById(min(self.n_shards, MAX_TASKS), "shard")
@@ -322,11 +332,15 @@ def _search(
     usual_footrules = cache(pivots.usual_footrules)
 
     def answers(shard: Shard, visits: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        columns = (visits[name].to_numpy(False) for name in ("vec_id", "order", "n_files"))
-        queries = pivots.matrix(visits["embedding"])
-        for query, query_id, order, n_files in zip(queries, *columns, strict=True):
-            candidates = shard.by_promise(order, n_files, usual_footrules(len(order)))
-            yield shard.rerank(candidates, query_id, query, k, first_round)
+        names = "vec_id", "order", "n_files", "n_postings"
+        columns = pivots.matrix(visits["embedding"]), *(visits[n].to_numpy(False) for n in names)
+        for query, query_id, order, n_files, n_postings in zip(*columns, strict=True):
+            postings = shard.postings_in(order[:n_files])
+            candidates = shard.promises(order, postings, usual_footrules(len(order)), query_id)
+            watched = min(ceil(WATCH_MARGIN * k * len(postings) / n_postings), k)
+            ids, scores = shard.rerank(*candidates, query, first_round, watched)
+            best = np.lexsort((ids, -scores))[:k]
+            yield np.full(len(best), query_id), ids[best], scores[best]
 
     for (number, are_visits), run in groupby(_runs(batches), itemgetter(0)):
         if not are_visits:
