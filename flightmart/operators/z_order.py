@@ -1,68 +1,66 @@
-"""One sort key that keeps rows close in several integer columns at once (Morton, 1966).
+"""One sort key that keeps rows close in several numeric columns at once (Morton, 1966).
 
 Each value is replaced by its rank among its column's quantiles, so that neither skew nor gaps waste
 bits, and the ranks' bits are interleaved. A run of keys then spans few values of every column.
 """
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import inf, nextafter
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RANK_BITS = 8
-LARGEST_BIGINT = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class ZOrder:
     """The ``quantiles`` of each column. They decide only where rows lie, never what is found."""
 
-    quantiles: Mapping[str, Sequence[int]]
+    quantiles: Mapping[str, Sequence[float]]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "ZOrder":
         """Estimate the quantiles from all ``rows``, in one pass."""
         shares = ", ".join(str(step / 2**RANK_BITS) for step in range(1, 2**RANK_BITS))
-        found = rows.selectExpr([f"percentile_approx({name}, array({shares}))" for name in columns])
-        return cls({name: cuts or [] for name, cuts in zip(columns, found.first(), strict=True)})
+        estimates = [f"percentile_approx(double({name}), array({shares}))" for name in columns]
+        found = zip(columns, rows.selectExpr(estimates).first(), strict=True)
+        return cls({name: cuts or [0.0] for name, cuts in found})
 
     def with_key(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the key as the column ``name``, by binary searches. A null ranks lowest."""
-        columns, key, passed = rows.columns, F.col(name), F.col("_passed")
+        """Add the key as the column ``name``. A null ranks lowest."""
         rows = rows.withColumn(name, F.lit(0).cast("bigint"))
-        for place, column in enumerate(self.quantiles):
-            edges = F.from_json(F.lit(str(self._edges(column))), "array<bigint>")
-            rows = rows.withColumn("_passed", F.lit(0))
-            for step in (2**bit for bit in range(RANK_BITS, -1, -1)):
-                is_beyond = F.get(edges, passed + (step - 1)) <= F.col(column)
-                rows = rows.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
-            weights = (2 ** self._position(place, bit) for bit in range(RANK_BITS))
-            bits = (F.getbit(passed, F.lit(bit + 1)) * weight for bit, weight in enumerate(weights))
-            rows = rows.withColumn(name, sum(bits, key))
-        return rows.select(*columns, name)
+        for column, cuts in self.quantiles.items():
+            starts = sorted({-inf, *cuts, *(nextafter(cut, inf) for cut in cuts)})
+            steps = Bucketizer(splits=[*starts, inf], inputCol="_value", outputCol="_step")
+            bits = ", ".join(str(self._bits(column, self._rank(column, start))) for start in starts)
+            rows = rows.withColumn("_value", F.coalesce(F.col(column).cast("double"), F.lit(-inf)))
+            rows = steps.transform(rows)
+            rows = rows.withColumn(name, F.col(name) + F.expr(f"array({bits})[int(_step)]"))
+            rows = rows.drop("_value", "_step")
+        return rows
 
     def cell_shift(self, depth: int) -> int:
         """The right shift that leaves of a key its cell: the first ``depth`` bits of each rank."""
         return len(self.quantiles) * (RANK_BITS - depth)
 
-    def cells_holding(self, values: Mapping[str, int], depth: int) -> list[int]:
+    def cells_holding(self, values: Mapping[str, object], depth: int) -> list[int]:
         """The cells in which rows with these ``values``, of any columns, can lie."""
-        cells = range(2 ** (len(self.quantiles) * depth))
-        for place, column in enumerate(self.quantiles):
-            if values.get(column) is not None:
-                rank = bisect_right(self._edges(column), values[column]) // 2
-                leading = rank >> (RANK_BITS - depth)
-                for bit in range(depth):
-                    position = self._position(place, bit)
-                    cells = [cell for cell in cells if cell >> position & 1 == leading >> bit & 1]
-        return list(cells)
+        given = [column for column in self.quantiles if values.get(column) is not None]
+        fixed = sum(self._bits(column, 2**RANK_BITS - 1) for column in given)
+        wanted = sum(self._bits(column, self._rank(column, values[column])) for column in given)
+        shift, n_cells = self.cell_shift(depth), 2 ** (len(self.quantiles) * depth)
+        return [cell for cell in range(n_cells) if cell & (fixed >> shift) == wanted >> shift]
 
-    def _edges(self, column: str) -> list[int]:
-        """A rank is half the edges up to the value, so a frequent one ranks amid its quantiles."""
+    def _rank(self, column: str, value: float) -> int:
+        """A frequent value ranks in the middle of the quantiles that it fills."""
         cuts = self.quantiles[column]
-        return sorted([*cuts, *(min(cut + 1, LARGEST_BIGINT) for cut in cuts)])
+        return (bisect_left(cuts, float(value)) + bisect_right(cuts, float(value))) // 2
 
-    def _position(self, place: int, bit: int) -> int:
-        return (bit + 1) * len(self.quantiles) - 1 - place
+    def _bits(self, column: str, rank: int) -> int:
+        """What the rank of one column adds to the key."""
+        stride, place = len(self.quantiles), list(reversed(self.quantiles)).index(column)
+        return sum((rank >> bit & 1) << (stride * bit + place) for bit in range(RANK_BITS))
