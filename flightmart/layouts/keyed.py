@@ -19,7 +19,7 @@ from flightmart.operators.joins import estimated_bytes, union_all
 from flightmart.operators.z_order import ZOrder
 from flightmart.plans.star import Star, open_star
 from flightmart.sources.edits import FILE_BYTES
-from flightmart.sources.ranges import in_filing_order
+from flightmart.sources.ranges import filed
 from flightmart.sources.scratch import materialize, transient
 from flightmart.sources.store import Store
 
@@ -62,7 +62,7 @@ class KeyedCopy:
             by_id = flights.repartitionByRange(_n_files(flights), "flight_id")
             tables = {
                 KEYED_FACTS: by_key,
-                KEYED_FLIGHTS: in_filing_order(KEYED_FLIGHTS, by_id),
+                KEYED_FLIGHTS: filed(KEYED_FLIGHTS, by_id, gathered=False),
                 KEYED_CARRIERS: star.dimension(DIM_CARRIER),
             }
             self._store.publish(tables, properties={QUANTILES: order.quantiles, ORIGIN: version})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
 from flightmart.operators.joins import join_skewed, narrowed_to
-from flightmart.sources.ranges import in_filing_order, range_of
+from flightmart.sources.ranges import filed, range_of
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import FEW_FILES, Changes, Store, folder_of
 
@@ -96,7 +96,7 @@ def compaction(store: Store, table: Table, file_bytes: int = FILE_BYTES) -> Chan
     rows = rows.withColumn("_piece", F.explode(F.array("_file", folder_of("_file"))))
     file = F.col("_first") + F.pmod(F.xxhash64(*table.columns), F.col("_n"))
     merged = rows.join(places, "_piece").repartitionById(n_merged, file.cast("int"))
-    merged = in_filing_order(table, merged) if table.ranges else merged
+    merged = filed(table, merged, gathered=False) if table.ranges else merged
     return Changes(append={table: merged}, supersede={table: parts})
 
 

@@ -23,29 +23,23 @@ MAX_INTERVALS, MAX_TESTED = 2048, 48
 STEP_BITS = 8
 
 
-def key_range(ranges: KeyRanges) -> Column:
-    """The number of a row's folder."""
-    number = F.pmod(F.shiftright(ranges.column, ranges.bits), F.lit(N_FOLDERS))
-    return F.coalesce(number, F.lit(NO_KEY)).cast("int")
-
-
 def range_of(part: str) -> int | None:
     """The number of the range folder that a path is or lies in."""
     _, found, rest = part.partition(f"/{KEY_RANGE}=")
     return int(rest.partition("/")[0]) if found else None
 
 
-def filed(table: Table, rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` gathered by folder, and sorted by ``order`` and key. A large folder is split."""
-    numbered = table.conform(rows).withColumn(KEY_RANGE, key_range(table.ranges))
-    gathered = numbered.hint("rebalance", *table.partition_by, KEY_RANGE)
-    return in_filing_order(table, gathered, *order)
-
+def filed(table: Table, rows: DataFrame, *order: str, gathered: bool = True) -> DataFrame:
+    """``rows`` with the number of their folder, sorted by it, by ``order`` and by key.
 
-def in_filing_order(table: Table, rows: DataFrame, *order: str) -> DataFrame:
-    """Like ``filed``, but every row stays in its task."""
-    order = *table.partition_by, KEY_RANGE, *order, table.ranges.column
-    return rows.withColumn(KEY_RANGE, key_range(table.ranges)).sortWithinPartitions(*order)
+    If ``gathered``, each folder goes to one task, or to several if it is large. Otherwise every row
+    stays in its task.
+    """
+    key, folders = table.ranges.column, (*table.partition_by, KEY_RANGE)
+    number = f"coalesce(pmod(shiftright({key}, {table.ranges.bits}), {N_FOLDERS}), {NO_KEY})"
+    rows = table.conform(rows).selectExpr("*", f"int({number}) AS {KEY_RANGE}")
+    rows = rows.hint("rebalance", *folders) if gathered else rows
+    return rows.sortWithinPartitions(*folders, *order, key)
 
 
 @dataclass(frozen=True)

@@ -198,7 +198,7 @@ class Store:
         if not changes:
             return {}
         tables, load = {**changes.replace, **changes.append}, uuid4().hex
-        writes = [partial(self._write, t, load, _as_stored(t, rows)) for t, rows in tables.items()]
+        writes = [partial(self._write, table, load, rows) for table, rows in tables.items()]
         own_loads[load] = self.root
         written = dict(zip(tables, concurrently(self.spark, writes), strict=True))
         with self.one_step():
@@ -247,7 +247,8 @@ class Store:
 
     def _write(self, table: Table, load: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
         """Write one load of a table, and return its parts and its rows."""
-        writer = rows.write.format("parquet").option("path", self.address(table, load))
+        writer = _as_stored(table, rows).write.format("parquet")
+        writer = writer.option("path", self.address(table, load))
         for column in table.bloom_filters:
             writer = writer.options(**_bloom_filter(column))
         if table.buckets:

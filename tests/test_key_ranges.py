@@ -10,7 +10,7 @@ from flightmart.model.table import KeyRanges, Table, fields_of
 from flightmart.plans.calendar import on_days_of, year_of_minutes
 from flightmart.sources.edits import deletion
 from flightmart.sources.ledger import bitmaps_of, merged, not_entered
-from flightmart.sources.ranges import MAX_INTERVALS, KeySpans, in_filing_order
+from flightmart.sources.ranges import MAX_INTERVALS, KeySpans, filed
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import FEW_FILES, Store
 from tests.compare import files_of, metric, plan_of, rows_of
@@ -78,7 +78,7 @@ def test_a_batch_reads_little_of_the_calendar(spark):
 
 def test_an_edit_lists_folders_rather_than_their_many_files(spark):
     store, rows = Store(spark), numbers(spark, 0, 3 * RANGE, 1000).repartition(FEW_FILES + 1)
-    store.publish({NUMBERS: in_filing_order(NUMBERS, rows)})
+    store.publish({NUMBERS: filed(NUMBERS, rows, gathered=False)})
     untouched = store.parts(NUMBERS)[1:]
     store.apply(deletion(store, NUMBERS, listed(spark, [0])))
     assert store.parts(NUMBERS)[:-1] == untouched and len(untouched) == 2
@@ -89,7 +89,7 @@ def test_an_edit_lists_folders_rather_than_their_many_files(spark):
 @pytest.mark.parametrize("ranges", [NUMBERS.ranges, None])
 def test_compaction_fills_files_and_then_rewrites_one_for_a_new_row(spark, ranges):
     store, table, size = Store(spark), Table(NUMBERS.name, NUMBERS.fields, ranges=ranges), 300_000
-    store.publish({table: in_filing_order(NUMBERS, numbers(spark, 0, 100_000, 1, 20))})
+    store.publish({table: filed(NUMBERS, numbers(spark, 0, 100_000, 1, 20), gathered=False)})
     version = store.version
     compact(store, table, size)
     packed = files_of(store, table)
