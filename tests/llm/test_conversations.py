@@ -20,6 +20,8 @@ from tests.llm.plain_repair import (
     made_up_turns,
 )
 
+pytestmark = pytest.mark.side_by_side
+
 FAULT_OF_MARK = {"x": "blank"} | dict.fromkeys("SUAO", "truncated")
 
 

@@ -13,6 +13,8 @@ from flightmart.llm.filter_audit import audit_filters, lattice_edges, quality_fa
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.corpus import documents, frame, odd_rows, prose
 
+pytestmark = pytest.mark.side_by_side
+
 
 def failed_letters(doc_id: int | None, text: str | None, rows: list[tuple]) -> set[str]:
     text = text or ""

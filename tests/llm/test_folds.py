@@ -9,6 +9,8 @@ import pytest
 from flightmart.llm import jobs
 from tests.tables import read_rows
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize(
     ("job", "n_folds", "fold", "spoilt"),

@@ -8,6 +8,8 @@ from flightmart.llm.neighbours import Pivots, build_index, recall
 from tests.llm.corpus import frame
 from tests.tables import read_rows
 
+pytestmark = pytest.mark.side_by_side
+
 
 def embeddings(spark, rows):
     return frame(spark, rows, "vec_id long, embedding array<double>")

@@ -10,6 +10,8 @@ from flightmart.llm.top_k import Shard, build_lists, sort_components
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import frame
 
+pytestmark = pytest.mark.side_by_side
+
 
 def embeddings(spark, rows):
     return frame(spark, rows, "vec_id long, embedding array<double>")
