@@ -1,4 +1,7 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -10,6 +13,43 @@ from flightmart.sources.store import Store
 from tests.compare import rows_of
 from tests.tables import TABLES, add_files, awkward_tables
 
+SHARED_FIXTURES = {"spark", "sample", "large_sample", "awkward", "empty"}
+OWN_FIXTURES = {"tmp_path", "target", "stored"}
+OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Run a module's ``side_by_side`` tests on several threads, since each leaves most cores idle.
+
+    A test that takes any other fixture, such as ``monkeypatch``, still runs alone.
+    """
+    if not _can_share(pyfuncitem):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        fixture = pyfuncitem._request.getfixturevalue
+        tests = [t for t in pyfuncitem.session.items if t.path == pyfuncitem.path and _can_share(t)]
+        with ThreadPoolExecutor(5) as pool:
+            for test in tests:
+                folder = fixture("tmp_path_factory").mktemp("test")
+                target = str(folder / "target")
+                stored = partial(read_stored, fixture("spark"), target)
+                given = {"tmp_path": folder, "target": target, "stored": stored} | _parameters(test)
+                names = signature(test.obj).parameters
+                arguments = [given[name] if name in given else fixture(name) for name in names]
+                test.stash[OUTCOME] = pool.submit(test.obj, *arguments)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+def _can_share(test) -> bool:
+    fixtures = signature(test.obj).parameters.keys() - _parameters(test)
+    is_marked = test.get_closest_marker("side_by_side") is not None
+    return is_marked and fixtures <= SHARED_FIXTURES | OWN_FIXTURES
+
+
+def _parameters(test) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -81,13 +121,13 @@ def n_scratch_tables(spark):
 
 @pytest.fixture
 def stored(spark, target):
-    """Columns of a table in the target as a sorted list, with lists of rules as text."""
+    return partial(read_stored, spark, target)
 
-    def read(table, *columns):
-        rows = Store(spark, target).read(table)
-        if "failed_rules" in columns:
-            rows = rows.withColumn("failed_rules", F.array_join("failed_rules", " "))
-        found = sorted(rows_of(rows, *columns).elements())
-        return [value for (value,) in found] if len(columns) == 1 else found
 
-    return read
+def read_stored(spark, target, table, *columns) -> list:
+    """Columns of a table in the target as a sorted list, with lists of rules as text."""
+    rows = Store(spark, target).read(table)
+    if "failed_rules" in columns:
+        rows = rows.withColumn("failed_rules", F.array_join("failed_rules", " "))
+    found = sorted(rows_of(rows, *columns).elements())
+    return [value for (value,) in found] if len(columns) == 1 else found

@@ -5,6 +5,7 @@ from pathlib import Path
 from shutil import copytree
 
 import pyarrow.parquet as pq
+import pytest
 
 from flightmart import etl
 from flightmart.jobs import expected_sql
@@ -14,6 +15,8 @@ from flightmart.sources.store import Store
 from tests.compare import database, rows_of
 from tests.tables import add_files, awkward_tables
 
+pytestmark = pytest.mark.side_by_side
+
 
 def cabins(spark, *span):
     return spark.range(*span).selectExpr("id AS cabin_id", "'name' AS cabin_name")

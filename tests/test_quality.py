@@ -1,5 +1,7 @@
 """The audits on stored tables."""
 
+import pytest
+
 from flightmart import etl, quality
 from flightmart.model.star import DIM_CABIN, DIM_FLIGHT, DIM_TIME
 from flightmart.plans.calendar import year_of_minutes
@@ -8,6 +10,8 @@ from flightmart.sources.store import Store
 from tests.compare import rows_of
 from tests.tables import booking, flight, traveler, write_source
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_the_generated_year_is_a_sound_calendar(spark, empty):
     assert quality.validate_calendar(spark, empty).first()[1:] == (525_600, 0, 0, 0, 0)
