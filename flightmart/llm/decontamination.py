@@ -1,20 +1,16 @@
 """Finding benchmark passages in training documents, even where some words were replaced.
 
-Texts are compared as tokens: lower-cased runs of letters and digits. A spaced seed is a hash of the
-tokens under a fixed mask, whose zeros are positions that it ignores (Ma, Tromp and Li, 2002). The
-masks are chosen so that no overlap can escape all of them (Burkhardt and Kärkkäinen, 2003).
+Texts are compared as tokens: lower-cased runs of letters and digits.
 
-The seeds of documents are joined with those of the benchmark, and each pair that shares one is
+The spaced seeds of documents are joined with those of the benchmark, and a pair that shares one is
 verified on the tokens around its hits. A Bloom filter of bounded size keeps nearly all clean
 documents out of the shuffle. It never hides a hit, so a benchmark of any size gives the same
-result. Copies of a text that are read together travel as one row.
+result. Copies of a text that are read together travel as one row. Seeds that many items share stay
+out of that join; ``shared_passages`` finds their overlaps for whole groups at once.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +18,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import (
-    GOLDEN,
-    MIX_FIRST,
-    bounds_of,
-    ranges,
-    to_binary,
-    to_lists,
-    to_struct,
-)
+from flightmart.llm.arrays import GOLDEN, bounds_of, ranges, to_binary, to_lists, to_struct
 from flightmart.llm.rows import document_key, without_keys
+from flightmart.llm.shared_passages import group_by_passage
+from flightmart.llm.spaced_seeds import SEEDS_PER_STEP, Overlap, SpacedSeeds, seeds_of
 from flightmart.llm.spelling import Terms
 from flightmart.llm.text import Words, map_text_rows
-from flightmart.operators.joins import join_skewed
+from flightmart.operators.joins import join_skewed, union_all
 from flightmart.sources.scratch import materialize
 
 FILTER_BITS_PER_SEED = 128
@@ -42,8 +32,8 @@ FILTER_PROBES = 6
 MAX_FILTER_BITS = 2**28
 # The filter that every seed passes.
 EVERYTHING = ~np.zeros(1, np.uint64)
-# Seeds are hashed and compared this many at a time, which keeps the work in the processor's cache.
-SEEDS_PER_STEP = 2**15
+# A seed with more items is a common one, whose hits are not paired with each of them.
+MAX_PAIRED_ITEMS = 32
 TOKEN_BYTES = 8
 
 KEYS_DDL = "keys array<struct<doc_id long, text_hash long>>"
@@ -58,94 +48,15 @@ OVERLAP_SCHEMA = pa.schema(
         ("length", pa.int64()),
         ("substitutions", pa.int64()),
         ("item_coverage", pa.float64()),
+        ("group_id", pa.int64()),
     ]
 )
 OVERLAP_DDL = (
     f"row long, {KEYS_DDL}, item_ids array<long>, doc_start long, item_start long,"
-    " length long, substitutions long, item_coverage double"
+    " length long, substitutions long, item_coverage double, group_id long"
 )
 
 
-class Overlap(NamedTuple):
-    """The longest stretch that a document and an item share, and how much of the item all cover."""
-
-    doc_start: int
-    item_start: int
-    length: int
-    substitutions: int
-    item_coverage: float
-
-
-@dataclass(frozen=True)
-class SpacedSeeds:
-    """Two texts overlap where ``window`` aligned tokens differ in at most ``substitutions`` places.
-
-    A position beyond the end of either text counts as different. An item too short for that
-    overlaps where it occurs whole. If no mask fits into it, all its tokens are its one seed.
-    """
-
-    window: int = 13
-    substitutions: int = 3
-    masks: tuple[str, ...] = (
-        "111111",
-        "110100111",
-        "111001011",
-        "1110011001",
-        "11001100011",
-        "110100000111",
-    )
-
-    def __post_init__(self):
-        placements = [
-            {shift + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"substitutions at {replaced} would escape every mask")
-
-    @property
-    def whole_masks(self) -> dict[int, str]:
-        """The mask for each length of item that is too short for the others."""
-        return {length: "1" * length for length in range(1, min(map(len, self.masks)))}
-
-    def verify(self, document: np.ndarray, item: np.ndarray) -> Overlap | None:
-        """Compare the token hashes of two texts along every alignment on which a seed hits."""
-        needed = min(self.window - self.substitutions, len(item))
-        box = np.ones(self.window, np.int32)
-        covered, best = np.zeros(len(item), bool), None
-        for shift in self._shifts(document, item):
-            first, last = max(0, -shift), min(len(item), len(document) - shift)
-            equal = item[first:last] == document[first + shift : last + shift]
-            in_good_window = np.convolve(np.convolve(equal, box) >= needed, box, "valid") > 0
-            matched = first + np.flatnonzero(equal & in_good_window)
-            covered[matched] = True
-            gaps = np.flatnonzero(np.diff(matched) > self.substitutions + 1) + 1
-            stretch = max(np.split(matched, gaps), key=len)
-            if len(stretch) > (len(best[1]) if best else 0):
-                best = shift, stretch
-            if len(stretch) == len(item):
-                break
-        if best is None:
-            return None
-        shift, stretch = best
-        start, length = int(stretch[0]), int(stretch[-1] - stretch[0]) + 1
-        return Overlap(start + shift, start, length, length - len(stretch), float(covered.mean()))
-
-    def _shifts(self, document: np.ndarray, item: np.ndarray) -> list[int]:
-        """Each distance from a seed of the item to the same seed in the document, once."""
-        is_hit = np.zeros(len(item) + len(document), bool)
-        whole = self.whole_masks.get(len(item))
-        for mask in [whole] if whole else self.masks:
-            theirs, ours = _seeds(item, mask), _seeds(document, mask)
-            hits = np.flatnonzero(np.isin(ours, theirs, kind="sort"))
-            for some in np.array_split(hits, len(hits) * len(theirs) // SEEDS_PER_STEP + 1):
-                in_document, in_item = np.nonzero(ours[some, None] == theirs)
-                is_hit[some[in_document] - in_item + len(item)] = True
-        return (np.flatnonzero(is_hit) - len(item)).tolist()
-
-
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
 ) -> DataFrame:
@@ -155,40 +66,71 @@ def find_overlaps(
     its ``substitutions``; the first wins a tie. ``item_coverage`` is the share of the item's tokens
     that any overlap matches. Null and empty texts overlap nothing, repeated rows count once, null
     ids are reported as they are, and other columns are ignored. An empty table gives no rows.
+
+    Every pair is spelt out. Where many items share a passage, use ``find_grouped_overlaps``.
     """
-    search = _Search(documents, benchmark, seeds or SpacedSeeds())
+    return find_grouped_overlaps(documents, benchmark, seeds, None).drop("group_id")
+
+
+def find_grouped_overlaps(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds | None = None,
+    max_paired_items: int | None = MAX_PAIRED_ITEMS,
+) -> DataFrame:
+    """The links of ``find_overlaps``, in rows that grow with documents plus items.
+
+    Overlaps within a passage of more than ``max_paired_items`` items get a ``group_id``: every
+    document under one id overlaps every item under it. Only the pairs of its first document and of
+    its first item are listed, so a pair may stand in several groups. Any other overlap has its own
+    row with a null id. Odd rows and empty tables are treated as by ``find_overlaps``.
+    """
+    search = _Search(documents, benchmark, seeds or SpacedSeeds(), max_paired_items)
+    overlaps = search.overlaps(search.suspects, search.item_seeds)
+    if search.groups:
+        overlaps = overlaps.union(search.group_overlaps())
     return (
-        search.overlaps(search.suspects, search.item_seeds)
-        .withColumn("item_id", F.explode("item_ids"))
-        .select(F.inline("keys"), "item_id", *Overlap._fields)
+        overlaps.withColumn("item_id", F.explode("item_ids"))
+        .select(F.inline("keys"), "item_id", *Overlap._fields, "group_id")
         .distinct()
         .drop("text_hash")
     )
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds | None = None,
+    max_paired_items: int | None = MAX_PAIRED_ITEMS,
 ) -> DataFrame:
     """The rows of ``documents``, with all their columns, whose text overlaps no benchmark item.
 
     One overlap is enough, so each seed is first tried with only one of its items, and just the
-    documents that pass meet the others. A document that quotes an instruction with which all items
-    begin is thus not paired with them all. Repeated rows stay or go together, and against an empty
+    documents that pass meet the others. A seed of more than ``max_paired_items`` items is paired
+    with none, which changes no result. Repeated rows stay or go together, and against an empty
     benchmark all stay.
     """
-    search = _Search(documents, benchmark, seeds or SpacedSeeds())
+    search = _Search(documents, benchmark, seeds or SpacedSeeds(), max_paired_items)
     one_each = materialize(search.item_seeds.groupBy("seed").agg(F.min("item").alias("item")))
     caught = materialize(search.overlaps(search.suspects, one_each).select("row", "keys"))
     passed = search.suspects.join(caught.select("row").distinct(), "row", "left_anti")
     caught_later = search.overlaps(passed, search.item_seeds.exceptAll(one_each))
     keys = caught.select("keys").union(caught_later.select("keys"))
+    if search.groups:
+        grouped = search.groups.documents.select("row").distinct()
+        keys = keys.union(search.suspects.join(grouped, "row").select("keys"))
     return without_keys(documents, keys.select(F.explode("keys")))
 
 
 class _Search:
-    """The stored ``item_seeds`` of a benchmark, and the ``suspects`` that may hold one of them."""
+    """The stored ``item_seeds`` of a benchmark, and the ``suspects`` that may hold one of them.
 
-    def __init__(self, documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds):
+    Common seeds are left out. If there are any, their overlaps are in ``groups``.
+    """
+
+    def __init__(
+        self, documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, max_paired: int | None
+    ):
         texts = benchmark.select(F.col("item_id").alias("doc_id"), "text")
         items = _seeded(texts, partial(_places, seeds.masks, seeds.whole_masks, None))
         lengths = items.select(F.length("tokens") / TOKEN_BYTES).toDF("n").distinct()
@@ -202,27 +144,57 @@ class _Search:
         self._items = items.select(
             item, F.col("keys.doc_id").alias("item_ids"), F.col("tokens").alias("item_tokens")
         )
+        self.groups = None
+        if max_paired is not None:
+            counts = self.item_seeds.groupBy("seed").count()
+            common = materialize(counts.where(F.col("count") > max_paired).select("seed"))
+            if not common.isEmpty():
+                self.groups = group_by_passage(self.suspects, items, common, seeds)
+                rare = join_skewed(self.item_seeds, common, "seed", "left_anti")
+                self.item_seeds = materialize(rare)
 
     def overlaps(self, suspects: DataFrame, item_seeds: DataFrame) -> DataFrame:
-        """Verify each of these suspects against the items with which it shares one of these seeds.
-
-        No overlap reaches further than a window beyond its hits, so a long document that quotes
-        many items is not compared whole with each.
-        """
-        window = self._seeds.window
+        """Verify each of these suspects against the items that share one of these seeds with it."""
         hits = suspects.select("row", F.inline("seeds")).join(item_seeds, "seed")
-        pairs = hits.groupBy("row", "item").agg(
-            F.greatest(F.min("first") - window, F.lit(0)).alias("start"),
-            (F.max("last") + window).alias("stop"),
-        )
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        return self._verified(self._with_texts(hits.groupBy("row", "item").agg(*ends), suspects))
+
+    def group_overlaps(self) -> DataFrame:
+        """Locate the overlaps of each group's first item, and those of its first document."""
+        rows = self.groups.documents.join(self.suspects.select("row", "keys"), "row")
+        items = self.groups.items.join(self._items.select("item", "item_ids"), "item")
+
+        def paired_with_first(members: DataFrame, others: DataFrame, ids: str) -> DataFrame:
+            lowest = F.slice(F.sort_array(ids), 1, 1).alias(ids)
+            columns = others.drop("group_id", ids).columns
+            firsts = others.groupBy("group_id").agg(F.min(F.struct(lowest, *columns)).alias("one"))
+            firsts = materialize(firsts.select("group_id", "one.*").drop(ids))
+            pairs = self._with_texts(join_skewed(members, firsts, "group_id"), self.suspects)
+            return pairs.withColumn(ids, lowest)
+
+        of_documents = paired_with_first(self.groups.documents, items, "item_ids")
+        of_items = paired_with_first(self.groups.items, rows, "keys")
+        return self._verified(union_all([of_documents, of_items]))
+
+    def _with_texts(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+        """Add the item, and the document's tokens around the ``first`` and ``last`` hit.
+
+        No overlap reaches further than the item's length beyond its hits, so a long document that
+        quotes many items is not compared whole with each.
+        """
         pairs = join_skewed(materialize(pairs), self._items, "item")
-        start, stop = ((F.col(end) * TOKEN_BYTES).cast("int") for end in ("start", "stop"))
+        reach = (F.length("item_tokens") / TOKEN_BYTES).cast("long")
+        ends = {"start": F.greatest(F.col("first") - reach, F.lit(0)), "stop": F.col("last") + reach}
+        start, stop = ((F.col(end) * TOKEN_BYTES).cast("int") for end in ends)
         return (
             pairs.join(suspects.drop("seeds"), "row")
+            .withColumns(ends)
             .withColumn("tokens", F.substring("tokens", start + 1, stop - start))
-            .mapInArrow(partial(_verify_pairs, self._seeds), OVERLAP_DDL)
         )
 
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        return pairs.mapInArrow(partial(_verify_pairs, self._seeds), OVERLAP_DDL)
+
 
 def _seeded(texts: DataFrame, places: Callable) -> DataFrame:
     """Store a ``row`` for each text with a passing seed: its copies' ``keys`` and its ``tokens``.
@@ -265,7 +237,7 @@ def _places(
     found = [np.empty((3, 0), np.int64)]
     for first in range(0, len(tokens), SEEDS_PER_STEP):
         for mask in (*masks, *whole_masks.values()):
-            hashes = _seeds(tokens[first : first + SEEDS_PER_STEP + len(mask) - 1], mask)
+            hashes = seeds_of(tokens[first : first + SEEDS_PER_STEP + len(mask) - 1], mask)
             kept = _passing(hashes, seed_filter.value if seed_filter else EVERYTHING)
             text = np.searchsorted(bounds, first + kept, "right") - 1
             in_one_text = first + kept + len(mask) <= bounds[text + 1]
@@ -301,20 +273,6 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds_of(n_terms)[words.bounds]
 
 
-def _offsets(mask: str) -> list[int]:
-    return [offset for offset, mark in enumerate(mask) if mark == "1"]
-
-
-def _seeds(tokens: np.ndarray, mask: str) -> np.ndarray:
-    """The seed at each position of ``tokens`` at which the whole mask fits."""
-    hashes = np.zeros(max(len(tokens) - len(mask) + 1, 0), np.uint64)
-    hashes += int(mask, 2)
-    for offset in _offsets(mask):
-        hashes ^= tokens[offset : offset + len(hashes)]
-        hashes *= MIX_FIRST
-    return hashes
-
-
 def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
     """The 64-bit words of a Bloom filter that holds every ``seed``."""
     n_bits = min(FILTER_BITS_PER_SEED * max(item_seeds.count(), 1), MAX_FILTER_BITS)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.conversations import repair_conversations
-from flightmart.llm.decontamination import find_overlaps
+from flightmart.llm.decontamination import find_grouped_overlaps
 from flightmart.llm.filter_audit import QUALITY_FILTERS, audit_filters, quality_failures
 from flightmart.llm.language import fit_language_identifier
 from flightmart.llm.lattice import Vocabulary
@@ -111,8 +111,11 @@ def pack_documents(
 
 
 def find_benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
-    """The documents that hold a passage of a benchmark item, with the item and the place."""
-    return find_overlaps(
+    """The documents that hold a passage of a benchmark item, with the item and the place.
+
+    Where many items share a passage, all documents and items with one ``group_id`` overlap.
+    """
+    return find_grouped_overlaps(
         read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
     )
 

@@ -1,5 +1,7 @@
 """Spaced seeds find exactly the overlaps that comparing every alignment finds."""
 
+from collections import defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -11,6 +13,7 @@ from flightmart.llm import decontamination, jobs
 from flightmart.llm.decontamination import (
     SpacedSeeds,
     drop_contaminated,
+    find_grouped_overlaps,
     find_overlaps,
     token_hashes,
 )
@@ -18,6 +21,8 @@ from tests.compare import rows_of
 from tests.llm.corpus import documents, frame, odd_rows, prose
 from tests.tables import read_rows
 
+pytestmark = pytest.mark.side_by_side
+
 ITEM = " ".join(f"w{number}" for number in range(20))
 SEEDS = SpacedSeeds()
 
@@ -135,6 +140,56 @@ def test_a_document_is_dropped_whichever_items_share_its_seeds(spark):
     assert [row.doc_id for row in kept.collect()] == [3]
 
 
+def groups_of(rows) -> list[tuple[set, set]]:
+    """The documents and items of each group. A row without a group is one of its own."""
+    groups = defaultdict(lambda: (set(), set()))
+    for row in rows:
+        doc_ids, item_ids = groups[row if row.group_id is None else row.group_id]
+        doc_ids.add(row.doc_id)
+        item_ids.add(row.item_id)
+    return list(groups.values())
+
+
+@pytest.mark.parametrize("max_paired_items", [0, 3])
+def test_groups_hold_exactly_the_links_of_brute_force(spark, max_paired_items):
+    random = Random(4)
+    openings = [prose(random, n) for n in (3, 6, 8, 11, 20)]
+
+    def question() -> list[str]:
+        ending = random.choices(["who", "is", "the", "first"], k=random.choice([1, 2, 8]))
+        return [*random.choice(openings).split(), *ending]
+
+    def quotation() -> str:
+        words = question()[random.choice([0, 0, 2, 12]) :]
+        words = ["other" if random.random() < 0.1 else word for word in words]
+        return f"{prose(random, random.choice([0, 20]))} {' '.join(words)}"
+
+    items = [(item_id, " ".join(question())) for item_id in range(50)]
+    items += [items[0], (None, f"{openings[-1]} why"), (50, None), (51, "")]
+    rows = [*((doc_id, quotation()) for doc_id in range(100)), (100, None), (None, openings[-1])]
+    rows += rows[:5]
+    expected = {(d, i) for d, text in rows for i, item in items if overlaps(text, item)}
+    tables = documents(spark, rows), benchmark(spark, items)
+
+    found = find_grouped_overlaps(*tables, max_paired_items=max_paired_items).collect()
+    assert {link for group in groups_of(found) for link in product(*group)} == expected
+    assert any(row.group_id for row in found) and len(expected) > 200
+    kept = drop_contaminated(*tables, max_paired_items=max_paired_items)
+    assert {row.doc_id for row in kept.collect()} == dict(rows).keys() - dict(expected).keys()
+
+
+def test_an_instruction_of_all_items_gives_a_row_per_document_and_per_item(spark):
+    n, opening = 5000, " ".join(ITEM.split()[:8])
+    items = [(i, f"{ITEM} q{i} r{i} s{i}") for i in range(n)]
+    quoting = [(i, f"d{i} {ITEM} e{i}") for i in range(n - 1)]
+    quoting.append((n - 1, f"{'long ' * (2**15 - 10)}{ITEM}"))
+    clean = [(n + i, f"d{i} {opening} e{i}") for i in range(n)]
+    tables = documents(spark, quoting + clean), benchmark(spark, items)
+    found = find_grouped_overlaps(*tables).collect()
+    assert groups_of(found) == [(set(range(n)), set(range(n)))] and len(found) == 2 * n - 1
+    assert {(row.item_start, row.length, row.substitutions) for row in found} == {(0, 20, 0)}
+
+
 def test_empty_tables_overlap_nothing(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
