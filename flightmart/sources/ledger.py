@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightmart.model.table import Table
 from flightmart.operators.joins import apart
 from flightmart.sources.ranges import KeySpans
+from flightmart.sources.scratch import materialize
 from flightmart.sources.store import Store
 
 # At 4 kB each. Their files compress so well that Spark's own estimate would be far too low.
@@ -49,3 +50,13 @@ def flag_entered(store: Store, ledger: Table, rows: DataFrame, key: str, flag: s
 def not_entered(store: Store, ledger: Table, rows: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` the ``ledger`` does not hold."""
     return flag_entered(store, ledger, rows, key, "_entered").where("NOT _entered").drop("_entered")
+
+
+def take_new_messages(store: Store, ledger: Table, deliveries: DataFrame) -> DataFrame:
+    """One stored row of each message whose id the ``ledger`` lacks, and from now on holds.
+
+    Call it within the step that publishes their effects, so that a failure forgets both.
+    """
+    new = materialize(not_entered(store, ledger, deliveries, "message_id").distinct())
+    store.publish(append={ledger: bitmaps_of(new, "message_id")})
+    return new

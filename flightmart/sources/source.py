@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.model.table import Table
 from flightmart.sources.files import Folder, listing_hash
 from flightmart.sources.footers import read_checked
+from flightmart.sources.ranges import KeySpans
 from flightmart.sources.store import Store
 
 # A large backlog is streamed in steps of this size, so that a stop loses at most one of them.
@@ -45,6 +46,17 @@ class Source:
                 return store.read(table)
         return read_checked(self.spark, table, f"{self.folder}/{_export(table)}")
 
+    def near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """As little of the table as is sure to hold all keys of ``rows``.
+
+        An export is not filed by key, but its statistics skip the pages that hold other keys.
+        """
+        if self.published.has(table):
+            return self.published.near(table, rows)
+        if not table.ranges:
+            return self.read(table)
+        return self.read(table).where(KeySpans.of(rows, table.ranges).condition())
+
     def messages(self, feed: Table, *columns: str) -> DataFrame:
         """One row per message of a feed: its id and ``columns``, or all columns if none is named.
 

@@ -17,14 +17,13 @@ from flightmart.model.star import (
     LOADED_MEMBERS,
     LOOKUP_DIMENSIONS,
 )
-from flightmart.model.table import Table, fields_of
+from flightmart.model.table import Table, fields_of, ledger_table
 from flightmart.operators.joins import flag_matches, narrowed_to, union_all
 from flightmart.operators.ranking import flag_latecomers
 from flightmart.operators.rules import any_raised, failed_checks, missing_values, oversized_values
-from flightmart.plans.intake import unseen_messages
 from flightmart.session import concurrently
 from flightmart.sources.edits import upsert
-from flightmart.sources.ledger import flag_entered
+from flightmart.sources.ledger import flag_entered, take_new_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
@@ -44,10 +43,16 @@ class MemberIntake:
     feed: Table
     dimensions: tuple[Table, ...]
 
+    @property
+    def seen(self) -> Table:
+        return ledger_table(f"judged_{self.feed.name}")
+
     @property
     def accepted(self) -> RevisedTable:
         fields = self.feed.fields + fields_of("string", "dimension", "member_key")
-        return RevisedTable(f"accepted_{self.feed.name}", fields, key=["message_id", "member_key"])
+        ranges = DIM_FLIGHT.ranges if self.dimensions == (DIM_FLIGHT,) else None
+        key = ["message_id", "member_key", *([ranges.column] if ranges else [])]
+        return RevisedTable(f"accepted_{self.feed.name}", fields, key, ranges)
 
     @property
     def refused(self) -> Table:
@@ -59,7 +64,7 @@ class MemberIntake:
     ) -> None:
         """Take in all messages that have arrived. Without ``check_sizes`` any length will do."""
         deliveries = inputs.stream(self.feed, files_per_batch)
-        changes_for = partial(self._changes_for, store, check_sizes)
+        changes_for = partial(self.changes_for, store, check_sizes=check_sizes)
         drain(deliveries, store, self.accepted.name, changes_for, ignores_repeats=True)
 
     def verdicts(self, store: Store) -> DataFrame:
@@ -67,9 +72,9 @@ class MemberIntake:
         accepted = self.accepted.read(store).withColumn("verdict", F.lit("accepted"))
         return union_all([accepted, store.read(self.refused)])
 
-    def _changes_for(self, store: Store, check_sizes: bool, batch: DataFrame) -> Changes:
-        seen = union_all([self.accepted.ever_written(store), store.read(self.refused)])
-        new = materialize(self._screened(unseen_messages(batch, seen), check_sizes))
+    def changes_for(self, store: Store, batch: DataFrame, check_sizes: bool = True) -> Changes:
+        """Note a batch's messages as seen; the same step must apply the changes returned."""
+        new = materialize(self._screened(take_new_messages(store, self.seen, batch), check_sizes))
         judged = materialize(self._contest(store, new))
         is_new, is_accepted = F.col("revision").isNull(), F.col("verdict").isNull()
         winners, refused = judged.where(is_accepted & is_new), judged.where(~is_accepted)

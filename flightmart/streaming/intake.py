@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.model.source import BOOKING_FEED, BOOKINGS
-from flightmart.model.table import Field, Table
+from flightmart.model.table import Field, Table, ledger_table
 from flightmart.operators.joins import union_all
 from flightmart.operators.ranking import flag_latecomers
-from flightmart.plans.intake import screen, unseen_messages
+from flightmart.plans.intake import screen
+from flightmart.sources.ledger import take_new_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
 from flightmart.streaming.revised import RevisedTable
 from flightmart.streaming.runner import drain
 
-ACCEPTED_SUBMISSIONS = RevisedTable("accepted_submissions", BOOKING_FEED.fields, key=["booking_id"])
+SEEN_SUBMISSIONS = ledger_table("seen_submissions")
+ACCEPTED_SUBMISSIONS = RevisedTable(
+    "accepted_submissions", BOOKING_FEED.fields, key=["booking_id"], ranges=BOOKINGS.ranges
+)
 REFUSED_SUBMISSIONS = Table(
     "refused_submissions", (*BOOKING_FEED.fields, Field("verdict", "string"))
 )
@@ -49,9 +53,9 @@ def _judge_submissions(inputs: Source, store: Store, batch: DataFrame) -> Change
         .when(F.col("orphan"), "orphan")
         .when(F.col("known"), "duplicate")
     )
-    seen = union_all([ACCEPTED_SUBMISSIONS.ever_written(store), store.read(REFUSED_SUBMISSIONS)])
-    messages = materialize(unseen_messages(batch, seen))
-    new = screen(messages, BOOKINGS, inputs.read).select(*batch.columns, fault.alias("verdict"))
+    messages = take_new_messages(store, SEEN_SUBMISSIONS, batch)
+    screened = screen(messages, BOOKINGS, partial(inputs.near, rows=messages))
+    new = screened.select(*batch.columns, fault.alias("verdict"))
     holders = ACCEPTED_SUBMISSIONS.matching(store, messages, "booking_id")
 
     contenders = materialize(union_all([new, holders]))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.times import SECOND, elapsed
 from flightmart.model.source import BOOKING_FEED, FLIGHT_FEED, FLIGHTS
-from flightmart.model.table import Field, Table
+from flightmart.model.table import Field, Table, ledger_table
 from flightmart.operators.joins import narrowed_to, union_all
 from flightmart.operators.ranking import first_per_key
 from flightmart.plans.flights import with_flight
-from flightmart.plans.intake import unseen_messages
+from flightmart.sources.ledger import take_new_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
@@ -23,7 +23,9 @@ from flightmart.streaming.runner import drain
 ANNOUNCEMENTS = Table(
     "flight_announcements",
     FLIGHT_FEED.pick("flight_id", "received_ts", "message_id", "carrier_id", "departure_ts"),
+    ranges=FLIGHTS.ranges,
 )
+MATCHED_MESSAGES = ledger_table("matched_messages")
 FLIGHT_MATCHES = RevisedTable(
     "flight_matches",
     (
@@ -33,6 +35,7 @@ FLIGHT_MATCHES = RevisedTable(
         Field("wait_seconds", "bigint"),
     ),
     key=["message_id", "flight_id"],
+    ranges=FLIGHTS.ranges,
 )
 
 
@@ -54,16 +57,16 @@ def match_bookings_to_flights(
         if FLIGHT_MATCHES.exists(store):
             matches = FLIGHT_MATCHES.matching(store, named, "flight_id")
             affected = materialize(matches.where(F.col("status") != "stored"))
-            earlier = narrowed_to(store.read(ANNOUNCEMENTS), named, "flight_id")
+            earlier = narrowed_to(store.near(ANNOUNCEMENTS, named), named, "flight_id")
             released = _match(affected.select(booking_columns), union_all([named, earlier]))
             changes |= FLIGHT_MATCHES.revise(store, add=released, withdraw=affected)
         return Changes(append=changes)
 
     def on_bookings(batch: DataFrame) -> Changes:
-        seen = FLIGHT_MATCHES.ever_written(store)
-        bookings = materialize(unseen_messages(batch.select(booking_columns), seen))
-        stored = inputs.read(FLIGHTS).select("flight_id", "carrier_id", "departure_ts")
-        known = narrowed_to(union_all([stored, store.read(ANNOUNCEMENTS)]), batch, "flight_id")
+        bookings = take_new_messages(store, MATCHED_MESSAGES, batch.select(booking_columns))
+        stored = inputs.near(FLIGHTS, bookings).select("flight_id", "carrier_id", "departure_ts")
+        announced = store.near(ANNOUNCEMENTS, bookings)
+        known = narrowed_to(union_all([stored, announced]), bookings, "flight_id")
         return Changes(append=FLIGHT_MATCHES.revise(store, add=_match(bookings, known)))
 
     for feed, name, changes_for in (

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.model.source import BOOKING_FEED, BOOKINGS, FLIGHTS
-from flightmart.model.table import Table, fields_of
+from flightmart.model.table import Table, fields_of, ledger_table
 from flightmart.operators.rules import combined, failed_checks, missing_values, oversized_values
 from flightmart.plans.facts import build_facts
 from flightmart.plans.flights import is_cancelled
-from flightmart.plans.intake import unseen_messages
 from flightmart.session import defaults
+from flightmart.sources.ledger import take_new_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
@@ -41,13 +41,14 @@ WEEKLY_REVENUE = Table(
     + fields_of("bigint", "payment_id", "n_messages", "revenue"),
     key=("window_start", "window_end", "payment_id"),
 )
-COUNTED_MESSAGES = Table("weekly_revenue_messages", BOOKING_FEED.pick("message_id"))
+COUNTED_MESSAGES = ledger_table("weekly_revenue_ledger")
 OVERSOLD_FLIGHTS = RevisedTable(
     "oversold_flights",
     FLIGHTS.pick("flight_id", "seats")
     + fields_of("bigint", "n_bookings", "pax_total", "pax_over")
     + fields_of("timestamp_ntz", "last_booking_ts"),
     key=["flight_id"],
+    ranges=FLIGHTS.ranges,
 )
 
 
@@ -87,7 +88,7 @@ def track_weekly_revenue(
         usable = batch.where(~faults["booking_ts"] & ~faults["amount"]).select(
             "message_id", F.col("booking_ts").cast("date").alias("day"), "payment_id", "amount"
         )
-        sales = materialize(unseen_messages(usable, store.read(COUNTED_MESSAGES)))
+        sales = take_new_messages(store, COUNTED_MESSAGES, usable)
         first_days = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
         windows = (
             sales.groupBy("day", "payment_id")
@@ -95,10 +96,7 @@ def track_weekly_revenue(
             .withColumn("window_start", F.explode(first_days))
             .withColumn("window_end", F.date_add("window_start", WINDOW_DAYS))
         )
-        return Changes(
-            replace={WEEKLY_REVENUE: _added_to(store, WEEKLY_REVENUE, windows)},
-            append={COUNTED_MESSAGES: sales},
-        )
+        return Changes(replace={WEEKLY_REVENUE: _added_to(store, WEEKLY_REVENUE, windows)})
 
     deliveries = Source(spark, source).stream(BOOKING_FEED, files_per_batch)
     drain(deliveries, store, WEEKLY_REVENUE.name, changes_for, ignores_repeats=True)
@@ -127,7 +125,7 @@ def track_oversold_flights(
     def changes_for(batch: DataFrame) -> Changes:
         changed = materialize(batch)
         oversold = (
-            changed.join(inputs.read(FLIGHTS).where(~is_cancelled()), "flight_id")
+            changed.join(inputs.near(FLIGHTS, changed).where(~is_cancelled()), "flight_id")
             .withColumn("pax_over", F.col("pax_total") - F.col("seats"))
             .where(F.col("pax_over") > 0)
         )

@@ -1,26 +1,32 @@
 """Large results in which a late row can overturn an earlier one."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.etl.compaction import compact
-from flightmart.model.table import Field, Table
+from flightmart.model.table import Field, KeyRanges, Table
 from flightmart.operators.joins import with_keys_of
 from flightmart.sources.edits import FILE_BYTES
+from flightmart.sources.ranges import KeySpans
 from flightmart.sources.store import Rows, Store
 
 
 class RevisedTable:
     """Two append-only tables: every row ever written, and the ``key`` of those since withdrawn.
 
-    A micro-batch thus writes only what it changes, however large the result has grown.
+    A micro-batch thus writes only what it changes, however large the result has grown. If the rows
+    are filed by ``ranges`` of a part of the key, it also reads only its own ranges. Withdrawn keys
+    need no filing, since they last only until the next compaction.
     """
 
-    def __init__(self, name: str, fields: Sequence[Field], key: Sequence[str]):
+    def __init__(
+        self, name: str, fields: Sequence[Field], key: Sequence[str], ranges: KeyRanges | None
+    ):
         self.name = name
-        self._written = Table(name, (*fields, Field("revision", "bigint")))
+        self._written = Table(name, (*fields, Field("revision", "bigint")), ranges=ranges)
         self._withdrawn = Table(f"{name}_withdrawn", self._written.pick(*key, "revision"))
 
     def exists(self, store: Store) -> bool:
@@ -39,8 +45,11 @@ class RevisedTable:
 
         Both tables are narrowed before they meet, so a small batch shuffles none of the history.
         """
+        read = store.read
+        if self._written.ranges and store.parts(self._written):
+            read = partial(store.within, spans=KeySpans.of(batch, self._written.ranges))
         tables = self._written, self._withdrawn
-        return _current(*(with_keys_of(store.read(table), batch, column) for table in tables))
+        return _current(*(with_keys_of(read(table), batch, column) for table in tables))
 
     def revise(self, store: Store, add: DataFrame, withdraw: DataFrame | None = None) -> Rows:
         """What to append to the store to add some rows and withdraw other, current ones."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.times import SECOND
-from flightmart.model.source import BOOKINGS
+from flightmart.model.source import BOOKINGS, TRAVELERS
 from flightmart.model.table import fields_of
 from flightmart.operators.joins import group_apart, union_all
 from flightmart.sources.scratch import materialize
@@ -27,6 +27,7 @@ CLIENT_SESSIONS = RevisedTable(
     + fields_of("timestamp_ntz", "session_start", "session_end")
     + fields_of("bigint", "n_bookings", "amount_total"),
     key=["client_id", "session_start"],
+    ranges=TRAVELERS.ranges,
 )
 
 

@@ -32,7 +32,7 @@ from flightmart.plans.calendar import times_in
 from flightmart.plans.facts import split_judged
 from flightmart.plans.flights import with_flight
 from flightmart.sources.edits import deletion
-from flightmart.sources.ledger import bitmaps_of, flag_entered, not_entered
+from flightmart.sources.ledger import flag_entered, take_new_messages
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
@@ -63,12 +63,6 @@ class Submissions:
         fields = *self.feed.fields, FAILED_RULES
         return Table(f"{self.feed.name}_refused", fields, ("message_id",), ranges=FLIGHTS.ranges)
 
-    def take_new(self, store: Store, batch: DataFrame) -> DataFrame:
-        """One row of each message that has not been seen before, and from now on has."""
-        new = materialize(not_entered(store, self.seen, batch, "message_id").distinct())
-        store.publish(append={self.seen: bitmaps_of(new, "message_id")})
-        return new
-
     def screen(self, store: Store, messages: DataFrame, *others: Table) -> tuple[DataFrame, Flags]:
         """Store the messages with the source's rules that they break, and return those as flags.
 
@@ -141,7 +135,7 @@ def follow_submissions(
 
 def _on_flights(writer: StarWriter, batch: DataFrame) -> None:
     store = writer.store
-    messages = FLIGHT_SUBMISSIONS.take_new(store, batch)
+    messages = take_new_messages(store, FLIGHT_SUBMISSIONS.seen, batch)
     screened, rules = FLIGHT_SUBMISSIONS.screen(store, messages, FLIGHT_SCHEDULE)
     judged = screened.withColumn("failed_rules", raised_names(rules))
     winners, displaced = FLIGHT_SUBMISSIONS.settle(store, judged)
@@ -155,7 +149,7 @@ def _on_flights(writer: StarWriter, batch: DataFrame) -> None:
 
 
 def _on_bookings(writer: StarWriter, batch: DataFrame) -> None:
-    _judge_bookings(writer, BOOKING_SUBMISSIONS.take_new(writer.store, batch))
+    _judge_bookings(writer, take_new_messages(writer.store, BOOKING_SUBMISSIONS.seen, batch))
 
 
 def _release_bookings(writer: StarWriter, flights: DataFrame | None = None) -> None:

@@ -21,8 +21,8 @@ from flightmart.sources.edits import FILE_BYTES
 from flightmart.sources.ledger import merged
 from flightmart.sources.store import Store
 from flightmart.streaming.dimensions import FLIGHT_INTAKE, LOOKUP_INTAKE
-from flightmart.streaming.intake import ACCEPTED_SUBMISSIONS, REFUSED_SUBMISSIONS
-from flightmart.streaming.matching import ANNOUNCEMENTS, FLIGHT_MATCHES, earliest
+from flightmart.streaming.intake import ACCEPTED_SUBMISSIONS, REFUSED_SUBMISSIONS, SEEN_SUBMISSIONS
+from flightmart.streaming.matching import ANNOUNCEMENTS, FLIGHT_MATCHES, MATCHED_MESSAGES, earliest
 from flightmart.streaming.monitors import COUNTED_MESSAGES, OVERSOLD_FLIGHTS
 from flightmart.streaming.refunds import FLIGHT_STATES, FLIGHT_SUMS, SUMMED_BOOKINGS, summed
 from flightmart.streaming.sessions import CLIENT_SESSIONS
@@ -37,15 +37,23 @@ REVISED_TABLES = (
     LOOKUP_INTAKE.accepted,
     OVERSOLD_FLIGHTS,
 )
+LEDGERS = (
+    BOOKING_LEDGER,
+    BOOKING_SUBMISSIONS.seen,
+    COUNTED_MESSAGES,
+    FLIGHT_INTAKE.seen,
+    FLIGHT_SUBMISSIONS.seen,
+    LOOKUP_INTAKE.seen,
+    MATCHED_MESSAGES,
+    SEEN_SUBMISSIONS,
+    SUMMED_BOOKINGS,
+)
 # Tables whose readers reduce the rows of a key, each with that reduction.
 FOLDED_TABLES = {
     ANNOUNCEMENTS: earliest,
-    BOOKING_LEDGER: merged,
-    BOOKING_SUBMISSIONS.seen: merged,
     FLIGHT_STATES: last_messages,
-    FLIGHT_SUBMISSIONS.seen: merged,
     FLIGHT_SUMS: partial(summed, FLIGHT_SUMS),
-    SUMMED_BOOKINGS: merged,
+    **dict.fromkeys(LEDGERS, merged),
     **dict.fromkeys(APPLIED_MESSAGES.values(), last_messages),
 }
 APPENDED_TABLES = (
@@ -53,7 +61,6 @@ APPENDED_TABLES = (
     ADDED_BOOKINGS,
     BOOKING_SUBMISSIONS.accepted,
     BOOKING_SUBMISSIONS.refused,
-    COUNTED_MESSAGES,
     DELIVERIES,
     FACT_BOOKING,
     FLIGHT_INTAKE.refused,

@@ -9,10 +9,12 @@ from flightmart.model.star import BOOKING_LEDGER, FLIGHT_SCHEDULE, SCHEDULE_COLU
 from flightmart.model.table import KeyRanges, Table, fields_of
 from flightmart.plans.calendar import on_days_of, year_of_minutes
 from flightmart.sources.edits import deletion
-from flightmart.sources.ledger import bitmaps_of, merged, not_entered
+from flightmart.sources.ledger import bitmaps_of, merged, not_entered, take_new_messages
 from flightmart.sources.ranges import MAX_INTERVALS, KeySpans, filed
 from flightmart.sources.scratch import materialize
+from flightmart.sources.source import Source
 from flightmart.sources.store import FEW_FILES, Store
+from flightmart.streaming.revised import RevisedTable
 from tests.compare import files_of, metric, plan_of, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -72,6 +74,41 @@ def test_a_batch_reads_no_more_when_the_history_grows_tenfold(spark):
     assert read_for_a_batch(2) == read_for_a_batch(20)
 
 
+def test_revising_a_result_reads_no_more_when_it_grows_tenfold(spark):
+    result, batch = RevisedTable("result", NUMBERS.fields, ["id"], NUMBERS.ranges), spark.range(150)
+
+    def read_for_a_batch(n_ranges: int) -> tuple[int, int]:
+        store, history = Store(spark), numbers(spark, 0, n_ranges * RANGE, 50)
+        store.publish(append=result.revise(store, add=history))
+        outdated = result.matching(store, spark.range(1), "id")
+        store.publish(append=result.revise(store, add=numbers(spark, 1), withdraw=outdated))
+        current = result.matching(store, batch, "id").select("id", "revision")
+        assert sorted(current.collect()) == [(0, 2), (50, 1), (100, 1)]
+        return len(current.inputFiles()), rows_read(current)
+
+    assert read_for_a_batch(2) == read_for_a_batch(20)
+
+
+def test_a_batch_reads_little_of_a_sorted_export(spark, tmp_path):
+    numbers(spark, 0, 500_000, 1, 20).write.parquet(f"{tmp_path}/numbers.parquet")
+    near = Source(spark, str(tmp_path)).near(NUMBERS, listed(spark, [7, None, 2**40]))
+    assert [row.id for row in near.collect()] == [7] and rows_read(near) <= 25_000
+
+
+def test_the_messages_of_a_failed_step_are_new_again(spark):
+    store = Store(spark)
+
+    def taken(*ids: int) -> list[int]:
+        new = take_new_messages(store, BOOKING_LEDGER, listed(spark, ids).toDF("message_id"))
+        return sorted(row.message_id for row in new.collect())
+
+    assert taken(1, 1, 2) == [1, 2]
+    with pytest.raises(InterruptedError), store.one_step():
+        assert taken(2, 3) == [3]
+        raise InterruptedError
+    assert taken(1, 3) == [3]
+
+
 def test_a_batch_reads_little_of_the_calendar(spark):
     times = spark.sql("SELECT TIMESTAMP_NTZ '2015-03-08 02:30:00' AS ts")
     days = on_days_of(materialize(year_of_minutes(spark)), times)
