@@ -1,6 +1,6 @@
-"""The flight and booking logs as streams that are always on.
+"""The lookup, flight and booking logs as streams that are always on.
 
-Their batches take turns on one store, so a booking either finds its flight or is found by it. They
+Their batches take turns on one store, so a booking either finds a parent or is found by it. They
 share their positions with ``load_and_follow``, and other jobs may publish between two batches.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from flightmart.etl.star_writer import StarWriter
 from flightmart.functions.numbers import sum_or_zero
-from flightmart.model.source import BOOKING_INSERTS, FLIGHT_INSERTS
-from flightmart.model.star import DELIVERIES, DIM_FLIGHT, UNMATCHED_BOOKINGS
+from flightmart.model.source import BOOKING_INSERTS, FLIGHT_INSERTS, LOOKUP_INSERTS
+from flightmart.model.star import DELIVERIES, DIM_FLIGHT, LOADED_BOOKINGS, UNMATCHED_BOOKINGS
 from flightmart.model.table import Table
 from flightmart.operators.joins import union_all, without_keys_of
 from flightmart.plans.facts import split_judged
@@ -26,12 +26,14 @@ from flightmart.sources.files import Folder
 from flightmart.sources.footers import read_checked
 from flightmart.sources.source import Source
 from flightmart.sources.store import Rows, Store
+from flightmart.streaming.dimensions import LOOKUP_INTAKE
 from flightmart.streaming.runner import sink
 from flightmart.streaming.upkeep import compact_all
 
 log = logging.getLogger(__name__)
 
-# A delivery is the rows of one log that share the calendar month of this time.
+# A delivery is the rows of one log that share the calendar month of this time. Lookup rows have
+# no time, so they are one delivery without a month.
 DATED_BY = {FLIGHT_INSERTS: "departure_ts", BOOKING_INSERTS: "booking_ts"}
 INTERVAL_SECONDS = 10.0
 FILES_PER_BATCH = 1000
@@ -40,7 +42,7 @@ STOP_REQUESTS = "_stop_requests"
 
 
 class LiveSync:
-    """Both streams, which run for the length of a ``with`` block.
+    """The three streams, which run for the length of a ``with`` block.
 
     Each looks for new files every ``interval_seconds``. After every ``compact_every`` batches the
     target's small files are merged, so that their number does not slow down later batches.
@@ -67,6 +69,7 @@ class LiveSync:
         self._writer.release_waiting()
         self.store.spark.streams.addListener(self._progress)
         try:
+            self._start(LOOKUP_INSERTS, self._add_lookups, LOOKUP_INTAKE.accepted.name)
             self._start(FLIGHT_INSERTS, self._add_flights)
             self._start(BOOKING_INSERTS, self._add_bookings)
         except BaseException:
@@ -75,7 +78,7 @@ class LiveSync:
         return self
 
     def __exit__(self, *_: object) -> None:
-        """Stop both streams. A batch that is cut short is redone by the next run."""
+        """Stop all streams. A batch that is cut short is redone by the next run."""
         for query in self._queries:
             query.stop()
         self.store.spark.streams.removeListener(self._progress)
@@ -87,14 +90,14 @@ class LiveSync:
             query.processAllAvailable()
 
     def has_ended(self, within_seconds: float) -> bool:
-        """Wait that long for either stream to end, and raise its failure if it had one."""
+        """Wait that long for any stream to end, and raise its failure if it had one."""
         self._progress.ended.wait(within_seconds)
         ended = [query for query in self._queries if not query.isActive]
         for query in ended:
             query.awaitTermination()
         return bool(ended)
 
-    def _start(self, feed: Table, add: Callable[[DataFrame], Rows]) -> None:
+    def _start(self, feed: Table, add: Callable[[DataFrame], Rows], name: str = "") -> None:
         def handle(batch: DataFrame) -> None:
             files = [unquote(file) for (file,) in batch.select("_file").distinct().collect()]
             if files:
@@ -110,10 +113,26 @@ class LiveSync:
             "_landed": F.col("_metadata.file_modification_time"),
         }
         inserts = replace(inserts, rows=inserts.rows.withColumns(origin))
-        writer = sink(inserts, self.store, feed.name, handle, ignores_repeats=True)
+        writer = sink(inserts, self.store, name or feed.name, handle, ignores_repeats=True)
         self._queries.append(writer.trigger(processingTime=self._interval).start())
         self._progress.names[self._queries[-1].runId] = feed.name
 
+    def _add_lookups(self, batch: DataFrame) -> Rows:
+        def members() -> DataFrame:
+            return LOOKUP_INTAKE.accepted.read(self.store).select("dimension", "member_key")
+
+        before = members()
+        self.store.apply(LOOKUP_INTAKE.changes_for(self.store, batch, check_sizes=False))
+        added = {LOOKUP_INSERTS: members().subtract(before)}
+        # Bookings are filed by flight, so those that wait for a lookup row take a search of all
+        # that wait. Only a new key is worth that.
+        released = None if added[LOOKUP_INSERTS].isEmpty() else self._writer.release_waiting()
+        if released is not None:
+            facts, _ = split_judged(released)
+            exported = self.store.read(LOADED_BOOKINGS)
+            added[BOOKING_INSERTS] = without_keys_of(facts, exported, "booking_id")
+        return added
+
     def _add_flights(self, batch: DataFrame) -> Rows:
         added = {FLIGHT_INSERTS: self._writer.add_members(DIM_FLIGHT, batch)}
         exported = self.store.near(UNMATCHED_BOOKINGS, added[FLIGHT_INSERTS])
@@ -130,7 +149,8 @@ class LiveSync:
         """Log what a batch brought to each delivery. The star's files are written by now."""
 
         def entries(of: Table, rows: DataFrame, count: str, *others: str) -> DataFrame:
-            month = F.trunc(F.col(DATED_BY[of]).cast("date"), "month").alias("delivery_month")
+            time = F.col(DATED_BY[of]) if of in DATED_BY else F.lit(None)
+            month = F.trunc(time.cast("date"), "month").alias("delivery_month")
             return rows.select(F.lit(of.name).alias("feed"), month, F.lit(1).alias(count), *others)
 
         logged = [entries(feed, batch, "n_rows", "_landed")]
@@ -173,17 +193,17 @@ def keep_in_sync(
     files_per_batch: int = FILES_PER_BATCH,
     compact_every: int = BATCHES_PER_COMPACTION,
 ) -> DataFrame:
-    """Carry each file of the flight and booking logs to the star as it lands, until told to stop.
+    """Carry each file of the three insert logs to the star as it lands, until told to stop.
 
     It also runs while the logs are idle or do not exist yet. ``request_stop`` ends it, and so does
-    the failure of either stream. Returns the ``delivery_report``.
+    the failure of any stream. Returns the ``delivery_report``.
     """
     sync = LiveSync(spark, source, target, interval_seconds, files_per_batch, compact_every)
     requests = Folder(spark, f"{sync.store.root}/{STOP_REQUESTS}")
     answered = requests.last("*.stop")
     with sync:
         while requests.last("*.stop") == answered and not sync.has_ended(interval_seconds):
-            log.debug("both streams into %s are running", sync.store.root)
+            log.debug("the streams into %s are running", sync.store.root)
     return delivery_report(spark, sync.store.root)
 
 
@@ -198,7 +218,7 @@ def delivery_report(spark: SparkSession, source: str) -> DataFrame:
 
     ``n_rows`` counts the rows delivered, copies included, and ``n_added`` the keys that have
     entered the star so far. ``lag_seconds`` runs from the first file's modification time until its
-    batch was written.
+    batch was written. The lookup log has one row, with a null month.
     """
     lag = (F.unix_micros("processed_at") - F.unix_micros("landed_at")) / 1e6
     return (

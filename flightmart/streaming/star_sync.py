@@ -79,6 +79,11 @@ def load_and_follow(
     inputs, store = Source(spark, source), Store(spark, target)
     ensure_star(inputs, store)
     _follow_logs(inputs, store, files_per_batch)
+    return member_totals(inputs, store)
+
+
+def member_totals(inputs: Source, store: Store) -> DataFrame:
+    """Every stored member with its facts, and whether it was ``streamed`` rather than exported."""
     return union_all(_member_totals(inputs, store, dimension) for dimension in COPIED_FROM)
 
 

@@ -10,7 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from flightmart import etl, streaming
 from flightmart.model.source import BOOKINGS, FLIGHTS
-from flightmart.model.star import BOOKING_LEDGER, DIM_FLIGHT, FACT_BOOKING, REJECTED_BOOKINGS
+from flightmart.model.star import (
+    BOOKING_LEDGER,
+    DIM_CABIN,
+    DIM_FLIGHT,
+    FACT_BOOKING,
+    REJECTED_BOOKINGS,
+)
 from flightmart.sources.store import Store
 from flightmart.streaming.live import LiveSync
 from flightmart.streaming.submissions import BOOKING_SUBMISSIONS, FLIGHT_SUBMISSIONS
@@ -54,13 +60,37 @@ def test_files_that_land_while_the_streams_run_reach_the_star_once(spark, tmp_pa
     assert (bookings[2:], flights[2:4]) == ((7, 2, delivery.lag_seconds), (3, 1))
 
 
+def test_a_lookup_row_that_lands_late_releases_its_bookings(spark, tmp_path, target, stored):
+    export = write_source(tmp_path / "export", flights=[flight(1)])
+    etl.load_warehouse(spark, export, target)
+
+    def cabin(message_id: int, cabin_id: int, name: str | None) -> dict:
+        offered = {"table_name": "cabins", "cabin_id": cabin_id, "cabin_name": name}
+        return {"message_id": message_id} | offered
+
+    suite = cabin(5, 77, "Suite")
+    with LiveSync(spark, str(tmp_path), target, interval_seconds=0.1) as sync:
+        land(tmp_path, booking_inserts=[booking(1, cabin_id=77), booking(2, cabin_id=78)])
+        sync.catch_up()
+        assert stored(REJECTED_BOOKINGS, "booking_id") == [1, 2]
+        land(tmp_path, lookup_inserts=[suite, suite, cabin(6, 78, None), cabin(7, 1, "Known")])
+        sync.catch_up()
+        land(tmp_path, lookup_inserts=[suite, cabin(4, 77, "Loft")])
+        sync.catch_up()
+    assert stored(FACT_BOOKING, "cabin_id") == [77]
+    assert stored(REJECTED_BOOKINGS, "booking_id", "failed_rules") == [(2, "cabin_id")]
+    assert {"Loft", "Suite", "Known"} & set(stored(DIM_CABIN, "cabin_name")) == {"Loft"}
+    report = sorted(row[:4] for row in streaming.delivery_report(spark, target).collect())
+    assert report == [("booking_inserts", FEBRUARY, 2, 1), ("lookup_inserts", None, 6, 1)]
+
+
 def test_idle_streams_run_until_asked_to_stop_or_until_one_fails(spark, tmp_path, target, caplog):
     session = spark.newSession()
     caplog.set_level(logging.INFO, "flightmart.streaming.live")
     streaming.request_stop(session, target)
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(streaming.keep_in_sync, session, str(tmp_path), target, 0.1)
-        while len(session.streams.active) < 2 and not running.done():
+        while len(session.streams.active) < 3 and not running.done():
             time.sleep(0.1)
         time.sleep(1)
         was_running = running.running()
