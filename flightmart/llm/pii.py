@@ -75,6 +75,7 @@ PATTERN_CHECKS: dict[str, Callable[[str], bool]] = {
     "phone": lambda value: 8 <= len(_digits(value)) <= 15,
 }
 TAG_CHECKS: dict[str, Callable[[str], bool]] = {
+    "address": lambda value: bool(_digits(value)) and len(value.split()) <= 12,
     "email": lambda value: bool(SPELT_DOMAIN.search(value)),
     "ip": lambda value: value.count(":") > 2,
     "name": lambda value: len(value.split()) <= 4,

@@ -17,10 +17,13 @@ LAYOUTS = {
         "# ^% Road",
         "## ^% Avenue",
         "## ^% Lane",
+        "## ^% Place",
+        "### ^% St",
         "### ^% Street",
         "### ^% ^% Drive",
         "#### ^% Blvd",
         "#### ^% Street",
+        "#### ^% ^% Way",
     ),
     "card": (
         "################",
@@ -39,7 +42,14 @@ LAYOUTS = {
         "% at % dot %",
         "%.% [at] %.%",
     ),
-    "ip": ("1##.1#.#.#", "1#.#.1##.##", "1##.1##.1##.1##", ":".join(["????"] * 8)),
+    "ip": (
+        "1##.1#.#.#",
+        "1#.#.1##.##",
+        "1##.1##.1##.1##",
+        ":".join(["????"] * 8),
+        "2###:???::????:???:????",
+        "fe80::????:????:????:????",
+    ),
     "name": ("^% ^%", "^% ^%", "^% ^. ^%", "^% ^%-^%", "^%"),
     "phone": (
         "(###) ###-####",
@@ -49,6 +59,12 @@ LAYOUTS = {
         "+# (###) ###-####",
         "+## ## #### ####",
         "+###########",
+        "0# ## ## ## ##",
+        "0## #### ####",
+        "0## ########",
+        "0### ### ####",
+        "0#### ######",
+        "(0#) #### ####",
     ),
     "ssn": ("###-##-####",),
 }
@@ -58,7 +74,10 @@ INTRODUCTIONS = {
     "card": ("", "", "card", "Visa", "card number:"),
     "email": ("", "", "write to", "email:", "contact"),
     "ip": ("", "", "host", "IP", "from server"),
-    "name": ("Mr.", "Mrs.", "Ms", "Dr.", "Herr", "Dear", "my name is", "Name:", "Regards,"),
+    "name": (
+        *("Mr.", "Mrs.", "Ms", "Dr.", "Herr", "Dear", "my name is", "Name:", "Regards,"),
+        *("Author:", "Contact:", "Recipient:"),
+    ),
     "phone": ("", "", "call", "Tel.", "phone:", "or fax"),
     "ssn": ("", "", "SSN", "social security number"),
 }
@@ -111,6 +130,18 @@ DECOYS = (
     "Road",
     "call",
     "card",
+    "0#",
+    "0###",
+    "0.## #.##",
+    "## ## ## ## ##",
+    "#### #### ###",
+    "^%: ^% ^%",
+    "Contact ^% ^%",
+    "| Contact | ^% ^%",
+    "the author",
+    "the ^% Court",
+    "this way",
+    "a place",
     "|",
     "-",
 )

@@ -23,8 +23,9 @@ CUES = {
     "name": "name named",
     "number": "build id invoice isbn order serial version",
     "phone": "call cell fax mobile phone tel telephone",
+    "role": "applicant attn author contact customer patient recipient sender",
     "ssn": "security ssn",
-    "street": "ave avenue blvd boulevard drive lane rd road street",
+    "street": "ave avenue blvd boulevard court drive lane place rd road square st street way",
     "title": "dr frau herr miss mme mr mrs ms prof sr sra",
 }
 CUE_OF_WORD = {word: cue for cue, words in CUES.items() for word in words.split()}
@@ -48,8 +49,10 @@ class ShapedWords:
         shapes = _shapes(words.distinct).dictionary_encode()
         bare = pc.ascii_lower(pc.ascii_trim(words.distinct, punctuation))
         cue_words = pc.index_in(bare, pa.array(CUE_OF_WORD.keys(), bare.type))
-        cues = [*CUE_OF_WORD.values(), ""]
-        cue_numbers = cue_words.fill_null(len(cues) - 1).to_numpy()
+        # Most countries start a national phone number with a zero, which no quantity does.
+        cues = [*CUE_OF_WORD.values(), "leading zero", ""]
+        others = pc.if_else(pc.starts_with(bare, "0"), len(cues) - 2, len(cues) - 1)
+        cue_numbers = pc.coalesce(cue_words, others).to_numpy()
         pairs = shapes.indices.to_numpy() * len(cues) + cue_numbers
         types = pa.array(pairs).dictionary_encode()
         names = shapes.dictionary.cast(pa.string()).to_pylist()

@@ -15,6 +15,7 @@ from flightmart.llm.pii import fit_pii_tagger
 from flightmart.llm.pii_examples import made_up_examples
 from flightmart.llm.word_shapes import ShapedWords
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, odd_rows
+from tests.llm.pii_sentences import labelled
 from tests.tables import read_rows
 
 EXAMPLES = "text string, spans array<struct<kind string, start long, end long>>"
@@ -107,6 +108,13 @@ def test_held_out_examples_are_tagged(spark, tagger):
     assert len(expected & tagged) >= 0.95 * max(len(expected), len(tagged))
 
 
+def test_precision_and_recall_on_sentences_written_by_hand(tagger):
+    texts, expected = labelled()
+    found = tagger.find(pa.array(texts))
+    tagged = {(number, *span[:3]) for number, spans in enumerate(found) for span in spans}
+    assert len(expected & tagged) >= max(0.9 * len(tagged), 0.8 * len(expected))
+
+
 def test_the_field_masks_what_no_pattern_finds(spark, tagger):
     expected = {
         "𝒩é\nPlease ask Dr. Élise Moreau about it.": "𝒩é\nPlease ask Dr. [NAME] about it.",
@@ -117,6 +125,7 @@ def test_the_field_masks_what_no_pattern_finds(spark, tagger):
         "see 1.2.3.4@b.test now": "see [EMAIL] now",
     }
     unchanged = ["On 2015-02-01 we met at the New York fair, order 4111111111111112.", *ODD_TEXTS]
+    unchanged.append(f"Some noise. {'St ' * 100}ends here.")
     expected |= {text: text for text in unchanged}
     masked = documents(spark, enumerate(expected)).select("text", tagger.masked("text"))
     assert dict(masked.collect()) == expected
