@@ -184,7 +184,8 @@ class _Search:
         """
         pairs = join_skewed(materialize(pairs), self._items, "item")
         reach = (F.length("item_tokens") / TOKEN_BYTES).cast("long")
-        ends = {"start": F.greatest(F.col("first") - reach, F.lit(0)), "stop": F.col("last") + reach}
+        first, last = F.col("first"), F.col("last")
+        ends = {"start": F.greatest(first - reach, F.lit(0)), "stop": last + reach}
         start, stop = ((F.col(end) * TOKEN_BYTES).cast("int") for end in ends)
         return (
             pairs.join(suspects.drop("seeds"), "row")

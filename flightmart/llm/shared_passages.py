@@ -48,7 +48,7 @@ class FullMasks:
         chosen = ({0, *rest} for rest in combinations(range(1, self.window), self.needed - 1))
         self.positions = [*chosen, *(set(range(length)) for length in range(1, self.needed))]
         self.placements = [
-            *((mask, shift) for mask in seeds.masks for shift in range(self.window - len(mask) + 1)),
+            *((mask, at) for mask in seeds.masks for at in range(self.window - len(mask) + 1)),
             *((mask, 0) for mask in seeds.whole_masks.values()),
         ]
 

@@ -1,14 +1,18 @@
 """Disguised insults are restored and scored. The texts and their disguises are made up."""
 
 from itertools import product
+from math import exp, log1p, sqrt
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flightmart.llm import jobs
 from flightmart.llm.deobfuscation import WORD_START, readings
-from flightmart.llm.toxicity import fit_toxicity
+from flightmart.llm.spelling import Terms
+from flightmart.llm.text import Words
+from flightmart.llm.toxicity import PASSAGE_WORDS, _features, fit_toxicity
 from tests.compare import rows_of
 from tests.llm.corpus import documents, frame, odd_rows, prose
 
@@ -94,6 +98,30 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert min(scores[: len(toxic)]) > 0.8 and max(scores[len(toxic) :]) < 0.1
 
 
+def test_the_score_equals_trying_every_passage_in_plain_python(spark, model):
+    random, lexicon = Random(4), model.lexicon.value
+    weights = dict(zip(lexicon.features, lexicon.weights, strict=True))
+    texts = [
+        with_words(random, n_words, random.choices(INSULTS, k=n_insults))
+        for n_words, n_insults in product((0, 20, 149, 150, 400), (0, 1, 2, 9))
+    ]
+
+    def weight(word: str) -> float:
+        terms = _features(Terms(Words.of(pa.array([word])).distinct)).T
+        return sum(max(weights.get(feature, 0) for feature in term) for term in terms)
+
+    def score(text: str) -> float:
+        evidence = list(map(weight, text.split()))
+        worst = max(sum(evidence[at : at + PASSAGE_WORDS]) for at in range(len(evidence) + 1))
+        overall = sum(evidence) / sqrt(1 + len(evidence) / PASSAGE_WORDS)
+        return 1 / (1 + exp(-model.slopes @ [log1p(worst), log1p(overall)] - model.intercept))
+
+    expected = list(map(score, applied(spark, model.restore("text"), texts)))
+    assert applied(spark, model.score("text"), texts) == pytest.approx(expected, rel=1e-5)
+    vocabulary = {*" ".join(texts).split(), *HARMLESS, "teapot"}
+    assert set(filter(weight, vocabulary)) == set(INSULTS)
+
+
 def test_an_outburst_at_the_end_of_a_long_text_is_dropped_and_odd_rows_stay(spark, model):
     outburst = (1, f"{prose(Random(2), 20_000)} {' '.join(INSULTS * 2)}")
     kept = model.drop_toxic(documents(spark, [outburst, *odd_rows()]))

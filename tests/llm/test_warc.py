@@ -1,7 +1,9 @@
 """Archives read back what was written. The damaged ones are corrupted on purpose."""
 
 import io
+from base64 import b32encode
 from collections import Counter
+from hashlib import sha1
 from pathlib import Path
 from random import Random
 
@@ -21,6 +23,7 @@ from flightmart.llm.warc_format import (
 )
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, frame, prose
+from tests.tables import read_rows
 
 HEADERS = {
     "WARC-Type": "resource",
@@ -160,3 +163,17 @@ def test_the_job_matches_its_sql(spark, sample, tmp_path):
     copies = rows.selectExpr("-page_id - 1", "url", "if(page_id % 3 = 0, NULL, html)")
     rows.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
     assert_matches_sql(jobs.archive_pages(spark, tmp_path), jobs.archive_pages, tmp_path)
+
+
+def test_the_job_equals_plain_python(spark, tiny_sample, tmp_path):
+    htmls = [page["html"] for page in read_rows(tiny_sample, "pages")]
+    htmls += [*ODD_TEXTS, None, "", *htmls[:5]]
+    rows = [(page_id, None, html) for page_id, html in enumerate(htmls)]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    payloads = [(html or "").encode() for html in htmls]
+    last_with = {payload: page_id for page_id, payload in enumerate(payloads)}
+    assert sorted(jobs.archive_pages(spark, tmp_path).collect()) == [
+        (page_id, len(payload), b32encode(sha1(payload).digest()).decode())
+        + (("response", None) if last_with[payload] == page_id else ("revisit", last_with[payload]))
+        for page_id, payload in enumerate(payloads)
+    ]
