@@ -5,13 +5,20 @@ keep a large group out of a single task, its timeline is cut into blocks that ar
 parallel. A block depends on its predecessor only through the capacity that this one used beyond
 their border. Blocks are served again while that figure changes; the first block is right at once
 and each pass settles at least one more, so the result is exactly the sequential one.
+
+Successive demands of one instant travel and are served as a run: one row with two arrays. Those of
+a large group are sorted and packed by many tasks, so the steps of the task that serves a block
+follow its supplies and instants rather than its demands.
 """
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from itertools import accumulate, pairwise, starmap
 from operator import itemgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +31,17 @@ from flightmart.sources.shipping import ship_package
 
 # A group of up to this many demands and supplies is served by one task in a few seconds.
 MAX_UNCUT_ROWS = 500_000
+# Every step looks at a whole run, so longer ones would save rows but cost time.
+MAX_RUN = 1024
 
 _QUEUE = ["group", "block"]
-_EVENT = [*_QUEUE, "is_demand", "id", "opens", "time", "quantity"]
-_PLACEMENT = [*_QUEUE, "demand_id", "supply_id", "supply_time", "quantity"]
+_ORDER = [*_QUEUE, "opens", "is_demand", "priority", "id"]
+_EVENT = [*_ORDER, "time", "quantity"]
+_RUN_DDL = "ids array<long>, quantities array<long>"
+_PLACEMENT_DDL = (
+    "`group` long, block long, supply_id long, supply_time long, quantity long,"
+    " demand_ids array<long>"
+)
 
 
 def first_fit(
@@ -67,14 +81,14 @@ def first_fit(
         .withColumn("opens", opens)
         .withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
     )
-    if groups.where("is_cut").isEmpty():
-        placed = _serve(queues)
-    else:
+    placed = _serve(queues.where("NOT is_cut").select(_EVENT), is_packed=False)
+    if not groups.where("is_cut").isEmpty():
         cut = materialize(_without_idle_supplies(queues.where("is_cut")))
         cut = supersede(cut, _without_hopeless_demands(cut))
-        placed = _serve(queues.where(~F.col("is_cut"))).unionByName(_settle(cut, reach_us), True)
+        cut = supersede(cut, _in_runs(cut))
+        placed = placed.unionByName(_settle(cut, reach_us), allowMissingColumns=True)
         release(cut)
-    return placed.select("demand_id", "supply_id")
+    return placed.select(F.explode("demand_ids").alias("demand_id"), "supply_id")
 
 
 def _block(time: Column, reach_us: int) -> Column:
@@ -150,13 +164,27 @@ def _used_across_borders(placed: DataFrame, reach_us: int) -> DataFrame:
     return crossing.groupBy(*_QUEUE, "id").agg(F.sum("quantity").alias("used"))
 
 
-def _serve(queues: DataFrame) -> DataFrame:
-    return (
-        queues.repartition(*_QUEUE)
-        .sortWithinPartitions(*_QUEUE, "opens", "is_demand", "priority", "id")
-        .select(_EVENT)
-        .mapInArrow(_serve_sorted, ", ".join(f"`{name}` bigint" for name in _PLACEMENT))
-    )
+def _in_runs(queues: DataFrame) -> DataFrame:
+    """Pack the queues into runs. Every task takes a range of them, however they are grouped."""
+    ranges = queues.select(_EVENT).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    return ranges.mapInArrow(_pack, f"{ranges.schema.toDDL()}, {_RUN_DDL}")
+
+
+def _serve(queues: DataFrame, is_packed: bool = True) -> DataFrame:
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _serve_runs(batches if is_packed else _pack(batches))
+
+    in_order = queues.repartition(*_QUEUE).sortWithinPartitions(*_ORDER)
+    return in_order.mapInArrow(serve, _PLACEMENT_DDL)
+
+
+class Placement(NamedTuple):
+    """Demands that together take ``quantity`` from one supply."""
+
+    supply_id: int
+    supply_time: int
+    quantity: int
+    demand_ids: np.ndarray
 
 
 class OpenSupplies:
@@ -181,32 +209,64 @@ class OpenSupplies:
             self._n_after_eviction = len(kept)
         self._supplies.append([time, key, quantity])
 
-    def take(self, time: int, quantity: int) -> tuple[int, int] | None:
-        """Take ``quantity`` from the first supply after ``time`` that has it; its key and time."""
+    def serve(self, time: int, ids: np.ndarray, quantities: np.ndarray) -> Iterator[Placement]:
+        """Place a run of demands at ``time``, filling one supply after another.
+
+        No waiting demand fits a supply before the first that fits the smallest. That one takes
+        those that fit it, in order, up to the first for which too little is left. So a supply costs
+        at most one step per different quantity, however many demands it takes.
+        """
+        while len(ids) and (supply := self._first_with(time, int(quantities.min()))):
+            supply_time, key, left = supply
+            fits = quantities <= left
+            taken = fits & (np.cumsum(quantities * fits) <= left)
+            supply[2] -= int(quantities @ taken)
+            yield Placement(key, supply_time, left - supply[2], ids[taken])
+            ids, quantities = ids[~taken], quantities[~taken]
+
+    def _first_with(self, time: int, quantity: int) -> list[int] | None:
         supplies = self._supplies
         at = bisect_right(supplies, time, self._resume_at.get(quantity, 0), key=itemgetter(0))
         while at < len(supplies) and supplies[at][2] < quantity:
             at += 1
         self._resume_at[quantity] = at
-        if at == len(supplies):
-            return None
-        supplies[at][2] -= quantity
-        return supplies[at][1], supplies[at][0]
-
-
-def _serve_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return supplies[at] if at < len(supplies) else None
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each run of sorted events, with the ``ids`` and ``quantities`` of all."""
+    for batch in filter(len, batches):
+        is_first = ~batch["is_demand"].to_numpy(zero_copy_only=False)
+        is_first[1:] |= is_first[:-1]
+        is_first[::MAX_RUN] = True
+        for name in (*_QUEUE, "time"):
+            is_first[1:] |= np.diff(batch[name].fill_null(0)) != 0
+        starts = np.flatnonzero(is_first)
+        bounds, runs = np.append(starts, len(batch)), batch.take(starts)
+        for name, member in (("ids", "id"), ("quantities", "quantity")):
+            members = pa.ListArray.from_arrays(bounds, batch[member].cast(pa.int64()))
+            runs = runs.append_column(name, members)
+        yield runs
+
+
+def _serve_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Serve the queues of one task."""
     queue = None
     for batch in batches:
         placements = []
-        columns = (column.to_pylist() for column in batch.columns)
-        for group, block, is_demand, key, opens, time, quantity in zip(*columns, strict=True):
+        ids, quantities = (batch[name].flatten().to_numpy() for name in ("ids", "quantities"))
+        bounds = accumulate(batch["ids"].value_lengths().to_pylist(), initial=0)
+        columns = (batch[name].to_pylist() for name in _EVENT if name != "priority")
+        runs = zip(starmap(slice, pairwise(bounds)), *columns, strict=True)
+        for run, group, block, opens, is_demand, key, time, quantity in runs:
             if (group, block) != queue:
                 queue, supplies = (group, block), OpenSupplies()
-            if not is_demand:
+            if is_demand:
+                served = supplies.serve(time, ids[run], quantities[run])
+                placements.extend((*queue, *placement) for placement in served)
+            else:
                 supplies.add(key, time, quantity, now=opens)
-            elif supply := supplies.take(time, quantity):
-                placements.append((group, block, key, *supply, quantity))
         if placements:
-            arrays = [pa.array(values, pa.int64()) for values in zip(*placements, strict=True)]
-            yield pa.record_batch(arrays, names=_PLACEMENT)
+            *numbers, demand_ids = zip(*placements, strict=True)
+            arrays = [*(pa.array(values, pa.int64()) for values in numbers), pa.array(demand_ids)]
+            yield pa.record_batch(arrays, names=[*_QUEUE, *Placement._fields])
