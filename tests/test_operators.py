@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators import ordered
 from flightmart.operators.allocation import OpenSupplies, first_fit
+from flightmart.operators.bloom import BloomFilter, join_sieved
 from flightmart.operators.components import connected_components
 from flightmart.operators.dependencies import varies
 from flightmart.operators.keys import assign_keys
@@ -18,7 +20,7 @@ from flightmart.operators.ordered import OrderedGroups, highest, lowest, total
 from flightmart.operators.pagerank import pagerank
 from flightmart.operators.paths import earliest_journeys, fewest_hops
 from tests import brute_force
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, metric, rows_of
 from tests.tables import at
 
 
@@ -129,10 +131,66 @@ def test_supplies_that_are_past_or_used_up_leave_the_task():
     supplies = OpenSupplies()
     for now in range(10_000):
         supplies.add(key=now, time=now + 10, quantity=5, now=now)
-        assert supplies.take(now, 5 - now % 2) == (now, now + 10)
+        (placement,) = supplies.serve(now, np.array([now]), np.array([5 - now % 2]))
+        assert (placement.supply_id, placement.supply_time) == (now, now + 10)
     assert len(supplies) < 20
 
 
+def test_a_run_takes_steps_by_its_supplies_and_not_by_its_demands():
+    quantities = np.random.default_rng(2).integers(1, 6, 5000)
+    start, supplies = at("2015-01-01"), OpenSupplies()
+    for key in range(10):
+        supplies.add(key, time=1, quantity=1001 + key, now=0)
+    steps = list(supplies.serve(0, np.arange(5000), quantities))
+    expected = brute_force.first_fit(
+        [dict(lane=0, id=i, time=start, quantity=n, priority=0) for i, n in enumerate(quantities)],
+        [dict(lane=0, id=i, time=start + timedelta(1), quantity=1001 + i) for i in range(10)],
+        timedelta(1),
+    )
+    assert {i: step.supply_id for step in steps for i in step.demand_ids} == expected
+    assert len(steps) <= 30 and len(expected) > 3000
+
+
+@pytest.mark.parametrize("max_uncut_rows", [5000, 500_000])
+def test_a_dominant_group_with_crowded_instants_is_served_sequentially(spark, max_uncut_rows):
+    rng, reach = random.Random(8), timedelta(hours=4)
+
+    def row(i: int, hours: int, quantity: int) -> dict:
+        time = at("2015-01-01") + timedelta(hours=hours)
+        return {"lane": rng.choice("aaaaaaaabc"), "id": i, "time": time, "quantity": quantity}
+
+    demands = [
+        row(i, rng.choice([1, 9, 11, 11, 11, 12, 13]), rng.choice([1, 2, 2, 3, 7, 90]))
+        | {"priority": rng.randrange(500)}
+        for i in range(30_000)
+    ]
+    supplies = [row(i, rng.randrange(18), rng.randint(1, 4000)) for i in range(120)]
+    frames = [spark.createDataFrame(pa.Table.from_pylist(side)) for side in (demands, supplies)]
+    placed = sorted(first_fit(*frames, ["lane"], reach, max_uncut_rows).collect())
+    assert placed == sorted(brute_force.first_fit(demands, supplies, reach).items())
+    assert 5000 < len(placed) < 25_000
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti", "left"])
+def test_rows_that_miss_the_bloom_filter_are_not_shuffled(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(40_000).selectExpr("nullif(id, 7) AS key", "id AS _word", "-id AS _key")
+    keys = session.range(0, 50_000, 20).selectExpr("nullif(id, 40) AS key", "string(id) AS name")
+    sieved = join_sieved(rows, F.col("key"), keys, how)
+    assert rows_of(sieved) == rows_of(rows.join(keys, "key", how))
+    assert max(metric(sieved, "Exchange", "shuffleRecordsWritten")) < 4000
+
+
+def test_an_overfull_bloom_filter_stays_small_and_loses_no_key(spark):
+    keys = spark.range(5000)
+    bloom = BloomFilter.of(keys, max_words=16)
+    assert bloom.words.count() == 16
+    assert [side.count() for side in bloom.split(keys, F.col("id"))] == [5000, 0]
+    nothing = BloomFilter.of(keys.limit(0))
+    assert [side.count() for side in nothing.split(keys, F.col("id"))] == [0, 5000]
+
+
 def test_paths_are_the_same_by_joins_as_by_searches(spark):
     rng, rows = random.Random(7), []
     for _ in range(60):
