@@ -1,4 +1,4 @@
-"""Removing documents that an operator has named, without shuffling the others if they are few.
+"""Removing documents that an operator has named, while nearly all others stay in their tasks.
 
 A document is named by its ``doc_id`` together with a hash of its text, so that rows with a null or
 reused id are told apart.
@@ -7,6 +7,7 @@ reused id are told apart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.bloom import join_sieved
 from flightmart.sources.scratch import materialize
 
 
@@ -27,6 +28,4 @@ def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _filter(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    # Once stored, the keys have a known size, by which Spark broadcasts or shuffles them.
-    keys = materialize(keys.toDF("key").distinct())
-    return documents.join(keys, document_key() == keys["key"], how)
+    return join_sieved(documents, document_key(), materialize(keys.toDF("key").distinct()), how)

@@ -16,7 +16,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +29,7 @@ from flightmart.llm.warc_format import (
     encode_record,
     read_entries,
 )
+from flightmart.operators.bloom import join_sieved
 from flightmart.operators.joins import join_skewed
 from flightmart.sources.files import Folder
 from flightmart.sources.scratch import materialize, supersede
@@ -120,7 +121,7 @@ def write_archives(
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     folder = Folder(spark, folder).address
     write = partial(_write_partition, folder, _train_dictionary(pages, date), date, archive_bytes)
-    records = pages.join(_revisits(pages, min_revisit_bytes), ["page_id", "content"], "left")
+    records = join_sieved(pages, _page_key(), _revisits(pages, min_revisit_bytes), "left")
     manifest = records.mapInArrow(write, "path string, n_records long, n_bytes long")
     manifest.write.parquet(f"{folder}/{MANIFEST}")
     return spark.read.schema(manifest.schema).parquet(f"{folder}/{MANIFEST}")
@@ -135,7 +136,12 @@ def _revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     copies = join_skewed(large, materialize(groups.where(F.col("n") > 1)), "content")
     revisits = copies.where(F.col("page_id") < F.col("original.page_id"))
-    return materialize(revisits.select("page_id", "content", "original").distinct())
+    revisits = revisits.select("page_id", "content", "original").distinct()
+    return materialize(revisits.select(_page_key().alias("page"), "original"))
+
+
+def _page_key() -> Column:
+    return F.struct("page_id", "content")
 
 
 def _train_dictionary(pages: DataFrame, date: str) -> bytes:
