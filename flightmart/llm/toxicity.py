@@ -5,7 +5,7 @@ toxic documents, each with the log of how much more. A text is judged by that ev
 passage and over its whole length, so a long text neither hides an outburst nor adds up stray words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import log
@@ -22,13 +22,14 @@ from flightmart.llm.deobfuscation import Deobfuscator
 from flightmart.llm.fitting import fit_logistic, sample_per_label, sigmoid
 from flightmart.llm.spelling import Terms
 from flightmart.llm.text import Words, map_text_rows, map_texts
-from flightmart.sources.scratch import materialize
+from flightmart.session import concurrently
+from flightmart.sources.scratch import materialize, transient
 
 # Words and stems are hashed to this many bits, which bounds the lexicon.
 FEATURE_BITS = 24
 STEM_LENGTHS = (5, 7)
 # An example has a vote for a stem from each different word with that stem, up to this many. So a
-# few examples can establish a family of words, but one alone cannot.
+# few examples can establish a family of words, but one alone cannot. See ``compare_vote_limits``.
 MAX_VOTES = 3
 PASSAGE_WORDS = 150
 # A feature enters the lexicon if its log-likelihood ratio against "no difference" reaches
@@ -95,7 +96,10 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, examples_per_label: int = 10_000
+    documents: DataFrame,
+    labels: DataFrame,
+    examples_per_label: int = 10_000,
+    max_votes: int = MAX_VOTES,
 ) -> ToxicityModel:
     """Learn spelling from every ``text`` of ``documents``, and toxicity from labelled ones.
 
@@ -104,16 +108,58 @@ def fit_toxicity(
     Copies and near copies among them count once. With no toxic example, nothing scores as toxic.
     Other columns are ignored.
     """
-    context = documents.sparkSession.sparkContext
-    deobfuscator = context.broadcast(Deobfuscator.fit(documents))
+    deobfuscator = documents.sparkSession.sparkContext.broadcast(Deobfuscator.fit(documents))
+    examples, stands_for = _examples(documents, labels, deobfuscator, examples_per_label)
+    return _fit(examples, stands_for, deobfuscator, max_votes)
+
+
+def compare_vote_limits(
+    documents: DataFrame,
+    labels: DataFrame,
+    limits: Sequence[int] = (1, 2, 3, 4, 5),
+    n_folds: int = 3,
+    examples_per_label: int = 10_000,
+) -> dict[int, float]:
+    """The cross-validated squared error of the score with each of the ``limits`` as ``max_votes``.
+
+    Only the examples that ``fit_toxicity`` would learn from take part, so labels kept for a final
+    test stay unseen. Near copies are one example and cannot lie in two folds. Without examples,
+    all errors are 0.
+    """
+    spark = documents.sparkSession
+    deobfuscator = spark.sparkContext.broadcast(Deobfuscator.fit(documents))
+
+    def error(limit: int, fold: int) -> float:
+        is_tested = F.pmod(F.xxhash64("text"), F.lit(n_folds)) == fold
+        model = _fit(examples.where(~is_tested), stands_for, deobfuscator, limit)
+        squared = F.lit(stands_for)[F.col("label")] * (model.score("text") - F.col("label")) ** 2
+        return examples.where(is_tested).select(F.sum(squared)).first()[0] or 0.0
+
+    with transient():
+        examples, stands_for = _examples(documents, labels, deobfuscator, examples_per_label)
+        weight = examples.select(F.sum(F.lit(stands_for)[F.col("label")])).first()[0] or 1.0
+        folds = {n: [partial(error, n, fold) for fold in range(n_folds)] for n in limits}
+        return {limit: sum(concurrently(spark, folds[limit])) / weight for limit in limits}
+
+
+def _examples(
+    documents: DataFrame, labels: DataFrame, deobfuscator: Broadcast, examples_per_label: int
+) -> tuple[DataFrame, list[float]]:
+    """The stored examples, and per label how many labelled documents each stands for."""
     labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     labelled = labelled.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     sizes = dict(labelled.groupBy("label").count().collect())
     chosen = sample_per_label(labelled, sizes, examples_per_label)
-    examples = _restored_examples(documents, chosen, deobfuscator)
-    n_examples = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
+    stands_for = [max(sizes.get(label, 0) / examples_per_label, 1.0) for label in (0, 1)]
+    return _restored_examples(documents, chosen, deobfuscator), stands_for
+
 
-    lexicon, lexicons_without = _fit_lexicons(examples, n_examples)
+def _fit(
+    examples: DataFrame, stands_for: Sequence[float], deobfuscator: Broadcast, max_votes: int
+) -> ToxicityModel:
+    context = examples.sparkSession.sparkContext
+    n_examples = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
+    lexicon, lexicons_without = _fit_lexicons(examples, n_examples, max_votes)
     measured = map_text_rows(
         examples,
         partial(_measure_examples, context.broadcast(lexicons_without)),
@@ -122,7 +168,6 @@ def fit_toxicity(
     # One made-up clean example without evidence settles the case of no examples at all.
     measured = np.array([(0, 0.0, 0.0), *sorted(measured.collect())])
     is_toxic = measured[:, 0] == 1
-    stands_for = [max(sizes.get(label, 0) / examples_per_label, 1) for label in (0, 1)]
     weights = np.where(is_toxic, stands_for[1], stands_for[0])
     slopes, intercept = fit_logistic(measured[:, 1:], is_toxic, weights / weights.mean(), 1.0)
     return ToxicityModel(deobfuscator, context.broadcast(lexicon), slopes, intercept)
@@ -160,20 +205,22 @@ def _restored_examples(documents: DataFrame, chosen: DataFrame, model: Broadcast
     return materialize(one_each.drop("family"))
 
 
-def _fit_lexicons(examples: DataFrame, n_examples: dict) -> tuple[Lexicon, dict[int, Lexicon]]:
+def _fit_lexicons(
+    examples: DataFrame, n_examples: dict, max_votes: int
+) -> tuple[Lexicon, dict[int, Lexicon]]:
     """The lexicon, and per label the one that an example of it would meet had it been left out."""
     names = "clean_votes", "toxic_votes", "clean_voters", "toxic_voters"
     schema = ", ".join(f"{name} long" for name in ("feature", *names))
-    counts = map_text_rows(examples, _count_votes, schema)
+    counts = map_text_rows(examples, partial(_count_votes, max_votes), schema)
     counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in names))
     clean, toxic = F.col("clean_votes"), F.col("toxic_votes")
     one_clean = clean / F.greatest("clean_voters", F.lit(1))
     one_toxic = toxic / F.greatest("toxic_voters", F.lit(1))
     weighted = counts.select(
         "feature",
-        _evidence(clean, toxic, n_examples).alias("all"),
-        _evidence(clean - one_clean, toxic, n_examples).alias("0"),
-        _evidence(clean, toxic - one_toxic, n_examples).alias("1"),
+        _evidence(clean, toxic, n_examples, max_votes).alias("all"),
+        _evidence(clean - one_clean, toxic, n_examples, max_votes).alias("0"),
+        _evidence(clean, toxic - one_toxic, n_examples, max_votes).alias("1"),
     )
     table = weighted.where(F.greatest("all", "0", "1") > 0).toArrow().sort_by("feature")
     features, *weights = (column.to_numpy() for column in table.columns)
@@ -181,7 +228,7 @@ def _fit_lexicons(examples: DataFrame, n_examples: dict) -> tuple[Lexicon, dict[
     return full, dict(enumerate(without))
 
 
-def _evidence(clean: Column, toxic: Column, n_examples: dict) -> Column:
+def _evidence(clean: Column, toxic: Column, n_examples: dict, max_votes: int) -> Column:
     """The weight of a feature with so many clean and toxic votes; 0 if it means nothing."""
     n_clean, n_toxic = n_examples[0] + 1, n_examples[1] + 1
     rate = (clean + toxic) / (n_clean + n_toxic)
@@ -191,10 +238,10 @@ def _evidence(clean: Column, toxic: Column, n_examples: dict) -> Column:
     )
     lift = F.log(toxic / (clean + 1) * (n_clean / n_toxic))
     is_telling = (lift >= log(MIN_LIFT)) & (significance >= MIN_SIGNIFICANCE)
-    return F.when(toxic <= MAX_VOTES, 0.0).when(is_telling, lift).otherwise(0.0)
+    return F.when(toxic <= max_votes, 0.0).when(is_telling, lift).otherwise(0.0)
 
 
-def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_votes(max_votes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and feature, how many clean and toxic examples hold it, and their votes."""
     for batch in batches:
         words = Words.of(batch["text"])
@@ -206,7 +253,7 @@ def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stems = used[1:, first_uses]
         held, n_forms = np.unique(np.append(whole, stems[stems != whole]), return_counts=True)
         features, n_voters = np.unique(held >> 32, return_counts=True)
-        votes, bounds = np.minimum(n_forms, MAX_VOTES), bounds_of(n_voters)
+        votes, bounds = np.minimum(n_forms, max_votes), bounds_of(n_voters)
         is_toxic = batch["label"].to_numpy()[held & 2**32 - 1] == 1
         yield pa.record_batch(
             {

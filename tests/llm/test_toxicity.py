@@ -12,7 +12,7 @@ from flightmart.llm import jobs
 from flightmart.llm.deobfuscation import WORD_START, readings
 from flightmart.llm.spelling import Terms
 from flightmart.llm.text import Words
-from flightmart.llm.toxicity import PASSAGE_WORDS, _features, fit_toxicity
+from flightmart.llm.toxicity import PASSAGE_WORDS, _features, compare_vote_limits, fit_toxicity
 from tests.compare import rows_of
 from tests.llm.corpus import documents, frame, odd_rows, prose
 
@@ -144,6 +144,15 @@ def test_three_examples_establish_a_stem_but_one_does_not(spark):
     assert insulting > 0.5 > 0.1 > harmless
 
 
+def test_cross_validation_prefers_several_votes_where_few_examples_share_a_stem(spark):
+    random = Random(5)
+    forms = [[f"moron{first}{last}" for last in "xyz"] for first in "abcdef"]
+    texts = [with_words(random, 80, words) for words in [*forms, *[[]] * 20]]
+    marks = [(i, int(i < len(forms))) for i in range(len(texts))]
+    errors = compare_vote_limits(documents(spark, enumerate(texts)), labels(spark, marks), (1, 3))
+    assert errors[3] < errors[1] < 0.3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "idiot")]])
 def test_nothing_is_toxic_without_a_toxic_example(spark, rows):
     model = fit_toxicity(documents(spark, rows), labels(spark, [(i, 0) for i, _ in rows]))
