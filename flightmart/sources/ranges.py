@@ -55,8 +55,10 @@ class KeySpans:
         """The spans of the keys in ``rows``. The more scattered those are, the wider the spans."""
         key = F.col(ranges.column).cast("bigint")
         for bits in count(max(ranges.bits - STEP_BITS, 0), STEP_BITS):
-            blocks = rows.groupBy(F.shiftright(key, min(bits, 63))).agg(F.min(key), F.max(key))
-            ends = blocks.coalesce(1).take(MAX_INTERVALS + 1)
+            block = F.shiftright(key, min(bits, 63)).alias("block")
+            blocks = rows.groupBy(block).agg(F.min(key), F.max(key))
+            # The first rows of an order take one job, in which each partition keeps its own task.
+            ends = blocks.orderBy("block").take(MAX_INTERVALS + 1)
             if len(ends) <= MAX_INTERVALS:
                 break
         intervals = sorted((low, high) for _, low, high in ends if low is not None)
