@@ -23,7 +23,11 @@ class RevisedTable:
     """
 
     def __init__(
-        self, name: str, fields: Sequence[Field], key: Sequence[str], ranges: KeyRanges | None
+        self,
+        name: str,
+        fields: Sequence[Field],
+        key: Sequence[str],
+        ranges: KeyRanges | None = None,
     ):
         self.name = name
         self._written = Table(name, (*fields, Field("revision", "bigint")), ranges=ranges)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flightmart.model.table import KeyRanges, Table, fields_of
 from flightmart.sources.ranges import KeySpans
+from flightmart.sources.store import Store
+from flightmart.streaming.revised import RevisedTable
 from tests.costs import cost_of
 
 NUMBERS = Table("numbers", fields_of("bigint", "id", "noise"), ranges=KeyRanges("id", bits=14))
@@ -35,3 +37,15 @@ def test_finding_a_batchs_spans_takes_no_more_memory_with_more_partitions(large)
         assert spans.n_passing == 100_000 and not spans.has_null
 
     assert task_memory(large, 24, find) < 1.5 * task_memory(large, 2, find)
+
+
+def test_revising_a_compacted_result_takes_no_more_memory_with_more_partitions(large):
+    result, store = RevisedTable("result", NUMBERS.fields, ["id"], NUMBERS.ranges), Store(large)
+    for _ in range(2):
+        store.publish(append=result.revise(store, numbers(large, 20_000), result.read(store)))
+    result.compact(store)
+
+    def find() -> None:
+        assert result.matching(store, large.range(0, 40_000, 2), "id").count() == 10_000
+
+    assert task_memory(large, 24, find) < 1.5 * task_memory(large, 2, find)
