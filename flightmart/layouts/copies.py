@@ -16,9 +16,11 @@ from flightmart.functions.times import timestamp, within
 from flightmart.model.source import BOOKINGS
 from flightmart.model.star import DIM_CARRIER, FACT_BOOKING
 from flightmart.model.table import Field, KeyRanges, Table
-from flightmart.operators.joins import flag_matches, without_keys_of
-from flightmart.plans.star import Star
-from flightmart.sources.edits import with_values
+from flightmart.operators.joins import fits_broadcast, flag_matches, without_keys_of
+from flightmart.plans.star import LoadedStar, Star
+from flightmart.sources.edits import edited, with_values
+from flightmart.sources.placement import can_stay
+from flightmart.sources.ranges import placed
 from flightmart.sources.store import Changes, Store
 
 PERIOD = "period_bucket"
@@ -86,7 +88,12 @@ class PartitionedCopy:
         bounds = sorted(self._bounds() if bounds is None else bounds, key=datetime.fromisoformat)
         properties = {self._bounds_property: bounds, self._origin_property: self._version(star)}
         carriers = star.dimension(DIM_CARRIER) if self._by_carrier else None
-        tables = {self._table: self._arranged(star.facts(), bounds, carriers)}
+        facts = star.facts()
+        tables = {self._table: self._arranged(facts, bounds, carriers)}
+        # A join to flights, or to very many carriers, would take the facts out of their tasks.
+        is_scan = isinstance(star, LoadedStar) and (carriers is None or fits_broadcast(carriers))
+        if is_scan and can_stay(self._table, facts):
+            tables[self._table] = placed(self._table, tables[self._table], gathered=False)
         if self._by_carrier:
             tables[self._listed] = carriers
         self._store.publish(tables, drop=[self._added], properties=properties)
@@ -96,10 +103,15 @@ class PartitionedCopy:
 
         Only parts with a rescheduled flight are rewritten; its facts move to their new partition.
         """
+
+        def rearranged(stored: DataFrame) -> DataFrame:
+            restated = with_values(stored, schedules, "flight_id")
+            facts = FACT_BOOKING.conform(restated).union(FACT_BOOKING.conform(new_facts))
+            return self._arranged(facts, self._bounds(), self._store.read(self._listed))
+
         parts = self._store.parts_holding(self._table, schedules, "flight_id")
-        restated = with_values(self._store.read(self._table, parts), schedules, "flight_id")
-        facts = FACT_BOOKING.conform(restated).union(FACT_BOOKING.conform(new_facts))
-        arranged = self._arranged(facts, self._bounds(), self._store.read(self._listed))
+        held = self._store.read(self._table, parts)
+        arranged = edited(self._table, held, schedules.select("flight_id"), rearranged)
         return Changes(append={self._table: arranged}, supersede={self._table: parts})
 
     def mark_as_current(self, star: Star) -> None:

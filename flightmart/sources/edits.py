@@ -6,6 +6,7 @@ The keys and values that it gets should be stored, since they are read more than
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
+from flightmart.operators.bloom import BloomFilter
 from flightmart.operators.joins import join_skewed, narrowed_to
-from flightmart.sources.ranges import filed, range_of
+from flightmart.sources.placement import can_stay
+from flightmart.sources.ranges import filed, placed, range_of, united
 from flightmart.sources.scratch import materialize
 from flightmart.sources.store import FEW_FILES, Changes, Store, folder_of
 
@@ -40,9 +43,29 @@ def with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     return joined.withColumns({name: current[name] for name in columns}).select(rows.columns)
 
 
+def edited(
+    table: Table, stored: DataFrame, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``stored`` rows of ``table`` after an ``edit`` that changes only those with one of ``keys``.
+
+    In a large table, rows that miss a Bloom filter of the keys are written where they are read.
+    """
+    if not can_stay(table, stored):
+        return edit(stored)
+    (key,) = keys.columns
+    sieve = BloomFilter.of(keys.select(F.col(key).cast(stored.schema[key].dataType)))
+    touched, others = sieve.split(stored, F.col(key))
+    return united(table, placed(table, others, gathered=False), edit(touched))
+
+
 def update(store: Store, table: Table, values: DataFrame, key: str) -> Changes:
     """Give all rows with a key of ``values`` that key's other values."""
-    return rewriting(store, table, values, key, lambda rows: with_values(rows, values, key))
+
+    def updated(stored: DataFrame) -> DataFrame:
+        restate = partial(with_values, values=values, key=key)
+        return edited(table, stored, values.select(key), restate)
+
+    return rewriting(store, table, values, key, updated)
 
 
 def deletion(store: Store, table: Table, rows: DataFrame, key: str | None = None) -> Changes:

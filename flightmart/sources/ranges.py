@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from flightmart.model.table import KeyRanges, Table
 
 KEY_RANGE = "key_range"
+# The folder of rows that are in the task that will write them, but not sorted yet.
+PLACE = "_place"
 N_FOLDERS = 1024
 # The folder of the rows whose key is null.
 NO_KEY = -1
@@ -29,17 +31,34 @@ def range_of(part: str) -> int | None:
     return int(rest.partition("/")[0]) if found else None
 
 
-def filed(table: Table, rows: DataFrame, *order: str, gathered: bool = True) -> DataFrame:
-    """``rows`` with the number of their folder, sorted by it, by ``order`` and by key.
+def folder_number(ranges: KeyRanges) -> Column:
+    number = f"pmod(shiftright(bigint({ranges.column}), {ranges.bits}), {N_FOLDERS})"
+    return F.expr(f"int(coalesce({number}, {NO_KEY}))")
+
+
+def placed(table: Table, rows: DataFrame, gathered: bool = True) -> DataFrame:
+    """``rows`` with their ``PLACE``. Those that have one already stay where they are.
 
     If ``gathered``, each folder goes to one task, or to several if it is large. Otherwise every row
     stays in its task.
     """
-    key, folders = table.ranges.column, (*table.partition_by, KEY_RANGE)
-    number = f"coalesce(pmod(shiftright({key}, {table.ranges.bits}), {N_FOLDERS}), {NO_KEY})"
-    rows = table.conform(rows).selectExpr("*", f"int({number}) AS {KEY_RANGE}")
-    rows = rows.hint("rebalance", *folders) if gathered else rows
-    return rows.sortWithinPartitions(*folders, *order, key)
+    if PLACE in rows.columns:
+        return table.conform(rows, PLACE)
+    rows = table.conform(rows).withColumn(PLACE, folder_number(table.ranges))
+    return rows.hint("rebalance", *table.partition_by, PLACE) if gathered else rows
+
+
+def filed(table: Table, rows: DataFrame, *order: str, gathered: bool = True) -> DataFrame:
+    """``rows`` as ``placed``, with their folder's number, sorted by it, by ``order`` and by key."""
+    rows = placed(table, rows, gathered).withColumnRenamed(PLACE, KEY_RANGE)
+    return rows.sortWithinPartitions(*table.partition_by, KEY_RANGE, *order, table.ranges.column)
+
+
+def united(table: Table, first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of both, to be written to ``table``. Any that were ``placed`` stay so."""
+    if PLACE in (*first.columns, *second.columns):
+        return placed(table, first).union(placed(table, second))
+    return table.conform(first).union(table.conform(second))
 
 
 @dataclass(frozen=True)

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
 from flightmart.operators.joins import flag_matches
-from flightmart.session import concurrently
+from flightmart.session import concurrently, defaults
 from flightmart.sources.files import Folder, list_files
-from flightmart.sources.ranges import KEY_RANGE, KeySpans, filed, range_of
+from flightmart.sources.placement import SORTABLE_SCANS
+from flightmart.sources.ranges import KEY_RANGE, PLACE, KeySpans, filed, range_of, united
 from flightmart.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -65,7 +66,7 @@ class Changes:
             raise ValueError("both steps rewrite the same table")
         append = {**self.append, **other.append}
         for table in self.append.keys() & other.append:
-            append[table] = table.conform(self.append[table]).union(table.conform(append[table]))
+            append[table] = united(table, self.append[table], append[table])
         return Changes(
             {**self.replace, **other.replace},
             append,
@@ -200,7 +201,9 @@ class Store:
         tables, load = {**changes.replace, **changes.append}, uuid4().hex
         writes = [partial(self._write, table, load, rows) for table, rows in tables.items()]
         own_loads[load] = self.root
-        written = dict(zip(tables, concurrently(self.spark, writes), strict=True))
+        has_placed = any(PLACE in rows.columns for rows in tables.values())
+        with defaults(self.spark, SORTABLE_SCANS if has_placed else {}):
+            written = dict(zip(tables, concurrently(self.spark, writes), strict=True))
         with self.one_step():
             manifest = self._manifest
             manifest["loads"].append(load)

@@ -3,13 +3,25 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flightmart import etl
+from flightmart.layouts.copies import COMPOSITE_COPY, PartitionedCopy, open_copy
+from flightmart.model.source import BOOKINGS, FLIGHTS
+from flightmart.model.star import FACT_BOOKING, FLIGHT_SCHEDULE
 from flightmart.model.table import KeyRanges, Table, fields_of
+from flightmart.plans.star import open_star
+from flightmart.sources.edits import update
+from flightmart.sources.placement import can_stay
 from flightmart.sources.ranges import KeySpans
-from flightmart.sources.store import Store
+from flightmart.sources.scratch import materialize
+from flightmart.sources.source import Source
+from flightmart.sources.store import Changes, Store
 from flightmart.streaming.revised import RevisedTable
+from tests.compare import assert_same_rows
 from tests.costs import cost_of
+from tests.tables import booking, flight, write_source
 
 NUMBERS = Table("numbers", fields_of("bigint", "id", "noise"), ranges=KeyRanges("id", bits=14))
+N_FLIGHTS, N_BOOKINGS = 10_000, 100_000
 
 
 @pytest.fixture
@@ -24,6 +36,26 @@ def numbers(spark, *span):
     return spark.range(*span).withColumn("noise", F.xxhash64("id"))
 
 
+def export(spark, folder, n_flights: int = N_FLIGHTS, n_bookings: int = N_BOOKINGS) -> str:
+    """Flights in several key ranges. Some bookings name no flight or an unknown one."""
+    source = write_source(folder, flights=[flight(1)], bookings=[booking(1)])
+    booked = f"pmod(xxhash64(id), {n_flights + 20}) * 300 - 3000"
+    varied = {
+        FLIGHTS: {"flight_id": "id * 300 - 3000"},
+        BOOKINGS: {
+            "booking_id": "id + 2",
+            "amount": "id",
+            "flight_id": f"if(id % 1000 = 0, NULL, {booked})",
+        },
+    }
+    for (table, columns), n_rows in zip(varied.items(), (n_flights, n_bookings), strict=True):
+        model = F.broadcast(Source(spark, source).read(table))
+        rows = spark.range(n_rows, numPartitions=2).crossJoin(model)
+        rows = rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+        table.conform(rows).write.mode("append").parquet(f"{source}/{table.name}.parquet")
+    return source
+
+
 def task_memory(session, n_partitions: int, action) -> int:
     """As in the batches of a stateful stream, Spark does not merge small partitions."""
     session.conf.set("spark.sql.adaptive.enabled", "false")
@@ -49,3 +81,39 @@ def test_revising_a_compacted_result_takes_no_more_memory_with_more_partitions(l
         assert result.matching(store, large.range(0, 40_000, 2), "id").count() == 10_000
 
     assert task_memory(large, 24, find) < 1.5 * task_memory(large, 2, find)
+
+
+def test_an_update_shuffles_only_the_rows_that_it_changes_or_adds(large):
+    rows = numbers(large, 100_000).withColumn("id", F.expr("nullif(id % 50000, 7)"))
+    store, added = Store(large), numbers(large, -100, 0)
+    store.publish({NUMBERS: rows})
+    values = materialize(numbers(large, 0, 50_000, 25).withColumn("noise", F.xxhash64("noise")))
+    changes = update(store, NUMBERS, values, "id") + Changes(append={NUMBERS: added})
+    assert cost_of(large, lambda: store.apply(changes)).shuffled_rows < 15_000
+    noise = F.expr("if(id % 25 = 0, xxhash64(xxhash64(id)), noise)")
+    assert_same_rows(store.read(NUMBERS), rows.withColumn("noise", noise).union(added))
+
+
+def test_rows_stay_in_their_tasks_only_if_that_makes_few_files(large):
+    in_order = numbers(large, 0, 100_000, 1, 40)
+    assert can_stay(NUMBERS, in_order)
+    assert not can_stay(NUMBERS, in_order.withColumn("id", F.pmod("noise", 100_000)))
+
+
+def test_the_composite_copy_is_built_and_follows_without_shuffling_unchanged_facts(large, tmp_path):
+    source = export(large, tmp_path)
+    etl.load_facts(large, source, source)
+    star, store = Store(large, source), Store(large)
+    copy = PartitionedCopy(store, COMPOSITE_COPY)
+    assert cost_of(large, lambda: copy.build(open_star(large, source))).shuffled_rows < 1000
+
+    elsewhere = {"carrier_id": "'??'", "departure_ts": "departure_ts + INTERVAL 90 DAYS"}
+    moved = star.read(FLIGHT_SCHEDULE).where("flight_id % 6000 = 0")
+    moved = materialize(moved.withColumns({name: F.expr(to) for name, to in elsewhere.items()}))
+    new_facts = materialize(star.read(FACT_BOOKING).where("flight_id = 300"))
+    changes = copy.following(moved, new_facts)
+    assert cost_of(large, lambda: store.apply(changes)).shuffled_rows < N_BOOKINGS / 5
+    star.apply(update(star, FACT_BOOKING, moved, "flight_id"))
+    star.publish(append={FACT_BOOKING: new_facts})
+    rebuilt = open_copy(Store(large), COMPOSITE_COPY, open_star(large, source))
+    assert_same_rows(copy.read(), rebuilt.read())
