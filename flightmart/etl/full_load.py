@@ -141,9 +141,9 @@ class FullLoad:
         if self.keeps_members and self.store.has(FLIGHT_SCHEDULE):
             schedule = self.store.read(FLIGHT_SCHEDULE)
             flights = materialize(with_values(flights, schedule, "flight_id"))
-            facts = build_facts(bookings, flights)
+            facts = build_facts(bookings, flights, to_store=True)
         else:
-            facts = DerivedStar(self.inputs).facts()
+            facts = DerivedStar(self.inputs).joined(to_store=True)
         tables = {
             FACT_BOOKING: on_whole_minutes(facts) if whole_minutes else facts,
             REJECTED_BOOKINGS: build_rejects(bookings, flights),

@@ -12,13 +12,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import fits_broadcast
+from flightmart.operators.joins import estimated_bytes, fits_broadcast, narrowed_to
 from flightmart.sources.scratch import materialize
 
 # With these, about one row in 200 passes without a key.
 KEYS_PER_WORD, BITS_PER_KEY = 4, 4
 # Bounds the broadcast. A fuller filter lets more rows pass, a quarter at 20 keys a word.
 MAX_WORDS = 2**21
+# A filter is worth building for a table that is this many times as large as the keys.
+MIN_SIZE_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,16 @@ def join_sieved(rows: DataFrame, key: Column, table: DataFrame, how: str) -> Dat
     return joined(passing).union(others.select("*", *nulls))
 
 
+def sieved_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Like ``narrowed_to``, but also for a stored ``batch`` with too many keys to broadcast."""
+    keys = batch.select(F.col(key).cast(table.schema[key].dataType))
+    is_much_larger = estimated_bytes(table) >= MIN_SIZE_RATIO * estimated_bytes(keys)
+    if fits_broadcast(keys) or not is_much_larger:
+        return narrowed_to(table, batch, key)
+    passing, _ = BloomFilter.of(keys).split(table, F.col(key))
+    return passing
+
+
 def _place(key: Column, n_words: int) -> tuple[Column, Column]:
     """The word of a key, from the high half of its hash, and its bits, from the low half."""
     hashed, one = F.xxhash64(key), F.lit(1).cast("long")

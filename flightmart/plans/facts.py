@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.model.source import BOOKING_FEED, BOOKINGS
 from flightmart.model.star import FACT_BOOKING, LOOKUP_DIMENSIONS, SCHEDULE_COLUMNS
 from flightmart.model.table import Table
+from flightmart.operators.bloom import sieved_to
 from flightmart.operators.joins import fits_broadcast, narrowed_to
 from flightmart.operators.ranking import first_per_key
 from flightmart.operators.rules import (
@@ -20,6 +21,7 @@ from flightmart.operators.rules import (
     raised_names,
 )
 from flightmart.plans.flights import with_flight
+from flightmart.sources.placement import join_by_range
 from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 
@@ -31,11 +33,14 @@ def passing_star_checks(bookings: DataFrame) -> DataFrame:
     return bookings.where(~any_raised(failed_checks(FACT_BOOKING)))
 
 
-def build_facts(bookings: DataFrame, flights: DataFrame) -> DataFrame:
+def build_facts(bookings: DataFrame, flights: DataFrame, to_store: bool = False) -> DataFrame:
     """The facts of a bulk load, still with all columns of their booking and flight.
 
     A booking without a flight is dropped. Foreign keys bind new rows only and are not checked.
+    Facts ``to_store`` are joined in the tasks that file them, and may have only the fact's columns.
     """
+    if to_store:
+        return join_by_range(FACT_BOOKING, passing_star_checks(bookings), flights)
     return with_flight(passing_star_checks(bookings), flights)
 
 
@@ -73,7 +78,7 @@ def judge_new_bookings(
     bookings are not stored, pass the stored ``batch`` that they were picked from.
     """
     batch = bookings if batch is None else batch
-    schedule = narrowed_to(flights.select("flight_id", *SCHEDULE_COLUMNS), batch, "flight_id")
+    schedule = sieved_to(flights.select("flight_id", *SCHEDULE_COLUMNS), batch, "flight_id")
     enriched = with_flight(bookings, schedule.withColumn("_scheduled", F.lit(True)), "left", batch)
     enriched, orphans = find_orphans(enriched, LOOKUP_KEYS, dimension)
     has_flight = F.col("_scheduled").isNotNull()

@@ -71,12 +71,14 @@ class DerivedStar(Star):
         return self._source.version(*tables)
 
     def facts(self, *flight_attributes: str) -> DataFrame:
+        return self.joined().select(*FACT_BOOKING.columns, *flight_attributes)
+
+    def joined(self, to_store: bool = False) -> DataFrame:
+        """What ``build_facts`` makes of the source's bookings and flights."""
         buckets = FlightBuckets(self._source.published)
         if buckets.is_current(self._source):
-            facts = buckets.facts()
-        else:
-            facts = build_facts(self._source.read(BOOKINGS), self._source.read(FLIGHTS))
-        return facts.select(*FACT_BOOKING.columns, *flight_attributes)
+            return buckets.facts()
+        return build_facts(self._source.read(BOOKINGS), self._source.read(FLIGHTS), to_store)
 
     def facts_with_ids(self, *flight_attributes: str) -> DataFrame:
         return self.facts("booking_id", *flight_attributes)

@@ -3,18 +3,25 @@
 Where rows lie is measured, never assumed, and decides only which tasks write them.
 """
 
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.model.table import Table
-from flightmart.operators.joins import fits_broadcast
+from flightmart.operators.joins import fits_broadcast, join_skewed
 from flightmart.session import defaults
-from flightmart.sources.ranges import folder_number
+from flightmart.sources.ranges import N_FOLDERS, PLACE, folder_number, united
 
 # A task that files the rows which it reads sorts them in memory, at about eight times this size.
 SORTABLE_SCANS = {"spark.sql.files.maxPartitionBytes": "32m"}
 # With more small files than this in the mean folder, gathering the rows is worth a shuffle.
 FILES_PER_FOLDER = 16
+# A folder's keys are dealt to tasks in 2 ** SLOT_BITS slots, so at most 65,536 slots are counted.
+SLOT_BITS = 6
+# What a task sorts well within its memory, and the most that it takes to keep a slot together.
+ROWS_PER_TASK, MAX_SLOT_ROWS = 2**20, 2**21
 
 
 def can_stay(table: Table, stored: DataFrame) -> bool:
@@ -31,3 +38,47 @@ def can_stay(table: Table, stored: DataFrame) -> bool:
     with defaults(stored.sparkSession, SORTABLE_SCANS):
         n_files, n_tasks, n_folders = counts.first()
     return n_files <= n_tasks + FILES_PER_FOLDER * n_folders
+
+
+def join_by_range(table: Table, rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """The inner join of stored ``rows`` and ``parents`` on the key by which ``table`` is filed.
+
+    Both sides are dealt out in runs of neighbouring keys, so one shuffle and one sort serve the
+    join and the filing. A slot too crowded for one task is joined and gathered on its own.
+    """
+    key, spark = table.ranges.column, rows.sparkSession
+    if fits_broadcast(parents) or fits_broadcast(rows):
+        return rows.join(parents, key)
+    slot = F.pmod(F.shiftright(key, max(table.ranges.bits - SLOT_BITS, 0)), N_FOLDERS << SLOT_BITS)
+    left, right = (side.withColumn("_slot", slot) for side in (rows, parents))
+    slots = left.select("_slot").union(right.select("_slot")).dropna()
+    sizes = dict(slots.groupBy("_slot").count().collect())
+    tasks = _dealt(sizes, spark.sparkContext.defaultParallelism)
+    if not tasks:
+        return join_skewed(rows, parents, key)
+
+    numbers = {"_slot": list(tasks), "_task": pa.array(tasks.values(), pa.int32())}
+    dealt = F.broadcast(spark.createDataFrame(pa.table(numbers)))
+
+    def in_tasks(side: DataFrame) -> DataFrame:
+        shuffled = side.join(dealt, "_slot").repartitionById(max(tasks.values()) + 1, "_task")
+        return shuffled.drop("_slot").withColumn(PLACE, folder_number(table.ranges))
+
+    joined = in_tasks(left).join(in_tasks(right).hint("merge"), [PLACE, key, "_task"]).drop("_task")
+    if len(tasks) == len(sizes):
+        return joined
+    crowded = (side.join(dealt, "_slot", "left_anti").drop("_slot") for side in (left, right))
+    return united(table, joined, join_skewed(*crowded, key))
+
+
+def _dealt(sizes: Mapping[int, int], n_cores: int) -> dict[int, int]:
+    """The task of each slot that is not crowded, given the slots' numbers of rows."""
+    sizes = {slot: size for slot, size in sizes.items() if size <= MAX_SLOT_ROWS}
+    share = min(ROWS_PER_TASK, sum(sizes.values()) / min(n_cores, FILES_PER_FOLDER))
+    tasks, task, n_rows = {}, 0, 0
+    for slot in sorted(sizes):
+        if n_rows >= share:
+            task, n_rows = task + 1, 0
+        tasks[slot] = task
+        n_rows += sizes[slot]
+    return tasks

@@ -8,7 +8,9 @@ from flightmart.layouts.copies import COMPOSITE_COPY, PartitionedCopy, open_copy
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.model.star import FACT_BOOKING, FLIGHT_SCHEDULE
 from flightmart.model.table import KeyRanges, Table, fields_of
+from flightmart.plans.facts import build_facts, judge_new_bookings
 from flightmart.plans.star import open_star
+from flightmart.sources import placement
 from flightmart.sources.edits import update
 from flightmart.sources.placement import can_stay
 from flightmart.sources.ranges import KeySpans
@@ -16,7 +18,7 @@ from flightmart.sources.scratch import materialize
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
 from flightmart.streaming.revised import RevisedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.costs import cost_of
 from tests.tables import booking, flight, write_source
 
@@ -117,3 +119,30 @@ def test_the_composite_copy_is_built_and_follows_without_shuffling_unchanged_fac
     star.publish(append={FACT_BOOKING: new_facts})
     rebuilt = open_copy(Store(large), COMPOSITE_COPY, open_star(large, source))
     assert_same_rows(copy.read(), rebuilt.read())
+
+
+def test_a_load_shuffles_its_bookings_once(large, tmp_path, target):
+    source = export(large, tmp_path)
+    cost = cost_of(large, lambda: etl.load_facts(large, source, target))
+    assert N_BOOKINGS < cost.shuffled_rows < 1.8 * N_BOOKINGS
+    assert_matches_sql(Store(large, target).read(FACT_BOOKING), etl.load_facts, source)
+
+
+@pytest.mark.parametrize("max_slot_rows", [0, 600])
+def test_facts_of_crowded_slots_reach_their_ranges_too(large, tmp_path, monkeypatch, max_slot_rows):
+    monkeypatch.setattr(placement, "MAX_SLOT_ROWS", max_slot_rows)
+    source, store = Source(large, export(large, tmp_path)), Store(large)
+    facts = build_facts(source.read(BOOKINGS), source.read(FLIGHTS), to_store=True)
+    stored = store.publish({FACT_BOOKING: facts})[FACT_BOOKING]
+    assert_matches_sql(stored, etl.load_facts, source.folder)
+    spans = KeySpans(FACT_BOOKING.ranges, [(-3000, -1), (2**20, 2**21 - 1)])
+    assert_same_rows(store.within(FACT_BOOKING, spans), stored.where(spans.condition()))
+
+
+def test_a_batch_beyond_a_broadcast_does_not_shuffle_the_whole_schedule(large, tmp_path):
+    source = Source(large, export(large, tmp_path, n_flights=200_000, n_bookings=10_000))
+    lookups = open_star(large, source.folder).dimension
+    judged = judge_new_bookings(source.read(BOOKINGS), source.read(FLIGHTS), lookups)
+    assert cost_of(large, lambda: materialize(judged)).shuffled_rows < 30_000
+    flown = FACT_BOOKING.conform(judged.where("has_flight"))
+    assert_matches_sql(flown, etl.load_facts, source.folder)
