@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightmart.model.table import Table
 from flightmart.operators.joins import fits_broadcast, join_skewed
 from flightmart.session import defaults
-from flightmart.sources.ranges import N_FOLDERS, PLACE, folder_number, united
+from flightmart.sources.ranges import N_FOLDERS, PLACE, folder_number, placed, united
 
 # A task that files the rows which it reads sorts them in memory, at about eight times this size.
 SORTABLE_SCANS = {"spark.sql.files.maxPartitionBytes": "32m"}
@@ -40,6 +40,11 @@ def can_stay(table: Table, stored: DataFrame) -> bool:
     return n_files <= n_tasks + FILES_PER_FOLDER * n_folders
 
 
+def left_in_place(table: Table, stored: DataFrame) -> DataFrame:
+    """``stored`` rows for ``table``, to be written where they are read if they ``can_stay``."""
+    return placed(table, stored, gathered=False) if can_stay(table, stored) else stored
+
+
 def join_by_range(table: Table, rows: DataFrame, parents: DataFrame) -> DataFrame:
     """The inner join of stored ``rows`` and ``parents`` on the key by which ``table`` is filed.
 

@@ -26,7 +26,7 @@ from flightmart.model.table import Table
 from flightmart.operators.joins import flag_matches
 from flightmart.session import concurrently, defaults
 from flightmart.sources.files import Folder, list_files
-from flightmart.sources.placement import SORTABLE_SCANS
+from flightmart.sources.placement import SORTABLE_SCANS, left_in_place
 from flightmart.sources.ranges import KEY_RANGE, PLACE, KeySpans, filed, range_of, united
 from flightmart.sources.scratch import scratch_folder
 
@@ -241,8 +241,9 @@ class Store:
                 self._commit(draft)
 
     def initialize(self, rows: Rows) -> None:
-        """Publish those of the tables that the store does not have yet."""
-        self.publish(replace={table: rows[table] for table in rows if not self.has(table)})
+        """Publish those of the stored tables that this store does not have yet."""
+        absent = [table for table in rows if not self.has(table)]
+        self.publish(replace={table: left_in_place(table, rows[table]) for table in absent})
 
     def _open(self, version: int) -> None:
         self._manifest |= json.loads(self._folder.read_text(_manifest_name(version)))

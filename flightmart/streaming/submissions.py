@@ -17,7 +17,8 @@ from flightmart.model.star import (
     TIME_ROLES,
 )
 from flightmart.model.table import Table, ledger_table
-from flightmart.operators.joins import flag_matches, narrowed_to, union_all, with_keys_of
+from flightmart.operators.bloom import sieved_to
+from flightmart.operators.joins import flag_matches, union_all, with_keys_of
 from flightmart.operators.ranking import flag_latecomers
 from flightmart.operators.rules import (
     Flags,
@@ -71,7 +72,7 @@ class Submissions:
         table, key, near = self.table, self.table.key_column, partial(store.near, rows=messages)
         rows, orphans = find_orphans(messages, table.foreign_keys, near)
         taken = union_all(near(holder).select(key) for holder in (table, *others))
-        taken = narrowed_to(taken, messages, key).distinct()
+        taken = sieved_to(taken, messages, key).distinct()
         rows = flag_matches(rows, key, taken, "is_taken", messages)
         sizes = oversized_values(table, foreign_keys=False)
         rules = combined(missing_values(table), failed_checks(table), sizes, orphans)

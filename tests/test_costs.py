@@ -146,3 +146,13 @@ def test_a_batch_beyond_a_broadcast_does_not_shuffle_the_whole_schedule(large, t
     assert cost_of(large, lambda: materialize(judged)).shuffled_rows < 30_000
     flown = FACT_BOOKING.conform(judged.where("has_flight"))
     assert_matches_sql(flown, etl.load_facts, source.folder)
+
+
+def test_source_tables_that_make_few_files_are_stored_without_a_shuffle(large, tmp_path):
+    source, store = Source(large, export(large, tmp_path)), Store(large)
+    tables = {table: source.read(table) for table in (BOOKINGS, FLIGHTS)}
+    assert cost_of(large, lambda: store.initialize(tables)).shuffled_rows < 1000
+    for table, rows in tables.items():
+        assert_same_rows(store.read(table), rows)
+    assert len(store.parts(FLIGHTS)) == 4
+    assert not any(large.conf.get(name, None) for name in placement.SORTABLE_SCANS)
