@@ -9,7 +9,8 @@ from flightmart.etl.submissions import draw_booking_ids, flight_intake
 from flightmart.model.source import BOOKING_FEED, BOOKINGS, FLIGHTS, SOURCE_TABLES
 from flightmart.model.star import FACT_BOOKING, FAILED_RULES
 from flightmart.model.table import Table
-from flightmart.operators.joins import flag_matches, narrowed_to
+from flightmart.operators.bloom import sieved_to
+from flightmart.operators.joins import flag_matches
 from flightmart.operators.ranking import flag_latecomers
 from flightmart.operators.rules import (
     combined,
@@ -82,10 +83,10 @@ def _judged(messages: DataFrame, writer: StarWriter, taken: DataFrame) -> DataFr
     rows, orphans = find_orphans(messages, BOOKINGS.foreign_keys, writer.store.read)
     missing = {name: flag for name, flag in missing_values(BOOKINGS).items() if name != key}
     source_rules = combined(missing, failed_checks(BOOKINGS), oversized_values(BOOKINGS), orphans)
-    rows = flag_matches(rows, key, narrowed_to(taken, messages, key).distinct(), "known", messages)
+    rows = flag_matches(rows, key, sieved_to(taken, messages, key).distinct(), "known", messages)
     breaks = F.struct(*(flag.alias(name) for name, flag in source_rules.items())).alias("breaks")
     screened = materialize(rows.select(*messages.columns, "known", breaks))
     judged = writer.judge(screened, {name: F.col("breaks")[name] for name in source_rules})
-    ranked = flag_latecomers(judged, key, "message_id", failed.isNull(), "late")
+    ranked = flag_latecomers(judged, key, "message_id", failed.isNull(), "late", measured=True)
     duplicate = F.when(F.col("known") | F.col("late"), F.array(F.lit(key)))
     return materialize(ranked.withColumn("failed_rules", F.coalesce(failed, duplicate)))

@@ -54,7 +54,7 @@ def flight_intake(inputs: Source, store: Store) -> Changes:
     is_sound = ~(F.col("missing") | F.col("invalid") | F.col("orphan"))
     faults = {name: F.col(name) for name in FAULTS}
     judged = materialize(
-        flag_latecomers(screened, "flight_id", "message_id", is_sound, "late")
+        flag_latecomers(screened, "flight_id", "message_id", is_sound, "late", measured=True)
         .withColumn("duplicate", F.col("known") | F.col("late"))
         .withColumns({"accepted": ~any_raised(faults), "failed_rules": raised_names(faults)})
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import group_apart, join_skewed
+from flightmart.operators.joins import fits_broadcast, group_apart, join_skewed
+from flightmart.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
@@ -24,12 +25,18 @@ def once_per_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def flag_latecomers(
-    rows: DataFrame, key: str, sequence: str, eligible: Column, flag: str
+    rows: DataFrame, key: str, sequence: str, eligible: Column, flag: str, measured: bool = False
 ) -> DataFrame:
-    """Add ``flag``: whether an ``eligible`` row with the same key has a lower ``sequence``."""
+    """Add ``flag``: whether an ``eligible`` row with the same key has a lower ``sequence``.
+
+    If ``measured``, the contested keys are stored first, so that few of them are known to fit a
+    broadcast before any row is shuffled. That pays for wide rows.
+    """
     first = F.min(F.when(eligible, F.col(sequence))).alias("_first")
     spans = group_apart(rows, [key], first, F.max(sequence).alias("_last"))
     contested = spans.where(F.col("_first") < F.col("_last")).drop("_last")
+    if measured and not fits_broadcast(rows):
+        contested = materialize(contested)
     is_late = F.coalesce(F.col("_first") < F.col(sequence), F.lit(False))
     return join_skewed(rows, contested, key, "left").withColumn(flag, is_late).drop("_first")
 

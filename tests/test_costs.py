@@ -8,6 +8,7 @@ from flightmart.layouts.copies import COMPOSITE_COPY, PartitionedCopy, open_copy
 from flightmart.model.source import BOOKINGS, FLIGHTS
 from flightmart.model.star import FACT_BOOKING, FLIGHT_SCHEDULE
 from flightmart.model.table import KeyRanges, Table, fields_of
+from flightmart.operators.ranking import flag_latecomers
 from flightmart.plans.facts import build_facts, judge_new_bookings
 from flightmart.plans.star import open_star
 from flightmart.sources import placement
@@ -156,3 +157,15 @@ def test_source_tables_that_make_few_files_are_stored_without_a_shuffle(large, t
         assert_same_rows(store.read(table), rows)
     assert len(store.parts(FLIGHTS)) == 4
     assert not any(large.conf.get(name, None) for name in placement.SORTABLE_SCANS)
+
+
+def test_a_few_contested_keys_do_not_shuffle_all_messages(large):
+    key = F.expr("if(id < 5, id + 30000, id)")
+    messages, flagged = materialize(numbers(large, 50_000).withColumn("key", key)), []
+
+    def flag() -> None:
+        ranked = flag_latecomers(messages, "key", "id", F.lit(True), "late", measured=True)
+        flagged.append(materialize(ranked))
+
+    assert cost_of(large, flag).shuffled_rows < 55_000
+    assert sorted(row.id for row in flagged[0].where("late").collect()) == [*range(30_000, 30_005)]
