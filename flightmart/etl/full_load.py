@@ -37,6 +37,8 @@ from flightmart.plans.flights import with_flight
 from flightmart.plans.star import DerivedStar, star_totals
 from flightmart.sources.edits import with_values
 from flightmart.sources.ledger import bitmaps_of, not_entered
+from flightmart.sources.placement import left_in_place
+from flightmart.sources.ranges import united
 from flightmart.sources.scratch import materialize, transient
 from flightmart.sources.source import Source
 from flightmart.sources.store import Changes, Store
@@ -168,12 +170,13 @@ class FullLoad:
     def _members(self, table: Table, drops_deleted: bool = True) -> DataFrame:
         exported, key = self._exported(table), table.key_column
         if not self.store.has(table):
-            return exported
+            return left_in_place(table, exported)
         stored = self.store.read(table)
         if self.keeps_members:
-            return stored.union(without_keys_of(exported, stored, key))
-        kept = self._added_members(table) if drops_deleted else stored
-        return exported.union(without_keys_of(kept, exported, key))
+            winners, others = stored, exported
+        else:
+            winners, others = exported, self._added_members(table) if drops_deleted else stored
+        return united(table, left_in_place(table, winners), without_keys_of(others, winners, key))
 
     def _added_members(self, table: Table) -> DataFrame:
         """The stored members that the last load did not bring and that were not deleted since."""

@@ -62,6 +62,9 @@ def build_rejects(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     """The bookings that have a flight but break a check rule, with their ``failed_rules``."""
     flags = failed_checks(FACT_BOOKING)
     failing = bookings.where(any_raised(flags))
+    if not fits_broadcast(flights):
+        failing = materialize(failing)
+        flights = sieved_to(flights, failing, "flight_id")
     return with_flight(failing, flights).withColumn("failed_rules", raised_names(flags))
 
 

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart import etl
+from flightmart.etl.full_load import FullLoad
 from flightmart.layouts.copies import COMPOSITE_COPY, PartitionedCopy, open_copy
 from flightmart.model.source import BOOKINGS, FLIGHTS
-from flightmart.model.star import FACT_BOOKING, FLIGHT_SCHEDULE
+from flightmart.model.star import DIM_FLIGHT, FACT_BOOKING, FLIGHT_SCHEDULE
 from flightmart.model.table import KeyRanges, Table, fields_of
 from flightmart.operators.ranking import flag_latecomers
-from flightmart.plans.facts import build_facts, judge_new_bookings
+from flightmart.plans.facts import build_facts, build_rejects, judge_new_bookings
 from flightmart.plans.star import open_star
 from flightmart.sources import placement
 from flightmart.sources.edits import update
@@ -169,3 +170,24 @@ def test_a_few_contested_keys_do_not_shuffle_all_messages(large):
 
     assert cost_of(large, flag).shuffled_rows < 55_000
     assert sorted(row.id for row in flagged[0].where("late").collect()) == [*range(30_000, 30_005)]
+
+
+def test_a_reload_keeps_streamed_flights_without_shuffling_the_exported_ones(large, tmp_path):
+    source, store = Source(large, export(large, tmp_path, n_bookings=10)), Store(large)
+    exported = DIM_FLIGHT.conform(source.read(FLIGHTS))
+    replaced = exported.where("flight_id = 300").withColumn("seats", F.lit(1))
+    kept = replaced.withColumn("flight_id", F.col("flight_id") + 1)
+    store.publish({DIM_FLIGHT: replaced.union(kept)})
+    changes = FullLoad(source, store).dimensions([DIM_FLIGHT])
+    assert cost_of(large, lambda: store.apply(changes)).shuffled_rows < N_FLIGHTS / 10
+    assert_same_rows(store.read(DIM_FLIGHT), exported.union(kept))
+
+
+def test_a_few_rejected_bookings_do_not_shuffle_all_flights(large, tmp_path):
+    source = Source(large, export(large, tmp_path))
+    bookings = source.read(BOOKINGS).withColumn("pax", F.expr("if(amount % 200 = 3, 11, pax)"))
+    flights = source.read(FLIGHTS)
+    rejects = build_rejects(bookings, flights)
+    assert cost_of(large, lambda: materialize(rejects)).shuffled_rows < N_FLIGHTS / 4
+    expected = bookings.where("pax = 11").join(flights, "flight_id")
+    assert_same_rows(rejects.select(expected.columns), expected)
