@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from flightmart.layouts.copies import LIST_COPY, PartitionedCopy, open_copy
 from flightmart.model.star import DIM_CARRIER, DIM_FLIGHT, FACT_BOOKING
 from flightmart.model.table import Field, Table
-from flightmart.operators.joins import estimated_bytes, union_all
+from flightmart.operators.joins import union_all
 from flightmart.operators.z_order import ZOrder
 from flightmart.plans.star import Star, open_star
-from flightmart.sources.edits import FILE_BYTES
+from flightmart.sources.placement import ROWS_PER_TASK
 from flightmart.sources.ranges import filed
 from flightmart.sources.scratch import materialize, transient
 from flightmart.sources.store import Store
@@ -156,4 +156,5 @@ def find_on_keyed_copy(
 
 
 def _n_files(stored: DataFrame) -> int:
-    return max(ceil(estimated_bytes(stored) / FILE_BYTES), MIN_FILES)
+    """A task sorts a file's rows in memory, where they take many times their stored size."""
+    return max(ceil(stored.count() / ROWS_PER_TASK), MIN_FILES)

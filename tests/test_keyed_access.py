@@ -95,3 +95,12 @@ def test_a_carriers_name_prunes_the_list_copy_at_run_time(keyed):
     assert "dynamicpruning" in plan_of(found)
     assert metric(found, SCAN, "numOutputRows")[0] == found.count() > 0
     assert copy.facts_of_carrier(copy.carrier_name("ha")).isEmpty()
+
+
+def test_no_task_sorts_more_facts_when_they_compress_well(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flightmart.layouts.keyed.ROWS_PER_TASK", 500)
+    rows = [booking(i, amount=i) for i in range(20_000)]
+    source, store = write_source(tmp_path, flights=[flight(1)], bookings=rows), Store(spark)
+    KeyedCopy(store).follow(open_star(spark, source))
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(store, KEYED_FACTS)]
+    assert sum(sizes) == 20_000 and max(sizes) < 1000
